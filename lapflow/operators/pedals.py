@@ -1,0 +1,67 @@
+"""Throttle and brake use. Shares are counted in samples, not in seconds."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lapflow.columns import LAP_KEY
+from lapflow.functions.numeric import percent
+from lapflow.functions.rules import pedal_states
+from lapflow.operators.samples import lap_order, sample_index
+
+PEDAL_CHANNELS = ("throttle", "brake")
+
+
+def with_pedal_deltas(samples: DataFrame) -> DataFrame:
+    """Add ``sample_idx``, ``throttle_gradient`` and ``brake_delta`` to lap samples."""
+    return samples.withColumns(pedal_neighbours()).withColumns(pedal_deltas())
+
+
+def pedal_neighbours() -> dict[str, Column]:
+    """The window columns that ``pedal_deltas`` reads."""
+    order = lap_order()
+    return {
+        "sample_idx": sample_index(),
+        "is_last": F.lead("sample_ts").over(order).isNull(),
+        "previous_throttle": F.lag("throttle").over(order),
+        "next_throttle": F.lead("throttle").over(order),
+        "previous_brake": F.lag("brake").over(order),
+    }
+
+
+def pedal_deltas() -> dict[str, Column]:
+    """The throttle's central difference, one-sided at a lap's ends, and the brake's change: 1, 0 or -1."""
+    previous, own, following = F.col("previous_throttle"), F.col("throttle"), F.col("next_throttle")
+    gradient = (
+        F.when(F.col("sample_idx") == 0, following - own)
+        .when(F.col("is_last"), own - previous)
+        .otherwise((following - previous) / 2)
+    )
+    return {
+        "throttle_gradient": gradient,
+        "brake_delta": F.col("brake").cast("int") - F.col("previous_brake").cast("int"),
+    }
+
+
+def pedal_measures(over_lap: Callable[[Column], Column] = lambda aggregate: aggregate) -> dict[str, Column]:
+    """``n_samples`` and the five pedal features, as aggregates of a lap's pedal deltas.
+
+    ``over_lap`` is applied to each aggregate function, which lets a caller evaluate them over a window.
+    """
+    n_samples = over_lap(F.count("*"))
+    gradient = F.col("throttle_gradient")
+    oscillation = over_lap(F.avg(F.when(gradient != 0, F.abs(gradient))))
+    return {
+        "n_samples": n_samples,
+        **{name: percent(over_lap(F.count_if(state)), n_samples) for name, state in pedal_states().items()},
+        # A gap in the throttle trace hides changes, so the whole lap's oscillation is unknown.
+        "throttle_oscillation": F.when(over_lap(F.count("throttle")) == n_samples, oscillation),
+        "brake_changes": over_lap(F.count_if(F.col("brake_delta") != 0)).cast("double"),
+    }
+
+
+def pedal_features(samples: DataFrame) -> DataFrame:
+    """One row per lap with a sample: ``n_samples`` and the five pedal features."""
+    measures = (value.alias(name) for name, value in pedal_measures().items())
+    return with_pedal_deltas(samples).groupBy(*LAP_KEY).agg(*measures)
