@@ -25,5 +25,9 @@ PEDAL_FEATURES = (
 CORNER_FEATURES = ("brake_distance", "corner_speed_diff", "apex_throttle")
 
 LAP_BOUNDS = ("lap_start", "lap_end")
+LAP_FLAGS = ("attacking", "defending", "clean")
 DRIVER_DETAILS = ("full_name", "team_name", "team_colour")
 SECTOR_TIMES = ("sector1_ms", "sector2_ms", "sector3_ms")
+
+# The cluster number of a row that belongs to no cluster.
+NOISE = -1

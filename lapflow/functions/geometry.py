@@ -1,10 +1,9 @@
-"""Plane geometry on pairs of columns."""
-
-from typing import NamedTuple
+"""Plane geometry on positions: structs with the fields ``x_m`` and ``y_m``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lapflow.functions.arrays import bind, record
 from lapflow.functions.numeric import nan_to_null
 
 UNITS_PER_METRE = 10
@@ -12,35 +11,40 @@ UNITS_PER_METRE = 10
 STEP_EPSILON = 1e-8
 
 
-class Vector(NamedTuple):
-    """A position or a step on the track map."""
+def to_metres(name: str) -> Column:
+    """A coordinate of the timing feed, which counts in tenths of a metre, in metres."""
+    return nan_to_null(name) / UNITS_PER_METRE
+
 
-    x: Column
-    y: Column
+def distance(a: Column, b: Column) -> Column:
+    """Straight-line distance; null if a coordinate is missing."""
+    return _length(a.x_m - b.x_m, a.y_m - b.y_m)
 
-    def __sub__(self, other: "Vector") -> "Vector":
-        return Vector(self.x - other.x, self.y - other.y)
 
-    def dot(self, other: "Vector") -> Column:
-        return self.x * other.x + self.y * other.y
+def turn_angles(path: Column) -> Column:
+    """At each position of a path, the unsigned change of direction over the last two steps, in degrees.
 
-    def length(self) -> Column:
-        return F.sqrt(self.dot(self))
+    It is null at the first two positions and wherever one of the three involved lacks a coordinate.
+    """
 
+    def step_to(position: Column, index: Column) -> Column:
+        previous = F.get(path, index - 1)
+        return record(x=position.x_m - previous.x_m, y=position.y_m - previous.y_m)
 
-def to_metres(name: str) -> Column:
-    """A coordinate of the timing feed, which counts in tenths of a metre, in metres."""
-    return nan_to_null(name) / UNITS_PER_METRE
+    def measured(step: Column) -> Column:
+        return record(x=step.x, y=step.y, length=_length(step.x, step.y))
 
+    def angle(u: Column, v: Column) -> Column:
+        lengths = u.length * v.length
+        cosine = (u.x * v.x + u.y * v.y) / (lengths + STEP_EPSILON)
+        # greatest and least skip nulls, so a missing position has to be caught first.
+        return F.when(lengths.isNotNull(), F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))))
 
-def distance(a: Vector, b: Vector) -> Column:
-    """Straight-line distance; null if a coordinate is missing."""
-    return (a - b).length()
+    return bind(
+        F.transform(F.transform(path, step_to), measured),
+        lambda steps: F.transform(steps, lambda step, index: angle(F.get(steps, index - 1), step)),
+    )
 
 
-def turn_angle(first: Vector, second: Vector, third: Vector) -> Column:
-    """Unsigned change of direction along three positions, in degrees; null if a coordinate is missing."""
-    step_in, step_out = second - first, third - second
-    cosine = step_in.dot(step_out) / (step_in.length() * step_out.length() + STEP_EPSILON)
-    # greatest and least skip nulls, so a missing position has to be caught first.
-    return F.when(cosine.isNotNull(), F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))))
+def _length(x: Column, y: Column) -> Column:
+    return F.sqrt(x**2 + y**2)

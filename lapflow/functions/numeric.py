@@ -34,11 +34,6 @@ def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
-def array_mean(values: Column) -> Column:
-    """Mean of an array, summed in order; null if it is empty or holds a null."""
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, value: total + value), F.size(values))
-
-
 def quantile_columns(name: str, percents: Sequence[int]) -> list[Column]:
     """Aggregates ``p05``, ``p50`` and so on, read from one mergeable sketch of bounded size."""
     sketch = F.percentile_approx(name, [p / 100 for p in percents], QUANTILE_ACCURACY)

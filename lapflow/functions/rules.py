@@ -1,4 +1,4 @@
-"""Predicates that say what counts as a usable lap, a pedal state or close running."""
+"""Predicates that say what counts as a usable lap or as close running."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from lapflow.columns import SECTOR_TIMES
 from lapflow.defaults import ATTACK_GAP_M, CAUTION_CODES
 
-# Throttle positions, in percent of pedal travel.
-FULL_THROTTLE = 100
-ZERO_THROTTLE = 0
-COASTING_BELOW = 5
-
 
 def is_timed() -> Column:
     """All three sector times are known and positive."""
@@ -36,16 +31,6 @@ def is_green(caution_codes: Iterable[str] = CAUTION_CODES.values()) -> Column:
     return reduce(and_, (~saw_status(code) for code in caution_codes), is_valid())
 
 
-def pedal_states() -> dict[str, Column]:
-    """The condition on a sample behind each pedal percentage. A faulty reading of 104 is not full throttle."""
-    throttle = F.col("throttle")
-    return {
-        "full_throttle_pct": throttle == FULL_THROTTLE,
-        "zero_throttle_pct": throttle == ZERO_THROTTLE,
-        "coasting_pct": (throttle < COASTING_BELOW) & ~F.col("brake"),
-    }
-
-
 def is_close(max_gap: float = ATTACK_GAP_M) -> Column:
     """The sample was taken right behind another car. A NaN gap fails the test, so it can go to the scan."""
     return (F.col("gap_ahead") < max_gap) & F.col("car_ahead").isNotNull()

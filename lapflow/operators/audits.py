@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapflow.columns import CAR_KEY, LAP_KEY, SAMPLE_KEY
 from lapflow.defaults import ATTACK_GAP_M
 from lapflow.functions.numeric import quantile_columns
-from lapflow.functions.rules import FULL_THROTTLE, ZERO_THROTTLE
+from lapflow.functions.pedals import FULL_THROTTLE, ZERO_THROTTLE
 from lapflow.operators.samples import assign_to_laps, clean_channels
 from lapflow.runtime import materialize
 from lapflow.sources.warehouse import Stored

@@ -1,192 +1,91 @@
-"""Corner analysis: where a lap starts braking for, turns into, and passes each corner.
-
-* The **apex** is the sample nearest to the corner's marker.
-* The **entry** is the last sample up to the apex at which the car's change of direction jumps.
-* The **braking point** is where the run of falling speed that ends at the entry begins.
-
-Both searches look back along the lap, so running windows answer them for every sample at once, and an apex only
-has to read off its own row. Everything here works on the partitioning by lap; no step shuffles samples again.
-"""
+"""Tables of apexes, corner entries and braking points. ``lapflow.functions.corners`` defines the terms."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.columns import LAP_KEY
-from lapflow.defaults import MAX_BRAKING_M, TURN_IN_DEGREES
-from lapflow.functions.geometry import Vector, distance, to_metres, turn_angle
-from lapflow.functions.numeric import array_mean, round2
-from lapflow.operators.samples import lap_order, numbered, sample_index
-
-CORNER_CHANNELS = ("x_m", "y_m", "speed", "throttle")
-# An angle needs three positions, so the search for an entry ends at this sample.
-FIRST_ANGLE_IDX = 2
+from lapflow.defaults import MAX_BRAKING_M
+from lapflow.functions import corners
+from lapflow.functions.arrays import bind, record
+from lapflow.functions.corners import CORNER_CHANNELS, CornerRules
+from lapflow.functions.geometry import to_metres
+from lapflow.operators.samples import per_sample, with_traces
 
 
-def lap_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per lap, the array of its circuit's located markers in metres.
-
-    Markers meet the laps here, at lap grain, so that samples can be joined on the lap key they are already
-    partitioned by instead of being regrouped by race.
-    """
+def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
+    """Add ``markers``, the array of the circuit's located corners in metres; null for a race without any."""
     circuits = (
-        markers.select("race_id", "corner_no", to_metres("x").alias("marker_x_m"), to_metres("y").alias("marker_y_m"))
+        markers.select("race_id", "corner_no", to_metres("x").alias("x_m"), to_metres("y").alias("y_m"))
         .dropna()
         .groupBy("race_id")
-        .agg(F.collect_set(F.struct("corner_no", "marker_x_m", "marker_y_m")).alias("markers"))
-    )
-    return laps.select(*LAP_KEY).join(circuits, "race_id")
-
-
-def path_neighbours() -> dict[str, Column]:
-    """The window columns that the corner searches read."""
-    order = lap_order()
-    columns = {"sample_idx": sample_index(), "previous_speed": F.lag("speed").over(order)}
-    for prefix, samples_back in (("earlier_", 2), ("previous_", 1), ("next_", -1)):
-        for axis in ("x_m", "y_m"):
-            columns[prefix + axis] = F.lag(axis, samples_back).over(order)
-    return columns
-
-
-def with_turn_angle(samples: DataFrame) -> DataFrame:
-    """Add ``sample_idx`` and ``angle``, the unsigned change of direction over the last two steps."""
-    neighbours = {name: column for name, column in path_neighbours().items() if name != "previous_speed"}
-    return samples.withColumns(neighbours).withColumn("angle", _angle())
-
-
-def with_entry_trace(path: DataFrame, turn_in_degrees: float = TURN_IN_DEGREES) -> DataFrame:
-    """Add ``entry`` to samples that have their ``path_neighbours``: the entry of a corner with its apex here."""
-    order = lap_order()
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    index = F.col("sample_idx")
-
-    slowing = (F.col("speed") < F.col("previous_speed")).eqNullSafe(True)
-    run_start = F.when(~slowing, F.struct("sample_idx", "x_m", "y_m", "speed"))
-    turns_in = (index <= FIRST_ANGLE_IDX) | (F.col("angle") - F.lag("angle").over(order) > turn_in_degrees)
-
-    braking = F.col("braking")
-    braking_line = distance(_position(), Vector(braking.x_m, braking.y_m))
-    entry_here = F.struct(
-        index.alias("entry_idx"),
-        braking.sample_idx.alias("braking_idx"),
-        F.when(braking.sample_idx == index, 0.0).otherwise(braking_line).alias("distance_m"),
-        braking.speed.alias("braking_speed"),
-        F.col("speed").alias("entry_speed"),
-    )
-    return (
-        path.withColumn("angle", _angle())
-        .withColumns({"braking": F.last(run_start, ignorenulls=True).over(so_far), "turns_in": turns_in})
-        .withColumn("entry", F.last(F.when(F.col("turns_in"), entry_here), ignorenulls=True).over(so_far))
+        .agg(F.collect_set(F.struct("corner_no", "x_m", "y_m")).alias("markers"))
     )
+    return laps.join(circuits, "race_id", "left")
 
 
-def match_apexes(
-    path: DataFrame, markers: DataFrame, carry: Sequence[str] = (), keep_unmatched_laps: bool = False
+def corner_traces(
+    laps: DataFrame, telemetry: DataFrame, markers: DataFrame, channels: Sequence[str] = CORNER_CHANNELS
 ) -> DataFrame:
-    """Per lap and marker, the ``apex`` sample and its ``carry`` columns. Ties go to the earliest sample.
-
-    ``markers`` comes from ``lap_markers``. The nearest sample is always one where the car stops approaching the
-    marker, and testing that in generated code leaves two or three candidates per corner to aggregate.
-
-    With ``keep_unmatched_laps`` every lap with a sample has a row, whose ``apex`` may be null.
-    """
-    marker = _position("marker_")
-    gap, gap_before, gap_after = (distance(_position(at), marker) for at in ("", "previous_", "next_"))
-    passes_by = ~(gap_before <= gap).eqNullSafe(True) & ~(gap_after < gap).eqNullSafe(True) & gap.isNotNull()
-    if keep_unmatched_laps:
-        passes_by = passes_by | (F.col("sample_idx") == 0)
-
-    candidate = F.struct(F.col("sample_idx").alias("apex_idx"), "speed", "throttle")
-    nearness = F.struct(F.col("distance_m").isNull(), "distance_m", "sample_idx")
-    return (
-        # The samples are already sorted by lap, so a merge join costs them neither a shuffle nor a sort.
-        path.join(markers.hint("merge"), LAP_KEY, "left")
-        .select("*", F.inline_outer("markers"))
-        .where(passes_by)
-        .withColumns({"distance_m": gap, "apex": F.when(gap.isNotNull(), candidate)})
-        .groupBy(*LAP_KEY, "corner_no")
-        .agg(F.min_by(F.struct("distance_m", "apex", *carry), nearness).alias("nearest"))
-        .select(*LAP_KEY, "corner_no", "nearest.*")
-    )
+    """Each of ``laps`` with ``markers`` and ``trace``, joined in this order so that samples never regroup by race."""
+    return with_traces(with_markers(laps, markers), telemetry, channels)
 
 
-def apexes(samples: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per lap and marker: the ``apex`` sample and its ``distance_m`` from the marker."""
-    return match_apexes(samples.withColumns(path_neighbours()), markers)
+def apexes(traces: DataFrame) -> DataFrame:
+    """Per lap and marker, the nearest sample with its distance from the marker, its speed and its throttle."""
+    matches = traces.select(*LAP_KEY, F.inline(corners.nearest_samples(F.col("trace"), F.col("markers"))))
+    return matches.select(*LAP_KEY, "corner_no", "apex.apex_idx", "distance_m", "apex.speed", "apex.throttle")
 
 
-def corner_passes(samples: DataFrame, markers: DataFrame, turn_in_degrees: float = TURN_IN_DEGREES) -> DataFrame:
+def corner_passes(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Per lap and marker: the structs ``apex`` and ``entry``, the latter with its braking point."""
-    traced = with_entry_trace(samples.withColumns(path_neighbours()), turn_in_degrees)
-    return match_apexes(traced, markers, carry=["entry"]).drop("distance_m")
+    return traces.select(*LAP_KEY, F.inline(_passes(rules)))
 
 
-def flag_corners(samples: DataFrame, passes: DataFrame) -> DataFrame:
-    """Lap samples with ``sample_idx``, ``is_apex`` and ``is_entry``."""
-    marked = passes.groupBy(*LAP_KEY).agg(
-        F.collect_set("apex.apex_idx").alias("is_apex"), F.collect_set("entry.entry_idx").alias("is_entry")
-    )
-    flags = {name: F.array_contains(name, F.col("sample_idx")).eqNullSafe(True) for name in marked.columns[-2:]}
-    return numbered(samples).join(marked.hint("merge"), LAP_KEY, "left").withColumns(flags)
+def flag_corners(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """Per lap and sample: ``speed``, ``is_apex`` and ``is_entry``."""
 
+    def flagged(marked: Column) -> Column:
+        return F.transform(
+            "trace",
+            lambda sample, index: record(
+                speed=sample.speed,
+                is_apex=F.array_contains(marked.apexes, index).eqNullSafe(True),
+                is_entry=F.array_contains(marked.entries, index).eqNullSafe(True),
+            ),
+        )
 
-def braking_points(passes: DataFrame) -> DataFrame:
-    """One row per lap and distinct entry, with the braking point, the distance between the two and both speeds."""
-    return passes.select(*LAP_KEY, "entry.*").distinct()
-
+    marked = bind(_passes(rules), lambda passes: record(apexes=passes.apex.apex_idx, entries=passes.entry.entry_idx))
+    return per_sample(traces, bind(marked, flagged))
 
-def paired_corners(pairing: str = "rank") -> Column:
-    """Aggregate a lap's passes into an array of (``entry``, ``apex``) pairs in lap order.
 
-    ``rank`` pairs the n-th distinct entry with the n-th distinct apex. Where corners share an entry, later pairs
-    shift and the last apexes are left over; stored features are defined that way. ``corner`` keeps every
-    distinct apex with its own entry.
-    """
-    matched = F.col("apex").isNotNull()
-    if pairing == "corner":
-        return F.sort_array(F.collect_set(F.when(matched, F.struct("entry", "apex"))))
-    if pairing != "rank":
-        raise ValueError(f"pairing must be 'rank' or 'corner', not {pairing!r}")
-    entries = F.sort_array(F.collect_set(F.when(matched, F.col("entry"))))
-    first_apexes = F.slice(F.sort_array(F.collect_set("apex")), 1, F.size(entries))
-    return F.zip_with(entries, first_apexes, lambda entry, apex: F.struct(entry.alias("entry"), apex.alias("apex")))
+def braking_points(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """One row per lap and distinct entry, with the braking point, the distance between the two and both speeds."""
+    return traces.select(*LAP_KEY, F.inline(F.array_distinct(_passes(rules).entry)))
 
 
-def pairing_report(passes: DataFrame) -> DataFrame:
+def pairing_report(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Each lap's rank pairs, showing which of them join an entry and an apex of different corners."""
 
-    def indices(pair: Column) -> Column:
-        return F.array(pair.entry.entry_idx, pair.apex.apex_idx)
-
-    laps = passes.groupBy(*LAP_KEY).agg(
-        paired_corners("rank").alias("pairs"), F.transform(paired_corners("corner"), indices).alias("corners")
-    )
-    return laps.select("*", F.posexplode("pairs").alias("position", "pair")).select(
-        *LAP_KEY,
-        (F.col("position") + 1).alias("pair_no"),
-        "pair.entry.entry_idx",
-        "pair.apex.apex_idx",
-        (~F.array_contains("corners", indices(F.col("pair")))).alias("shifted"),
-        (F.size("corners") - F.size("pairs")).alias("n_dropped"),
-    )
-
-
-def corner_measures(pairs: Column, max_braking_m: float = MAX_BRAKING_M) -> dict[str, Column]:
-    """The three corner features of a lap's pairs. All are null unless the lap braked for some corner."""
-    distances = F.filter(pairs.entry.distance_m, lambda metres: metres < max_braking_m)
-    values = {
-        "brake_distance": distances,
-        "corner_speed_diff": F.transform(pairs, lambda pair: pair.entry.braking_speed - pair.apex.speed),
-        "apex_throttle": pairs.apex.throttle,
-    }
-    return {name: F.when(F.size(distances) > 0, round2(array_mean(array))) for name, array in values.items()}
-
-
-def corner_features(passes: DataFrame, pairing: str = "rank", max_braking_m: float = MAX_BRAKING_M) -> DataFrame:
-    """One row per lap with a matched corner: the three corner features."""
-    laps = passes.groupBy(*LAP_KEY).agg(paired_corners(pairing).alias("pairs"))
-    return laps.withColumns(corner_measures(F.col("pairs"), max_braking_m)).drop("pairs")
+    def describe(passes: Column) -> Column:
+        own_pairs = corners.paired_corners(passes, "corner")
+        n_dropped = F.size(F.array_distinct(passes.apex.apex_idx)) - F.size(F.array_distinct(passes.entry.entry_idx))
+        return bind(
+            own_pairs,
+            lambda own: F.transform(
+                corners.paired_corners(passes, "rank"),
+                lambda pair, position: record(
+                    pair_no=position + 1,
+                    entry_idx=pair.entry.entry_idx,
+                    apex_idx=pair.apex.apex_idx,
+                    shifted=~F.array_contains(own, pair),
+                    n_dropped=n_dropped,
+                ),
+            ),
+        )
+
+    return traces.select(*LAP_KEY, F.inline(bind(_passes(rules), describe)))
 
 
 def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_M) -> DataFrame:
@@ -201,9 +100,5 @@ def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_
     )
 
 
-def _position(prefix: str = "") -> Vector:
-    return Vector(F.col(f"{prefix}x_m"), F.col(f"{prefix}y_m"))
-
-
-def _angle() -> Column:
-    return turn_angle(_position("earlier_"), _position("previous_"), _position())
+def _passes(rules: CornerRules) -> Column:
+    return corners.corner_passes(F.col("trace"), F.col("markers"), rules)

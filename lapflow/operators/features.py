@@ -1,68 +1,58 @@
-"""All eight driving features of a lap, from a single pass over its samples."""
+"""The driving features of laps, and the sample-by-sample signals behind them."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.columns import ALL_FEATURES, CAR_KEY, LAP_BOUNDS, LAP_KEY, PEDAL_FEATURES
-from lapflow.defaults import ATTACK_GAP_M, MAX_BRAKING_M, TURN_IN_DEGREES
-from lapflow.operators import corners, pedals
-from lapflow.operators.samples import lap_order, lap_samples
-from lapflow.operators.traffic import attacking_laps
+from lapflow.columns import ALL_FEATURES, CAR_KEY, PEDAL_FEATURES, STYLE_FEATURES
+from lapflow.defaults import ATTACK_GAP_M
+from lapflow.functions import geometry, pedals
+from lapflow.functions.arrays import record, spread
+from lapflow.functions.corners import CORNER_CHANNELS, CornerRules, corner_measures
+from lapflow.functions.pedals import PEDAL_CHANNELS
+from lapflow.functions.rules import is_close
+from lapflow.operators.corners import corner_traces
+from lapflow.operators.samples import lap_traces, per_sample
 
-FEATURE_CHANNELS = (*corners.CORNER_CHANNELS, "brake")
+FEATURE_CHANNELS = (*CORNER_CHANNELS, "brake")
 
 
-@dataclass(frozen=True)
-class CornerRules:
-    """How corners are detected and summarised; see ``lapflow.operators.corners``."""
+def pedal_deltas(traces: DataFrame) -> DataFrame:
+    """Per lap and sample: ``throttle_gradient`` and ``brake_delta``."""
+    gradients = pedals.throttle_gradients(F.col("trace")).alias("throttle_gradient")
+    return per_sample(traces, F.arrays_zip(gradients, pedals.brake_deltas(F.col("trace")).alias("brake_delta")))
 
-    turn_in_degrees: float = TURN_IN_DEGREES
-    max_braking_m: float = MAX_BRAKING_M
-    pairing: str = "rank"
 
+def turn_angles(traces: DataFrame) -> DataFrame:
+    """Per lap and sample: ``angle``, the unsigned change of direction in degrees."""
+    return per_sample(traces, F.arrays_zip(geometry.turn_angles(F.col("trace")).alias("angle")))
 
-def sample_features(samples: DataFrame, markers: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
-    """One row per lap with a sample: ``n_samples`` and the eight features.
 
-    The pedal features are window totals that travel with the apex rows. A separate aggregation would read,
-    shuffle and sort the telemetry a second time.
-    """
-    whole_lap = lap_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = pedals.pedal_measures(lambda aggregate: aggregate.over(whole_lap))
-    path = samples.withColumns(corners.path_neighbours() | pedals.pedal_neighbours())
-    traced = corners.with_entry_trace(path.withColumns(pedals.pedal_deltas()), rules.turn_in_degrees)
-    passes = corners.match_apexes(
-        traced.withColumn("pedals", F.struct(*(value.alias(name) for name, value in totals.items()))),
-        markers,
-        carry=["entry", "pedals"],
-        keep_unmatched_laps=True,
-    )
-    return (
-        passes.groupBy(*LAP_KEY)
-        .agg(F.first("pedals").alias("pedals"), corners.paired_corners(rules.pairing).alias("pairs"))
-        .select(*LAP_KEY, "pedals.*", "pairs")
-        .withColumns(corners.corner_measures(F.col("pairs"), rules.max_braking_m))
-        .select(*LAP_KEY, "n_samples", *ALL_FEATURES)
-    )
+def with_pedal_features(traces: DataFrame) -> DataFrame:
+    """Add ``n_samples`` and the five pedal features to laps with a ``trace``."""
+    n_samples = F.coalesce(F.array_size("trace"), F.lit(0)).cast("long")
+    return traces.select("*", spread(record(n_samples=n_samples, **pedals.pedal_measures(F.col("trace")))))
+
+
+def with_corner_features(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """Add the three corner features to laps with a ``trace`` and ``markers``."""
+    return traces.select("*", spread(corner_measures(F.col("trace"), F.col("markers"), rules)))
 
 
 def lap_features(
     laps: DataFrame, telemetry: DataFrame, markers: DataFrame, rules: CornerRules = CornerRules()
 ) -> DataFrame:
-    """The eight features of each of ``laps``, from raw telemetry and markers; null for a lap without samples."""
-    samples = lap_samples(laps, telemetry, FEATURE_CHANNELS)
-    measured = sample_features(samples, corners.lap_markers(laps, markers), rules)
-    return for_every_lap(laps, measured).drop("n_samples")
-
+    """Each of ``laps`` with ``n_samples`` and the eight features, which are null for a lap without samples.
 
-def for_every_lap(laps: DataFrame, measured: DataFrame) -> DataFrame:
-    """``laps`` with their measurements in place of their time bounds; null for a lap that has none."""
-    return laps.drop(*LAP_BOUNDS).join(measured, LAP_KEY, "left")
+    The telemetry is scanned once, and the features take the place of the laps' time bounds.
+    """
+    traces = corner_traces(laps, telemetry, markers, FEATURE_CHANNELS)
+    described = with_corner_features(with_pedal_features(traces), rules)
+    return described.select(*traces.drop("trace", "markers").columns, "n_samples", *ALL_FEATURES)
 
 
-def car_means(rows: DataFrame, features: tuple[str, ...], also_by: tuple[str, ...] = ()) -> DataFrame:
+def car_means(rows: DataFrame, features: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
     """Per race and driver: ``n_laps`` and the mean of each feature, over the laps that have all of them."""
     return (
         rows.dropna(subset=list(features))
@@ -73,6 +63,22 @@ def car_means(rows: DataFrame, features: tuple[str, ...], also_by: tuple[str, ..
 
 def clean_air_pedal_profile(laps: DataFrame, telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFrame:
     """Per race and driver, the mean pedal features of the laps that never came close to a car ahead."""
-    clean_air = laps.join(attacking_laps(laps, telemetry, max_gap), LAP_KEY, "left_anti")
-    samples = lap_samples(clean_air, telemetry, pedals.PEDAL_CHANNELS)
-    return car_means(pedals.pedal_features(samples), PEDAL_FEATURES)
+    traces = lap_traces(laps, telemetry.withColumn("close", is_close(max_gap)), (*PEDAL_CHANNELS, "close"))
+    return car_means(with_pedal_features(_never_close(traces)), PEDAL_FEATURES)
+
+
+def clean_air_profiles(
+    laps: DataFrame,
+    telemetry: DataFrame,
+    markers: DataFrame,
+    features: Sequence[str] = STYLE_FEATURES,
+    max_gap: float = ATTACK_GAP_M,
+) -> DataFrame:
+    """The style profiles that loading ``laps`` would give, straight from one scan of the telemetry."""
+    flagged = telemetry.withColumn("close", is_close(max_gap))
+    traces = _never_close(corner_traces(laps, flagged, markers, (*FEATURE_CHANNELS, "close")))
+    return car_means(with_corner_features(with_pedal_features(traces)), features)
+
+
+def _never_close(traces: DataFrame) -> DataFrame:
+    return traces.where(~F.array_contains("trace.close", True).eqNullSafe(True))

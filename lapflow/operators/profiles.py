@@ -1,6 +1,6 @@
 """Model input and driver profiles, from the warehouse's laps and features."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -11,12 +11,12 @@ from lapflow.columns import ALL_FEATURES, CAR_KEY, STYLE_FEATURES
 from lapflow.errors import SchemaError
 from lapflow.functions.numeric import quantile_columns
 from lapflow.operators.features import car_means
-from lapflow.sources.exports import keep_races
+from lapflow.sources.exports import Races, keep_races
 from lapflow.sources.warehouse import Stored
 
 
 def select_races(
-    stored: Stored, season: int | None = None, races: DataFrame | Iterable[int] | None = None
+    stored: Stored, season: int | None = None, races: Races | None = None
 ) -> DataFrame:
     """Stored races, optionally narrowed to a season and to given races."""
     chosen = stored.races if season is None else stored.races.where(F.col("season") == season)
@@ -35,7 +35,7 @@ def race_drivers(stored: Stored, season: int | None = None) -> DataFrame:
 
 
 def described_laps(
-    stored: Stored, season: int | None = None, races: DataFrame | Iterable[int] | None = None
+    stored: Stored, season: int | None = None, races: Races | None = None
 ) -> DataFrame:
     """Stored laps with their season, driver code and features. A lap that lacks any of the three rows is left out."""
     return (
@@ -54,7 +54,7 @@ def feature_matrix(
     stored: Stored,
     features: Sequence[str] = STYLE_FEATURES,
     season: int | None = None,
-    races: DataFrame | Iterable[int] | None = None,
+    races: Races | None = None,
 ) -> DataFrame:
     """Clean-air laps that have all the chosen features, for all stored races or some of them."""
     if unknown := [name for name in features if name not in ALL_FEATURES]:
@@ -71,7 +71,7 @@ def race_profiles(
     stored: Stored,
     features: Sequence[str] = STYLE_FEATURES,
     season: int | None = None,
-    races: DataFrame | Iterable[int] | None = None,
+    races: Races | None = None,
 ) -> DataFrame:
     """The ``feature_matrix`` averaged per race and driver."""
     return car_means(feature_matrix(stored, features, season, races), tuple(features), also_by=("season",))

@@ -21,27 +21,25 @@ def fresh_id(key: Sequence[str], above: int, lanes: int = ID_LANES) -> Column:
     return position * lanes + lane + (above + 1)
 
 
-def rank_in_group(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, from 0 in the given unique order within each group, and ``group_size``.
+def ranked(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
+    """Add ``rank``, from 0 in the given unique order within each group or the whole table, and ``group_size``.
 
-    Range partitioning cuts large groups into bands. Rows are numbered within their band and shifted by the
-    sizes of the bands before it.
+    A distributed sort cuts the rows into bands, one per partition, in which ids are consecutive. A row's rank is
+    its place in its band plus the sizes of the bands before it, so only one row per band is brought together.
     """
-    banded = materialize(rows.repartitionByRange(group, *order).withColumn("band", F.spark_partition_id()))
-    in_group = Window.partitionBy(group)
+    serials = {"serial": F.monotonically_increasing_id(), "band": F.spark_partition_id()}
+    banded = materialize(rows.orderBy(*group, *order).withColumns(serials))
+    in_group = Window.partitionBy(*group).orderBy("band")
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bands = (
-        banded.groupBy(group, "band")
-        .agg(F.count("*").alias("size"))
+        banded.groupBy(*group, "band")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .select(
-            group,
+            *group,
             "band",
-            (F.sum("size").over(in_group.orderBy("band")) - F.col("size")).alias("rows_before"),
-            F.sum("size").over(in_group).alias("group_size"),
+            (F.sum("size").over(in_group) - 1 - F.col("last_serial")).alias("shift"),
+            F.sum("size").over(whole_group).alias("group_size"),
         )
     )
-    in_band = F.row_number().over(Window.partitionBy(group, "band").orderBy(*order)) - 1
-    return (
-        banded.join(bands, [group, "band"])
-        .withColumn("position", F.col("rows_before") + in_band)
-        .select(*rows.columns, "position", "group_size")
-    )
+    rank = (F.col("serial") + F.col("shift")).alias("rank")
+    return banded.join(bands, [*group, "band"]).select(*rows.columns, rank, "group_size")

@@ -4,15 +4,18 @@ A plain range join would compare every sample of a car with every lap of that ca
 one task. Both sides therefore get a time slot of about a minute as a further equality key: a sample meets two
 or three laps however long the race is, and a long race spreads over the whole cluster.
 
-After the join the lap is the unit of work. Its size is set by the length of the circuit, not by the data.
+After the join a lap's samples become one row, its ``trace``, whose size is set by the duration of a lap and not
+by the amount of data. Traces are gathered as sets on the map side, so the shuffle moves one packed row per lap,
+and copies of a packet collapse before it however many there are. Every feature is then an expression on that row.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.columns import CAR_KEY, LAP_KEY, SAMPLE_KEY
+from lapflow.columns import CAR_KEY, LAP_BOUNDS, LAP_KEY, SAMPLE_KEY
+from lapflow.functions.arrays import bind
 from lapflow.functions.geometry import to_metres
 from lapflow.functions.numeric import nan_to_null
 
@@ -24,23 +27,13 @@ SLOT_BITS = 26
 SLOTS = 1 << 14
 
 
-def lap_order() -> WindowSpec:
-    """The samples of one lap, in time order."""
-    return Window.partitionBy(*LAP_KEY).orderBy("sample_ts")
-
-
-def sample_index() -> Column:
-    """A sample's position in its lap, from 0."""
-    return F.row_number().over(lap_order()) - 1
-
-
 def clean_channels(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """The sample key and the chosen channels, with positions in metres and NaN as null."""
 
     def cleaned(channel: str) -> Column:
         if channel in ("x_m", "y_m"):
             return to_metres(channel.removesuffix("_m"))
-        return F.col(channel) if channel in ("brake", "car_ahead") else nan_to_null(channel)
+        return nan_to_null(channel) if channel in ("speed", "throttle", "gap_ahead") else F.col(channel)
 
     return telemetry.select(*SAMPLE_KEY, *(cleaned(channel).alias(channel) for channel in channels))
 
@@ -69,14 +62,33 @@ def assign_to_laps(samples: DataFrame, laps: DataFrame, how: str = "inner") -> D
     return samples.join(slotted, inside, how).select(*samples.columns, "lap_number")
 
 
-def lap_samples(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per lap and distinct sample. Copies of a packet collapse before the first shuffle."""
-    return assign_to_laps(clean_channels(telemetry, channels).distinct(), laps)
+def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """One row per lap with a sample: its key and ``trace``, the array of its distinct samples in time order."""
+    return (
+        assign_to_laps(clean_channels(telemetry, channels), laps)
+        .groupBy(*LAP_KEY)
+        .agg(F.sort_array(F.collect_set(F.struct("sample_ts", *channels))).alias("trace"))
+    )
+
+
+def with_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Each of ``laps`` with its ``trace`` in place of its time bounds; null for a lap without samples."""
+    # The traces are already partitioned by lap. A merge join leaves them there and never broadcasts them.
+    return laps.drop(*LAP_BOUNDS).join(lap_traces(laps, telemetry, channels).hint("merge"), LAP_KEY, "left")
+
+
+def merged_trace(pieces: Column) -> Column:
+    """One trace from an array of partial traces of a lap, which may have samples in common."""
+    return bind(
+        F.sort_array(F.flatten(pieces)),
+        lambda trace: F.filter(trace, lambda sample, i: ~sample.sample_ts.eqNullSafe(F.get(trace, i - 1).sample_ts)),
+    )
 
 
-def numbered(samples: DataFrame) -> DataFrame:
-    """Lap samples with ``sample_idx``."""
-    return samples.withColumn("sample_idx", sample_index())
+def per_sample(traces: DataFrame, values: Column | str = "trace") -> DataFrame:
+    """One row per lap and sample: ``sample_idx``, from 0, and the fields of that element of ``values``."""
+    samples = traces.select(*LAP_KEY, F.posexplode(values).alias("sample_idx", "sample"))
+    return samples.select(*LAP_KEY, "sample_idx", "sample.*")
 
 
 def _slot(timestamp: str) -> Column:

@@ -17,7 +17,7 @@ def loadable_races(schedule: DataFrame, exports: Exports) -> DataFrame:
     return keep_races(championship_races(schedule), exports.laps.select("race_id").distinct())
 
 
-def with_presence(races: DataFrame, flag: str, rows: DataFrame) -> DataFrame:
-    """Add a boolean column that tells whether ``rows`` has any row of the race."""
-    present = rows.select("race_id").distinct().withColumn(flag, F.lit(True))
-    return races.join(present, "race_id", "left").fillna(False, [flag])
+def with_presence(rows: DataFrame, flag: str, other: DataFrame, key: str = "race_id") -> DataFrame:
+    """Add a boolean column that tells whether ``other`` has any row with the same key."""
+    present = other.select(key).distinct().withColumn(flag, F.lit(True))
+    return rows.join(present, key, "left").fillna(False, [flag])

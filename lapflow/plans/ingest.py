@@ -5,7 +5,6 @@ a race. The commit also records the races as loaded; running a job again therefo
 """
 
 import logging
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,13 +12,14 @@ from pyspark.sql import functions as F
 
 from lapflow.columns import CAR_KEY, DRIVER_DETAILS, LAP_KEY
 from lapflow.defaults import ATTACK_GAP_M, CAUTION_CODES
+from lapflow.functions.corners import CornerRules
 from lapflow.operators import traffic
-from lapflow.operators.features import CornerRules, lap_features
+from lapflow.operators.features import lap_features
 from lapflow.operators.laps import green_laps, with_entry
 from lapflow.operators.ranking import fresh_id
 from lapflow.operators.schedule import championship_races, loadable_races
-from lapflow.runtime import materialize, run_together
-from lapflow.sources.exports import Exports, keep_races
+from lapflow.runtime import materialize, materialize_counted, run_together
+from lapflow.sources.exports import Exports, Races, keep_races, races_in
 from lapflow.sources.tables import Snapshot
 from lapflow.sources.warehouse import Warehouse
 
@@ -42,13 +42,13 @@ class RaceLoad:
     """The steps of loading some races, given as schedule rows. Nothing is visible before ``commit``."""
 
     def __init__(self, warehouse: Warehouse, exports: Exports, races: DataFrame, rules: LoadRules = LoadRules()):
-        self._exports = exports
+        self._exports = exports.of_races(races_in(races))
         self._races = races
         self._rules = rules
         self._change = warehouse.begin()
         before = self._change.before
 
-        laps = green_laps(keep_races(exports.laps, races), rules.caution_codes)
+        laps = green_laps(self._exports.laps, rules.caution_codes)
         # Feature rows can outlive their lap, and a new lap must not inherit one.
         last_id = _largest(before, "lap_id", ["laps", "features"])
         self._laps = materialize(laps.withColumn("lap_id", fresh_id(LAP_KEY, above=last_id)))
@@ -80,7 +80,7 @@ class RaceLoad:
 def load_races(
     warehouse: Warehouse,
     exports: Exports,
-    races: DataFrame | Iterable[int] | None = None,
+    races: Races | None = None,
     rules: LoadRules = LoadRules(),
     reload: bool = False,
 ) -> DataFrame:
@@ -95,8 +95,7 @@ def load_races(
     pending = loadable_races(exports.schedule if races is None else races, exports)
     if not reload:
         pending = pending.join(warehouse.read("loads").where("with_features"), "race_id", "left_anti")
-    pending = materialize(pending)
-    n_races = pending.count()
+    pending, n_races = materialize_counted(pending)
     if n_races:
         load = RaceLoad(warehouse, exports, pending, rules)
         run_together(warehouse.spark, load.write_features, load.write_laps, load.write_races)
@@ -120,8 +119,8 @@ def merge_laps(warehouse: Warehouse, exports: Exports, rules: LoadRules = LoadRu
     pending = loadable_races(exports.schedule, exports)
     if not reload:
         pending = pending.join(warehouse.read("loads"), "race_id", "left_anti")
-    pending = materialize(pending)
-    if not pending.isEmpty():
+    pending, n_races = materialize_counted(pending)
+    if n_races:
         load = RaceLoad(warehouse, exports, pending, rules)
         run_together(warehouse.spark, load.write_laps, load.write_races)
         load.commit(with_features=False)

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from lapflow.errors import LapflowError, TooLarge
 
@@ -51,6 +52,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``materialize``, and on the way count the rows that meet an SQL condition."""
+    observation = Observation()
+    frame = materialize(frame.observe(observation, F.expr(f"count_if({condition}) AS n")))
+    return frame, observation.get["n"]
+
+
 def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that must be small; a larger one is an error and is never truncated."""
     rows = frame.limit(max_rows + 1).collect()

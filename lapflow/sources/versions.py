@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from lapflow.errors import WriteConflict
+from lapflow.sources.files import Files
 
 
 @dataclass(frozen=True)
@@ -33,19 +34,15 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.root)
 
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
-        published = self._path(f"{self.root}/published")
-        if not self._files.exists(published):
-            return None
         # Versions count from 1 without gaps, and only finished files are moved into this folder.
-        number = len(self._files.globStatus(self._path(published, "*.json")))
+        number = self._files.count(f"{self.root}/published/*.json")
         if number == 0:
             return None
-        record = json.loads(self._read(f"{self.root}/published/{number}.json"))
+        record = json.loads(self._files.read_text(f"{self.root}/published/{number}.json"))
         return Version(number, record["name"], f"{self.root}/{record['name']}", record["details"])
 
     def draft(self, after: Version | None) -> Version:
@@ -54,27 +51,12 @@ class VersionedFolder:
         name = f"v{number}-{uuid.uuid4().hex[:12]}"
         return Version(number, name, f"{self.root}/{name}", {})
 
-    def publish(self, draft: Version, details: dict[str, Any] | None = None) -> Version:
+    def publish(self, draft: Version, details: dict[str, Any]) -> None:
         """Make a draft the latest version. Fails if another writer has taken its number."""
-        record = {"name": draft.name, "details": details or {}}
         pending = f"{draft.path}/pending.json"
-        target = self._path(f"{self.root}/published/{draft.number}.json")
-        self._write(pending, json.dumps(record, indent=1))
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._path(pending), target):
-            raise WriteConflict(f"version {draft.number} of {self.root} was published by another writer")
-        return Version(draft.number, draft.name, draft.path, record["details"])
-
-    def _read(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def _write(self, path: str, text: str) -> None:
-        stream = self._files.create(self._path(path), False)
+        self._files.write_text(pending, json.dumps({"name": draft.name, "details": details}, indent=1))
+        self._files.make_folder(f"{self.root}/published")
         try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+            self._files.move(pending, f"{self.root}/published/{draft.number}.json")
+        except FileExistsError as error:
+            raise WriteConflict(f"another writer published version {draft.number} of {self.root}") from error

@@ -1,6 +1,6 @@
 """The warehouse: races, drivers, laps and features."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +60,7 @@ class Warehouse(TableSet):
         """A consistent view of the four tables as of now."""
         return Stored(self.snapshot().read)
 
-    def set_up(self, dump: Stored, tables: tuple[str, ...] = tuple(WAREHOUSE_SCHEMAS)) -> "Warehouse":
+    def set_up(self, dump: Stored, tables: Iterable[str] = tuple(WAREHOUSE_SCHEMAS)) -> "Warehouse":
         """Bring in tables of an earlier warehouse, whole and unchanged. Each is brought in only once.
 
         A broken key fails the import. References are not checked: the audit reports broken ones.
