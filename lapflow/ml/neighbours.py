@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from lapflow.functions.arrays import constant
+from lapflow.functions.arrays import constant, spread
 from lapflow.ml.spatial import MIXED, CellTree, Pairs, closest_pairs
-from lapflow.ml.tasks import PairTask, apply_to_both, from_matrix, to_matrix
+from lapflow.ml.tasks import PairTask, apply_to_both, as_schema, from_matrix, stacked, to_matrix
 from lapflow.runtime import materialize, materialize_counted
 from lapflow.sources.schemas import DOUBLE
 
@@ -131,34 +131,47 @@ class PointIndex:
 
     def search(self, queries: DataFrame, search: Search, schema: StructType | str) -> DataFrame:
         """The answers of all cells that may hold one of a query's nearest points."""
-        visitors = queries.withColumn("radius", F.lit(np.inf))
-        tree = self._tree_for(search)
-        if queries is self.points and tree is self.tree:
-            visitors, loads = visitors.withColumn("visit", F.col("cell")), self.cell_sizes
-        elif tree is None:
-            visitors, n_queries = materialize_counted(visitors.withColumn("visit", F.lit(0)))
-            loads = np.array([n_queries])
-        else:
-            visitors = materialize(visitors.withColumn("visit", _home(tree, search.unlike)))
-            loads = _rows_per_cell(visitors, "visit", tree.n_cells)
-
-        def plan_visits(queries: pa.Table, points: pa.Table) -> pa.Table:
-            radius = search.radius(queries, search.pairs(queries, points))
-            sides = queries[search.unlike].to_numpy() if search.unlike else None
-            rows, cells = tree.within(to_matrix(queries["position"]), radius * search.reach, sides)
-            first = queries["visit"].to_numpy()
-            further = cells != first[rows]
-            rows, cells = np.r_[np.arange(len(first)), rows[further]], np.r_[first, cells[further]]
-            planned = queries.drop_columns(["radius", "visit"]).take(rows)
-            return planned.append_column("radius", [radius[rows]]).append_column("visit", [cells])
+        schema, tree = as_schema(schema), self._tree_for(search)
+        is_sharded = self.cell_sizes > self.sizes.max_rows
+        visitors, loads = self._first_visits(queries, tree, search.unlike)
+        visitor_schema = visitors.schema
 
         def answer(queries: pa.Table, points: pa.Table) -> pa.Table:
             return search.answer(queries, points, search.pairs(queries, points))
 
-        if tree is not None:
-            visitors = materialize(self._meet(visitors, loads, plan_visits, visitors.schema, whole_cell=False))
-            loads = _rows_per_cell(visitors, "visit", tree.n_cells)
-        return self._meet(visitors, loads, answer, schema, whole_cell=True)
+        def answer_and_send_on(queries: pa.Table, points: pa.Table) -> pa.Table:
+            pairs, here = search.pairs(queries, points), queries["visit"][0].as_py()
+            radius = search.radius(queries, pairs)
+            sides = queries[search.unlike].to_numpy() if search.unlike else None
+            rows, cells = tree.within(to_matrix(queries["position"]), radius * search.reach, sides)
+            rows, cells, outcome = rows[cells != here], cells[cells != here], {}
+            if is_sharded[here]:
+                # This task saw only one shard, so its queries have to come back for the whole cell.
+                rows, cells = np.r_[rows, np.arange(len(queries))], np.r_[cells, queries["visit"]]
+            else:
+                outcome["answer"] = search.answer(queries, points, pairs).select(schema.names)
+            onward = queries.drop_columns(["radius", "visit"]).take(rows)
+            onward = onward.append_column("radius", [radius[rows]]).append_column("visit", [cells])
+            return stacked(visitor=onward.select(visitor_schema.names), **outcome)
+
+        if tree is None:
+            return self._meet(visitors, loads, answer, schema, whole_cell=True)
+        both = StructType().add("answer", schema).add("visitor", visitor_schema)
+        first_pass = materialize(self._meet(visitors, loads, answer_and_send_on, both, whole_cell=False))
+        answers, visitors = (first_pass.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in both.names)
+        loads = _rows_per_cell(visitors, "visit", tree.n_cells)
+        return answers.union(self._meet(visitors, loads, answer, schema, whole_cell=True))
+
+    def _first_visits(self, queries: DataFrame, tree: CellTree | None, side: str | None) -> tuple[DataFrame, np.ndarray]:
+        """The queries with an open ``radius`` and the cell they ``visit`` first, and their number in each cell."""
+        visitors = queries.withColumn("radius", F.lit(np.inf))
+        if queries is self.points and tree is self.tree:
+            return visitors.selectExpr("*", "cell AS visit"), self.cell_sizes
+        if tree is None:
+            visitors, n_queries = materialize_counted(visitors.selectExpr("*", "0 AS visit"))
+            return visitors, np.array([n_queries])
+        visitors = materialize(visitors.withColumn("visit", _home(tree, side)))
+        return visitors, _rows_per_cell(visitors, "visit", tree.n_cells)
 
     def _merged(self, found: DataFrame, key: Sequence[str], k: int) -> DataFrame:
         """One row per query, with the best ``k`` of the sorted ``neighbours`` that different tasks found."""
@@ -191,20 +204,25 @@ class PointIndex:
         per_task = min(max(ceil(loads.sum() / cores), MIN_QUERIES_PER_TASK), self.sizes.max_rows)
         lanes, shards = -(-loads // per_task), -(-self.cell_sizes // self.sizes.max_rows)
         n_tasks = lanes * shards
-        layout = constant(np.c_[np.cumsum(n_tasks) - n_tasks, lanes, shards].tolist(), "array<array<int>>")
+        cells = zip((np.cumsum(n_tasks) - n_tasks).tolist(), lanes.tolist(), shards.tolist())
+        layout = constant(
+            [dict(zip(("first", "lanes", "shards"), cell)) for cell in cells],
+            "array<struct<first: int, lanes: int, shards: int>>",
+        )
 
-        def in_tasks(rows: DataFrame, cell: str, lane: str, shard: str) -> DataFrame:
-            placed = rows.withColumn("layout", layout[F.col(cell)]).withColumn("salt", F.xxhash64(*rows.columns))
-            placed = placed.selectExpr("*", "layout[0] AS first_task", "layout[1] AS lanes", "layout[2] AS shards")
-            placed = placed.where("lanes * shards > 0").selectExpr("*", f"{lane} AS lane", f"{shard} AS shard")
-            placed = placed.select(*rows.columns, F.expr("int(first_task + lane * shards + shard) AS task"))
+        def in_tasks(rows: DataFrame, cell: str, tasks: str) -> DataFrame:
+            salt = F.expr("xxhash64(*) AS salt")
+            placed = rows.select("*", salt, spread(layout[F.col(cell)])).where("lanes * shards > 0")
+            placed = placed.selectExpr("*", f"explode({tasks}) AS task").drop("salt", "first", "lanes", "shards")
             return placed.repartitionById(max(1, int(n_tasks.sum())), "task")
 
-        every_lane, every_shard = "explode(sequence(0, lanes - 1))", "explode(sequence(0, shards - 1))"
-        one_lane, one_shard = "pmod(salt, lanes)", "pmod(salt div lanes, shards)"
+        # The task of a lane and a shard has the number first + lane * shards + shard.
+        one_task = "array(first + int(pmod(salt, lanes * shards)))"
+        one_lane = "transform(sequence(0, shards - 1), shard -> first + int(pmod(salt, lanes)) * shards + shard)"
+        one_shard = "transform(sequence(0, lanes - 1), lane -> first + lane * shards + int(pmod(salt, shards)))"
         return apply_to_both(
-            in_tasks(visitors, "visit", one_lane, every_shard if whole_cell else one_shard),
-            in_tasks(self.points, "cell", every_lane, one_shard),
+            in_tasks(visitors, "visit", one_lane if whole_cell else one_task),
+            in_tasks(self.points, "cell", one_shard),
             ["task"],
             lambda queries, points: task(queries, points) if len(points) else None,
             schema,

@@ -13,6 +13,8 @@ from lapflow.errors import NotEnoughData
 from lapflow.functions.arrays import constant
 from lapflow.sources.schemas import require_columns
 
+ROWS_FOR_ORIGIN = 25
+
 Components = int | float | None
 
 
@@ -38,19 +40,19 @@ class Projection:
         ``components`` is a number of components, a share of the variance to exceed, or ``None`` for all.
         """
         require_columns(rows.columns, features, "the training table")
-        columns = [f"double(`{name}`)" for name in features]
-        aggregates = {
-            "means": (f"avg({x})" for x in columns),
-            "varies": (f"min({x}) < max({x})" for x in columns),
-            "covariances": (f"covar_pop({x}, {y})" for x, y in combinations_with_replacement(columns, 2)),
-        }
-        found = rows.selectExpr(*(f"array({', '.join(parts)}) AS {name}" for name, parts in aggregates.items())).first()
-        if None in found.means:
+        first_rows = rows.select(*features).take(ROWS_FOR_ORIGIN)
+        if not first_rows:
             raise NotEnoughData("there are no feature rows to fit a model to")
-        upper = np.zeros((len(features), len(features)))
-        upper[np.triu_indices(len(features))] = found.covariances
-        covariance = (upper + np.triu(upper, 1).T) * np.outer(found.varies, found.varies)
-        return cls.from_moments(features, np.array(found.means), covariance, components)
+        # Moments about a typical value lose no precision, and are exactly 0 for a constant feature.
+        origin = np.median(np.array(first_rows, dtype=float), axis=0)
+        offsets = [f"(`{name}` - ({value!r}D))" for name, value in zip(features, origin.tolist())]
+        terms = [*offsets, *map(" * ".join, combinations_with_replacement(offsets, 2))]
+        n_rows, *sums = rows.selectExpr("count(*)", *(f"sum({term})" for term in terms)).first()
+        drift, products = np.split(np.array(sums) / n_rows, [len(origin)])
+        upper = np.zeros((len(origin), len(origin)))
+        upper[np.triu_indices(len(origin))] = products
+        covariance = upper + np.triu(upper, 1).T - np.outer(drift, drift)
+        return cls.from_moments(features, origin + drift, covariance, components)
 
     @classmethod
     def from_moments(

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BATCH_SIZE = 96
+BATCH_SIZE = 160
 # Estimates of squared distances are trusted to this share of the squares involved.
 ESTIMATE_ERROR = 1e-12
 MIXED = np.iinfo(np.int64).min

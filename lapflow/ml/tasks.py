@@ -20,18 +20,35 @@ PairTask = Callable[[pa.Table, pa.Table], pa.Table | None]
 def apply_to_both(
     left: DataFrame, right: DataFrame, key: Sequence[str], task: PairTask, schema: StructType | str
 ) -> DataFrame:
-    """Run ``task`` on each group of ``left`` and the group of ``right`` with the same key, which may be empty."""
-    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    """Run ``task`` on each group of ``left`` and the group of ``right`` with the same key, which may be empty.
+
+    The task returns nothing or a table; columns of ``schema`` that the table lacks are null.
+    """
+    schema = as_schema(schema)
     declared = to_arrow_schema(schema)
 
     def run(a: pa.Table, b: pa.Table) -> pa.Table:
         result = task(a, b) if len(a) else None
-        return declared.empty_table() if result is None else result.select(declared.names).cast(declared)
+        if result is None:
+            return declared.empty_table()
+        columns = (result[name] if name in result.column_names else pa.nulls(len(result)) for name in declared.names)
+        return pa.table(list(columns), declared.names).cast(declared)
 
     # Naming the columns anew lets Spark tell the two sides apart when they come from one table.
     return left.groupBy(*key).cogroup(right.toDF(*right.columns).groupBy(*key)).applyInArrow(run, schema)
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """A schema in which everything may be null."""
+    return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+
+
+def stacked(**tables: pa.Table) -> pa.Table:
+    """Several results of one task as one table, with a struct column for each that is null on the others' rows."""
+    parts = (pa.table({name: table.to_struct_array()}) for name, table in tables.items() if len(table))
+    return pa.concat_tables([pa.table({}), *parts], promote_options="default")
+
+
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays, with one row per array."""
     flat = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column

@@ -61,6 +61,6 @@ def _contract_to_stars(edges: DataFrame, key: list[str]) -> DataFrame:
         both_ways = edges.unionByName(edges.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))
         nodes = both_ways.groupBy(*key, "a").agg(F.count("*").alias("degree"), F.min("b").alias("b"))
         if nodes.where((F.col("b") < F.col("a")) & (F.col("degree") > 1)).isEmpty():
-            return edges.withColumnsRenamed({"a": "node", "b": "root"})
+            return nodes.select(*key, F.col("a").alias("node"), F.least("a", "b").alias("root"))
         edges = relinked(with_lowest(both_ways).where(F.col("b") > F.col("a")), F.col("b"))
         edges = relinked(with_lowest(edges), F.explode(F.array("a", "b")))

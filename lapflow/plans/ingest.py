@@ -6,6 +6,7 @@ a race. The commit also records the races as loaded; running a job again therefo
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,11 +160,12 @@ def _unknown_drivers(stored: Snapshot, races: DataFrame, laps: DataFrame, entrie
         .agg(F.min(F.struct("season", "round_no", "race_id")).race_id.alias("race_id"))
         .join(stored.read("drivers"), "driver", "left_anti")
     )
-    driver_id = fresh_id(["driver"], above=_largest(stored, "driver_id", ["drivers"]), lanes=DRIVER_ID_LANES)
+    # Laps can point to a driver who is missing, and a new driver must not inherit them.
+    driver_id = fresh_id(["driver"], above=_largest(stored, "driver_id", ["drivers", "laps"]), lanes=DRIVER_ID_LANES)
     return with_entry(debuts, entries, DRIVER_DETAILS).withColumn("driver_id", driver_id)
 
 
 def _largest(stored: Snapshot, column: str, tables: list[str]) -> int:
     """The largest id in any of the tables, withdrawn rows included, and at least 0."""
-    found = (stored.ever_added(name).agg(F.max(column)).first()[0] for name in tables if stored.was_written(name))
-    return max([0, *(value for value in found if value is not None)])
+    ids = [stored.ever_added(name).select(column) for name in tables if stored.was_written(name)]
+    return max(0, reduce(DataFrame.union, ids).agg(F.max(column)).first()[0] or 0) if ids else 0

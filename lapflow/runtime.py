@@ -7,8 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from lapflow.errors import LapflowError, TooLarge
 
@@ -53,10 +52,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, and on the way count the rows that meet an SQL condition."""
-    observation = Observation()
-    frame = materialize(frame.observe(observation, F.expr(f"count_if({condition}) AS n")))
-    return frame, observation.get["n"]
+    """``materialize``, and count the rows that meet an SQL condition."""
+    # An Observation would save a job, but in Spark 4.1 it leaves the session unfit for two-class MLlib models.
+    frame = materialize(frame)
+    return frame, frame.where(condition).count()
 
 
 def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[Row]:

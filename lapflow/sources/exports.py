@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapflow.sources.files import Files
 from lapflow.sources.schemas import EXPORT_SCHEMAS, require_columns
 
 MAX_LISTED_RACES = 2000
@@ -16,7 +17,7 @@ Races = DataFrame | Iterable[int]
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table with its declared schema. Absent optional columns read as null; absent others fail."""
-    require_columns(spark.read.parquet(path).columns, schema.names, path)
+    require_columns(Files(spark, path).parquet_columns(path), schema.names, path)
     return spark.read.schema(schema).parquet(path)
 
 

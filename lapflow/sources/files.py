@@ -7,7 +7,8 @@ class Files:
     """Small files and folders on the file system of ``location``. Nothing is ever deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -25,6 +26,24 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"could not move {source} to {target}")
 
+    def parquet_columns(self, path: str) -> list[str]:
+        """The columns of a Parquet table, from its first file and that file's partition folders.
+
+        Schema inference would list all files of the table and start a job to learn the same.
+        """
+        root = self._system.makeQualified(self._path(path))
+        if not self._system.exists(root):
+            raise FileNotFoundError(path)
+        listing, depth = self._system.listFiles(root, True), len(root.toString().split("/"))
+        while listing.hasNext():
+            file = listing.next()
+            names = file.getPath().toString().split("/")[depth:]
+            if not any(name.startswith(("_", ".")) for name in names):
+                footer = self._parquet.readFooter(self._system.getConf(), file).getFileMetaData().getSchema()
+                stored = [footer.getFieldName(index) for index in range(footer.getFieldCount())]
+                return stored + [name.split("=")[0] for name in names if "=" in name]
+        raise FileNotFoundError(f"{path} holds no data file")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

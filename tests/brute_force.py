@@ -79,6 +79,8 @@ def vote(training, drivers, points, k):
 
 def silhouettes(points, labels):
     labels = np.asarray(labels)
+    if len(set(labels)) < 2:
+        return np.full(len(points), np.nan)
     distance, scores = distance_matrix(points, points), np.zeros(len(points))
     for row, label in enumerate(labels):
         if (size := (labels == label).sum()) > 1:

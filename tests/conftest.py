@@ -3,6 +3,8 @@ import os
 import pytest
 
 from lapflow.runtime import build_session
+from tests.building import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +30,16 @@ def data_root():
 @pytest.fixture(scope="session")
 def folder(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps small shuffles spread out, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

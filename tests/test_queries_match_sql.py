@@ -83,9 +83,18 @@ GENERATED_IDS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, folder, query):
+def assert_matches_statement(spark, folder, query):
     actual = query(spark, folder).drop(*GENERATED_IDS.get(query, [])).toArrow()
     expected = run_sql(STATEMENTS[query], folder)
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_on_the_sample_tables(spark, folder, query):
+    assert_matches_statement(spark, folder, query)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_on_odd_rows(spark, odd_folder, query):
+    assert_matches_statement(spark, odd_folder, query)
