@@ -37,14 +37,14 @@ def land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return zone.read("landed").groupBy("landed_in_run").count()
 
 
-def load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load exported races into the warehouse: all of them, a season's, or those named."""
     exports = _exports(spark, options)
     if options.races:
         exports = exports.of_races(options.races)
     races = championship_races(exports.schedule, options.only_season)
     loaded = ingest.load_races(Warehouse(spark, options.warehouse), exports, races, reload=options.reload)
-    return loaded.select("race_id", "season", "round_no", "circuit")
+    log.info("%d races loaded", loaded.count())
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapflow.ml.tasks import apply_to_both
-from lapflow.runtime import materialize, materialize_counted
+from lapflow.runtime import materialize, spool
 
 
 def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_region: int) -> DataFrame:
@@ -46,11 +46,12 @@ def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_regi
                 "settled": F.coalesce("ends_settled", "settled"),
             }
         )
-        nodes, n_unsettled = materialize_counted(moved.select(*nodes.columns), "NOT settled")
+        nodes = spool(moved.select(*nodes.columns))
+        n_unsettled = nodes.where("NOT settled").count()
         if n_unsettled == 0:
             return nodes.drop("settled")
         region = F.pmod(F.hash("basin"), ceil(n_unsettled / rows_per_region))
-        links = materialize(_relink(links, moves).withColumn("region", region))
+        links = spool(_relink(links, moves).withColumn("region", region))
         # Whether a basin is large at some level depends only on the nodes that joined it first.
         seat = F.row_number().over(Window.partitionBy("basin").orderBy("level"))
         seats = nodes.where("NOT settled").select("basin", "level", region.alias("region"), seat.alias("seat"))
@@ -129,25 +130,20 @@ def _hook(n_nodes: int, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 def _follow_to_ends(moves: DataFrame) -> DataFrame:
     """Resolve chains of moves across regions by pointer jumping, which halves their length with every join."""
-    moves, n_unknown = materialize_counted(moves, "ends_settled IS NULL")
-    while n_unknown:
+    moves = materialize(moves)
+    while not (unknown := moves.where("ends_settled IS NULL")).isEmpty():
         onward = moves.selectExpr("basin AS target", "struct(target, joins_at, ends_settled) AS next")
         mutual = F.col("next.target") == F.col("basin")
         # A target that made no move was settled by an earlier pass.
         ends_settled = F.when(F.col("next").isNull(), True).when(mutual, False).otherwise(F.col("next.ends_settled"))
-        followed = (
-            moves.where("ends_settled IS NULL")
-            .join(onward, "target", "left")
-            .withColumns(
-                {
-                    "target": F.coalesce(F.when(mutual, F.least("basin", "target")), "next.target", "target"),
-                    "joins_at": F.greatest("joins_at", "next.joins_at"),
-                    "ends_settled": ends_settled,
-                }
-            )
+        followed = unknown.join(onward, "target", "left").withColumns(
+            {
+                "target": F.coalesce(F.when(mutual, F.least("basin", "target")), "next.target", "target"),
+                "joins_at": F.greatest("joins_at", "next.joins_at"),
+                "ends_settled": ends_settled,
+            }
         )
-        moves = moves.where("ends_settled IS NOT NULL").unionByName(followed.drop("next"))
-        moves, n_unknown = materialize_counted(moves.hint("rebalance"), "ends_settled IS NULL")
+        moves = spool(moves.where("ends_settled IS NOT NULL").unionByName(followed.drop("next")))
     return moves
 
 

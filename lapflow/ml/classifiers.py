@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.functions.arrays import constant, count_where, record, spread
+from lapflow.functions.arrays import bind, constant, count_where, record, spread
 
 
 def with_votes(rows: DataFrame, n_voters: int) -> DataFrame:
@@ -22,9 +22,9 @@ def with_votes(rows: DataFrame, n_voters: int) -> DataFrame:
 
 def with_choice(rows: DataFrame) -> DataFrame:
     """Add the most probable ``predicted_driver`` and that ``probability``. Ties go to the first code."""
-    ranking = F.transform(F.map_entries("chances"), lambda entry: record(doubt=-entry.value, predicted_driver=entry.key))
-    chosen = rows.select("*", spread(F.array_min(ranking)))
-    return chosen.withColumn("probability", -F.col("doubt")).drop("doubt")
+    ranking = F.transform(F.map_entries("chances"), lambda chance: record(doubt=-chance.value, driver=chance.key))
+    choice = bind(F.array_min(ranking), lambda best: record(predicted_driver=best.driver, probability=-best.doubt))
+    return rows.select("*", spread(choice))
 
 
 def per_candidate(rows: DataFrame, drivers: Sequence[str]) -> DataFrame:

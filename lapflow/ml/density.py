@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.columns import NOISE
@@ -28,6 +28,7 @@ from lapflow.functions.arrays import bind, record, spread
 from lapflow.ml.basins import grow_basins, merge_small_basins, spanning_links
 from lapflow.ml.neighbours import PointIndex, Search, TaskSizes, first_copies
 from lapflow.ml.spatial import Pairs, closest_pairs
+from lapflow.operators.joins import join_summary
 from lapflow.operators.ranking import ranked
 
 # What a fitted point knows, and prediction needs: its core, its cluster, and the levels at which that cluster
@@ -46,6 +47,11 @@ class DensityRules:
         if self.min_cluster_size < 2 or self.min_samples < 1:
             raise ValueError("min_cluster_size must be at least 2 and min_samples at least 1")
 
+    @property
+    def n_copies(self) -> int:
+        """So many copies of a position have core 0 and fill a cluster by themselves; more change nothing."""
+        return max(self.min_cluster_size, self.min_samples + 1)
+
     @property
     def n_candidates(self) -> int:
         """How many of its nearest fitted points a new point may attach to."""
@@ -59,9 +65,8 @@ def density_clusters(
 
     ``rows`` is read twice, so it should be materialized. The core is null if there are too few points for one.
     """
-    # So many copies of a position have core 0 and fill a cluster by themselves; more of them change nothing.
-    distinct_enough = first_copies(rows.select(*key, "position"), key, max(rules.min_cluster_size, rules.min_samples + 1))
-    index = PointIndex.build(distinct_enough.withColumn("point", F.monotonically_increasing_id()), sizes)
+    points = first_copies(rows.select(*key, "position"), key, rules.n_copies)
+    index = PointIndex.build(points.withColumn("point", F.monotonically_increasing_id()), sizes)
     if index.n_points <= rules.min_samples:
         fitted = rows.withColumns(dict.fromkeys(FITTED_COLUMNS, F.lit(None).cast("double")))
         return fitted.withColumn("cluster", F.lit(NOISE))
@@ -70,16 +75,17 @@ def density_clusters(
     index = index.over(_basins(index, rules.min_cluster_size))
     exits = index.search(index.points, _Exits(k=1, core="core_distance", unlike="basin"), "basin bigint, at double")
     leaves = (
-        index.points.join(exits.groupBy("basin").agg(F.min("at").alias("ends_at")), "basin")
+        join_summary(index.points, exits.groupBy("basin").agg(F.min("at").alias("ends_at")), "basin")
         .where("level < ends_at")
         .groupBy("basin", "ends_at")
         .agg(F.min(F.struct(*key)).alias("first_member"), F.min("formed_at").alias("formed_at"))
     )
-    leaves = ranked(leaves, ["first_member"]).selectExpr("basin AS leaf", "int(rank) AS cluster", "formed_at", "ends_at")
+    numbered = ranked(leaves, ["first_member"])
+    clusters = numbered.selectExpr("basin AS leaf", "int(rank) AS cluster", "formed_at", "ends_at")
     places = (
         index.points.where("copy = 1")
         .drop("formed_at")
-        .join(leaves, F.expr("basin = leaf AND level < ends_at"), "left")
+        .join(clusters, F.expr("basin = leaf AND level < ends_at"), "left")
         .fillna(NOISE, ["cluster"])
     )
     return rows.join(places.select("position", *FITTED_COLUMNS), "position").select(*rows.columns, *FITTED_COLUMNS)
@@ -100,7 +106,7 @@ def with_predicted_cluster(rows: DataFrame, rules: DensityRules = DensityRules()
         ),
     )
 
-    def membership(link):
+    def membership(link: Column) -> Column:
         inside = link.level < link.point.ends_at
         strength = F.least(F.lit(1.0), F.try_divide(link.point.formed_at, link.level))
         return record(
@@ -113,7 +119,17 @@ def with_predicted_cluster(rows: DataFrame, rules: DensityRules = DensityRules()
 
 def cluster_small_set(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
     """The same four steps for one of many small point sets, within a task. Clusters are numbered in row order."""
-    labels = np.full(len(positions), NOISE, dtype=np.int32)
+    sites, first_row, site, copies = np.unique(
+        positions, axis=0, return_index=True, return_inverse=True, return_counts=True
+    )
+    kept = np.repeat(first_row.argsort(), np.minimum(copies, rules.n_copies)[first_row.argsort()])
+    labels = np.empty(len(sites), dtype=np.int32)
+    labels[kept] = _leaves_in_task(sites[kept], rules)
+    return labels[site]
+
+
+def _leaves_in_task(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
+    labels = np.full(len(positions), NOISE)
     if len(positions) < max(2 * rules.min_cluster_size, rules.min_samples + 1):
         return labels
     rows = np.arange(len(positions))

@@ -16,8 +16,7 @@ from lapflow.functions.arrays import constant
 from lapflow.operators.reports import driver_counts
 
 MIN_DEPTH = 6
-TRAINING_ROWS_PER_TASK = 50_000
-MIN_TRAINING_TASKS = 4
+MAX_ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -50,9 +49,8 @@ class DriverForest:
         label = F.array_position(constant(drivers, "array<string>"), F.col("driver")) - 1.0
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(drivers))}}
         # Bootstrap samples are drawn partition by partition, so the rows' places must follow from their keys.
-        n_tasks = max(MIN_TRAINING_TASKS, ceil(sum(counts.values()) / TRAINING_ROWS_PER_TASK))
         examples = (
-            points.repartition(n_tasks, *key)
+            points.repartition(_n_tasks(sum(counts.values())), *key)
             .sortWithinPartitions(*key)
             .select(array_to_vector(F.col("position")).alias("features"), label.alias("label", metadata=classes))
         )
@@ -69,6 +67,8 @@ class DriverForest:
     def with_chances(self, points: DataFrame) -> DataFrame:
         """Add ``chances``, the mean of the trees' probabilities for each driver."""
         row = F.struct(*points.columns).alias("row")
+        # Walking hundreds of trees costs far more than moving a row, so even a small table is spread over all cores.
+        points = points.repartition(points.sparkSession.sparkContext.defaultParallelism)
         scored = self.model.transform(points.select(row, array_to_vector(F.col("position")).alias("features")))
         probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(self.drivers))
         chances = F.map_from_arrays(constant(self.drivers, "array<string>"), probabilities)
@@ -79,6 +79,11 @@ class DriverForest:
         return self.model.featureImportances.toArray().tolist()
 
 
+def _n_tasks(n_rows: int) -> int:
+    """Every task sends statistics for all tree nodes however few rows it has, so tasks grow slower than rows."""
+    return max(2, round(n_rows**0.25 / 1.7), ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 class _Model(RandomForestClassificationModel):
     """PySpark's model wraps every tree in a Python object when it is created, which takes seconds. This one waits."""
 

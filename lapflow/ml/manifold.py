@@ -18,7 +18,7 @@ from lapflow.defaults import SEED
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
 from lapflow.ml.tasks import apply_to_both, to_matrix
 from lapflow.operators.ranking import fresh_id
-from lapflow.runtime import materialize
+from lapflow.runtime import materialize, spool
 
 # Two points at distance d in the layout are alike by 1 / (1 + A * d ** (2 * B)). These values keep points 0.1 apart.
 CURVE_A, CURVE_B = 1.577, 0.895
@@ -47,8 +47,8 @@ def with_layout(
     """
     # The optimisation magnifies any difference, even one in the last digit of a sum taken in another order.
     rows = rows.withColumn("position", F.transform("position", lambda score: F.round(score, 8)))
-    sites = first_copies(rows.select(*key, "position"), key, 1).select(fresh_id(key, above=0).alias("point"), "position")
-    index = PointIndex.build(sites, sizes)
+    sites = first_copies(rows.select(*key, "position"), key, 1)
+    index = PointIndex.build(sites.select(fresh_id(key, above=0).alias("point"), "position"), sizes)
     places = index.points.select(
         "point",
         index.region("cell", "point", sizes.points_per_cell).alias("region"),
@@ -59,7 +59,7 @@ def with_layout(
         crowd = places.orderBy(F.xxhash64(F.lit(rules.seed + sweep), "point")).limit(CROWD_SIZE).toArrow()
         anchored = pulls.join(places.selectExpr("point AS other", "x", "y"), "other")
         optimise = partial(_optimise, crowd=crowd, sweep=sweep, rules=rules)
-        places = materialize(apply_to_both(places, anchored, ["region"], optimise, places.schema))
+        places = spool(apply_to_both(places, anchored, ["region"], optimise, places.schema))
     layout = index.points.join(places, "point").selectExpr("position", "x AS layout_x", "y AS layout_y")
     return rows.join(layout, "position").select(*rows.columns, "layout_x", "layout_y")
 
@@ -117,7 +117,7 @@ def _optimise(region: pa.Table, pulls: pa.Table, crowd: pa.Table, sweep: int, ru
             square = np.abs(away) ** 2
             push = 2 * CURVE_B / (square + 1e-3) * _likeness(square)
             np.add.at(place, moved, rate * _limited(push * away).sum(axis=0))
-    return region.select(["point", "region"]).append_column("x", [place[own].real]).append_column("y", [place[own].imag])
+    return pa.table({"point": region["point"], "region": region["region"], "x": place[own].real, "y": place[own].imag})
 
 
 def _likeness(squared_distance: np.ndarray) -> np.ndarray:

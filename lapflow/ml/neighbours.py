@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from lapflow.functions.arrays import constant, spread
 from lapflow.ml.spatial import MIXED, CellTree, Pairs, closest_pairs
 from lapflow.ml.tasks import PairTask, apply_to_both, as_schema, from_matrix, stacked, to_matrix
-from lapflow.runtime import materialize, materialize_counted
+from lapflow.runtime import materialize
 from lapflow.sources.schemas import DOUBLE
 
 # The tree of cells goes to every task. These two numbers bound its size and that of the sample it is cut from.
@@ -81,7 +81,8 @@ class PointIndex:
     @classmethod
     def build(cls, points: DataFrame, sizes: TaskSizes = TaskSizes()) -> "PointIndex":
         """Index points among which no position is heavily repeated; ``first_copies`` sees to that."""
-        points, n_points = materialize_counted(points)
+        points = materialize(points)
+        n_points = points.count()
         n_cells = min(ceil(n_points / sizes.points_per_cell), MAX_CELLS)
         if n_cells <= 1:
             return cls(points.withColumn("cell", F.lit(0)), None, np.array([n_points]), sizes)
@@ -162,14 +163,16 @@ class PointIndex:
         loads = _rows_per_cell(visitors, "visit", tree.n_cells)
         return answers.union(self._meet(visitors, loads, answer, schema, whole_cell=True))
 
-    def _first_visits(self, queries: DataFrame, tree: CellTree | None, side: str | None) -> tuple[DataFrame, np.ndarray]:
+    def _first_visits(
+        self, queries: DataFrame, tree: CellTree | None, side: str | None
+    ) -> tuple[DataFrame, np.ndarray]:
         """The queries with an open ``radius`` and the cell they ``visit`` first, and their number in each cell."""
         visitors = queries.withColumn("radius", F.lit(np.inf))
         if queries is self.points and tree is self.tree:
             return visitors.selectExpr("*", "cell AS visit"), self.cell_sizes
         if tree is None:
-            visitors, n_queries = materialize_counted(visitors.selectExpr("*", "0 AS visit"))
-            return visitors, np.array([n_queries])
+            visitors = materialize(visitors.selectExpr("*", "0 AS visit"))
+            return visitors, np.array([visitors.count()])
         visitors = materialize(visitors.withColumn("visit", _home(tree, side)))
         return visitors, _rows_per_cell(visitors, "visit", tree.n_cells)
 
@@ -211,7 +214,7 @@ class PointIndex:
         )
 
         def in_tasks(rows: DataFrame, cell: str, tasks: str) -> DataFrame:
-            salt = F.expr("xxhash64(*) AS salt")
+            salt = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind)).alias("salt")
             placed = rows.select("*", salt, spread(layout[F.col(cell)])).where("lanes * shards > 0")
             placed = placed.selectExpr("*", f"explode({tasks}) AS task").drop("salt", "first", "lanes", "shards")
             return placed.repartitionById(max(1, int(n_tasks.sum())), "task")

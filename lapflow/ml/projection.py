@@ -14,6 +14,8 @@ from lapflow.functions.arrays import constant
 from lapflow.sources.schemas import require_columns
 
 ROWS_FOR_ORIGIN = 25
+# Averages of equal values can differ in their last digits. A feature that varies no more than that is constant.
+ROUNDING_ERROR = 1e-13
 
 Components = int | float | None
 
@@ -58,11 +60,13 @@ class Projection:
     def from_moments(
         cls, features: Sequence[str], means: np.ndarray, covariance: np.ndarray, components: Components
     ) -> "Projection":
-        """Fit to known means and a population covariance that is exactly 0 for constant features."""
-        deviations = np.sqrt(np.where(np.diag(covariance) > 0, np.diag(covariance), 1))
-        variances, vectors = np.linalg.eigh(covariance / np.outer(deviations, deviations))
+        """Fit to known means and a population covariance."""
+        varies = np.diag(covariance) > (ROUNDING_ERROR * means) ** 2
+        deviations = np.sqrt(np.where(varies, np.diag(covariance), 1))
+        variances, vectors = np.linalg.eigh(covariance * np.outer(varies / deviations, varies / deviations))
         variances, loadings = np.maximum(variances[::-1], 0), vectors.T[::-1]
-        loadings = loadings * np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(axis=1)[:, None], 1))
+        largest = np.abs(loadings).round(12).argmax(axis=1)
+        loadings = loadings * np.sign(loadings[np.arange(len(loadings)), largest, None])
         shares = variances / (variances.sum() or 1)
         parts = (part.tolist() for part in (means, deviations, loadings, shares))
         return cls(list(features), *parts, _n_kept(shares, components))
@@ -89,7 +93,8 @@ class Projection:
             if any(self.variance_shares)
         ]
         table = constant(cells, "array<struct<component:int, feature:string, loading:double, variance_share:double>>")
-        return spark.range(1, numPartitions=1).select(F.inline(table)).withColumn("kept", F.col("component") <= self.n_kept)
+        rows = spark.range(1, numPartitions=1).select(F.inline(table))
+        return rows.withColumn("kept", F.col("component") <= self.n_kept)
 
     def _standardised(self, rows: DataFrame) -> list[str]:
         require_columns(rows.columns, self.features, "the table to be scored")

@@ -12,8 +12,8 @@ from lapflow.columns import STYLE_FEATURES
 from lapflow.defaults import STYLE_VARIANCE
 from lapflow.ml.density import DensityRules, cluster_small_set, density_clusters
 from lapflow.ml.projection import Components, Projection
+from lapflow.operators.joins import keep_races
 from lapflow.runtime import collect_small, materialize, run_together, scratch_path
-from lapflow.sources.exports import keep_races
 
 MAX_LAPS_IN_ONE_TASK = 50_000
 MAX_LARGE_RACES = 10_000
@@ -40,7 +40,7 @@ def cluster_each_race(
     def fit_in_task(race: pa.Table) -> pa.Table:
         race = race.sort_by("lap_id")
         values = np.column_stack([race[name] for name in features])
-        centred = np.where(np.ptp(values, axis=0) > 0, values - values.mean(axis=0), 0)
+        centred = values - values.mean(axis=0)
         fitted = Projection.from_moments(features, values.mean(axis=0), centred.T @ centred / len(values), components)
         positions = ((centred / fitted.deviations)[:, None] * fitted.loadings[: fitted.n_kept]).sum(axis=2)
         return race.append_column("cluster", [cluster_small_set(positions, rules)]).select(LABELLED)

@@ -10,65 +10,72 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapflow.functions.numeric import ratio_or_zero
 from lapflow.ml.neighbours import PointIndex, Search, TaskSizes
 from lapflow.ml.spatial import Pairs, closest_pairs, distances
 from lapflow.ml.tasks import apply_to_both, from_matrix, to_matrix
+from lapflow.operators.joins import join_summary
+from lapflow.runtime import materialize
 
-POINTS_PER_BLOCK = 4000
-DISTANCES_AT_ONCE = 200_000
+SITES_PER_BLOCK = 8000
+DISTANCES_AT_ONCE = 30_000
 # A patch of a label's map spans this share of its distance from the label's centre.
 PATCH_WIDTH = 0.1
 
 
 def exact_silhouettes(
-    points: DataFrame, scope: str, label: str, key: str, block_size: int = POINTS_PER_BLOCK
+    points: DataFrame, scope: str, label: str, key: str, block_size: int = SITES_PER_BLOCK
 ) -> DataFrame:
     """Per ``scope``, taken alone: ``n_points``, ``n_labels`` and the mean ``silhouette``, null with one label.
 
-    Exactness takes every distance within a scope, but none of them becomes a row: a scope is cut into blocks,
-    each two blocks meet in a task, and only sums leave it. Labels stay in one block unless they are large.
+    Exactness takes every distance within a scope, but none of them becomes a row. A label's equal points become
+    one weighted site, a scope's sites are cut into blocks label by label, each two blocks meet in a task, and only
+    sums leave it. For one very large scope ``label_silhouettes`` is far cheaper.
     """
-    in_scope = Window.partitionBy(scope)
+    copies = points.groupBy(scope, label, "position")
+    sites = materialize(copies.agg(F.min(key).alias(key), F.count("*").alias("weight")))
+    in_order = Window.partitionBy(scope).orderBy(label)
     labels = (
-        points.groupBy(scope, label)
-        .agg(F.count("*").alias("size"))
+        sites.groupBy(scope, label)
+        .agg(F.sum("weight").alias("size"), F.count("*").alias("n_sites"))
         .withColumns(
             {
-                "side": F.row_number().over(in_scope.orderBy(label)),
-                "pieces": F.ceil(F.col("size") * 4 / block_size),
-                "blocks": F.ceil(F.sum("size").over(in_scope) / block_size),
+                "side": F.row_number().over(in_order),
+                "sites_before": F.sum("n_sites").over(in_order) - F.col("n_sites"),
+                "last_block": F.floor((F.sum("n_sites").over(Window.partitionBy(scope)) - 1) / block_size),
             }
         )
     )
-    placed = points.join(labels, [scope, label])
-    own_block = F.pmod(F.xxhash64("side") % (1 << 40) + F.pmod(F.xxhash64(key), F.col("pieces")), F.col("blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    scored = placed.select(scope, key, "side", "position", own_block.alias("a"), every_block.alias("b"))
-    others = placed.select(scope, "side", "size", "position", every_block.alias("a"), own_block.alias("b"))
+    placed = join_summary(sites, labels, [scope, label])
+    site = (scope, key, "side", "size", "weight")
+    own_block = f"(sites_before + pmod(xxhash64(position), n_sites)) div {block_size}"
+    every_block = "explode(sequence(0, last_block))"
+    scored = placed.selectExpr(*site, "position", f"{own_block} AS mine", f"{every_block} AS theirs")
+    others = placed.selectExpr(*site, "position", f"{every_block} AS mine", f"{own_block} AS theirs")
+    schema = StructType([*scored.select(*site).schema]).add("towards", "integer").add("mean", "double")
 
     def mean_distances(mine: pa.Table, theirs: pa.Table) -> pa.Table | None:
-        if len(theirs):
-            rows, *parts = _block_means(mine, theirs)
-            return pa.table([*mine.select([scope, key, "side"]).take(rows).columns, *parts], schema.names)
+        if len(theirs) == 0:
+            return None
+        rows, towards, means = _block_means(mine, theirs)
+        return mine.select(site).take(rows).append_column("towards", [towards]).append_column("mean", [means])
 
-    schema = scored.select(scope, key, "side").schema.add("towards", "long").add("mean", "double")
-    own = F.col("towards") == F.col("side")
+    own, n_labels = F.col("towards") == F.col("side"), F.max("side").cast("long")
+    total = F.sum(F.when(F.col("size") > 1, _score() * F.col("weight")).otherwise(0.0))
     return (
-        apply_to_both(scored, others, [scope, "a", "b"], mean_distances, schema)
+        apply_to_both(scored, others, [scope, "mine", "theirs"], mean_distances, schema)
         .repartition(scope, key)
-        .groupBy(scope, key, "side", "towards")
+        .groupBy(*site, "towards")
         .agg(F.sum("mean").alias("mean"))
-        .groupBy(scope, key, "side")
+        .groupBy(*site)
         .agg(F.min(F.when(own, F.col("mean"))).alias("a"), F.min(F.when(~own, F.col("mean"))).alias("b"))
-        .groupBy(scope, "side")
-        .agg(F.count("*").alias("size"), F.sum(_score()).alias("total"))
         .groupBy(scope)
         .agg(
-            F.sum("size").alias("n_points"),
-            F.count("*").alias("n_labels"),
-            F.when(F.count("*") > 1, F.expr("sum(if(size > 1, total, 0)) / sum(size)")).alias("silhouette"),
+            F.sum("weight").alias("n_points"),
+            n_labels.alias("n_labels"),
+            F.when(n_labels > 1, total / F.sum("weight")).alias("silhouette"),
         )
     )
 
@@ -84,7 +91,7 @@ def label_silhouettes(points: DataFrame, label: str, sizes: TaskSizes = TaskSize
     ring = F.expr(f"floor(ln(hypot(x - cx, y - cy) + 1e-9) / {PATCH_WIDTH})")
     sector = F.expr(f"floor(atan2(y - cy, x - cx) / {PATCH_WIDTH})")
     maps = PointIndex.build(
-        plane.join(centres, "side")
+        join_summary(plane, centres, "side")
         .groupBy("side", "cx", "cy", ring, sector)
         .agg(F.array(F.avg("x"), F.avg("y"), F.count("*")).alias("patch"))
         .groupBy("side", F.array("cx", "cy").alias("position"))
@@ -115,19 +122,21 @@ def _score() -> Column:
 
 def _distance_rows(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
     """The matrix of all distances, a few rows at a time."""
-    for part in np.array_split(a, len(a) * len(b) // DISTANCES_AT_ONCE + 1):
-        yield distances(part[:, None], b)
+    b, step = np.asfortranarray(b), DISTANCES_AT_ONCE // len(b) + 1
+    for start in range(0, len(a), step):
+        yield distances(a[start : start + step, None], b)
 
 
 def _block_means(mine: pa.Table, theirs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """What one block adds to the mean distance from each row of another to each label, where that can matter."""
     theirs = theirs.sort_by("side")
-    sides, starts, present = np.unique(theirs["side"], return_index=True, return_counts=True)
-    size, own = theirs["size"].to_numpy()[starts], mine["side"].to_numpy()[:, None] == sides
+    sides, starts = np.unique(theirs["side"], return_index=True)
+    weight, size = theirs["weight"].to_numpy().astype(float), theirs["size"].to_numpy()[starts]
+    own = mine["side"].to_numpy()[:, None] == sides
     parts = _distance_rows(to_matrix(mine["position"]), to_matrix(theirs["position"]))
-    means = np.vstack([np.add.reduceat(part, starts, axis=1) for part in parts]) / np.maximum(size - own, 1)
+    means = np.vstack([np.add.reduceat(part * weight, starts, axis=1) for part in parts]) / np.maximum(size - own, 1)
     # Of the other labels that lie wholly in this block, only the nearest can be a row's b.
-    wanted = own | (present < size)
+    wanted = own | (np.add.reduceat(weight, starts) < size)
     wanted[np.arange(len(mine)), np.where(wanted, np.inf, means).argmin(axis=1)] = True
     rows, columns = np.nonzero(wanted)
     return rows, sides[columns], means[wanted]

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.defaults import MAX_FOLDS, SEED, STUDY_TEST_SHARE
-from lapflow.functions.arrays import constant, record
+from lapflow.functions.arrays import record
 from lapflow.functions.numeric import ratio_or_zero
 from lapflow.ml.classifiers import with_choice, with_votes
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
 from lapflow.operators.ranking import ranked
-from lapflow.operators.reports import driver_counts
+from lapflow.operators.reports import driver_counts, zero_filled_counts
 from lapflow.runtime import materialize, run_together
 
 MEASURES = ("precision", "recall", "f_score")
@@ -77,15 +77,8 @@ def accuracy(predictions: DataFrame) -> float | None:
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
     """For every ``true_driver`` and ``predicted_driver``, zeros included: ``n_rows``."""
-    drivers = constant(list(driver_counts(predictions)), "array<string>")
-    return (
-        predictions.groupBy(F.col("driver").alias("true_driver"), "predicted_driver")
-        .count()
-        .groupBy("true_driver")
-        .agg(F.expr("collect_list(struct(predicted_driver, count)) FILTER (WHERE predicted_driver IS NOT NULL) AS seen"))
-        .select("true_driver", F.map_from_entries("seen").alias("seen"), F.explode(drivers).alias("predicted_driver"))
-        .selectExpr("true_driver", "predicted_driver", "coalesce(try_element_at(seen, predicted_driver), 0) AS n_rows")
-    )
+    pairs = predictions.selectExpr("driver AS true_driver", "predicted_driver")
+    return zero_filled_counts(pairs, "true_driver", "predicted_driver", driver_counts(predictions)).drop("group_size")
 
 
 def driver_scores(predictions: DataFrame) -> DataFrame:
@@ -123,9 +116,10 @@ def class_report(predictions: DataFrame) -> DataFrame:
         "weighted": {name: F.sum(F.col(name) * F.col("support")) / total for name in MEASURES},
         "accuracy": dict.fromkeys(MEASURES, F.sum("n_correct") / total),
     }
-    rows = (record(kind=F.lit("summary"), label=F.lit(name), support=total, **means) for name, means in summaries.items())
-    summary = scores.agg(F.array(*rows).alias("rows")).select(F.inline("rows")).where("support > 0")
-    return scores.selectExpr("'driver' AS kind", "driver AS label", "support", *MEASURES).unionByName(summary)
+    rows = (record(label=F.lit(name), support=total, **means) for name, means in summaries.items())
+    summary = scores.agg(F.array(*rows).alias("rows")).selectExpr("'summary' AS kind", "inline(rows)")
+    drivers = scores.selectExpr("'driver' AS kind", "driver AS label", "support", *MEASURES)
+    return drivers.unionByName(summary.where("support > 0"))
 
 
 def _is_right() -> Column:

@@ -2,18 +2,19 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapflow.columns import CAR_KEY, LAP_KEY, SAMPLE_KEY
+from lapflow.columns import CAR_KEY, LAP_KEY
 from lapflow.defaults import ATTACK_GAP_M
+from lapflow.functions.arrays import bind, count_where, record, spread
 from lapflow.functions.numeric import quantile_columns
 from lapflow.functions.pedals import FULL_THROTTLE, ZERO_THROTTLE
-from lapflow.operators.samples import assign_to_laps, clean_channels
+from lapflow.operators.joins import join_summary
+from lapflow.operators.samples import SLOT_KEY, clean_channels, is_during, lap_slots, packed_samples, time_slot, wrapped
 from lapflow.runtime import materialize
 from lapflow.sources.warehouse import Stored
 
-STINT_SECONDS = 600
 LOADED_LAP_KEY = ["race_id", "driver_id", "lap_number"]
 
 
@@ -21,33 +22,43 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table and column: the number of rows, of nulls and of distinct values. Each table is scanned once."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
-        columns = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("n_rows"),
-                (F.count("*") - F.count(column)).alias("n_nulls"),
-                F.count_distinct(column).alias("n_distinct"),
-            )
-            for column in table.columns
+        # One narrow row per cell, with a field for each data type, is much cheaper than many distinct aggregates.
+        fields = {kind: f"value{n}" for n, kind in enumerate(dict.fromkeys(kind for _, kind in table.dtypes))}
+        cells = (
+            f"{place}, " + ", ".join(f"`{column}`" if kind == own else f"cast(NULL AS {kind})" for kind in fields)
+            for place, (column, own) in enumerate(table.dtypes)
+        )
+        is_null = " AND ".join(f"{field} IS NULL" for field in fields.values())
+        totals = (
+            f"""struct('{name}' AS table_name, '{column}' AS column_name,
+                       coalesce(sum(count) FILTER (WHERE place = {place}), 0) AS n_rows,
+                       coalesce(sum(count) FILTER (WHERE place = {place} AND {is_null}), 0) AS n_nulls,
+                       count_if(place = {place} AND NOT ({is_null})) AS n_distinct)"""
+            for place, column in enumerate(table.columns)
+        )
+        return (
+            table.selectExpr(f"stack({len(table.columns)}, {', '.join(cells)})")
+            .toDF("place", *fields.values())
+            .groupBy("place", *fields.values())
+            .count()
+            .selectExpr(f"inline(array({', '.join(totals)}))")
         )
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
     return reduce(DataFrame.unionByName, (profile(name, table) for name, table in tables.items()))
 
 
 def telemetry_audit(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Per race and driver: repeats, dropouts, bad channels, samples in no or several laps, and empty laps."""
-    stints = materialize(_audit_stints(laps, telemetry))
+    slots = materialize(_audit_slots(laps, telemetry))
     counts = ["n_rows", "n_samples", "n_outside", "n_shared", "n_no_position", "n_bad_throttle"]
 
-    pause_before = F.col("first") - F.lag("last").over(Window.partitionBy(*CAR_KEY).orderBy("stint"))
+    pause_before = F.col("first") - F.lag("last").over(Window.partitionBy(*CAR_KEY).orderBy("first"))
     cars = (
-        stints.withColumn("pause", F.greatest("pause", pause_before))
+        slots.withColumn("pause", F.greatest("pause", pause_before))
         .groupBy(*CAR_KEY)
-        .agg(*(F.sum(name).alias(name) for name in counts), F.expr("max(pause) div 1000").alias("longest_pause_ms"))
+        .agg(*(F.sum(name).alias(name) for name in counts), F.expr("max(pause) div 1000 AS longest_pause_ms"))
     )
-    covered = stints.select(*CAR_KEY, F.explode("laps").alias("lap_number"), F.lit(True).alias("covered"))
+    covered = slots.select(*CAR_KEY, F.explode("covered").alias("lap_number"), F.lit(True).alias("covered"))
     empty_laps = (
         laps.join(covered, LAP_KEY, "left")
         .groupBy(*CAR_KEY)
@@ -60,47 +71,57 @@ def telemetry_audit(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
     )
 
 
-def _audit_stints(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """The audit's counts per car and ten minutes, so that no task has to sort a whole car."""
-    samples = (
+def _audit_slots(laps: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """The audit's counts per car and time slot, so that no task has to sort a whole car's samples."""
+    sample = record(
+        at=F.col("sample_ts"),
+        no_position=F.isnull("x_m") | F.isnull("y_m"),
+        bad_throttle=~F.col("throttle").between(ZERO_THROTTLE, FULL_THROTTLE).eqNullSafe(True),
+    )
+    slots = (
         clean_channels(telemetry, ["x_m", "y_m", "throttle"])
-        .groupBy(
-            *SAMPLE_KEY,
-            (F.col("x_m").isNull() | F.col("y_m").isNull()).alias("no_position"),
-            (~F.col("throttle").between(ZERO_THROTTLE, FULL_THROTTLE).eqNullSafe(True)).alias("bad_throttle"),
+        .groupBy(*CAR_KEY, time_slot("sample_ts").alias("slot"))
+        .agg(F.count("*").alias("n_rows"), F.collect_set(sample).alias("samples"))
+        .select(
+            *CAR_KEY,
+            "n_rows",
+            wrapped(F.col("slot")).alias("slot"),
+            count_where(F.col("samples"), lambda sample: sample.no_position).alias("n_no_position"),
+            count_where(F.col("samples"), lambda sample: sample.bad_throttle).alias("n_bad_throttle"),
+            F.sort_array("samples.at").alias("times"),
         )
-        .agg(F.count("*").alias("copies"))
     )
-    at = F.col("at")
-    order = Window.partitionBy(*CAR_KEY, "stint").orderBy("at")
-    placed = (
-        assign_to_laps(samples, laps, "left")
-        .withColumns({"at": F.unix_micros("sample_ts"), "stint": F.floor(F.unix_seconds("sample_ts") / STINT_SECONDS)})
-        .withColumns({"pause": at - F.lag(at).over(order), "shared": F.lead(at).over(order) == at})
-    )
-    # A sample in several laps has a row for each; the first of them stands for the sample.
-    once = ~F.col("pause").eqNullSafe(0)
-    return placed.groupBy(*CAR_KEY, "stint").agg(
-        F.sum(F.when(once, F.col("copies"))).alias("n_rows"),
-        F.count_if(once).alias("n_samples"),
-        F.count_if(F.col("lap_number").isNull()).alias("n_outside"),
-        F.count_if(once & F.col("shared")).alias("n_shared"),
-        F.count_if(once & F.col("no_position")).alias("n_no_position"),
-        F.count_if(once & F.col("bad_throttle")).alias("n_bad_throttle"),
-        F.max(F.when(once, F.col("pause"))).alias("pause"),
-        F.min(at).alias("first"),
-        F.max(at).alias("last"),
-        F.collect_set("lap_number").alias("laps"),
+    nearby_laps = lap_slots(laps).groupBy(*SLOT_KEY).agg(F.collect_list("lap").alias("laps"))
+    times, nearby = F.col("times"), F.coalesce("laps", F.array())
+
+    def placement(n_laps: Column) -> Column:
+        return record(n_outside=count_where(n_laps, lambda n: n == 0), n_shared=count_where(n_laps, lambda n: n > 1))
+
+    pauses = F.transform(times, lambda time, i: F.unix_micros(time) - F.unix_micros(F.get(times, i - 1)))
+    covered = F.filter(nearby, lambda lap: F.exists(times, lambda time: is_during(time, lap)))
+    return slots.join(nearby_laps, SLOT_KEY, "left").select(
+        *slots.drop("slot", "times").columns,
+        spread(bind(F.transform(times, lambda time: count_where(nearby, lambda lap: is_during(time, lap))), placement)),
+        F.size(times).alias("n_samples"),
+        F.unix_micros(F.array_min(times)).alias("first"),
+        F.unix_micros(F.array_max(times)).alias("last"),
+        F.array_max(pauses).alias("pause"),
+        covered.lap_number.alias("covered"),
     )
 
 
 def gap_quantiles(telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFrame:
     """Per race, the spread of following distances and how many of them count as an attack."""
-    samples = clean_channels(telemetry.where(F.col("car_ahead").isNotNull()), ["gap_ahead"]).dropna().distinct()
-    return samples.groupBy("race_id").agg(
-        F.count("*").alias("n_samples"),
-        F.count_if(F.col("gap_ahead") < max_gap).alias("n_close"),
-        *quantile_columns("gap_ahead", (5, 50, 95)),
+    # Dropping repeats slot by slot keeps a race's samples together, so that each task has few sketches to fill.
+    slots = packed_samples(telemetry.dropna(subset=["car_ahead", "gap_ahead"]), ["gap_ahead"])
+    return (
+        slots.select("race_id", F.inline("samples"))
+        .groupBy("race_id")
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.count_if(F.col("gap_ahead") < max_gap).alias("n_close"),
+            *quantile_columns("gap_ahead", (5, 50, 95)),
+        )
     )
 
 
@@ -129,7 +150,7 @@ def repeated_laps(laps: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return (
-        laps.join(repeated, LOADED_LAP_KEY)
+        join_summary(laps, repeated, LOADED_LAP_KEY)
         .where(F.col("lap_id") != F.col("kept_lap_id"))
         .select("lap_id", *LOADED_LAP_KEY, "kept_lap_id")
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.runtime import materialize
+from lapflow.operators.joins import join_summary
+from lapflow.runtime import materialize, spool
 
 MAX_EDGES_IN_ONE_ROW = 512
 
@@ -51,11 +52,11 @@ def _contract_to_stars(edges: DataFrame, key: list[str]) -> DataFrame:
 
     def with_lowest(links: DataFrame) -> DataFrame:
         lowest = links.groupBy(*key, "a").agg(F.least(F.min("b"), F.col("a")).alias("lowest"))
-        return links.join(lowest, [*key, "a"])
+        return join_summary(links, lowest, [*key, "a"])
 
     def relinked(links: DataFrame, node: Column) -> DataFrame:
         moved = links.select(*key, node.alias("node"), "lowest").where(F.col("node") != F.col("lowest"))
-        return materialize(moved.distinct().withColumnsRenamed({"node": "a", "lowest": "b"}))
+        return spool(moved.distinct().withColumnsRenamed({"node": "a", "lowest": "b"}))
 
     while True:
         both_ways = edges.unionByName(edges.select(*key, F.col("b").alias("a"), F.col("a").alias("b")))

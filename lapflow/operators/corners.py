@@ -11,6 +11,7 @@ from lapflow.functions import corners
 from lapflow.functions.arrays import bind, record
 from lapflow.functions.corners import CORNER_CHANNELS, CornerRules
 from lapflow.functions.geometry import to_metres
+from lapflow.operators.joins import join_summary
 from lapflow.operators.samples import per_sample, with_traces
 
 
@@ -22,7 +23,7 @@ def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
         .groupBy("race_id")
         .agg(F.collect_set(F.struct("corner_no", "x_m", "y_m")).alias("markers"))
     )
-    return laps.join(circuits, "race_id", "left")
+    return join_summary(laps, circuits, "race_id", "left")
 
 
 def corner_traces(

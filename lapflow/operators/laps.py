@@ -13,6 +13,7 @@ from lapflow.columns import CAR_KEY, DRIVER_DETAILS, LAP_BOUNDS, LAP_KEY, SECTOR
 from lapflow.defaults import CAUTION_CODES
 from lapflow.functions.numeric import percent
 from lapflow.functions.rules import is_green, is_timed, is_valid, saw_status
+from lapflow.operators.joins import join_summary
 
 
 def all_laps(laps: DataFrame) -> DataFrame:
@@ -54,6 +55,18 @@ def cleaning_funnel(laps: DataFrame) -> DataFrame:
     )
 
 
+def race_fields(laps: DataFrame) -> DataFrame:
+    """Per race with a valid lap: the size of its grid of lap numbers by drivers, and how much of it is driven."""
+    return valid_laps(laps).groupBy("race_id").agg(
+        F.count_distinct("driver").alias("n_drivers"),
+        F.count_distinct("lap_number").alias("n_lap_numbers"),
+        F.min("lap_number").alias("first_lap"),
+        F.max("lap_number").alias("last_lap"),
+        F.count("*").alias("n_valid_laps"),
+        F.count_if("is_green").alias("n_green_laps"),
+    )
+
+
 def first_entries(entries: DataFrame, details: Iterable[str] = ("car_number", *DRIVER_DETAILS)) -> DataFrame:
     """Per race and driver code, the details on the first line of the entry list that names the code."""
     first_line = F.min_by(F.struct(*details), "entry_no").alias("entry")
@@ -64,4 +77,4 @@ def with_entry(
     rows: DataFrame, entries: DataFrame, details: Iterable[str] = ("car_number", *DRIVER_DETAILS)
 ) -> DataFrame:
     """Add entry-list details to rows with a race and a driver; they are null for an unlisted driver."""
-    return rows.join(first_entries(entries, details), CAR_KEY, "left")
+    return join_summary(rows, first_entries(entries, details), CAR_KEY, "left")

@@ -11,7 +11,7 @@ from lapflow.columns import ALL_FEATURES, CAR_KEY, STYLE_FEATURES
 from lapflow.errors import SchemaError
 from lapflow.functions.numeric import quantile_columns
 from lapflow.operators.features import car_means
-from lapflow.sources.exports import Races, keep_races
+from lapflow.operators.joins import Races, join_summary, keep_races
 from lapflow.sources.warehouse import Stored
 
 
@@ -104,7 +104,7 @@ def race_zscores(laps: DataFrame, features: Sequence[str] = ALL_FEATURES) -> Dat
         *(F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias(f"{name}_spread") for name in features),
     )
     scores = {name: F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread") for name in features}
-    return laps.join(statistics, "race_id").withColumns(scores).select(*laps.columns)
+    return join_summary(laps, statistics, "race_id").withColumns(scores).select(*laps.columns)
 
 
 def study_laps(stored: Stored, season: int | None = None, features: Sequence[str] = ALL_FEATURES) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reports on rows that carry a ``driver`` and a ``cluster``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from lapflow.columns import NOISE
 from lapflow.defaults import PLOTTED_DRIVERS
 from lapflow.functions.arrays import constant
 from lapflow.functions.numeric import rounded_percent
+from lapflow.operators.joins import join_summary
 from lapflow.runtime import collect_small, materialize
 
 # Driver codes are class labels and report headings, so their list has to be small. This is checked.
@@ -32,24 +33,26 @@ def cluster_means(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def driver_shares(rows: DataFrame) -> DataFrame:
-    """For every driver and cluster, zeros included: ``n_rows``, and ``pct``, the driver's share of the cluster."""
-    drivers = constant(list(driver_counts(rows)), "array<string>")
-    clusters = (
-        rows.groupBy("cluster", "driver")
+def zero_filled_counts(rows: DataFrame, group: str, driver: str, codes: Iterable[str]) -> DataFrame:
+    """For every ``group`` and each of the ``codes``: ``n_rows`` with that code in ``driver``, and ``group_size``."""
+    counts = F.map_from_entries(F.collect_list(F.when(F.isnotnull(driver), F.struct(driver, "count"))))
+    return (
+        rows.groupBy(group, driver)
         .count()
-        .groupBy("cluster")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("driver", "count"))).alias("counts"),
-            F.sum("count").alias("size"),
-        )
-    )
-    n_rows = F.coalesce(F.try_element_at("counts", "driver"), F.lit(0))
-    return clusters.withColumn("driver", F.explode(drivers)).select(
-        "driver", "cluster", n_rows.alias("n_rows"), rounded_percent(n_rows, F.col("size")).alias("pct")
+        .groupBy(group)
+        .agg(counts.alias("counts"), F.sum("count").alias("group_size"))
+        .withColumn(driver, F.explode(constant(list(codes), "array<string>")))
+        .selectExpr(group, driver, f"coalesce(try_element_at(counts, {driver}), 0) AS n_rows", "group_size")
     )
 
 
+def driver_shares(rows: DataFrame) -> DataFrame:
+    """For every driver and cluster, zeros included: ``n_rows``, and ``pct``, the driver's share of the cluster."""
+    share = rounded_percent(F.col("n_rows"), F.col("group_size")).alias("pct")
+    counts = zero_filled_counts(rows, "cluster", "driver", driver_counts(rows))
+    return counts.select("driver", "cluster", "n_rows", share)
+
+
 def cluster_reports(rows: DataFrame, features: Sequence[str]) -> dict[str, DataFrame]:
     """Three sorted tables for people to read: the clusters' means, and the drivers' counts and shares in them.
 
@@ -87,7 +90,7 @@ def with_driver_group(rows: DataFrame, top: int = PLOTTED_DRIVERS) -> DataFrame:
     counts = rows.groupBy("driver").agg(F.count("*").alias("n_profiles"))
     frequent = [row.driver for row in counts.orderBy(F.desc("n_profiles"), "driver").take(top)]
     group = F.when(F.col("driver").isin(frequent), F.col("driver")).otherwise(POOLED_DRIVERS)
-    return rows.join(counts, "driver").select(*rows.columns, group.alias("driver_group"), "n_profiles")
+    return join_summary(rows, counts, "driver").select(*rows.columns, group.alias("driver_group"), "n_profiles")
 
 
 def with_plot_group(rows: DataFrame) -> DataFrame:

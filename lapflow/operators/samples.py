@@ -1,12 +1,12 @@
 """Assigning telemetry samples to laps by time.
 
-A plain range join would compare every sample of a car with every lap of that car, and send the whole car to
-one task. Both sides therefore get a time slot of about a minute as a further equality key: a sample meets two
-or three laps however long the race is, and a long race spreads over the whole cluster.
+A plain range join would compare every sample of a car with every lap of that car, and send the whole car to one
+task. Instead, samples are packed into one row per car and time slot of about a minute, and laps are joined on that
+slot. A sample meets two or three laps however long the race is, and a long race spreads over the whole cluster.
+Packing gathers sets on the map side, so copies of a packet collapse before the shuffle however many there are.
 
-After the join a lap's samples become one row, its ``trace``, whose size is set by the duration of a lap and not
-by the amount of data. Traces are gathered as sets on the map side, so the shuffle moves one packed row per lap,
-and copies of a packet collapse before it however many there are. Every feature is then an expression on that row.
+A lap's samples then become one row, its ``trace``, whose size is set by the duration of a lap and not by the amount
+of data. Every feature is an expression on that row.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from lapflow.functions.geometry import to_metres
 from lapflow.functions.numeric import nan_to_null
 
 CHANNELS = ("x_m", "y_m", "speed", "throttle", "brake", "car_ahead", "gap_ahead")
+SLOT_KEY = [*CAR_KEY, "slot"]
 
 # A slot lasts 2 ** 26 microseconds, or 67 seconds. Slot numbers wrap around after 12 days, so a lap with an
 # absurd end time takes a bounded number of slots; the exact time test sorts out what wraps.
@@ -27,47 +28,61 @@ SLOT_BITS = 26
 SLOTS = 1 << 14
 
 
+def time_slot(timestamp: str) -> Column:
+    """The number of a time's slot, before wrapping."""
+    return F.shiftright(F.unix_micros(timestamp), SLOT_BITS)
+
+
+def wrapped(slot: Column) -> Column:
+    """The number under which a slot is joined."""
+    return F.pmod(slot, SLOTS)
+
+
+def is_during(time: Column, lap: Column) -> Column:
+    """A lap holds its start but not its end."""
+    return (time >= lap.lap_start) & (time < lap.lap_end)
+
+
 def clean_channels(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """The sample key and the chosen channels, with positions in metres and NaN as null."""
 
-    def cleaned(channel: str) -> Column:
+    def cleaned(channel: str) -> Column | str:
         if channel in ("x_m", "y_m"):
-            return to_metres(channel.removesuffix("_m"))
-        return nan_to_null(channel) if channel in ("speed", "throttle", "gap_ahead") else F.col(channel)
-
-    return telemetry.select(*SAMPLE_KEY, *(cleaned(channel).alias(channel) for channel in channels))
+            return to_metres(channel.removesuffix("_m")).alias(channel)
+        return nan_to_null(channel).alias(channel) if channel in ("speed", "throttle", "gap_ahead") else channel
 
+    return telemetry.select(*SAMPLE_KEY, *map(cleaned, channels))
 
-def assign_to_laps(samples: DataFrame, laps: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``lap_number``: one row for each lap of the sample's car with ``lap_start <= sample_ts < lap_end``.
 
-    ``laps`` has one row per lap. With ``how="left"`` a sample in no lap stays, with a null lap number.
-    ``samples`` may be a stream.
-    """
-    first_slot = _slot("lap_start")
-    last_slot = F.least(_slot("lap_end"), first_slot + (SLOTS - 1))
-    slotted = laps.where(F.col("lap_start") < F.col("lap_end")).select(
-        *(F.col(column).alias(f"lap_{column}") for column in CAR_KEY),
-        "lap_number",
-        "lap_start",
-        "lap_end",
-        F.explode(F.sequence(first_slot, last_slot)).alias("lap_slot"),
+def packed_samples(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """One row per car and ``slot``, with the set of its ``samples``."""
+    return (
+        clean_channels(telemetry, channels)
+        .groupBy(*CAR_KEY, wrapped(time_slot("sample_ts")).alias("slot"))
+        .agg(F.collect_set(F.struct("sample_ts", *channels)).alias("samples"))
     )
-    inside = [
-        *(F.col(column) == F.col(f"lap_{column}") for column in CAR_KEY),
-        F.pmod(_slot("sample_ts"), SLOTS) == F.pmod(F.col("lap_slot"), SLOTS),
-        F.col("sample_ts") >= F.col("lap_start"),
-        F.col("sample_ts") < F.col("lap_end"),
-    ]
-    return samples.join(slotted, inside, how).select(*samples.columns, "lap_number")
+
+
+def lap_slots(laps: DataFrame) -> DataFrame:
+    """One row per lap and ``slot`` that it touches, with the lap's number and bounds in ``lap``."""
+    first = time_slot("lap_start")
+    slots = F.transform(F.sequence(first, F.least(time_slot("lap_end"), first + (SLOTS - 1))), wrapped)
+    lap = F.struct("lap_number", *LAP_BOUNDS).alias("lap")
+    return laps.where("lap_start < lap_end").select(*CAR_KEY, lap, F.explode(slots).alias("slot"))
 
 
 def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per lap with a sample: its key and ``trace``, the array of its distinct samples in time order."""
+    """One row per lap with a sample: its key and ``trace``, the array of its distinct samples in time order.
+
+    ``laps`` has one row per lap. A sample in two overlapping laps is in both traces.
+    """
+    piece = F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap")))
     return (
-        assign_to_laps(clean_channels(telemetry, channels), laps)
-        .groupBy(*LAP_KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("sample_ts", *channels))).alias("trace"))
+        packed_samples(telemetry, channels)
+        .join(lap_slots(laps), SLOT_KEY)
+        .groupBy(*CAR_KEY, "lap.lap_number")
+        .agg(F.sort_array(F.flatten(F.collect_list(piece))).alias("trace"))
+        .where("size(trace) > 0")
     )
 
 
@@ -79,17 +94,14 @@ def with_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] =
 
 def merged_trace(pieces: Column) -> Column:
     """One trace from an array of partial traces of a lap, which may have samples in common."""
-    return bind(
-        F.sort_array(F.flatten(pieces)),
-        lambda trace: F.filter(trace, lambda sample, i: ~sample.sample_ts.eqNullSafe(F.get(trace, i - 1).sample_ts)),
-    )
+
+    def first_of_each_time(trace: Column) -> Column:
+        return F.filter(trace, lambda sample, i: ~sample.sample_ts.eqNullSafe(F.get(trace, i - 1).sample_ts))
+
+    return bind(F.sort_array(F.flatten(pieces)), first_of_each_time)
 
 
 def per_sample(traces: DataFrame, values: Column | str = "trace") -> DataFrame:
     """One row per lap and sample: ``sample_idx``, from 0, and the fields of that element of ``values``."""
     samples = traces.select(*LAP_KEY, F.posexplode(values).alias("sample_idx", "sample"))
     return samples.select(*LAP_KEY, "sample_idx", "sample.*")
-
-
-def _slot(timestamp: str) -> Column:
-    return F.shiftright(F.unix_micros(timestamp), SLOT_BITS)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.sources.exports import Exports, keep_races
+from lapflow.operators.joins import keep_races
+from lapflow.sources.exports import Exports
 
 
 def championship_races(schedule: DataFrame, season: int | None = None) -> DataFrame:
@@ -15,9 +16,3 @@ def championship_races(schedule: DataFrame, season: int | None = None) -> DataFr
 def loadable_races(schedule: DataFrame, exports: Exports) -> DataFrame:
     """The championship races in ``schedule`` whose laps have been exported."""
     return keep_races(championship_races(schedule), exports.laps.select("race_id").distinct())
-
-
-def with_presence(rows: DataFrame, flag: str, other: DataFrame, key: str = "race_id") -> DataFrame:
-    """Add a boolean column that tells whether ``other`` has any row with the same key."""
-    present = other.select(key).distinct().withColumn(flag, F.lit(True))
-    return rows.join(present, key, "left").fillna(False, [flag])

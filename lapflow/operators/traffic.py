@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from lapflow.columns import CAR_KEY, LAP_BOUNDS, LAP_KEY, SAMPLE_KEY
 from lapflow.defaults import ATTACK_GAP_M
+from lapflow.functions.arrays import sorted_set
 from lapflow.functions.rules import is_close, is_valid
 from lapflow.operators.components import connected_components
 from lapflow.operators.laps import with_entry
 from lapflow.operators.runs import merge_runs
-from lapflow.operators.samples import assign_to_laps
+from lapflow.operators.samples import lap_traces
 
 RACE_LAP = ["race_id", "lap_number"]
 TARGET_KEY = [*RACE_LAP, "car_number"]
@@ -29,14 +30,11 @@ def close_samples(telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFr
 
 def attacking_laps(laps: DataFrame, telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFrame:
     """Those of ``laps`` that attack: the sorted ``cars_ahead``, the number of close samples and the least gap."""
-    return (
-        assign_to_laps(close_samples(telemetry, max_gap).distinct(), laps)
-        .groupBy(*LAP_KEY)
-        .agg(
-            F.sort_array(F.collect_set("car_ahead")).alias("cars_ahead"),
-            F.count("*").alias("n_close"),
-            F.min("gap_ahead").alias("min_gap"),
-        )
+    return lap_traces(laps, close_samples(telemetry, max_gap), ("car_ahead", "gap_ahead")).select(
+        *LAP_KEY,
+        sorted_set(F.col("trace.car_ahead")).alias("cars_ahead"),
+        F.size("trace").cast("long").alias("n_close"),
+        F.array_min("trace.gap_ahead").alias("min_gap"),
     )
 
 

@@ -16,11 +16,12 @@ from lapflow.defaults import ATTACK_GAP_M, CAUTION_CODES
 from lapflow.functions.corners import CornerRules
 from lapflow.operators import traffic
 from lapflow.operators.features import lap_features
+from lapflow.operators.joins import Races, keep_races, races_in
 from lapflow.operators.laps import green_laps, with_entry
 from lapflow.operators.ranking import fresh_id
 from lapflow.operators.schedule import championship_races, loadable_races
-from lapflow.runtime import materialize, materialize_counted, run_together
-from lapflow.sources.exports import Exports, Races, keep_races, races_in
+from lapflow.runtime import materialize, run_together
+from lapflow.sources.exports import Exports
 from lapflow.sources.tables import Snapshot
 from lapflow.sources.warehouse import Warehouse
 
@@ -96,12 +97,14 @@ def load_races(
     pending = loadable_races(exports.schedule if races is None else races, exports)
     if not reload:
         pending = pending.join(warehouse.read("loads").where("with_features"), "race_id", "left_anti")
-    pending, n_races = materialize_counted(pending)
-    if n_races:
+    pending = materialize(pending)
+    if not pending.isEmpty():
         load = RaceLoad(warehouse, exports, pending, rules)
         run_together(warehouse.spark, load.write_features, load.write_laps, load.write_races)
         load.commit(with_features=True)
-    log.info("loaded %d races into %s", n_races, warehouse.folder.root)
+    if log.isEnabledFor(logging.INFO):
+        for race in pending.toLocalIterator():
+            log.info("loaded race %d: %s, season %d", race.race_id, race.circuit, race.season)
     return pending
 
 
@@ -120,8 +123,8 @@ def merge_laps(warehouse: Warehouse, exports: Exports, rules: LoadRules = LoadRu
     pending = loadable_races(exports.schedule, exports)
     if not reload:
         pending = pending.join(warehouse.read("loads"), "race_id", "left_anti")
-    pending, n_races = materialize_counted(pending)
-    if n_races:
+    pending = materialize(pending)
+    if not pending.isEmpty():
         load = RaceLoad(warehouse, exports, pending, rules)
         run_together(warehouse.spark, load.write_laps, load.write_races)
         load.commit(with_features=False)

@@ -11,9 +11,10 @@ from lapflow.columns import ALL_FEATURES, LAP_KEY
 from lapflow.functions.corners import CornerRules
 from lapflow.operators.audits import repeated_laps
 from lapflow.operators.features import lap_features
+from lapflow.operators.joins import keep_races, races_in
 from lapflow.operators.laps import green_laps
 from lapflow.runtime import materialize, run_together
-from lapflow.sources.exports import Exports, keep_races, races_in
+from lapflow.sources.exports import Exports
 from lapflow.sources.warehouse import Stored, Warehouse
 
 LAP_COUNTS = ["n_laps", "n_drivers", "n_attacking", "n_defending", "n_features", "n_complete"]

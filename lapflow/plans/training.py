@@ -71,10 +71,11 @@ def write_diagnostics(model: StyleModel, output: str) -> Bundle:
     if model.out_of_fold is None or model.settings.density is None:
         raise NotFitted("diagnostics need a model with density clusters and a validated classifier")
     noise = model.anchors.groupBy("driver").agg(F.count_if(F.col("cluster") == NOISE).alias("n_noise"))
+    confusion = validation.confusion_counts(model.out_of_fold)
     tables = {
         "projection": projection_table(model),
         "driver_cluster_shares.csv": reports.driver_shares(model.anchors).orderBy("driver", "cluster"),
-        "confusion_counts.csv": validation.confusion_counts(model.out_of_fold).orderBy("true_driver", "predicted_driver"),
+        "confusion_counts.csv": confusion.orderBy("true_driver", "predicted_driver"),
         "class_report.csv": validation.class_report(model.out_of_fold).orderBy("kind", "label"),
         "driver_scores.csv": noise.join(validation.driver_scores(model.out_of_fold), "driver").orderBy("driver"),
     }

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapflow.columns import LAP_KEY
 from lapflow.defaults import SEASON
 from lapflow.operators import laps
-from lapflow.operators.schedule import championship_races, with_presence
+from lapflow.operators.joins import with_presence
+from lapflow.operators.schedule import championship_races
 from lapflow.sources.exports import Exports
 from lapflow.sources.warehouse import Stored
 
@@ -37,3 +38,8 @@ def green_laps(spark: SparkSession, folder: str) -> DataFrame:
 def lap_cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per race, how many laps cleaning keeps and why it drops the others."""
     return laps.cleaning_funnel(Exports.parquet(spark, folder).laps)
+
+
+def race_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race, how many drivers and lap numbers its valid laps span, and how many laps are valid and green."""
+    return laps.race_fields(Exports.parquet(spark, folder).laps)

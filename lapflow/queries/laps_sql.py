@@ -59,3 +59,11 @@ SELECT race_id, verdict, count(*) AS n_laps,
 FROM verdicts
 GROUP BY race_id, verdict
 """
+
+RACE_FIELDS = f"""
+SELECT race_id, count(DISTINCT driver) AS n_drivers, count(DISTINCT lap_number) AS n_lap_numbers,
+       min(lap_number) AS first_lap, max(lap_number) AS last_lap,
+       count(*) AS n_valid_laps, count(*) FILTER (is_green) AS n_green_laps
+FROM ({VALID_LAPS})
+GROUP BY race_id
+"""

@@ -53,7 +53,8 @@ def stream_race_ingest(spark: SparkSession, folder: str) -> DataFrame:
     replay(start, exports.schedule)
     stored = warehouse.stored()
     totals = lap_totals(stored, ["race_id", "driver_id"]).join(stored.drivers, "driver_id")
-    return totals.select(*CAR_KEY, "driver_id", "n_laps", "n_attacking", "n_defending", "n_complete", "mean_coasting_pct")
+    counts = ("n_laps", "n_attacking", "n_defending", "n_complete")
+    return totals.select(*CAR_KEY, "driver_id", *counts, "mean_coasting_pct")
 
 
 def stream_driver_profiles(spark: SparkSession, folder: str) -> DataFrame:

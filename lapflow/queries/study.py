@@ -17,6 +17,7 @@ from lapflow.runtime import materialize, scratch_path
 from lapflow.sources.warehouse import Stored
 
 PLANE = ("pc1", "pc2")
+SILHOUETTES = ("density_silhouette", "kmeans_silhouette")
 CENTRE = ("centre[0] AS centre1", "centre[1] AS centre2")
 
 
@@ -55,6 +56,14 @@ def kmeans_clusters(spark: SparkSession, folder: str, season: int = SEASON) -> D
     return Centres.fit(points, LAP_ID).label(points).selectExpr(*LAP_ID, "driver", *PLANE, "cluster", *CENTRE)
 
 
+def kmeans_cluster_report(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """Each k-means style group described by its size, its silhouette and its mean z-score on all eight features."""
+    points = _points(spark, folder, season)
+    laps = Centres.fit(points, LAP_ID).label(points)
+    described = reports.cluster_means(laps, ALL_FEATURES).join(silhouette.label_silhouettes(laps, "cluster"), "cluster")
+    return described.selectExpr("cluster", "n_rows AS n_laps", "n_drivers", "silhouette", *ALL_FEATURES)
+
+
 def race_driver_silhouette(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """Race by race, how distinct the drivers' laps are in style space: the exact silhouette by driver."""
     races = silhouette.exact_silhouettes(_points(spark, folder, season), "race_id", "driver", "lap_id")
@@ -84,7 +93,7 @@ def season_study(spark: SparkSession, folder: str, season: int = SEASON) -> Data
     """Run and save the whole study. Returns the saved laps with all their labels, and both silhouettes."""
     saved = study.run_study(Stored.parquet(spark, folder), season, scratch_path(spark, "study"))
     labels = ("density_cluster", "kmeans_cluster", "is_test", "predicted_driver")
-    scores = (F.lit(saved.values[name]).cast("double").alias(name) for name in ("density_silhouette", "kmeans_silhouette"))
+    scores = (F.lit(saved.values[name]).cast("double").alias(name) for name in SILHOUETTES)
     return saved.table("labelled_laps").select(*LAP_ID, *CAR_KEY, *PLANE, *labels, *scores)
 
 

@@ -24,6 +24,7 @@ from lapflow.sources.warehouse import Stored
 CLUSTERS_ONLY = StyleSettings(classifier=None)
 VOTE_ONLY = StyleSettings(density=None, classifier="knn")
 FOREST_ONLY = StyleSettings(density=None, classifier="forest")
+COMPARED = {"cluster": "cluster", "driver": "predicted_driver", "probability": "probability"}
 
 
 def standard_scale(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
@@ -166,12 +167,10 @@ def model_roundtrip(spark: SparkSession, folder: str, season: int = SEASON) -> D
 
     def predictions(model: StyleModel, when: str) -> DataFrame:
         predicted = model.predict_driver(model.predict_cluster(rows, CAR_KEY), CAR_KEY)
-        return predicted.selectExpr(
-            *CAR_KEY, f"cluster AS cluster_{when}", f"predicted_driver AS driver_{when}", f"probability AS probability_{when}"
-        )
+        return predicted.selectExpr(*CAR_KEY, *(f"{column} AS {name}_{when}" for name, column in COMPARED.items()))
 
     original, restored = run_together(spark, lambda: predictions(before, "before"), lambda: predictions(after, "after"))
-    compared = (f"{name}_{when}" for name in ("cluster", "driver", "probability") for when in ("before", "after"))
+    compared = (f"{name}_{when}" for name in COMPARED for when in ("before", "after"))
     return (
         original.join(restored, CAR_KEY)
         .join(after.training_rows.selectExpr(*CAR_KEY, "cluster AS training_cluster"), CAR_KEY, "left")

@@ -7,8 +7,8 @@ LAP_ORDER = f"WINDOW lap AS (PARTITION BY {LAP} ORDER BY sample_idx)"
 
 
 def not_nan(column: str) -> str:
-    """The column with NaN as null."""
-    return f"CASE WHEN NOT isnan({column}) THEN {column} END"
+    """The column with NaN as null. DuckDB would answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"CASE WHEN {column}::VARCHAR NOT LIKE '%nan' THEN {column} END"
 
 
 CLEAN_SAMPLES = f"""
@@ -122,13 +122,12 @@ FROM cosines
 
 APEX_MATCH = f"""
 WITH markers AS (
-    SELECT DISTINCT race_id, corner_no, x / 10 AS mx, y / 10 AS my
-    FROM corner_markers WHERE NOT isnan(x) AND NOT isnan(y)
+    SELECT DISTINCT race_id, corner_no, {not_nan("x")} / 10 AS mx, {not_nan("y")} / 10 AS my FROM corner_markers
 )
 SELECT {LAP}, corner_no, sample_idx AS apex_idx,
        sqrt((x_m - mx) * (x_m - mx) + (y_m - my) * (y_m - my)) AS distance_m, speed, throttle
 FROM ({LAP_TELEMETRY}) JOIN markers USING (race_id)
-WHERE x_m IS NOT NULL AND y_m IS NOT NULL
+WHERE distance_m IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {LAP}, corner_no ORDER BY distance_m, sample_idx) = 1
 """
 

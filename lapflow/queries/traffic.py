@@ -25,6 +25,13 @@ def lap_context(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.lap_context(green_laps(exports.laps), materialize(_attacks(exports)), exports.entries)
 
 
+def lap_context_with_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """``lap_context`` with a fourth label, ``defending``, for a car that is followed but attacks nobody."""
+    exports = Exports.parquet(spark, folder)
+    attacks = materialize(_attacks(exports))
+    return traffic.lap_context(green_laps(exports.laps), attacks, exports.entries, leaders_defend=True)
+
+
 def lap_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each race's full grid of lap numbers by drivers, showing who followed whom."""
     exports = Exports.parquet(spark, folder)

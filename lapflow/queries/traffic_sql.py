@@ -30,6 +30,13 @@ LEFT JOIN ({ATTACKING_LAPS}) USING ({LAP})
 LEFT JOIN ({FOLLOWED_LAPS}) followed USING ({LAP})
 """
 
+LAP_CONTEXT_WITH_LEADERS = f"""
+SELECT {LAP}, plain.attacking, (attackers IS NOT NULL)::INT AS defending,
+       (plain.clean = 1 AND attackers IS NULL)::INT AS clean,
+       CASE WHEN NOT followed.attacking THEN 'defending' ELSE plain.context END AS context
+FROM ({LAP_CONTEXT}) plain LEFT JOIN ({FOLLOWED_LAPS}) followed USING ({LAP})
+"""
+
 LAP_MATRIX = f"""
 SELECT race_id, lap_number, driver, cars_ahead
 FROM (SELECT DISTINCT race_id, lap_number FROM ({VALID_LAP_ROWS}))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lapflow.columns import ALL_FEATURES, DRIVER_DETAILS, LAP_FLAGS, LAP_KEY
 from lapflow.defaults import SEASON
 from lapflow.operators.audits import column_profile
-from lapflow.operators.schedule import championship_races, loadable_races, with_presence
+from lapflow.operators.joins import with_presence
+from lapflow.operators.schedule import championship_races, loadable_races
 from lapflow.plans import ingest, maintenance
 from lapflow.runtime import materialize, scratch_path
 from lapflow.sources.csv_files import csv_exports, write_csv_exports
@@ -32,9 +33,8 @@ def session_landing(spark: SparkSession, folder: str, season: int = SEASON) -> D
     """Land earlier seasons, then offer every race twice, and list which run landed each race with how many rows."""
     exports = Exports.parquet(spark, folder)
     zone = LandingZone(spark, scratch_path(spark, "landing"))
-    earlier = exports.of_races(exports.schedule.where(F.col("season") < season))
-    for offered in (earlier, exports, exports):
-        zone.land(offered)
+    for races in (exports.schedule.where(F.col("season") < season), None, None):
+        zone.land(exports, races)
     return zone.inventory()
 
 
@@ -47,9 +47,13 @@ def session_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def race_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load all exported championship races into an empty warehouse, and return its four tables joined."""
-    warehouse = new_warehouse(spark)
-    ingest.load_races(warehouse, Exports.parquet(spark, folder))
+    """Load all exported championship races into an empty warehouse, twice to no further effect.
+
+    Returns the four written tables joined: one row per green lap with its traffic flags and eight features.
+    """
+    warehouse, exports = new_warehouse(spark), Exports.parquet(spark, folder)
+    for _ in range(2):
+        ingest.load_races(warehouse, exports)
     stored = warehouse.stored()
     return (
         stored.laps.join(stored.features, "lap_id")

@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lapflow.errors import LapflowError, TooLarge
 
+MAX_CONCURRENT_ACTIONS = 16
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "1g",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -51,11 +56,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """``materialize``, and count the rows that meet an SQL condition."""
-    # An Observation would save a job, but in Spark 4.1 it leaves the session unfit for two-class MLlib models.
-    frame = materialize(frame)
-    return frame, frame.where(condition).count()
+def spool(frame: DataFrame) -> DataFrame:
+    """``materialize`` as a Parquet table in the shared folder, for use in loops.
+
+    A checkpoint keeps Spark's estimate of its size, which every join multiplies. After twenty steps of a loop,
+    planning would spend its time on numbers with millions of digits. A written table has its true size.
+    """
+    path = scratch_path(frame.sparkSession, "step")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
@@ -69,6 +78,6 @@ def collect_small(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once and return their results in order."""
     shared_folder(spark)
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -20,11 +20,13 @@ DIALECT = {
     "timeZone": "UTC",
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Text may hold line breaks, so a file cannot be split between the tasks that read it and should stay small.
+ROWS_PER_FILE = 200_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Sorted rows stay sorted across file names."""
-    rows.write.options(**DIALECT, timestampFormat=TIMESTAMP_FORMAT).csv(path)
+    rows.write.options(**DIALECT, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

@@ -1,19 +1,15 @@
 """The timing feed's exports as typed DataFrames."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lapflow.operators.joins import keep_races
 from lapflow.sources.files import Files
 from lapflow.sources.schemas import EXPORT_SCHEMAS, require_columns
 
-MAX_LISTED_RACES = 2000
-
-Races = DataFrame | Iterable[int]
-
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table with its declared schema. Absent optional columns read as null; absent others fail."""
@@ -21,21 +17,6 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
-def keep_races(rows: DataFrame, races: Races) -> DataFrame:
-    """Rows of some races, given as a table with ``race_id`` or as ids, which are pushed down to the scan."""
-    if isinstance(races, DataFrame):
-        return rows.join(races.select("race_id"), "race_id", "left_semi").select(*rows.columns)
-    ids = ", ".join(f"{int(race_id)}L" for race_id in races)
-    return rows.where(f"race_id IN ({ids})" if ids else "false")
-
-
-def races_in(rows: DataFrame) -> DataFrame | list[int]:
-    """The races of ``rows`` for ``keep_races``: as ids if they are few, so that scans can skip all others."""
-    races = rows.select("race_id").dropna().distinct()
-    listed = races.take(MAX_LISTED_RACES + 1)
-    return [row.race_id for row in listed] if len(listed) <= MAX_LISTED_RACES else races
-
-
 class Exports:
     """Schedule, entry lists, corner markers, laps and telemetry, each opened when first used.
 

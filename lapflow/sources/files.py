@@ -14,9 +14,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """How many paths match a glob pattern."""
-        return len(self._system.globStatus(self._path(pattern)) or [])
+    def count(self, folder: str) -> int:
+        """How many entries a folder has; 0 if it does not exist."""
+        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

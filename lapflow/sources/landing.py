@@ -5,8 +5,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapflow.operators.joins import Races, keep_races, races_in
 from lapflow.runtime import materialize, run_together
-from lapflow.sources.exports import Exports, keep_races
+from lapflow.sources.exports import Exports
 from lapflow.sources.schemas import BIGINT, EXPORT_SCHEMAS, INT, SESSION_TABLES, schema_of
 from lapflow.sources.tables import Table, TableSet
 
@@ -14,41 +15,32 @@ ROW_COUNT_NAMES = dict(zip(SESSION_TABLES, ("n_entries", "n_markers", "n_laps",
 
 
 class LandingZone(TableSet):
-    """Entry lists, markers, laps and telemetry of landed races.
-
-    Telemetry has a folder per race. The three small exports are sorted by race within shared files, which
-    spares the file system millions of tiny ones. Either way a filter on ``race_id`` skips the other races.
-    """
+    """Entry lists, markers, laps and telemetry of landed races, partitioned and sorted by race."""
 
     def __init__(self, spark: SparkSession, root: str):
-        tables = {
-            name: Table(EXPORT_SCHEMAS[name], ["race_id"], folder_per_race=name == "telemetry")
-            for name in SESSION_TABLES
-        }
+        tables = {name: Table(EXPORT_SCHEMAS[name], ["race_id"], partitioned=True) for name in SESSION_TABLES}
         tables["landed"] = Table(schema_of(race_id=BIGINT, landed_in_run=INT), ["race_id"])
         super().__init__(spark, root, tables)
 
-    def land(self, offered: Exports) -> None:
-        """Land every offered race that is not landed yet. A run that dies midway lands nothing."""
+    def land(self, offered: Exports, races: Races | None = None) -> None:
+        """Land the offered races, or some of them, unless they are landed. A run that dies lands nothing."""
         change = self.begin()
         run = change.before.notes.get("runs", 0) + 1
-        races = reduce(DataFrame.union, (offered.table(name).select("race_id") for name in SESSION_TABLES))
-        new_races = materialize(races.distinct().join(change.before.read("landed"), "race_id", "left_anti"))
-        if new_races.isEmpty():
+        found = reduce(DataFrame.union, (offered.table(name).select("race_id") for name in SESSION_TABLES)).distinct()
+        found = materialize(found) if races is None else keep_races(materialize(found), races)
+        new_races = found.join(change.before.read("landed"), "race_id", "left_anti")
+        wanted = races_in(new_races)
+        if wanted == []:
             return
-        rows = {name: keep_races(offered.table(name), new_races) for name in SESSION_TABLES}
+        rows = {name: keep_races(offered.table(name), wanted) for name in SESSION_TABLES}
         rows["landed"] = new_races.withColumn("landed_in_run", F.lit(run))
         run_together(self.spark, *(partial(change.append, name, frame) for name, frame in rows.items()))
         change.commit(runs=run)
 
-    def exports(self, schedule: DataFrame | None = None) -> Exports:
-        """The landed races. Loading them into a warehouse also takes a ``schedule``, which is not landed."""
+    def exports(self, schedule: DataFrame, races: list[int] | None = None) -> Exports:
+        """The landed races, or some of them without reading the others. The ``schedule`` is not landed."""
         snapshot = self.snapshot()
-        return Exports(lambda name: schedule if name == "race_schedule" else snapshot.read(name))
-
-    def race(self, race_id: int) -> Exports:
-        """One race, read without the others."""
-        return self.exports().of_races([race_id])
+        return Exports(lambda name: schedule if name == "race_schedule" else snapshot.read(name, races))
 
     def inventory(self) -> DataFrame:
         """Per landed race, its number of rows in each export and the run that landed it."""

@@ -1,7 +1,7 @@
 """Parquet tables that change together.
 
 A change writes only the rows it adds and the keys it withdraws, so its cost follows the size of the change
-and not of the tables. Reading is a scan of the published folders, with an anti join if keys were withdrawn.
+and not of the tables. Reading is a scan of the published folders, with one join if keys were withdrawn.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from lapflow.operators.joins import keep_races
 from lapflow.runtime import run_together
-from lapflow.sources.schemas import INT
+from lapflow.sources.schemas import BIGINT, INT
 from lapflow.sources.versions import Version, VersionedFolder
 
 WRITTEN_IN = "written_in_version"
+# A folder per race would mean millions of tiny files, so a partition holds 2 ** 10 neighbouring race ids.
+RACE_BLOCK, RACE_BLOCK_BITS = "race_block", 10
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,7 @@ class Table:
 
     schema: StructType
     key: Sequence[str]
-    folder_per_race: bool = False
+    partitioned: bool = False
 
 
 class TableSet:
@@ -59,12 +62,12 @@ class TableSet:
 
     def scan(self, name: str, folders: list[str]) -> DataFrame:
         """Rows of one table in some of its folders, with the number of the version that wrote them."""
-        schema = StructType([*self.tables[name].schema, StructField(WRITTEN_IN, INT)])
+        schema = StructType([*self.tables[name].schema, StructField(WRITTEN_IN, INT), StructField(RACE_BLOCK, BIGINT)])
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         paths = [f"{self.folder.root}/{part}" for part in folders]
-        if self.tables[name].folder_per_race:
+        if self.tables[name].partitioned:
             # Spark discovers partition folders under one root at a time.
             return reduce(DataFrame.unionByName, (self.spark.read.schema(schema).parquet(p) for p in paths))
         return self.spark.read.schema(schema).parquet(*paths)
@@ -90,14 +93,25 @@ class Snapshot:
         """A table's rows including those withdrawn since it was last compacted."""
         return self._tables.scan(name, self.state["added"].get(name, []))
 
-    def read(self, name: str) -> DataFrame:
+    @property
+    def n_folders(self) -> int:
+        """How many folders a read of the most fragmented table has to list."""
+        return max(map(len, self.state["added"].values()), default=0)
+
+    def read(self, name: str, races: DataFrame | list[int] | None = None) -> DataFrame:
+        """A table's rows. If ``race_id`` is part of its key, the scan can be limited to some ``races``."""
         table = self._tables.tables[name]
-        rows = self.ever_added(name)
-        if folders := self.state["withdrawn"].get(name):
-            withdrawn = self._tables.scan(name, folders).alias("withdrawn")
-            later = F.col(f"withdrawn.{WRITTEN_IN}") > F.col(f"stored.{WRITTEN_IN}")
-            same_key = [F.col(f"withdrawn.{column}") == F.col(f"stored.{column}") for column in table.key]
-            rows = rows.alias("stored").join(withdrawn, [*same_key, later], "left_anti")
+
+        def scan(kind: str) -> DataFrame:
+            rows = self._tables.scan(name, self.state[kind].get(name, []))
+            if table.partitioned and isinstance(races, list):
+                rows = rows.where(F.col(RACE_BLOCK).isin({race_id >> RACE_BLOCK_BITS for race_id in races}))
+            return rows if races is None else keep_races(rows, races)
+
+        rows = scan("added")
+        if self.state["withdrawn"].get(name):
+            withdrawn = scan("withdrawn").groupBy(*table.key).agg(F.max(WRITTEN_IN).alias("withdrawn_in"))
+            rows = rows.join(withdrawn, list(table.key), "left").where(f"{WRITTEN_IN} >= coalesce(withdrawn_in, 0)")
         return rows.select(*table.schema.names)
 
 
@@ -113,7 +127,7 @@ class Change:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from the written files."""
         part = self._write(name, "added", rows, self._tables.tables[name].schema.names)
-        return self._tables.scan(name, [part]).drop(WRITTEN_IN)
+        return self._tables.scan(name, [part]).drop(WRITTEN_IN, RACE_BLOCK)
 
     def withdraw(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that had one of these keys before this change."""
@@ -143,18 +157,20 @@ class Change:
             *(F.col(column).cast(table.schema[column].dataType) for column in columns),
             F.lit(self._draft.number).alias(WRITTEN_IN),
         )
-        _clustered(typed).write.parquet(
-            f"{self._tables.folder.root}/{part}", partitionBy="race_id" if table.folder_per_race else None
-        )
+        _write_clustered(typed, f"{self._tables.folder.root}/{part}", table.partitioned)
         parts.append(part)
         return part
 
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Evenly sized files in which a race's rows lie together, so that Parquet statistics can skip the others.
+def _write_clustered(rows: DataFrame, path: str, partitioned: bool) -> None:
+    """Write evenly sized files in which a race's rows lie together, so that Parquet statistics can skip the others.
 
     Rebalancing merges small partitions and splits those of a very large race.
     """
-    if "race_id" in rows.columns:
-        return rows.hint("rebalance", "race_id").sortWithinPartitions("race_id")
-    return rows.hint("rebalance")
+    if partitioned:
+        blocks = rows.withColumn(RACE_BLOCK, F.shiftright("race_id", RACE_BLOCK_BITS)).hint("rebalance", RACE_BLOCK)
+        blocks.sortWithinPartitions(RACE_BLOCK, "race_id").write.parquet(path, partitionBy=RACE_BLOCK)
+    elif "race_id" in rows.columns:
+        rows.hint("rebalance", "race_id").sortWithinPartitions("race_id").write.parquet(path)
+    else:
+        rows.hint("rebalance").write.parquet(path)

@@ -39,7 +39,7 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
         # Versions count from 1 without gaps, and only finished files are moved into this folder.
-        number = self._files.count(f"{self.root}/published/*.json")
+        number = self._files.count(f"{self.root}/published")
         if number == 0:
             return None
         record = json.loads(self._files.read_text(f"{self.root}/published/{number}.json"))

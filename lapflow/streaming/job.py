@@ -19,6 +19,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 RESULT = "result"
+# Every batch adds a folder to its tables. At this many they are compacted, so that batches do not slow down.
+MAX_FOLDERS = 500
 
 
 class StreamJob(ABC):
@@ -56,6 +58,8 @@ class StreamJob(ABC):
             return
         self.apply(batch, change)
         change.commit(batch=number)
+        if change.before.n_folders >= MAX_FOLDERS:
+            self.store.compact()
 
     def result(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -72,7 +76,9 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a query that hands over each batch and keeps its checkpoint under ``folder``."""
     writer = rows.writeStream.outputMode(output_mode).trigger(**(trigger or {"availableNow": True}))
-    with _unless_set(rows.sparkSession, STATE_SETTINGS):
+    # The number of state partitions is fixed at the first start and is not adapted later.
+    partitions = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
+    with _unless_set(rows.sparkSession, STATE_SETTINGS | partitions):
         return writer.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lapflow.columns import CAR_KEY, STYLE_FEATURES
 from lapflow.ml.style_model import StyleModel
 from lapflow.operators.features import car_means
+from lapflow.operators.joins import keep_races, races_in
 from lapflow.operators.profiles import in_clean_air
 from lapflow.runtime import materialize
-from lapflow.sources.exports import keep_races, races_in
 from lapflow.sources.schemas import BIGINT, DOUBLE, INT, STRING, schema_of
 from lapflow.sources.tables import Change, Table
 from lapflow.sources.warehouse import Stored
@@ -38,7 +38,7 @@ class DriverProfiles(StreamJob):
     def apply(self, batch: DataFrame, change: Change) -> None:
         described = keep_races(batch, self._stored.races).join(self._stored.drivers, "driver_id")
         new = materialize(car_means(described, STYLE_FEATURES))
-        known = keep_races(change.before.read(RESULT), races_in(new)).join(new, CAR_KEY, "left_semi")
+        known = change.before.read(RESULT, races_in(new)).join(new, CAR_KEY, "left_semi")
         means = (F.expr(f"sum({name} * n_laps) / sum(n_laps) AS {name}") for name in STYLE_FEATURES)
         change.upsert(RESULT, known.unionByName(new).groupBy(*CAR_KEY).agg(*means, F.sum("n_laps").alias("n_laps")))
 

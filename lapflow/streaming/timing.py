@@ -19,11 +19,12 @@ from lapflow.functions.pedals import PEDAL_CHANNELS, PEDAL_STATES
 from lapflow.functions.rules import is_green
 from lapflow.operators import features, traffic
 from lapflow.operators.corners import with_markers
+from lapflow.operators.joins import races_in
 from lapflow.operators.laps import green_laps
 from lapflow.operators.samples import clean_channels, lap_traces, merged_trace
 from lapflow.plans.ingest import LoadRules, load_races
 from lapflow.runtime import materialize
-from lapflow.sources.exports import Exports, keep_races, races_in
+from lapflow.sources.exports import Exports
 from lapflow.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, array_of, schema_of
 from lapflow.sources.tables import Change, Table
 from lapflow.sources.warehouse import Warehouse
@@ -32,6 +33,7 @@ from lapflow.streaming.job import RESULT, StreamJob, for_each_batch
 CAR = {"race_id": BIGINT, "driver": STRING}
 LAP = {**CAR, "lap_number": INT}
 SAMPLE = schema_of(sample_ts=TIMESTAMP, x_m=DOUBLE, y_m=DOUBLE, speed=DOUBLE, throttle=DOUBLE, brake=BOOLEAN)
+MICROSECONDS_PER_MINUTE = 60_000_000
 MINUTE_STATES = {**PEDAL_STATES, "braking_pct": lambda sample: sample.brake}
 
 
@@ -69,8 +71,10 @@ class PedalWindows(StreamJob):
         if self._max_lateness:
             samples = samples.withWatermark("sample_ts", self._max_lateness)
         bits = {name: 1 << place for place, name in enumerate(MINUTE_STATES)}
-        states = (F.when(test(F.struct(*PEDAL_CHANNELS)), bits[name]).otherwise(0) for name, test in MINUTE_STATES.items())
-        packed = F.shiftleft(F.pmod(F.unix_micros("sample_ts"), 60_000_000).cast("int"), len(bits)) + reduce(add, states)
+        pedals = F.struct(*PEDAL_CHANNELS)
+        states = (F.when(test(pedals), bits[name]).otherwise(0) for name, test in MINUTE_STATES.items())
+        microsecond = F.pmod(F.unix_micros("sample_ts"), MICROSECONDS_PER_MINUTE).cast("int")
+        packed = reduce(add, states, F.shiftleft(microsecond, len(bits)))
 
         def share(bit: int) -> Column:
             return percent(count_where(F.col("seen"), lambda sample: sample.bitwiseAND(bit) > 0), F.size("seen"))
@@ -97,7 +101,7 @@ class CloseSpells(StreamJob):
 
     def apply(self, batch: DataFrame, change: Change) -> None:
         samples = materialize(batch)
-        known = keep_races(change.before.read(RESULT), races_in(samples)).join(samples, traffic.SPELL_KEY, "left_semi")
+        known = change.before.read(RESULT, races_in(samples)).join(samples, traffic.SPELL_KEY, "left_semi")
         change.upsert(RESULT, traffic.close_spells(samples, known))
 
 
@@ -124,7 +128,7 @@ class LapContext(_OnGreenLaps):
         new = traffic.attacking_laps(green_laps(exports.laps, self._rules.caution_codes), batch, self._rules.max_gap)
         new = new.select(*LAP_KEY, "cars_ahead")
         # A new attack can turn any lap with the same lap number into a defence.
-        known = keep_races(change.before.read(RESULT), races).join(new, traffic.RACE_LAP, "left_semi")
+        known = change.before.read(RESULT, races).join(new, traffic.RACE_LAP, "left_semi")
         attacks = materialize(
             known.drop("defending")
             .unionByName(new)
@@ -150,7 +154,7 @@ class LapFeatures(_OnGreenLaps):
         exports = self._exports.of_races(races)
         laps = green_laps(exports.laps, self._rules.caution_codes)
         new = change.append("trace_pieces", lap_traces(laps, batch, features.FEATURE_CHANNELS))
-        earlier = keep_races(change.before.read("trace_pieces"), races).join(new, LAP_KEY, "left_semi")
+        earlier = change.before.read("trace_pieces", races).join(new, LAP_KEY, "left_semi")
         traces = (
             earlier.unionByName(new)
             .groupBy(*LAP_KEY)
@@ -169,4 +173,8 @@ def load_announced_races(
     **trigger: Any,
 ) -> StreamingQuery:
     """Load the races of a schedule stream as they arrive. A replayed batch finds its races recorded as loaded."""
-    return for_each_batch(announcements, lambda races, _: load_races(warehouse, exports, races, rules), folder, **trigger)
+
+    def load(races: DataFrame, _: int) -> None:
+        load_races(warehouse, exports, races, rules)
+
+    return for_each_batch(announcements, load, folder, **trigger)

@@ -33,7 +33,8 @@ def lap(driver, number=1, start=0, end=100, race_id=1, **changes):
     """A green lap unless ``changes`` say otherwise."""
     sectors = {"sector1_ms": 30_000, "sector2_ms": 30_000, "sector3_ms": 30_000}
     key = {"race_id": race_id, "driver": driver, "lap_number": number}
-    return {**key, "lap_start": at(start), "lap_end": at(end), **sectors, "deleted": False, "track_status": "1", **changes}
+    bounds = {"lap_start": at(start), "lap_end": at(end)}
+    return {**key, **bounds, **sectors, "deleted": False, "track_status": "1", **changes}
 
 
 def sample(driver, seconds, race_id=1, **channels):
@@ -58,7 +59,8 @@ def write_tables(folder, **tables) -> str:
 
 def points_frame(spark, positions, **columns):
     """Points with the ids 0, 1, 2 and so on, stored in a shuffled order."""
-    table = pa.table({"id": np.arange(len(positions)), "position": from_matrix(np.asarray(positions, float)), **columns})
+    position = from_matrix(np.asarray(positions, float))
+    table = pa.table({"id": np.arange(len(position)), "position": position, **columns})
     return materialize(spark.createDataFrame(table.take(np.random.default_rng(0).permutation(len(table)))).coalesce(2))
 
 

@@ -38,8 +38,26 @@ def odd_folder(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def configure(spark):
+    """Changes SQL settings until the test ends."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            changed.append(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_partitions(configure):
     """Keeps small shuffles spread out, as large ones would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+
+
+@pytest.fixture
+def no_broadcast(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})

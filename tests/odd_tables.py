@@ -8,7 +8,7 @@ from tests.building import at, entry, lap, race, sample
 
 # Codes that differ only in case or blanks, and two whose order differs between UTF-16 and code points.
 DRIVERS = ["AAA", "aaa", "AAA ", "", "Ａ", "\U0001f3c1"]
-TEXTS = [None, "", " padded ", 'say "box", box', "two\nlines", "back\\slash", "São", "007", "nan", "#hash"]
+TEXTS = [None, "", " padded ", 'say "box", box', "a\nb", "a\r\nb", "a\rb", "end\\", "São", "007", "nan", '""']
 CARS = ["1", "01", "2", "3", "3", ""]
 YEAR = 365 * 86_400
 

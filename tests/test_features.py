@@ -37,7 +37,8 @@ def tables(spark):
     for race_id, (name, (places, size, throttle, n_samples)) in enumerate(CASES.items()):
         unit = 10.0 * size
         lap_rows.append(lap(name, race_id=race_id))
-        markers += ({"race_id": race_id, "corner_no": n, "x": x * unit, "y": y * unit} for n, (x, y) in enumerate(places))
+        for corner_no, (x, y) in enumerate(places):
+            markers.append({"race_id": race_id, "corner_no": corner_no, "x": x * unit, "y": y * unit})
         for i in range(n_samples):
             pedals = {"throttle": throttle[i], "brake": bool(BRAKE[i])}
             samples.append(sample(name, i, race_id, x=X_M[i] * unit, y=Y_M[i] * unit, speed=SPEED[i], **pedals))

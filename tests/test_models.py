@@ -147,7 +147,8 @@ def test_class_report_and_confusion_counts(spark):
 
 
 def test_new_reports_replace_the_old_and_too_many_clusters_make_them_long(spark, tmp_path, monkeypatch):
-    rows = spark.createDataFrame([("A", 0, 1.0), ("A", 0, 2.0), ("", 0, 6.0), ("", -1, 5.0)], ["driver", "cluster", "x"])
+    labelled = [("A", 0, 1.0), ("A", 0, 2.0), ("", 0, 6.0), ("", -1, 5.0)]
+    rows = spark.createDataFrame(labelled, ["driver", "cluster", "x"])
     name = "cluster_assignment_percentage"
     wide = write_cluster_reports(rows, ["x"], str(tmp_path)).table(f"{name}.csv")
     assert wide.columns == ["driver", "-1", "0"]
@@ -174,7 +175,8 @@ def test_a_bare_model_loads_and_says_what_it_lacks(spark, tmp_path):
     assert model.training_rows is None
 
     new = spark.createDataFrame([(1, 1.0), (2, 103.0), (3, 1e6), (4, None)], "id bigint, pace double")
-    assert tuples(model.score(new, ["id"]), "id", "cluster", "used_fallback") == [(1, 0, False), (2, 1, False), (3, -1, False)]
+    scores = tuples(model.score(new, ["id"]), "id", "cluster", "used_fallback")
+    assert scores == [(1, 0, False), (2, 1, False), (3, -1, False)]
     with pytest.raises(NotFitted, match="classifier"):
         model.predict_driver(new, ["id"])
     with pytest.raises(SchemaError, match="pace"):

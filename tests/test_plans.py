@@ -4,20 +4,18 @@ import re
 
 import pytest
 
+from lapflow.operators.joins import join_summary
 from lapflow.queries import profiles, telemetry, traffic
 from lapflow.sources.exports import Exports
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-
+def plan_of(no_broadcast, capsys):
     def explain(rows):
         rows.explain("formatted")
         return capsys.readouterr().out
 
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return explain
 
 
 def telemetry_scans(plan):
@@ -43,7 +41,7 @@ def test_telemetry_is_scanned_once_and_stays_partitioned_in_the_jvm(spark, folde
 
 def test_samples_meet_their_laps_by_time_slot_and_unused_channels_are_not_read(spark, folder, plan_of):
     plan = plan_of(telemetry.pedal_features(spark, folder))
-    assert re.search(r"hashpartitioning\(race_id\S+, driver\S+, pmod\(shiftright\(unix_micros\(sample_ts", plan)
+    assert re.search(r"Left keys \[3\]: \[race_id\S+, driver\S+, slot", plan)
     assert "struct<race_id:bigint,driver:string,sample_ts:timestamp,throttle:double,brake:boolean>" in plan
 
 
@@ -54,3 +52,17 @@ def test_the_gap_and_the_chosen_races_reach_the_scan(spark, folder, plan_of):
 
 def test_z_scores_do_not_gather_a_race_in_a_window(spark, folder, plan_of):
     assert "Window" not in plan_of(profiles.race_zscore(spark, folder))
+
+
+def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan_of, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    laps = spark.range(50_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, 0) AS race_id", "rand(1) AS pace")
+    joined = join_summary(laps, laps.groupBy("race_id").avg("pace").toDF("race_id", "mean"), "race_id")
+    slow = joined.where("pace > mean").groupBy("race_id").count()
+    slow.collect()
+    assert "skew=true" in plan_of(slow)

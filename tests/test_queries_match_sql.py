@@ -25,6 +25,7 @@ STATEMENTS = {
     laps.deleted_laps: laps_sql.DELETED_LAPS,
     laps.green_laps: laps_sql.GREEN_LAPS,
     laps.lap_cleaning_funnel: laps_sql.LAP_CLEANING_FUNNEL,
+    laps.race_fields: laps_sql.RACE_FIELDS,
     telemetry.lap_telemetry: telemetry_sql.LAP_TELEMETRY,
     telemetry.telemetry_audit: telemetry_sql.TELEMETRY_AUDIT,
     telemetry.pedal_deltas: telemetry_sql.PEDAL_DELTAS,
@@ -42,6 +43,7 @@ STATEMENTS = {
     traffic.attacking_laps: traffic_sql.ATTACKING_LAPS,
     traffic.followed_laps: traffic_sql.FOLLOWED_LAPS,
     traffic.lap_context: traffic_sql.LAP_CONTEXT,
+    traffic.lap_context_with_leaders: traffic_sql.LAP_CONTEXT_WITH_LEADERS,
     traffic.lap_matrix: traffic_sql.LAP_MATRIX,
     traffic.battles: traffic_sql.BATTLES,
     traffic.traffic_trains: traffic_sql.TRAFFIC_TRAINS,

@@ -89,11 +89,16 @@ def test_race_driver_silhouette(spark, folder, laps):
     assert_same_rows(study.race_driver_silhouette(spark, folder), expected)
 
 
-def test_kmeans(spark, folder, laps):
+def test_kmeans_and_its_report(spark, folder, laps):
     found = by_key(study.kmeans_clusters(spark, folder), "lap_id")
     means = assert_good_kmeans(laps, found.cluster)
     np.testing.assert_allclose(found[["centre1", "centre2"]], means[found.cluster], rtol=0, atol=0.01)
 
+    scores = brute_force.silhouettes(laps[PLANE].to_numpy(), found.cluster)
+    groups = laps.assign(silhouette=scores).groupby(found.cluster)
+    rows = groups.driver.agg(n_laps="size", n_drivers="nunique").join(groups[["silhouette", *EIGHT]].mean())
+    assert_same_rows(study.kmeans_cluster_report(spark, folder), rows.reset_index(), tolerance=0.005)
+
 
 def test_similar_laps(spark, folder, laps):
     found = by_key(study.approx_similar_laps(spark, folder), "lap_id", "neighbour_rank")
@@ -131,7 +136,7 @@ def test_a_saved_study_labels_every_season(spark, folder, every_season, laps):
     found = by_key(study.study_bundle_reuse(spark, folder), "lap_id")
     np.testing.assert_allclose(found[PLANE], every_season[PLANE], rtol=0, atol=1e-9)
     centres = found.groupby("cluster")[["centre1", "centre2"]].first().to_numpy()
-    assert found.cluster.tolist() == brute_force.distance_matrix(found[PLANE].to_numpy(), centres).argmin(axis=1).tolist()
+    assert (found.cluster == brute_force.distance_matrix(found[PLANE].to_numpy(), centres).argmin(axis=1)).all()
     assert_good_kmeans(laps, found.cluster[found.season == 2025])
     assert set(found.predicted_driver) <= set(laps.driver)
 

@@ -106,8 +106,8 @@ def test_the_layout_keeps_more_neighbours_than_two_components(spark, folder, exp
 
 def test_single_race_models(spark, folder, expected):
     laps = expected.rows(profiles_sql.FEATURE_MATRIX, "lap_id")
-    rows = pd.concat(race[["lap_id", *CAR_KEY]].assign(cluster=clusters_of(race)) for _, race in laps.groupby("race_id"))
-    assert_same_rows(styles.single_race_style_models(spark, folder), rows)
+    rows = pd.concat(race.assign(cluster=clusters_of(race)) for _, race in laps.groupby("race_id"))
+    assert_same_rows(styles.single_race_style_models(spark, folder), rows[["lap_id", *CAR_KEY, "cluster"]])
 
 
 def test_density_predict(spark, folder, expected):
@@ -124,7 +124,8 @@ def test_scoring_with_fallback(spark, folder, expected):
 
 def test_scoring_a_stream(spark, folder, expected):
     rows = expected.scored(expected.rows(f"SELECT * FROM stored_features WHERE {HAS_FIVE}", "lap_id"))
-    assert_same_rows(streams.stream_style_scoring(spark, folder), rows[["lap_id", "cluster", "strength", "likely_driver"]])
+    columns = ["lap_id", "cluster", "strength", "likely_driver"]
+    assert_same_rows(streams.stream_style_scoring(spark, folder), rows[columns])
 
 
 def test_probabilities_of_the_vote_and_of_the_forest(spark, folder, expected):

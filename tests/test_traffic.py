@@ -26,7 +26,8 @@ def queue(spark):
 def test_a_followed_leader_is_clean_unless_leaders_defend(queue):
     others = [("B", "both"), ("C", "attacking"), ("D", "clean")]
     assert tuples(traffic.lap_context(*queue), "driver", "context") == [("A", "clean"), *others]
-    assert tuples(traffic.lap_context(*queue, leaders_defend=True), "driver", "context") == [("A", "defending"), *others]
+    with_leaders = traffic.lap_context(*queue, leaders_defend=True)
+    assert tuples(with_leaders, "driver", "context") == [("A", "defending"), *others]
 
 
 def test_a_train_ends_where_the_gap_is_a_full_metre(queue):
@@ -43,7 +44,8 @@ def test_a_battle_of_a_thousand_laps_is_one_row(spark):
 def test_components_follow_chains_of_any_length(spark, max_edges_in_one_row):
     chain = random.Random(1).sample(range(30), 30)
     edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, 50, 51), (0, 60, 60), (1, 7, 5), (1, 5, 7)]
-    found = connected_components(spark.createDataFrame(edges, "graph int, a int, b int"), ["graph"], max_edges_in_one_row)
+    graphs = spark.createDataFrame(edges, "graph int, a int, b int")
+    found = connected_components(graphs, ["graph"], max_edges_in_one_row)
     expected = {(0, node, 0) for node in chain} | {(0, 50, 50), (0, 51, 50), (1, 5, 5), (1, 7, 5)}
     assert tuples(found, "graph", "node", "root") == sorted(expected, key=repr)
 

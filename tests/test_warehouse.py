@@ -1,12 +1,15 @@
 """What the warehouse and the landing zone promise when jobs are repeated, fail or collide."""
 
+import re
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from lapflow.errors import KeyViolation, SchemaError, WriteConflict
 from lapflow.operators import audits, profiles
+from lapflow.operators.samples import clean_channels
 from lapflow.plans import ingest, maintenance
-from lapflow.sources.csv_files import read_csv_export
+from lapflow.sources.csv_files import csv_exports, read_csv_export, write_csv_exports
 from lapflow.sources.exports import Exports, read_parquet
 from lapflow.sources.landing import LandingZone
 from lapflow.sources.schemas import EXPORT_SCHEMAS, WAREHOUSE_SCHEMAS
@@ -100,7 +103,8 @@ def test_a_load_that_dies_is_invisible_and_can_be_repeated(exports, warehouse, m
 
 def test_a_corrected_race_is_loaded_again_on_request(exports, warehouse):
     ingest.load_races(warehouse, exports, races=[1])
-    corrected = Exports(lambda name: exports.laps.where("driver = 'OLD'") if name == "race_laps" else exports.table(name))
+    fewer_laps = exports.laps.where("driver = 'OLD'")
+    corrected = Exports(lambda name: fewer_laps if name == "race_laps" else exports.table(name))
     ingest.load_races(warehouse, corrected, races=[1], reload=True)
     assert tuples(maintenance.race_summary(warehouse.stored()), "race_id", "n_laps") == [(1, 1)]
     assert warehouse.read("features").count() == 1
@@ -126,13 +130,16 @@ def test_the_second_of_two_overlapping_writers_fails(exports, warehouse):
     assert tuples(warehouse.read("races"), "race_id") == [(1,)]
 
 
-def test_a_half_landed_race_does_not_count_and_a_landed_one_reads_alone(spark, exports, tmp_path):
+def test_a_half_landed_race_does_not_count_and_a_landed_one_reads_alone(spark, exports, tmp_path, capsys):
     zone = LandingZone(spark, str(tmp_path))
     zone.begin().append("telemetry", exports.telemetry)
     assert zone.inventory().isEmpty()
     zone.land(exports)
     assert tuples(zone.inventory(), "race_id", "n_samples", "landed_in_run") == [(1, 2, 1), (2, 2, 1), (3, 0, 1)]
-    assert tuples(zone.race(2).telemetry, "race_id") == [(2,), (2,)]
+    one_race = zone.exports(exports.schedule, races=[2]).telemetry
+    assert tuples(one_race, "race_id") == [(2,), (2,)]
+    one_race.explain("formatted")
+    assert re.search(r"PartitionFilters: .*race_block.*\nPushedFilters: .*race_id,2", capsys.readouterr().out)
 
 
 def test_parquet_may_lack_optional_columns_but_no_others(spark, exports, tmp_path):
@@ -144,6 +151,14 @@ def test_parquet_may_lack_optional_columns_but_no_others(spark, exports, tmp_pat
         read_parquet(spark, str(tmp_path / "broken"), schema)
 
 
+def test_csv_gives_back_every_value(spark, odd_folder, tmp_path):
+    exports = Exports.parquet(spark, odd_folder)
+    write_csv_exports(spark, exports, str(tmp_path), ("race_entries", "telemetry"))
+    received = csv_exports(spark, str(tmp_path))
+    assert tuples(received.entries, "*") == tuples(exports.entries, "*")
+    assert tuples(clean_channels(received.telemetry), "*") == tuples(clean_channels(exports.telemetry), "*")
+
+
 def test_csv_columns_are_found_by_name_and_bad_files_fail(spark, tmp_path):
     def markers(name, text):
         (tmp_path / name).write_text(text)
