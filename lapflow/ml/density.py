@@ -80,7 +80,7 @@ def density_clusters(
         .groupBy("basin", "ends_at")
         .agg(F.min(F.struct(*key)).alias("first_member"), F.min("formed_at").alias("formed_at"))
     )
-    numbered = ranked(leaves, ["first_member"])
+    numbered, _ = ranked(leaves, ["first_member"])
     clusters = numbered.selectExpr("basin AS leaf", "int(rank) AS cluster", "formed_at", "ends_at")
     places = (
         index.points.where("copy = 1")

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.defaults import SEED, STUDY_KMEANS_CLUSTERS, STUDY_KMEANS_STARTS
 from lapflow.errors import NotEnoughData
-from lapflow.functions.arrays import constant
+from lapflow.functions.arrays import bind, constant, record, spread
 from lapflow.ml.tasks import from_matrix, to_matrix
 
 SUMMARY_SIZE = 1500
@@ -59,14 +59,17 @@ class Centres:
 
     def label(self, points: DataFrame, name: str = "cluster") -> DataFrame:
         """Add the number of the nearest centre, the smaller one in a tie, and that ``centre``."""
-        squares = ", ".join(
-            " + ".join(f"pow(position[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
-            for centre in self.positions
-        )
-        nearest = F.expr(f"int(array_position(array({squares}), array_min(array({squares})))) - 1")
-        return points.withColumn(name, nearest).withColumn(
-            "centre", constant(self.positions, "array<array<double>>")[F.col(name)]
-        )
+        centres = constant(self.positions, "array<array<double>>")
+
+        def nearest(position: Column) -> Column:
+            ranking = F.transform(centres, lambda centre, n: record(square=_squared_distance(position, centre), n=n))
+            return bind(F.array_min(ranking).n, lambda number: record(**{name: number, "centre": centres[number]}))
+
+        return points.select("*", spread(bind(F.col("position"), nearest)))
+
+
+def _squared_distance(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x - y), F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
 def _pivots(points: DataFrame, key: Sequence[str], size: int, seed: int) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Holding rows back from a classifier, and measuring how well it names their drivers."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from lapflow.functions.numeric import ratio_or_zero
 from lapflow.ml.classifiers import with_choice, with_votes
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
-from lapflow.operators.ranking import ranked
+from lapflow.operators.ranking import ranked, ranked_in_group
 from lapflow.operators.reports import driver_counts, zero_filled_counts
 from lapflow.runtime import materialize, run_together
 
@@ -29,9 +31,10 @@ def with_test_flag(
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    line = ranked(rows.withColumn("lot", F.xxhash64(F.lit(seed), *key)), ["driver", "lot", *key])
-    n_test = f"ceil(group_size * {test_share:.9f}BD)"
-    picked = f"(rank + 1) * {n_test} div group_size > rank * {n_test} div group_size"
+    line, n_rows = ranked(rows.withColumn("lot", F.xxhash64(F.lit(seed), *key)), ["driver", "lot", *key])
+    n_test = ceil(n_rows * Fraction(str(test_share)))
+    # The products are decimals, because those of a few billion rows would overflow a bigint.
+    picked = f"(rank + 1) * {n_test}BD div {n_rows} > rank * {n_test}BD div {n_rows}"
     return line.select(*rows.columns, F.expr(picked).alias("is_test"))
 
 
@@ -43,7 +46,7 @@ def with_folds(rows: DataFrame, key: Sequence[str], n_drivers: int) -> DataFrame
     n_folds = min(max(n_drivers, 2), MAX_FOLDS)
     small, n_large = f"(group_size div {n_folds})", f"(group_size % {n_folds})"
     fold = f"if(rank < {n_large} * ({small} + 1), rank div ({small} + 1), (rank - {n_large}) div {small})"
-    return ranked(rows, key, ["driver"]).select(*rows.columns, F.expr(f"int({fold}) + 1").alias("fold"))
+    return ranked_in_group(rows, "driver", key).select(*rows.columns, F.expr(f"int({fold}) + 1").alias("fold"))
 
 
 def vote_out_of_fold(

@@ -1,6 +1,7 @@
 """Tables of apexes, corner entries and braking points. ``lapflow.functions.corners`` defines the terms."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,5 +102,6 @@ def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_
     )
 
 
+@cache
 def _passes(rules: CornerRules) -> Column:
     return corners.corner_passes(F.col("trace"), F.col("markers"), rules)

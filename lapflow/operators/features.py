@@ -1,8 +1,9 @@
 """The driving features of laps, and the sample-by-sample signals behind them."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.columns import ALL_FEATURES, CAR_KEY, PEDAL_FEATURES, STYLE_FEATURES
@@ -31,13 +32,12 @@ def turn_angles(traces: DataFrame) -> DataFrame:
 
 def with_pedal_features(traces: DataFrame) -> DataFrame:
     """Add ``n_samples`` and the five pedal features to laps with a ``trace``."""
-    n_samples = F.coalesce(F.array_size("trace"), F.lit(0)).cast("long")
-    return traces.select("*", spread(record(n_samples=n_samples, **pedals.pedal_measures(F.col("trace")))))
+    return traces.select("*", _pedal_columns())
 
 
 def with_corner_features(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Add the three corner features to laps with a ``trace`` and ``markers``."""
-    return traces.select("*", spread(corner_measures(F.col("trace"), F.col("markers"), rules)))
+    return traces.select("*", _corner_columns(rules))
 
 
 def lap_features(
@@ -82,3 +82,15 @@ def clean_air_profiles(
 
 def _never_close(traces: DataFrame) -> DataFrame:
     return traces.where(~F.array_contains("trace.close", True).eqNullSafe(True))
+
+
+# These expressions take a second to build, and a stream needs them for every batch.
+@cache
+def _pedal_columns() -> Column:
+    n_samples = F.coalesce(F.array_size("trace"), F.lit(0)).cast("long")
+    return spread(record(n_samples=n_samples, **pedals.pedal_measures(F.col("trace"))))
+
+
+@cache
+def _corner_columns(rules: CornerRules) -> Column:
+    return spread(corner_measures(F.col("trace"), F.col("markers"), rules))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapflow.functions.arrays import constant
+from lapflow.operators.joins import join_summary
 from lapflow.runtime import materialize
 
 ID_LANES = 1 << 16
@@ -21,25 +23,24 @@ def fresh_id(key: Sequence[str], above: int, lanes: int = ID_LANES) -> Column:
     return position * lanes + lane + (above + 1)
 
 
-def ranked(rows: DataFrame, order: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank``, from 0 in the given unique order within each group or the whole table, and ``group_size``.
+def ranked(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with ``rank``, from 0 in the given unique order, and their number.
 
-    A distributed sort cuts the rows into bands, one per partition, in which ids are consecutive. A row's rank is
-    its place in its band plus the sizes of the bands before it, so only one row per band is brought together.
+    A distributed sort cuts the rows into bands, one per partition, in which serial numbers are consecutive. Only
+    the size of each band has to be brought together to turn them into ranks.
     """
     serials = {"serial": F.monotonically_increasing_id(), "band": F.spark_partition_id()}
-    banded = materialize(rows.orderBy(*group, *order).withColumns(serials))
-    in_group = Window.partitionBy(*group).orderBy("band")
-    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bands = (
-        banded.groupBy(*group, "band")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .select(
-            *group,
-            "band",
-            (F.sum("size").over(in_group) - 1 - F.col("last_serial")).alias("shift"),
-            F.sum("size").over(whole_group).alias("group_size"),
-        )
-    )
-    rank = (F.col("serial") + F.col("shift")).alias("rank")
-    return banded.join(bands, [*group, "band"]).select(*rows.columns, rank, "group_size")
+    banded = materialize(rows.orderBy(*order).withColumns(serials))
+    bands = sorted(banded.groupBy("band").agg(F.min("serial"), F.count("*")).collect())
+    shifts, n_rows = [0] * (bands[-1].band + 1 if bands else 0), 0
+    for band, first_serial, size in bands:
+        shifts[band], n_rows = n_rows - first_serial, n_rows + size
+    rank = F.col("serial") + constant(shifts, "array<bigint>")[F.col("band")]
+    return banded.select(*rows.columns, rank.alias("rank")), n_rows
+
+
+def ranked_in_group(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """Add ``rank``, from 0 within each group, and ``group_size``. Unlike a window, this splits a large group."""
+    line, _ = ranked(rows, [group, *order])
+    groups = line.groupBy(group).agg(F.min("rank").alias("first_rank"), F.count("*").alias("group_size"))
+    return join_summary(line, groups, group).select(*rows.columns, F.expr("rank - first_rank AS rank"), "group_size")

@@ -22,7 +22,7 @@ from lapflow.operators.ranking import fresh_id
 from lapflow.operators.schedule import championship_races, loadable_races
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.exports import Exports
-from lapflow.sources.tables import Snapshot
+from lapflow.sources.tables import Change, Snapshot
 from lapflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -44,16 +44,15 @@ class RaceLoad:
     """The steps of loading some races, given as schedule rows. Nothing is visible before ``commit``."""
 
     def __init__(self, warehouse: Warehouse, exports: Exports, races: DataFrame, rules: LoadRules = LoadRules()):
-        self._exports = exports.of_races(races_in(races))
+        self._race_ids = races_in(races)
+        self._exports = exports.of_races(self._race_ids)
         self._races = races
         self._rules = rules
         self._change = warehouse.begin()
-        before = self._change.before
 
-        laps = green_laps(self._exports.laps, rules.caution_codes)
         # Feature rows can outlive their lap, and a new lap must not inherit one.
-        last_id = _largest(before, "lap_id", ["laps", "features"])
-        self._laps = materialize(laps.withColumn("lap_id", fresh_id(LAP_KEY, above=last_id)))
+        lap_id = fresh_id(LAP_KEY, above=_largest_id(self._change, "lap_id", ["laps", "features"]))
+        self._laps = materialize(green_laps(self._exports.laps, rules.caution_codes).withColumn("lap_id", lap_id))
 
     def write_races(self) -> None:
         self._change.append("races", _unknown_races(self._change.before, self._races))
@@ -61,12 +60,12 @@ class RaceLoad:
     def write_laps(self) -> None:
         """Register unknown drivers, and put the flagged green laps in place of the races' stored laps."""
         change, exports, rules = self._change, self._exports, self._rules
-        newcomers = change.append("drivers", _unknown_drivers(change.before, self._races, self._laps, exports.entries))
+        newcomers = change.append("drivers", _unknown_drivers(change, self._races, self._laps, exports.entries))
         drivers = change.before.read("drivers").unionByName(newcomers).select("driver", "driver_id")
         attacks = traffic.attacking_laps(self._laps, exports.telemetry, rules.max_gap)
         flagged = traffic.lap_context(self._laps, attacks, exports.entries, rules.leaders_defend)
         change.append("laps", flagged.join(drivers, "driver"))
-        replaced = keep_races(change.before.read("laps"), self._races)
+        replaced = keep_races(change.before.read("laps"), self._race_ids)
         change.withdraw("laps", replaced)
         change.withdraw("features", replaced)
 
@@ -143,7 +142,7 @@ def register_drivers(warehouse: Warehouse, exports: Exports) -> None:
     """Add every driver with a green lap in a championship race. Stored drivers stay as they are."""
     change = warehouse.begin()
     races = championship_races(exports.schedule)
-    unknown = materialize(_unknown_drivers(change.before, races, green_laps(exports.laps), exports.entries))
+    unknown = materialize(_unknown_drivers(change, races, green_laps(exports.laps), exports.entries))
     if not unknown.isEmpty():
         change.append("drivers", unknown)
         change.commit()
@@ -153,7 +152,7 @@ def _unknown_races(stored: Snapshot, races: DataFrame) -> DataFrame:
     return races.join(stored.read("races"), "race_id", "left_anti")
 
 
-def _unknown_drivers(stored: Snapshot, races: DataFrame, laps: DataFrame, entries: DataFrame) -> DataFrame:
+def _unknown_drivers(change: Change, races: DataFrame, laps: DataFrame, entries: DataFrame) -> DataFrame:
     """Drivers of ``laps`` in ``races`` who are not stored, with a new id and the details of their first race."""
     debuts = (
         laps.select(*CAR_KEY)
@@ -161,14 +160,21 @@ def _unknown_drivers(stored: Snapshot, races: DataFrame, laps: DataFrame, entrie
         .join(races, "race_id")
         .groupBy("driver")
         .agg(F.min(F.struct("season", "round_no", "race_id")).race_id.alias("race_id"))
-        .join(stored.read("drivers"), "driver", "left_anti")
+        .join(change.before.read("drivers"), "driver", "left_anti")
     )
     # Laps can point to a driver who is missing, and a new driver must not inherit them.
-    driver_id = fresh_id(["driver"], above=_largest(stored, "driver_id", ["drivers", "laps"]), lanes=DRIVER_ID_LANES)
+    driver_id = fresh_id(["driver"], above=_largest_id(change, "driver_id", ["drivers", "laps"]), lanes=DRIVER_ID_LANES)
     return with_entry(debuts, entries, DRIVER_DETAILS).withColumn("driver_id", driver_id)
 
 
-def _largest(stored: Snapshot, column: str, tables: list[str]) -> int:
-    """The largest id in any of the tables, withdrawn rows included, and at least 0."""
-    ids = [stored.ever_added(name).select(column) for name in tables if stored.was_written(name)]
-    return max(0, reduce(DataFrame.union, ids).agg(F.max(column)).first()[0] or 0) if ids else 0
+def _largest_id(change: Change, column: str, tables: list[str]) -> int:
+    """The largest id that any of the tables has ever held, and at least 0.
+
+    It is noted with the change, so that the next load can skip all files with smaller ids.
+    """
+    stored, largest = change.before, change.before.notes.get(column, 0)
+    if ids := [stored.ever_added(name).select(column) for name in tables if stored.was_written(name)]:
+        newer = reduce(DataFrame.union, ids).where(F.col(column) > largest)
+        largest = newer.agg(F.max(column)).first()[0] or largest
+    change.notes[column] = largest
+    return largest

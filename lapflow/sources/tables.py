@@ -123,6 +123,7 @@ class Change:
         self._tables = tables
         self._draft = tables.folder.draft(after=before.version)
         self._state = deepcopy(before.state)
+        self.notes = self._state["notes"]
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from the written files."""
@@ -146,7 +147,7 @@ class Change:
         self.append(name, rows)
 
     def commit(self, **notes: Any) -> None:
-        self._state["notes"].update(notes)
+        self.notes.update(notes)
         self._tables.folder.publish(self._draft, self._state)
 
     def _write(self, name: str, kind: str, rows: DataFrame, columns: Sequence[str]) -> str:

@@ -57,6 +57,11 @@ def test_a_chain_of_merges_is_followed_through_many_regions(spark):
     assert grown.formed_at.min() == 3
 
 
+def test_a_small_set_may_consist_mostly_of_copies():
+    points = np.repeat([[0.0], [5.0], [99.0]], [30_000, 10_000, 1], axis=0)
+    assert np.bincount(cluster_small_set(points, DensityRules()) + 1).tolist() == [1, 30_000, 10_000]
+
+
 def test_a_race_too_large_for_one_task_gets_the_same_clusters(spark):
     values = np.random.default_rng(2).normal(size=(361, 3)) * [1, 50, 0] + 0.1
     race_id = np.repeat([1, 2, 3], [240, 120, 1])

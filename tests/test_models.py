@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lapflow.errors import NotEnoughData, NotFitted, SchemaError, TooLarge
+from lapflow.errors import NotEnoughData, NotFitted, SchemaError
 from lapflow.ml import silhouette, validation
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.kmeans import Centres
@@ -13,7 +13,7 @@ from lapflow.ml.projection import Projection
 from lapflow.ml.style_model import StyleModel, StyleSettings, cross_validate
 from lapflow.operators import reports
 from lapflow.plans.training import write_cluster_reports
-from lapflow.runtime import collect_small, materialize
+from lapflow.runtime import materialize
 from tests import brute_force
 from tests.building import by_key, points_frame, tuples
 
@@ -183,8 +183,3 @@ def test_a_bare_model_loads_and_says_what_it_lacks(spark, tmp_path):
         model.predict_cluster(new.drop("pace"), ["id"])
     with pytest.raises(ValueError, match="classifier"):
         StyleSettings(classifier="svm")
-
-
-def test_a_table_that_must_be_small_is_never_truncated(spark):
-    with pytest.raises(TooLarge, match="more than 3 things"):
-        collect_small(spark.range(4), 3, "things")

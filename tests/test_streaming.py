@@ -63,3 +63,11 @@ def test_minutes_close_only_if_a_limit_on_lateness_is_set(spark, tmp_path, feed)
     feed(job, sample("A", 0, throttle=100), sample("A", 59.999, brake=True), sample("A", 10_000))
     windows = feed(job, sample("A", 30), sample("A", 10_001))
     assert tuples(windows, "n_samples", "full_throttle_pct", "braking_pct") == [(2, 0, 0), (2, 50, 50)]
+
+
+def test_compaction_between_batches_keeps_rows_and_batch_numbers(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("lapflow.streaming.job.MAX_FOLDERS", 1)
+    job = timing.PedalWindows(spark, str(tmp_path))
+    feed(job, sample("A", 0), sample("B", 0))
+    assert tuples(feed(job, sample("A", 1)), "driver", "n_samples") == [("A", 2), ("B", 1)]
+    assert (job.store.snapshot().n_folders, job.store.snapshot().notes) == (1, {"batch": 1})

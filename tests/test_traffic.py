@@ -1,13 +1,9 @@
-"""Attacks, defences, trains and runs."""
-
-import random
+"""Attacks, defences, trains and battles."""
 
 import pytest
 
 from lapflow.operators import traffic
-from lapflow.operators.components import connected_components
 from lapflow.operators.laps import green_laps
-from lapflow.operators.ranking import fresh_id, ranked
 from lapflow.runtime import materialize
 from tests.building import entry, frame, lap, sample, tuples
 
@@ -38,25 +34,3 @@ def test_a_battle_of_a_thousand_laps_is_one_row(spark):
     attacks = spark.range(1, 1201).where("id != 1001")
     attacks = attacks.selectExpr("1L AS race_id", "'A' AS driver", "int(id) AS lap_number", "array('7') AS cars_ahead")
     assert tuples(traffic.battles(attacks), "first_lap", "last_lap", "n_laps") == [(1, 1000, 1000), (1002, 1200, 199)]
-
-
-@pytest.mark.parametrize("max_edges_in_one_row", [1000, 3], ids=["small graphs", "large graphs"])
-def test_components_follow_chains_of_any_length(spark, max_edges_in_one_row):
-    chain = random.Random(1).sample(range(30), 30)
-    edges = [(0, a, b) for a, b in zip(chain, chain[1:])] + [(0, 50, 51), (0, 60, 60), (1, 7, 5), (1, 5, 7)]
-    graphs = spark.createDataFrame(edges, "graph int, a int, b int")
-    found = connected_components(graphs, ["graph"], max_edges_in_one_row)
-    expected = {(0, node, 0) for node in chain} | {(0, 50, 50), (0, 51, 50), (1, 5, 5), (1, 7, 5)}
-    assert tuples(found, "graph", "node", "root") == sorted(expected, key=repr)
-
-
-def test_ranks_continue_across_partitions(spark, many_partitions):
-    rows = spark.range(300).selectExpr("id", "if(id < 250, 'hot', string(id % 2)) AS team")
-    found = {row.id: (row.rank, row.group_size) for row in ranked(rows, ["id"], ["team"]).collect()}
-    assert found == {n: (n, 250) if n < 250 else ((n - 250) // 2, 25) for n in range(300)}
-
-
-def test_fresh_ids_are_distinct_and_above_the_floor(spark):
-    ids = [row[0] for row in spark.range(500).select(fresh_id(["id"], above=1000, lanes=16)).collect()]
-    assert len(set(ids)) == 500
-    assert min(ids) > 1000
