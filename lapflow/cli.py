@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lapflow.columns import ALL_FEATURES, CAR_KEY, STYLE_FEATURES
@@ -40,6 +41,8 @@ def land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load exported races into the warehouse: all of them, a season's, or those named."""
     exports = _exports(spark, options)
+    if options.landed:
+        exports = LandingZone(spark, options.landed).exports(exports.schedule, options.races)
     if options.races:
         exports = exports.of_races(options.races)
     races = championship_races(exports.schedule, options.only_season)
@@ -49,29 +52,32 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the features of stored laps whose telemetry is at hand."""
-    maintenance.refresh_features(Warehouse(spark, options.warehouse), _exports(spark, options))
+    refreshed = maintenance.refresh_features(_existing_warehouse(spark, options), _exports(spark, options))
+    log.info("%d laps refreshed", refreshed.count())
 
 
 def repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take out the laps that were loaded twice."""
-    return maintenance.repair_repeated_loads(Warehouse(spark, options.warehouse))
+    removed = maintenance.repair_repeated_loads(_existing_warehouse(spark, options))
+    log.info("%d laps removed", removed.count())
+    return removed
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the rows that point to a missing race, driver or lap."""
-    return orphan_rows(_stored(spark, options)).groupBy("rule").count()
+    return orphan_rows(_existing_warehouse(spark, options).stored()).groupBy("rule").count()
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the warehouse's tables so that they read fast again after many changes."""
-    Warehouse(spark, options.warehouse).compact()
+    _existing_warehouse(spark, options).compact()
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train and save a season's style model with its reports."""
     validate = options.diagnostics or options.classifier == "forest"
     settings = StyleSettings(options.features, classifier=options.classifier, validate=validate)
-    stored = _stored(spark, options)
+    stored = _existing_warehouse(spark, options).stored()
     model = training.train_style_model(stored, options.season, options.output, options.averages, settings)
     if options.diagnostics:
         training.write_diagnostics(model, options.output)
@@ -80,13 +86,13 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
 def score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score a season's race profiles with a saved style model, into a new Parquet table."""
     model = StyleModel.load(spark, options.model)
-    profiles = race_profiles(_stored(spark, options), model.projection.features, options.season)
+    profiles = race_profiles(_existing_warehouse(spark, options).stored(), model.projection.features, options.season)
     model.score(profiles, CAR_KEY).write.parquet(options.output)
 
 
 def run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run and save the per-lap study of a season."""
-    study.run_study(_stored(spark, options), options.season, options.output)
+    study.run_study(_existing_warehouse(spark, options).stored(), options.season, options.output)
 
 
 OPTIONS = {
@@ -94,6 +100,7 @@ OPTIONS = {
     "dump": {"required": True, "help": "folder with the stored_*.parquet tables"},
     "exports": {"required": True, "help": "folder with the timing feed's tables"},
     "csv": {"action": "store_true", "help": "the exports are CSV instead of Parquet"},
+    "landed": {"help": "take all but the schedule from this landing zone"},
     "output": {"required": True, "help": "folder to write to"},
     "model": {"required": True, "help": "the model subfolder of a training's output"},
     "season": {"type": int, "default": SEASON},
@@ -111,7 +118,7 @@ OPTIONS = {
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "setup": (set_up, ("dump", "warehouse")),
     "land": (land, ("exports", "csv", "output")),
-    "load": (load, ("exports", "csv", "warehouse", "only-season", "races", "reload")),
+    "load": (load, ("exports", "csv", "landed", "warehouse", "only-season", "races", "reload")),
     "refresh": (refresh, ("exports", "csv", "warehouse")),
     "repair": (repair, ("warehouse",)),
     "audit": (audit, ("warehouse",)),
@@ -137,7 +144,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("lapflow").setLevel(logging.INFO)
     try:
         summary = options.command(build_session(), options)
-    except (LapflowError, FileNotFoundError) as error:
+    except (LapflowError, FileNotFoundError, AnalysisException) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
     if summary is not None:
@@ -149,5 +156,9 @@ def _exports(spark: SparkSession, options: argparse.Namespace) -> Exports:
     return csv_exports(spark, options.exports) if options.csv else Exports.parquet(spark, options.exports)
 
 
-def _stored(spark: SparkSession, options: argparse.Namespace) -> Stored:
-    return Warehouse(spark, options.warehouse).stored()
+def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    """A mistyped location would otherwise read as an empty warehouse."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if warehouse.snapshot().version is None:
+        raise FileNotFoundError(f"there is no warehouse in {options.warehouse}")
+    return warehouse

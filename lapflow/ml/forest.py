@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, log2
+from math import ceil, isqrt, log2
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +17,8 @@ from lapflow.operators.reports import driver_counts
 
 MIN_DEPTH = 6
 MAX_ROWS_PER_TASK = 200_000
+# MLlib's own 256 MB for split statistics exhaust a default heap as soon as four tasks run at once.
+STATISTICS_MB_PER_TASK = 28
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,14 @@ class DriverForest:
             .sortWithinPartitions(*key)
             .select(array_to_vector(F.col("position")).alias("features"), label.alias("label", metadata=classes))
         )
-        depth = rules.max_depth or max(MIN_DEPTH, ceil(log2(2 * len(drivers))))
-        return cls(_Learner(numTrees=rules.n_trees, maxDepth=depth, seed=rules.seed).fit(examples), drivers)
+        learner = _Learner(
+            numTrees=rules.n_trees,
+            maxDepth=rules.max_depth or max(MIN_DEPTH, ceil(log2(2 * len(drivers)))),
+            featureSubsetStrategy=str(isqrt(len(points.select("position").first().position))),
+            maxMemoryInMB=STATISTICS_MB_PER_TASK,
+            seed=rules.seed,
+        )
+        return cls(learner.fit(examples), drivers)
 
     @classmethod
     def load(cls, path: str, drivers: list[str]) -> "DriverForest":

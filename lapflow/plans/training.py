@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 SEASON_MODEL = StyleSettings(classifier="forest", validate=True)
 PREVIEW_LINES = {"cluster_summary.csv": 10, "cluster_assignment.csv": 20}
+PREVIEW_COLUMNS = 24
 
 
 def training_rows(
@@ -50,7 +51,8 @@ def train_style_model(
         written = write_cluster_reports(model.training_rows, settings.features, f"{output}/reports")
         for name, n_lines in PREVIEW_LINES.items():
             report = written.table(name)
-            log.info("%s\n%s", name, report.orderBy(report.columns[0]).limit(n_lines).toPandas())
+            first_lines = report.orderBy(report.columns[0]).limit(n_lines).toPandas()
+            log.info("%s\n%s", written.path(name), first_lines.to_string(index=False, max_cols=PREVIEW_COLUMNS))
     return model
 
 

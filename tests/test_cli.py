@@ -14,7 +14,8 @@ def test_set_up_load_train_and_score(spark, data_root, tmp_path, caplog):
     caplog.set_level(logging.INFO, "lapflow")
 
     assert main(["setup", "--dump", tables, *warehouse]) == 0
-    assert main(["load", "--exports", tables, "--only-season", "2025", *warehouse]) == 0
+    assert main(["land", "--exports", tables, "--output", str(tmp_path / "landed")]) == 0
+    assert main(["load", "--exports", tables, "--landed", str(tmp_path / "landed"), *warehouse]) == 0
     assert not Warehouse(spark, warehouse[1]).read("loads").isEmpty()
 
     assert main(["train", "--classifier", "knn", "--output", str(tmp_path / "styles"), *warehouse]) == 0
@@ -26,7 +27,11 @@ def test_set_up_load_train_and_score(spark, data_root, tmp_path, caplog):
     assert "likely_driver" in spark.read.parquet(str(tmp_path / "scores")).first().asDict()
 
 
-def test_a_season_without_races_is_an_error_message(spark, tmp_path, caplog):
+def test_a_missing_warehouse_and_a_season_without_races_are_error_messages(spark, tmp_path, caplog):
+    assert main(["audit", "--warehouse", str(tmp_path)]) == 1
+    assert "there is no warehouse" in caplog.text
+
+    Warehouse(spark, str(tmp_path)).begin().commit()
     assert main(["train", "--warehouse", str(tmp_path), "--season", "1949", "--output", str(tmp_path)]) == 1
     assert "no races of season 1949" in caplog.text
 
