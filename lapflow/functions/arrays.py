@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -54,3 +54,8 @@ def array_mean(values: Column) -> Column:
 def constant(values: list, data_type: str) -> Column:
     """A constant array of any nesting, typed even if it is empty. It is handed over in one piece."""
     return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
+def constant_table(spark: SparkSession, rows: list[dict], columns: str) -> DataFrame:
+    """A few rows as a table that needs no Python worker. ``columns`` reads like ``"name: string, size: int"``."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{columns}>>")))

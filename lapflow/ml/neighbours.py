@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from lapflow.functions.arrays import constant, spread
+from lapflow.functions.arrays import constant
+from lapflow.ml.salting import CellTasks
 from lapflow.ml.spatial import MIXED, CellTree, Pairs, closest_pairs
 from lapflow.ml.tasks import PairTask, apply_to_both, as_schema, from_matrix, stacked, to_matrix
 from lapflow.runtime import materialize
@@ -26,12 +27,11 @@ from lapflow.sources.schemas import DOUBLE
 MAX_CELLS = 1 << 16
 MAX_SAMPLE = 1 << 20
 SAMPLE_PER_CELL = 256
-MIN_QUERIES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
 class TaskSizes:
-    """How much of a point set one task handles. Results do not depend on these numbers."""
+    """How much of a point set one task handles. Exact results do not depend on these numbers."""
 
     points_per_cell: int = 16_000
     max_rows: int = 100_000
@@ -131,7 +131,10 @@ class PointIndex:
         return self.over(materialize(measured.drop("neighbours")))
 
     def search(self, queries: DataFrame, search: Search, schema: StructType | str) -> DataFrame:
-        """The answers of all cells that may hold one of a query's nearest points."""
+        """The answers of all cells that may hold one of a query's nearest points.
+
+        The first pass answers every query in one cell. Only those whose radius leaves that cell need the second.
+        """
         schema, tree = as_schema(schema), self._tree_for(search)
         is_sharded = self.cell_sizes > self.sizes.max_rows
         visitors, loads = self._first_visits(queries, tree, search.unlike)
@@ -200,32 +203,14 @@ class PointIndex:
     ) -> DataFrame:
         """Run ``task`` on each cell's visitors, of whom there are ``loads``, and its points.
 
-        The visitors of a busy cell are salted into lanes and the points of an overfull one into shards. Each
-        lane meets each shard in a task of its own; unless ``whole_cell`` is set, a visitor sees just one shard.
+        Unless ``whole_cell`` is set, a visitor of an overfull cell sees just one shard of it.
         """
         cores = visitors.sparkSession.sparkContext.defaultParallelism
-        per_task = min(max(ceil(loads.sum() / cores), MIN_QUERIES_PER_TASK), self.sizes.max_rows)
-        lanes, shards = -(-loads // per_task), -(-self.cell_sizes // self.sizes.max_rows)
-        n_tasks = lanes * shards
-        cells = zip((np.cumsum(n_tasks) - n_tasks).tolist(), lanes.tolist(), shards.tolist())
-        layout = constant(
-            [dict(zip(("first", "lanes", "shards"), cell)) for cell in cells],
-            "array<struct<first: int, lanes: int, shards: int>>",
-        )
-
-        def in_tasks(rows: DataFrame, cell: str, tasks: str) -> DataFrame:
-            salt = F.xxhash64(*(name for name, kind in rows.dtypes if "map<" not in kind)).alias("salt")
-            placed = rows.select("*", salt, spread(layout[F.col(cell)])).where("lanes * shards > 0")
-            placed = placed.selectExpr("*", f"explode({tasks}) AS task").drop("salt", "first", "lanes", "shards")
-            return placed.repartitionById(max(1, int(n_tasks.sum())), "task")
-
-        # The task of a lane and a shard has the number first + lane * shards + shard.
-        one_task = "array(first + int(pmod(salt, lanes * shards)))"
-        one_lane = "transform(sequence(0, shards - 1), shard -> first + int(pmod(salt, lanes)) * shards + shard)"
-        one_shard = "transform(sequence(0, lanes - 1), lane -> first + lane * shards + int(pmod(salt, shards)))"
+        tasks = CellTasks(loads, self.cell_sizes, self.sizes.max_rows, cores)
+        send = tasks.to_every_shard if whole_cell else tasks.to_one_shard
         return apply_to_both(
-            in_tasks(visitors, "visit", one_lane if whole_cell else one_task),
-            in_tasks(self.points, "cell", one_shard),
+            send(visitors, "visit"),
+            tasks.to_every_lane(self.points, "cell"),
             ["task"],
             lambda queries, points: task(queries, points) if len(points) else None,
             schema,

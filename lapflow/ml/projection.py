@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapflow.defaults import STYLE_VARIANCE
 from lapflow.errors import NotEnoughData
-from lapflow.functions.arrays import constant
+from lapflow.functions.arrays import constant_table
 from lapflow.sources.schemas import require_columns
 
 ROWS_FOR_ORIGIN = 25
@@ -37,12 +37,13 @@ class Projection:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], components: Components = STYLE_VARIANCE) -> "Projection":
-        """Fit to rows that have all the features.
+        """Fit to the rows that have all the features.
 
         ``components`` is a number of components, a share of the variance to exceed, or ``None`` for all.
         """
         require_columns(rows.columns, features, "the training table")
-        first_rows = rows.select(*features).take(ROWS_FOR_ORIGIN)
+        rows = rows.select(*features).dropna()
+        first_rows = rows.take(ROWS_FOR_ORIGIN)
         if not first_rows:
             raise NotEnoughData("there are no feature rows to fit a model to")
         # Moments about a typical value lose no precision, and are exactly 0 for a constant feature.
@@ -92,8 +93,7 @@ class Projection:
             for name, loading in zip(self.features, component)
             if any(self.variance_shares)
         ]
-        table = constant(cells, "array<struct<component:int, feature:string, loading:double, variance_share:double>>")
-        rows = spark.range(1, numPartitions=1).select(F.inline(table))
+        rows = constant_table(spark, cells, "component: int, feature: string, loading: double, variance_share: double")
         return rows.withColumn("kept", F.col("component") <= self.n_kept)
 
     def _standardised(self, rows: DataFrame) -> list[str]:

@@ -40,7 +40,9 @@ def cluster_each_race(
     def fit_in_task(race: pa.Table) -> pa.Table:
         race = race.sort_by("lap_id")
         values = np.column_stack([race[name] for name in features])
-        centred = values - values.mean(axis=0)
+        # The mean of many equal values is not exactly that value, but the mean of their offsets is exactly 0.
+        offsets = values - values[0]
+        centred = offsets - offsets.mean(axis=0)
         fitted = Projection.from_moments(features, values.mean(axis=0), centred.T @ centred / len(values), components)
         positions = ((centred / fitted.deviations)[:, None] * fitted.loadings[: fitted.n_kept]).sum(axis=2)
         return race.append_column("cluster", [cluster_small_set(positions, rules)]).select(LABELLED)

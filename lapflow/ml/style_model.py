@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lapflow.columns import NOISE, STYLE_FEATURES
 from lapflow.defaults import STYLE_VARIANCE, VOTERS
 from lapflow.errors import NotFitted
+from lapflow.functions.arrays import constant_table
 from lapflow.ml import validation
 from lapflow.ml.classifiers import per_candidate, with_choice, with_votes
 from lapflow.ml.density import FITTED_COLUMNS, DensityRules, density_clusters, with_predicted_cluster
@@ -19,6 +20,7 @@ from lapflow.ml.projection import Components, Projection
 from lapflow.operators.reports import driver_counts
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.bundles import Bundle, save_bundle
+from lapflow.sources.schemas import require_columns
 
 CLASSIFIERS = ("knn", "forest", None)
 KIND = "style model"
@@ -64,8 +66,10 @@ class StyleModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], settings: StyleSettings = StyleSettings()) -> "StyleModel":
-        """Fit to rows with a unique ``key``, all the features and, for a classifier, a ``driver``."""
-        rows = materialize(rows)
+        """Fit to the rows that have all the features. They need a unique ``key`` and, to classify, a ``driver``."""
+        labels = ["driver"] if settings.classifier else []
+        require_columns(rows.columns, [*key, *settings.features, *labels], "the training table")
+        rows = materialize(rows.dropna(subset=list(settings.features)))
         projection = Projection.fit(rows, settings.features, settings.components)
         points = projection.place(rows)
         labelled, drivers, forest, out_of_fold = run_together(
@@ -157,12 +161,14 @@ class StyleModel:
         rows = []
         for name, *loadings in zip(self.projection.features, *self.projection.loadings[: len(shares)]):
             sizes = [abs(loading) for loading in loadings]
-            rows.append((name, sizes, shares, sum(size * share for size, share in zip(sizes, shares))))
-        rows.sort(key=lambda row: (-row[-1], row[0]))
-        return self.anchors.sparkSession.createDataFrame(
-            [(*row, rank) for rank, row in enumerate(rows, start=1)],
-            "feature string, abs_loadings array<double>, component_importances array<double>, "
-            "importance double, importance_rank int",
+            importance = sum(size * share for size, share in zip(sizes, shares))
+            rows.append({"feature": name, "abs_loadings": sizes, "importance": importance})
+        rows.sort(key=lambda row: (-row["importance"], row["feature"]))
+        return constant_table(
+            self.anchors.sparkSession,
+            [row | {"component_importances": shares, "importance_rank": rank} for rank, row in enumerate(rows, 1)],
+            "feature: string, abs_loadings: array<double>, component_importances: array<double>, "
+            "importance: double, importance_rank: int",
         )
 
     @property

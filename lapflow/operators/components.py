@@ -26,7 +26,7 @@ def connected_components(
     if large.isEmpty():
         return _fold_small_graphs(edges, key)
     small_roots = _fold_small_graphs(edges.join(large, key, "left_anti"), key)
-    return small_roots.unionByName(_contract_to_stars(edges.join(large, key, "left_semi"), key))
+    return small_roots.unionByName(_shrink_to_stars(edges.join(large, key, "left_semi"), key))
 
 
 def _fold_small_graphs(edges: DataFrame, key: list[str]) -> DataFrame:
@@ -44,7 +44,7 @@ def _fold_small_graphs(edges: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def _contract_to_stars(edges: DataFrame, key: list[str]) -> DataFrame:
+def _shrink_to_stars(edges: DataFrame, key: list[str]) -> DataFrame:
     """Alternate large-star and small-star steps until every component is a star around its smallest node.
 
     See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Edges always have ``a > b``.

@@ -24,7 +24,7 @@ def telemetry_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per race, the spread of following distances, against which to judge the attack threshold."""
+    """Per race, the spread of following distances, against which to check the attack threshold."""
     return audits.gap_quantiles(Exports.parquet(spark, folder).telemetry)
 
 

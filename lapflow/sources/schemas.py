@@ -21,10 +21,6 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
-def array_of(element: T.DataType) -> T.ArrayType:
-    return T.ArrayType(element)
-
-
 EXPORT_SCHEMAS = {
     "race_schedule": schema_of(
         race_id=BIGINT,

@@ -63,7 +63,7 @@ class Warehouse(TableSet):
     def set_up(self, dump: Stored, tables: Iterable[str] = tuple(WAREHOUSE_SCHEMAS)) -> "Warehouse":
         """Bring in tables of an earlier warehouse, whole and unchanged. Each is brought in only once.
 
-        A broken key fails the import. References are not checked: the audit reports broken ones.
+        A broken key fails the import. Foreign keys are not checked: the audit reports broken ones.
         """
         change = self.begin()
         imported = change.before.notes.get("imported", [])

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from lapflow.columns import ALL_FEATURES, CAR_KEY, LAP_KEY, SAMPLE_KEY, SECTOR_TIMES
 from lapflow.functions.arrays import count_where, sorted_set
@@ -25,7 +26,7 @@ from lapflow.operators.samples import clean_channels, lap_traces, merged_trace
 from lapflow.plans.ingest import LoadRules, load_races
 from lapflow.runtime import materialize
 from lapflow.sources.exports import Exports
-from lapflow.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, array_of, schema_of
+from lapflow.sources.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from lapflow.sources.tables import Change, Table
 from lapflow.sources.warehouse import Warehouse
 from lapflow.streaming.job import RESULT, StreamJob, for_each_batch
@@ -106,7 +107,7 @@ class CloseSpells(StreamJob):
 
 
 class _OnGreenLaps(StreamJob):
-    """A job on a telemetry stream that takes laps, entry lists and markers from ``exports``."""
+    """A job on a telemetry stream that takes laps, entry lists and markers from static ``exports``."""
 
     def __init__(self, spark: SparkSession, folder: str, exports: Exports, rules: LoadRules = LoadRules()):
         super().__init__(spark, folder)
@@ -117,7 +118,7 @@ class _OnGreenLaps(StreamJob):
 class LapContext(_OnGreenLaps):
     """Keeps one row per attacking green lap: its ``cars_ahead``, and whether it is ``defending`` as well."""
 
-    tables = {RESULT: Table(schema_of(**LAP, cars_ahead=array_of(STRING), defending=INT), LAP_KEY)}
+    tables = {RESULT: Table(schema_of(**LAP, cars_ahead=ArrayType(STRING), defending=INT), LAP_KEY)}
 
     def transform(self, telemetry: DataFrame) -> DataFrame:
         return traffic.close_samples(telemetry, self._rules.max_gap)
@@ -143,7 +144,7 @@ class LapFeatures(_OnGreenLaps):
 
     tables = {
         RESULT: Table(schema_of(**LAP, n_samples=BIGINT, **dict.fromkeys(ALL_FEATURES, DOUBLE)), LAP_KEY),
-        "trace_pieces": Table(schema_of(**LAP, trace=array_of(SAMPLE)), LAP_KEY),
+        "trace_pieces": Table(schema_of(**LAP, trace=ArrayType(SAMPLE)), LAP_KEY),
     }
 
     def transform(self, telemetry: DataFrame) -> DataFrame:

@@ -73,6 +73,16 @@ def test_a_race_too_large_for_one_task_gets_the_same_clusters(spark):
     assert found.cluster.tolist() == [*np.concatenate(expected), -1]
 
 
+def test_a_constant_feature_does_not_change_the_clusters_of_a_long_race(spark):
+    """The second component explains 6% of the variance. Any variance in the constant would get it dropped."""
+    values = np.random.default_rng(3).multivariate_normal([0, 0], [[1, 0.88], [0.88, 1]], 20_000)
+    laps = points_frame(spark, values).selectExpr(
+        "id AS lap_id", "1L AS race_id", "'AAA' AS driver", "position[0] AS a", "position[1] AS b", "0.1D AS c"
+    )
+    with_constant, without = (by_key(cluster_each_race(laps, names), "lap_id").cluster for names in ("abc", "ab"))
+    assert with_constant.equals(without)
+
+
 def test_rules_are_checked():
     with pytest.raises(ValueError, match="min_cluster_size"):
         DensityRules(min_cluster_size=1)

@@ -167,7 +167,7 @@ def test_without_clusters_a_plot_is_grouped_by_the_most_frequent_drivers(spark):
 
 
 def test_a_bare_model_loads_and_says_what_it_lacks(spark, tmp_path):
-    rows = spark.range(40).selectExpr("id", "id div 20 * 100 + id / 10 AS pace")
+    rows = spark.range(41).selectExpr("id", "if(id < 40, id div 20 * 100 + id / 10, NULL) AS pace")
     with pytest.raises(NotFitted, match="no style model"):
         StyleModel.load(spark, str(tmp_path))
     StyleModel.fit(rows, ["id"], StyleSettings(["pace"], classifier=None)).save(str(tmp_path), with_training_rows=False)
