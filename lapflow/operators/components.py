@@ -25,8 +25,8 @@ def connected_components(
     large = edges.groupBy(*key).count().where(F.col("count") > max_edges_in_one_row)
     if large.isEmpty():
         return _fold_small_graphs(edges, key)
-    small_roots = _fold_small_graphs(edges.join(large, key, "left_anti"), key)
-    return small_roots.unionByName(_shrink_to_stars(edges.join(large, key, "left_semi"), key))
+    small_roots = _fold_small_graphs(join_summary(edges, large, key, "left_anti"), key)
+    return small_roots.unionByName(_shrink_to_stars(join_summary(edges, large, key, "left_semi"), key))
 
 
 def _fold_small_graphs(edges: DataFrame, key: list[str]) -> DataFrame:

@@ -66,7 +66,7 @@ def cluster_reports(rows: DataFrame, features: Sequence[str]) -> dict[str, DataF
             return shares.select("driver", "cluster", value).orderBy("driver", "cluster")
         lines = shares.groupBy("driver").agg(F.sort_array(F.collect_list(F.struct("cluster", value))).alias("cells"))
         columns = (f"cells[{place}].{value} AS `{cluster}`" for place, cluster in enumerate(clusters))
-        return lines.selectExpr("driver", *columns).orderBy("driver")
+        return lines.orderBy("driver").selectExpr("driver", *columns)
 
     means = cluster_means(rows, features).select("cluster", *features).orderBy("cluster")
     return dict(zip(REPORTS, (means, by_driver("n_rows"), by_driver("pct"))))
@@ -76,7 +76,9 @@ def report_cells(name: str, report: DataFrame) -> DataFrame:
     """One of the ``cluster_reports`` as rows of ``report``, ``row_label``, ``column_label`` and ``value``."""
     heading, *columns = report.columns
     if report.columns[:2] != ["driver", "cluster"]:
-        report = report.unpivot(heading, columns, "column_label", "value")
+        # unpivot would compile a projection for each of what may be thousands of columns.
+        values = F.expr(f"array({', '.join(f'`{column}`' for column in columns)})")
+        report = report.select(heading, F.inline(F.arrays_zip(constant(columns, "array<string>"), values)))
     return report.toDF("row_label", "column_label", "value").select(
         F.lit(name).alias("report"),
         F.col("row_label").cast("string"),

@@ -12,6 +12,7 @@ from lapflow.defaults import ATTACK_GAP_M
 from lapflow.functions.arrays import sorted_set
 from lapflow.functions.rules import is_close, is_valid
 from lapflow.operators.components import connected_components
+from lapflow.operators.joins import join_summary
 from lapflow.operators.laps import with_entry
 from lapflow.operators.runs import merge_runs
 from lapflow.operators.samples import lap_traces
@@ -117,10 +118,10 @@ def trains(laps: DataFrame, attacks: DataFrame, entries: DataFrame) -> DataFrame
     # All holders and attackers of an attacked number are in one train. Tying each of them to the first holder
     # says so without listing every pair.
     anchors = holders.join(attackers, TARGET_KEY, "left_semi").groupBy(*TARGET_KEY).agg(F.min("driver").alias("b"))
-    links = holders.unionByName(attackers).join(anchors, TARGET_KEY).withColumnRenamed("driver", "a")
+    links = join_summary(holders.unionByName(attackers), anchors, TARGET_KEY).withColumnRenamed("driver", "a")
     members = connected_components(links, RACE_LAP).withColumnsRenamed({"node": "driver", "root": "train"})
     sizes = members.groupBy(*RACE_LAP, "train").agg(F.count("*").cast("int").alias("n_cars"))
-    return members.join(sizes, [*RACE_LAP, "train"]).select(*RACE_LAP, "driver", "train", "n_cars")
+    return join_summary(members, sizes, [*RACE_LAP, "train"]).select(*RACE_LAP, "driver", "train", "n_cars")
 
 
 def close_spells(

@@ -1,6 +1,9 @@
 """Components, k-means, silhouettes, the layout, validation and reports on small point sets."""
 
+from pathlib import Path
+
 import numpy as np
+import pandas as pd
 import pytest
 
 from lapflow.errors import NotEnoughData, NotFitted, SchemaError
@@ -160,6 +163,20 @@ def test_new_reports_replace_the_old_and_too_many_clusters_make_them_long(spark,
     assert tuples(reports.report_cells(name, long), "*") == tuples(reports.report_cells(name, wide), "*")
 
 
+def test_written_reports_are_in_order(spark, tmp_path, many_partitions):
+    rows = spark.range(600).selectExpr("string(id % 13) AS driver", "int(id % 12 - 1) AS cluster", "1D AS x")
+    written = write_cluster_reports(rows, ["x"], str(tmp_path))
+
+    def lines(name):
+        files = sorted(Path(written.path(f"{name}.csv")).glob("part-*"))
+        return pd.concat(pd.read_csv(file, dtype=str) for file in files)
+
+    clusters = [str(number) for number in range(-1, 11)]
+    assert lines("cluster_summary").cluster.tolist() == clusters
+    assert lines("cluster_assignment").columns.tolist() == ["driver", *clusters]
+    assert lines("cluster_assignment").driver.tolist() == sorted(map(str, range(13)))
+
+
 def test_without_clusters_a_plot_is_grouped_by_the_most_frequent_drivers(spark):
     rows = spark.createDataFrame([(driver, -1) for driver in "ABCDEFGHIJJ"], ["driver", "cluster"])
     groups = dict(tuples(reports.with_plot_group(rows), "driver", "plot_group"))
