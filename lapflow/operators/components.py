@@ -1,4 +1,4 @@
-"""Connected components of many separate graphs at once."""
+"""Connected components of one large graph, or of many separate graphs at once."""
 
 from collections.abc import Sequence
 
@@ -20,8 +20,7 @@ def connected_components(
     row; larger ones by distributed passes. Nodes without an edge to another node are left out.
     """
     key = list(graph_key)
-    edges = edges.where(F.col("a") != F.col("b"))
-    edges = materialize(edges.select(*key, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
+    edges = materialize(_pointing_down(edges, key))
     large = edges.groupBy(*key).count().where(F.col("count") > max_edges_in_one_row)
     if large.isEmpty():
         return _fold_small_graphs(edges, key)
@@ -29,6 +28,16 @@ def connected_components(
     return small_roots.unionByName(_shrink_to_stars(join_summary(edges, large, key, "left_semi"), key))
 
 
+def graph_components(edges: DataFrame) -> DataFrame:
+    """``connected_components`` for a single graph, by distributed passes at every size."""
+    return _shrink_to_stars(spool(_pointing_down(edges, []).distinct()), [])
+
+
+def _pointing_down(edges: DataFrame, key: list[str]) -> DataFrame:
+    edges = edges.where(F.col("a") != F.col("b"))
+    return edges.select(*key, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
 def _fold_small_graphs(edges: DataFrame, key: list[str]) -> DataFrame:
     def add_edge(groups: Column, edge: Column) -> Column:
         touched = F.flatten(F.filter(groups, lambda group: F.arrays_overlap(group, edge)))

@@ -18,7 +18,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how:
     on the key's hash as well changes no result but gives the join a partitioning of its own.
     """
     key = [key] if isinstance(key, str) else key
-    digest = F.hash(*(F.col(name).cast(rows.schema[name].dataType) for name in key))
+    digest = F.hash(*(F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in key))
     joined = rows.withColumn("key_hash", digest).join(summary.withColumn("key_hash", digest), [*key, "key_hash"], how)
     return joined.drop("key_hash")
 

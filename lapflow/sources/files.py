@@ -14,6 +14,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same in every process."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def count(self, folder: str) -> int:
         """How many entries a folder has; 0 if it does not exist."""
         return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0

@@ -24,6 +24,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample tables at several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", returncode=4)
     return os.environ["TEST_DATA_DIR"]
 
 
