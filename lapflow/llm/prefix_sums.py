@@ -1,0 +1,28 @@
+"""Running totals over tables and groups of any size."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lapflow.operators.joins import join_summary
+from lapflow.runtime import spool
+
+
+def with_total_before(rows: DataFrame, amount: str, order: Sequence[str], group: str) -> DataFrame:
+    """Add ``before``, the sum of ``amount`` over the rows of the same ``group`` that come earlier in ``order``.
+
+    A range sort cuts the table into bands, so a large group spreads over many tasks. Each band is summed on its
+    own, and only one total per band and group is brought together. ``group`` must not be null.
+    """
+    banded = spool(rows.repartitionByRange(group, *order).withColumn("band", F.spark_partition_id()))
+
+    def earlier(partition: Sequence[str], by: Sequence[str]):
+        window = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(window) - F.col(amount)
+
+    totals = banded.groupBy(group, "band").agg(F.sum(amount).alias(amount))
+    starts = totals.select(group, "band", earlier([group], ["band"]).alias("band_start"))
+    within = banded.withColumn("within_band", earlier([group, "band"], order))
+    before = F.col("band_start") + F.col("within_band")
+    return join_summary(within, starts, [group, "band"]).select(*rows.columns, before.alias("before"))
