@@ -15,7 +15,7 @@ import lapflow
 # Tasks receive the functions they call together with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(lapflow)
 
-SPACE = ord(" ")
+SPACE, NEWLINE = b" \n"
 
 
 def runs_of_weight(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -29,6 +29,8 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "te
     for batch in batches:
         for start, stop in runs_of_weight(pc.binary_length(batch[column]).to_numpy(), max_bytes):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and an idle one would keep all the memory that Arrow ever took.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -68,11 +70,15 @@ def hashes_of(values: pa.Array) -> np.ndarray:
 
 
 def pack_integers(values: np.ndarray) -> bytes:
-    """Unsigned 32-bit integers, compressed. Bytes of equal weight are stored together, so small values pack best."""
-    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Unsigned 32-bit integers, compressed. If two bytes do not hold them, bytes of equal weight go together."""
+    if values.max(initial=0) < 1 << 16:
+        return b"\2" + zstandard.compress(values.astype("<u2").tobytes(), 1)
+    return b"\4" + zstandard.compress(np.asarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpack_integers(packed: bytes) -> np.ndarray:
     """The reverse of ``pack_integers``."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.stack(planes, axis=1).view("<u4").ravel()
+    data = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
+    if packed[0] == 2:
+        return data.view("<u2").astype("<u4")
+    return np.stack(data.reshape(4, -1), axis=1).view("<u4").ravel()

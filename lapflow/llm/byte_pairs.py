@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lapflow.llm.batches import SPACE, distinct_chunks, ids_by_text, offsets_of, runs_of_weight, utf8_bytes
+from lapflow.llm.batches import NEWLINE, SPACE, distinct_chunks, ids_by_text, offsets_of, runs_of_weight, utf8_bytes
 
 CHUNKS_AT_ONCE = 1 << 18
 BYTES_PER_CALL = 2048
@@ -18,8 +18,8 @@ BYTES_PER_CALL = 2048
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A plain byte-level tokenizer never joins a space to the word before it. For such a tokenizer, texts are cut at
-    those spaces and each distinct word of a batch is encoded once. Any other one encodes the texts whole.
+    A plain byte-level tokenizer never joins white space to the word before it. For such a tokenizer, texts are cut
+    after words and each distinct word of a batch is encoded once. Any other one encodes the texts whole.
     """
 
     def __init__(self, definition: str):
@@ -43,7 +43,7 @@ class BatchEncoder:
             yield from (np.array(self._ids(text.as_py()), np.int32) for text in texts)
             return
         data, offsets = utf8_bytes(texts)
-        cut_before = data == SPACE
+        cut_before = _is_gap(data)
         cut_before[:2] = False
         cut_before[2:] &= ~self._may_be_blank[data[:-2], data[1:-1]]
         chunks, slots, sizes = distinct_chunks(data, offsets, cut_before)
@@ -59,7 +59,7 @@ class BatchEncoder:
         """Neighbouring chunks share a call wherever a text could be cut between them; byte counts part their ids."""
         data, offsets = utf8_bytes(chunks)
         lengths, starts = pc.binary_length(chunks).to_numpy(), offsets[:-1]
-        joinable = (data[starts] == SPACE) & ~self._may_be_blank[data[np.maximum(starts - 2, 0)], data[starts - 1]]
+        joinable = _is_gap(data[starts]) & ~self._may_be_blank[data[np.maximum(starts - 2, 0)], data[starts - 1]]
         joinable[[start for start, _ in runs_of_weight(lengths, BYTES_PER_CALL)]] = False
         calls = (part.tobytes().decode() for part in np.split(data, starts[~joinable][1:]))
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.int32)
@@ -69,6 +69,10 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
 
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == SPACE) | (data == NEWLINE)
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
