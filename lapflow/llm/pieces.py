@@ -2,6 +2,7 @@
 
 A chunk is a run of white-space markers with the word after it. If no piece of a model reaches from one chunk into
 the next, a text's ids are those of its chunks, and each distinct chunk of the corpus needs segmenting only once.
+Where a model spells line breaks as bytes, these start a chunk too.
 
 1. Blocks of texts are reduced to their distinct chunks and a layout, which tells the chunk at each position.
 2. The distinct chunks are shuffled to the shard of the table that owns them, and segmented there.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lapflow.llm.batches import (
+    NEWLINE,
     SPACE,
     bounded,
     distinct_chunks,
@@ -83,9 +85,13 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _pieces(processor: SentencePieceProcessor) -> list[str]:
+    return processor.id_to_piece(list(range(processor.get_piece_size())))
+
+
 def _checked_frame(processor: SentencePieceProcessor, add_bos: bool, add_eos: bool) -> tuple[list[int], list[int]]:
     """The ids before and after every text, for a model that can be applied chunk by chunk."""
-    pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
+    pieces = _pieces(processor)
     if MARKER not in pieces or any(MARKER in piece.lstrip(MARKER) for piece in pieces):
         raise ValueError("the model's pieces can cross white-space markers")
     before, after = [processor.bos_id()] * add_bos, [processor.eos_id()] * add_eos
@@ -103,9 +109,11 @@ def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shard
     binary, longs = pa.binary(), pa.list_(pa.int64())
     columns = {"block": pa.int64(), "shard": pa.int32(), "chunks": binary}
     columns |= {"doc_ids": longs, "sizes": binary, "slots": binary, "homes": binary}
+    pieces = _pieces(SentencePieceProcessor(model_proto=model))
+    openers = [SPACE, NEWLINE] if "<0x0A>" in pieces and "\n" not in "".join(pieces) else [SPACE]
 
     def rows_of(batch: pa.RecordBatch, processor: SentencePieceProcessor) -> Iterator[dict]:
-        chunks, slots, sizes = _marked_chunks(batch["text"], processor)
+        chunks, slots, sizes = _marked_chunks(batch["text"], processor, openers)
         homes = hashes_of(chunks) % np.uint64(n_shards)
         packed = {"sizes": pack_integers(sizes), "slots": pack_integers(slots), "homes": pack_integers(homes)}
         yield {"doc_ids": batch["doc_id"].to_pylist(), **packed}
@@ -124,7 +132,9 @@ def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shard
     return texts.mapInArrow(split, f"block bigint, shard int, chunks binary, {layout}")
 
 
-def _marked_chunks(texts: pa.Array, processor: SentencePieceProcessor) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _marked_chunks(
+    texts: pa.Array, processor: SentencePieceProcessor, openers: list[int]
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """``distinct_chunks`` of the normalised texts, with spaces as markers and the commonest chunks first."""
     data, lengths = bytearray(), []
     for text in texts:
@@ -132,7 +142,9 @@ def _marked_chunks(texts: pa.Array, processor: SentencePieceProcessor) -> tuple[
         data += marked
         lengths.append(len(marked))
     data = np.frombuffer(data, np.uint8)
-    cut_before = data == SPACE
+    cut_before = np.zeros(len(data), bool)
+    for opener in openers:
+        cut_before |= data == opener
     cut_before[1:] &= data[:-1] != SPACE
     chunks, slots, sizes = distinct_chunks(data, offsets_of(lengths), cut_before)
     by_frequency = np.argsort(-np.bincount(slots), kind="stable")
