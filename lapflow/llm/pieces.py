@@ -13,7 +13,7 @@ a word once, and all it asks of one shard travels as one compressed row.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
 from pathlib import Path
 
@@ -47,6 +47,7 @@ NO_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 SEPARATOR = b"\xff"
 BLOCK_BYTES = 40 << 20
 CHUNKS_AT_ONCE = 1 << 18
+REQUEST_COMPRESSION = 9
 
 
 def encode_pieces(
@@ -68,8 +69,10 @@ def encode_pieces(
     requests = blocks.where(F.col("shard").isNotNull()).select("block", "shard", "chunks")
     layouts = blocks.where(F.col("shard").isNull()).drop("shard", "chunks")
     replies = _segmented(requests.repartitionById(n_shards, "shard"), model)
-    tables = replies.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "ids")))["ids"].alias("replies"))
-    return _assembled(layouts.join(tables.hint("merge"), "block", "left"), before, after)
+    # Blocks are few and large, so hashing them would pile several on one task. They are dealt out in turn instead.
+    turn = F.pmod(F.shiftright("block", 32) + F.col("block") % (1 << 32), F.lit(2 * n_shards)).cast("int")
+    joined = layouts.unionByName(replies, allowMissingColumns=True).repartitionById(2 * n_shards, turn)
+    return _assembled(joined.sortWithinPartitions("block", F.asc_nulls_first("shard")), before, after)
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -104,7 +107,7 @@ def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shard
     """Per block, a row of ``chunks`` for each ``shard`` it needs, and one row without a shard: its layout.
 
     The layout has the ``doc_ids``, their ``sizes`` in chunks, the ``slots`` that number the chunk at each position,
-    and the shard that is home to each slot.
+    and the shard that is home to each chunk. Chunks that the block uses once all have slot 0 and follow in order.
     """
     binary, longs = pa.binary(), pa.list_(pa.int64())
     columns = {"block": pa.int64(), "shard": pa.int32(), "chunks": binary}
@@ -120,7 +123,8 @@ def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shard
         by_shard = chunks.take(np.argsort(homes, kind="stable"))
         shards, counts = np.unique(homes, return_counts=True)
         for shard, (start, stop) in zip(shards.tolist(), pairwise(offsets_of(counts))):
-            yield {"shard": shard, "chunks": zstandard.compress(SEPARATOR.join(by_shard[start:stop].to_numpy(False)))}
+            request = SEPARATOR.join(by_shard[start:stop].to_numpy(False))
+            yield {"shard": shard, "chunks": zstandard.compress(request, REQUEST_COMPRESSION)}
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model)
@@ -135,7 +139,7 @@ def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shard
 def _marked_chunks(
     texts: pa.Array, processor: SentencePieceProcessor, openers: list[int]
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """``distinct_chunks`` of the normalised texts, with spaces as markers and the commonest chunks first."""
+    """The distinct chunks of the normalised texts, commonest first and with spaces as markers; slots; sizes."""
     data, lengths = bytearray(), []
     for text in texts:
         marked = processor.normalize(text.as_py()).replace(MARKER, " ").encode()
@@ -147,8 +151,9 @@ def _marked_chunks(
         cut_before |= data == opener
     cut_before[1:] &= data[:-1] != SPACE
     chunks, slots, sizes = distinct_chunks(data, offsets_of(lengths), cut_before)
-    by_frequency = np.argsort(-np.bincount(slots), kind="stable")
-    return chunks.take(by_frequency), np.argsort(by_frequency).astype(np.uint32)[slots], sizes
+    uses = np.bincount(slots)
+    by_frequency = np.argsort(-uses, kind="stable")
+    return chunks.take(by_frequency), np.where(uses > 1, np.argsort(by_frequency) + 1, 0).astype("<u4")[slots], sizes
 
 
 def _segmented(requests: DataFrame, model: bytes) -> DataFrame:
@@ -174,9 +179,14 @@ def _segmented(requests: DataFrame, model: bytes) -> DataFrame:
 
 
 def _assembled(blocks: DataFrame, before: list[int], after: list[int]) -> DataFrame:
-    def texts_of(block: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+    """Each text's ids, from rows in which a block's layout is followed by its replies in the order of the shards."""
+
+    def texts_of(block: pa.StructScalar, *replies: pa.StructScalar) -> Iterator[pa.RecordBatch]:
         sizes, slots, homes = (unpack_integers(block[name].as_py()) for name in ("sizes", "slots", "homes"))
-        flagged = np.concatenate([np.empty(0, "<u4"), *map(unpack_integers, block["replies"].as_py() or [])])
+        used_once = np.flatnonzero(slots == 0)
+        slots -= 1
+        slots[used_once] = np.arange(len(homes) - len(used_once), len(homes))
+        flagged = np.concatenate([np.empty(0, "<u4"), *(unpack_integers(reply["ids"].as_py()) for reply in replies)])
         ends = np.flatnonzero(flagged & 1) + 1
         by_shard = pa.ListArray.from_arrays(np.append(0, ends), (flagged >> 1).astype(np.int32))
         by_slot = by_shard.take(np.argsort(np.argsort(homes, kind="stable")))
@@ -191,8 +201,8 @@ def _assembled(blocks: DataFrame, before: list[int], after: list[int]) -> DataFr
             yield pa.record_batch({"doc_id": block["doc_ids"].values[start:stop], "ids": ids})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_struct_array():
-                yield from texts_of(block)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, block in groupby(rows, lambda row: row["block"]):
+            yield from texts_of(*block)
 
     return blocks.mapInArrow(assemble, "doc_id bigint, ids array<int>")
