@@ -1,13 +1,33 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapflow.runtime import spool
+
 MAX_LISTED_RACES = 2000
+RACE_RANGES = 64
+LABELS_PER_ROW = 10_000
+
+
+@dataclass(frozen=True)
+class ManyRaces:
+    """Races too many to list: their ``table``, and a few ``ranges`` of ids that hold them and that scans can use."""
+
+    table: DataFrame
+    ranges: list[tuple[int, int]]
+
+    def covers(self, column: str = "race_id", shift: int = 0) -> Column:
+        """Whether a race id, or one without its last ``shift`` bits, lies in one of the ranges."""
+        tests = (f"({column} >= {low >> shift}L AND {column} <= {high >> shift}L)" for low, high in self.ranges)
+        return F.expr(" OR ".join(dict.fromkeys(tests)))
+
 
-Races = DataFrame | Iterable[int]
+Races = DataFrame | ManyRaces | Iterable[int]
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
@@ -29,16 +49,39 @@ def with_presence(rows: DataFrame, flag: str, other: DataFrame, key: str = "race
     return rows.join(present, key, "left").fillna(False, [flag])
 
 
+def with_every(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row once for every distinct value in the one column of ``labels``, for results that are full grids.
+
+    The labels are packed into rows of bounded size, so there may be any number of them.
+    """
+    (name,), labels = labels.columns, spool(labels.distinct())
+    n_packs = max(1, ceil(labels.count() / LABELS_PER_ROW))
+    packs = labels.groupBy(F.pmod(F.hash(name), F.lit(n_packs)).alias("pack")).agg(F.collect_list(name).alias("labels"))
+    asking = rows.withColumn("pack", F.explode(F.sequence(F.lit(0), F.lit(n_packs - 1))))
+    return join_summary(asking, spool(packs), "pack").select(*rows.columns, F.explode("labels").alias(name))
+
+
 def keep_races(rows: DataFrame, races: Races) -> DataFrame:
-    """Rows of some races, given as a table with ``race_id`` or as ids, which are pushed down to the scan."""
+    """Rows of some races, given as a table with ``race_id``, or as ids or ranges, which reach the scan."""
+    if isinstance(races, ManyRaces):
+        rows, races = rows.where(races.covers()), races.table
     if isinstance(races, DataFrame):
         return join_summary(rows, races.select("race_id"), "race_id", "left_semi").select(*rows.columns)
     ids = ", ".join(f"{int(race_id)}L" for race_id in races)
     return rows.where(f"race_id IN ({ids})" if ids else "false")
 
 
-def races_in(rows: DataFrame) -> DataFrame | list[int]:
-    """The races of ``rows`` for ``keep_races``: as ids if they are few, so that scans can skip all others."""
+def skip_other_races(rows: DataFrame, races: Races) -> DataFrame:
+    """``keep_races`` for rows that a later join filters exactly: ranges cost no shuffle, but let other races pass."""
+    return rows.where(races.covers()) if isinstance(races, ManyRaces) else keep_races(rows, races)
+
+
+def races_in(rows: DataFrame) -> ManyRaces | list[int]:
+    """The races of ``rows`` in a form that lets scans skip the others, however many there are."""
     races = rows.select("race_id").dropna().distinct()
     listed = races.take(MAX_LISTED_RACES + 1)
-    return [row.race_id for row in listed] if len(listed) <= MAX_LISTED_RACES else races
+    if len(listed) <= MAX_LISTED_RACES:
+        return [row.race_id for row in listed]
+    banded = spool(races.repartitionByRange(RACE_RANGES, "race_id").withColumn("band", F.spark_partition_id()))
+    ranges = banded.groupBy("band").agg(F.min("race_id"), F.max("race_id")).collect()
+    return ManyRaces(banded.select("race_id"), sorted((low, high) for _, low, high in ranges))

@@ -16,7 +16,7 @@ from lapflow.defaults import ATTACK_GAP_M, CAUTION_CODES
 from lapflow.functions.corners import CornerRules
 from lapflow.operators import traffic
 from lapflow.operators.features import lap_features
-from lapflow.operators.joins import Races, keep_races, races_in
+from lapflow.operators.joins import Races, join_summary, keep_races, races_in
 from lapflow.operators.laps import green_laps, with_entry
 from lapflow.operators.ranking import fresh_id
 from lapflow.operators.schedule import championship_races, loadable_races
@@ -28,6 +28,7 @@ from lapflow.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 DRIVER_ID_LANES = 16
+LOGGED_RACES = 100
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class RaceLoad:
         drivers = change.before.read("drivers").unionByName(newcomers).select("driver", "driver_id")
         attacks = traffic.attacking_laps(self._laps, exports.telemetry, rules.max_gap)
         flagged = traffic.lap_context(self._laps, attacks, exports.entries, rules.leaders_defend)
-        change.append("laps", flagged.join(drivers, "driver"))
+        change.append("laps", join_summary(flagged, drivers, "driver"))
         replaced = keep_races(change.before.read("laps"), self._race_ids)
         change.withdraw("laps", replaced)
         change.withdraw("features", replaced)
@@ -102,7 +103,8 @@ def load_races(
         run_together(warehouse.spark, load.write_features, load.write_laps, load.write_races)
         load.commit(with_features=True)
     if log.isEnabledFor(logging.INFO):
-        for race in pending.toLocalIterator():
+        log.info("loaded %d races", pending.count())
+        for race in pending.orderBy("race_id").take(LOGGED_RACES):
             log.info("loaded race %d: %s, season %d", race.race_id, race.circuit, race.season)
     return pending
 

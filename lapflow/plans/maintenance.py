@@ -11,7 +11,7 @@ from lapflow.columns import ALL_FEATURES, LAP_KEY
 from lapflow.functions.corners import CornerRules
 from lapflow.operators.audits import repeated_laps
 from lapflow.operators.features import lap_features
-from lapflow.operators.joins import keep_races, races_in
+from lapflow.operators.joins import races_in
 from lapflow.operators.laps import green_laps
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.exports import Exports
@@ -24,7 +24,7 @@ def recomputed_features(stored: Stored, exports: Exports, rules: CornerRules = C
     """Feature rows for the stored laps that are green laps of the exports. A lap loaded twice gets two."""
     lap_ids = stored.laps.join(stored.drivers, "driver_id").select("lap_id", *LAP_KEY)
     laps = materialize(green_laps(exports.laps).join(lap_ids, LAP_KEY, "left_semi"))
-    telemetry = keep_races(exports.telemetry, races_in(laps))
+    telemetry = exports.of_races(races_in(laps)).telemetry
     features = lap_features(laps, telemetry, exports.markers, rules)
     return materialize(lap_ids.join(features, LAP_KEY).select("lap_id", *ALL_FEATURES))
 

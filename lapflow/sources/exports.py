@@ -6,14 +6,14 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lapflow.operators.joins import keep_races
-from lapflow.sources.files import Files
-from lapflow.sources.schemas import EXPORT_SCHEMAS, require_columns
+from lapflow.operators.joins import Races, keep_races, skip_other_races
+from lapflow.sources.footers import require_in_every_file
+from lapflow.sources.schemas import EXPORT_SCHEMAS
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a table with its declared schema. Absent optional columns read as null; absent others fail."""
-    require_columns(Files(spark, path).parquet_columns(path), schema.names, path)
+    """Scan a table with its declared schema. Absent optional columns read as null; no file may lack another."""
+    require_in_every_file(spark, path, schema.names)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -31,9 +31,9 @@ class Exports:
         """Exports kept as ``<folder>/<table>.parquet``, each a file or a folder of files."""
         return cls(lambda name: read_parquet(spark, f"{folder}/{name}.parquet", EXPORT_SCHEMAS[name]))
 
-    def of_races(self, races: DataFrame | list[int]) -> "Exports":
-        """The same exports narrowed to some races."""
-        return Exports(lambda name: keep_races(self.table(name), races))
+    def of_races(self, races: Races) -> "Exports":
+        """The same exports narrowed to some races. Samples count only through their laps, so theirs is no exact cut."""
+        return Exports(lambda name: (skip_other_races if name == "telemetry" else keep_races)(self.table(name), races))
 
     @property
     def schedule(self) -> DataFrame:

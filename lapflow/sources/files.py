@@ -1,8 +1,17 @@
 """The few file operations that DataFrames lack, on whichever file system Spark uses for a location."""
 
+import os
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a ``Files.qualified`` path, through which a Python task can open it."""
+    scheme, _, rest = uri.partition(":")
+    return FileSystem.from_uri({"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri))
+
+
 class Files:
     """Small files and folders on the file system of ``location``. Nothing is ever deleted or overwritten."""
 
@@ -18,9 +27,13 @@ class Files:
         """The path with its scheme and authority, so that it means the same in every process."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def count(self, folder: str) -> int:
-        """How many entries a folder has; 0 if it does not exist."""
-        return len(self._system.listStatus(self._path(folder))) if self.exists(folder) else 0
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The entries of a folder; none if it does not exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
@@ -30,23 +43,20 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise FileExistsError(f"could not move {source} to {target}")
 
-    def parquet_columns(self, path: str) -> list[str]:
-        """The columns of a Parquet table, from its first file and that file's partition folders.
+    def claim(self, source: str, target: str) -> None:
+        """Make a finished file appear at ``target``. Of two writers that try at once, one gets ``FileExistsError``.
 
-        Schema inference would list all files of the table and start a job to learn the same.
+        That holds wherever a rename never overwrites, as on HDFS. A local rename does, so a hard link is made.
         """
-        root = self._system.makeQualified(self._path(path))
-        if not self._system.exists(root):
-            raise FileNotFoundError(path)
-        listing, depth = self._system.listFiles(root, True), len(root.toString().split("/"))
-        while listing.hasNext():
-            file = listing.next()
-            names = file.getPath().toString().split("/")[depth:]
-            if not any(name.startswith(("_", ".")) for name in names):
-                footer = self._parquet.readFooter(self._system.getConf(), file).getFileMetaData().getSchema()
-                stored = [footer.getFieldName(index) for index in range(footer.getFieldCount())]
-                return stored + [name.split("=")[0] for name in names if "=" in name]
-        raise FileNotFoundError(f"{path} holds no data file")
+        if self._system.getScheme() == "file":
+            os.link(*(self.qualified(path).removeprefix("file:") for path in (source, target)))
+        else:
+            self.move(source, target)
+
+    def parquet_columns(self, path: str) -> list[str]:
+        """The columns of one Parquet file."""
+        footer = self._parquet.readFooter(self._system.getConf(), self._path(path)).getFileMetaData().getSchema()
+        return [footer.getFieldName(index) for index in range(footer.getFieldCount())]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

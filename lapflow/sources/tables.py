@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lapflow.operators.joins import keep_races
+from lapflow.operators.joins import ManyRaces, Races, keep_races
 from lapflow.runtime import run_together
 from lapflow.sources.schemas import BIGINT, INT
 from lapflow.sources.versions import Version, VersionedFolder
@@ -52,12 +52,13 @@ class TableSet:
         """Start a change. Nothing of it is visible before its ``commit``."""
         return Change(self, self.snapshot())
 
-    def compact(self) -> None:
-        """Rewrite every table as one folder without withdrawn rows, which speeds up reading."""
+    def compact(self, last_folders: int | None = None) -> None:
+        """Rewrite every table as one folder without withdrawn rows, which speeds up reading.
+
+        With ``last_folders``, a table that was only ever appended to has just that many of its folders merged.
+        """
         change = self.begin()
-        run_together(
-            self.spark, *(partial(change.replace, name, change.before.read(name)) for name in self.tables)
-        )
+        run_together(self.spark, *(partial(change.compact, name, last_folders) for name in self.tables))
         change.commit()
 
     def scan(self, name: str, folders: list[str]) -> DataFrame:
@@ -98,7 +99,7 @@ class Snapshot:
         """How many folders a read of the most fragmented table has to list."""
         return max(map(len, self.state["added"].values()), default=0)
 
-    def read(self, name: str, races: DataFrame | list[int] | None = None) -> DataFrame:
+    def read(self, name: str, races: Races | None = None) -> DataFrame:
         """A table's rows. If ``race_id`` is part of its key, the scan can be limited to some ``races``."""
         table = self._tables.tables[name]
 
@@ -106,6 +107,8 @@ class Snapshot:
             rows = self._tables.scan(name, self.state[kind].get(name, []))
             if table.partitioned and isinstance(races, list):
                 rows = rows.where(F.col(RACE_BLOCK).isin({race_id >> RACE_BLOCK_BITS for race_id in races}))
+            elif table.partitioned and isinstance(races, ManyRaces):
+                rows = rows.where(races.covers(RACE_BLOCK, RACE_BLOCK_BITS))
             return rows if races is None else keep_races(rows, races)
 
         rows = scan("added")
@@ -146,6 +149,15 @@ class Change:
         self._state["added"][name], self._state["withdrawn"][name] = [], []
         self.append(name, rows)
 
+    def compact(self, name: str, last_folders: int | None) -> None:
+        """One table's part of ``TableSet.compact``."""
+        if last_folders is None or self._state["withdrawn"].get(name):
+            self.replace(name, self.before.read(name))
+        else:
+            folders = self._state["added"].get(name, [])
+            self._state["added"][name] = folders[:-last_folders]
+            self.append(name, self._tables.scan(name, folders[-last_folders:]))
+
     def commit(self, **notes: Any) -> None:
         self.notes.update(notes)
         self._tables.folder.publish(self._draft, self._state)

@@ -9,6 +9,7 @@ Readers follow the highest number. The files of a job that died are never named
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -38,8 +39,8 @@ class VersionedFolder:
 
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
-        # Versions count from 1 without gaps, and only finished files are moved into this folder.
-        number = self._files.count(f"{self.root}/published")
+        names = self._files.names(f"{self.root}/published")
+        number = max((int(found[1]) for name in names if (found := re.fullmatch(r"([1-9]\d*)\.json", name))), default=0)
         if number == 0:
             return None
         record = json.loads(self._files.read_text(f"{self.root}/published/{number}.json"))
@@ -57,6 +58,6 @@ class VersionedFolder:
         self._files.write_text(pending, json.dumps({"name": draft.name, "details": details}, indent=1))
         self._files.make_folder(f"{self.root}/published")
         try:
-            self._files.move(pending, f"{self.root}/published/{draft.number}.json")
+            self._files.claim(pending, f"{self.root}/published/{draft.number}.json")
         except FileExistsError as error:
             raise WriteConflict(f"another writer published version {draft.number} of {self.root}") from error

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from lapflow.operators.joins import join_summary
+from lapflow.operators.features import lap_features
+from lapflow.operators.joins import join_summary, races_in
+from lapflow.operators.laps import green_laps
 from lapflow.queries import profiles, telemetry, traffic
 from lapflow.sources.exports import Exports
 
@@ -50,6 +52,14 @@ def test_the_gap_and_the_chosen_races_reach_the_scan(spark, folder, plan_of):
     assert "In(race_id, [1,2])" in plan_of(Exports.parquet(spark, folder).of_races([1, 2]).telemetry)
 
 
+def test_thousands_of_races_still_reach_the_scan_and_cost_no_shuffle_of_telemetry(spark, folder, plan_of):
+    exports = Exports.parquet(spark, folder).of_races(races_in(spark.range(0, 9000, 3).toDF("race_id")))
+    assert not re.search("Exchange|Join", plan_of(exports.telemetry))
+    (scan,) = telemetry_scans(plan_of(lap_features(green_laps(exports.laps), exports.telemetry, exports.markers)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(race_id,0\)", scan)
+    assert exports.laps.where("race_id % 3 > 0").isEmpty()
+
+
 def test_z_scores_do_not_gather_a_race_in_a_window(spark, folder, plan_of):
     assert "Window" not in plan_of(profiles.race_zscore(spark, folder))
 

@@ -1,7 +1,9 @@
 """What the warehouse and the landing zone promise when jobs are repeated, fail or collide."""
 
 import re
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -151,6 +153,33 @@ def test_parquet_may_lack_optional_columns_but_no_others(spark, exports, tmp_pat
         read_parquet(spark, str(tmp_path / "broken"), schema)
 
 
+@pytest.mark.parametrize("broken", ["a", "z"])
+def test_one_file_without_a_required_column_fails_the_load_and_publishes_nothing(spark, small_folder, tmp_path, broken):
+    feed = shutil.copytree(small_folder, tmp_path / "feed", ignore=shutil.ignore_patterns("telemetry.parquet"))
+    samples = pq.read_table(f"{small_folder}/telemetry.parquet")
+    (feed / "telemetry.parquet").mkdir()
+    pq.write_table(samples, feed / "telemetry.parquet" / "m.parquet")
+    pq.write_table(samples.drop_columns("brake"), feed / "telemetry.parquet" / f"{broken}.parquet")
+    target = Warehouse(spark, str(tmp_path / "warehouse"))
+    with pytest.raises(SchemaError, match=f"{broken}.parquet lacks required columns: brake"):
+        ingest.load_races(target, Exports.parquet(spark, str(feed)))
+    assert target.snapshot().version is None
+
+
+@pytest.mark.parametrize(("left_out", "stray"), [("1.json", []), ("none", ["_SUCCESS", "9.json.tmp"])])
+def test_the_newest_version_is_found_among_stray_files_and_gaps(spark, tmp_path, left_out, stray):
+    def register(folder, race_id):
+        ingest.register_races(Warehouse(spark, str(folder)), frame(spark, "race_schedule", [race(race_id)]))
+
+    register(tmp_path / "first", 1)
+    register(tmp_path / "first", 2)
+    copy = shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=shutil.ignore_patterns(left_out))
+    for name in stray:
+        (copy / "published" / name).touch()
+    register(copy, 3)
+    assert tuples(Warehouse(spark, str(copy)).read("races"), "race_id") == [(1,), (2,), (3,)]
+
+
 def test_csv_gives_back_every_value(spark, odd_folder, tmp_path):
     exports = Exports.parquet(spark, odd_folder)
     write_csv_exports(spark, exports, str(tmp_path), ("race_entries", "telemetry"))
