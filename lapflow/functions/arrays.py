@@ -22,11 +22,6 @@ def spread(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def indices_where(values: Column, test: Callable[[Column], Column]) -> Column:
-    """The positions of a non-empty array, from 0, that pass ``test``."""
-    return F.filter(F.sequence(F.lit(0), F.array_size(values) - 1), test)
-
-
 def last_up_to(indices: Column, limit: Column) -> Column:
     """The largest of ``indices`` that does not exceed ``limit``."""
     return F.array_max(F.filter(indices, lambda index: index <= limit))

@@ -4,7 +4,8 @@
 * The **entry** is the last sample up to the apex at which the car's change of direction jumps.
 * The **braking point** is where the run of falling speed that ends at the entry begins.
 
-All of it is read from a ``trace``, the array of a lap's samples in time order.
+All of it is read from the traces of a lap, which ``lapflow.functions.traces`` describes. An entry or a braking point
+that lies in an earlier trace is handed on in the columns ``entry_before`` and ``braking_before``.
 """
 
 from dataclasses import dataclass
@@ -13,9 +14,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapflow.defaults import MAX_BRAKING_M, TURN_IN_DEGREES
-from lapflow.functions.arrays import array_mean, bind, indices_where, last_up_to, record, sorted_set
+from lapflow.functions.arrays import array_mean, bind, last_up_to, record, sorted_set
 from lapflow.functions.geometry import distance, turn_angles
 from lapflow.functions.numeric import round2
+from lapflow.functions.traces import own, own_indices
 
 CORNER_CHANNELS = ("x_m", "y_m", "speed", "throttle")
 PAIRINGS = ("rank", "corner")
@@ -41,48 +43,78 @@ class CornerRules:
             raise ValueError(f"pairing must be one of {PAIRINGS}, not {self.pairing!r}")
 
 
-def nearest_samples(trace: Column, markers: Column) -> Column:
-    """Per marker: ``corner_no``, the ``apex`` sample and its ``distance_m``. Ties go to the earliest sample.
+def landmarks(degrees: float) -> Column:
+    """A struct of the trace's own samples that can be an entry, ``turn_ins``, or a braking point, ``not_slowing``.
 
-    A lap in which no sample has a position matches no marker.
+    An entry is one of a lap's first three samples or one where the angle jumps. A braking point is not known to be
+    slower than the sample before.
     """
+    trace = F.col("trace")
 
-    def nearest(marker: Column, distances: Column) -> Column:
-        shortest = F.array_min(distances)
-        apex = bind(
-            F.array_position(distances, shortest).cast("int") - 1,
-            lambda index: record(apex_idx=index, speed=trace[index].speed, throttle=trace[index].throttle),
-        )
-        return record(corner_no=marker.corner_no, distance_m=shortest, apex=apex)
+    def jumps(angles: Column) -> Column:
+        def can_be_entry(i: Column) -> Column:
+            return (i + F.col("offset") <= FIRST_ANGLE_IDX) | (angles[i] - F.get(angles, i - 1) > degrees)
+
+        return F.filter(own_indices(), can_be_entry)
+
+    not_slowing = F.filter(own_indices(), lambda i: ~(trace[i].speed < F.get(trace, i - 1).speed).eqNullSafe(True))
+    return record(turn_ins=bind(turn_angles(trace), jumps), not_slowing=not_slowing)
+
+
+def braking_up_to(index: Column) -> Column:
+    """The last braking point of the trace up to a sample: its ``idx`` in the lap and its ``sample``. May be null."""
 
-    distances = F.transform(markers, lambda marker: F.transform(trace, lambda sample: distance(sample, marker)))
-    return F.filter(F.zip_with(markers, distances, nearest), lambda match: match.distance_m.isNotNull())
+    def point(i: Column) -> Column:
+        return F.when(i.isNotNull(), record(idx=i + F.col("offset"), sample=F.col("trace")[i]))
 
+    return bind(last_up_to(F.col("not_slowing"), index), point)
 
-def corner_passes(trace: Column, markers: Column, rules: CornerRules = CornerRules()) -> Column:
-    """Per marker: ``corner_no``, the ``apex``, and the ``entry`` with its braking point."""
 
-    def entry_at(entry_idx: Column, braking_idx: Column) -> Column:
-        entry, braking = trace[entry_idx], trace[braking_idx]
+def entry_up_to(index: Column) -> Column:
+    """The last entry of the trace up to a sample, with its braking point. May be null."""
+
+    def entry(i: Column, braking: Column) -> Column:
+        entry_idx, sample = i + F.col("offset"), F.col("trace")[i]
         return record(
             entry_idx=entry_idx,
-            braking_idx=braking_idx,
-            distance_m=F.when(braking_idx == entry_idx, 0.0).otherwise(distance(entry, braking)),
-            braking_speed=braking.speed,
-            entry_speed=entry.speed,
+            braking_idx=braking.idx,
+            distance_m=F.when(braking.idx == entry_idx, 0.0).otherwise(distance(sample, braking.sample)),
+            braking_speed=braking.sample.speed,
+            entry_speed=sample.speed,
         )
 
-    def with_entry(match: Column, landmarks: Column) -> Column:
-        entry = bind(
-            last_up_to(landmarks.turn_ins, match.apex.apex_idx),
-            lambda index: bind(last_up_to(landmarks.not_slowing, index), lambda start: entry_at(index, start)),
-        )
-        return record(corner_no=match.corner_no, apex=match.apex, entry=entry)
+    def entry_at(i: Column) -> Column:
+        braking = F.coalesce(braking_up_to(i), "braking_before")
+        return F.when(i.isNotNull(), bind(braking, lambda point: entry(i, point)))
+
+    return bind(last_up_to(F.col("turn_ins"), index), entry_at)
+
+
+def candidate_passes(markers: Column) -> Column:
+    """Per marker, the trace's nearest own sample: ``distance_m``, ``apex``, ``corner_no`` and its ``entry``.
+
+    The least of a lap's candidates is its pass, so ties go to the earliest sample. Null if no sample has a position.
+    """
+    trace = F.col("trace")
+
+    def candidate(marker: Column, distances: Column) -> Column:
+        def at(i: Column) -> Column:
+            apex = record(apex_idx=i + F.col("offset"), speed=trace[i].speed, throttle=trace[i].throttle)
+            entry = F.coalesce(entry_up_to(i), "entry_before")
+            return record(distance_m=shortest, apex=apex, corner_no=marker.corner_no, entry=entry)
+
+        shortest = F.array_min(distances)
+        nearest = F.array_position(distances, shortest).cast("int") - 1 + F.col("first")
+        return F.when(shortest.isNotNull(), bind(nearest, at))
 
-    return bind(
-        record(turn_ins=_turn_ins(trace, rules.turn_in_degrees), not_slowing=_not_slowing(trace)),
-        lambda landmarks: F.transform(nearest_samples(trace, markers), lambda match: with_entry(match, landmarks)),
-    )
+    def candidates(samples: Column) -> Column:
+        def for_marker(marker: Column) -> Column:
+            distances = F.transform(samples, lambda sample: distance(sample, marker))
+            return bind(distances, lambda measured: candidate(marker, measured))
+
+        return F.transform(markers, for_marker)
+
+    return bind(own(trace), candidates)
 
 
 def paired_corners(passes: Column, pairing: str) -> Column:
@@ -94,7 +126,7 @@ def paired_corners(passes: Column, pairing: str) -> Column:
     return F.filter(pairs, lambda pair: pair.entry.isNotNull())
 
 
-def corner_measures(trace: Column, markers: Column, rules: CornerRules = CornerRules()) -> Column:
+def corner_measures(passes: Column, rules: CornerRules = CornerRules()) -> Column:
     """A struct of the three corner features of a lap. It is null unless the lap braked for some corner."""
 
     def means(pairs: Column) -> Column:
@@ -107,19 +139,4 @@ def corner_measures(trace: Column, markers: Column, rules: CornerRules = CornerR
         )
         return F.when(F.array_size(braking_m) > 0, features)
 
-    passes = corner_passes(trace, markers, rules)
-    return bind(bind(passes, lambda corners: paired_corners(corners, rules.pairing)), means)
-
-
-def _turn_ins(trace: Column, degrees: float) -> Column:
-    """The samples that can be an entry: the first three, and those where the angle jumps."""
-
-    def jumps(angles: Column) -> Column:
-        return indices_where(angles, lambda i: (i <= FIRST_ANGLE_IDX) | (angles[i] - F.get(angles, i - 1) > degrees))
-
-    return bind(turn_angles(trace), jumps)
-
-
-def _not_slowing(trace: Column) -> Column:
-    """The samples that can be a braking point: those not known to be slower than the one before."""
-    return indices_where(trace, lambda i: ~(trace[i].speed < F.get(trace, i - 1).speed).eqNullSafe(True))
+    return bind(paired_corners(passes, rules.pairing), means)

@@ -1,4 +1,4 @@
-"""Throttle and brake use along a ``trace``, the array of a lap's samples in time order.
+"""Throttle and brake use along a ``trace``, an array of samples in time order.
 
 Shares are counted in samples, not in seconds.
 """
@@ -8,8 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapflow.functions.arrays import array_mean, count_where
+from lapflow.functions.arrays import bind, count_where, record
 from lapflow.functions.numeric import percent
+from lapflow.functions.traces import own
 
 PEDAL_CHANNELS = ("throttle", "brake")
 
@@ -24,11 +25,8 @@ PEDAL_STATES: dict[str, Callable[[Column], Column]] = {
     "zero_throttle_pct": lambda sample: sample.throttle == ZERO_THROTTLE,
     "coasting_pct": lambda sample: (sample.throttle < COASTING_BELOW) & ~sample.brake,
 }
-
-
-def pedal_shares(trace: Column) -> dict[str, Column]:
-    """The percentage of all samples in each of the ``PEDAL_STATES``."""
-    return {name: percent(count_where(trace, test), F.array_size(trace)) for name, test in PEDAL_STATES.items()}
+# What a stretch of a lap adds to it. The states are counts here.
+PEDAL_TOTALS = ("n_samples", *PEDAL_STATES, "n_unknown", "n_changes", "change_sum", "brake_changes")
 
 
 def throttle_gradients(trace: Column) -> Column:
@@ -48,13 +46,30 @@ def brake_deltas(trace: Column) -> Column:
     )
 
 
-def pedal_measures(trace: Column) -> dict[str, Column]:
-    """The five pedal features of a lap; null if it has no trace."""
-    changes = F.transform(F.filter(throttle_gradients(trace), lambda gradient: gradient != 0), F.abs)
+def pedal_totals(trace: Column) -> Column:
+    """A struct of the ``PEDAL_TOTALS`` of a trace's own samples."""
+
+    def totals(samples: Column, changes: Column) -> Column:
+        return record(
+            n_samples=F.array_size(samples),
+            **{name: count_where(samples, test) for name, test in PEDAL_STATES.items()},
+            n_unknown=count_where(samples, lambda sample: sample.throttle.isNull()),
+            n_changes=F.array_size(changes),
+            change_sum=F.aggregate(changes, F.lit(0.0), lambda total, change: total + F.abs(change)),
+            brake_changes=count_where(own(brake_deltas(trace)), lambda delta: delta != 0),
+        )
+
+    gradients = F.filter(own(throttle_gradients(trace)), lambda gradient: gradient != 0)
+    return bind(own(trace), lambda samples: bind(gradients, lambda changes: totals(samples, changes)))
+
+
+def pedal_measures() -> dict[str, Column]:
+    """``n_samples`` and the five pedal features, from a lap's summed ``PEDAL_TOTALS``. Null features without any."""
     # A gap in the throttle channel hides changes, so the whole lap's oscillation is unknown.
-    unbroken = F.forall(trace, lambda sample: sample.throttle.isNotNull())
+    unbroken = F.col("n_unknown") == 0
     return {
-        **pedal_shares(trace),
-        "throttle_oscillation": F.when(unbroken, array_mean(changes)),
-        "brake_changes": count_where(brake_deltas(trace), lambda delta: delta != 0).cast("double"),
+        "n_samples": F.coalesce("n_samples", F.lit(0)),
+        **{name: percent(F.col(name), F.col("n_samples")) for name in PEDAL_STATES},
+        "throttle_oscillation": F.when(unbroken, F.try_divide("change_sum", "n_changes")),
+        "brake_changes": F.col("brake_changes").cast("double"),
     }

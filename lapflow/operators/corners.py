@@ -3,17 +3,18 @@
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapflow.columns import LAP_KEY
 from lapflow.defaults import MAX_BRAKING_M
 from lapflow.functions import corners
-from lapflow.functions.arrays import bind, record
+from lapflow.functions.arrays import bind, record, spread
 from lapflow.functions.corners import CORNER_CHANNELS, CornerRules
 from lapflow.functions.geometry import to_metres
+from lapflow.functions.traces import TRACE_COLUMNS, own
 from lapflow.operators.joins import join_summary
-from lapflow.operators.samples import per_sample, with_traces
+from lapflow.operators.samples import with_traces
 
 
 def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
         markers.select("race_id", "corner_no", to_metres("x").alias("x_m"), to_metres("y").alias("y_m"))
         .dropna()
         .groupBy("race_id")
-        .agg(F.collect_set(F.struct("corner_no", "x_m", "y_m")).alias("markers"))
+        .agg(F.sort_array(F.collect_set(F.struct("corner_no", "x_m", "y_m"))).alias("markers"))
     )
     return join_summary(laps, circuits, "race_id", "left")
 
@@ -30,41 +31,52 @@ def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
 def corner_traces(
     laps: DataFrame, telemetry: DataFrame, markers: DataFrame, channels: Sequence[str] = CORNER_CHANNELS
 ) -> DataFrame:
-    """Each of ``laps`` with ``markers`` and ``trace``, joined in this order so that samples never regroup by race."""
+    """Each of ``laps`` with ``markers`` and its traces, joined in this order so that samples never regroup by race."""
     return with_traces(with_markers(laps, markers), telemetry, channels)
 
 
+def lap_passes(traces: DataFrame, rules: CornerRules = CornerRules(), totals: Sequence[str] = ()) -> DataFrame:
+    """One row per lap: ``passes``, with an element for each marker it can be matched to, and its summed ``totals``."""
+    lap = traces.drop(*TRACE_COLUMNS, "markers", *totals).columns
+    per_marker = _candidates(traces, rules).groupBy(*lap, "marker")
+    per_marker = per_marker.agg(F.min("candidate").alias("nearest"), *(F.sum(name).alias(name) for name in totals))
+    # Every marker has seen each trace once, so all of them arrive at the same totals.
+    return per_marker.groupBy(*lap).agg(F.collect_list("nearest").alias("passes"), *(F.max(n).alias(n) for n in totals))
+
+
 def apexes(traces: DataFrame) -> DataFrame:
     """Per lap and marker, the nearest sample with its distance from the marker, its speed and its throttle."""
-    matches = traces.select(*LAP_KEY, F.inline(corners.nearest_samples(F.col("trace"), F.col("markers"))))
+    matches = corner_passes(traces)
     return matches.select(*LAP_KEY, "corner_no", "apex.apex_idx", "distance_m", "apex.speed", "apex.throttle")
 
 
 def corner_passes(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
-    """Per lap and marker: the structs ``apex`` and ``entry``, the latter with its braking point."""
-    return traces.select(*LAP_KEY, F.inline(_passes(rules)))
+    """Per lap and marker: ``distance_m`` and the structs ``apex`` and ``entry``, the latter with its braking point."""
+    return lap_passes(traces, rules).select(*LAP_KEY, F.inline("passes"))
 
 
 def flag_corners(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Per lap and sample: ``speed``, ``is_apex`` and ``is_entry``."""
-
-    def flagged(marked: Column) -> Column:
-        return F.transform(
-            "trace",
-            lambda sample, index: record(
-                speed=sample.speed,
-                is_apex=F.array_contains(marked.apexes, index).eqNullSafe(True),
-                is_entry=F.array_contains(marked.entries, index).eqNullSafe(True),
-            ),
-        )
-
-    marked = bind(_passes(rules), lambda passes: record(apexes=passes.apex.apex_idx, entries=passes.entry.entry_idx))
-    return per_sample(traces, bind(marked, flagged))
+    speeds = F.when(F.coalesce("marker", F.lit(0)) == 0, own(F.col("trace.speed"))).alias("speeds")
+    stretches = (
+        _candidates(traces, rules)
+        .select(*LAP_KEY, "marker", "candidate", speeds, (F.col("offset") + F.col("first")).alias("start"))
+        .withColumn("nearest", F.min("candidate").over(Window.partitionBy(*LAP_KEY, "marker")))
+        .withColumn("passes", F.collect_set("nearest").over(Window.partitionBy(*LAP_KEY)))
+        .selectExpr(*LAP_KEY, "start", "speeds", "passes.apex.apex_idx AS apexes", "passes.entry.entry_idx AS entries")
+    )
+    return stretches.select("*", F.posexplode("speeds").alias("place", "speed")).selectExpr(
+        *LAP_KEY,
+        "start + place AS sample_idx",
+        "speed",
+        "array_contains(apexes, start + place) AS is_apex",
+        "array_contains(entries, start + place) AS is_entry",
+    )
 
 
 def braking_points(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """One row per lap and distinct entry, with the braking point, the distance between the two and both speeds."""
-    return traces.select(*LAP_KEY, F.inline(F.array_distinct(_passes(rules).entry)))
+    return lap_passes(traces, rules).select(*LAP_KEY, F.inline(F.array_distinct("passes.entry")))
 
 
 def pairing_report(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
@@ -87,7 +99,7 @@ def pairing_report(traces: DataFrame, rules: CornerRules = CornerRules()) -> Dat
             ),
         )
 
-    return traces.select(*LAP_KEY, F.inline(bind(_passes(rules), describe)))
+    return lap_passes(traces, rules).select(*LAP_KEY, F.inline(describe(F.col("passes"))))
 
 
 def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_M) -> DataFrame:
@@ -102,6 +114,21 @@ def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_
     )
 
 
+def _candidates(traces: DataFrame, rules: CornerRules) -> DataFrame:
+    """Each trace once per ``marker``, numbered from 0, with its ``candidate`` pass; once if there is no marker."""
+    for step in _candidate_steps(rules):
+        traces = traces.select("*", step)
+    return traces
+
+
+# These expressions take a second to build, and a stream needs them for every batch.
 @cache
-def _passes(rules: CornerRules) -> Column:
-    return corners.corner_passes(F.col("trace"), F.col("markers"), rules)
+def _candidate_steps(rules: CornerRules) -> list[Column]:
+    earlier = Window.partitionBy(*LAP_KEY).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.size("trace")
+    return [
+        spread(corners.landmarks(rules.turn_in_degrees)),
+        F.last(corners.braking_up_to(end), ignorenulls=True).over(earlier).alias("braking_before"),
+        F.last(corners.entry_up_to(end), ignorenulls=True).over(earlier).alias("entry_before"),
+        F.posexplode_outer(corners.candidate_passes(F.col("markers"))).alias("marker", "candidate"),
+    ]

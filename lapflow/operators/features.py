@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from lapflow.columns import ALL_FEATURES, CAR_KEY, PEDAL_FEATURES, STYLE_FEATURES
 from lapflow.defaults import ATTACK_GAP_M
 from lapflow.functions import geometry, pedals
-from lapflow.functions.arrays import record, spread
+from lapflow.functions.arrays import count_where, spread
 from lapflow.functions.corners import CORNER_CHANNELS, CornerRules, corner_measures
-from lapflow.functions.pedals import PEDAL_CHANNELS
+from lapflow.functions.pedals import PEDAL_CHANNELS, PEDAL_TOTALS
 from lapflow.functions.rules import is_close
-from lapflow.operators.corners import corner_traces
+from lapflow.functions.traces import TRACE_COLUMNS, own
+from lapflow.operators.corners import corner_traces, lap_passes
 from lapflow.operators.samples import lap_traces, per_sample
 
 FEATURE_CHANNELS = (*CORNER_CHANNELS, "brake")
@@ -30,14 +31,25 @@ def turn_angles(traces: DataFrame) -> DataFrame:
     return per_sample(traces, F.arrays_zip(geometry.turn_angles(F.col("trace")).alias("angle")))
 
 
-def with_pedal_features(traces: DataFrame) -> DataFrame:
-    """Add ``n_samples`` and the five pedal features to laps with a ``trace``."""
-    return traces.select("*", _pedal_columns())
+def pedal_features(traces: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
+    """One row per lap: its own columns, ``n_samples``, the five pedal features and the sums of ``totals``."""
+    lap = traces.drop(*TRACE_COLUMNS, *totals).columns
+    sums = (F.sum(name).alias(name) for name in (*PEDAL_TOTALS, *totals))
+    summed, measures = traces.select("*", _pedal_totals()).groupBy(*lap).agg(*sums), pedals.pedal_measures()
+    return summed.withColumns(measures).select(*lap, *measures, *totals)
 
 
-def with_corner_features(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
-    """Add the three corner features to laps with a ``trace`` and ``markers``."""
-    return traces.select("*", _corner_columns(rules))
+def corner_features(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """One row per lap of traces with ``markers``: its own columns and the three corner features."""
+    return lap_passes(traces, rules).select("*", _corner_columns(rules)).drop("passes")
+
+
+def all_features(traces: DataFrame, rules: CornerRules = CornerRules(), totals: Sequence[str] = ()) -> DataFrame:
+    """``pedal_features`` and ``corner_features`` from one pass over the traces."""
+    lap = traces.drop(*TRACE_COLUMNS, "markers").columns
+    summed = lap_passes(traces.select("*", _pedal_totals()), rules, (*PEDAL_TOTALS, *totals))
+    described = summed.select("*", _corner_columns(rules)).withColumns(pedals.pedal_measures())
+    return described.select(*lap, "n_samples", *ALL_FEATURES)
 
 
 def lap_features(
@@ -47,9 +59,7 @@ def lap_features(
 
     The telemetry is scanned once, and the features take the place of the laps' time bounds.
     """
-    traces = corner_traces(laps, telemetry, markers, FEATURE_CHANNELS)
-    described = with_corner_features(with_pedal_features(traces), rules)
-    return described.select(*traces.drop("trace", "markers").columns, "n_samples", *ALL_FEATURES)
+    return all_features(corner_traces(laps, telemetry, markers, FEATURE_CHANNELS), rules)
 
 
 def car_means(rows: DataFrame, features: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
@@ -64,7 +74,7 @@ def car_means(rows: DataFrame, features: Sequence[str], also_by: Sequence[str] =
 def clean_air_pedal_profile(laps: DataFrame, telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFrame:
     """Per race and driver, the mean pedal features of the laps that never came close to a car ahead."""
     traces = lap_traces(laps, telemetry.withColumn("close", is_close(max_gap)), (*PEDAL_CHANNELS, "close"))
-    return car_means(with_pedal_features(_never_close(traces)), PEDAL_FEATURES)
+    return car_means(pedal_features(_with_close_count(traces), ["n_close"]).where("n_close = 0"), PEDAL_FEATURES)
 
 
 def clean_air_profiles(
@@ -76,21 +86,20 @@ def clean_air_profiles(
 ) -> DataFrame:
     """The style profiles that loading ``laps`` would give, straight from one scan of the telemetry."""
     flagged = telemetry.withColumn("close", is_close(max_gap))
-    traces = _never_close(corner_traces(laps, flagged, markers, (*FEATURE_CHANNELS, "close")))
-    return car_means(with_corner_features(with_pedal_features(traces)), features)
+    traces = _with_close_count(corner_traces(laps, flagged, markers, (*FEATURE_CHANNELS, "close")))
+    return car_means(all_features(traces, totals=["n_close"]).where("n_close = 0"), features)
 
 
-def _never_close(traces: DataFrame) -> DataFrame:
-    return traces.where(~F.array_contains("trace.close", True).eqNullSafe(True))
+def _with_close_count(traces: DataFrame) -> DataFrame:
+    return traces.withColumn("n_close", count_where(own(F.col("trace")), lambda sample: sample.close))
 
 
 # These expressions take a second to build, and a stream needs them for every batch.
 @cache
-def _pedal_columns() -> Column:
-    n_samples = F.coalesce(F.array_size("trace"), F.lit(0)).cast("long")
-    return spread(record(n_samples=n_samples, **pedals.pedal_measures(F.col("trace"))))
+def _pedal_totals() -> Column:
+    return spread(pedals.pedal_totals(F.col("trace")))
 
 
 @cache
 def _corner_columns(rules: CornerRules) -> Column:
-    return spread(corner_measures(F.col("trace"), F.col("markers"), rules))
+    return spread(corner_measures(F.col("passes"), rules))

@@ -5,19 +5,20 @@ task. Instead, samples are packed into one row per car and time slot of about a
 slot. A sample meets two or three laps however long the race is, and a long race spreads over the whole cluster.
 Packing gathers sets on the map side, so copies of a packet collapse before the shuffle however many there are.
 
-A lap's samples then become one row, its ``trace``, whose size is set by the duration of a lap and not by the amount
-of data. Every feature is an expression on that row.
+A lap stays in one row per slot, so no row grows even if a corrupt end time makes the lap last for days. Each row
+borrows the few neighbouring samples that differences need, and features are merged from the rows' partial results.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapflow.columns import CAR_KEY, LAP_BOUNDS, LAP_KEY, SAMPLE_KEY
-from lapflow.functions.arrays import bind
+from lapflow.functions.arrays import bind, record
 from lapflow.functions.geometry import to_metres
 from lapflow.functions.numeric import nan_to_null
+from lapflow.functions.traces import SAMPLES_AFTER, SAMPLES_BEFORE, own
 
 CHANNELS = ("x_m", "y_m", "speed", "throttle", "brake", "car_ahead", "gap_ahead")
 SLOT_KEY = [*CAR_KEY, "slot"]
@@ -28,7 +29,7 @@ SLOT_BITS = 26
 SLOTS = 1 << 14
 
 
-def time_slot(timestamp: str) -> Column:
+def time_slot(timestamp: Column | str) -> Column:
     """The number of a time's slot, before wrapping."""
     return F.shiftright(F.unix_micros(timestamp), SLOT_BITS)
 
@@ -71,29 +72,61 @@ def lap_slots(laps: DataFrame) -> DataFrame:
     return laps.where("lap_start < lap_end").select(*CAR_KEY, lap, F.explode(slots).alias("slot"))
 
 
-def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per lap with a sample: its key and ``trace``, the array of its distinct samples in time order.
+def lap_pieces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """One row per lap and ``slot`` with a sample: ``piece``, the array of its distinct samples in time order.
 
-    ``laps`` has one row per lap. A sample in two overlapping laps is in both traces.
+    ``laps`` has one row per lap. A sample in two overlapping laps is in a piece of each.
     """
-    piece = F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap")))
-    return (
-        packed_samples(telemetry, channels)
-        .join(lap_slots(laps), SLOT_KEY)
-        .groupBy(*CAR_KEY, "lap.lap_number")
-        .agg(F.sort_array(F.flatten(F.collect_list(piece))).alias("trace"))
-        .where("size(trace) > 0")
+
+    def by_true_slot(samples: Column) -> Column:
+        def piece(slot: Column) -> Column:
+            return record(slot=slot, piece=F.filter(samples, lambda sample: time_slot(sample.sample_ts) == slot))
+
+        return F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
+
+    during = F.sort_array(F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap"))))
+    joined = packed_samples(telemetry, channels).join(lap_slots(laps), SLOT_KEY)
+    return joined.select(*CAR_KEY, "lap.lap_number", F.inline(bind(during, by_true_slot)))
+
+
+def linked(pieces: DataFrame) -> DataFrame:
+    """Turn each piece into a ``trace`` that knows its place in the lap; see ``lapflow.functions.traces``."""
+    in_lap = Window.partitionBy(*LAP_KEY).orderBy("slot")
+
+    def last_few(samples: Column) -> Column:
+        return F.slice(samples, F.greatest(F.size(samples) - SAMPLES_BEFORE, F.lit(0)) + 1, SAMPLES_BEFORE)
+
+    piece, n_own = F.col("piece"), F.size("piece")
+    tails = (F.lag(last_few(piece), back).over(in_lap) for back in range(SAMPLES_BEFORE, 0, -1))
+    neighbours = {
+        "before": F.concat(*(F.coalesce(tail, F.array()) for tail in tails)),
+        "after": F.coalesce(F.lead(F.slice(piece, 1, SAMPLES_AFTER)).over(in_lap), F.array()),
+        "n_so_far": F.sum(n_own).over(in_lap.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
+    }
+    before = last_few(F.col("before"))
+    return pieces.withColumns(neighbours).select(
+        *LAP_KEY,
+        "slot",
+        F.concat(before, piece, "after").alias("trace"),
+        F.size(before).alias("first"),
+        n_own.alias("n_own"),
+        (F.col("n_so_far") - n_own - F.size(before)).alias("offset"),
     )
 
 
+def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """The ``linked`` pieces of all laps that have a sample."""
+    return linked(lap_pieces(laps, telemetry, channels))
+
+
 def with_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Each of ``laps`` with its ``trace`` in place of its time bounds; null for a lap without samples."""
+    """Each of ``laps`` with its traces in place of its time bounds; one null trace for a lap without samples."""
     # The traces are already partitioned by lap. A merge join leaves them there and never broadcasts them.
     return laps.drop(*LAP_BOUNDS).join(lap_traces(laps, telemetry, channels).hint("merge"), LAP_KEY, "left")
 
 
-def merged_trace(pieces: Column) -> Column:
-    """One trace from an array of partial traces of a lap, which may have samples in common."""
+def merged_piece(pieces: Column) -> Column:
+    """One piece from an array of parts of it, which may have samples in common."""
 
     def first_of_each_time(trace: Column) -> Column:
         return F.filter(trace, lambda sample, i: ~sample.sample_ts.eqNullSafe(F.get(trace, i - 1).sample_ts))
@@ -101,7 +134,8 @@ def merged_trace(pieces: Column) -> Column:
     return bind(F.sort_array(F.flatten(pieces)), first_of_each_time)
 
 
-def per_sample(traces: DataFrame, values: Column | str = "trace") -> DataFrame:
-    """One row per lap and sample: ``sample_idx``, from 0, and the fields of that element of ``values``."""
-    samples = traces.select(*LAP_KEY, F.posexplode(values).alias("sample_idx", "sample"))
-    return samples.select(*LAP_KEY, "sample_idx", "sample.*")
+def per_sample(traces: DataFrame, values: Column | None = None) -> DataFrame:
+    """One row per lap and sample: ``sample_idx``, from 0, and the fields of that element of ``values`` or the trace."""
+    values = own(F.col("trace") if values is None else values)
+    samples = traces.select(*LAP_KEY, "offset", "first", F.posexplode(values).alias("place", "sample"))
+    return samples.selectExpr(*LAP_KEY, "`offset` + `first` + place AS sample_idx", "sample.*")

@@ -15,7 +15,7 @@ from lapflow.operators.components import connected_components
 from lapflow.operators.joins import join_summary
 from lapflow.operators.laps import with_entry
 from lapflow.operators.runs import merge_runs
-from lapflow.operators.samples import lap_traces
+from lapflow.operators.samples import lap_pieces
 
 RACE_LAP = ["race_id", "lap_number"]
 TARGET_KEY = [*RACE_LAP, "car_number"]
@@ -31,11 +31,11 @@ def close_samples(telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFr
 
 def attacking_laps(laps: DataFrame, telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFrame:
     """Those of ``laps`` that attack: the sorted ``cars_ahead``, the number of close samples and the least gap."""
-    return lap_traces(laps, close_samples(telemetry, max_gap), ("car_ahead", "gap_ahead")).select(
-        *LAP_KEY,
-        sorted_set(F.col("trace.car_ahead")).alias("cars_ahead"),
-        F.size("trace").cast("long").alias("n_close"),
-        F.array_min("trace.gap_ahead").alias("min_gap"),
+    pieces = lap_pieces(laps, close_samples(telemetry, max_gap), ("car_ahead", "gap_ahead"))
+    return pieces.groupBy(*LAP_KEY).agg(
+        sorted_set(F.flatten(F.collect_set(sorted_set(F.col("piece.car_ahead"))))).alias("cars_ahead"),
+        F.sum(F.size("piece")).alias("n_close"),
+        F.min(F.array_min("piece.gap_ahead")).alias("min_gap"),
     )
 
 

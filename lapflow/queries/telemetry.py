@@ -37,7 +37,7 @@ def pedal_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's five pedal features: full and zero throttle, coasting, oscillation and brake changes."""
     exports = Exports.parquet(spark, folder)
     traces = with_traces(all_laps(exports.laps), exports.telemetry, PEDAL_CHANNELS)
-    return features.with_pedal_features(traces).drop("trace")
+    return features.pedal_features(traces)
 
 
 def clean_air_pedal_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def corner_pairing(spark: SparkSession, folder: str) -> DataFrame:
 
 def corner_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's three corner features: braking distance, speed lost to the apex and apex throttle."""
-    return features.with_corner_features(_corner_traces(spark, folder)).drop("trace", "markers")
+    return features.corner_features(_corner_traces(spark, folder))
 
 
 def corner_driver_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from math import ceil
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 RESULT = "result"
-# Every batch adds a folder to its tables. At this many they are compacted, so that batches do not slow down.
-MAX_FOLDERS = 500
+ROWS_PER_STATE_PARTITION = 20_000_000
+# Every batch adds a folder to its tables. After this many the new ones are merged, so that batches stay quick.
+MAX_FOLDERS = 100
 
 
 class StreamJob(ABC):
@@ -46,9 +48,14 @@ class StreamJob(ABC):
         write = change.upsert if self.output_mode == "update" else change.append
         write(RESULT, batch)
 
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start, or resume from the checkpoint. Without a ``trigger`` the job stops once it has caught up."""
-        return for_each_batch(self.transform(*streams), self.commit_batch, self.folder, self.output_mode, **trigger)
+    def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start, or resume from the checkpoint. Without a ``trigger`` the job stops once it has caught up.
+
+        ``state_partitions`` is fixed for good at the first start, so size it for all rows the job will ever see;
+        ``state_partitions_for`` does that. It defaults to the session's shuffle partitions.
+        """
+        rows = self.transform(*streams)
+        return for_each_batch(rows, self.commit_batch, self.folder, self.output_mode, state_partitions, **trigger)
 
     def commit_batch(self, batch: DataFrame, number: int) -> None:
         change = self.store.begin()
@@ -58,8 +65,8 @@ class StreamJob(ABC):
             return
         self.apply(batch, change)
         change.commit(batch=number)
-        if change.before.n_folders >= MAX_FOLDERS:
-            self.store.compact()
+        if (number + 1) % MAX_FOLDERS == 0:
+            self.store.compact(last_folders=MAX_FOLDERS)
 
     def result(self) -> DataFrame:
         """The table as of the last committed batch."""
@@ -71,25 +78,40 @@ def file_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
 
 
+def state_partitions_for(spark: SparkSession, expected_rows: int) -> int:
+    """Enough state partitions for a job that will see so many rows, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, ceil(expected_rows / ROWS_PER_STATE_PARTITION))
+
+
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, output_mode: str = "append", **trigger: Any
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    folder: str,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
+    **trigger: Any,
 ) -> StreamingQuery:
     """Start a query that hands over each batch and keeps its checkpoint under ``folder``."""
+    spark = rows.sparkSession
     writer = rows.writeStream.outputMode(output_mode).trigger(**(trigger or {"availableNow": True}))
-    # The number of state partitions is fixed at the first start and is not adapted later.
-    partitions = {"spark.sql.shuffle.partitions": str(rows.sparkSession.sparkContext.defaultParallelism)}
-    with _unless_set(rows.sparkSession, STATE_SETTINGS | partitions):
+    settings = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _settings(spark, settings):
         return writer.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in settings for a moment. A query copies the session's settings when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for a moment. A query copies the session's settings when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lapflow.runtime import run_together, scratch_path
 from lapflow.sources.files import Files
-from lapflow.streaming.job import file_stream
+from lapflow.streaming.job import file_stream, state_partitions_for
 
 DELIVERIES = 3
 
@@ -41,7 +41,8 @@ def replay(start: Callable[..., StreamingQuery], *tables: DataFrame, deliveries:
     Each table starts with another delivery, so related rows of two tables arrive in either order.
     """
     recordings = run_together(tables[0].sparkSession, *(partial(Recording, rows, deliveries) for rows in tables))
+    state_partitions = state_partitions_for(tables[0].sparkSession, sum(rows.count() for rows in tables))
     for step in range(deliveries):
         for offset, recording in enumerate(recordings):
             recording.deliver((step + offset) % deliveries)
-        start(*(recording.stream for recording in recordings)).awaitTermination()
+        start(*(recording.stream for recording in recordings), state_partitions=state_partitions).awaitTermination()

@@ -22,7 +22,7 @@ from lapflow.operators import features, traffic
 from lapflow.operators.corners import with_markers
 from lapflow.operators.joins import races_in
 from lapflow.operators.laps import green_laps
-from lapflow.operators.samples import clean_channels, lap_traces, merged_trace
+from lapflow.operators.samples import clean_channels, lap_pieces, linked, merged_piece
 from lapflow.plans.ingest import LoadRules, load_races
 from lapflow.runtime import materialize
 from lapflow.sources.exports import Exports
@@ -140,11 +140,14 @@ class LapContext(_OnGreenLaps):
 
 
 class LapFeatures(_OnGreenLaps):
-    """Keeps the eight features of every green lap. A lap is computed anew whenever more of its samples arrive."""
+    """Keeps the eight features of every green lap. A lap is computed anew whenever more of its samples arrive.
+
+    The samples seen so far are stored by block of races, and a batch reads and writes only the blocks of its own.
+    """
 
     tables = {
         RESULT: Table(schema_of(**LAP, n_samples=BIGINT, **dict.fromkeys(ALL_FEATURES, DOUBLE)), LAP_KEY),
-        "trace_pieces": Table(schema_of(**LAP, trace=ArrayType(SAMPLE)), LAP_KEY),
+        "trace_pieces": Table(schema_of(**LAP, slot=BIGINT, piece=ArrayType(SAMPLE)), LAP_KEY, partitioned=True),
     }
 
     def transform(self, telemetry: DataFrame) -> DataFrame:
@@ -154,15 +157,12 @@ class LapFeatures(_OnGreenLaps):
         races = races_in(batch)
         exports = self._exports.of_races(races)
         laps = green_laps(exports.laps, self._rules.caution_codes)
-        new = change.append("trace_pieces", lap_traces(laps, batch, features.FEATURE_CHANNELS))
+        new = change.append("trace_pieces", lap_pieces(laps, batch, features.FEATURE_CHANNELS))
         earlier = change.before.read("trace_pieces", races).join(new, LAP_KEY, "left_semi")
-        traces = (
-            earlier.unionByName(new)
-            .groupBy(*LAP_KEY)
-            .agg(merged_trace(F.collect_list("trace")).alias("trace"))
-            .join(with_markers(new.select(*LAP_KEY), exports.markers), LAP_KEY)
-        )
-        change.upsert(RESULT, features.with_corner_features(features.with_pedal_features(traces), self._rules.corners))
+        piece = merged_piece(F.collect_set("piece")).alias("piece")
+        traces = linked(earlier.unionByName(new).groupBy(*LAP_KEY, "slot").agg(piece))
+        traces = traces.join(with_markers(new.select(*LAP_KEY).distinct(), exports.markers), LAP_KEY)
+        change.upsert(RESULT, features.all_features(traces, self._rules.corners))
 
 
 def load_announced_races(

@@ -31,17 +31,18 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def tables(spark):
+@pytest.fixture(scope="module", params=[1, 40], ids=["in one time slot", "one or two samples to a slot"])
+def tables(spark, request):
     lap_rows, samples, markers = [], [], []
     for race_id, (name, (places, size, throttle, n_samples)) in enumerate(CASES.items()):
         unit = 10.0 * size
-        lap_rows.append(lap(name, race_id=race_id))
+        lap_rows.append(lap(name, end=1000, race_id=race_id))
         for corner_no, (x, y) in enumerate(places):
             markers.append({"race_id": race_id, "corner_no": corner_no, "x": x * unit, "y": y * unit})
         for i in range(n_samples):
             pedals = {"throttle": throttle[i], "brake": bool(BRAKE[i])}
-            samples.append(sample(name, i, race_id, x=X_M[i] * unit, y=Y_M[i] * unit, speed=SPEED[i], **pedals))
+            time = i * request.param
+            samples.append(sample(name, time, race_id, x=X_M[i] * unit, y=Y_M[i] * unit, speed=SPEED[i], **pedals))
     return (
         laps.green_laps(frame(spark, "race_laps", lap_rows * 2)),
         frame(spark, "telemetry", samples[::-1] + samples[::3]),
@@ -102,6 +103,27 @@ def test_apex_entry_and_braking_point(tables):
     assert tuples(passes, "apex.apex_idx", "entry.entry_idx", "entry.braking_idx") == [(6, 5, 1), (8, 5, 1)]
 
 
+def test_corner_flags_and_a_shared_entry_that_drops_an_apex(tables):
+    traces = corners.corner_traces(*tables).where("driver = 'shared entry'")
+    flags = tuples(corners.flag_corners(traces), "sample_idx", "speed", "is_apex", "is_entry")
+    assert flags == [(i, SPEED[i], i in (6, 8), i == 5) for i in range(10)]
+    pairs = tuples(corners.pairing_report(traces), "pair_no", "entry_idx", "apex_idx", "shifted", "n_dropped")
+    assert pairs == [(1, 5, 6, False, 1)]
+
+
+def test_a_shared_entry_shifts_the_later_pairs(spark, tables):
+    """The apexes at samples 3 and 4 share the entry at 2, so the entry at 5 gets the apex at 4 instead of its own."""
+    places = [(300, 0), (400, 0), (400, 200)]
+    markers = [{"race_id": 0, "corner_no": n, "x": x, "y": y} for n, (x, y) in enumerate(places)]
+    report = corners.pairing_report(corners.corner_traces(*tables[:2], frame(spark, "corner_markers", markers)))
+    assert tuples(report, "entry_idx", "apex_idx", "shifted", "n_dropped") == [(2, 3, False, 1), (5, 4, True, 1)]
+
+
+def test_the_field_of_a_race_spans_its_valid_laps(spark):
+    rows = [lap("A", 2), lap("A", 2), lap("A", 5, track_status="4"), lap("B", 2), lap("C", 9, deleted=True)]
+    assert tuples(laps.race_fields(frame(spark, "race_laps", rows)), "*") == [(1, 2, 2, 2, 5, 3, 2)]
+
+
 def test_the_gradient_is_one_sided_at_the_ends_of_a_lap(tables):
     deltas = features.pedal_deltas(lap_traces(*tables[:2])).where("driver = 'plain'").orderBy("sample_idx")
     assert [row.throttle_gradient for row in deltas.collect()] == [0, -50, -50, 0, 1.5, 20, 48.5, 30, 2, 4]
@@ -134,9 +156,9 @@ def test_a_sample_belongs_to_every_lap_whose_half_open_span_holds_it(spark):
     assert tuples(placed, "lap_number", "sample_idx", "speed") == expected
 
 
-def test_a_lap_that_lasts_all_day_is_described_whole(spark):
+def test_a_lap_that_never_ends_is_described_whole_in_small_rows(spark):
     """This would not finish if any feature took time quadratic in the length of a lap."""
-    n_samples = 86_400
+    n_samples = 1_200_000
     telemetry = spark.range(n_samples).selectExpr(
         "1L AS race_id",
         "'AAA' AS driver",
@@ -147,8 +169,9 @@ def test_a_lap_that_lasts_all_day_is_described_whole(spark):
         "double(id % 4 div 3 * 100) AS throttle",
         "id % 2 = 0 AS brake",
     )
-    one_lap = laps.all_laps(frame(spark, "race_laps", [lap("AAA", end=n_samples)]))
-    markers = frame(spark, "corner_markers", [{"race_id": 1, "corner_no": n, "x": n * 8e5, "y": 0} for n in range(10)])
+    one_lap = laps.all_laps(frame(spark, "race_laps", [lap("AAA", end=10**10)]))
+    markers = frame(spark, "corner_markers", [{"race_id": 1, "corner_no": n, "x": n * 5e7, "y": 0} for n in range(3)])
     described = features.lap_features(one_lap, telemetry, markers)
     found = tuples(described, "n_samples", "full_throttle_pct", "brake_changes", F.isnotnull("brake_distance"))
     assert found == [(n_samples, 25, n_samples - 1, True)]
+    assert lap_traces(one_lap, telemetry, ()).agg(F.max(F.size("trace"))).first()[0] <= 72

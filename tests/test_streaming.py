@@ -16,10 +16,10 @@ def feed(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
-    def run(job, *rows):
+    def run(job, *rows, **options):
         if rows:
             pq.write_table(arrow_table("telemetry", list(rows)), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.start(file_stream(spark, str(inbox), SCHEMAS["telemetry"])).awaitTermination()
+        job.start(file_stream(spark, str(inbox), SCHEMAS["telemetry"]), **options).awaitTermination()
         return job.result()
 
     return run
@@ -71,3 +71,23 @@ def test_compaction_between_batches_keeps_rows_and_batch_numbers(spark, tmp_path
     feed(job, sample("A", 0), sample("B", 0))
     assert tuples(feed(job, sample("A", 1)), "driver", "n_samples") == [("A", 2), ("B", 1)]
     assert (job.store.snapshot().n_folders, job.store.snapshot().notes) == (1, {"batch": 1})
+
+
+def test_the_number_of_state_partitions_is_a_parameter(spark, tmp_path, feed):
+    feed(timing.PedalWindows(spark, str(tmp_path)), sample("A", 0), state_partitions=3)
+    assert sorted(path.name for path in tmp_path.glob("checkpoint/state/0/[0-9]*")) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_samples_of_other_race_blocks(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("lapflow.streaming.job.MAX_FOLDERS", 1)
+    static = write_tables(tmp_path / "static", race_laps=[lap("A"), lap("A", race_id=5000)])
+    job = timing.LapFeatures(spark, str(tmp_path), Exports.parquet(spark, static))
+    feed(job, sample("A", 0))
+    # Corrupted on purpose: any job that opened these files would fail.
+    first_block = sorted(tmp_path.glob("tables/*/trace_pieces*/race_block=0/*.parquet"))
+    for file in first_block:
+        file.write_bytes(b"unreadable")
+    result = feed(job, sample("A", 0, 5000), sample("A", 1, 5000))
+    assert tuples(result, "race_id", "n_samples") == [(1, 1), (5000, 2)]
+    assert first_block and sorted(tmp_path.glob("tables/*/trace_pieces*/race_block=0/*.parquet")) == first_block
