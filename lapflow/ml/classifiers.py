@@ -4,12 +4,11 @@ A classifier adds ``chances``, a map from driver code to probability, from which
 candidates are read. The neighbour vote is here and the random forest in ``lapflow.ml.forest``.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.functions.arrays import bind, constant, count_where, record, spread
+from lapflow.functions.arrays import bind, count_where, record, spread
+from lapflow.operators.joins import with_every
 
 
 def with_votes(rows: DataFrame, n_voters: int) -> DataFrame:
@@ -27,12 +26,10 @@ def with_choice(rows: DataFrame) -> DataFrame:
     return rows.select("*", spread(choice))
 
 
-def per_candidate(rows: DataFrame, drivers: Sequence[str]) -> DataFrame:
+def per_candidate(rows: DataFrame, drivers: DataFrame) -> DataFrame:
     """One row per row and ``candidate`` among ``drivers``, with its ``probability`` and ``is_predicted``."""
     return (
-        with_choice(rows)
-        .drop("probability")
-        .withColumn("candidate", F.explode(constant(list(drivers), "array<string>")))
+        with_every(with_choice(rows).drop("probability"), drivers.toDF("candidate"))
         .withColumn("probability", F.coalesce(F.try_element_at("chances", "candidate"), F.lit(0.0)))
         .withColumn("is_predicted", F.col("candidate") == F.col("predicted_driver"))
         .drop("chances", "predicted_driver")

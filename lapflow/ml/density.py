@@ -88,7 +88,8 @@ def density_clusters(
         .join(clusters, F.expr("basin = leaf AND level < ends_at"), "left")
         .fillna(NOISE, ["cluster"])
     )
-    return rows.join(places.select("position", *FITTED_COLUMNS), "position").select(*rows.columns, *FITTED_COLUMNS)
+    fitted = join_summary(rows, places.select("position", *FITTED_COLUMNS), "position")
+    return fitted.select(*rows.columns, *FITTED_COLUMNS)
 
 
 def with_predicted_cluster(rows: DataFrame, rules: DensityRules = DensityRules()) -> DataFrame:

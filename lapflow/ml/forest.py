@@ -1,113 +1,111 @@
-"""A random forest that names the driver behind a point, fitted and applied by MLlib."""
+"""A random forest of fully grown trees that names the driver behind a point.
+
+A join deals every tree its bootstrap sample, and the trees are grown side by side, one group each. MLlib instead
+exchanges statistics for every node, which suits shallow trees but takes minutes for trees of thousands of leaves.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil, isqrt, log2
-
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import JavaMLReader
-from pyspark.sql import DataFrame
+from functools import cached_property
+from io import BytesIO
+from math import isqrt
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapflow.defaults import SEED, STYLE_TREES
 from lapflow.errors import NotEnoughData
 from lapflow.functions.arrays import constant
-from lapflow.operators.reports import driver_counts
+from lapflow.ml.tasks import from_matrix, to_matrix
+from lapflow.ml.trees import Tree
+from lapflow.operators.ranking import ranked
+from lapflow.runtime import collect_small, spool
 
-MIN_DEPTH = 6
-MAX_ROWS_PER_TASK = 200_000
-# MLlib's own 256 MB for split statistics exhaust a default heap as soon as four tasks run at once.
-STATISTICS_MB_PER_TASK = 28
+# Every scored row gets a probability for each driver, so their list has to be small. This is checked.
+MAX_DRIVERS = 50_000
 
 
 @dataclass(frozen=True)
 class ForestRules:
     """The size of a random forest. Each split tries the square root of the components, by Gini impurity.
 
-    Every level can double the cost and the size of a tree, so trees are not grown to purity. By default they are
-    deep enough for two leaves per driver.
+    A tree draws as many rows as there are, with replacement, but at most ``rows_per_tree``; every tree draws anew
+    from all of them. That bounds a task, and the forest to about 50 bytes per tree and drawn row. Trees are grown
+    until their leaves are pure, unless ``max_depth`` is set.
     """
 
     n_trees: int = STYLE_TREES
     max_depth: int | None = None
     seed: int = SEED
+    rows_per_tree: int = 10_000
 
 
 @dataclass(frozen=True)
 class DriverForest:
-    """A fitted forest whose classes are the sorted ``drivers``."""
+    """A fitted forest whose classes are the sorted ``drivers``. ``table`` has a row for each tree."""
 
-    model: RandomForestClassificationModel
+    table: DataFrame
     drivers: list[str]
 
     @classmethod
     def fit(cls, points: DataFrame, key: Sequence[str], rules: ForestRules = ForestRules()) -> "DriverForest":
         """Learn ``driver`` from ``position``. The same rows give the same forest in any order."""
-        counts = driver_counts(points)
-        if not counts:
+        spark = points.sparkSession
+        rows, n_rows = ranked(points.select(*dict.fromkeys([*key, "driver"]), "position"), key)
+        if n_rows == 0:
             raise NotEnoughData("there are no rows to fit a forest to")
-        drivers = list(counts)
-        label = F.array_position(constant(drivers, "array<string>"), F.col("driver")) - 1.0
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(drivers))}}
-        # Bootstrap samples are drawn partition by partition, so the rows' places must follow from their keys.
-        examples = (
-            points.repartition(_n_tasks(sum(counts.values())), *key)
-            .sortWithinPartitions(*key)
-            .select(array_to_vector(F.col("position")).alias("features"), label.alias("label", metadata=classes))
+        drivers = sorted(row.driver for row in collect_small(rows.select("driver").distinct(), MAX_DRIVERS, "drivers"))
+        label = (F.array_position(constant(drivers, "array<string>"), F.col("driver")) - 1).alias("label")
+        examples = spool(rows.select("rank", "position", label))
+
+        def grow(sample: pa.Table) -> pa.Table:
+            sample, number, packed = sample.sort_by("rank"), sample["number"][0].as_py(), BytesIO()
+            positions, random = to_matrix(sample["position"]), np.random.default_rng([rules.seed, number])
+            tree = Tree.grow(positions, sample["label"].to_numpy(), isqrt(positions.shape[1]), rules.max_depth, random)
+            np.savez(packed, **tree._asdict())
+            return pa.table({"number": sample["number"][:1], "tree": [packed.getvalue()]})
+
+        n_draws = min(n_rows, rules.rows_per_tree)
+        draws = spark.range(rules.n_trees * n_draws).selectExpr(
+            f"int(id div {n_draws}) AS number", f"pmod(xxhash64({rules.seed}, id), {n_rows}) AS rank"
         )
-        learner = _Learner(
-            numTrees=rules.n_trees,
-            maxDepth=rules.max_depth or max(MIN_DEPTH, ceil(log2(2 * len(drivers)))),
-            featureSubsetStrategy=str(isqrt(len(points.select("position").first().position))),
-            maxMemoryInMB=STATISTICS_MB_PER_TASK,
-            seed=rules.seed,
-        )
-        return cls(learner.fit(examples), drivers)
+        n_tasks = min(rules.n_trees, spark.sparkContext.defaultParallelism)
+        samples = draws.join(examples, "rank").repartitionById(n_tasks, "number").groupBy("number")
+        return cls(spool(samples.applyInArrow(grow, "number int, tree binary")), drivers)
 
     @classmethod
-    def load(cls, path: str, drivers: list[str]) -> "DriverForest":
-        return cls(_Reader(_Model).load(path), drivers)
+    def load(cls, spark: SparkSession, path: str, drivers: list[str]) -> "DriverForest":
+        return cls(spark.read.parquet(path), drivers)
 
     def save(self, path: str) -> None:
-        self.model.save(path)
-
-    def with_chances(self, points: DataFrame) -> DataFrame:
-        """Add ``chances``, the mean of the trees' probabilities for each driver."""
-        row = F.struct(*points.columns).alias("row")
-        # Walking hundreds of trees costs far more than moving a row, so even a small table is spread over all cores.
-        points = points.repartition(points.sparkSession.sparkContext.defaultParallelism)
-        scored = self.model.transform(points.select(row, array_to_vector(F.col("position")).alias("features")))
-        probabilities = F.slice(vector_to_array(F.col("probability")), 1, len(self.drivers))
-        chances = F.map_from_arrays(constant(self.drivers, "array<string>"), probabilities)
-        return scored.select("row.*", chances.alias("chances"))
-
-    def component_importances(self) -> list[float]:
-        """Each component's share of the mean decrease in impurity; all 0 if no tree splits."""
-        return self.model.featureImportances.toArray().tolist()
+        self.table.write.parquet(path)
 
+    @cached_property
+    def trees(self) -> list[Tree]:
+        return [Tree(**np.load(BytesIO(tree.as_py()))) for tree in self.table.toArrow().sort_by("number")["tree"]]
 
-def _n_tasks(n_rows: int) -> int:
-    """Every task sends statistics for all tree nodes however few rows it has, so tasks grow slower than rows."""
-    return max(2, round(n_rows**0.25 / 1.7), ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
-class _Model(RandomForestClassificationModel):
-    """PySpark's model wraps every tree in a Python object when it is created, which takes seconds. This one waits."""
-
-    trees = property(lambda self: super().trees)
-
-    @staticmethod
-    def _from_java(java_model) -> "_Model":
-        return _Model(java_model)
+    def with_chances(self, points: DataFrame) -> DataFrame:
+        """Add ``chances``, the mean of the trees' probabilities for each driver. Rows are scored where they are."""
+        trees, n_drivers = self._on_executors, len(self.drivers)
 
+        @F.arrow_udf("array<double>")
+        def probabilities(position: pa.Array) -> pa.Array:
+            positions, totals = to_matrix(position), np.zeros((len(position), n_drivers))
+            for arrays in trees.value:
+                Tree(*arrays).vote(positions, totals)
+            return from_matrix(totals / len(trees.value))
 
-class _Learner(RandomForestClassifier):
-    def _create_model(self, java_model) -> _Model:
-        return _Model(java_model)
+        chances = F.map_from_arrays(constant(self.drivers, "array<string>"), probabilities("position"))
+        return points.withColumn("chances", chances)
 
+    def component_importances(self) -> list[float]:
+        """Each component's share of the mean decrease in impurity; all 0 if no tree splits."""
+        shares = sum(tree.gains / (tree.gains.sum() or 1) for tree in self.trees)
+        return (shares / (shares.sum() or 1)).tolist()
 
-class _Reader(JavaMLReader):
-    @classmethod
-    def _java_loader_class(cls, clazz: type) -> str:
-        return super()._java_loader_class(RandomForestClassificationModel)
+    @cached_property
+    def _on_executors(self) -> Broadcast:
+        return self.table.sparkSession.sparkContext.broadcast([tuple(tree) for tree in self.trees])

@@ -1,15 +1,17 @@
-"""k-means with many starts in a few passes over the data.
+"""k-means with many starts that share their passes over the data.
 
-Running every start on the whole table would take hundreds of passes. Instead, one pass condenses all points into
-a bounded number of weighted means, on which every start converges. The starts then continue together on the whole
-table, sharing each pass, until the best of them has stopped moving.
+Every start is seeded from all points by k-means++ (Arthur and Vassilvitskii, 2007) and takes Lloyd's steps on all
+points until it has converged. One pass serves all starts that are still moving, so twenty cost as many as one.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,21 @@ from lapflow.defaults import SEED, STUDY_KMEANS_CLUSTERS, STUDY_KMEANS_STARTS
 from lapflow.errors import NotEnoughData
 from lapflow.functions.arrays import bind, constant, record, spread
 from lapflow.ml.tasks import from_matrix, to_matrix
+from lapflow.runtime import spool
+
+log = logging.getLogger(__name__)
 
-SUMMARY_SIZE = 1500
-ROWS_AT_ONCE = 1000
 MAX_STEPS = 300
-# The fit ends when no centre is farther than this from the mean of its members, in standardised units.
+# A start has converged when no centre is farther than this from the mean of its members, in standardised units.
 TOLERANCE = 0.005
 
 
 @dataclass(frozen=True)
 class Centres:
-    """Fitted centres, in the order of their clusters' smallest keys."""
+    """Fitted centres, in the order of their clusters' smallest keys, and how many starts did not converge."""
 
     positions: list[list[float]]
+    n_unconverged: int = 0
 
     @classmethod
     def fit(
@@ -39,23 +43,29 @@ class Centres:
         k: int = STUDY_KMEANS_CLUSTERS,
         starts: int = STUDY_KMEANS_STARTS,
         seed: int = SEED,
+        max_steps: int = MAX_STEPS,
     ) -> "Centres":
-        """Fit to standardised points with a unique ``key``. They are read often, so they should be materialized."""
-        pivots = _pivots(points, key, max(SUMMARY_SIZE, k), seed)
-        if len(pivots) < k:
-            raise NotEnoughData(f"{k} clusters need {k} distinct points, but there are only {len(pivots)}")
-        (weights,), (summary,), _ = _assign(points, pivots[None])
-        random = np.random.default_rng(seed)
-        centres = np.stack([_one_start(summary, weights, k, random) for _ in range(starts)])
-        for _ in range(MAX_STEPS):
-            sizes, means, costs = _assign(points, centres)
-            best = np.lexsort((costs, (sizes == 0).any(axis=1)))[0]
-            if np.linalg.norm(means[best] - centres[best], axis=1).max() <= TOLERANCE:
+        """Fit to standardised points with a unique ``key``, and keep the start with the least squared distances.
+
+        Starts that still move after ``max_steps`` compete as they stand, and are counted and logged.
+        """
+        points = spool(points.select(*key, "position"))
+        centres, costs, moving = _seeds(points, key, k, starts, seed), np.full(starts, np.inf), np.arange(starts)
+        for _ in range(max_steps):
+            sizes, means, cost = _assign(points, centres[moving])
+            costs[moving] = np.where(sizes.all(axis=1), cost, np.inf)
+            moves = np.linalg.norm(means - centres[moving], axis=2).max(axis=1) > TOLERANCE
+            moving = moving[moves]
+            centres[moving] = means[moves]
+            if len(moving) == 0:
                 break
-            centres = means
-        labelled = cls(centres[best].tolist()).label(points.select(*key, "position"))
+        else:
+            log.warning("%d of %d k-means starts did not converge in %d steps", len(moving), starts, max_steps)
+        best = costs.argmin()
+        labelled = cls(centres[best].tolist()).label(points)
         firsts = labelled.groupBy("cluster").agg(F.min(F.struct(*key)).alias("first")).take(k)
-        return cls(centres[best][[row.cluster for row in sorted(firsts, key=lambda row: row.first)]].tolist())
+        order = [row.cluster for row in sorted(firsts, key=lambda row: row.first)]
+        return cls(centres[best][order].tolist(), len(moving))
 
     def label(self, points: DataFrame, name: str = "cluster") -> DataFrame:
         """Add the number of the nearest centre, the smaller one in a tie, and that ``centre``."""
@@ -72,12 +82,33 @@ def _squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x - y), F.lit(0.0), lambda total, gap: total + gap * gap)
 
 
-def _pivots(points: DataFrame, key: Sequence[str], size: int, seed: int) -> np.ndarray:
-    """Distinct positions to condense the points around. Remote ones are favoured, so that outliers stay apart."""
-    lot = (F.pmod(F.xxhash64(F.lit(seed), *key), 1 << 53) + 1).alias("lot")
-    remoteness = F.aggregate("position", F.lit(1.0), lambda total, value: total + value * value)
-    drawn = points.groupBy("position").agg(F.min(lot).alias("lot")).orderBy(F.col("lot") / remoteness).take(size)
-    return np.array([row.position for row in drawn])
+def _seeds(points: DataFrame, key: Sequence[str], k: int, starts: int, seed: int) -> np.ndarray:
+    """Each start's first centres. A pass draws one more for every start, with odds by squared distance.
+
+    The points race each other with exponential waiting times, divided by their odds. The times follow from the
+    keys, so the winner is the same however the table is partitioned.
+    """
+    random, centres = np.random.default_rng(seed), [[] for _ in range(starts)]
+    lots = points.select("position", F.xxhash64(F.lit(seed), *key).alias("lot"))
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, lot, winners = to_matrix(batch["position"]), batch["lot"].to_numpy().view(np.uint64), []
+            for start, (chosen, scrambler) in enumerate(zip(centres, scramblers)):
+                odds = np.min([((positions - centre) ** 2).sum(axis=1) for centre in chosen] or [1.0], axis=0)
+                speed = odds / -np.log((((lot * scrambler) >> np.uint64(12)) + 0.5) / 2**52)
+                winners.append({"start": start, "speed": speed.max(), "position": positions[speed.argmax()]})
+            yield pa.RecordBatch.from_pylist(winners)
+
+    for n_chosen in range(k):
+        scramblers = random.integers(1 << 64, size=starts, dtype=np.uint64) | np.uint64(1)
+        heats = lots.mapInArrow(race, "start bigint, speed double, position array<double>").where("speed > 0")
+        finals = heats.groupBy("start").agg(F.max_by("position", "speed")).collect()
+        if not finals:
+            raise NotEnoughData(f"{k} clusters need {k} distinct points, but there are only {n_chosen}")
+        for start, position in finals:
+            centres[start].append(position)
+    return np.array(centres)
 
 
 def _assign(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,37 +118,22 @@ def _assign(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_sets, k, n_axes + 2))
         for positions in (to_matrix(batch["position"]) for batch in batches):
-            for part in np.array_split(positions, len(positions) // ROWS_AT_ONCE + 1):
-                totals += [_totals(part, np.ones(len(part)), own) for own in centres]
+            totals += [_totals(positions, own) for own in centres]
         yield pa.record_batch({"totals": from_matrix(totals.reshape(1, -1))})
 
-    partial = points.select("position").mapInArrow(add_up, "totals array<double>").select(F.posexplode("totals"))
-    summed = partial.groupBy("pos").sum("col").toArrow().sort_by("pos")[1].to_numpy().reshape(n_sets, k, -1)
+    partial = points.select("position").mapInArrow(add_up, "totals array<double>")
+    summed = partial.agg(Summarizer.sum(array_to_vector(F.col("totals")))).collect()[0][0].toArray()
+    summed = summed.reshape(n_sets, k, -1)
     # Costs that differ only by the order of summation count as equal, which keeps the choice repeatable.
     return summed[..., 0], _means(summed, centres), summed[..., 1].sum(axis=1).astype(np.float32)
 
 
-def _totals(positions: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the weighted sums of 1, of the squared distance and of each coordinate of its members."""
+def _totals(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sums of 1, of the squared distance and of each coordinate of its members."""
     nearest = ((centres**2).sum(axis=1) - 2 * positions @ centres.T).argmin(axis=1)
-    terms = (1, ((positions - centres[nearest]) ** 2).sum(axis=1), *positions.T)
-    return np.stack([np.bincount(nearest, weights * term, len(centres)) for term in terms], axis=1)
+    terms = (None, ((positions - centres[nearest]) ** 2).sum(axis=1), *positions.T)
+    return np.stack([np.bincount(nearest, term, len(centres)) for term in terms], axis=1)
 
 
 def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.divide(totals[..., 2:], totals[..., :1], out=centres.copy(), where=totals[..., :1] > 0)
-
-
-def _one_start(positions: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007), then Lloyd's steps until nothing moves."""
-    chosen, squares, odds = [], np.inf, weights
-    for _ in range(k):
-        chosen.append(positions[random.choice(len(positions), p=odds / odds.sum())])
-        squares = np.minimum(squares, ((positions - chosen[-1]) ** 2).sum(axis=1))
-        odds = weights * squares
-    centres = np.array(chosen)
-    for _ in range(MAX_STEPS):
-        centres, previous = _means(_totals(positions, weights, centres), centres), centres
-        if (centres == previous).all():
-            break
-    return centres

@@ -1,13 +1,12 @@
 """A non-linear layout in the plane that keeps neighbours together: UMAP (McInnes, Healy and Melville, 2018).
 
-Each point is pulled towards its nearest neighbours and pushed away from random other points. The points are cut
-into compact regions, which are optimised side by side. Between sweeps, a region learns where its neighbours in
-other regions have moved, and gets a fresh bounded sample of all points to push against.
+Each point is pulled towards its nearest neighbours and pushed away from points drawn at random from the whole table.
+An epoch joins every point to the current places of both, adds up the forces and moves all points at once.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,25 +15,30 @@ from pyspark.sql import functions as F
 
 from lapflow.defaults import SEED
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
-from lapflow.ml.tasks import apply_to_both, to_matrix
-from lapflow.operators.ranking import fresh_id
-from lapflow.runtime import materialize, spool
+from lapflow.ml.tasks import to_matrix
+from lapflow.operators.joins import join_summary
+from lapflow.operators.ranking import ranked
+from lapflow.runtime import spool
 
 # Two points at distance d in the layout are alike by 1 / (1 + A * d ** (2 * B)). These values keep points 0.1 apart.
 CURVE_A, CURVE_B = 1.577, 0.895
-PUSHES_PER_PULL = 5
-MAX_FORCE = 4.0
-START_SPREAD = 2.0
-CROWD_SIZE = 2000
+PUSH_PER_PULL = 2.5
+# Added to a squared distance, so that a random point that happens to be very close does not fling another away.
+SOFTENING = 0.1
+MOMENTUM = 0.7
+# The layout starts wide, so that neighbourhoods form before they get in each other's way.
+START_SPREAD = 0.4
+# Forces are added as whole multiples of this, which makes their sum independent of its order.
+FORCE_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
 class LayoutRules:
-    """How many neighbours pull at a point, and for how long the layout is optimised."""
+    """How many neighbours pull at a point, how many random points push it in an epoch, and for how many epochs."""
 
     neighbours: int = 15
-    sweeps: int = 4
-    epochs_per_sweep: int = 50
+    pushers: int = 30
+    epochs: int = 30
     seed: int = SEED
 
 
@@ -43,25 +47,47 @@ def with_layout(
 ) -> DataFrame:
     """Add ``layout_x`` and ``layout_y`` to points with a unique ``key``. Equal points get the same place.
 
-    ``position`` should hold the scores on all principal components; the layout starts from the first two.
+    ``position`` should hold the scores on all principal components; the layout starts from the first two. It does
+    not depend on how the work is cut into tasks.
     """
     # The optimisation magnifies any difference, even one in the last digit of a sum taken in another order.
     rows = rows.withColumn("position", F.transform("position", lambda score: F.round(score, 8)))
-    sites = first_copies(rows.select(*key, "position"), key, 1)
-    index = PointIndex.build(sites.select(fresh_id(key, above=0).alias("point"), "position"), sizes)
-    places = index.points.select(
-        "point",
-        index.region("cell", "point", sizes.points_per_cell).alias("region"),
-        *(F.expr(f"coalesce(get(position, {axis}), 0) * {START_SPREAD}").alias(name) for axis, name in enumerate("xy")),
-    )
-    pulls = materialize(_pulls(index, rules.neighbours).join(places.select("point", "region"), "point"))
-    for sweep in range(rules.sweeps):
-        crowd = places.orderBy(F.xxhash64(F.lit(rules.seed + sweep), "point")).limit(CROWD_SIZE).toArrow()
-        anchored = pulls.join(places.selectExpr("point AS other", "x", "y"), "other")
-        optimise = partial(_optimise, crowd=crowd, sweep=sweep, rules=rules)
-        places = spool(apply_to_both(places, anchored, ["region"], optimise, places.schema))
-    layout = index.points.join(places, "point").selectExpr("position", "x AS layout_x", "y AS layout_y")
-    return rows.join(layout, "position").select(*rows.columns, "layout_x", "layout_y")
+    sites, n_points = ranked(first_copies(rows.select(*key, "position"), key, 1), key)
+    sites = sites.selectExpr("rank AS point", "position")
+    pulls = spool(_pulls(PointIndex.build(sites, sizes), rules.neighbours))
+
+    spread = START_SPREAD * sqrt(n_points)
+    start = (f"coalesce(get(position, {axis}), 0) * {spread}D AS {name}" for axis, name in enumerate("xy"))
+    places = sites.selectExpr("point", *start, "0D AS step_x", "0D AS step_y")
+    for epoch in range(rules.epochs):
+        places = spool(_moved(places, pulls, n_points, epoch, rules))
+    layout = sites.join(places, "point").selectExpr("position", "x AS layout_x", "y AS layout_y")
+    return join_summary(rows, layout, "position").select(*rows.columns, "layout_x", "layout_y")
+
+
+def _moved(places: DataFrame, pulls: DataFrame, n_points: int, epoch: int, rules: LayoutRules) -> DataFrame:
+    """One epoch. A force is divided by the stiffness of the point's pulls, so that a step cannot overshoot them."""
+    drawn = f"transform(sequence(1, {rules.pushers}), n -> pmod(xxhash64({rules.seed}, {epoch}, point, n), {n_points}))"
+    pairs = pulls.unionByName(places.selectExpr("point", f"explode({drawn}) AS other"), allowMissingColumns=True)
+    pairs = join_summary(pairs, places.selectExpr("point AS other", "x AS other_x", "y AS other_y"), "other")
+
+    square = "(pow(x - other_x, 2) + pow(y - other_y, 2) + 1e-12)"
+    likeness = f"(1 / (1 + {CURVE_A}D * pow({square}, {CURVE_B}D)))"
+    pull = f"chance * (1 - {likeness}) / {square}"
+    push = f"if(chance IS NULL, {likeness} / ({square} + {SOFTENING}D), 0)"
+
+    def total(term: str) -> str:
+        return f"(sum(bigint({term} / {FORCE_UNIT!r})) * {FORCE_UNIT!r})"
+
+    def ideal_step(axis: str) -> str:
+        away = f"({axis} - other_{axis})"
+        pushed = f"{total(f'{push} * {away}')} * {total('chance')} * {PUSH_PER_PULL / rules.pushers}D"
+        return f"coalesce(try_divide({pushed} - {total(f'{pull} * {away}')}, {total(pull)}), 0) AS ideal_{axis}"
+
+    rate = 1 - epoch / rules.epochs
+    forces = pairs.join(places, "point").groupBy(*places.columns).agg(*(F.expr(ideal_step(axis)) for axis in "xy"))
+    steps = {f"step_{axis}": MOMENTUM * F.col(f"step_{axis}") + rate * F.col(f"ideal_{axis}") for axis in "xy"}
+    return forces.withColumns(steps).selectExpr("point", "x + step_x AS x", "y + step_y AS y", *steps)
 
 
 def _pulls(index: PointIndex, n_neighbours: int) -> DataFrame:

@@ -1,22 +1,23 @@
 """A separate style model for every race: its own scaling, components and density clusters."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.columns import STYLE_FEATURES
+from lapflow.columns import NOISE, STYLE_FEATURES
 from lapflow.defaults import STYLE_VARIANCE
 from lapflow.ml.density import DensityRules, cluster_small_set, density_clusters
 from lapflow.ml.projection import Components, Projection
-from lapflow.operators.joins import keep_races
-from lapflow.runtime import collect_small, materialize, run_together, scratch_path
+from lapflow.ml.tasks import to_matrix
+from lapflow.operators.joins import join_summary, keep_races
+from lapflow.operators.ranking import ranked, ranked_in_group
+from lapflow.runtime import materialize, spool
 
 MAX_LAPS_IN_ONE_TASK = 50_000
-MAX_LARGE_RACES = 10_000
 LABELLED = ["lap_id", "race_id", "driver", "cluster"]
 
 
@@ -30,12 +31,11 @@ def cluster_each_race(
     """Each lap's ``cluster`` within its race. A race's clusters are numbered by their smallest ``lap_id``.
 
     Races are counted first. An ordinary one is fitted inside a task, so all of them together cost one shuffle.
-    A race too large for that is spread over the cluster by the distributed algorithm, with the same result.
+    The races too large for that share one run of the distributed algorithm, with the same result.
     """
-    spark, features = laps.sparkSession, list(features)
+    features = list(features)
     laps = materialize(laps.select(*LABELLED[:-1], *features))
-    counts = laps.groupBy("race_id").count().where(F.col("count") > max_laps_in_one_task)
-    large_races = [row.race_id for row in collect_small(counts, MAX_LARGE_RACES, "races too large for one task")]
+    large = spool(laps.groupBy("race_id").count().where(F.col("count") > max_laps_in_one_task))
 
     def fit_in_task(race: pa.Table) -> pa.Table:
         race = race.sort_by("lap_id")
@@ -47,15 +47,47 @@ def cluster_each_race(
         positions = ((centred / fitted.deviations)[:, None] * fitted.loadings[: fitted.n_kept]).sum(axis=2)
         return race.append_column("cluster", [cluster_small_set(positions, rules)]).select(LABELLED)
 
-    def fit_on_cluster(race: DataFrame) -> DataFrame:
-        points = Projection.fit(race, features, components).place(race)
-        return density_clusters(points, ["lap_id"], rules).select(*LABELLED)
-
-    ordinary = laps.where(~F.col("race_id").isin(large_races)).groupBy("race_id")
-    parts = [ordinary.applyInArrow(fit_in_task, "lap_id bigint, race_id bigint, driver string, cluster int")]
-    if large_races:
-        path = scratch_path(spark, "large-races")
-        keep_races(laps, large_races).hint("rebalance", "race_id").write.parquet(path, partitionBy="race_id")
-        by_race = spark.read.schema(laps.schema).parquet(path)
-        parts += run_together(spark, *(partial(fit_on_cluster, keep_races(by_race, [race])) for race in large_races))
-    return reduce(DataFrame.union, parts)
+    ordinary = join_summary(laps, large, "race_id", "left_anti").groupBy("race_id")
+    labelled = ordinary.applyInArrow(fit_in_task, "lap_id bigint, race_id bigint, driver string, cluster int")
+    if large.isEmpty():
+        return labelled
+    return labelled.union(_cluster_side_by_side(_place_per_race(keep_races(laps, large), features, components), rules))
+
+
+def _place_per_race(laps: DataFrame, features: list[str], components: Components) -> DataFrame:
+    """Add ``position`` on the race's own components, 0 on those it does not keep, and ``rank``, the race's number."""
+    axes = range(len(features))
+
+    @F.arrow_udf("array<array<double>>")
+    def weights(means: pa.Array, covariances: pa.Array) -> pa.Array:
+        def of_race(mean: np.ndarray, covariance: np.ndarray) -> list:
+            fitted = Projection.from_moments(features, mean, covariance.reshape(len(mean), -1), components)
+            return (np.divide(fitted.loadings, fitted.deviations) * (np.c_[axes] < fitted.n_kept)).tolist()
+
+        return pa.array(list(map(of_race, to_matrix(means), to_matrix(covariances))))
+
+    moments = laps.groupBy("race_id").agg(
+        F.array(*map(F.avg, features)).alias("means"),
+        F.array(*(F.covar_pop(a, b) for a, b in product(features, features))).alias("covariances"),
+    )
+    models, _ = ranked(moments.select("race_id", "means", weights("means", "covariances").alias("weights")), ["race_id"])
+    scores = (" + ".join(f"weights[{i}][{j}] * (`{features[j]}` - means[{j}])" for j in axes) for i in axes)
+    position = f"array({', '.join(scores)}) AS position"
+    return materialize(join_summary(laps, models, "race_id").selectExpr(*LABELLED[:-1], "rank", position))
+
+
+def _cluster_side_by_side(points: DataFrame, rules: DensityRules) -> DataFrame:
+    """Cluster all races at once, lined up on a further axis and farther apart than any two laps of one race.
+
+    Distances within a race stay as they are. A cluster that ends only where races meet has no sibling in its own
+    race, and so is noise.
+    """
+    length = F.sqrt(F.aggregate("position", F.lit(0.0), lambda total, score: total + score * score))
+    widest = 2 * points.agg(F.max(length)).first()[0] + 1
+    lined_up = points.withColumn("position", F.array_append("position", F.col("rank") * (2 * widest)))
+    fitted = density_clusters(lined_up, ["lap_id"], rules)
+    shared = F.when(F.col("ends_at") < widest, F.col("cluster")).alias("shared")
+    fitted = materialize(fitted.select(*LABELLED[:-1], shared))
+    numbers = ranked_in_group(fitted.select("race_id", "shared").dropna().distinct(), "race_id", ["shared"])
+    numbered = join_summary(fitted, numbers, ["race_id", "shared"], "left")
+    return numbered.withColumn("cluster", F.coalesce(F.col("rank").cast("int"), F.lit(NOISE))).select(*LABELLED)

@@ -17,7 +17,6 @@ from lapflow.ml.density import FITTED_COLUMNS, DensityRules, density_clusters, w
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.neighbours import PointIndex, first_copies
 from lapflow.ml.projection import Components, Projection
-from lapflow.operators.reports import driver_counts
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.bundles import Bundle, save_bundle
 from lapflow.sources.schemas import require_columns
@@ -57,7 +56,7 @@ class StyleModel:
     settings: StyleSettings
     key: list[str]
     projection: Projection
-    drivers: list[str]
+    n_drivers: int
     anchors: DataFrame = field(repr=False)
     training_rows: DataFrame | None = field(repr=False)
     forest: DriverForest | None = None
@@ -72,17 +71,17 @@ class StyleModel:
         rows = materialize(rows.dropna(subset=list(settings.features)))
         projection = Projection.fit(rows, settings.features, settings.components)
         points = projection.place(rows)
-        labelled, drivers, forest, out_of_fold = run_together(
+        labelled, n_drivers, forest, out_of_fold = run_together(
             rows.sparkSession,
             lambda: materialize(density_clusters(points, key, settings.density)) if settings.density else points,
-            lambda: list(driver_counts(rows)) if settings.classifier else [],
+            lambda: rows.select("driver").distinct().count() if settings.classifier else 0,
             lambda: DriverForest.fit(points, key, settings.forest) if settings.classifier == "forest" else None,
             lambda: cross_validate(points, key, settings) if settings.classifier and settings.validate else None,
         )
         needed = (name for name in labelled.columns if name in (*key, "driver", "position", *FITTED_COLUMNS))
         anchors = labelled.select(*needed)
         cv_accuracy = None if out_of_fold is None else validation.accuracy(out_of_fold)
-        return cls(settings, list(key), projection, drivers, anchors, labelled, forest, cv_accuracy, out_of_fold)
+        return cls(settings, list(key), projection, n_drivers, anchors, labelled, forest, cv_accuracy, out_of_fold)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StyleModel":
@@ -94,10 +93,10 @@ class StyleModel:
             StyleSettings(**settings | {"density": density, "forest": ForestRules(**settings["forest"])}),
             saved["key"],
             Projection(**saved["projection"]),
-            saved["drivers"],
+            saved["n_drivers"],
             bundle.table("anchors"),
             bundle.table("training_rows") if "training_rows" in bundle else None,
-            DriverForest.load(bundle.path("forest"), saved["drivers"]) if "forest" in bundle else None,
+            DriverForest.load(spark, bundle.path("forest"), saved["drivers"]) if "forest" in bundle else None,
             saved["cv_accuracy"],
             bundle.table("out_of_fold") if "out_of_fold" in bundle else None,
         )
@@ -108,7 +107,8 @@ class StyleModel:
             "settings": asdict(self.settings),
             "key": self.key,
             "projection": asdict(self.projection),
-            "drivers": self.drivers,
+            "n_drivers": self.n_drivers,
+            "drivers": self.forest and self.forest.drivers,
             "cv_accuracy": self.cv_accuracy,
         }
         tables = {"anchors": self.anchors}
@@ -130,12 +130,13 @@ class StyleModel:
 
     def driver_probabilities(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """For every key and known driver, the ``candidate``: its ``probability`` and whether it ``is_predicted``."""
-        return per_candidate(self._with_chances(rows, key).select(*key, "chances"), self.drivers)
+        return per_candidate(self._with_chances(rows, key).select(*key, "chances"), self.anchors.select("driver"))
 
     def score(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """``predict_cluster``, with the classifier as a fallback for each row that fits no cluster.
 
-        Such a row has ``used_fallback``, a ``likely_driver`` and that driver's ``probability``.
+        Such a row has ``used_fallback``, a ``likely_driver``, that driver's ``probability``, and ``chances``, which
+        maps every driver who has a chance to it.
         """
         self._require(self.settings.density, "density clusters")
         near = self._with_neighbours(rows, key, max(self.settings.density.n_candidates, self._n_voters))
@@ -144,7 +145,7 @@ class StyleModel:
             scored = scored.withColumn("chances", F.lit(None).cast("map<string, double>"))
         else:
             scored = self.forest.with_chances(scored) if self.forest else with_votes(scored, self._n_voters)
-        falls_back = ((F.col("cluster") == NOISE) | (F.col("strength") == 0)) & F.lit(bool(self.drivers))
+        falls_back = ((F.col("cluster") == NOISE) | (F.col("strength") == 0)) & F.lit(self.n_drivers > 0)
         return with_choice(scored).select(
             *rows.columns,
             "cluster",
@@ -152,6 +153,7 @@ class StyleModel:
             falls_back.alias("used_fallback"),
             F.when(falls_back, F.col("predicted_driver")).alias("likely_driver"),
             F.when(falls_back, F.col("probability")).alias("probability"),
+            F.when(falls_back, F.col("chances")).alias("chances"),
         )
 
     def feature_importance(self) -> DataFrame:
@@ -173,7 +175,7 @@ class StyleModel:
 
     @property
     def _n_voters(self) -> int:
-        return min(self.settings.voters, len(self.drivers))
+        return min(self.settings.voters, self.n_drivers)
 
     @cached_property
     def _index(self) -> PointIndex:
@@ -205,7 +207,7 @@ def cross_validate(points: DataFrame, key: Sequence[str], settings: StyleSetting
 
     The points were placed by components fitted on all of them, so the predictions are not fully independent.
     """
-    n_drivers = len(driver_counts(points))
+    n_drivers = points.select("driver").distinct().count()
     folded = validation.with_folds(points.select(*dict.fromkeys([*key, "driver"]), "position"), key, n_drivers)
     if settings.classifier == "forest":
         return validation.forest_out_of_fold(folded, key, settings.forest).drop("position")

@@ -15,7 +15,7 @@ from lapflow.ml.classifiers import with_choice, with_votes
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
 from lapflow.operators.ranking import ranked, ranked_in_group
-from lapflow.operators.reports import driver_counts, zero_filled_counts
+from lapflow.operators.reports import zero_filled_counts
 from lapflow.runtime import materialize, run_together
 
 MEASURES = ("precision", "recall", "f_score")
@@ -61,7 +61,7 @@ def vote_out_of_fold(
 def forest_out_of_fold(points: DataFrame, key: Sequence[str], rules: ForestRules = ForestRules()) -> DataFrame:
     """Add ``predicted_driver``, the choice of a forest fitted on the other folds. Folds are fitted side by side."""
     points = materialize(points)
-    folds = [row.fold for row in points.select("fold").distinct().take(MAX_FOLDS)]
+    folds = [row.fold for row in points.select("fold").distinct().collect()]
     if len(folds) < 2:
         return points.withColumn("predicted_driver", F.lit(None).cast("string"))
 
@@ -81,7 +81,8 @@ def accuracy(predictions: DataFrame) -> float | None:
 def confusion_counts(predictions: DataFrame) -> DataFrame:
     """For every ``true_driver`` and ``predicted_driver``, zeros included: ``n_rows``."""
     pairs = predictions.selectExpr("driver AS true_driver", "predicted_driver")
-    return zero_filled_counts(pairs, "true_driver", "predicted_driver", driver_counts(predictions)).drop("group_size")
+    drivers = predictions.selectExpr("driver AS predicted_driver")
+    return zero_filled_counts(pairs, "true_driver", drivers).drop("group_size")
 
 
 def driver_scores(predictions: DataFrame) -> DataFrame:

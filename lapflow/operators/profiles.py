@@ -38,11 +38,8 @@ def described_laps(
     stored: Stored, season: int | None = None, races: Races | None = None
 ) -> DataFrame:
     """Stored laps with their season, driver code and features. A lap that lacks any of the three rows is left out."""
-    return (
-        stored.laps.join(select_races(stored, season, races).select("race_id", "season"), "race_id")
-        .join(stored.drivers.select("driver_id", "driver"), "driver_id")
-        .join(stored.features, "lap_id")
-    )
+    laps = join_summary(stored.laps, select_races(stored, season, races).select("race_id", "season"), "race_id")
+    return join_summary(laps, stored.drivers.select("driver_id", "driver"), "driver_id").join(stored.features, "lap_id")
 
 
 def in_clean_air() -> Column:
@@ -107,9 +104,12 @@ def race_zscores(laps: DataFrame, features: Sequence[str] = ALL_FEATURES) -> Dat
     return join_summary(laps, statistics, "race_id").withColumns(scores).select(*laps.columns)
 
 
-def study_laps(stored: Stored, season: int | None = None, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
-    """Clean-air laps as race z-scores, without the races in which a z-score is undefined."""
-    return race_zscores(feature_matrix(stored, features, season), features).dropna(subset=list(features))
+def study_laps(
+    stored: Stored, season: int | None = None, features: Sequence[str] = ALL_FEATURES, averages: bool = False
+) -> DataFrame:
+    """Clean-air laps, or their ``averages`` per race and driver, as race z-scores, where those are defined."""
+    rows = (race_profiles if averages else feature_matrix)(stored, features, season)
+    return race_zscores(rows, features).dropna(subset=list(features))
 
 
 def style_similarity(laps: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:

@@ -1,29 +1,21 @@
 """Reports on rows that carry a ``driver`` and a ``cluster``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.columns import NOISE
 from lapflow.defaults import PLOTTED_DRIVERS
-from lapflow.functions.arrays import constant
 from lapflow.functions.numeric import rounded_percent
-from lapflow.operators.joins import join_summary
-from lapflow.runtime import collect_small, materialize
+from lapflow.operators.joins import join_summary, with_every
+from lapflow.runtime import materialize, spool
+from lapflow.sources.grids import Grid
 
-# Driver codes are class labels and report headings, so their list has to be small. This is checked.
-MAX_DRIVERS = 50_000
-MAX_REPORT_COLUMNS = 4000
 REPORTS = ("cluster_summary", "cluster_assignment", "cluster_assignment_percentage")
 POOLED_DRIVERS = "OTHER"
 
 
-def driver_counts(rows: DataFrame) -> dict[str, int]:
-    """The number of rows of each driver, in code point order."""
-    return dict(sorted(collect_small(rows.groupBy("driver").count(), MAX_DRIVERS, "drivers")))
-
-
 def cluster_means(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per cluster, noise included: ``n_rows``, ``n_drivers`` and the mean of each feature."""
     return rows.groupBy("cluster").agg(
@@ -33,60 +25,37 @@ def cluster_means(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def zero_filled_counts(rows: DataFrame, group: str, driver: str, codes: Iterable[str]) -> DataFrame:
-    """For every ``group`` and each of the ``codes``: ``n_rows`` with that code in ``driver``, and ``group_size``."""
-    counts = F.map_from_entries(F.collect_list(F.when(F.isnotnull(driver), F.struct(driver, "count"))))
-    return (
-        rows.groupBy(group, driver)
-        .count()
-        .groupBy(group)
-        .agg(counts.alias("counts"), F.sum("count").alias("group_size"))
-        .withColumn(driver, F.explode(constant(list(codes), "array<string>")))
-        .selectExpr(group, driver, f"coalesce(try_element_at(counts, {driver}), 0) AS n_rows", "group_size")
-    )
+def zero_filled_counts(rows: DataFrame, group: str, drivers: DataFrame) -> DataFrame:
+    """For every ``group`` and each code in the one column of ``drivers``: ``n_rows`` with both, and ``group_size``."""
+    key = [group, *drivers.columns]
+    counts = spool(rows.groupBy(*key).agg(F.count("*").alias("n_rows")))
+    sizes = counts.groupBy(group).agg(F.sum("n_rows").alias("group_size"))
+    return with_every(sizes, drivers).join(counts, key, "left").fillna(0, ["n_rows"])
 
 
 def driver_shares(rows: DataFrame) -> DataFrame:
     """For every driver and cluster, zeros included: ``n_rows``, and ``pct``, the driver's share of the cluster."""
     share = rounded_percent(F.col("n_rows"), F.col("group_size")).alias("pct")
-    counts = zero_filled_counts(rows, "cluster", "driver", driver_counts(rows))
+    counts = zero_filled_counts(rows, "cluster", rows.select("driver"))
     return counts.select("driver", "cluster", "n_rows", share)
 
 
-def cluster_reports(rows: DataFrame, features: Sequence[str]) -> dict[str, DataFrame]:
-    """Three sorted tables for people to read: the clusters' means, and the drivers' counts and shares in them.
+def cluster_reports(rows: DataFrame, features: Sequence[str]) -> dict[str, Grid]:
+    """Three tables for people to read: the clusters' means, and the drivers' counts and shares in them.
 
-    The last two have a column per cluster, or a row per driver and cluster if there are too many for that.
+    The last two have a column per cluster, however many there are. Only their header leaves the executors.
     """
     shares = materialize(driver_shares(rows))
-    clusters = sorted(row.cluster for row in shares.select("cluster").distinct().take(MAX_REPORT_COLUMNS + 1))
+    header = [str(cluster) for cluster in sorted(shares.select("cluster").distinct().toArrow()[0].to_pylist())]
 
-    def by_driver(value: str) -> DataFrame:
-        if len(clusters) > MAX_REPORT_COLUMNS:
-            return shares.select("driver", "cluster", value).orderBy("driver", "cluster")
-        lines = shares.groupBy("driver").agg(F.sort_array(F.collect_list(F.struct("cluster", value))).alias("cells"))
-        columns = (f"cells[{place}].{value} AS `{cluster}`" for place, cluster in enumerate(clusters))
-        return lines.orderBy("driver").selectExpr("driver", *columns)
+    def by_driver(value: str) -> Grid:
+        cells = F.sort_array(F.collect_list(F.struct("cluster", value)))[value]
+        return Grid(shares.groupBy("driver").agg(cells.alias("cells")), header)
 
-    means = cluster_means(rows, features).select("cluster", *features).orderBy("cluster")
+    means = Grid(cluster_means(rows, features).select("cluster", F.array(*features).alias("cells")), list(features))
     return dict(zip(REPORTS, (means, by_driver("n_rows"), by_driver("pct"))))
 
 
-def report_cells(name: str, report: DataFrame) -> DataFrame:
-    """One of the ``cluster_reports`` as rows of ``report``, ``row_label``, ``column_label`` and ``value``."""
-    heading, *columns = report.columns
-    if report.columns[:2] != ["driver", "cluster"]:
-        # unpivot would compile a projection for each of what may be thousands of columns.
-        values = F.expr(f"array({', '.join(f'`{column}`' for column in columns)})")
-        report = report.select(heading, F.inline(F.arrays_zip(constant(columns, "array<string>"), values)))
-    return report.toDF("row_label", "column_label", "value").select(
-        F.lit(name).alias("report"),
-        F.col("row_label").cast("string"),
-        F.col("column_label").cast("string"),
-        F.col("value").cast("double"),
-    )
-
-
 def with_driver_group(rows: DataFrame, top: int = PLOTTED_DRIVERS) -> DataFrame:
     """Add ``driver_group``, the code of the ``top`` most frequent drivers or else ``OTHER``, and ``n_profiles``."""
     counts = rows.groupBy("driver").agg(F.count("*").alias("n_profiles"))

@@ -50,8 +50,7 @@ def train_style_model(
     if settings.density:
         written = write_cluster_reports(model.training_rows, settings.features, f"{output}/reports")
         for name, n_lines in PREVIEW_LINES.items():
-            report = written.table(name)
-            first_lines = report.orderBy(report.columns[0]).limit(n_lines).toPandas()
+            first_lines = written.grid(name).head(n_lines)
             log.info("%s\n%s", written.path(name), first_lines.to_string(index=False, max_cols=PREVIEW_COLUMNS))
     return model
 

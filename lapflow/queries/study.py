@@ -91,10 +91,12 @@ def forest_holdout(spark: SparkSession, folder: str, season: int = SEASON) -> Da
 
 def season_study(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """Run and save the whole study. Returns the saved laps with all their labels, and both silhouettes."""
-    saved = study.run_study(Stored.parquet(spark, folder), season, scratch_path(spark, "study"))
-    labels = ("density_cluster", "kmeans_cluster", "is_test", "predicted_driver")
-    scores = (F.lit(saved.values[name]).cast("double").alias(name) for name in SILHOUETTES)
-    return saved.table("labelled_laps").select(*LAP_ID, *CAR_KEY, *PLANE, *labels, *scores)
+    return _saved_study(spark, folder, season, study.StudySettings())
+
+
+def profile_season_study(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """The same study on each driver's race averages, which are steadier than single laps."""
+    return _saved_study(spark, folder, season, study.StudySettings(averages=True))
 
 
 def study_bundle_reuse(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
@@ -105,6 +107,13 @@ def study_bundle_reuse(spark: SparkSession, folder: str, season: int = SEASON) -
     return labelled.selectExpr(*LAP_ID, "season", "driver", *PLANE, "cluster", *CENTRE, "predicted_driver")
 
 
+def _saved_study(spark: SparkSession, folder: str, season: int, settings: study.StudySettings) -> DataFrame:
+    saved = study.run_study(Stored.parquet(spark, folder), season, scratch_path(spark, "study"), settings)
+    labels = ("density_cluster", "kmeans_cluster", "is_test", "predicted_driver")
+    scores = (F.lit(saved.values[name]).cast("double").alias(name) for name in SILHOUETTES)
+    return saved.table("labelled_laps").select(*dict.fromkeys([*settings.key, *CAR_KEY]), *PLANE, *labels, *scores)
+
+
 def _points(spark: SparkSession, folder: str, season: int) -> DataFrame:
     points, _ = study.study_points(Stored.parquet(spark, folder), season)
     return points

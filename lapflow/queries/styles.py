@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from lapflow.columns import CAR_KEY, STYLE_FEATURES
 from lapflow.defaults import SEASON, STYLE_VARIANCE
 from lapflow.ml import validation
+from lapflow.ml.classifiers import per_candidate
 from lapflow.ml.manifold import with_layout
 from lapflow.ml.projection import Components, Projection
 from lapflow.ml.race_models import cluster_each_race
 from lapflow.ml.style_model import StyleModel, StyleSettings, cross_validate
 from lapflow.operators import features, profiles, reports
+from lapflow.operators.joins import races_in, with_presence
 from lapflow.operators.laps import green_laps
 from lapflow.plans import ingest, training
 from lapflow.queries.warehouse import new_warehouse
@@ -118,14 +120,15 @@ def feature_importance(spark: SparkSession, folder: str, season: int = SEASON) -
 def new_race_driver_identification(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """The likely driver of each car in races that are exported but not stored, from raw telemetry alone."""
     exports, stored = Exports.parquet(spark, folder), Stored.parquet(spark, folder)
-    new_laps = green_laps(exports.laps).join(stored.races, "race_id", "left_anti")
+    exports = exports.of_races(races_in(exports.laps.select("race_id").subtract(stored.races.select("race_id"))))
+    new_laps = green_laps(exports.laps)
     model, cars = run_together(
         spark,
         lambda: StyleModel.fit(profiles.race_profiles(stored, season=season), CAR_KEY, VOTE_ONLY),
         lambda: materialize(features.clean_air_profiles(new_laps, exports.telemetry, exports.markers)),
     )
-    is_known = F.col("driver").isin(model.drivers).alias("is_known")
-    return model.predict_driver(cars, CAR_KEY).select(*CAR_KEY, "n_laps", "predicted_driver", "probability", is_known)
+    named = model.predict_driver(cars, CAR_KEY).select(*CAR_KEY, "n_laps", "predicted_driver", "probability")
+    return with_presence(named, "is_known", model.anchors, "driver").select(*named.columns, "is_known")
 
 
 def style_model_train(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
@@ -156,7 +159,14 @@ def style_model_diagnostics(spark: SparkSession, folder: str, season: int = SEAS
 def style_model_scoring(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """Score unseen profiles with a saved model. Where one fits no cluster, the neighbour vote names a driver."""
     model, unseen = _fit_for_unseen(spark, folder, season, StyleSettings())
-    return saved_and_loaded(model).score(unseen, CAR_KEY).drop(*STYLE_FEATURES)
+    return saved_and_loaded(model).score(unseen, CAR_KEY).drop(*STYLE_FEATURES, "chances")
+
+
+def fallback_driver_probabilities(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """For each unseen profile that fits no style cluster, the probability of every known driver, from one scoring."""
+    model, unseen = _fit_for_unseen(spark, folder, season, StyleSettings())
+    fallen_back = model.score(unseen, CAR_KEY).where("used_fallback").select(*CAR_KEY, "chances")
+    return per_candidate(fallen_back, model.anchors.select("driver"))
 
 
 def model_roundtrip(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
@@ -182,7 +192,9 @@ def report_export(spark: SparkSession, folder: str, season: int = SEASON) -> Dat
     """Write the three cluster reports as wide CSV files, and return their cells as read back."""
     rows = _fit(spark, folder, season, CLUSTERS_ONLY).training_rows
     written = training.write_cluster_reports(rows, STYLE_FEATURES, scratch_path(spark, "reports"))
-    summary, counts, shares = (reports.report_cells(name, written.table(f"{name}.csv")) for name in reports.REPORTS)
+    summary, counts, shares = (
+        written.grid(f"{name}.csv").cells().select(F.lit(name).alias("report"), "*") for name in reports.REPORTS
+    )
     return summary.union(counts).union(shares)
 
 

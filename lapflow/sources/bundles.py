@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from lapflow.errors import NotFitted
 from lapflow.runtime import run_together
 from lapflow.sources.csv_files import read_csv, write_csv
+from lapflow.sources.grids import Grid
 from lapflow.sources.versions import VersionedFolder
 
 
@@ -18,7 +19,7 @@ def save_bundle(
     folder: str,
     kind: str,
     values: Mapping[str, Any],
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | Grid],
     writers: Mapping[str, Callable[[str], None]] | None = None,
 ) -> "Bundle":
     """Write all parts side by side and publish them in place of the bundle that ``folder`` held before.
@@ -29,7 +30,8 @@ def save_bundle(
     draft = versions.draft(after=versions.latest())
     parts = {name: partial(_write_table, rows) for name, rows in tables.items()} | dict(writers or {})
     run_together(spark, *(partial(write, f"{draft.path}/{name}") for name, write in parts.items()))
-    schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
+    frames = {name: rows.lines if isinstance(rows, Grid) else rows for name, rows in tables.items()}
+    schemas = {name: rows.schema.jsonValue() for name, rows in frames.items()}
     versions.publish(draft, {"kind": kind, "values": dict(values), "parts": list(parts), "schemas": schemas})
     return Bundle(spark, folder, kind)
 
@@ -57,9 +59,14 @@ class Bundle:
             return read_csv(self._spark, self.path(name), schema)
         return self._spark.read.schema(schema).parquet(self.path(name))
 
+    def grid(self, name: str) -> Grid:
+        return Grid.read_csv(self._spark, self.path(name), StructType.fromJson(self._version.details["schemas"][name]))
 
-def _write_table(rows: DataFrame, path: str) -> None:
-    if path.endswith(".csv"):
+
+def _write_table(rows: DataFrame | Grid, path: str) -> None:
+    if isinstance(rows, Grid):
+        rows.write_csv(path)
+    elif path.endswith(".csv"):
         write_csv(rows, path)
     else:
         rows.write.parquet(path)

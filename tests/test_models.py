@@ -8,15 +8,19 @@ import pytest
 
 from lapflow.errors import NotEnoughData, NotFitted, SchemaError
 from lapflow.ml import silhouette, validation
+from lapflow.ml.classifiers import with_choice
+from lapflow.ml.density import DensityRules
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.kmeans import Centres
-from lapflow.ml.manifold import with_layout
+from lapflow.ml.manifold import LayoutRules, with_layout
 from lapflow.ml.neighbours import TaskSizes
 from lapflow.ml.projection import Projection
 from lapflow.ml.style_model import StyleModel, StyleSettings, cross_validate
+from lapflow.ml.trees import Tree
 from lapflow.operators import reports
-from lapflow.plans.training import write_cluster_reports
+from lapflow.plans.training import train_style_model, write_cluster_reports
 from lapflow.runtime import materialize
+from lapflow.sources.warehouse import Stored
 from tests import brute_force
 from tests.building import by_key, points_frame, tuples
 
@@ -48,12 +52,18 @@ def test_kmeans_is_as_good_as_many_full_starts_and_repeatable(spark):
     centres, labels = np.array(fitted.positions), by_key(fitted.label(points), "id").cluster.to_numpy()
     distance = brute_force.distance_matrix(positions, centres)
     np.testing.assert_array_equal(labels, distance.argmin(axis=1))
-    assert list(dict.fromkeys(labels)) == list(range(7))
+    assert list(dict.fromkeys(labels)) == list(range(7)) and fitted.n_unconverged == 0
     np.testing.assert_allclose([positions[labels == n].mean(axis=0) for n in range(7)], centres, atol=0.01)
     assert (distance.min(axis=1) ** 2).sum() <= 1.02 * brute_force.best_kmeans_cost(positions, 7, 10)
     np.testing.assert_allclose(Centres.fit(points.repartition(3), ["id"]).positions, centres)
 
 
+def test_kmeans_reports_starts_that_did_not_converge(spark, caplog):
+    points = points_frame(spark, np.random.default_rng(1).normal(size=(500, 2)))
+    assert Centres.fit(points, ["id"], k=3, starts=4, max_steps=1).n_unconverged == 4
+    assert "4 of 4 k-means starts did not converge" in caplog.text
+
+
 def test_kmeans_needs_enough_distinct_points(spark):
     with pytest.raises(NotEnoughData, match="only 6"):
         Centres.fit(points_frame(spark, np.arange(60)[:, None] % 6), ["id"])
@@ -103,6 +113,14 @@ def test_the_layout_separates_groups_that_two_components_mix_up(spark):
     assert (layout[0] == layout[1]).all()
 
 
+def test_the_layout_is_the_same_with_twelve_cells_as_with_one(spark, configure):
+    points, rules = points_frame(spark, np.random.default_rng(5).normal(size=(600, 4))), LayoutRules(epochs=3)
+    whole = by_key(with_layout(points, ["id"], rules).drop("position"), "id")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    cut = with_layout(points.repartition(5), ["id"], rules, TaskSizes(points_per_cell=50))
+    assert by_key(cut.drop("position"), "id").equals(whole)
+
+
 def test_the_split_has_exact_shares_in_any_row_order(spark, many_partitions):
     sizes = {"hot": 700, "a": 1, "b": 1, "c": 2, "d": 5, "e": 93}
     rows = points_frame(spark, np.zeros((802, 1)), driver=np.repeat(list(sizes), list(sizes.values())))
@@ -133,7 +151,47 @@ def test_a_forest_of_one_driver_is_sure_and_finds_nothing_important(spark):
     forest = DriverForest.fit(points, ["id"], ForestRules(n_trees=3))
     assert tuples(forest.with_chances(points), "chances") == [({"a": 1.0},)] * 2
     assert forest.component_importances() == [0, 0]
-    assert len(forest.model.trees) == 3
+    assert len(forest.trees) == 3
+
+
+def test_full_trees_learn_their_training_rows_and_shallow_ones_do_not(spark):
+    random = np.random.default_rng(6)
+    drivers = random.integers(22, size=3000)
+    points = points_frame(spark, random.normal(size=(3000, 4)) + drivers[:, None] / 8, driver=drivers.astype(str))
+
+    def training_accuracy(**changes):
+        forest = DriverForest.fit(points, ["id"], ForestRules(n_trees=30, **changes))
+        return validation.accuracy(with_choice(forest.with_chances(points)))
+
+    assert training_accuracy() > 0.99
+    assert training_accuracy(max_depth=6) < 0.6
+    assert training_accuracy(rows_per_tree=100) < 0.6
+
+
+def test_a_tree_cuts_where_gini_impurity_falls_most_and_shares_a_leaf_among_equal_points():
+    random = np.random.default_rng(7)
+    points, labels = random.integers(6, size=(200, 3)).astype(float), random.integers(4, size=200)
+    tree = Tree.grow(points, labels, 3, None, random)
+
+    def impurity(sides, rows):
+        return sum(len(side) - (np.bincount(side) ** 2).sum() / len(side) for side in (rows[sides], rows[~sides]))
+
+    pending = [(0, points, labels)]
+    for node, own, classes in pending:
+        if tree.axis[node] >= 0:
+            below = own[:, tree.axis[node]] <= tree.threshold[node]
+            best = min(impurity(column <= value, classes) for column in own.T for value in np.unique(column)[:-1])
+            assert impurity(below, classes) == pytest.approx(best)
+            pending += [(tree.child[node] + n, own[side], classes[side]) for n, side in enumerate((below, ~below))]
+    totals = np.zeros((200, 4))
+    tree.vote(points, totals)
+    equal = (points[:, None] == points).all(axis=2)
+    np.testing.assert_allclose(totals, equal @ np.eye(4)[labels] / equal.sum(axis=1, keepdims=True))
+
+
+def test_a_forest_predicts_every_fold_it_is_given(spark):
+    points = points_frame(spark, np.arange(14)[:, None], driver=["a"] * 7 + ["b"] * 7, fold=np.arange(14) % 7)
+    assert validation.forest_out_of_fold(points, ["id"], ForestRules(n_trees=2)).count() == 14
 
 
 def test_class_report_and_confusion_counts(spark):
@@ -149,18 +207,31 @@ def test_class_report_and_confusion_counts(spark):
     assert counts.n_rows.tolist() == [2, 0, 0, 1, 0, 0, 0, 0, 0]
 
 
-def test_new_reports_replace_the_old_and_too_many_clusters_make_them_long(spark, tmp_path, monkeypatch):
-    labelled = [("A", 0, 1.0), ("A", 0, 2.0), ("", 0, 6.0), ("", -1, 5.0)]
+def test_new_reports_replace_the_old_and_stay_wide_with_thousands_of_clusters(spark, tmp_path):
+    odd = 'A,"1"\n'
+    labelled = [(odd, 0, 1.0), (odd, 0, 2.0), ("", 0, 6.0), ("", -1, 5.0)]
     rows = spark.createDataFrame(labelled, ["driver", "cluster", "x"])
-    name = "cluster_assignment_percentage"
-    wide = write_cluster_reports(rows, ["x"], str(tmp_path)).table(f"{name}.csv")
-    assert wide.columns == ["driver", "-1", "0"]
-    assert tuples(wide, "*") == [("", 100, 33.33), ("A", 0, 66.67)]
-
-    monkeypatch.setattr(reports, "MAX_REPORT_COLUMNS", 1)
-    long = write_cluster_reports(rows, ["x"], str(tmp_path)).table(f"{name}.csv")
-    assert long.columns == ["driver", "cluster", "pct"]
-    assert tuples(reports.report_cells(name, long), "*") == tuples(reports.report_cells(name, wide), "*")
+    name = "cluster_assignment_percentage.csv"
+    narrow = write_cluster_reports(rows, ["x"], str(tmp_path)).grid(name)
+    assert narrow.columns == ["-1", "0"]
+    assert tuples(narrow.lines, "*") == [("", [100, 33.33]), (odd, [0, 66.67])]
+
+    rows = spark.range(25_000).selectExpr("if(id % 2 = 0, 'A', 'B') AS driver", "int(id) AS cluster", "1D AS x")
+    written = write_cluster_reports(rows, ["x"], str(tmp_path))
+    header, first_line, *_ = min(Path(written.path(name)).glob("part-*")).read_text().splitlines()
+    assert header.split(",") == ["driver", *map(str, range(25_000))]
+    assert first_line.split(",") == ["A", *["100.0", "0.0"] * 12_500]
+    assert written.grid(name).cells().where("row_label = 'B' AND int(column_label) % 2 = value / 100").count() == 25_000
+
+
+def test_training_logs_the_first_ten_clusters_and_twenty_drivers(spark, folder, tmp_path, caplog):
+    caplog.set_level("INFO", "lapflow")
+    settings = StyleSettings(density=DensityRules(3, 1))
+    model = train_style_model(Stored.parquet(spark, folder), 2025, str(tmp_path), settings=settings)
+    rows = by_key(model.anchors, "race_id")
+    clusters, drivers = ([line.split()[0] for line in text.splitlines()[2:]] for text in caplog.messages[-2:])
+    assert rows.cluster.nunique() > 10 and clusters == [str(cluster) for cluster in range(-1, 9)]
+    assert rows.driver.nunique() > 20 and drivers == sorted(set(rows.driver))[:20]
 
 
 def test_written_reports_are_in_order(spark, tmp_path, many_partitions):

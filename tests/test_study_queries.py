@@ -1,11 +1,16 @@
 """The queries on single laps against brute force. The z-scored laps themselves come from SQL."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from lapflow.columns import ALL_FEATURES
+from lapflow.operators.profiles import study_laps
+from lapflow.plans.study import Study, StudySettings, run_study
 from lapflow.queries import profiles, profiles_sql, study, telemetry, telemetry_sql
+from lapflow.sources.warehouse import Stored
 from tests import brute_force
 from tests.building import by_key
 from tests.comparing import assert_same_rows, run_sql
@@ -132,6 +137,39 @@ def test_season_study(spark, folder, laps):
         np.testing.assert_allclose(found[f"{method}_silhouette"], exact, rtol=0, atol=0.005)
 
 
+def test_a_saved_study_holds_its_reports_its_accuracy_and_its_predictions(spark, folder, laps, tmp_path):
+    stored = Stored.parquet(spark, folder)
+    run_study(stored, 2025, str(tmp_path), StudySettings(kmeans_starts=1))
+    saved = Study(spark, str(tmp_path))
+    found = by_key(saved.table("labelled_laps"), "lap_id")
+    for method in ("density", "kmeans"):
+        clusters = found[f"{method}_cluster"]
+        counts = pd.crosstab(laps.driver, clusters)
+        reports = {"summary": laps[EIGHT].groupby(clusters).mean(), "assignment": counts}
+        for name, table in (reports | {"assignment_percentage": (counts * 1e4 / counts.sum()).round() / 100}).items():
+            files = sorted(Path(saved.path(f"{method}_cluster_{name}.csv")).glob("part-*"))
+            written = pd.concat(pd.read_csv(file, index_col=0) for file in files)
+            assert (list(written.index), list(written)) == (list(table.index), list(map(str, table)))
+            np.testing.assert_allclose(written, table, rtol=0, atol=1e-9)
+
+    held = by_key(saved.table("holdout"), "lap_id")
+    assert saved.values["accuracy"] == pytest.approx(holdout_accuracy(found))
+    again = by_key(saved.label(study_laps(stored, 2025)), "lap_id")[found.is_test]
+    assert_same_rows(again[["lap_id", "predicted_driver"]], held[["lap_id", "predicted_driver"]])
+
+
+def test_the_study_on_race_averages(spark, folder):
+    laps = run_sql(f"SELECT * FROM ({profiles_sql.CLEAN_AIR_LAPS}) WHERE season = 2025", folder).to_pandas()
+    races = laps.dropna(subset=EIGHT).groupby(["race_id", "driver"])[EIGHT].mean().groupby("race_id")
+    rows = races.transform(lambda values: (values - values.mean()) / values.std()).dropna().reset_index()
+    rows[PLANE] = brute_force.principal_scores(rows[EIGHT].to_numpy(), components=2)
+    found = by_key(study.profile_season_study(spark, folder), "race_id", "driver")
+    assert_same_rows(found[["race_id", "driver", *PLANE]], rows[["race_id", "driver", *PLANE]])
+    assert found.density_cluster.tolist() == brute_force.leaf_clusters(rows[PLANE].to_numpy(), 60, 30).cluster.tolist()
+    assert_good_kmeans(rows, found.kmeans_cluster)
+    holdout_accuracy(found)
+
+
 def test_a_saved_study_labels_every_season(spark, folder, every_season, laps):
     found = by_key(study.study_bundle_reuse(spark, folder), "lap_id")
     np.testing.assert_allclose(found[PLANE], every_season[PLANE], rtol=0, atol=1e-9)

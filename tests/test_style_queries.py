@@ -9,6 +9,7 @@ import pytest
 from lapflow.columns import CAR_KEY, STYLE_FEATURES
 from lapflow.queries import profiles_sql, streams, styles, telemetry_sql, traffic_sql, warehouse_sql
 from lapflow.queries.profiles_sql import FIVE_MEANS, HAS_FIVE
+from lapflow.sources.bundles import Bundle
 from tests import brute_force
 from tests.building import by_key
 from tests.comparing import assert_same_rows, run_sql
@@ -191,13 +192,40 @@ def test_training_on_laps(spark, folder, expected):
     assert_same_rows(styles.lap_style_model_train(spark, folder), rows)
 
 
-def test_diagnostics(spark, folder, expected):
+def test_every_driver_has_a_probability_where_a_profile_fits_no_cluster(spark, folder, expected):
+    found = by_key(styles.fallback_driver_probabilities(spark, folder), *CAR_KEY, "candidate")
+    noise = expected.scored(expected.unseen).query("cluster < 0")
+    assert found.candidate.tolist() == expected.drivers * len(noise)
+    np.testing.assert_allclose(found.groupby(CAR_KEY).probability.sum(), 1)
+    chosen = noise[CAR_KEY].assign(candidate=noise.vote, probability=noise.share)
+    assert_same_rows(found[found.is_predicted][list(chosen)], chosen)
+
+
+def test_diagnostics(spark, folder, expected, tmp_path, monkeypatch):
+    monkeypatch.setattr(styles, "scratch_path", lambda *_: str(tmp_path))
     found = by_key(styles.style_model_diagnostics(spark, folder), "driver")
     noise = expected.training.assign(noise=expected.leaves.cluster < 0).groupby("driver").noise
     assert (found.support.tolist(), found.n_noise.tolist()) == (noise.size().tolist(), noise.sum().tolist())
     assert found.n_predicted.sum() == found.support.sum()
     assert found.n_correct.sum() / found.support.sum() >= expected.good_accuracy
 
+    saved = Bundle(spark, f"{tmp_path}/diagnostics", "set of diagnostics")
+    rows = expected.training[CAR_KEY].assign(pc1=expected.points[:, 0], pc2=expected.points[:, 1])
+    rows = rows.assign(cluster=expected.leaves.cluster)
+    assert_same_rows(saved.table("projection").select(*rows), rows)
+    counts = pd.crosstab(rows.driver, rows.cluster)
+    shares = pd.DataFrame({"n_rows": counts.stack(), "pct": ((counts * 10_000 / counts.sum()).round() / 100).stack()})
+    assert_same_rows(saved.table("driver_cluster_shares.csv"), shares.reset_index())
+    confusion = by_key(saved.table("confusion_counts.csv"), "true_driver", "predicted_driver").n_rows.to_numpy()
+    confusion = confusion.reshape(len(found), len(found))
+    margins = np.c_[confusion.sum(axis=1), confusion.sum(axis=0), confusion.diagonal()]
+    np.testing.assert_array_equal(found[["support", "n_predicted", "n_correct"]], margins)
+    report = by_key(saved.table("class_report.csv"), "kind", "label").set_index(["kind", "label"]).f_score
+    np.testing.assert_allclose(report["driver"], 2 * margins[:, 2] / (margins[:, 0] + margins[:, 1]))
+    assert [report["summary", "accuracy"], saved.values["cv_accuracy"]] == [confusion.trace() / len(rows)] * 2
+    importances = saved.table("feature_importances.csv").toPandas()
+    assert sorted(importances.feature) == sorted(FIVE) and importances.importance.is_monotonic_decreasing
+
 
 def test_a_restored_model_predicts_as_the_original(spark, folder, expected):
     found = by_key(styles.model_roundtrip(spark, folder), *CAR_KEY)
