@@ -24,7 +24,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from lapflow.llm.byte_pairs import BatchEncoder
 from lapflow.llm.prefix_sums import with_total_before
 from lapflow.llm.rows import readable_text
 from lapflow.runtime import collect_small, spool
-from lapflow.sources.files import Files
+from lapflow.sources.files import Files, arrow_location
 
 MAGIC = b"RANKVB01"
 HEADER = "<8sQQQ"
@@ -166,18 +165,13 @@ def _ids_in(batch: pa.RecordBatch) -> np.ndarray:
     return np.concatenate([unpack_integers(packed) for packed in batch["ids"].to_numpy(False)])
 
 
-def _located(uri: str) -> tuple[FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return FileSystem.from_uri({"file": rest, "s3a": f"s3:{rest}"}.get(scheme, uri))
-
-
 def _write_file(uri: str, content: bytes) -> None:
-    system, path = _located(uri)
+    system, path = arrow_location(uri)
     with system.open_output_stream(path) as stream:
         stream.write(content)
 
 
 def _read_file(uri: str) -> bytes:
-    system, path = _located(uri)
+    system, path = arrow_location(uri)
     with system.open_input_file(path) as stream:
         return stream.read()
