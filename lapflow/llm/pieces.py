@@ -51,12 +51,18 @@ REQUEST_COMPRESSION = 9
 
 
 def encode_pieces(
-    docs: DataFrame, model_path: str, add_bos: bool = False, add_eos: bool = True, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    model_path: str,
+    add_bos: bool = False,
+    add_eos: bool = True,
+    block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Per input row, repeated ones too, ``doc_id`` and the ``ids`` that the library gives its whole text.
 
     A null or empty text has only the requested begin and end ids. The model file is read where the job is
     submitted. A model whose pieces can span words, or that lacks a requested id, raises ``ValueError``.
+    ``round_trip`` adds ``decoded``, the result of ``decode_pieces``, without a second Python worker per task.
     """
     model = Path(model_path).read_bytes()
     before, after = _checked_frame(SentencePieceProcessor(model_proto=model), add_bos, add_eos)
@@ -72,7 +78,8 @@ def encode_pieces(
     # Blocks are few and large, so hashing them would pile several on one task. They are dealt out in turn instead.
     turn = F.pmod(F.shiftright("block", 32) + F.col("block") % (1 << 32), F.lit(2 * n_shards)).cast("int")
     joined = layouts.unionByName(replies, allowMissingColumns=True).repartitionById(2 * n_shards, turn)
-    return _assembled(joined.sortWithinPartitions("block", F.asc_nulls_first("shard")), before, after)
+    decoder = model if round_trip else None
+    return _assembled(joined.sortWithinPartitions("block", F.asc_nulls_first("shard")), before, after, decoder)
 
 
 def decode_pieces(ids: Column, model_path: str) -> Column:
@@ -81,13 +88,16 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
 
     def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = SentencePieceProcessor(model_proto=model)
-        for array in arrays:
-            texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in array)
-            yield pa.array(texts, pa.string(), size=len(array))
+        yield from (_decoded(processor, array) for array in arrays)
 
     return F.arrow_udf(decode, "string")(ids)
 
 
+def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids)
+    return pa.array(texts, pa.string(), size=len(ids))
+
+
 def _pieces(processor: SentencePieceProcessor) -> list[str]:
     return processor.id_to_piece(list(range(processor.get_piece_size())))
 
@@ -178,7 +188,7 @@ def _segmented(requests: DataFrame, model: bytes) -> DataFrame:
     return requests.mapInArrow(answer, "block bigint, shard int, ids binary")
 
 
-def _assembled(blocks: DataFrame, before: list[int], after: list[int]) -> DataFrame:
+def _assembled(blocks: DataFrame, before: list[int], after: list[int], decoder: bytes | None) -> DataFrame:
     """Each text's ids, from rows in which a block's layout is followed by its replies in the order of the shards."""
 
     def texts_of(block: pa.StructScalar, *replies: pa.StructScalar) -> Iterator[pa.RecordBatch]:
@@ -202,7 +212,9 @@ def _assembled(blocks: DataFrame, before: list[int], after: list[int]) -> DataFr
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_struct_array())
+        processor = SentencePieceProcessor(model_proto=decoder) if decoder else None
         for _, block in groupby(rows, lambda row: row["block"]):
-            yield from texts_of(*block)
+            for texts in texts_of(*block):
+                yield texts.append_column("decoded", _decoded(processor, texts["ids"])) if decoder else texts
 
-    return blocks.mapInArrow(assemble, "doc_id bigint, ids array<int>")
+    return blocks.mapInArrow(assemble, "doc_id bigint, ids array<int>" + (", decoded string" if decoder else ""))

@@ -20,7 +20,7 @@ from lapflow.llm.language_model import LanguageModel
 from lapflow.llm.licences import scan_licences
 from lapflow.llm.mixing import plan_mix, repeating_weights
 from lapflow.llm.personal_data import PATTERNS, sanitise
-from lapflow.llm.pieces import decode_pieces, encode_pieces
+from lapflow.llm.pieces import encode_pieces
 from lapflow.llm.rows import whole_text
 from lapflow.llm.token_files import read_token_files, write_token_files
 from lapflow.runtime import run_together, scratch_path
@@ -93,11 +93,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the number and digest of its SentencePiece ids with the end id, and the digest of their text."""
     model = tokenizer_file(PIECE_MODEL)
-    return encode_pieces(_table(spark, folder, "documents"), model).select(
+    return encode_pieces(_table(spark, folder, "documents"), model, round_trip=True).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

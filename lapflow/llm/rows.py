@@ -23,7 +23,9 @@ def row_key(rows: DataFrame, id_column: str = "doc_id") -> Column:
     """A row's ``id`` and a hash of all its columns, which tells apart rows that share an id or have none."""
     values = [_hashable(name, data_type) for name, data_type in rows.dtypes]
     variant = F.xxhash64(*values, *(value.isNull() for value in values))
-    return record(id=F.col(id_column), variant=variant).alias(KEY)
+    # A written key comes back with nullable fields. Unless this one has them too, a join shuffles the rows again.
+    key_type = f"struct<id: {rows.schema[id_column].dataType.simpleString()}, variant: bigint>"
+    return record(id=F.col(id_column), variant=variant).cast(key_type).alias(KEY)
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
