@@ -1,4 +1,4 @@
-"""Exact density clustering: the leaves of the HDBSCAN hierarchy (Campello, Moulavi and Sander, 2013).
+"""Exact density clustering by the HDBSCAN hierarchy (Campello, Moulavi and Sander, 2013).
 
 A point's **core** is the distance to its ``min_samples``-th nearest other point. At level r, two points are linked
 if their distance and both cores are at most r. As r rises, groups grow and join. When groups of at least
@@ -12,10 +12,13 @@ Leaves are local, so the hierarchy above them is never built:
    before the point is part of a large group. Each task keeps only a spanning forest of the links it finds.
 3. ``grow_basins`` merges small groups along these links until every group holds exactly one leaf.
 4. A third search finds each basin's lightest link to another basin: the level at which its leaf ends.
+
+``lapflow.ml.stability`` goes on from there if the most stable clusters are wanted instead of the leaves.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,25 +30,33 @@ from lapflow.defaults import STYLE_MIN_CLUSTER_SIZE, STYLE_MIN_SAMPLES
 from lapflow.functions.arrays import bind, record, spread
 from lapflow.ml.basins import grow_basins, merge_small_basins, spanning_links
 from lapflow.ml.neighbours import PointIndex, Search, TaskSizes, first_copies
-from lapflow.ml.spatial import Pairs, closest_pairs
+from lapflow.ml.spatial import EUCLIDEAN, METRICS, Pairs, closest_pairs
+from lapflow.ml.stability import most_stable
 from lapflow.operators.joins import join_summary
 from lapflow.operators.ranking import ranked
 
 # What a fitted point knows, and prediction needs: its core, its cluster, and the levels at which that cluster
 # first had enough members and at which it joined another large group.
 FITTED_COLUMNS = ("core_distance", "cluster", "formed_at", "ends_at")
+SELECTIONS = LEAVES, EXCESS_OF_MASS = ("leaf", "eom")
 
 
 @dataclass(frozen=True)
 class DensityRules:
-    """How many points make a cluster, and which neighbour sets a point's core."""
+    """How many points make a cluster, which neighbour sets a core, which clusters count, and by what distance."""
 
     min_cluster_size: int = STYLE_MIN_CLUSTER_SIZE
     min_samples: int = STYLE_MIN_SAMPLES
+    selection: str = LEAVES
+    metric: str = EUCLIDEAN
 
     def __post_init__(self):
         if self.min_cluster_size < 2 or self.min_samples < 1:
             raise ValueError("min_cluster_size must be at least 2 and min_samples at least 1")
+        if self.selection not in SELECTIONS:
+            raise ValueError(f"selection must be one of {SELECTIONS}, not {self.selection!r}")
+        if self.metric not in METRICS:
+            raise ValueError(f"metric must be one of {METRICS}, not {self.metric!r}")
 
     @property
     def n_copies(self) -> int:
@@ -65,31 +76,22 @@ def density_clusters(
 
     ``rows`` is read twice, so it should be materialized. The core is null if there are too few points for one.
     """
+    return clusters_by_selection(rows, key, [rules.selection], rules, sizes)[rules.selection]
+
+
+def clusters_by_selection(
+    rows: DataFrame, key: Sequence[str], selections: Sequence[str], rules: DensityRules, sizes: TaskSizes = TaskSizes()
+) -> dict[str, DataFrame]:
+    """``density_clusters`` for each of several selection methods, which share the cores and the basins."""
     points = first_copies(rows.select(*key, "position"), key, rules.n_copies)
     index = PointIndex.build(points.withColumn("point", F.monotonically_increasing_id()), sizes)
     if index.n_points <= rules.min_samples:
         fitted = rows.withColumns(dict.fromkeys(FITTED_COLUMNS, F.lit(None).cast("double")))
-        return fitted.withColumn("cluster", F.lit(NOISE))
-
-    index = index.with_kth_distance("point", rules.min_samples + 1, "core_distance")
-    index = index.over(_basins(index, rules.min_cluster_size))
-    exits = index.search(index.points, _Exits(k=1, core="core_distance", unlike="basin"), "basin bigint, at double")
-    leaves = (
-        join_summary(index.points, exits.groupBy("basin").agg(F.min("at").alias("ends_at")), "basin")
-        .where("level < ends_at")
-        .groupBy("basin", "ends_at")
-        .agg(F.min(F.struct(*key)).alias("first_member"), F.min("formed_at").alias("formed_at"))
-    )
-    numbered, _ = ranked(leaves, ["first_member"])
-    clusters = numbered.selectExpr("basin AS leaf", "int(rank) AS cluster", "formed_at", "ends_at")
-    places = (
-        index.points.where("copy = 1")
-        .drop("formed_at")
-        .join(clusters, F.expr("basin = leaf AND level < ends_at"), "left")
-        .fillna(NOISE, ["cluster"])
-    )
-    fitted = join_summary(rows, places.select("position", *FITTED_COLUMNS), "position")
-    return fitted.select(*rows.columns, *FITTED_COLUMNS)
+        return dict.fromkeys(selections, fitted.withColumn("cluster", F.lit(NOISE)))
+
+    index = index.with_kth_distance("point", rules.min_samples + 1, "core_distance", rules.metric)
+    index = index.over(_basins(index, rules))
+    return {name: _labelled(rows, key, index, replace(rules, selection=name)) for name in selections}
 
 
 def with_predicted_cluster(rows: DataFrame, rules: DensityRules = DensityRules()) -> DataFrame:
@@ -119,7 +121,7 @@ def with_predicted_cluster(rows: DataFrame, rules: DensityRules = DensityRules()
 
 
 def cluster_small_set(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
-    """The same four steps for one of many small point sets, within a task. Clusters are numbered in row order."""
+    """The leaves of one of many small point sets, by the same four steps within a task, numbered in row order."""
     sites, first_row, site, copies = np.unique(
         positions, axis=0, return_index=True, return_inverse=True, return_counts=True
     )
@@ -133,22 +135,50 @@ def _leaves_in_task(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
     labels = np.full(len(positions), NOISE)
     if len(positions) < max(2 * rules.min_cluster_size, rules.min_samples + 1):
         return labels
-    rows = np.arange(len(positions))
-    core = closest_pairs(positions, positions, rules.min_samples + 1).smallest(len(rows), rules.min_samples + 1)[:, -1]
-    a, b, level = closest_pairs(positions, positions, rules.min_cluster_size, cores=(core, core))
+    rows, closest = np.arange(len(positions)), partial(closest_pairs, positions, positions, metric=rules.metric)
+    core = closest(rules.min_samples + 1).smallest(len(rows), rules.min_samples + 1)[:, -1]
+    a, b, level = closest(rules.min_cluster_size, cores=(core, core))
     links = pa.table({"basin": np.r_[a, b], "other": np.r_[b, a], "level": np.r_[level, level]})
     moves = merge_small_basins(pa.table({"basin": rows, "level": core}), links, rules.min_cluster_size)
     basin = moves["target"].to_numpy()
-    ends_at = _lowest_per_basin(basin, closest_pairs(positions, positions, 1, cores=(core, core), sides=(basin, basin)))
+    ends_at = _lowest_per_basin(basin, closest(1, cores=(core, core), sides=(basin, basin)))
     members = (np.maximum(core, moves["joins_at"]) < ends_at) & np.isfinite(ends_at)
     _, first_member, leaf = np.unique(basin[members], return_index=True, return_inverse=True)
     labels[members] = first_member.argsort().argsort()[leaf]
     return labels
 
 
-def _basins(index: PointIndex, min_size: int) -> DataFrame:
-    size = index.sizes.max_rows
-    search = _Links(k=min_size, core="core_distance")
+def _labelled(rows: DataFrame, key: Sequence[str], index: PointIndex, rules: DensityRules) -> DataFrame:
+    """Select clusters among the basins of ``index``, number them, and hand them on to all copies of a point."""
+
+    def exits_of(points: DataFrame) -> DataFrame:
+        search = _Exits(k=1, core="core_distance", unlike="basin", metric=rules.metric)
+        exits = index.over(points).search(points, search, "basin bigint, at double, other bigint")
+        return exits.groupBy("basin").agg(F.min("at").alias("ends_at"), F.min_by("other", "at").alias("other"))
+
+    if rules.selection == LEAVES:
+        points = index.points.withColumn("chosen", F.col("basin"))
+        members = join_summary(points, exits_of(index.points), "basin")
+    else:
+        counted = join_summary(index.points, rows.groupBy("position").count(), "position")
+        points = members = most_stable(counted.withColumn("size", F.expr("if(copy = 1, count, 0)")), exits_of)
+    found = members.where("level < ends_at").groupBy("chosen", "ends_at")
+    found = found.agg(F.min(F.struct(*key)).alias("first_member"), F.min("formed_at").alias("formed_at"))
+    numbered, _ = ranked(found, ["first_member"])
+    clusters = numbered.selectExpr("chosen AS candidate", "int(rank) AS cluster", "formed_at", "ends_at")
+    places = (
+        points.where("copy = 1")
+        .drop("formed_at", "ends_at")
+        .join(clusters, F.expr("chosen = candidate AND level < ends_at"), "left")
+        .fillna(NOISE, ["cluster"])
+    )
+    fitted = join_summary(rows, places.select("position", *FITTED_COLUMNS), "position")
+    return fitted.select(*rows.columns, *FITTED_COLUMNS)
+
+
+def _basins(index: PointIndex, rules: DensityRules) -> DataFrame:
+    size, min_size = index.sizes.max_rows, rules.min_cluster_size
+    search = _Links(k=min_size, core="core_distance", metric=rules.metric)
     links = index.search(index.points, search, "basin bigint, cell int, other bigint, level double")
     nodes = index.points.selectExpr("*", "point AS basin", "core_distance AS level")
     region = index.region("cell", "basin", size)
@@ -177,5 +207,7 @@ class _Exits(Search):
         return _lowest_per_basin(queries["basin"].to_numpy(), pairs)
 
     def answer(self, queries: pa.Table, points: pa.Table, pairs: Pairs) -> pa.Table:
-        found = pa.table({"basin": queries["basin"].take(pairs.query), "at": pairs.distance})
-        return found.group_by("basin", use_threads=False).aggregate([("at", "min")]).rename_columns({"at_min": "at"})
+        basin, other = queries["basin"].to_numpy()[pairs.query], points["basin"].to_numpy()[pairs.point]
+        by_level = np.argsort(pairs.distance)
+        _, lightest = np.unique(basin[by_level], return_index=True)
+        return pa.table({"basin": basin, "at": pairs.distance, "other": other}).take(by_level[lightest])

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lapflow.functions.arrays import constant
 from lapflow.ml.salting import CellTasks
-from lapflow.ml.spatial import MIXED, CellTree, Pairs, closest_pairs
+from lapflow.ml.spatial import EUCLIDEAN, MIXED, CellTree, Pairs, closest_pairs
 from lapflow.ml.tasks import PairTask, apply_to_both, as_schema, from_matrix, stacked, to_matrix
 from lapflow.runtime import materialize
 from lapflow.sources.schemas import DOUBLE
@@ -50,13 +50,15 @@ class Search(ABC):
     core: str | None = None
     unlike: str | None = None
     reach: float = 1.0
+    metric: str = EUCLIDEAN
 
     def pairs(self, queries: pa.Table, points: pa.Table) -> Pairs:
         def of_both(name: str | None) -> tuple[np.ndarray, np.ndarray] | None:
             return (queries[name].to_numpy(), points[name].to_numpy()) if name else None
 
         a, b = to_matrix(queries["position"]), to_matrix(points["position"])
-        return closest_pairs(a, b, self.k, queries["radius"].to_numpy(), of_both(self.core), of_both(self.unlike))
+        radius = queries["radius"].to_numpy()
+        return closest_pairs(a, b, self.k, radius, of_both(self.core), of_both(self.unlike), self.metric)
 
     def radius(self, queries: pa.Table, pairs: Pairs) -> np.ndarray:
         """How far each query has to look, given its pairs in the first cell."""
@@ -113,6 +115,7 @@ class PointIndex:
         carry: Sequence[str] = (),
         unlike: str | None = None,
         reach: float = 1.0,
+        metric: str = EUCLIDEAN,
     ) -> DataFrame:
         """Add ``neighbours`` to queries with a unique ``key``: the ``k`` nearest points, or all if there are fewer.
 
@@ -120,13 +123,13 @@ class PointIndex:
         """
         neighbour = StructType([StructField("distance", DOUBLE), *self.points.select(*carry).schema])
         schema = StructType([*queries.schema, StructField("neighbours", ArrayType(neighbour))])
-        search = _Nearest(k=k, unlike=unlike, reach=reach, columns=queries.columns, carry=list(carry))
+        search = _Nearest(k=k, unlike=unlike, reach=reach, metric=metric, columns=queries.columns, carry=list(carry))
         return self._merged(self.search(queries, search, schema), key, k)
 
-    def with_kth_distance(self, key: str, k: int, name: str) -> "PointIndex":
+    def with_kth_distance(self, key: str, k: int, name: str, metric: str = EUCLIDEAN) -> "PointIndex":
         """The index with a further column: each point's distance to its ``k``-th nearest, itself included."""
         schema = StructType([*self.points.schema, StructField("neighbours", ArrayType(DOUBLE))])
-        found = self.search(self.points, _Distances(k=k, columns=self.points.columns), schema)
+        found = self.search(self.points, _Distances(k=k, metric=metric, columns=self.points.columns), schema)
         measured = self._merged(found, [key], k).withColumn(name, F.col("neighbours")[k - 1])
         return self.over(materialize(measured.drop("neighbours")))
 

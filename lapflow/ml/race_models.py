@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapflow.columns import NOISE, STYLE_FEATURES
 from lapflow.defaults import STYLE_VARIANCE
-from lapflow.ml.density import DensityRules, cluster_small_set, density_clusters
+from lapflow.ml.density import LEAVES, DensityRules, cluster_small_set, density_clusters
 from lapflow.ml.projection import Components, Projection
 from lapflow.ml.tasks import to_matrix
 from lapflow.operators.joins import join_summary, keep_races
@@ -28,11 +28,13 @@ def cluster_each_race(
     rules: DensityRules = DensityRules(),
     max_laps_in_one_task: int = MAX_LAPS_IN_ONE_TASK,
 ) -> DataFrame:
-    """Each lap's ``cluster`` within its race. A race's clusters are numbered by their smallest ``lap_id``.
+    """Each lap's leaf ``cluster`` within its race. A race's clusters are numbered by their smallest ``lap_id``.
 
     Races are counted first. An ordinary one is fitted inside a task, so all of them together cost one shuffle.
     The races too large for that share one run of the distributed algorithm, with the same result.
     """
+    if rules.selection != LEAVES:
+        raise ValueError(f"races are clustered by their leaves, not by selection {rules.selection!r}")
     features = list(features)
     laps = materialize(laps.select(*LABELLED[:-1], *features))
     large = spool(laps.groupBy("race_id").count().where(F.col("count") > max_laps_in_one_task))
@@ -82,7 +84,7 @@ def _cluster_side_by_side(points: DataFrame, rules: DensityRules) -> DataFrame:
     Distances within a race stay as they are. A cluster that ends only where races meet has no sibling in its own
     race, and so is noise.
     """
-    length = F.sqrt(F.aggregate("position", F.lit(0.0), lambda total, score: total + score * score))
+    length = F.aggregate("position", F.lit(0.0), lambda total, score: total + F.abs(score))
     widest = 2 * points.agg(F.max(length)).first()[0] + 1
     lined_up = points.withColumn("position", F.array_append("position", F.col("rank") * (2 * widest)))
     fitted = density_clusters(lined_up, ["lap_id"], rules)

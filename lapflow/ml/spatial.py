@@ -10,6 +10,7 @@ BATCH_SIZE = 160
 # Estimates of squared distances are trusted to this share of the squares involved.
 ESTIMATE_ERROR = 1e-12
 MIXED = np.iinfo(np.int64).min
+METRICS = EUCLIDEAN, MANHATTAN = ("euclidean", "manhattan")
 
 
 class Pairs(NamedTuple):
@@ -29,8 +30,10 @@ class Pairs(NamedTuple):
         return table
 
 
-def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Euclidean distances along the last axis. The fixed order of the sum makes equal pairs tie in every task."""
+def distances(a: np.ndarray, b: np.ndarray, metric: str = EUCLIDEAN) -> np.ndarray:
+    """Distances along the last axis. The fixed order of the sum makes equal pairs tie in every task."""
+    if metric == MANHATTAN:
+        return sum(np.abs(a[..., axis] - b[..., axis]) for axis in range(a.shape[-1]))
     return np.sqrt(sum((a[..., axis] - b[..., axis]) ** 2 for axis in range(a.shape[-1])))
 
 
@@ -114,6 +117,7 @@ def closest_pairs(
     radius: np.ndarray | None = None,
     cores: tuple[np.ndarray, np.ndarray] | None = None,
     sides: tuple[np.ndarray, np.ndarray] | None = None,
+    metric: str = EUCLIDEAN,
 ) -> Pairs:
     """Each query's ``k`` nearest points within its radius, and all points that tie with the last of them.
 
@@ -122,7 +126,8 @@ def closest_pairs(
 
     Queries and points are taken in compact batches. The few batches of points around a batch of queries limit how
     far each query has to look. A matrix product then estimates the distances to all batches within those limits,
-    and only the pairs that pass are measured exactly.
+    and only the pairs that pass are measured exactly. No metric is shorter than the straight line, so the straight
+    gap to a batch or a cell rules it out for all of them.
     """
     groups = list(_compact_batches(points))
     lower, upper = (np.array([end(points[group], axis=0) for group in groups]) for end in (np.min, np.max))
@@ -140,19 +145,19 @@ def closest_pairs(
         while np.isinf(limit).any() and n_tried < len(groups):
             n_tried = max(4 * n_tried, 2 * own.shape[1])
             near = np.concatenate([groups[group] for group in nearest_first[:n_tried]])
-            squares = by_the_rules(_estimated_squares(own - origin, points[near] - origin), batch[:, None], near, 2)
-            limit = np.minimum(np.abs(_kth(squares, k)), allowed[batch])
+            squares = _estimated_squares(own - origin, points[near] - origin, metric)
+            limit = np.minimum(np.abs(_kth(by_the_rules(squares, batch[:, None], near, 2), k)), allowed[batch])
         limit += ESTIMATE_ERROR * (limit + distances(own, origin) ** 2)
 
         chosen = np.flatnonzero(_squared_gap(own.min(axis=0), own.max(axis=0), lower, upper) <= limit.max())
         gaps = _squared_gap(own[:, None], own[:, None], lower[chosen], upper[chosen])
         near = np.concatenate([near[:0], *(groups[group] for group in chosen[(gaps <= limit[:, None]).any(axis=0)])])
-        passed = _estimated_squares(own - origin, points[near] - origin) <= limit[:, None]
+        passed = _estimated_squares(own - origin, points[near] - origin, metric) <= limit[:, None]
         if sides is not None:
             passed &= sides[0][batch, None] != sides[1][near]
         row, column = np.divmod(np.flatnonzero(passed), len(near))
         query, point = batch[row], near[column]
-        distance = by_the_rules(distances(own[row], points[point]), query, point, 1)
+        distance = by_the_rules(distances(own[row], points[point], metric), query, point, 1)
 
         place = np.arange(len(row)) - np.searchsorted(row, np.arange(len(batch)))[row]
         table = np.full((len(batch), place.max(initial=0) + 1), np.inf)
@@ -163,8 +168,10 @@ def closest_pairs(
     return Pairs(*map(np.concatenate, zip(*map(search, _compact_batches(queries)))))
 
 
-def _estimated_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """All squared distances by one matrix product, whose rounding error grows with the rows' lengths."""
+def _estimated_squares(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
+    """All squared distances, the Euclidean ones by one matrix product. The error grows with the rows' lengths."""
+    if metric != EUCLIDEAN:
+        return distances(a[:, None], b, metric) ** 2
     left = np.column_stack([-2 * a, np.einsum("ij,ij->i", a, a), np.ones(len(a))])
     return left @ np.column_stack([b, np.ones(len(b)), np.einsum("ij,ij->i", b, b)]).T
 

@@ -17,6 +17,7 @@ from lapflow.ml.density import FITTED_COLUMNS, DensityRules, density_clusters, w
 from lapflow.ml.forest import DriverForest, ForestRules
 from lapflow.ml.neighbours import PointIndex, first_copies
 from lapflow.ml.projection import Components, Projection
+from lapflow.ml.spatial import EUCLIDEAN
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.bundles import Bundle, save_bundle
 from lapflow.sources.schemas import require_columns
@@ -121,7 +122,7 @@ class StyleModel:
     def predict_cluster(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``cluster`` and the ``strength`` of membership, from 0 to 1, to rows with a unique ``key``."""
         self._require(self.settings.density, "density clusters")
-        near = self._with_neighbours(rows, key, self.settings.density.n_candidates)
+        near = self._with_neighbours(rows, key, self.settings.density.n_candidates, self.settings.density.metric)
         return with_predicted_cluster(near, self.settings.density).select(*rows.columns, "cluster", "strength")
 
     def predict_driver(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -139,12 +140,17 @@ class StyleModel:
         maps every driver who has a chance to it.
         """
         self._require(self.settings.density, "density clusters")
-        near = self._with_neighbours(rows, key, max(self.settings.density.n_candidates, self._n_voters))
-        scored = with_predicted_cluster(near, self.settings.density)
+        density = self.settings.density
+        near = self._with_neighbours(rows, key, max(density.n_candidates, self._n_voters), density.metric)
+        scored = with_predicted_cluster(near, density)
         if self.settings.classifier is None:
             scored = scored.withColumn("chances", F.lit(None).cast("map<string, double>"))
+        elif self.forest:
+            scored = self.forest.with_chances(scored)
+        elif density.metric == EUCLIDEAN:
+            scored = with_votes(scored, self._n_voters)
         else:
-            scored = self.forest.with_chances(scored) if self.forest else with_votes(scored, self._n_voters)
+            scored = self._with_chances(scored.drop("position", "neighbours"), key)
         falls_back = ((F.col("cluster") == NOISE) | (F.col("strength") == 0)) & F.lit(self.n_drivers > 0)
         return with_choice(scored).select(
             *rows.columns,
@@ -182,9 +188,9 @@ class StyleModel:
         n_candidates = self.settings.density.n_candidates if self.settings.density else 0
         return PointIndex.build(first_copies(self.anchors, self.key, max(n_candidates, self._n_voters)))
 
-    def _with_neighbours(self, rows: DataFrame, key: Sequence[str], k: int) -> DataFrame:
+    def _with_neighbours(self, rows: DataFrame, key: Sequence[str], k: int, metric: str = EUCLIDEAN) -> DataFrame:
         carry = [*self.key, *self.anchors.drop(*self.key, "position").columns]
-        return self._index.nearest(self._placed(rows), key, k, carry)
+        return self._index.nearest(self._placed(rows), key, k, carry, metric=metric)
 
     def _with_chances(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         self._require(self.settings.classifier, "a classifier")

@@ -1,4 +1,4 @@
-"""Numbering rows without gathering a table, or one large group of it, in a single task."""
+"""Ranks and running totals, without gathering a table, or one large group of it, in a single task."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapflow.functions.arrays import constant
 from lapflow.operators.joins import join_summary
-from lapflow.runtime import materialize
+from lapflow.runtime import materialize, spool
 
 ID_LANES = 1 << 16
 
@@ -44,3 +44,22 @@ def ranked_in_group(rows: DataFrame, group: str, order: Sequence[str]) -> DataFr
     line, _ = ranked(rows, [group, *order])
     groups = line.groupBy(group).agg(F.min("rank").alias("first_rank"), F.count("*").alias("group_size"))
     return join_summary(line, groups, group).select(*rows.columns, F.expr("rank - first_rank AS rank"), "group_size")
+
+
+def with_totals_before(rows: DataFrame, amounts: Sequence[str], order: Sequence[str], group: str) -> DataFrame:
+    """Add ``<amount>_before``, each amount's sum over the rows of the same ``group`` that come earlier in ``order``.
+
+    A range sort cuts the table into bands, so a large group spreads over many tasks. Each band is summed on its
+    own, and only one total per band and group is brought together. ``group`` must not be null.
+    """
+    banded = spool(rows.repartitionByRange(group, *order).withColumn("band", F.spark_partition_id()))
+
+    def earlier(partition: Sequence[str], by: Sequence[str], suffix: str) -> list[Column]:
+        window = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(name).over(window), F.lit(0)).alias(f"{name}_{suffix}") for name in amounts]
+
+    totals = banded.groupBy(group, "band").agg(*(F.sum(name).alias(name) for name in amounts))
+    starts = totals.select(group, "band", *earlier([group], ["band"], "at_start"))
+    within = banded.select("*", *earlier([group, "band"], order, "in_band"))
+    before = (f"{name}_at_start + {name}_in_band AS {name}_before" for name in amounts)
+    return join_summary(within, starts, [group, "band"]).selectExpr(*rows.columns, *before)

@@ -3,6 +3,8 @@
 "Unseen" profiles are those of all other seasons. They are placed and scored without refitting anything.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from lapflow.columns import CAR_KEY, STYLE_FEATURES
 from lapflow.defaults import SEASON, STYLE_VARIANCE
 from lapflow.ml import validation
 from lapflow.ml.classifiers import per_candidate
+from lapflow.ml.density import EXCESS_OF_MASS, LEAVES, SELECTIONS, DensityRules, clusters_by_selection
 from lapflow.ml.manifold import with_layout
 from lapflow.ml.projection import Components, Projection
 from lapflow.ml.race_models import cluster_each_race
+from lapflow.ml.spatial import METRICS
 from lapflow.ml.style_model import StyleModel, StyleSettings, cross_validate
 from lapflow.operators import features, profiles, reports
 from lapflow.operators.joins import races_in, with_presence
@@ -52,6 +56,19 @@ def density_clusters(spark: SparkSession, folder: str, season: int = SEASON) ->
     return _fit(spark, folder, season, CLUSTERS_ONLY).anchors.select(*CAR_KEY, "core_distance", "cluster")
 
 
+def style_model_density_settings(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """Each profile's leaf cluster beside its most stable cluster, by Euclidean and by Manhattan distance."""
+    points = _points(spark, folder, season)
+
+    def clustered(metric: str) -> DataFrame:
+        fitted = clusters_by_selection(points, CAR_KEY, SELECTIONS, DensityRules(metric=metric))
+        leaves = fitted[LEAVES].selectExpr(*CAR_KEY, "core_distance", "cluster AS leaf_cluster")
+        stable = fitted[EXCESS_OF_MASS].selectExpr(*CAR_KEY, "cluster AS stable_cluster")
+        return leaves.join(stable, CAR_KEY).select(F.lit(metric).alias("metric"), "*")
+
+    return reduce(DataFrame.union, run_together(spark, *(partial(clustered, metric) for metric in METRICS)))
+
+
 def projection_table(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """The table behind the style scatter plot: two components and a colour group for every profile."""
     return training.projection_table(_fit(spark, folder, season, CLUSTERS_ONLY))
@@ -169,6 +186,14 @@ def fallback_driver_probabilities(spark: SparkSession, folder: str, season: int
     return per_candidate(fallen_back, model.anchors.select("driver"))
 
 
+def style_fallback_probabilities(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """Score unseen profiles with a saved forest model. Where one fits no cluster, list every driver's probability."""
+    model, unseen = _fit_for_unseen(spark, folder, season, StyleSettings(classifier="forest"))
+    chances = ("map_keys(chances) AS candidates", "map_values(chances) AS probabilities")
+    scored = saved_and_loaded(model).score(unseen, CAR_KEY)
+    return scored.selectExpr(*CAR_KEY, "cluster", "strength", "used_fallback", *chances, "likely_driver")
+
+
 def model_roundtrip(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """Score every profile with a freshly fitted model and with its saved copy, to show that they agree."""
     rows = _all_profiles(spark, folder, season)

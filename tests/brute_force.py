@@ -7,7 +7,9 @@ from itertools import groupby
 import numpy as np
 
 
-def distance_matrix(a, b):
+def distance_matrix(a, b, metric="euclidean"):
+    if metric == "manhattan":
+        return sum(np.abs(a[:, None, axis] - b[None, :, axis]) for axis in range(a.shape[1]))
     return np.sqrt(sum((a[:, None, axis] - b[None, :, axis]) ** 2 for axis in range(a.shape[1])))
 
 
@@ -30,12 +32,12 @@ class Leaves:
     ends_at: list[float]
 
 
-def leaf_clusters(points, min_cluster_size, min_samples) -> Leaves:
+def leaf_clusters(points, min_cluster_size, min_samples, metric="euclidean") -> Leaves:
     """Raise the level link by link and watch large groups join."""
     labels = np.full(len(points), -1)
     if len(points) <= min_samples:
         return Leaves(np.full(len(points), np.nan), labels, [], [])
-    distance = distance_matrix(points, points)
+    distance = distance_matrix(points, points, metric)
     core = np.sort(distance, axis=1)[:, min_samples]
     group, holds_cluster, found = np.arange(len(points)), np.zeros(len(points), dtype=bool), []
     large_since = np.full(len(points), np.inf)
@@ -55,10 +57,37 @@ def leaf_clusters(points, min_cluster_size, min_samples) -> Leaves:
     return Leaves(core, labels, [leaf[2] for leaf in found], [leaf[3] for leaf in found])
 
 
-def predict_clusters(training, leaves: Leaves, points, min_samples):
+def stable_clusters(points, min_cluster_size, min_samples, metric="euclidean") -> Leaves:
+    """Raise the level link by link, and weigh every candidate that ends against those chosen inside it."""
+    distance = distance_matrix(points, points, metric)
+    core = np.sort(distance, axis=1)[:, min_samples]
+    group, chosen = np.arange(len(points)), []
+    entered, large_since = np.full((2, len(points)), np.inf)
+    for level, links in groupby(_spanning_tree(np.maximum(distance, np.maximum.outer(core, core))), lambda x: x[0]):
+        large = [np.flatnonzero(group == g) for g in np.flatnonzero(np.bincount(group) >= min_cluster_size)]
+        for _, a, b in links:
+            group[group == group[a]] = group[b]
+        joining = Counter(group[members[0]] for members in large)
+        for members in (members for members in large if joining[group[members[0]]] > 1):
+            stability = (1 / entered[members] - 1 / level).sum() if entered[members].all() else np.inf
+            if stability >= sum(worth for first, _, worth, _ in chosen if first in members):
+                chosen = [other for other in chosen if other[0] not in members]
+                chosen.append((members[0], members, stability, level))
+            entered[members] = level
+        newly_large = (np.bincount(group)[group] >= min_cluster_size) & np.isinf(entered)
+        entered[newly_large] = large_since[newly_large] = level
+    found = Leaves(core, np.full(len(points), -1), [], [])
+    for number, (_, members, _, level) in enumerate(sorted(chosen, key=lambda candidate: candidate[0])):
+        found.cluster[members] = number
+        found.formed_at.append(large_since[members].min())
+        found.ends_at.append(level)
+    return found
+
+
+def predict_clusters(training, leaves: Leaves, points, min_samples, metric="euclidean"):
     """Cluster and strength of each new point; the training points are in key order."""
     answers = []
-    for distance in distance_matrix(points, training):
+    for distance in distance_matrix(points, training, metric):
         near = np.argsort(distance, kind="stable")[: 2 * min_samples]
         reach = np.maximum(np.maximum(distance[near], leaves.core[near]), distance[near[min_samples - 1]])
         cluster, level = leaves.cluster[near[reach.argmin()]], reach.min()

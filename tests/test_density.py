@@ -9,24 +9,31 @@ from lapflow.ml.basins import grow_basins
 from lapflow.ml.density import DensityRules, cluster_small_set, density_clusters
 from lapflow.ml.neighbours import TaskSizes
 from lapflow.ml.race_models import cluster_each_race
-from tests.brute_force import leaf_clusters, principal_scores
+from lapflow.ml.spatial import METRICS
+from tests.brute_force import leaf_clusters, principal_scores, stable_clusters
 from tests.building import by_key, points_frame
 
 
+@pytest.mark.parametrize("metric", METRICS)
 @settings(max_examples=150, deadline=None, database=None)
 @given(st.integers(0, 10**6), st.integers(1, 300), st.integers(2, 12), st.integers(1, 8), st.booleans())
-def test_a_small_set_within_a_task(seed, n, min_cluster_size, min_samples, on_lattice):
+def test_a_small_set_within_a_task(metric, seed, n, min_cluster_size, min_samples, on_lattice):
     random = np.random.default_rng(seed)
     points = random.normal(size=(n, random.integers(1, 5))) * 2 + random.integers(0, 3, (n, 1)) * 5
     points = points.round() if on_lattice else points
-    found = cluster_small_set(points, DensityRules(min_cluster_size, min_samples))
-    np.testing.assert_array_equal(found, leaf_clusters(points, min_cluster_size, min_samples).cluster)
+    found = cluster_small_set(points, DensityRules(min_cluster_size, min_samples, metric=metric))
+    np.testing.assert_array_equal(found, leaf_clusters(points, min_cluster_size, min_samples, metric).cluster)
 
 
 @pytest.mark.parametrize(
     ("rules", "sizes"),
-    [(DensityRules(8, 2), TaskSizes(200, max_rows=230)), (DensityRules(25, 12), TaskSizes(120))],
-    ids=["many regions", "many cells"],
+    [
+        (DensityRules(8, 2), TaskSizes(200, max_rows=230)),
+        (DensityRules(25, 12), TaskSizes(120)),
+        (DensityRules(4, 2, "eom"), TaskSizes()),
+        (DensityRules(8, 2, "eom", "manhattan"), TaskSizes(300)),
+    ],
+    ids=["many regions", "many cells", "most stable of many leaves", "most stable by Manhattan distance"],
 )
 def test_distributed_clustering(spark, rules, sizes):
     random = np.random.default_rng(1)
@@ -34,16 +41,19 @@ def test_distributed_clustering(spark, rules, sizes):
     ties = (random.normal(size=(200, 2)) * 2).round() + 20
     points = random.permutation(np.vstack([random.normal(size=(500, 2)), ties, remote_lattice, np.full((500, 2), 0.5)]))
     found = by_key(density_clusters(points_frame(spark, points), ["id"], rules, sizes), "id")
-    expected = leaf_clusters(points, rules.min_cluster_size, rules.min_samples)
+    definition = leaf_clusters if rules.selection == "leaf" else stable_clusters
+    expected = definition(points, rules.min_cluster_size, rules.min_samples, rules.metric)
     np.testing.assert_array_equal(found.core_distance, expected.core)
     np.testing.assert_array_equal(found.cluster, expected.cluster)
     leaves = found[found.cluster >= 0].groupby("cluster").first()
     assert (leaves.formed_at.tolist(), leaves.ends_at.tolist()) == (expected.formed_at, expected.ends_at)
 
 
-@pytest.mark.parametrize(("n", "core"), [(2, np.nan), (40, 0)], ids=["too few for a core", "one group only"])
-def test_without_two_large_groups_all_is_noise(spark, n, core):
-    found = by_key(density_clusters(points_frame(spark, np.zeros((n, 2))), ["id"]), "id")
+@pytest.mark.parametrize("selection", ["leaf", "eom"])
+@pytest.mark.parametrize(("n", "core"), [(2, np.nan), (5, 0), (40, 0)], ids=["no core", "no group", "one group only"])
+def test_without_two_large_groups_all_is_noise(spark, n, core, selection):
+    points = points_frame(spark, np.zeros((n, 2)))
+    found = by_key(density_clusters(points, ["id"], DensityRules(selection=selection)), "id")
     assert found.cluster.tolist() == [-1] * n
     np.testing.assert_array_equal(found.core_distance, core)
 
@@ -83,6 +93,7 @@ def test_a_constant_feature_does_not_change_the_clusters_of_a_long_race(spark):
     assert with_constant.equals(without)
 
 
-def test_rules_are_checked():
-    with pytest.raises(ValueError, match="min_cluster_size"):
-        DensityRules(min_cluster_size=1)
+@pytest.mark.parametrize(("name", "value"), [("min_cluster_size", 1), ("selection", "largest"), ("metric", "cosine")])
+def test_rules_are_checked(name, value):
+    with pytest.raises(ValueError, match=name):
+        DensityRules(**{name: value})

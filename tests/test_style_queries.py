@@ -7,6 +7,9 @@ import pandas as pd
 import pytest
 
 from lapflow.columns import CAR_KEY, STYLE_FEATURES
+from lapflow.ml.density import DensityRules
+from lapflow.ml.spatial import METRICS
+from lapflow.ml.style_model import StyleModel, StyleSettings
 from lapflow.queries import profiles_sql, streams, styles, telemetry_sql, traffic_sql, warehouse_sql
 from lapflow.queries.profiles_sql import FIVE_MEANS, HAS_FIVE
 from lapflow.sources.bundles import Bundle
@@ -201,6 +204,41 @@ def test_every_driver_has_a_probability_where_a_profile_fits_no_cluster(spark, f
     assert_same_rows(found[found.is_predicted][list(chosen)], chosen)
 
 
+def test_a_saved_forest_lists_all_probabilities_only_where_it_falls_back(spark, folder, expected):
+    found, rows = by_key(styles.style_fallback_probabilities(spark, folder), *CAR_KEY), expected.scored(expected.unseen)
+    assert_same_rows(found[[*CAR_KEY, "cluster", "strength"]], rows[[*CAR_KEY, "cluster", "strength"]])
+    assert found.used_fallback.tolist() == ((rows.cluster < 0) | (rows.strength == 0)).tolist()
+    assert found[~found.used_fallback][["candidates", "probabilities", "likely_driver"]].isna().all(axis=None)
+
+    found, rows = found[found.used_fallback], rows[found.used_fallback]
+    chances = np.stack(found.probabilities)
+    assert np.stack(found.candidates).tolist() == [expected.drivers] * len(found)
+    np.testing.assert_allclose(chances.sum(axis=1), 1)
+    assert found.likely_driver.tolist() == [expected.drivers[best] for best in chances.argmax(axis=1)]
+    assert (found.likely_driver == found.driver).mean() >= 0.7 * (rows.vote == rows.driver).mean()
+
+
+def test_leaves_and_most_stable_clusters_by_both_metrics(spark, folder, expected):
+    found = by_key(styles.style_model_density_settings(spark, folder), *CAR_KEY)
+    for metric in METRICS:
+        rows, leaves = found[found.metric == metric], brute_force.leaf_clusters(expected.points, 8, 2, metric)
+        np.testing.assert_allclose(rows.core_distance, leaves.core, rtol=0, atol=1e-9)
+        np.testing.assert_array_equal(rows.leaf_cluster, leaves.cluster)
+        stable = brute_force.stable_clusters(expected.points, 8, 2, metric)
+        np.testing.assert_array_equal(rows.stable_cluster, stable.cluster)
+
+
+def test_a_saved_model_assigns_clusters_by_its_own_metric_and_votes_as_before(spark, expected):
+    training, unseen = (spark.createDataFrame(rows[CAR_KEY + FIVE]) for rows in (expected.training, expected.unseen))
+    settings = StyleSettings(density=DensityRules(selection="eom", metric="manhattan"))
+    model = styles.saved_and_loaded(StyleModel.fit(training, CAR_KEY, settings))
+    found = by_key(model.score(unseen, CAR_KEY), *CAR_KEY)
+    stable = brute_force.stable_clusters(expected.points, 8, 2, "manhattan")
+    answers = brute_force.predict_clusters(expected.points, stable, expected.place(expected.unseen), 2, "manhattan")
+    np.testing.assert_allclose(found[["cluster", "strength"]], answers, rtol=0, atol=1e-9)
+    assert found.likely_driver.dropna().tolist() == expected.scored(expected.unseen).vote[found.used_fallback].tolist()
+
+
 def test_diagnostics(spark, folder, expected, tmp_path, monkeypatch):
     monkeypatch.setattr(styles, "scratch_path", lambda *_: str(tmp_path))
     found = by_key(styles.style_model_diagnostics(spark, folder), "driver")
