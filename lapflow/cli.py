@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lapflow.columns import ALL_FEATURES, CAR_KEY, STYLE_FEATURES
 from lapflow.defaults import SEASON
 from lapflow.errors import LapflowError
+from lapflow.ml.density import SELECTIONS, DensityRules
+from lapflow.ml.spatial import METRICS
 from lapflow.ml.style_model import StyleModel, StyleSettings
 from lapflow.operators.audits import orphan_rows
 from lapflow.operators.profiles import race_profiles
@@ -68,6 +70,12 @@ def audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return orphan_rows(_existing_warehouse(spark, options).stored()).groupBy("rule").count()
 
 
+def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Count the laps that are current, stale, missing or surplus against the exports."""
+    laps = maintenance.reconcile(_existing_warehouse(spark, options).stored(), _exports(spark, options))
+    return laps.groupBy("status").count()
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the warehouse's tables so that they read fast again after many changes."""
     _existing_warehouse(spark, options).compact()
@@ -76,7 +84,8 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Train and save a season's style model with its reports."""
     validate = options.diagnostics or options.classifier == "forest"
-    settings = StyleSettings(options.features, classifier=options.classifier, validate=validate)
+    density = DensityRules(options.min_cluster_size, options.min_samples, options.selection, options.metric)
+    settings = StyleSettings(options.features, density=density, classifier=options.classifier, validate=validate)
     stored = _existing_warehouse(spark, options).stored()
     model = training.train_style_model(stored, options.season, options.output, options.averages, settings)
     if options.diagnostics:
@@ -91,8 +100,9 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def run_study(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run and save the per-lap study of a season."""
-    study.run_study(_existing_warehouse(spark, options).stored(), options.season, options.output)
+    """Run and save the study of a season, on single laps or on race averages."""
+    settings = study.StudySettings(averages=bool(options.averages))
+    study.run_study(_existing_warehouse(spark, options).stored(), options.season, options.output, settings)
 
 
 OPTIONS = {
@@ -111,10 +121,15 @@ OPTIONS = {
     "classifier": {"choices": ("forest", "knn"), "default": "forest"},
     "averages": {
         "action": argparse.BooleanOptionalAction,
-        "help": "train on race profiles instead of laps; the default unless the season has one race",
+        "help": "use race profiles instead of laps; the default for training, unless the season has one race",
     },
+    "selection": {"choices": SELECTIONS, "default": DensityRules.selection, "help": "leaves, or excess of mass"},
+    "metric": {"choices": METRICS, "default": DensityRules.metric, "help": "the distance for density clusters"},
+    "min-cluster-size": {"type": int, "default": DensityRules.min_cluster_size, "help": "rows that make a cluster"},
+    "min-samples": {"type": int, "default": DensityRules.min_samples, "help": "the neighbour that measures density"},
     "diagnostics": {"action": "store_true", "help": "also write the projection, confusion counts and importances"},
 }
+DENSITY = ("selection", "metric", "min-cluster-size", "min-samples")
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "setup": (set_up, ("dump", "warehouse")),
     "land": (land, ("exports", "csv", "output")),
@@ -122,10 +137,11 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
     "refresh": (refresh, ("exports", "csv", "warehouse")),
     "repair": (repair, ("warehouse",)),
     "audit": (audit, ("warehouse",)),
+    "reconcile": (reconcile, ("exports", "csv", "warehouse")),
     "compact": (compact, ("warehouse",)),
-    "train": (train, ("warehouse", "season", "output", "features", "classifier", "averages", "diagnostics")),
+    "train": (train, ("warehouse", "season", "output", "features", "classifier", "averages", "diagnostics", *DENSITY)),
     "score": (score, ("warehouse", "season", "model", "output")),
-    "study": (run_study, ("warehouse", "season", "output")),
+    "study": (run_study, ("warehouse", "season", "output", "averages")),
 }
 
 

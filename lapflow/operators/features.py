@@ -1,16 +1,18 @@
 """The driving features of laps, and the sample-by-sample signals behind them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.columns import ALL_FEATURES, CAR_KEY, PEDAL_FEATURES, STYLE_FEATURES
+from lapflow.columns import ALL_FEATURES, CAR_KEY, CORNER_FEATURES, LAP_KEY, PEDAL_FEATURES, STYLE_FEATURES
 from lapflow.defaults import ATTACK_GAP_M
 from lapflow.functions import geometry, pedals
-from lapflow.functions.arrays import count_where, spread
-from lapflow.functions.corners import CORNER_CHANNELS, CornerRules, corner_measures
+from lapflow.functions.arrays import count_where, record, spread
+from lapflow.functions.corners import CORNER_CHANNELS, PAIRINGS, CornerRules, corner_measures
+from lapflow.functions.numeric import round2
 from lapflow.functions.pedals import PEDAL_CHANNELS, PEDAL_TOTALS
 from lapflow.functions.rules import is_close
 from lapflow.functions.traces import TRACE_COLUMNS, own
@@ -44,6 +46,23 @@ def corner_features(traces: DataFrame, rules: CornerRules = CornerRules()) -> Da
     return lap_passes(traces, rules).select("*", _corner_columns(rules)).drop("passes")
 
 
+def compare_pairings(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """Per lap, the corner features with each apex paired with its own entry, those by ``rank_``, and each ``_delta``.
+
+    They can differ only where apexes share an entry, that is where ``n_pairs`` exceeds ``n_entries``.
+    """
+    both = record(**{pairing: corner_measures(F.col("passes"), replace(rules, pairing=pairing)) for pairing in PAIRINGS})
+    by_corner, by_rank = F.col("corner"), F.col("rank")
+    return lap_passes(traces, rules).select("*", spread(both)).select(
+        *LAP_KEY,
+        F.size(F.array_distinct("passes.apex.apex_idx")).alias("n_pairs"),
+        F.size(F.array_distinct("passes.entry.entry_idx")).alias("n_entries"),
+        *(by_corner[name].alias(name) for name in CORNER_FEATURES),
+        *(by_rank[name].alias(f"rank_{name}") for name in CORNER_FEATURES),
+        *(round2(by_corner[name] - by_rank[name]).alias(f"{name}_delta") for name in CORNER_FEATURES),
+    )
+
+
 def all_features(traces: DataFrame, rules: CornerRules = CornerRules(), totals: Sequence[str] = ()) -> DataFrame:
     """``pedal_features`` and ``corner_features`` from one pass over the traces."""
     lap = traces.drop(*TRACE_COLUMNS, "markers").columns

@@ -12,8 +12,12 @@ from lapflow.errors import SchemaError
 from lapflow.functions.numeric import quantile_columns
 from lapflow.operators.features import car_means
 from lapflow.operators.joins import Races, join_summary, keep_races
+from lapflow.operators.ranking import with_totals_before
 from lapflow.sources.warehouse import Stored
 
+# Averages of equal values can differ by rounding, which a z-score would blow up into a difference of style.
+EQUAL_AVERAGES = 1e-9
+
 
 def select_races(
     stored: Stored, season: int | None = None, races: Races | None = None
@@ -90,15 +94,16 @@ def season_profiles(stored: Stored, features: Sequence[str] = STYLE_FEATURES) ->
     )
 
 
-def race_zscores(laps: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+def race_zscores(laps: DataFrame, features: Sequence[str] = ALL_FEATURES, tolerance: float = 0.0) -> DataFrame:
     """Replace each feature by its z-score within the race, which removes the effect of the circuit.
 
-    The deviation is the sample deviation; a feature that is constant in a race becomes null. The statistics are
-    aggregated and joined back, because a window would put all laps of a race in one task.
+    The deviation is the sample deviation; a feature that is constant in a race, within ``tolerance``, becomes null.
+    The statistics are aggregated and joined back, because a window would put all laps of a race in one task.
     """
+    varies = {name: F.min(name) + tolerance < F.max(name) for name in features}
     statistics = laps.groupBy("race_id").agg(
         *(F.avg(name).alias(f"{name}_mean") for name in features),
-        *(F.when(F.min(name) < F.max(name), F.stddev_samp(name)).alias(f"{name}_spread") for name in features),
+        *(F.when(varies[name], F.stddev_samp(name)).alias(f"{name}_spread") for name in features),
     )
     scores = {name: F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread") for name in features}
     return join_summary(laps, statistics, "race_id").withColumns(scores).select(*laps.columns)
@@ -109,7 +114,7 @@ def study_laps(
 ) -> DataFrame:
     """Clean-air laps, or their ``averages`` per race and driver, as race z-scores, where those are defined."""
     rows = (race_profiles if averages else feature_matrix)(stored, features, season)
-    return race_zscores(rows, features).dropna(subset=list(features))
+    return race_zscores(rows, features, EQUAL_AVERAGES if averages else 0.0).dropna(subset=list(features))
 
 
 def style_similarity(laps: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
@@ -133,6 +138,21 @@ def style_similarity(laps: DataFrame, features: Sequence[str] = ALL_FEATURES) ->
     )
 
 
+def style_drift(laps: DataFrame, schedule: DataFrame, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
+    """Per race and driver, the mean of their laps minus the mean of their earlier races of the season.
+
+    ``drift`` is the length of that difference. Races weigh the same and are ordered by their scheduled start; one
+    without a start or a season is left out. A driver's first race of a season has nothing to differ from.
+    """
+    styles = car_means(laps.dropna(subset="season"), features, also_by=("season",))
+    dated = join_summary(styles, schedule.select("race_id", "starts_at").dropna(), "race_id")
+    dated = dated.withColumns({"campaign": F.struct("season", "driver"), "races": F.lit(1)})
+    summed = with_totals_before(dated, ["races", *features], ["starts_at", "race_id"], "campaign")
+    changes = (f"{name} - try_divide({name}_before, races_before) AS {name}" for name in features)
+    drift = F.sqrt(reduce(add, (F.col(name) ** 2 for name in features))).alias("drift")
+    return summed.selectExpr(*CAR_KEY, "season", "n_laps", "races_before AS n_earlier", *changes).select("*", drift)
+
+
 def traffic_effect(stored: Stored, features: Sequence[str] = ALL_FEATURES) -> DataFrame:
     """Per driver and feature, the mean in traffic against the mean in clean air, over races that have both."""
     in_traffic = (F.col("attacking") == 1) | (F.col("defending") == 1)

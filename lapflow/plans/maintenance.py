@@ -1,23 +1,27 @@
-"""Corrections to a loaded warehouse, and the summary that shows their effect."""
+"""Corrections to a loaded warehouse, and the reports that show the need for them and their effect."""
 
 from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.columns import ALL_FEATURES, LAP_KEY
 from lapflow.functions.corners import CornerRules
+from lapflow.operators import traffic
 from lapflow.operators.audits import repeated_laps
 from lapflow.operators.features import lap_features
-from lapflow.operators.joins import races_in
+from lapflow.operators.joins import join_summary, keep_races, races_in
 from lapflow.operators.laps import green_laps
+from lapflow.operators.schedule import loadable_races
+from lapflow.plans.ingest import LoadRules
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.exports import Exports
 from lapflow.sources.warehouse import Stored, Warehouse
 
 LAP_COUNTS = ["n_laps", "n_drivers", "n_attacking", "n_defending", "n_features", "n_complete"]
+RECONCILED = sorted(["attacking", "defending", *ALL_FEATURES])
 
 
 def recomputed_features(stored: Stored, exports: Exports, rules: CornerRules = CornerRules()) -> DataFrame:
@@ -55,6 +59,45 @@ def repair_repeated_loads(warehouse: Warehouse) -> DataFrame:
     return copies
 
 
+def reconcile(stored: Stored, exports: Exports, rules: LoadRules = LoadRules(), tolerance: float = 1e-6) -> DataFrame:
+    """Compare the stored laps of all exported championship races with what a load would write. Nothing is changed.
+
+    A lap's ``status`` is missing, surplus, stale or current, and ``differences`` names the columns that are stale.
+    ``n_stored`` shows doubled laps, of which the first is compared. Stored laps without a lap number or a known
+    driver match nothing and are left out.
+    """
+    races = races_in(loadable_races(exports.schedule, exports))
+    exports = exports.of_races(races)
+    laps = materialize(green_laps(exports.laps, rules.caution_codes))
+    attacks = traffic.attacking_laps(laps, exports.telemetry, rules.max_gap)
+    exported = (
+        traffic.lap_context(laps, attacks, exports.entries, rules.leaders_defend)
+        .join(lap_features(laps, exports.telemetry, exports.markers, rules.corners), LAP_KEY)
+        .select(*LAP_KEY, F.struct(*RECONCILED).alias("exported"))
+    )
+    held = (
+        join_summary(keep_races(stored.laps, races).dropna(subset="lap_number"), stored.drivers, "driver_id")
+        .groupBy(*LAP_KEY)
+        .agg(F.count("*").alias("n_stored"), F.min(F.struct("lap_id", "attacking", "defending")).alias("first"))
+        .select(*LAP_KEY, "n_stored", "first.*")
+        .join(stored.features, "lap_id", "left")
+    )
+
+    def if_stale(name: str) -> Column:
+        old, new = F.col(name), F.col("exported")[name]
+        return F.when(~old.eqNullSafe(new) & F.coalesce(F.abs(old - new) > tolerance, F.lit(True)), name)
+
+    one_sided = F.when(F.col("lap_id").isNull(), "missing").when(F.col("exported").isNull(), "surplus")
+    differences = F.array_compact(F.array(*map(if_stale, RECONCILED)))
+    return held.join(exported, LAP_KEY, "full").select(
+        *LAP_KEY,
+        F.coalesce("n_stored", F.lit(0)).alias("n_stored"),
+        "lap_id",
+        one_sided.when(F.size(differences) > 0, "stale").otherwise("current").alias("status"),
+        F.when(one_sided.isNull(), differences).alias("differences"),
+    )
+
+
 def lap_totals(stored: Stored, by: Sequence[str]) -> DataFrame:
     """Counts of laps, drivers, flags and feature rows, and ``mean_<feature>``, grouped by columns of the laps."""
     complete = reduce(and_, (F.col(name).isNotNull() for name in ALL_FEATURES))

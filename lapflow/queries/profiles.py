@@ -6,6 +6,7 @@ from lapflow.columns import ALL_FEATURES, CAR_KEY
 from lapflow.defaults import SEASON
 from lapflow.operators import audits, profiles, reports
 from lapflow.runtime import materialize
+from lapflow.sources.exports import Exports
 from lapflow.sources.warehouse import Stored
 
 
@@ -45,6 +46,12 @@ def driver_style_similarity(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.style_similarity(profiles.study_laps(Stored.parquet(spark, folder)))
 
 
+def driver_style_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far, and in which features, each driver's race departs from their earlier races of the season."""
+    laps = profiles.study_laps(Stored.parquet(spark, folder))
+    return profiles.style_drift(laps, Exports.parquet(spark, folder).schedule)
+
+
 def traffic_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How each driver's features change in traffic, against their own clean-air laps in the same races."""
     return profiles.traffic_effect(Stored.parquet(spark, folder))

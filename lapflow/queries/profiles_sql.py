@@ -53,6 +53,24 @@ FROM ({CLEAN_AIR_LAPS} AND {HAS_EIGHT})
 WINDOW race AS (PARTITION BY race_id)
 """
 
+DRIVER_STYLE_DRIFT = f"""
+WITH styles AS (
+    SELECT race_id, driver, season, starts_at, count(*) AS n_laps, {for_each(ALL_FEATURES, "avg({0}) AS {0}")}
+    FROM ({RACE_ZSCORE}) JOIN (SELECT race_id, starts_at FROM race_schedule) USING (race_id)
+    WHERE {HAS_EIGHT} AND season IS NOT NULL AND starts_at IS NOT NULL
+    GROUP BY ALL
+),
+changes AS (
+    SELECT race_id, driver, season, n_laps, count(*) OVER earlier AS n_earlier,
+           {for_each(ALL_FEATURES, "{0} - (avg({0}) OVER earlier) AS {0}")}
+    FROM styles
+    WINDOW earlier AS (
+        PARTITION BY season, driver ORDER BY starts_at, race_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+)
+SELECT *, sqrt({for_each(ALL_FEATURES, "{0} * {0}", " + ")}) AS drift FROM changes
+"""
+
 SCALED = """
 ({0} - (SELECT avg({0}) FROM training))
 / (SELECT CASE WHEN min({0}) < max({0}) THEN stddev_pop({0}) ELSE 1 END FROM training) AS {0}

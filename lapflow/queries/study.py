@@ -94,7 +94,7 @@ def season_study(spark: SparkSession, folder: str, season: int = SEASON) -> Data
     return _saved_study(spark, folder, season, study.StudySettings())
 
 
-def profile_season_study(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+def season_study_on_averages(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """The same study on each driver's race averages, which are steadier than single laps."""
     return _saved_study(spark, folder, season, study.StudySettings(averages=True))
 
@@ -111,7 +111,8 @@ def _saved_study(spark: SparkSession, folder: str, season: int, settings: study.
     saved = study.run_study(Stored.parquet(spark, folder), season, scratch_path(spark, "study"), settings)
     labels = ("density_cluster", "kmeans_cluster", "is_test", "predicted_driver")
     scores = (F.lit(saved.values[name]).cast("double").alias(name) for name in SILHOUETTES)
-    return saved.table("labelled_laps").select(*dict.fromkeys([*settings.key, *CAR_KEY]), *PLANE, *labels, *scores)
+    names = [*CAR_KEY, "n_laps"] if settings.averages else [*LAP_ID, *CAR_KEY]
+    return saved.table("labelled_laps").select(*names, *PLANE, *labels, *scores)
 
 
 def _points(spark: SparkSession, folder: str, season: int) -> DataFrame:

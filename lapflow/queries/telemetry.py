@@ -82,6 +82,11 @@ def corner_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.corner_features(_corner_traces(spark, folder))
 
 
+def corner_features_by_own_apex(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lap's corner features with each apex paired with its own entry, against the rank pairing that is stored."""
+    return features.compare_pairings(_corner_traces(spark, folder))
+
+
 def corner_driver_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers compared corner by corner, over their green laps."""
     exports = Exports.parquet(spark, folder)

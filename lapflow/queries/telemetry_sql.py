@@ -182,12 +182,12 @@ LEFT JOIN (SELECT DISTINCT {LAP}, entry_idx, apex_idx, true AS one_corner FROM r
      USING ({LAP}, entry_idx, apex_idx)
 """
 
-CORNER_FEATURES = f"""
+MEANS_OVER_PAIRS = f"""
 WITH means AS (
-    SELECT {LAP}, avg(distance_m ORDER BY pair_no) FILTER (distance_m < 150) AS braking_m,
+    SELECT {LAP}, avg(distance_m ORDER BY apex_idx) FILTER (distance_m < 150) AS braking_m,
            CASE WHEN count(braking_speed - speed) = count(*) THEN avg(braking_speed - speed) END AS speed_lost,
            CASE WHEN count(throttle) = count(*) THEN avg(throttle) END AS pedal
-    FROM ({CORNER_PAIRING})
+    FROM pairs
     JOIN ({BRAKING_POINTS}) USING ({LAP}, entry_idx)
     JOIN (SELECT *, sample_idx AS apex_idx FROM ({LAP_TELEMETRY})) USING ({LAP}, apex_idx)
     GROUP BY {LAP}
@@ -199,6 +199,21 @@ SELECT {LAP}, round_even(braking_m * 100, 0) / 100 AS brake_distance,
 FROM ({ALL_LAPS}) LEFT JOIN means USING ({LAP})
 """
 
+CORNER_FEATURES = f"WITH pairs AS ({CORNER_PAIRING}) SELECT * FROM ({MEANS_OVER_PAIRS})"
+
+CORNER_FEATURES_BY_OWN_APEX = f"""
+WITH pairs AS (SELECT DISTINCT {LAP}, entry_idx, apex_idx FROM ({CORNER_ENTRIES})),
+counts AS (SELECT {LAP}, count(*) AS n_pairs, count(DISTINCT entry_idx) AS n_entries FROM pairs GROUP BY ALL)
+SELECT {LAP}, coalesce(n_pairs, 0)::INT AS n_pairs, coalesce(n_entries, 0)::INT AS n_entries,
+       own.brake_distance, own.corner_speed_diff, own.apex_throttle,
+       ranked.brake_distance AS rank_brake_distance, ranked.corner_speed_diff AS rank_corner_speed_diff,
+       ranked.apex_throttle AS rank_apex_throttle,
+       round(own.brake_distance - ranked.brake_distance, 2) AS brake_distance_delta,
+       round(own.corner_speed_diff - ranked.corner_speed_diff, 2) AS corner_speed_diff_delta,
+       round(own.apex_throttle - ranked.apex_throttle, 2) AS apex_throttle_delta
+FROM ({MEANS_OVER_PAIRS}) own JOIN ({CORNER_FEATURES}) ranked USING ({LAP}) LEFT JOIN counts USING ({LAP})
+"""
+
 CORNER_DRIVER_PROFILE = f"""
 WITH entries AS MATERIALIZED ({CORNER_ENTRIES}),
 apexes AS MATERIALIZED ({APEX_MATCH}),

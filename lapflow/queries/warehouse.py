@@ -160,6 +160,11 @@ def repeated_load_repair(spark: SparkSession, folder: str) -> DataFrame:
     return removed.unionByName(maintenance.repair_repeated_loads(warehouse))
 
 
+def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Lap by lap, what the warehouse lacks, holds too much or twice, or holds stale, against the raw exports."""
+    return maintenance.reconcile(Stored.parquet(spark, folder), Exports.parquet(spark, folder))
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the session's shared folder."""
     return Warehouse(spark, scratch_path(spark, "warehouse"))

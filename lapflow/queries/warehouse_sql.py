@@ -7,8 +7,9 @@ from collections.abc import Iterator
 
 from pyspark.sql.types import StructType
 
+from lapflow.columns import ALL_FEATURES
 from lapflow.queries.laps_sql import GREEN_LAPS
-from lapflow.queries.profiles_sql import EIGHT
+from lapflow.queries.profiles_sql import EIGHT, for_each
 from lapflow.queries.telemetry_sql import LAP, LAP_FEATURES, not_nan
 from lapflow.queries.traffic_sql import LAP_CONTEXT
 from lapflow.sources.schemas import DOUBLE, EXPORT_SCHEMAS, OPTIONAL_COLUMNS, SESSION_TABLES, WAREHOUSE_SCHEMAS
@@ -136,3 +137,27 @@ FROM stored_laps
 WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lap_number IS NOT NULL
 QUALIFY lap_id > kept_lap_id
 """
+
+NAME_IF_STALE = "CASE WHEN (held.{0} IS NULL) <> (fresh.{0} IS NULL) OR abs(held.{0} - fresh.{0}) > 1e-6 THEN '{0}' END"
+
+WAREHOUSE_RECONCILIATION = f"""
+WITH held AS (
+    SELECT *, count(*) OVER lap AS n_stored
+    FROM stored_laps JOIN stored_drivers USING (driver_id) LEFT JOIN stored_features USING (lap_id)
+    WHERE lap_number IS NOT NULL AND race_id IN (SELECT race_id FROM ({LOADABLE_RACES}))
+    WINDOW lap AS (PARTITION BY {LAP})
+    QUALIFY lap_id = min(lap_id) OVER lap
+),
+compared AS (
+    SELECT {LAP}, coalesce(n_stored, 0) AS n_stored, lap_id,
+           CASE WHEN lap_id IS NOT NULL AND fresh.clean IS NOT NULL THEN
+               list_sort(list_distinct([{for_each(["attacking", "defending", *ALL_FEATURES], NAME_IF_STALE)}]))
+           END AS differences
+    FROM held FULL JOIN ({RACE_INGEST_WITHOUT_IDS}) fresh USING ({LAP})
+)
+SELECT {LAP}, n_stored, lap_id,
+       CASE WHEN lap_id IS NULL THEN 'missing' WHEN differences IS NULL THEN 'surplus'
+            WHEN len(differences) > 0 THEN 'stale' ELSE 'current' END AS status,
+       differences
+FROM compared
+"""

@@ -1,15 +1,17 @@
 """The command line, from an old warehouse and new exports to scores."""
 
 import logging
+import re
 
 from lapflow.cli import main
+from lapflow.ml.density import DensityRules
 from lapflow.ml.style_model import StyleModel
 from lapflow.plans.training import training_rows
 from lapflow.sources.warehouse import Stored, Warehouse
 from tests.building import write_tables
 
 
-def test_set_up_load_train_and_score(spark, data_root, tmp_path, caplog):
+def test_set_up_load_train_and_score(spark, data_root, tmp_path, caplog, capsys):
     tables, warehouse = f"{data_root}/sf0.001", ["--warehouse", str(tmp_path / "warehouse")]
     caplog.set_level(logging.INFO, "lapflow")
 
@@ -17,11 +19,15 @@ def test_set_up_load_train_and_score(spark, data_root, tmp_path, caplog):
     assert main(["land", "--exports", tables, "--output", str(tmp_path / "landed")]) == 0
     assert main(["load", "--exports", tables, "--landed", str(tmp_path / "landed"), *warehouse]) == 0
     assert not Warehouse(spark, warehouse[1]).read("loads").isEmpty()
+    assert main(["reconcile", "--exports", tables, *warehouse]) == 0
+    assert re.findall("current|stale|missing|surplus", capsys.readouterr().out) == ["current"]
 
-    assert main(["train", "--classifier", "knn", "--output", str(tmp_path / "styles"), *warehouse]) == 0
+    choices = ["--classifier", "knn", "--metric", "manhattan", "--min-cluster-size", "5"]
+    assert main(["train", *choices, "--output", str(tmp_path / "styles"), *warehouse]) == 0
     assert "cluster_assignment.csv" in caplog.text
     model = str(tmp_path / "styles" / "model")
-    assert StyleModel.load(spark, model).key == ["race_id", "driver"]
+    saved = StyleModel.load(spark, model)
+    assert (saved.key, saved.settings.density) == (["race_id", "driver"], DensityRules(5, metric="manhattan"))
 
     assert main(["score", "--season", "2024", "--model", model, "--output", str(tmp_path / "scores"), *warehouse]) == 0
     assert "likely_driver" in spark.read.parquet(str(tmp_path / "scores")).first().asDict()

@@ -98,6 +98,13 @@ def test_pairing_by_corner_keeps_every_apex(tables):
         CornerRules(pairing="nearest")
 
 
+def test_the_pairings_differ_only_where_apexes_share_an_entry(tables):
+    found = {row.driver: row[3:] for row in features.compare_pairings(corners.corner_traces(*tables)).collect()}
+    assert found["plain"] == (1, 1, 31.62, 190, 40, 31.62, 190, 40, 0, 0, 0)
+    assert found["shared entry"] == (2, 1, 31.62, 135, 70, 31.62, 190, 40, 0, -55, 30)
+    assert found["no markers"] == found["no samples"] == (0, 0, *[None] * 9)
+
+
 def test_apex_entry_and_braking_point(tables):
     passes = corners.corner_passes(corners.corner_traces(*tables)).where("driver = 'shared entry'")
     assert tuples(passes, "apex.apex_idx", "entry.entry_idx", "entry.braking_idx") == [(6, 5, 1), (8, 5, 1)]

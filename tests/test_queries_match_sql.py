@@ -38,6 +38,7 @@ STATEMENTS = {
     telemetry.braking_points: telemetry_sql.BRAKING_POINTS,
     telemetry.corner_pairing: telemetry_sql.CORNER_PAIRING,
     telemetry.corner_features: telemetry_sql.CORNER_FEATURES,
+    telemetry.corner_features_by_own_apex: telemetry_sql.CORNER_FEATURES_BY_OWN_APEX,
     telemetry.corner_driver_profile: telemetry_sql.CORNER_DRIVER_PROFILE,
     telemetry.lap_features: telemetry_sql.LAP_FEATURES,
     traffic.attacking_laps: traffic_sql.ATTACKING_LAPS,
@@ -54,6 +55,7 @@ STATEMENTS = {
     profiles.race_zscore: profiles_sql.RACE_ZSCORE,
     profiles.top_driver_groups: profiles_sql.TOP_DRIVER_GROUPS,
     profiles.driver_style_similarity: profiles_sql.DRIVER_STYLE_SIMILARITY,
+    profiles.driver_style_drift: profiles_sql.DRIVER_STYLE_DRIFT,
     profiles.traffic_effect: profiles_sql.TRAFFIC_EFFECT,
     profiles.orphan_rows: profiles_sql.ORPHAN_ROWS,
     profiles.feature_page: profiles_sql.FEATURE_PAGE,
@@ -68,6 +70,7 @@ STATEMENTS = {
     warehouse.lap_merge: warehouse_sql.LAP_MERGE_WITHOUT_IDS,
     warehouse.feature_refresh: warehouse_sql.FEATURE_REFRESH,
     warehouse.repeated_load_repair: warehouse_sql.REPEATED_LOAD_REPAIR,
+    warehouse.warehouse_reconciliation: warehouse_sql.WAREHOUSE_RECONCILIATION,
     styles.standard_scale: profiles_sql.STANDARD_SCALE,
     streams.stream_green_laps: streams_sql.GREEN_LAP_TIMES,
     streams.stream_lap_features: streams_sql.SAMPLED_LAP_FEATURES,

@@ -163,9 +163,11 @@ def test_the_study_on_race_averages(spark, folder):
     races = laps.dropna(subset=EIGHT).groupby(["race_id", "driver"])[EIGHT].mean().groupby("race_id")
     rows = races.transform(lambda values: (values - values.mean()) / values.std()).dropna().reset_index()
     rows[PLANE] = brute_force.principal_scores(rows[EIGHT].to_numpy(), components=2)
-    found = by_key(study.profile_season_study(spark, folder), "race_id", "driver")
+    found = by_key(study.season_study_on_averages(spark, folder), "race_id", "driver")
     assert_same_rows(found[["race_id", "driver", *PLANE]], rows[["race_id", "driver", *PLANE]])
     assert found.density_cluster.tolist() == brute_force.leaf_clusters(rows[PLANE].to_numpy(), 60, 30).cluster.tolist()
+    sizes = laps.dropna(subset=EIGHT).groupby(["race_id", "driver"]).size()
+    assert found.n_laps.tolist() == sizes[list(zip(found.race_id, found.driver))].tolist()
     assert_good_kmeans(rows, found.kmeans_cluster)
     holdout_accuracy(found)
 
