@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.functions.arrays import record
-from lapflow.llm.prefix_sums import with_total_before
 from lapflow.llm.rows import KEY, pick, row_key, whole_text
 from lapflow.operators.joins import join_summary
-from lapflow.operators.ranking import ranked
+from lapflow.operators.ranking import ranked, with_totals_before
 from lapflow.runtime import spool
 
 BLANK = r"\x20\x09-\x0D"
@@ -77,8 +76,8 @@ def _plan(docs: DataFrame, weight: Column, rules: MixRules) -> DataFrame:
     budget = F.round("target").cast("long")
     source_size = F.greatest("source_size", F.lit(1))
     epochs, rest = F.call_function("div", budget, source_size), budget % source_size
-    last_epoch = F.least("size", F.greatest(rest - F.col("before"), F.lit(0)))
-    placed = with_total_before(sized, "size", ["draw", KEY, "serial"], "origin")
+    last_epoch = F.least("size", F.greatest(rest - F.col("size_before"), F.lit(0)))
+    placed = with_totals_before(sized, ["size"], ["draw", KEY, "serial"], "origin")
     return join_summary(placed, targets, "origin").withColumn("taken", epochs * F.col("size") + last_epoch)
 
 

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from lapflow.llm import stream_vbyte
 from lapflow.llm.batches import bounded, offsets_of, pack_integers, runs_of_weight, unpack_integers
 from lapflow.llm.byte_pairs import BatchEncoder
-from lapflow.llm.prefix_sums import with_total_before
 from lapflow.llm.rows import readable_text
+from lapflow.operators.ranking import with_totals_before
 from lapflow.runtime import collect_small, spool
 from lapflow.sources.files import Files, arrow_location
 
@@ -73,8 +73,8 @@ def write_token_files(
     order = [F.asc_nulls_last("doc_id"), "text_hash", "serial"]
     in_order = encoded.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "n_tokens", "ids")
     shards = spool(in_order.mapInArrow(write, "file string, n_docs bigint, n_tokens bigint"))
-    placed = with_total_before(shards.withColumn("corpus", F.lit(0)), "n_tokens", ["file"], "corpus")
-    placed.select(*shards.columns, F.col("before").alias("start")).write.parquet(f"{folder}/manifest")
+    placed = with_totals_before(shards.withColumn("corpus", F.lit(0)), ["n_tokens"], ["file"], "corpus")
+    placed.select(*shards.columns, F.col("n_tokens_before").alias("start")).write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:

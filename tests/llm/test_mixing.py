@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapflow.llm import queries
 from lapflow.llm.mixing import MixRules, mix, plan_mix, repeating_weights
-from lapflow.llm.prefix_sums import with_total_before
+from lapflow.operators.ranking import with_totals_before
 from tests.llm.building import awkward_documents, documents, prose, read, rows_of, write
 
 WEIGHTS = (1, 2, 3)
@@ -82,4 +82,4 @@ def test_sources_without_weight_get_nothing_and_the_rest_all_they_have(spark):
 def test_running_totals_cross_the_bands_of_a_large_group(spark, many_partitions):
     rows = spark.range(500).select("id", (F.col("id") < 450).alias("group"))
     expected = [(i, sum(range(0 if i < 450 else 450, i))) for i in range(500)]
-    assert rows_of(with_total_before(rows.withColumn("n", F.col("id")), "n", ["id"], "group"), "id", "before") == expected
+    assert rows_of(with_totals_before(rows, ["id"], ["id"], "group"), "id", "id_before") == expected
