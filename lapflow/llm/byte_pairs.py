@@ -3,23 +3,25 @@
 import json
 from collections.abc import Iterator
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lapflow.llm.batches import NEWLINE, SPACE, distinct_chunks, ids_by_text, offsets_of, runs_of_weight, utf8_bytes
+from lapflow.llm.batches import distinct_chunks, ids_by_text, offsets_of, runs_of_weight, utf8_bytes
 
 CHUNKS_AT_ONCE = 1 << 18
 BYTES_PER_CALL = 2048
+GAPS, STOPS = b" \n", b".,;:!?"
 
 
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A plain byte-level tokenizer never joins white space to the word before it. For such a tokenizer, texts are cut
-    after words and each distinct word of a batch is encoded once. Any other one encodes the texts whole.
+    A plain byte-level tokenizer never joins white space or punctuation to the word before it. For such a tokenizer,
+    texts are cut after words and each distinct word of a batch is encoded once. Any other one encodes them whole.
     """
 
     def __init__(self, definition: str):
@@ -43,15 +45,21 @@ class BatchEncoder:
             yield from (np.array(self._ids(text.as_py()), np.int32) for text in texts)
             return
         data, offsets = utf8_bytes(texts)
-        cut_before = _is_gap(data)
-        cut_before[:2] = False
-        cut_before[2:] &= ~self._may_be_blank[data[:-2], data[1:-1]]
+        cut_before = _is_one_of(data, GAPS + STOPS)
+        places = np.flatnonzero(cut_before)
+        cut_before[places] = self._ends_a_word(data, places)
         chunks, slots, sizes = distinct_chunks(data, offsets, cut_before)
         table, first_slots = self._chunk_ids(chunks), offsets_of(sizes)
         for start, stop in runs_of_weight(sizes, CHUNKS_AT_ONCE):
             for ids in ids_by_text(table, slots[first_slots[start] : first_slots[stop]], sizes[start:stop]):
                 yield ids.values.to_numpy()
 
+    def _ends_a_word(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether a text can be cut before each of these bytes without changing its ids."""
+        second_last, last, following = (data.take(places - back, mode="clip") for back in (2, 1, 0))
+        before_gap = _is_one_of(following, GAPS) & ~self._may_be_blank[second_last, last]
+        return before_gap | _is_one_of(following, STOPS) & _is_one_of(last, ascii_letters.encode())
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
@@ -59,7 +67,7 @@ class BatchEncoder:
         """Neighbouring chunks share a call wherever a text could be cut between them; byte counts part their ids."""
         data, offsets = utf8_bytes(chunks)
         lengths, starts = pc.binary_length(chunks).to_numpy(), offsets[:-1]
-        joinable = _is_gap(data[starts]) & ~self._may_be_blank[data[np.maximum(starts - 2, 0)], data[starts - 1]]
+        joinable = self._ends_a_word(data, starts)
         joinable[[start for start, _ in runs_of_weight(lengths, BYTES_PER_CALL)]] = False
         calls = (part.tobytes().decode() for part in np.split(data, starts[~joinable][1:]))
         ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.int32)
@@ -69,15 +77,15 @@ class BatchEncoder:
         return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
 
 
-def _is_gap(data: np.ndarray) -> np.ndarray:
-    return (data == SPACE) | (data == NEWLINE)
+def _is_one_of(data: np.ndarray, characters: bytes) -> np.ndarray:
+    return np.frombuffer(bytearray(data).translate(bytes(byte in characters for byte in range(256))), bool)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
 
     def stays_in_its_word(token: dict) -> bool:
-        plain = token["content"].isascii() and " " not in token["content"]
+        plain = token["content"].isascii() and set(GAPS + STOPS).isdisjoint(token["content"].encode())
         return plain and not (token["lstrip"] or token["rstrip"] or token["single_word"])
 
     return (

@@ -56,7 +56,7 @@ def write_token_files(
     if files.exists(folder):
         raise FileExistsError(folder)
     folder = files.qualified(folder)
-    encoded = spool(_encoded(docs, Path(tokenizer_path).read_text(encoding="utf-8"), end_id))
+    encoded = spool(_encoded(docs, BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8")), end_id))
     ranking = _ids_by_frequency(encoded)
     files.make_folder(f"{folder}/shards")
     _write_file(f"{folder}/ranking.bin", ranking.tobytes())
@@ -122,12 +122,11 @@ def parse_shard(content: bytes) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return doc_ids, lengths.view("<u4"), stream_vbyte.decode(control, data, n_ids)
 
 
-def _encoded(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
+def _encoded(docs: DataFrame, encoder: BatchEncoder, end_id: int) -> DataFrame:
     """Each row's packed ``ids``, with what orders rows of equal id and lets a range sort split identical ones."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = BatchEncoder(definition)
         for batch in bounded(batches, ENCODED_BYTES_AT_ONCE):
             lengths, packed = [], []
             for ids in encoder.encode(batch["text"]):

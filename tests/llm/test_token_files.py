@@ -16,6 +16,7 @@ from lapflow.llm.token_files import parse_shard, read_token_files, write_token_f
 from tests.llm.building import AWKWARD_TEXTS, awkward_documents, documents, in_order, read, rows_of
 
 BITS = [" ", " ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "the", "'s", "é", "😀", "1", "<|endoftext|>"]
+BITS += [".", ",", "?!", "'", "…", "Z:"]
 
 
 @pytest.fixture(scope="module")
