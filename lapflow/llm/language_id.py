@@ -38,7 +38,7 @@ class Evidence:
 
     @classmethod
     def of_documents(cls) -> "Evidence":
-        """Plain documents: ``source`` stands for the host. ``lang`` is a training label, and is not taken as a claim."""
+        """Plain documents: ``source`` stands for the host. ``lang`` is a training label, not a claim."""
         return cls("doc_id", readable_text(), F.col("source"), F.lit(None).cast("string"))
 
     @classmethod
@@ -79,7 +79,8 @@ def keep_known_languages(
 ) -> DataFrame:
     """The accepted documents, unchanged and with their repeats; only those in the ``wanted`` languages, if given."""
     findings = _findings(docs, model, Evidence.of_documents(), rules)
-    chosen = findings.where(F.col("accepted") & F.col("language").isin(*(model.languages if wanted is None else wanted)))
+    wanted = model.languages if wanted is None else wanted
+    chosen = findings.where(F.col("accepted") & F.col("language").isin(*wanted))
     picked = pick(docs, chosen.select(KEY, "repeats"))
     return picked.select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
