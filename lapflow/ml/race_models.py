@@ -72,7 +72,8 @@ def _place_per_race(laps: DataFrame, features: list[str], components: Components
         F.array(*map(F.avg, features)).alias("means"),
         F.array(*(F.covar_pop(a, b) for a, b in product(features, features))).alias("covariances"),
     )
-    models, _ = ranked(moments.select("race_id", "means", weights("means", "covariances").alias("weights")), ["race_id"])
+    models = moments.select("race_id", "means", weights("means", "covariances").alias("weights"))
+    models, _ = ranked(models, ["race_id"])
     scores = (" + ".join(f"weights[{i}][{j}] * (`{features[j]}` - means[{j}])" for j in axes) for i in axes)
     position = f"array({', '.join(scores)}) AS position"
     return materialize(join_summary(laps, models, "race_id").selectExpr(*LABELLED[:-1], "rank", position))

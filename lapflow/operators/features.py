@@ -51,7 +51,7 @@ def compare_pairings(traces: DataFrame, rules: CornerRules = CornerRules()) -> D
 
     They can differ only where apexes share an entry, that is where ``n_pairs`` exceeds ``n_entries``.
     """
-    both = record(**{pairing: corner_measures(F.col("passes"), replace(rules, pairing=pairing)) for pairing in PAIRINGS})
+    both = record(**{name: corner_measures(F.col("passes"), replace(rules, pairing=name)) for name in PAIRINGS})
     by_corner, by_rank = F.col("corner"), F.col("rank")
     return lap_passes(traces, rules).select("*", spread(both)).select(
         *LAP_KEY,
