@@ -19,6 +19,7 @@ from lapflow.runtime import spool
 
 BLOCK_BYTES = 2048
 SORT_LANES = 1 << 20
+USE = (KEY, "length", "position")
 
 
 def mark_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -41,20 +42,22 @@ def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 def _groups(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Per distinct row, the ``keeper`` and ``group_size`` of its text."""
     length = F.greatest(F.ceil(F.octet_length(whole_text()) / block_bytes), F.lit(1)).cast("int").alias("length")
-    rows = spool(docs.select(row_key(docs), length).groupBy(KEY, "length").count())
-    n_blocks, longest = rows.agg(F.sum("length"), F.max("length")).first()
+    texts = docs.select(row_key(docs), length, whole_text().cast("binary").alias("bytes"))
+    hashes = F.transform(_blocks(block_bytes), lambda block: F.xxhash64(block)).alias("hashes")
+    rows = spool(texts.select(KEY, "length", hashes).groupBy(KEY, "length", "hashes").count())
+    n_blocks, longest = rows.agg(F.sum(F.col("length") * F.col("count")), F.max("length")).first()
     salts = isqrt(n_blocks or 1)
 
-    symbols = docs.select(row_key(docs), length, whole_text().cast("binary").alias("bytes"))
-    symbols = symbols.select(KEY, "length", F.posexplode(_blocks(block_bytes)).alias("position", "symbol"))
-    identities = []
+    blocks = texts.select(KEY, "length", F.posexplode(_blocks(block_bytes)).alias("position", "symbol"))
+    symbols, identities = _packed_if_frequent(blocks, rows, salts), []
     for level in range(((longest or 1) - 1).bit_length() + 1):
-        names = spool(_named(symbols, salts))
+        names = spool(_named(symbols))
         identity = record(level=F.lit(level), name=F.col("name")).alias("identity")
         identities.append(names.where("length = 1").select(KEY, identity))
-        symbols = _paired(names.where("length > 1"))
+        symbols = _packed(_paired(names.where("length > 1")), salts)
 
-    named = spool(reduce(DataFrame.unionByName, identities).join(rows, KEY))
+    identified = reduce(DataFrame.unionByName, identities).dropDuplicates([KEY])
+    named = spool(identified.join(rows.select(KEY, "count"), KEY))
     groups = named.groupBy("identity").agg(F.max(KEY).alias("keeper"), F.sum("count").alias("group_size"))
     return join_summary(named, groups, "identity")
 
@@ -67,17 +70,34 @@ def _blocks(block_bytes: int) -> Column:
     return bind(F.col("bytes"), cut)
 
 
-def _named(symbols: DataFrame, salts: int) -> DataFrame:
-    """Replace each ``symbol`` by its ``name``, made of its sorting lane and its rank among that lane's symbols.
+def _packed(symbols: DataFrame, salts: int) -> DataFrame:
+    """The ``uses`` of each ``symbol``, in at most ``salts`` rows.
 
-    The uses of a symbol are first packed into at most ``salts`` rows. With the square root of all uses as that
-    number, neither a row nor a lane grows large, even if every block is the same.
+    With the square root of all uses as that number, neither a row nor a sorting lane grows large, even if every
+    block is the same.
     """
     salt = F.pmod(F.xxhash64(KEY, "position"), F.lit(salts))
-    packed = symbols.groupBy("symbol", salt).agg(F.collect_set(F.struct(KEY, "length", "position")).alias("uses"))
+    return symbols.groupBy("symbol", salt).agg(F.collect_set(F.struct(*USE)).alias("uses")).select("symbol", "uses")
+
+
+def _packed_if_frequent(blocks: DataFrame, rows: DataFrame, salts: int) -> DataFrame:
+    """``_packed`` without its shuffle for the bulk of the corpus: blocks with at most ``salts`` uses stay as they are.
+
+    The ``hashes`` in ``rows`` only choose a block's way to the sort. As there are fewer than ``salts`` + 1 squared
+    uses, at most ``salts`` hashes are frequent, which is a broadcast of 220,000 numbers for 100 TB.
+    """
+    uses = rows.select(F.explode("hashes").alias("hash"), "count").groupBy("hash").agg(F.sum("count").alias("n_uses"))
+    frequent = F.broadcast(spool(uses.where(F.col("n_uses") > salts).select("hash")))
+    blocks = blocks.withColumn("hash", F.xxhash64("symbol"))
+    rare = blocks.join(frequent, "hash", "left_anti").select("symbol", F.array(F.struct(*USE)).alias("uses"))
+    return rare.unionByName(_packed(blocks.join(frequent, "hash", "left_semi"), salts))
+
+
+def _named(symbols: DataFrame) -> DataFrame:
+    """Each use of a ``symbol`` with its ``name``, made of its sorting lane and its rank among that lane's symbols."""
     lane = F.pmod(F.xxhash64("symbol"), F.lit(SORT_LANES))
     rank = F.dense_rank().over(Window.partitionBy("lane").orderBy("symbol")).cast("long")
-    named = packed.withColumn("lane", lane).select("uses", (rank * SORT_LANES + F.col("lane")).alias("name"))
+    named = symbols.withColumn("lane", lane).select("uses", (rank * SORT_LANES + F.col("lane")).alias("name"))
     return named.select(F.inline("uses"), "name")
 
 
