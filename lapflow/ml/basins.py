@@ -6,9 +6,10 @@ Each pass at least halves the unsettled basins, and the large ones are never mer
 has to see the top of the hierarchy or any other global structure.
 
 A pass merges as far as it can within bounded regions, one task each. Merges into other regions are then followed
-to their ends by joins.
+to their ends by joins. A settled node is written once and takes no part in later passes.
 """
 
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -29,6 +30,7 @@ def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_regi
     """
     seats = nodes.select("basin", "level", "region")
     nodes = nodes.drop("region").withColumns({"formed_at": F.lit(None).cast("double"), "settled": F.lit(False)})
+    settled = []
     while True:
         moves = apply_to_both(
             seats,
@@ -46,15 +48,17 @@ def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_regi
                 "settled": F.coalesce("ends_settled", "settled"),
             }
         )
-        nodes = spool(moved.select(*nodes.columns))
-        n_unsettled = nodes.where("NOT settled").count()
+        moved = spool(moved.select(*nodes.columns))
+        settled.append(moved.where("settled"))
+        nodes = moved.where("NOT settled")
+        n_unsettled = nodes.count()
         if n_unsettled == 0:
-            return nodes.drop("settled")
+            return reduce(DataFrame.unionByName, settled).drop("settled")
         region = F.pmod(F.hash("basin"), ceil(n_unsettled / rows_per_region))
         links = spool(_relink(links, moves).withColumn("region", region))
         # Whether a basin is large at some level depends only on the nodes that joined it first.
         seat = F.row_number().over(Window.partitionBy("basin").orderBy("level"))
-        seats = nodes.where("NOT settled").select("basin", "level", region.alias("region"), seat.alias("seat"))
+        seats = nodes.select("basin", "level", region.alias("region"), seat.alias("seat"))
         seats = seats.where(F.col("seat") <= min_size)
 
 
