@@ -50,6 +50,41 @@ BSD_ENDORSEMENT = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
 products derived from this software without specific prior written permission.
 """
+MIT_NO_ATTRIBUTION = MIT[: MIT.index(", subject to")] + ".\n\n" + MIT[MIT.index("THE SOFTWARE IS PROVIDED") :]
+UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <https://unlicense.org>
+"""
+ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
 
 # The headers by which longer licences ask to be applied to a file.
 APACHE_HEADER = """
@@ -75,17 +110,25 @@ MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
+BOOST_HEADER = """
+Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+https://www.boost.org/LICENSE_1_0.txt)
+"""
 GPL, LGPL, AGPL = (f"GNU {kind}General Public License" for kind in ("", "Lesser ", "Affero "))
 
 # By SPDX identifier: the category, the name in running text, and the full text or header if it is known.
 SOFTWARE_LICENCES = {
     "MIT": ("permissive", "MIT License", MIT),
+    "MIT-0": ("permissive", "MIT No Attribution", MIT_NO_ATTRIBUTION),
     "ISC": ("permissive", "ISC License", ISC.format(condition=ISC_CONDITION)),
     "0BSD": ("permissive", "BSD Zero Clause License", ISC.format(condition="")),
     "BSD-2-Clause": ("permissive", "BSD 2-Clause License", BSD.format(endorsement="")),
     "BSD-3-Clause": ("permissive", "BSD 3-Clause License", BSD.format(endorsement=BSD_ENDORSEMENT)),
     "Apache-2.0": ("permissive", "Apache License, Version 2.0", APACHE_HEADER),
-    "Unlicense": ("public-domain", "Unlicense", None),
+    "BSL-1.0": ("permissive", "Boost Software License, Version 1.0", BOOST_HEADER),
+    "Zlib": ("permissive", "zlib License", ZLIB),
+    "Unlicense": ("public-domain", "Unlicense", UNLICENSE),
+    "EPL-2.0": ("copyleft", "Eclipse Public License 2.0", None),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", MOZILLA_HEADER),
     "GPL-2.0": ("copyleft", f"{GPL}, version 2", None),
     "GPL-3.0": ("copyleft", f"{GPL}, version 3", GNU_HEADER.format(name=GPL)),

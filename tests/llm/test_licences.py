@@ -1,9 +1,10 @@
 """The copyright holders and the house licence are made up."""
 
+import re
 import textwrap
 
 from lapflow.llm import queries
-from lapflow.llm.licence_texts import APACHE_HEADER, BSD, BSD_ENDORSEMENT, MIT
+from lapflow.llm.licence_texts import APACHE_HEADER, BOOST_HEADER, BSD, BSD_ENDORSEMENT, MIT, UNLICENSE, ZLIB
 from lapflow.llm.licences import known_licences, scan_licences
 from tests.llm.building import awkward_documents, documents, in_order, prose, read, rows_of
 
@@ -44,6 +45,19 @@ def test_layout_and_spelling_do_not_matter_but_wording_does(spark):
     assert [row[1:] for row in rows_of(result, "doc_id", "text", "licences", "category", "is_licence_text")] == cases
 
 
+def test_short_licences_are_told_from_their_close_relatives(spark):
+    cases = [
+        (MIT, ["MIT"], "permissive"),
+        (re.sub("(?s), subject to.*?portions of the.Software", "", MIT), ["MIT-0"], "permissive"),
+        (f"Copyright (C) 2031 Acme\n{ZLIB.replace('acknowledgment', 'acknowledgement')}", ["Zlib"], "permissive"),
+        (ZLIB.partition("3. This notice")[0], [], None),
+        (textwrap.fill(UNLICENSE.replace("https:", "http:"), 60), ["Unlicense"], "public-domain"),
+        (textwrap.indent(BOOST_HEADER.strip(), "// ") + "\n\nint main() {}", ["BSL-1.0"], "permissive"),
+    ]
+    result = scan_licences(documents(spark, [(i, case[0]) for i, case in enumerate(cases)]))
+    assert [row[1:] for row in rows_of(result, "doc_id", "text", "licences", "category")] == cases
+
+
 def test_every_known_wording_names_its_own_licence_only(spark):
     wordings = known_licences(spark).selectExpr("0L AS doc_id", "text", "licence AS truth")
     assert scan_licences(wordings).where("NOT is_licence_text OR licences != array(truth)").isEmpty()
