@@ -39,18 +39,21 @@ def covered_up_to(spans: Column) -> Column:
     return running(F.array_prepend(spans["end"], 0), F.greatest)
 
 
-def replaced(text: Column, spans: Column) -> Column:
-    """The text with each of the sorted spans swapped for its ``replacement``. Overlapping spans go as one."""
+def gaps(text: Column, spans: Column) -> Column:
+    """The text before each of the sorted spans, and that after the last; null where a span overlaps an earlier one."""
 
-    def rewrite(wide: Column, reach: Column) -> Column:
+    def cut(wide: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             piece = F.substring(wide, start * 4 + 1, (end - start) * 4)
-            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
+            return F.when(end >= start, F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32"))
 
-        def up_to(span: Column, i: Column) -> Column:
-            return F.when(span["start"] >= reach[i], F.concat(between(reach[i], span["start"]), span["replacement"]))
-
-        return F.concat_ws("", F.transform(spans, up_to), between(F.element_at(reach, -1), F.length(text)))
+        return F.zip_with(reach, F.array_append(spans["start"], F.length(text)), between)
 
     # With four bytes to each code point, a piece is found without reading the text from its beginning.
-    return bind(F.encode(text, "UTF-32"), lambda wide: bind(covered_up_to(spans), lambda reach: rewrite(wide, reach)))
+    return bind(F.encode(text, "UTF-32"), lambda wide: bind(covered_up_to(spans), lambda reach: cut(wide, reach)))
+
+
+def replaced(text: Column, spans: Column) -> Column:
+    """The text with each of the sorted spans swapped for its ``replacement``. Overlapping spans go as one."""
+    replacements = F.array_append(spans["replacement"], "")
+    return F.concat_ws("", F.zip_with(gaps(text, spans), replacements, lambda gap, mask: F.concat(gap, mask)))

@@ -24,6 +24,7 @@ def is_card(value: str) -> bool:
     return 14 <= len(backwards) <= 19 and total % 10 == 0
 
 
+TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 KINDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool, str.lower),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda ip: max(map(float, ip.split("."))) <= 255, str),
@@ -42,9 +43,21 @@ def entities_in(text: str) -> list[tuple]:
     return sorted(found)
 
 
-def all_spans(texts: list[str]) -> dict[str, list[tuple[int, int]]]:
+def close_pairs(text: str, width: int) -> set[tuple]:
+    """The terms on either side of each mention, with its entity."""
+    found, pairs = entities_in(text), set()
+    for i, mention in enumerate(found):
+        ends = [0, *(earlier[2] for earlier in found[: i + 1])]
+        following = found[i + 1][0] if i + 1 < len(found) else len(text)
+        before, after = text[max(ends[:-1]) : mention[0]].lower(), text[max(ends) : following].lower()
+        pairs |= {(term, mention[3:]) for term in TERM.findall(before)[::-1][:width] + TERM.findall(after)[:width]}
+    return pairs
+
+
+def all_spans(texts: list[str], min_texts: int = 2, width: int = 5) -> dict[str, list[tuple[int, int]]]:
     """Every entity against every term beside it, without any pruning."""
-    words = {text: list(regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)) for text in set(texts)}
+    words = {text: list(TERM.finditer(text)) for text in set(texts)}
+    close = {text: close_pairs(text, width) for text in words}
     terms = {text: {word[0].lower() for word in found} for text, found in words.items()}
     entities = {text: entities_in(text) for text in words}
     n_term, holders = Counter(term for text in texts for term in terms[text]), defaultdict(list)
@@ -52,15 +65,16 @@ def all_spans(texts: list[str]) -> dict[str, list[tuple[int, int]]]:
         for entity in {span[3:] for span in entities[text]}:
             holders[entity].append(text)
 
-    def reveals(term: str, entity: tuple) -> bool:
+    def reveals(term: str, entity: tuple, within: str) -> bool:
         both = [text for text in holders[entity] if term in terms[text]]
         prior = len(holders[entity]) / len(texts)
-        return len(set(both)) >= 2 and prior < 1 and log(len(both) / n_term[term] / prior) >= -0.9 * log(prior)
+        is_linked = len(set(both)) >= min_texts or (term, entity) in close[within]
+        return is_linked and prior < 1 and log(len(both) / n_term[term] / prior) >= -0.9 * log(prior)
 
     spans = {}
     for text, found in entities.items():
         outside = [w for w in words[text] if not any(s[0] <= w.start() and w.end() <= s[2] for s in found)]
-        added = [(w.start(), 4, w.end()) for w in outside if any(reveals(w[0].lower(), s[3:]) for s in found)]
+        added = [(w.start(), 4, w.end()) for w in outside if any(reveals(w[0].lower(), s[3:], text) for s in found)]
         spans[text] = [(span[0], span[2]) for span in sorted(found + added)]
     return spans
 
@@ -87,24 +101,41 @@ def test_the_query_matches_brute_force(spark, folder, tmp_path, tricky):
     assert in_order((*row[:6], re.sub("[a-z]", "", row[6])) for row in result) == in_order(expected)
 
 
+@pytest.mark.parametrize(("min_texts", "width"), [(1, 0), (2, 0), (3, 2)])
+def test_other_rules_match_brute_force(spark, no_broadcast, min_texts, width):
+    dice, texts = random.Random(4), []
+    for person in dice.choices(range(150), k=400):
+        words = [f"p{person}@mail.test", f"name{person}", f"town{person // 2}", *prose(dice.randrange(600), 6).split()]
+        texts.append(" ".join(dice.sample(words, 8)))
+    texts += texts[:40]
+    expected, rules = all_spans(texts, min_texts, width), DisclosureRules(min_texts=min_texts, context_terms=width)
+    for row in sanitise(documents(spark, enumerate(texts)), rules).collect():
+        assert [(span.start, span.end) for span in row.spans] == expected[row.text]
+    assert sum(map(len, expected.values())) > 1.2 * sum(len(entities_in(text)) for text in expected)
+
+
 def test_revealing_terms_are_generalised_or_removed_and_clean_texts_left_alone(spark):
-    common = [(i, f"write to the harbour office in town {prose(i, 5)}") for i in range(300)]
+    common = [(i, f"write to the harbour office in town at a single {prose(i, 5)}") for i in range(300)]
     secret = [
         (1000, "Write to Zyxwick in Harrowmere: jo@mail.test 😀"),
         (1001, "the town Harrowmere, JO@mail.test or +44 20 7946 0000, zyxwick office"),
         (1002, "a single Quixley at 10.0.0.1"),
         (1003, "a single Quixley at 10.0.0.1"),
+        (1004, "Vextley, Plumtide: write to the harbour office at 10.0.0.2 to Vextley"),
     ]
     result = dict(rows_of(sanitise(documents(spark, common + secret)), "doc_id", "sanitised"))
     assert [result.pop(doc_id) for doc_id, _ in secret] == [
         "Write to [removed] in har*: [email] 😀",
         "the town har*, [email] or [phone], [removed] office",
-        "a single Quixley at [ip]",
-        "a single Quixley at [ip]",
+        "a single [removed] at [ip]",
+        "a single [removed] at [ip]",
+        "[removed], Plumtide: write to the harbour office at [ip] to [removed]",
     ]
     assert result == dict(common)
     strict = sanitise(documents(spark, common + secret), DisclosureRules(min_texts=1))
-    assert "Quixley" not in strict.where("doc_id = 1002").first().sanitised
+    assert "Plumtide" not in strict.where("doc_id = 1004").first().sanitised
+    lenient = sanitise(documents(spark, common + secret), DisclosureRules(context_terms=0))
+    assert lenient.where("doc_id = 1002").first().sanitised == "a single Quixley at [ip]"
 
 
 def test_long_runs_and_long_lists_are_handled_whole(spark):
