@@ -2,6 +2,7 @@
 
 Every start is seeded from all points by k-means++ (Arthur and Vassilvitskii, 2007) and takes Lloyd's steps on all
 points until it has converged. One pass serves all starts that are still moving, so twenty cost as many as one.
+A centre that keeps its heading steps beyond its members' mean, which about halves the passes where clusters overlap.
 """
 
 import logging
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 MAX_STEPS = 300
 # A start has converged when no centre is farther than this from the mean of its members, in standardised units.
 TOLERANCE = 0.005
+# How far such a step goes, in units of the way to the mean. Any stride below 2 still lowers the cost.
+LONG_STRIDE = 1.9
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,16 @@ class Centres:
         """
         points = spool(points.select(*key, "position"))
         centres, costs, moving = _seeds(points, key, k, starts, seed), np.full(starts, np.inf), np.arange(starts)
+        headings = np.zeros_like(centres)
         for _ in range(max_steps):
             sizes, means, cost = _assign(points, centres[moving])
             costs[moving] = np.where(sizes.all(axis=1), cost, np.inf)
-            moves = np.linalg.norm(means - centres[moving], axis=2).max(axis=1) > TOLERANCE
-            moving = moving[moves]
-            centres[moving] = means[moves]
+            pulls = means - centres[moving]
+            moves = np.linalg.norm(pulls, axis=2).max(axis=1) > TOLERANCE
+            moving, pulls = moving[moves], pulls[moves]
+            on_course = (pulls * headings[moving]).sum(axis=2, keepdims=True) > 0
+            centres[moving] += np.where(on_course, LONG_STRIDE, 1) * pulls
+            headings[moving] = pulls
             if len(moving) == 0:
                 break
         else:
@@ -93,11 +100,11 @@ def _seeds(points: DataFrame, key: Sequence[str], k: int, starts: int, seed: int
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            positions, lot, winners = to_matrix(batch["position"]), batch["lot"].to_numpy().view(np.uint64), []
+            axes, lot, winners = _axes(batch), batch["lot"].to_numpy().view(np.uint64), []
             for start, (chosen, scrambler) in enumerate(zip(centres, scramblers)):
-                odds = np.min([((positions - centre) ** 2).sum(axis=1) for centre in chosen] or [1.0], axis=0)
+                odds = np.min([((axes - np.c_[centre]) ** 2).sum(axis=0) for centre in chosen] or [1.0], axis=0)
                 speed = odds / -np.log((((lot * scrambler) >> np.uint64(12)) + 0.5) / 2**52)
-                winners.append({"start": start, "speed": speed.max(), "position": positions[speed.argmax()]})
+                winners.append({"start": start, "speed": speed.max(), "position": axes[:, speed.argmax()]})
             yield pa.RecordBatch.from_pylist(winners)
 
     for n_chosen in range(k):
@@ -117,23 +124,25 @@ def _assign(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((n_sets, k, n_axes + 2))
-        for positions in (to_matrix(batch["position"]) for batch in batches):
-            totals += [_totals(positions, own) for own in centres]
+        for axes in map(_axes, batches):
+            terms = np.vstack([(axes**2).sum(axis=0), np.ones(axes.shape[1]), axes])
+            totals += [_totals(terms, own) for own in centres]
         yield pa.record_batch({"totals": from_matrix(totals.reshape(1, -1))})
 
     partial = points.select("position").mapInArrow(add_up, "totals array<double>")
     summed = partial.agg(Summarizer.sum(array_to_vector(F.col("totals")))).collect()[0][0].toArray()
-    summed = summed.reshape(n_sets, k, -1)
+    squares, sizes, sums = np.split(summed.reshape(n_sets, k, -1), [1, 2], axis=2)
+    costs = squares.sum(axis=(1, 2)) + (centres * (sizes * centres - 2 * sums)).sum(axis=(1, 2))
     # Costs that differ only by the order of summation count as equal, which keeps the choice repeatable.
-    return summed[..., 0], _means(summed, centres), summed[..., 1].sum(axis=1).astype(np.float32)
+    return sizes[..., 0], np.divide(sums, sizes, out=centres.copy(), where=sizes > 0), costs.astype(np.float32)
 
 
-def _totals(positions: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the sums of 1, of the squared distance and of each coordinate of its members."""
-    nearest = ((centres**2).sum(axis=1) - 2 * positions @ centres.T).argmin(axis=1)
-    terms = (None, ((positions - centres[nearest]) ** 2).sum(axis=1), *positions.T)
-    return np.stack([np.bincount(nearest, term, len(centres)) for term in terms], axis=1)
+def _axes(batch: pa.RecordBatch) -> np.ndarray:
+    """The positions with one row per axis. NumPy is several times faster on a few long rows than on many short ones."""
+    return np.ascontiguousarray(to_matrix(batch["position"]).T)
 
 
-def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.divide(totals[..., 2:], totals[..., :1], out=centres.copy(), where=totals[..., :1] > 0)
+def _totals(terms: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre, the sums over its members of the rows of ``terms``: the squared length, 1 and each coordinate."""
+    nearest = (terms[1:].T @ np.vstack([(centres**2).sum(axis=1), -2 * centres.T])).argmin(axis=1)
+    return np.stack([np.bincount(nearest, term, len(centres)) for term in terms], axis=1)

@@ -64,6 +64,16 @@ def test_kmeans_reports_starts_that_did_not_converge(spark, caplog):
     assert "4 of 4 k-means starts did not converge" in caplog.text
 
 
+def test_long_strides_save_passes_on_overlapping_clusters_and_cost_none_on_distinct_ones(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    distinct = points_frame(spark, random.normal(size=(300, 1)) + np.arange(300)[:, None] % 3 * 1000)
+    assert Centres.fit(distinct, ["id"], k=3, starts=4, max_steps=2).n_unconverged == 0
+    even = points_frame(spark, np.linspace(0, 4, 2000)[:, None])
+    with_strides = Centres.fit(even, ["id"], k=4, max_steps=15).n_unconverged
+    monkeypatch.setattr("lapflow.ml.kmeans.LONG_STRIDE", 1)
+    assert with_strides == 0 < Centres.fit(even, ["id"], k=4, max_steps=15).n_unconverged
+
+
 def test_kmeans_needs_enough_distinct_points(spark):
     with pytest.raises(NotEnoughData, match="only 6"):
         Centres.fit(points_frame(spark, np.arange(60)[:, None] % 6), ["id"])
