@@ -114,8 +114,12 @@ def _tiles(nodes: DataFrame, size: BlockSize) -> DataFrame:
     block = F.xxhash64("cohort", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).alias("block")
     blocks = join_summary(candidates, candidates.groupBy("cohort").agg(n_blocks), "cohort").select("node", block)
 
-    cells = spool(entries.join(blocks, "node").groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes")))
-    meetings = cells.join(cells.select("bucket", F.col("block").alias("partner")), "bucket")
+    # The blocks of a crowded bucket are salted into lanes, so that no task has to list all of its tiles.
+    n_lanes = F.ceil(F.col("n_nodes") / size.texts).alias("n_lanes")
+    cells = entries.join(blocks, "node").groupBy("bucket", n_lanes, "block").agg(F.collect_list("node").alias("nodes"))
+    cells = spool(cells.withColumn("lane", F.pmod("block", "n_lanes")))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
+    meetings = cells.join(cells.select("bucket", every_lane, F.col("block").alias("partner")), ["bucket", "lane"])
     meetings = meetings.where("block != partner OR size(nodes) > 1").groupBy("block", "partner")
     sides = meetings.agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     return spool(sides.select(F.explode("nodes").alias("node"), "block", "partner"))
