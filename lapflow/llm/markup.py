@@ -18,7 +18,10 @@ TOKEN = re.compile(
     rf"|(/?)([a-z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|[!?][^>]*+(?:>|\Z))",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
-LABEL = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""")
+LABEL = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*))""", re.IGNORECASE)
+LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# The digits of "col2" tell boxes apart, while those of "post-17" or "post1234" only count them.
+CLASS_WORD = re.compile(r"[a-z]+(?:\d\d?(?!\d))?")
 HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 
 # Tags that do not interrupt a run of text, and tags that only put white space into it.
@@ -45,6 +48,13 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Headings with which authors open such a box.
+FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ )?(?:reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)"
+    r"|advertisement|sponsored|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
 UNNAMED_BOXES = frozenset(["div", "section", "td"])
 
 
@@ -52,8 +62,8 @@ UNNAMED_BOXES = frozenset(["div", "section", "td"])
 class Block:
     """An element with its children, or a text and the number of its characters that lie in links.
 
-    Blocks of different pages may stand for each other if they have the same ``symbol``: the tag and its first
-    label without digits, and a mark if the markup calls it furniture. An unnamed box goes by its first child.
+    Blocks of different pages may stand for each other if they have the same ``symbol``: the tag, its first label
+    without serial numbers, and a mark if the markup calls it furniture. An unnamed box goes by its first child.
     """
 
     symbol: str
@@ -135,8 +145,15 @@ class _PageBuilder:
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 self._append(Block(TEXT, [], text, self._link_chars))
+                if self._open[-1][0] in SUBHEADINGS and FURNITURE_CAPTION.fullmatch(text):
+                    self._mark_captioned(*self._open[-2])
             self._run, self._link_chars = [], 0
 
+    @staticmethod
+    def _mark_captioned(tag: str, box: Block) -> None:
+        if tag in UNNAMED_BOXES and len(box.children) == 1 and not box.symbol.endswith(FURNITURE_MARK):
+            box.symbol += f" {FURNITURE_MARK}"
+
     def _append(self, block: Block) -> Block:
         parent = self._open[-1][1]
         if parent.symbol in UNNAMED_BOXES:
@@ -148,9 +165,11 @@ class _PageBuilder:
 def _symbol(tag: str, attributes: str) -> str:
     symbol, is_furniture = tag, tag in FURNITURE_TAGS
     if attributes:
-        attributes = attributes.lower()
-        is_furniture |= bool(HIDDEN.search(attributes))
-        if labels := " ".join(map("".join, LABEL.findall(attributes))).split():
-            symbol += " " + "-".join(re.findall("[a-z]+", labels[0]))
-            is_furniture |= not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", " ".join(labels)))
+        is_furniture |= bool(HIDDEN.search(attributes.lower()))
+        found = ((name.lower(), "".join(quoted).strip()) for name, *quoted in LABEL.findall(attributes))
+        if labels := {name: value for name, value in found if value}:
+            first = labels[min(labels)].lower().split()[0]
+            symbol += " " + "-".join((CLASS_WORD if "class" in labels else LABEL_WORD).findall(first))
+            words = LABEL_WORD.findall(" ".join(labels.values()))
+            is_furniture |= not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
     return f"{symbol} {FURNITURE_MARK}" if is_furniture else symbol
