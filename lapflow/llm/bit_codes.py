@@ -7,19 +7,21 @@ See Gao and Long, "RaBitQ: quantizing high-dimensional vectors with a theoretica
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapflow.llm.batches import utf8_bytes
-from lapflow.ml.tasks import apply_to_both
+from lapflow.ml.tasks import apply_to_both, from_matrix, to_matrix
 from lapflow.runtime import collect_small, spool
+from lapflow.sources.bundles import Bundle, save_bundle
 
+KIND = "bit code index"
 MAX_DIMENSIONS = 4096
 MIN_CODE_BITS = 256
 MIN_INDEX_BLOCKS = 8
@@ -88,6 +90,21 @@ class BitCodeIndex:
         columns = f"{vectors.schema.toNullable().toDDL()}, code binary, scale double, error double"
         return cls(quantiser, spool(vectors.mapInArrow(encode, columns)), size)
 
+    def save(self, folder: str) -> None:
+        """Publish the index in ``folder``, all at once, so that other applications can search it."""
+        spark, (centre, rotation) = self.codes.sparkSession, astuple(self.quantiser)
+        axes = pa.table({"axis": np.arange(len(centre)), "centre": centre, "rotation": from_matrix(rotation)})
+        tables = {"codes": self.codes, "axes": spark.createDataFrame(axes)}
+        save_bundle(spark, folder, KIND, {"size": self.size}, tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "BitCodeIndex":
+        """The index that was last saved in ``folder``."""
+        saved = Bundle(spark, folder, KIND)
+        axes = saved.table("axes").toArrow().sort_by("axis")
+        quantiser = Quantiser(axes["centre"].to_numpy(), to_matrix(axes["rotation"]))
+        return cls(quantiser, saved.table("codes"), saved.values["size"])
+
     def search(
         self, queries: DataFrame, k: int, confidence: float = 1.9, values_per_block: int = VALUES_PER_BLOCK
     ) -> DataFrame:

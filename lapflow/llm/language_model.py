@@ -6,15 +6,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapflow.functions.arrays import constant
 from lapflow.llm.batches import SPACE, bounded, offsets_of, utf8_bytes
 from lapflow.llm.rows import readable_text
-from lapflow.ml.tasks import from_matrix
+from lapflow.ml.tasks import from_matrix, to_matrix
 from lapflow.runtime import collect_small
+from lapflow.sources.bundles import Bundle, save_bundle
 
+KIND = "language model"
 UNKNOWN = "und"
 MAX_LANGUAGES = 200
 TRAINING_DOCS = 5000
@@ -66,6 +68,18 @@ class LanguageModel:
         weights[0], weights[:, BUCKETS] = 0, 0
         return cls(languages, weights)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish the model in ``folder``, to apply it later to corpora that have no labels."""
+        rows = pa.table({"label": np.arange(len(self.languages)), "weights": from_matrix(self.weights)})
+        save_bundle(spark, folder, KIND, {"languages": self.languages}, {"weights": spark.createDataFrame(rows)})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that was last saved in ``folder``."""
+        saved = Bundle(spark, folder, KIND)
+        weights = saved.table("weights").toArrow().sort_by("label")["weights"]
+        return cls(tuple(saved.values["languages"]), to_matrix(weights))
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by ``has_letters`` and by ``log_likelihood``, an array in the order of ``languages``."""
         weights = rows.sparkSession.sparkContext.broadcast(self.weights)

@@ -58,6 +58,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows_of(result, "query_id", "rank", "vec_id") == [(0, 1, 4), (0, 2, 1), (0, 3, 2), (0, 4, 3)]
 
 
+def test_a_saved_index_finds_the_same_neighbours(spark, folder, tmp_path):
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    index, asking = BitCodeIndex.build(rows), rows.where("vec_id < 30")
+    index.save(str(tmp_path))
+    assert rows_of(BitCodeIndex.load(spark, str(tmp_path)).search(asking, 5)) == rows_of(index.search(asking, 5)) != []
+
+
 def test_a_single_vector_has_no_neighbour(spark):
     rows = spark.createDataFrame(table("embeddings", [(0, [1, 2])]))
     assert BitCodeIndex.build(rows).search(rows, 3).isEmpty()

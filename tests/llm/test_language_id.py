@@ -60,6 +60,13 @@ def test_a_declaration_that_every_page_makes_counts_for_little(spark, toy_model)
     assert probe.confidence == pytest.approx(0.5, abs=0.03) and not probe.accepted
 
 
+def test_a_saved_model_judges_unlabelled_documents_as_the_original_does(spark, toy_model, tmp_path):
+    toy_model.save(spark, str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.languages == toy_model.languages and (loaded.weights == toy_model.weights).all()
+    assert rows_of(keep_known_languages(documents(spark, [(1, NORTH), (2, SOUTH)]), loaded, ["so"]), "doc_id") == [(2,)]
+
+
 def test_only_documents_in_known_languages_are_kept(spark, toy_model):
     good = [(100, NORTH.upper()), (100, NORTH.upper()), (None, SOUTH), (101, f"{SOUTH} " * 50_000)]
     docs = documents(spark, good + awkward_documents())
