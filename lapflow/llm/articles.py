@@ -151,7 +151,9 @@ def _in_article(core: _Region, boxes: list[_Region], headlines: list[_Region]) -
     start, stop, own = parts[0].start, parts[-1].stop, {id(outer.node) for outer in core.lineage()}
     kept = [place >= min(start, head.start) for place in range(max(stop, frame.stop if is_framed else 0))]
     for box in boxes:
-        is_apart = (box.stop <= start or box.start >= stop) and not box.covers(head)
+        # An article that is written straight into the page has the page's other boxes beside it, not in it.
+        is_layout = core.parent is None and tag_of(box.node.symbol) == "div"
+        is_apart = (is_layout or box.stop <= start or box.start >= stop) and not box.covers(head)
         if is_apart or (box.label.is_aside and id(box.node) not in own):
             kept[box.start : box.stop] = [False] * len(kept[box.start : box.stop])
     return kept

@@ -28,6 +28,7 @@ LAYOUTS = {
     "lead and body": '<div class="k8">{h1}{first}<div class="b">{rest}</div></div><div class="k5">{signed}</div>',
     "sections": '<div class="k8">{h1}<section class="a">{first}</section><section>{rest}</section></div>',
     "header in the article": "<article><header>{h1}</header><div>{first}{rest}</div><footer>{advert}</article>",
+    "no box": '{h1}{first}{rest}<div class="k5">{signed}</div>',
     "teasers": '<div class="k8">{h1}{first}{rest}</div><div class="k5">{nested}</div>',
     "misleading class": '<article class="post has-comments">{h1}{first}{rest}</article><div id="comments">{flat}</div>',
 }
