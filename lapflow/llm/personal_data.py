@@ -1,7 +1,7 @@
 """Finding personal data and the terms that give it away, in DataFrame functions only.
 
 Addresses and numbers that match a pattern are the protected entities. Masking one is not enough if a rare name or
-place beside it points to the same person. How much a term t reveals about an entity c is their pointwise mutual
+place in its text points to the same person. How much a term t reveals about an entity c is their pointwise mutual
 information over the corpus, as a share of all the information in c:
 
     disclosure(c, t) = log(p(c | t) / p(c)) / log(1 / p(c))
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lapflow.functions.arrays import bind, record, spread
 from lapflow.llm.rows import KEY, attach, whole_text
-from lapflow.llm.spans import covered_up_to, gaps, matches, replaced
+from lapflow.llm.spans import covered_up_to, matches, replaced
 from lapflow.operators.joins import join_summary
 from lapflow.runtime import run_together, spool
 
@@ -35,21 +35,15 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 class DisclosureRules:
     """When a term is too revealing, and what becomes of it.
 
-    A term must reach ``max_disclosure``, and not by chance, as every rare word of a long text would: it has to occur
-    with the entity in ``min_texts`` different texts, or be one of the ``context_terms`` terms on either side of a
-    mention. Throughout that text it is then generalised to its first ``stem_length`` characters if that stem is
-    safe, and removed otherwise.
+    Every term of a text is measured against each of the text's entities, however far apart they stand. One that
+    reaches ``max_disclosure`` is generalised throughout that text to its first ``stem_length`` characters if that
+    stem is safe, and removed otherwise. Raising ``min_texts`` spares the terms that occur with the entity in fewer
+    different texts, and so leaves a unique name in the clear.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
-    context_terms: int = 5
-
-    @property
-    def recurring_from(self) -> int:
-        """From how many uses on a term or an entity is followed through the whole corpus."""
-        return min(self.min_texts, 2)
 
 
 def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
@@ -71,7 +65,7 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     exposed, vocabulary, n_docs = run_together(
         docs.sparkSession,
         lambda: spool(exposed),
-        lambda: spool(vocabulary.where(F.col("n_term") >= rules.recurring_from)),
+        lambda: spool(vocabulary.where(F.col("n_term") > 1)),
         texts.count,
     )
 
@@ -129,41 +123,17 @@ def _distinct_terms() -> Column:
     return F.explode(F.array_distinct(_terms_in(F.col("text")))).alias("term")
 
 
-def _contexts(width: int) -> Column:
-    """Each mention's ``entity`` and ``context``: up to ``width`` terms on either side, short of the next mention."""
-
-    def described(mentions: Column, terms: Column) -> Column:
-        def with_context(mention: Column, i: Column) -> Column:
-            sides = (F.slice(side, 1, width) for side in (F.reverse(terms[i]), terms[i + 1]))
-            return record(entity=mention["entity"], context=F.array_union(*sides))
-
-        return F.transform(mentions, with_context)
-
-    def of_sorted(mentions: Column) -> Column:
-        terms = F.transform(gaps(F.col("text"), mentions["span"]), lambda gap: _terms_in(F.coalesce(gap, F.lit(""))))
-        return bind(terms, lambda found: described(mentions, found))
-
-    return bind(F.sort_array("entities"), of_sorted)
-
+def _suspect_terms(exposed: DataFrame) -> DataFrame:
+    """Per text, each ``term`` with the ``partners`` it has to be measured against: all entities of that text.
 
-def _suspect_terms(exposed: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Per text, each ``term`` with the ``partners`` it has to be measured against, and whether it ``is_close``.
-
-    A recurring entity is a partner of all terms of its texts, and any entity of those beside it. Entities that occur
-    in exactly the same texts are revealed by the same terms, and are merged. A list of a thousand addresses
-    therefore costs no more than one. ``n_entity`` is the number of rows that hold a partner.
+    Entities that occur in exactly the same texts are revealed by the same terms, and are merged. A list of a thousand
+    addresses therefore costs no more than one. ``n_entity`` is the number of rows that hold a partner.
     """
     mentions = exposed.select(KEY, "copies", F.explode(F.array_distinct("entities.entity")).alias("entity"))
     partner = record(entity=F.bit_xor(F.xxhash64(KEY)), n_entity=F.sum("copies")).alias("partner")
-    entities = mentions.groupBy("entity").agg(partner, F.count("*").alias("n_texts"))
-
-    recurring = join_summary(mentions, entities.where(F.col("n_texts") >= rules.recurring_from), "entity")
-    anywhere = exposed.join(recurring.groupBy(KEY).agg(F.collect_set("partner").alias("partners")), KEY)
-    anywhere = anywhere.select(KEY, "copies", "partners", _distinct_terms(), F.lit(False).alias("is_close"))
-
-    close = join_summary(exposed.select(KEY, "copies", F.inline(_contexts(rules.context_terms))), entities, "entity")
-    close = close.select(KEY, "copies", F.array("partner").alias("partners"), F.explode("context").alias("term"))
-    return anywhere.unionByName(close.withColumn("is_close", F.lit(True)))
+    partners = join_summary(mentions, mentions.groupBy("entity").agg(partner), "entity")
+    partners = partners.groupBy(KEY).agg(F.collect_set("partner").alias("partners"))
+    return exposed.join(partners, KEY).select(KEY, "copies", "partners", _distinct_terms())
 
 
 def _revealing_terms(exposed: DataFrame, vocabulary: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
@@ -176,19 +146,18 @@ def _revealing_terms(exposed: DataFrame, vocabulary: DataFrame, n_docs: int, rul
     def may_disclose(n_term: Column, n_entity: Column) -> Column:
         return discloses(F.least(n_term, n_entity), n_term, n_entity)
 
-    n_term, n_entity, is_close = F.col("n_term"), F.col("n_entity"), F.col("is_close")
-    terms = join_summary(_suspect_terms(exposed, rules), vocabulary, "term", "left")
+    n_term, n_entity = F.col("n_term"), F.col("n_entity")
     # The vocabulary leaves out the terms of a single row.
-    terms = terms.where(is_close | n_term.isNotNull()).fillna(1, ["n_term"])
+    terms = join_summary(_suspect_terms(exposed), vocabulary, "term", "left").fillna(1, ["n_term"])
     # A term that is common enough cannot reach the threshold, so most pairs are never formed.
     in_reach = F.filter("partners", lambda entity: may_disclose(n_term, entity["n_entity"]))
-    pairs = spool(terms.select(KEY, "copies", "term", "n_term", F.inline(in_reach), is_close))
+    pairs = spool(terms.select(KEY, "copies", "term", "n_term", F.inline(in_reach)))
 
-    together = pairs.where(~is_close).groupBy("entity", "term")
+    # Unless both recur, a term and an entity meet only in the copies of one text.
+    together = pairs.where(F.least(n_term, n_entity) > F.col("copies")).groupBy("entity", "term")
     together = together.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
     linked = join_summary(pairs, together, ["entity", "term"], "left")
-    linked = linked.where(is_close | (F.col("n_texts") >= rules.min_texts))
-    # Unless both recur, a term and an entity meet only in the copies of one text.
+    linked = linked.where(F.coalesce("n_texts", F.lit(1)) >= rules.min_texts)
     revealing = linked.where(discloses(F.coalesce("n_both", "copies"), n_term, n_entity))
 
     # A stem is at least as common as its commonest term, which bounds what it can disclose.

@@ -43,21 +43,9 @@ def entities_in(text: str) -> list[tuple]:
     return sorted(found)
 
 
-def close_pairs(text: str, width: int) -> set[tuple]:
-    """The terms on either side of each mention, with its entity."""
-    found, pairs = entities_in(text), set()
-    for i, mention in enumerate(found):
-        ends = [0, *(earlier[2] for earlier in found[: i + 1])]
-        following = found[i + 1][0] if i + 1 < len(found) else len(text)
-        before, after = text[max(ends[:-1]) : mention[0]].lower(), text[max(ends) : following].lower()
-        pairs |= {(term, mention[3:]) for term in TERM.findall(before)[::-1][:width] + TERM.findall(after)[:width]}
-    return pairs
-
-
-def all_spans(texts: list[str], min_texts: int = 2, width: int = 5) -> dict[str, list[tuple[int, int]]]:
-    """Every entity against every term beside it, without any pruning."""
+def all_spans(texts: list[str], min_texts: int = 1) -> dict[str, list[tuple[int, int]]]:
+    """Every entity against every term of its texts, without any pruning."""
     words = {text: list(TERM.finditer(text)) for text in set(texts)}
-    close = {text: close_pairs(text, width) for text in words}
     terms = {text: {word[0].lower() for word in found} for text, found in words.items()}
     entities = {text: entities_in(text) for text in words}
     n_term, holders = Counter(term for text in texts for term in terms[text]), defaultdict(list)
@@ -65,16 +53,16 @@ def all_spans(texts: list[str], min_texts: int = 2, width: int = 5) -> dict[str,
         for entity in {span[3:] for span in entities[text]}:
             holders[entity].append(text)
 
-    def reveals(term: str, entity: tuple, within: str) -> bool:
+    def reveals(term: str, entity: tuple) -> bool:
         both = [text for text in holders[entity] if term in terms[text]]
         prior = len(holders[entity]) / len(texts)
-        is_linked = len(set(both)) >= min_texts or (term, entity) in close[within]
+        is_linked = len(set(both)) >= min_texts
         return is_linked and prior < 1 and log(len(both) / n_term[term] / prior) >= -0.9 * log(prior)
 
     spans = {}
     for text, found in entities.items():
         outside = [w for w in words[text] if not any(s[0] <= w.start() and w.end() <= s[2] for s in found)]
-        added = [(w.start(), 4, w.end()) for w in outside if any(reveals(w[0].lower(), s[3:], text) for s in found)]
+        added = [(w.start(), 4, w.end()) for w in outside if any(reveals(w[0].lower(), s[3:]) for s in found)]
         spans[text] = [(span[0], span[2]) for span in sorted(found + added)]
     return spans
 
@@ -101,14 +89,14 @@ def test_the_query_matches_brute_force(spark, folder, tmp_path, tricky):
     assert in_order((*row[:6], re.sub("[a-z]", "", row[6])) for row in result) == in_order(expected)
 
 
-@pytest.mark.parametrize(("min_texts", "width"), [(1, 0), (2, 0), (3, 2)])
-def test_other_rules_match_brute_force(spark, no_broadcast, min_texts, width):
+@pytest.mark.parametrize("min_texts", [1, 2, 3])
+def test_other_rules_match_brute_force(spark, no_broadcast, min_texts):
     dice, texts = random.Random(4), []
     for person in dice.choices(range(150), k=400):
         words = [f"p{person}@mail.test", f"name{person}", f"town{person // 2}", *prose(dice.randrange(600), 6).split()]
         texts.append(" ".join(dice.sample(words, 8)))
     texts += texts[:40]
-    expected, rules = all_spans(texts, min_texts, width), DisclosureRules(min_texts=min_texts, context_terms=width)
+    expected, rules = all_spans(texts, min_texts), DisclosureRules(min_texts=min_texts)
     for row in sanitise(documents(spark, enumerate(texts)), rules).collect():
         assert [(span.start, span.end) for span in row.spans] == expected[row.text]
     assert sum(map(len, expected.values())) > 1.2 * sum(len(entities_in(text)) for text in expected)
@@ -129,15 +117,21 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_left_alone(s
         "the town har*, [email] or [phone], [removed] office",
         "a single [removed] at [ip]",
         "a single [removed] at [ip]",
-        "[removed], Plumtide: write to the harbour office at [ip] to [removed]",
+        "[removed], [removed]: write to the harbour office at [ip] to [removed]",
     ]
     assert result == dict(common)
-    strict = sanitise(documents(spark, common + secret), DisclosureRules(min_texts=1))
-    assert "Plumtide" not in strict.where("doc_id = 1004").first().sanitised
-    lenient = sanitise(documents(spark, common + secret), DisclosureRules(context_terms=0))
+    lenient = sanitise(documents(spark, common + secret), DisclosureRules(min_texts=2))
     assert lenient.where("doc_id = 1002").first().sanitised == "a single Quixley at [ip]"
 
 
+def test_a_unique_name_is_masked_at_any_distance_from_a_one_off_address(spark):
+    common = [(i, f"and so on {prose(i, 5)}") for i in range(100)]
+    shapes = {1000 + n: "{} " + "and so on " * n + "{} " + "and so on " * n + "{}" for n in (0, 2, 500)}
+    secret = [(i, shape.format(f"Zyxwick{i}", f"jo{i}@mail.test", f"Quixley{i}")) for i, shape in shapes.items()]
+    masked = [(i, shape.format("[removed]", "[email]", "[removed]")) for i, shape in shapes.items()]
+    assert rows_of(sanitise(documents(spark, common + secret)), "doc_id", "sanitised") == common + masked
+
+
 def test_long_runs_and_long_lists_are_handled_whole(spark):
     listing = " ".join(f"name{i}@host.test word{i}" for i in range(20_000))
     rows = [(1, "1 " * 300_000), (2, "@" + "a" * 300_000), (3, "a@b" + ".c" * 100_000), (4, listing), (5, listing + ".")]
