@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from itertools import compress
 
 from lapflow.llm.markup import FURNITURE_MARK, SUBHEADINGS, TEXT, Block, tag_of
-from lapflow.llm.wrappers import VARIES, Node
+from lapflow.llm.wrappers import MIN_PAGES_FOR_TEMPLATE, VARIES, Node
 
-MIN_PAGES_FOR_TEMPLATE = 3
 MAX_LINK_SHARE = 0.5
 MAX_SIGNATURE_CHARS = 40
 MIN_STORY_CHARS = 200
@@ -97,7 +96,8 @@ class ArticleReader:
         return id(node) in self._labels
 
     def _is_template(self, slot: Node, parent_tag: str) -> bool:
-        on_most_pages = slot.count >= MIN_PAGES_FOR_TEMPLATE and 2 * slot.count > self._wrapper.count
+        on_several_pages = slot.count >= MIN_PAGES_FOR_TEMPLATE and not slot.only_on
+        on_most_pages = on_several_pages and 2 * slot.count > self._wrapper.count
         is_menu = slot.link_chars > MAX_LINK_SHARE * slot.chars and parent_tag != "p"
         return parent_tag != "h1" and (is_menu or (slot.value != VARIES and on_most_pages))
 

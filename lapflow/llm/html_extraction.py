@@ -2,11 +2,11 @@
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.llm.addresses import host_of
@@ -15,12 +15,15 @@ from lapflow.llm.batches import bounded
 from lapflow.llm.markup import parse_page
 from lapflow.llm.rows import KEY, attach, readable_text
 from lapflow.llm.wrappers import Node
+from lapflow.operators.joins import join_summary
 from lapflow.runtime import spool
 
 FAN_IN = 256
-MAX_WRAPPER_CHARS = 1 << 16
+# Up to this size a wrapper travels with each of its pages; a larger one travels once for a whole lane of them.
+INLINE_WRAPPER_BYTES = 1 << 16
 CACHED_WRAPPERS = 128
 BYTES_AT_ONCE = 1 << 22
+ROWS_AT_ONCE = 128
 WRAPPER_COLUMNS = "host string, turn bigint, wrapper string"
 
 
@@ -29,7 +32,7 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     A host's pages are aligned in a tree: about ``fan_in`` pages at a time, then as many of the results, and so on.
     No task sees a large host whole, and the order follows the pages' hashes, so partitioning changes nothing.
-    Pages so irregular that their wrapper outgrows ``MAX_WRAPPER_CHARS`` have no template to teach.
+    Every page counts, so a wrapper grows with the variety of its host's markup.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), readable_text("html").alias("html")).dropna()
     largest = hosted.groupBy("host").count().agg(F.max("count")).first()[0] or 0
@@ -39,10 +42,10 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     wrappers = hosted.select("host", F.xxhash64("html").alias("turn"), "html").mapInArrow(_own, WRAPPER_COLUMNS)
     for n_lanes in lanes:
-        laned = _regular(wrappers).withColumn("lane", F.pmod("turn", F.lit(n_lanes)))
+        laned = wrappers.withColumn("lane", F.pmod("turn", F.lit(n_lanes)))
         in_order = laned.repartition("host", "lane").sortWithinPartitions("host", "lane", "turn")
         wrappers = in_order.mapInArrow(_merged_by_lane, WRAPPER_COLUMNS)
-    return spool(_regular(wrappers).drop("turn"))
+    return spool(wrappers.drop("turn"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -53,14 +56,42 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     empty page.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
+    is_large = F.octet_length("wrapper") > INLINE_WRAPPER_BYTES
     # The wrapper travels in the column that the result replaces, so it can clash with no other.
-    findings = wrappers.select(F.col("host").alias(KEY), F.col("wrapper").alias("text"))
-    wrapped = attach(pages, host_of(F.col("url")), findings)
-    return wrapped.withColumn("text", F.arrow_udf(_articles, "string")(readable_text("html"), F.col("text")))
+    inline = F.when(is_large, "").otherwise(F.nullif("wrapper", F.lit("")))
+    wrapped = attach(pages, host_of(F.col("url")), wrappers.select(F.col("host").alias(KEY), inline.alias("text")))
+    article = F.arrow_udf(_articles, "string")(readable_text("html"), F.col("text"))
+    large = wrappers.where(is_large)
+    if large.isEmpty():
+        return wrapped.withColumn("text", article)
+    is_waiting = F.col("text").eqNullSafe("")
+    in_lanes = attach(wrapped.where(is_waiting), _page_key(), _read_in_lanes(pages, large))
+    return wrapped.where(~is_waiting).withColumn("text", article).union(in_lanes)
 
 
-def _regular(wrappers: DataFrame) -> DataFrame:
-    return wrappers.where(F.octet_length("wrapper") <= MAX_WRAPPER_CHARS)
+def _page_key() -> Column:
+    return F.concat(F.sha2(readable_text("html"), 256), host_of(F.col("url")))
+
+
+def _read_in_lanes(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """The ``text`` of each distinct page of these wrappers' hosts.
+
+    A host's pages are dealt into lanes that are each headed by its wrapper, and that weigh enough to be worth a copy.
+    """
+    hosted = pages.select(
+        host_of(F.col("url")).alias("host"), _page_key().alias(KEY), readable_text("html").alias("source")
+    )
+    sizes = hosted.groupBy("host").agg(F.sum(F.octet_length("source")).alias("size"))
+    n_lanes = F.floor(F.col("size") / F.greatest(F.octet_length("wrapper"), F.lit(BYTES_AT_ONCE))) + 1
+    hosts = spool(wrappers.join(sizes, "host").select("host", "wrapper", n_lanes.alias("n_lanes")))
+
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
+    heads = hosts.select("host", every_lane, F.col("wrapper").alias("source"))
+    members = join_summary(hosted, hosts.drop("wrapper"), "host")
+    members = members.select("host", F.pmod(F.xxhash64(KEY), "n_lanes").alias("lane"), "source", KEY)
+    laned = heads.unionByName(members, allowMissingColumns=True).repartition("host", "lane")
+    in_order = laned.sortWithinPartitions("host", "lane", F.asc_nulls_first(KEY))
+    return spool(in_order.mapInArrow(_articles_by_lane, f"{KEY} string, text string"))
 
 
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,20 +108,43 @@ def _merged_by_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             distinct = (next(copies)["wrapper"] for _, copies in groupby(members, itemgetter("turn")))
             yield {"host": host, "turn": lane, "wrapper": reduce(Node.merge, map(Node.from_json, distinct)).to_json()}
 
-    results = merged()
-    while some := list(islice(results, CACHED_WRAPPERS)):
+    yield from _batched(merged(), "wrapper")
+
+
+def _articles_by_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def articles() -> Iterator[dict]:
+        rows = (row for batch in bounded(batches, BYTES_AT_ONCE, "source") for row in batch.to_pylist())
+        for _, members in groupby(rows, itemgetter("host", "lane")):
+            reader = ArticleReader(Node.from_json(next(members)["source"]))
+            for key, copies in groupby(members, itemgetter(KEY)):
+                yield {KEY: key, "text": _article(next(copies)["source"], reader)}
+
+    yield from _batched(articles(), "text")
+
+
+def _batched(rows: Iterator[dict], column: str) -> Iterator[pa.RecordBatch]:
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        size += len(row[column])
+        if size >= BYTES_AT_ONCE or len(some) == ROWS_AT_ONCE:
+            yield pa.RecordBatch.from_pylist(some)
+            some, size = [], 0
+    if some:
         yield pa.RecordBatch.from_pylist(some)
 
 
+def _article(html: str, reader: ArticleReader | None) -> str:
+    page = parse_page(html)
+    text = reader.read(page) if reader else None
+    return ArticleReader(Node.of(page)).read(page) if text is None else text
+
+
 def _articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     @lru_cache(CACHED_WRAPPERS)
-    def reader(wrapper: str) -> ArticleReader:
-        return ArticleReader(Node.from_json(wrapper))
-
-    def article(html: str, wrapper: str | None) -> str:
-        page = parse_page(html)
-        text = reader(wrapper).read(page) if wrapper else None
-        return ArticleReader(Node.of(page)).read(page) if text is None else text
+    def reader(wrapper: str | None) -> ArticleReader | None:
+        return ArticleReader(Node.from_json(wrapper)) if wrapper else None
 
     for pages, wrappers in batches:
-        yield pa.array([article(html.as_py(), wrapper.as_py()) for html, wrapper in zip(pages, wrappers)], pa.string())
+        texts = [_article(html.as_py(), reader(wrapper.as_py())) for html, wrapper in zip(pages, wrappers)]
+        yield pa.array(texts, pa.string())

@@ -1,6 +1,7 @@
 """HTML as a balanced stream of block-level tags and texts, however sloppy the source."""
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
@@ -64,12 +65,14 @@ class Block:
 
     Blocks of different pages may stand for each other if they have the same ``symbol``: the tag, its first label
     without serial numbers, and a mark if the markup calls it furniture. An unnamed box goes by its first child.
+    The block of a whole page has the ``checksum`` of its source.
     """
 
     symbol: str
     children: list["Block"] = field(default_factory=list)
     text: str = ""
     link_chars: int = 0
+    checksum: int = 0
 
 
 def tag_of(symbol: str) -> str:
@@ -78,7 +81,7 @@ def tag_of(symbol: str) -> str:
 
 def parse_page(html: str) -> Block:
     """The blocks of a page. Character references are decoded, and white space within a text becomes one space."""
-    page = _PageBuilder()
+    page = _PageBuilder(zlib.crc32(html.encode(errors="replace")))
     parts = TOKEN.split(html)
     page.add_text(parts[0])
     for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -92,8 +95,8 @@ def parse_page(html: str) -> Block:
 class _PageBuilder:
     """Supplies missing end tags and ignores stray ones. Elements beyond ``MAX_DEPTH`` share their ancestor's block."""
 
-    def __init__(self):
-        self._root = Block(PAGE)
+    def __init__(self, checksum: int):
+        self._root = Block(PAGE, checksum=checksum)
         self._open = [(PAGE, self._root)]
         self._open_tags = Counter()
         self._run, self._link_chars, self._in_link = [], 0, False

@@ -8,15 +8,18 @@ See Crescenzi, Mecca and Merialdo, "RoadRunner: towards automatic data extractio
 
 import json
 import zlib
-from collections import deque
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
+from math import inf
 
 from lapflow.llm.markup import TEXT, Block, tag_of
 
 VARIES = -1
 LOOK_AHEAD = 32
+MIN_PAGES_FOR_TEMPLATE = 3
 # A run of these is a repeated group even within one page.
 ITEM_TAGS = frozenset(["p", "li", "option"])
 
@@ -25,7 +28,8 @@ ITEM_TAGS = frozenset(["p", "li", "option"])
 class Node:
     """An element of a wrapper, or a text slot, with the number of blocks it has matched.
 
-    A slot also adds up their characters, and keeps a checksum of their text for as long as it never varies.
+    A slot also adds up their characters, and keeps a checksum of their text for as long as it never varies. While
+    that text comes from too few pages to be template, ``only_on`` has the checksums of those pages.
     """
 
     symbol: str
@@ -34,14 +38,19 @@ class Node:
     chars: int = 0
     link_chars: int = 0
     value: int = VARIES
+    only_on: list[int] | None = None
 
     @classmethod
     def of(cls, block: Block) -> "Node":
-        """The wrapper that matches just this block."""
+        """The wrapper that matches just this page."""
+        return cls._of(block, [block.checksum])
+
+    @classmethod
+    def _of(cls, block: Block, page: list[int]) -> "Node":
         if block.symbol == TEXT:
-            return cls(TEXT, [], 1, len(block.text), block.link_chars, zlib.crc32(block.text.encode()))
+            return cls(TEXT, [], 1, len(block.text), block.link_chars, zlib.crc32(block.text.encode()), page)
         groups = []
-        for child in map(cls.of, block.children):
+        for child in [cls._of(inner, page) for inner in block.children]:
             if groups and child.symbol in groups[-1].members and tag_of(child.symbol) in ITEM_TAGS:
                 groups[-1].members[child.symbol].merge(child)
                 groups[-1].repeated = True
@@ -57,8 +66,11 @@ class Node:
             self.link_chars += other.link_chars
             if self.value != other.value:
                 self.value = VARIES
+            is_rare = self.value != VARIES and self.only_on and other.only_on
+            pages = sorted({*self.only_on, *other.only_on}) if is_rare else None
+            self.only_on = pages if pages and len(pages) < MIN_PAGES_FOR_TEMPLATE else None
         else:
-            self.groups = _aligned(deque(self.groups), deque(other.groups))
+            self.groups = _aligned(_Side(self.groups), _Side(other.groups))
         return self
 
     def match(self, block: Block) -> Iterator[tuple[Block, "Node | None"]]:
@@ -92,7 +104,7 @@ class Node:
 
     def _as_lists(self) -> list:
         groups = [[[n._as_lists() for n in g.members.values()], int(g.optional), int(g.repeated)] for g in self.groups]
-        totals = [self.chars, self.link_chars, self.value] if self.symbol == TEXT else []
+        totals = [self.chars, self.link_chars, self.value, self.only_on] if self.symbol == TEXT else []
         return [self.symbol, groups, self.count, *totals]
 
     @classmethod
@@ -125,7 +137,29 @@ class Group:
         return f"({inner}){mark}" if mark else inner
 
 
-def _aligned(left: deque[Group], right: deque[Group]) -> list[Group]:
+class _Side(deque):
+    """The groups of one wrapper that are still to be aligned. They are only ever taken from the left."""
+
+    # Where each symbol stands, counted from the right. Only a long side needs it.
+    _places: dict[str, list[int]] | None = None
+
+    def steps_to(self, group: Group) -> float:
+        """How many groups lie before the first that meets this one, however far away; infinite if none does."""
+        if len(self) <= LOOK_AHEAD:
+            return next((steps for steps, own in enumerate(self) if own.meets(group)), inf)
+        if self._places is None:
+            self._places = defaultdict(list)
+            for place, own in enumerate(reversed(self)):
+                for symbol in own.members:
+                    self._places[symbol].append(place)
+        steps = inf
+        for symbol in group.members:
+            if remaining := bisect_left(self._places[symbol], len(self)):
+                steps = min(steps, len(self) - 1 - self._places[symbol][remaining - 1])
+        return steps
+
+
+def _aligned(left: _Side, right: _Side) -> list[Group]:
     merged = []
     while left or right:
         if left and right and left[0].meets(right[0]):
@@ -141,11 +175,11 @@ def _aligned(left: deque[Group], right: deque[Group]) -> list[Group]:
     return merged
 
 
-def _steps_to(side: deque[Group], other: deque[Group]) -> int:
+def _steps_to(side: _Side, other: _Side) -> float:
     """How much ``side`` has to skip to meet the head of ``other``. The side that needs less holds the surplus."""
     if not side or not other:
-        return 0 if side else LOOK_AHEAD
-    return next((steps for steps, group in enumerate(islice(side, LOOK_AHEAD)) if group.meets(other[0])), LOOK_AHEAD)
+        return 0 if side else inf
+    return side.steps_to(other[0])
 
 
 def _add_surplus(merged: list[Group], surplus: Group, following: deque[Group]) -> None:

@@ -68,6 +68,26 @@ def test_wrappers_find_the_article_with_and_without_telling_markup(spark, no_bro
     assert rows_of(infer_wrappers(pages.repartition(3), fan_in=4)) == rows_of(wrappers)
 
 
+@pytest.mark.parametrize(("n_pages", "n_boxes", "fan_in"), [(40, 40, 8), (40, 40, 256), (12, 1300, 4)])
+def test_a_host_with_a_large_wrapper_gives_the_same_texts_as_a_plain_one(spark, no_broadcast, n_pages, n_boxes, fan_in):
+    made = [(None, "<p>no host", "no host")]
+    for n in range(1, n_pages + 1):
+        html, article = page_of("classes", n)
+        names = (prose(n * n_boxes + i, 3).replace(" ", "") for i in range(n_boxes))
+        boxes = "".join(f'<div class="k{name}"><a href="/">more</a></div>' for name in names)
+        varied = html.replace('<div class="w">', f'{boxes}<div class="w">')
+        made += [("https://plain.test", html, article), *[("https://varied.test", varied, article)] * 2]
+    pages = spark.createDataFrame(table("pages", [(i, url, html) for i, (url, html, _) in enumerate(made)]))
+    wrappers = infer_wrappers(pages, fan_in)
+    assert rows_of(extract_main_text(pages, wrappers), "page_id", "text") == list(enumerate(row[2] for row in made))
+    assert [len(wrapper) > 1 << 16 for _, wrapper in rows_of(wrappers)] == [False, True]
+
+
+def test_a_text_that_one_page_repeats_is_not_template():
+    html = "".join(f"<h2>{i}</h2><p>x</p>" for i in range(4))
+    assert ArticleReader(wrapper_of(html, "", "<nav>menu</nav>")).read(parse_page(html)) == "0 x 1 x 2 x 3 x"
+
+
 def test_odd_pages_are_read_through_wrappers_of_their_own(spark):
     irregular = "".join(f"<h2>{i}</h2><p>x</p>" for i in range(3000))
     cases = [
