@@ -1,6 +1,7 @@
-"""The licences that are known without a catalogue of your own: short full texts, standard headers and notices."""
+"""The licences that are known without a catalogue of your own: full texts, standard headers and notices."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 # The published wording of short licences, without their titles and copyright lines.
 MIT = """
@@ -116,7 +117,8 @@ https://www.boost.org/LICENSE_1_0.txt)
 """
 GPL, LGPL, AGPL = (f"GNU {kind}General Public License" for kind in ("", "Lesser ", "Affero "))
 
-# By SPDX identifier: the category, the name in running text, and the full text or header if it is known.
+# By SPDX identifier: the category, the name in running text, and the short text or header if it is known.
+# Further full texts are in the folder ``licence_files``.
 SOFTWARE_LICENCES = {
     "MIT": ("permissive", "MIT License", MIT),
     "MIT-0": ("permissive", "MIT No Attribution", MIT_NO_ATTRIBUTION),
@@ -155,6 +157,8 @@ OPENINGS = [
     for link in ("", "the ", "the terms of the ")
 ]
 RESERVED = "All-Rights-Reserved"
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+BLANK_COPYRIGHT_LINE = "Copyright [yyyy] [name of copyright owner]"
 
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
@@ -164,6 +168,10 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         titles = ["", name, f"The {name}", f"The {name} ({licence})"] if text else []
         for wording in [*(f"{title}\n{text}" for title in titles), *_notices(licence, [licence, name])]:
             yield licence, category, wording
+    for file in files("lapflow.llm").joinpath("licence_files").iterdir():
+        if (licence := file.name.removesuffix(".txt")) in SOFTWARE_LICENCES:
+            for wording in _editions(file.read_text(encoding="utf-8")):
+                yield licence, SOFTWARE_LICENCES[licence][0], wording
     for terms, category in COMMONS_LICENCES.items():
         for version, reach in (("3.0", "Unported"), ("4.0", "International")):
             licence = f"CC-{terms}-{version}"
@@ -172,5 +180,11 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
                 yield licence, category, wording
 
 
+def _editions(text: str) -> list[str]:
+    """A full text as published, without its appendix, and as it compares once its copyright line is filled in."""
+    terms, end, _ = text.partition(END_OF_TERMS)
+    return list(dict.fromkeys([text, terms + end, terms, text.replace(BLANK_COPYRIGHT_LINE, "")]))
+
+
 def _notices(licence: str, names: list[str]) -> list[str]:
     return [f"SPDX-License-Identifier: {licence}", *(opening + name for opening in OPENINGS for name in names)]

@@ -2,6 +2,7 @@
 
 import re
 import textwrap
+from importlib.resources import files
 
 from lapflow.llm import queries
 from lapflow.llm.licence_texts import APACHE_HEADER, BOOST_HEADER, BSD, BSD_ENDORSEMENT, MIT, UNLICENSE, ZLIB
@@ -58,6 +59,24 @@ def test_short_licences_are_told_from_their_close_relatives(spark):
     assert [row[1:] for row in rows_of(result, "doc_id", "text", "licences", "category")] == cases
 
 
+def test_whole_licence_files_are_recognised(spark):
+    categories = dict.fromkeys(["GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "EPL-2.0"], "copyleft")
+    categories |= {"Apache-2.0": "permissive", "BSL-1.0": "permissive", "CC0-1.0": "public-domain"}
+    texts = {name: files("lapflow.llm").joinpath(f"licence_files/{name}.txt").read_text("utf-8") for name in categories}
+    apache, gpl = texts["Apache-2.0"], texts["GPL-3.0"]
+    cases = [(texts[name], [name], category, True) for name, category in categories.items()]
+    cases += [
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Acme"), ["Apache-2.0"], "permissive", True),
+        (apache.partition("APPENDIX")[0], ["Apache-2.0"], "permissive", True),
+        (gpl.partition("END OF TERMS")[0], ["GPL-3.0"], "copyleft", True),
+        (gpl.replace("https:", "http:").replace("\n", "\r\n"), ["GPL-3.0"], "copyleft", True),
+        # This changed condition is made up for the test.
+        (apache.replace("irrevocable", "revocable"), [], None, False),
+    ]
+    result = scan_licences(documents(spark, [(i, case[0]) for i, case in enumerate(cases)]))
+    assert [row[1:] for row in rows_of(result, "doc_id", "text", "licences", "category", "is_licence_text")] == cases
+
+
 def test_every_known_wording_names_its_own_licence_only(spark):
     wordings = known_licences(spark).selectExpr("0L AS doc_id", "text", "licence AS truth")
     assert scan_licences(wordings).where("NOT is_licence_text OR licences != array(truth)").isEmpty()
