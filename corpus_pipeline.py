@@ -38,9 +38,13 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into ``doc_id``, its SentencePiece ``ids`` with the end id, and ``n_tokens``."""
-    encoded = encode_pieces(docs, tokenizer_file(PIECE_MODEL))
-    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
+    """Per row, ``doc_id``, its SentencePiece ``ids`` with the end id, ``n_tokens``, and their ``decoded_sha256``."""
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -1,4 +1,5 @@
 from collections import Counter
+from hashlib import sha256
 
 from sentencepiece import SentencePieceProcessor
 
@@ -28,7 +29,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, data_root, tmp
 
     library = SentencePieceProcessor(model_file=queries.tokenizer_file(queries.PIECE_MODEL))
     expected = sorted((doc_id, library.encode(text, add_eos=True)) for doc_id, text in mixed)
-    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids") == expected
+    expected = [(doc_id, ids, sha256(library.decode(ids).encode()).hexdigest()) for doc_id, ids in expected]
+    assert rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids", "decoded_sha256") == expected
 
 
 def test_every_stage_passes_on_an_empty_table(spark):
