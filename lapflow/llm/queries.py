@@ -1,7 +1,8 @@
 """Each corpus operator applied to a whole table. Every function takes a session and a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding). Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text). Tokenizer files are read from the folder that
+``TOKENIZER_DIR`` names.
 """
 
 import os
@@ -17,8 +18,10 @@ from lapflow.llm.html_extraction import extract_main_text
 from lapflow.llm.jaccard_join import mark_near_copies
 from lapflow.llm.language_id import Evidence, identify_languages
 from lapflow.llm.language_model import LanguageModel
+from lapflow.llm.lexical_search import LexicalIndex
 from lapflow.llm.licences import scan_licences
 from lapflow.llm.mixing import plan_mix, repeating_weights
+from lapflow.llm.packing import pack_documents
 from lapflow.llm.personal_data import PATTERNS, sanitise
 from lapflow.llm.pieces import encode_pieces
 from lapflow.llm.rows import whole_text
@@ -134,5 +137,17 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.select("doc_id", F.array_join("licences", ",").alias("licences"), "category", "is_licence_text")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and report each piece's origin, place and checksum."""
+    pieces = pack_documents(_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER), end_id=0)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its words best, with their rank and BM25 score."""
+    return LexicalIndex.build(_table(spark, folder, "documents")).search(_table(spark, folder, "benchmark"))
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")

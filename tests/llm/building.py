@@ -11,6 +11,7 @@ SCHEMAS = {
     "documents": pa.schema({"doc_id": LONG, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": LONG}),
     "pages": pa.schema({"page_id": LONG, "url": TEXT, "html": TEXT}),
     "embeddings": pa.schema({"vec_id": LONG, "embedding": pa.list_(pa.float32())}),
+    "benchmark": pa.schema({"item_id": LONG, "text": TEXT}),
 }
 AWKWARD_TEXTS = [
     None,
