@@ -46,6 +46,15 @@ def array_mean(values: Column) -> Column:
     return bind(values, mean)
 
 
+def running_sums(values: Column) -> Column:
+    """For each element of a short array of doubles, the sum of it and all before it, added in order."""
+
+    def extended(sums: Column, value: Column) -> Column:
+        return F.concat(sums, F.array(F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0.0)) + value))
+
+    return F.aggregate(values, F.array().cast("array<double>"), extended)
+
+
 def constant(values: list, data_type: str) -> Column:
     """A constant array of any nesting, typed even if it is empty. It is handed over in one piece."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

@@ -4,8 +4,9 @@
 * The **entry** is the last sample up to the apex at which the car's change of direction jumps.
 * The **braking point** is where the run of falling speed that ends at the entry begins.
 
-All of it is read from the traces of a lap, which ``lapflow.functions.traces`` describes. An entry or a braking point
-that lies in an earlier trace is handed on in the columns ``entry_before`` and ``braking_before``.
+Each piece of a lap is first searched on its own, by sample numbers that count from its first sample. An **approach**
+is an entry with its braking point, of which a piece may hold both, only the entry, or neither. What it lacks is then
+taken from its seam or from earlier pieces. ``lapflow.functions.traces`` describes pieces and seams.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from lapflow.defaults import MAX_BRAKING_M, TURN_IN_DEGREES
 from lapflow.functions.arrays import array_mean, bind, last_up_to, record, sorted_set
 from lapflow.functions.geometry import distance, turn_angles
 from lapflow.functions.numeric import round2
-from lapflow.functions.traces import own, own_indices
+from lapflow.functions.traces import indices_from
 
 CORNER_CHANNELS = ("x_m", "y_m", "speed", "throttle")
 PAIRINGS = ("rank", "corner")
@@ -43,78 +44,79 @@ class CornerRules:
             raise ValueError(f"pairing must be one of {PAIRINGS}, not {self.pairing!r}")
 
 
-def landmarks(degrees: float) -> Column:
-    """A struct of the trace's own samples that can be an entry, ``turn_ins``, or a braking point, ``not_slowing``.
+def landmarks(samples: Column, first: Column | int, degrees: float, offset: Column | None = None) -> Column:
+    """The indices from ``first`` on that can be an entry, ``turn_ins``, or a braking point, ``not_slowing``.
 
-    An entry is one of a lap's first three samples or one where the angle jumps. A braking point is not known to be
-    slower than the sample before.
+    An entry is a sample where the angle jumps, or one of a lap's first three, which takes the ``offset`` of the
+    samples in their lap to tell. A braking point is not known to be slower than the sample before.
     """
-    trace = F.col("trace")
+    indices = indices_from(first, samples)
 
     def jumps(angles: Column) -> Column:
         def can_be_entry(i: Column) -> Column:
-            return (i + F.col("offset") <= FIRST_ANGLE_IDX) | (angles[i] - F.get(angles, i - 1) > degrees)
+            jumped = angles[i] - F.get(angles, i - 1) > degrees
+            return jumped if offset is None else jumped | (i + offset <= FIRST_ANGLE_IDX)
 
-        return F.filter(own_indices(), can_be_entry)
+        return F.filter(indices, can_be_entry)
 
-    not_slowing = F.filter(own_indices(), lambda i: ~(trace[i].speed < F.get(trace, i - 1).speed).eqNullSafe(True))
-    return record(turn_ins=bind(turn_angles(trace), jumps), not_slowing=not_slowing)
+    not_slowing = F.filter(indices, lambda i: ~(samples[i].speed < F.get(samples, i - 1).speed).eqNullSafe(True))
+    return record(turn_ins=bind(turn_angles(samples), jumps), not_slowing=not_slowing)
 
 
-def braking_up_to(index: Column) -> Column:
-    """The last braking point of the trace up to a sample: its ``idx`` in the lap and its ``sample``. May be null."""
+def braking_up_to(samples: Column, index: Column) -> Column:
+    """The last braking point among the ``landmarks`` up to a sample; null if there is none."""
+    return _last_point(samples, F.col("not_slowing"), index)
 
-    def point(i: Column) -> Column:
-        return F.when(i.isNotNull(), record(idx=i + F.col("offset"), sample=F.col("trace")[i]))
 
-    return bind(last_up_to(F.col("not_slowing"), index), point)
+def approach_up_to(samples: Column, index: Column) -> Column:
+    """The last ``entry`` among the ``landmarks`` up to a sample, and its ``braking`` point. Either may be null."""
+    entry = _last_point(samples, F.col("turn_ins"), index)
+    return bind(entry, lambda point: record(entry=point, braking=braking_up_to(samples, point.idx)))
+
 
+def in_lap(point: Column, offset: Column) -> Column:
+    """A point of samples that begin at ``offset``, numbered from the start of the lap."""
+    return bind(point, lambda found: found.withField("idx", found.idx + offset))
 
-def entry_up_to(index: Column) -> Column:
-    """The last entry of the trace up to a sample, with its braking point. May be null."""
 
-    def entry(i: Column, braking: Column) -> Column:
-        entry_idx, sample = i + F.col("offset"), F.col("trace")[i]
+def completed_entry(approach: Column, offset: Column, earlier_braking: Column) -> Column:
+    """An approach in the lap's numbers, with the ``earlier_braking`` if it has none. Null without an entry."""
+
+    def described(entry: Column, braking: Column) -> Column:
         return record(
-            entry_idx=entry_idx,
+            entry_idx=entry.idx + offset,
             braking_idx=braking.idx,
-            distance_m=F.when(braking.idx == entry_idx, 0.0).otherwise(distance(sample, braking.sample)),
-            braking_speed=braking.sample.speed,
-            entry_speed=sample.speed,
+            distance_m=F.when(braking.idx == entry.idx + offset, 0.0).otherwise(distance(entry, braking)),
+            braking_speed=braking.speed,
+            entry_speed=entry.speed,
         )
 
-    def entry_at(i: Column) -> Column:
-        braking = F.coalesce(braking_up_to(i), "braking_before")
-        return F.when(i.isNotNull(), bind(braking, lambda point: entry(i, point)))
+    def completed(found: Column) -> Column:
+        braking = F.coalesce(in_lap(found.braking, offset), earlier_braking)
+        return F.when(found.entry.isNotNull(), bind(braking, lambda point: described(found.entry, point)))
 
-    return bind(last_up_to(F.col("turn_ins"), index), entry_at)
+    return bind(approach, completed)
 
 
-def candidate_passes(markers: Column) -> Column:
-    """Per marker, the trace's nearest own sample: ``distance_m``, ``apex``, ``corner_no`` and its ``entry``.
+def candidate_passes(piece: Column, markers: Column) -> Column:
+    """Per marker, a piece's nearest sample: ``distance_m``, ``apex``, ``corner_no`` and the ``approach`` to it.
 
     The least of a lap's candidates is its pass, so ties go to the earliest sample. Null if no sample has a position.
     """
-    trace = F.col("trace")
 
     def candidate(marker: Column, distances: Column) -> Column:
         def at(i: Column) -> Column:
-            apex = record(apex_idx=i + F.col("offset"), speed=trace[i].speed, throttle=trace[i].throttle)
-            entry = F.coalesce(entry_up_to(i), "entry_before")
-            return record(distance_m=shortest, apex=apex, corner_no=marker.corner_no, entry=entry)
-
-        shortest = F.array_min(distances)
-        nearest = F.array_position(distances, shortest).cast("int") - 1 + F.col("first")
-        return F.when(shortest.isNotNull(), bind(nearest, at))
+            apex = record(apex_idx=i, speed=piece[i].speed, throttle=piece[i].throttle)
+            found = {"distance_m": distances[i], "apex": apex, "corner_no": marker.corner_no}
+            return F.when(i.isNotNull(), record(**found, approach=approach_up_to(piece, i)))
 
-    def candidates(samples: Column) -> Column:
-        def for_marker(marker: Column) -> Column:
-            distances = F.transform(samples, lambda sample: distance(sample, marker))
-            return bind(distances, lambda measured: candidate(marker, measured))
+        return bind(F.array_position(distances, F.array_min(distances)).cast("int") - 1, at)
 
-        return F.transform(markers, for_marker)
+    def for_marker(marker: Column) -> Column:
+        distances = F.transform(piece, lambda sample: distance(sample, marker))
+        return bind(distances, lambda measured: candidate(marker, measured))
 
-    return bind(own(trace), candidates)
+    return F.transform(markers, for_marker)
 
 
 def paired_corners(passes: Column, pairing: str) -> Column:
@@ -140,3 +142,11 @@ def corner_measures(passes: Column, rules: CornerRules = CornerRules()) -> Colum
         return F.when(F.array_size(braking_m) > 0, features)
 
     return bind(paired_corners(passes, rules.pairing), means)
+
+
+def _last_point(samples: Column, among: Column, limit: Column) -> Column:
+    def point(i: Column) -> Column:
+        sample = F.get(samples, i)
+        return F.when(i.isNotNull(), record(idx=i, x_m=sample.x_m, y_m=sample.y_m, speed=sample.speed))
+
+    return bind(last_up_to(among, limit), point)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lapflow.functions.arrays import bind, count_where, record
 from lapflow.functions.numeric import percent
-from lapflow.functions.traces import own
 
 PEDAL_CHANNELS = ("throttle", "brake")
 
@@ -46,21 +45,46 @@ def brake_deltas(trace: Column) -> Column:
     )
 
 
-def pedal_totals(trace: Column) -> Column:
-    """A struct of the ``PEDAL_TOTALS`` of a trace's own samples."""
+def pedal_totals(piece: Column) -> Column:
+    """A struct of a piece's ``PEDAL_TOTALS``, but for the differences at its ends, which need other pieces."""
 
-    def totals(samples: Column, changes: Column) -> Column:
+    def inner_gradients(throttle: Column) -> Column:
+        gradients = F.transform(throttle, lambda _, i: (F.get(throttle, i + 1) - F.get(throttle, i - 1)) / 2)
+        return F.filter(gradients, lambda gradient: gradient != 0)
+
+    def switches(brake: Column) -> Column:
+        return F.array_size(F.filter(brake, lambda is_on, i: is_on != F.get(brake, i - 1)))
+
+    def totals(changes: Column) -> Column:
         return record(
-            n_samples=F.array_size(samples),
-            **{name: count_where(samples, test) for name, test in PEDAL_STATES.items()},
-            n_unknown=count_where(samples, lambda sample: sample.throttle.isNull()),
+            n_samples=F.array_size(piece),
+            **{name: count_where(piece, test) for name, test in PEDAL_STATES.items()},
+            n_unknown=count_where(piece, lambda sample: sample.throttle.isNull()),
             n_changes=F.array_size(changes),
             change_sum=F.aggregate(changes, F.lit(0.0), lambda total, change: total + F.abs(change)),
-            brake_changes=count_where(own(brake_deltas(trace)), lambda delta: delta != 0),
+            brake_changes=bind(piece.brake, switches),
         )
 
-    gradients = F.filter(own(throttle_gradients(trace)), lambda gradient: gradient != 0)
-    return bind(own(trace), lambda samples: bind(gradients, lambda changes: totals(samples, changes)))
+    return bind(bind(piece.throttle, inner_gradients), totals)
+
+
+def totals_with_seams() -> dict[str, Column]:
+    """Those of a piece's ``pedal_totals`` that its seams add to."""
+    head, tail, after = F.col("head"), F.col("tail"), F.col("after")
+    before = F.slice("before", -1, 1)
+
+    def change(around: Column) -> Column:
+        gradient = F.try_divide(F.try_element_at(around, F.lit(-1)) - F.get(around, 0), F.array_size(around) - 1)
+        return F.coalesce(F.abs(gradient), F.lit(0.0))
+
+    at_first = change(F.concat(before, F.slice(F.concat(head, after), 1, 2)).throttle)
+    at_last = F.when(F.col("n_own") > 1, change(F.concat(F.slice(tail, -2, 2), after).throttle)).otherwise(0.0)
+    switched = (F.get(before, 0).brake != head[0].brake).eqNullSafe(True)
+    return {
+        "n_changes": F.col("n_changes") + (at_first != 0).cast("int") + (at_last != 0).cast("int"),
+        "change_sum": at_first + F.col("change_sum") + at_last,
+        "brake_changes": F.col("brake_changes") + switched.cast("int"),
+    }
 
 
 def pedal_measures() -> dict[str, Column]:

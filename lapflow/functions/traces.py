@@ -1,23 +1,41 @@
 """Reading a stretch of a lap.
 
-A lap's samples are kept as one row per time slot. Such a row has ``trace``, the slot's samples in time order between
-a few of their neighbours; ``first`` and ``n_own``, which tell the slot's own samples from those neighbours; and
-``offset``, the number within the lap of the trace's first sample.
+A lap's samples are kept as one row per time slot, whose ``piece`` holds them in time order. Whatever needs only the
+piece is worked out where the piece lies. The rest is worked out at its seams, from these columns:
+
+* ``n_own``, ``head`` and ``tail``: the piece's number of samples, and its first and last few;
+* ``start``: the number within the lap of its first sample;
+* ``before`` and ``after``: the few samples of the lap on either side of it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TRACE_COLUMNS = ("slot", "trace", "first", "n_own", "offset")
+PIECE_COLUMNS = ("slot", "piece")
 # A jump in the turn angle looks three samples back, and the throttle gradient one ahead.
 SAMPLES_BEFORE, SAMPLES_AFTER = 3, 1
 
 
-def own(values: Column) -> Column:
-    """Of an array with an element for each sample of the trace, those of the slot's own samples."""
-    return F.slice(values, F.col("first") + 1, F.col("n_own"))
+def first_few(samples: Column) -> Column:
+    """The samples that have to look back beyond their piece."""
+    return F.slice(samples, 1, SAMPLES_BEFORE)
+
+
+def last_few(samples: Column) -> Column:
+    """The samples that a later piece looks back to."""
+    return F.slice(samples, F.greatest(F.array_size(samples) - SAMPLES_BEFORE, F.lit(0)) + 1, SAMPLES_BEFORE)
+
 
+def indices_from(first: Column | int, samples: Column) -> Column:
+    """The indices of an array from ``first`` on."""
+    return F.filter(F.sequence(F.lit(0), F.array_size(samples) - 1), lambda index: index >= first)
 
-def own_indices() -> Column:
-    """Where the slot's own samples are in the trace."""
-    return F.sequence(F.col("first"), F.col("first") + F.col("n_own") - 1)
+
+def trace() -> Column:
+    """A piece between its neighbouring samples."""
+    return F.concat("before", "piece", "after")
+
+
+def own(values: Column) -> Column:
+    """Of an array with an element for each sample of the ``trace``, those of the piece."""
+    return F.slice(values, F.array_size("before") + 1, F.array_size("piece"))

@@ -12,9 +12,9 @@ from lapflow.functions import corners
 from lapflow.functions.arrays import bind, record, spread
 from lapflow.functions.corners import CORNER_CHANNELS, CornerRules
 from lapflow.functions.geometry import to_metres
-from lapflow.functions.traces import TRACE_COLUMNS, own
+from lapflow.functions.traces import PIECE_COLUMNS
 from lapflow.operators.joins import join_summary
-from lapflow.operators.samples import with_traces
+from lapflow.operators.samples import earlier_pieces, lap_pieces, seams
 
 
 def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
@@ -28,39 +28,48 @@ def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
     return join_summary(laps, circuits, "race_id", "left")
 
 
-def corner_traces(
+def corner_pieces(
     laps: DataFrame, telemetry: DataFrame, markers: DataFrame, channels: Sequence[str] = CORNER_CHANNELS
 ) -> DataFrame:
-    """Each of ``laps`` with ``markers`` and its traces, joined in this order so that samples never regroup by race."""
-    return with_traces(with_markers(laps, markers), telemetry, channels)
+    """Each of ``laps`` with ``markers`` and its pieces, joined in this order so that samples never regroup by race."""
+    return lap_pieces(with_markers(laps, markers), telemetry, channels, every_lap=True)
 
 
-def lap_passes(traces: DataFrame, rules: CornerRules = CornerRules(), totals: Sequence[str] = ()) -> DataFrame:
-    """One row per lap: ``passes``, with an element for each marker it can be matched to, and its summed ``totals``."""
-    lap = traces.drop(*TRACE_COLUMNS, "markers", *totals).columns
-    per_marker = _candidates(traces, rules).groupBy(*lap, "marker")
+def searched(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """The ``seams`` of pieces with ``markers``, together with what each piece shows of the corners by itself."""
+    return seams(_extended(pieces, _piece_steps(rules)).drop("markers", "turn_ins", "not_slowing"))
+
+
+def merged_passes(found: DataFrame, lap: Sequence[str], rules: CornerRules, totals: Sequence[str] = ()) -> DataFrame:
+    """From ``searched`` pieces, per lap: its columns ``lap``, its ``passes`` and its summed ``totals``."""
+    per_marker = _extended(found, _seam_steps(rules)).groupBy(*lap, "marker")
     per_marker = per_marker.agg(F.min("candidate").alias("nearest"), *(F.sum(name).alias(name) for name in totals))
-    # Every marker has seen each trace once, so all of them arrive at the same totals.
+    # Every marker has seen each piece once, so all of them arrive at the same totals.
     return per_marker.groupBy(*lap).agg(F.collect_list("nearest").alias("passes"), *(F.max(n).alias(n) for n in totals))
 
 
-def apexes(traces: DataFrame) -> DataFrame:
+def lap_passes(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """One row per lap: its own columns and ``passes``, with an element for each marker it can be matched to."""
+    return merged_passes(searched(pieces, rules), pieces.drop(*PIECE_COLUMNS, "markers").columns, rules)
+
+
+def apexes(pieces: DataFrame) -> DataFrame:
     """Per lap and marker, the nearest sample with its distance from the marker, its speed and its throttle."""
-    matches = corner_passes(traces)
+    matches = corner_passes(pieces)
     return matches.select(*LAP_KEY, "corner_no", "apex.apex_idx", "distance_m", "apex.speed", "apex.throttle")
 
 
-def corner_passes(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+def corner_passes(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Per lap and marker: ``distance_m`` and the structs ``apex`` and ``entry``, the latter with its braking point."""
-    return lap_passes(traces, rules).select(*LAP_KEY, F.inline("passes"))
+    return lap_passes(pieces, rules).select(*LAP_KEY, F.inline("passes"))
 
 
-def flag_corners(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+def flag_corners(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Per lap and sample: ``speed``, ``is_apex`` and ``is_entry``."""
-    speeds = F.when(F.coalesce("marker", F.lit(0)) == 0, own(F.col("trace.speed"))).alias("speeds")
+    speeds = F.when(F.coalesce("marker", F.lit(0)) == 0, F.col("speeds")).alias("speeds")
     stretches = (
-        _candidates(traces, rules)
-        .select(*LAP_KEY, "marker", "candidate", speeds, (F.col("offset") + F.col("first")).alias("start"))
+        _extended(searched(pieces.withColumn("speeds", F.col("piece.speed")), rules), _seam_steps(rules))
+        .select(*LAP_KEY, "marker", "candidate", speeds, "start")
         .withColumn("nearest", F.min("candidate").over(Window.partitionBy(*LAP_KEY, "marker")))
         .withColumn("passes", F.collect_set("nearest").over(Window.partitionBy(*LAP_KEY)))
         .selectExpr(*LAP_KEY, "start", "speeds", "passes.apex.apex_idx AS apexes", "passes.entry.entry_idx AS entries")
@@ -74,12 +83,12 @@ def flag_corners(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataF
     )
 
 
-def braking_points(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+def braking_points(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """One row per lap and distinct entry, with the braking point, the distance between the two and both speeds."""
-    return lap_passes(traces, rules).select(*LAP_KEY, F.inline(F.array_distinct("passes.entry")))
+    return lap_passes(pieces, rules).select(*LAP_KEY, F.inline(F.array_distinct("passes.entry")))
 
 
-def pairing_report(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+def pairing_report(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Each lap's rank pairs, showing which of them join an entry and an apex of different corners."""
 
     def describe(passes: Column) -> Column:
@@ -99,7 +108,7 @@ def pairing_report(traces: DataFrame, rules: CornerRules = CornerRules()) -> Dat
             ),
         )
 
-    return lap_passes(traces, rules).select(*LAP_KEY, F.inline(describe(F.col("passes"))))
+    return lap_passes(pieces, rules).select(*LAP_KEY, F.inline(describe(F.col("passes"))))
 
 
 def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_M) -> DataFrame:
@@ -114,21 +123,52 @@ def corner_driver_profile(passes: DataFrame, max_braking_m: float = MAX_BRAKING_
     )
 
 
-def _candidates(traces: DataFrame, rules: CornerRules) -> DataFrame:
-    """Each trace once per ``marker``, numbered from 0, with its ``candidate`` pass; once if there is no marker."""
-    for step in _candidate_steps(rules):
-        traces = traces.select("*", step)
-    return traces
+def _extended(rows: DataFrame, steps: list[list[Column]]) -> DataFrame:
+    for columns in steps:
+        rows = rows.select("*", *columns)
+    return rows
 
 
 # These expressions take a second to build, and a stream needs them for every batch.
 @cache
-def _candidate_steps(rules: CornerRules) -> list[Column]:
-    earlier = Window.partitionBy(*LAP_KEY).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    end = F.size("trace")
+def _piece_steps(rules: CornerRules) -> list[list[Column]]:
+    piece, end = F.col("piece"), F.array_size("piece")
+    return [
+        [spread(corners.landmarks(piece, 1, rules.turn_in_degrees))],
+        [
+            corners.candidate_passes(piece, F.col("markers")).alias("candidates"),
+            corners.approach_up_to(piece, end).alias("last_approach"),
+            corners.braking_up_to(piece, end).alias("last_braking"),
+        ],
+    ]
+
+
+@cache
+def _seam_steps(rules: CornerRules) -> list[list[Column]]:
+    """Lead to a row per piece and ``marker``, numbered from 0, with its ``candidate``; to one without a marker."""
+    seam, first, start = F.col("seam"), F.array_size("before"), F.col("start")
+    offset, braking_before = start - first, F.col("braking_before")
+
+    def entry_up_to(index: Column, approach: Column) -> Column:
+        in_seam = corners.completed_entry(corners.approach_up_to(seam, first + index), offset, braking_before)
+        return F.coalesce(corners.completed_entry(approach, start, braking_before), in_seam)
+
+    def handed_on(value: Column) -> Column:
+        return F.last(value, ignorenulls=True).over(earlier_pieces())
+
+    at_start, found = corners.in_lap(corners.braking_up_to(seam, first), offset), F.col("found")
+    last_braking = F.coalesce(corners.in_lap(F.col("last_braking"), start), at_start)
+    candidate = record(
+        distance_m=found.distance_m,
+        apex=found.apex.withField("apex_idx", found.apex.apex_idx + start),
+        corner_no=found.corner_no,
+        entry=F.coalesce(entry_up_to(found.apex.apex_idx, found.approach), "entry_before"),
+    )
     return [
-        spread(corners.landmarks(rules.turn_in_degrees)),
-        F.last(corners.braking_up_to(end), ignorenulls=True).over(earlier).alias("braking_before"),
-        F.last(corners.entry_up_to(end), ignorenulls=True).over(earlier).alias("entry_before"),
-        F.posexplode_outer(corners.candidate_passes(F.col("markers"))).alias("marker", "candidate"),
+        [F.concat("before", "head").alias("seam")],
+        [spread(corners.landmarks(seam, first, rules.turn_in_degrees, offset))],
+        [F.coalesce(at_start, handed_on(last_braking)).alias("braking_before")],
+        [handed_on(entry_up_to(F.col("n_own"), F.col("last_approach"))).alias("entry_before")],
+        [F.posexplode_outer("candidates").alias("marker", "found")],
+        [F.when(found.isNotNull(), candidate).alias("candidate")],
     ]

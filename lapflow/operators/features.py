@@ -10,50 +10,50 @@ from pyspark.sql import functions as F
 from lapflow.columns import ALL_FEATURES, CAR_KEY, CORNER_FEATURES, LAP_KEY, PEDAL_FEATURES, STYLE_FEATURES
 from lapflow.defaults import ATTACK_GAP_M
 from lapflow.functions import geometry, pedals
-from lapflow.functions.arrays import count_where, record, spread
+from lapflow.functions.arrays import bind, count_where, record, spread
 from lapflow.functions.corners import CORNER_CHANNELS, PAIRINGS, CornerRules, corner_measures
 from lapflow.functions.numeric import round2
 from lapflow.functions.pedals import PEDAL_CHANNELS, PEDAL_TOTALS
 from lapflow.functions.rules import is_close
-from lapflow.functions.traces import TRACE_COLUMNS, own
-from lapflow.operators.corners import corner_traces, lap_passes
-from lapflow.operators.samples import lap_traces, per_sample
+from lapflow.functions.traces import PIECE_COLUMNS, trace
+from lapflow.operators.corners import corner_pieces, lap_passes, merged_passes, searched
+from lapflow.operators.samples import lap_pieces, per_sample, seams
 
 FEATURE_CHANNELS = (*CORNER_CHANNELS, "brake")
 
 
 def pedal_deltas(traces: DataFrame) -> DataFrame:
     """Per lap and sample: ``throttle_gradient`` and ``brake_delta``."""
-    gradients = pedals.throttle_gradients(F.col("trace")).alias("throttle_gradient")
-    return per_sample(traces, F.arrays_zip(gradients, pedals.brake_deltas(F.col("trace")).alias("brake_delta")))
+    gradients = bind(trace(), pedals.throttle_gradients).alias("throttle_gradient")
+    return per_sample(traces, F.arrays_zip(gradients, bind(trace(), pedals.brake_deltas).alias("brake_delta")))
 
 
 def turn_angles(traces: DataFrame) -> DataFrame:
     """Per lap and sample: ``angle``, the unsigned change of direction in degrees."""
-    return per_sample(traces, F.arrays_zip(geometry.turn_angles(F.col("trace")).alias("angle")))
+    return per_sample(traces, F.arrays_zip(bind(trace(), geometry.turn_angles).alias("angle")))
 
 
-def pedal_features(traces: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
+def pedal_features(pieces: DataFrame, totals: Sequence[str] = ()) -> DataFrame:
     """One row per lap: its own columns, ``n_samples``, the five pedal features and the sums of ``totals``."""
-    lap = traces.drop(*TRACE_COLUMNS, *totals).columns
-    sums = (F.sum(name).alias(name) for name in (*PEDAL_TOTALS, *totals))
-    summed, measures = traces.select("*", _pedal_totals()).groupBy(*lap).agg(*sums), pedals.pedal_measures()
+    lap, measures = pieces.drop(*PIECE_COLUMNS, *totals).columns, pedals.pedal_measures()
+    completed = seams(pieces.select("*", _pedal_totals())).withColumns(_totals_with_seams())
+    summed = completed.groupBy(*lap).agg(*(F.sum(name).alias(name) for name in (*PEDAL_TOTALS, *totals)))
     return summed.withColumns(measures).select(*lap, *measures, *totals)
 
 
-def corner_features(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
-    """One row per lap of traces with ``markers``: its own columns and the three corner features."""
-    return lap_passes(traces, rules).select("*", _corner_columns(rules)).drop("passes")
+def corner_features(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+    """One row per lap of pieces with ``markers``: its own columns and the three corner features."""
+    return lap_passes(pieces, rules).select("*", _corner_columns(rules)).drop("passes")
 
 
-def compare_pairings(traces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
+def compare_pairings(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Per lap, the corner features with each apex paired with its own entry, those by ``rank_``, and each ``_delta``.
 
     They can differ only where apexes share an entry, that is where ``n_pairs`` exceeds ``n_entries``.
     """
     both = record(**{name: corner_measures(F.col("passes"), replace(rules, pairing=name)) for name in PAIRINGS})
     by_corner, by_rank = F.col("corner"), F.col("rank")
-    return lap_passes(traces, rules).select("*", spread(both)).select(
+    return lap_passes(pieces, rules).select("*", spread(both)).select(
         *LAP_KEY,
         F.size(F.array_distinct("passes.apex.apex_idx")).alias("n_pairs"),
         F.size(F.array_distinct("passes.entry.entry_idx")).alias("n_entries"),
@@ -63,12 +63,13 @@ def compare_pairings(traces: DataFrame, rules: CornerRules = CornerRules()) -> D
     )
 
 
-def all_features(traces: DataFrame, rules: CornerRules = CornerRules(), totals: Sequence[str] = ()) -> DataFrame:
-    """``pedal_features`` and ``corner_features`` from one pass over the traces."""
-    lap = traces.drop(*TRACE_COLUMNS, "markers").columns
-    summed = lap_passes(traces.select("*", _pedal_totals()), rules, (*PEDAL_TOTALS, *totals))
+def all_features(pieces: DataFrame, rules: CornerRules = CornerRules(), totals: Sequence[str] = ()) -> DataFrame:
+    """``pedal_features`` and ``corner_features`` from one pass over the pieces."""
+    lap = pieces.drop(*PIECE_COLUMNS, "markers", *totals).columns
+    found = searched(pieces.select("*", _pedal_totals()), rules).withColumns(_totals_with_seams())
+    summed = merged_passes(found, lap, rules, (*PEDAL_TOTALS, *totals))
     described = summed.select("*", _corner_columns(rules)).withColumns(pedals.pedal_measures())
-    return described.select(*lap, "n_samples", *ALL_FEATURES)
+    return described.select(*lap, *totals, "n_samples", *ALL_FEATURES)
 
 
 def lap_features(
@@ -76,9 +77,9 @@ def lap_features(
 ) -> DataFrame:
     """Each of ``laps`` with ``n_samples`` and the eight features, which are null for a lap without samples.
 
-    The telemetry is scanned once, and the features take the place of the laps' time bounds.
+    The telemetry is scanned and shuffled once, and the features take the place of the laps' time bounds.
     """
-    return all_features(corner_traces(laps, telemetry, markers, FEATURE_CHANNELS), rules)
+    return all_features(corner_pieces(laps, telemetry, markers, FEATURE_CHANNELS), rules)
 
 
 def car_means(rows: DataFrame, features: Sequence[str], also_by: Sequence[str] = ()) -> DataFrame:
@@ -92,8 +93,8 @@ def car_means(rows: DataFrame, features: Sequence[str], also_by: Sequence[str] =
 
 def clean_air_pedal_profile(laps: DataFrame, telemetry: DataFrame, max_gap: float = ATTACK_GAP_M) -> DataFrame:
     """Per race and driver, the mean pedal features of the laps that never came close to a car ahead."""
-    traces = lap_traces(laps, telemetry.withColumn("close", is_close(max_gap)), (*PEDAL_CHANNELS, "close"))
-    return car_means(pedal_features(_with_close_count(traces), ["n_close"]).where("n_close = 0"), PEDAL_FEATURES)
+    pieces = lap_pieces(laps, telemetry.withColumn("close", is_close(max_gap)), (*PEDAL_CHANNELS, "close"))
+    return car_means(pedal_features(_with_close_count(pieces), ["n_close"]).where("n_close = 0"), PEDAL_FEATURES)
 
 
 def clean_air_profiles(
@@ -105,18 +106,23 @@ def clean_air_profiles(
 ) -> DataFrame:
     """The style profiles that loading ``laps`` would give, straight from one scan of the telemetry."""
     flagged = telemetry.withColumn("close", is_close(max_gap))
-    traces = _with_close_count(corner_traces(laps, flagged, markers, (*FEATURE_CHANNELS, "close")))
-    return car_means(all_features(traces, totals=["n_close"]).where("n_close = 0"), features)
+    pieces = _with_close_count(corner_pieces(laps, flagged, markers, (*FEATURE_CHANNELS, "close")))
+    return car_means(all_features(pieces, totals=["n_close"]).where("n_close = 0"), features)
 
 
-def _with_close_count(traces: DataFrame) -> DataFrame:
-    return traces.withColumn("n_close", count_where(own(F.col("trace")), lambda sample: sample.close))
+def _with_close_count(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumn("n_close", count_where(F.col("piece"), lambda sample: sample.close))
 
 
 # These expressions take a second to build, and a stream needs them for every batch.
 @cache
 def _pedal_totals() -> Column:
-    return spread(pedals.pedal_totals(F.col("trace")))
+    return spread(pedals.pedal_totals(F.col("piece")))
+
+
+@cache
+def _totals_with_seams() -> dict[str, Column]:
+    return pedals.totals_with_seams()
 
 
 @cache

@@ -5,23 +5,26 @@ task. Instead, samples are packed into one row per car and time slot of about a
 slot. A sample meets two or three laps however long the race is, and a long race spreads over the whole cluster.
 Packing gathers sets on the map side, so copies of a packet collapse before the shuffle however many there are.
 
-A lap stays in one row per slot, so no row grows even if a corrupt end time makes the lap last for days. Each row
-borrows the few neighbouring samples that differences need, and features are merged from the rows' partial results.
+A lap stays in one piece per slot, so no row grows even if a corrupt end time makes the lap last for days. Samples are
+shuffled once, into their slots. All that goes on to meet the rest of its lap is a piece's count, its first and last
+few samples and its partial results; ``lapflow.functions.traces`` names these columns.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapflow.columns import CAR_KEY, LAP_BOUNDS, LAP_KEY, SAMPLE_KEY
-from lapflow.functions.arrays import bind, record
+from lapflow.functions.arrays import bind, record, spread
 from lapflow.functions.geometry import to_metres
 from lapflow.functions.numeric import nan_to_null
-from lapflow.functions.traces import SAMPLES_AFTER, SAMPLES_BEFORE, own
+from lapflow.functions.traces import SAMPLES_AFTER, SAMPLES_BEFORE, first_few, last_few, own
 
 CHANNELS = ("x_m", "y_m", "speed", "throttle", "brake", "car_ahead", "gap_ahead")
 SLOT_KEY = [*CAR_KEY, "slot"]
+# Telemetry that is stored in buckets by car and slot carries its slot under this name, and is packed where it lies.
+STORED_SLOT = "stored_slot"
 
 # A slot lasts 2 ** 26 microseconds, or 67 seconds. Slot numbers wrap around after 12 days, so a lap with an
 # absurd end time takes a bounded number of slots; the exact time test sorts out what wraps.
@@ -39,6 +42,11 @@ def wrapped(slot: Column) -> Column:
     return F.pmod(slot, SLOTS)
 
 
+def sample_slot() -> Column:
+    """The slot in which a sample is packed."""
+    return wrapped(time_slot("sample_ts"))
+
+
 def is_during(time: Column, lap: Column) -> Column:
     """A lap holds its start but not its end."""
     return (time >= lap.lap_start) & (time < lap.lap_end)
@@ -57,72 +65,80 @@ def clean_channels(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) ->
 
 def packed_samples(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """One row per car and ``slot``, with the set of its ``samples``."""
-    return (
-        clean_channels(telemetry, channels)
-        .groupBy(*CAR_KEY, wrapped(time_slot("sample_ts")).alias("slot"))
-        .agg(F.collect_set(F.struct("sample_ts", *channels)).alias("samples"))
-    )
+    slot = F.col(STORED_SLOT) if STORED_SLOT in telemetry.columns else sample_slot()
+    samples = clean_channels(telemetry.withColumn("slot", slot), ["slot", *channels])
+    return samples.groupBy(*SLOT_KEY).agg(F.collect_set(F.struct("sample_ts", *channels)).alias("samples"))
 
 
-def lap_slots(laps: DataFrame) -> DataFrame:
-    """One row per lap and ``slot`` that it touches, with the lap's number and bounds in ``lap``."""
+def lap_slots(laps: DataFrame, every_lap: bool = False) -> DataFrame:
+    """One row per lap and ``slot`` that it touches, with the lap's number and bounds in ``lap``.
+
+    With ``every_lap``, a lap that holds no time stays too, with a null slot.
+    """
     first = time_slot("lap_start")
     slots = F.transform(F.sequence(first, F.least(time_slot("lap_end"), first + (SLOTS - 1))), wrapped)
-    lap = F.struct("lap_number", *LAP_BOUNDS).alias("lap")
-    return laps.where("lap_start < lap_end").select(*CAR_KEY, lap, F.explode(slots).alias("slot"))
+    slot = (F.explode_outer if every_lap else F.explode)(F.when(F.expr("lap_start < lap_end"), slots))
+    return laps.select("*", F.struct("lap_number", *LAP_BOUNDS).alias("lap"), slot.alias("slot")).drop(*LAP_BOUNDS)
 
 
-def lap_pieces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+def lap_pieces(
+    laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS, every_lap: bool = False
+) -> DataFrame:
     """One row per lap and ``slot`` with a sample: ``piece``, the array of its distinct samples in time order.
 
-    ``laps`` has one row per lap. A sample in two overlapping laps is in a piece of each.
+    ``laps`` has one row per lap, and its columns stay, apart from the time bounds. A sample in two overlapping laps
+    is in a piece of each. With ``every_lap``, no lap is lost for lack of samples, so pieces may be null.
     """
 
     def by_true_slot(samples: Column) -> Column:
         def piece(slot: Column) -> Column:
             return record(slot=slot, piece=F.filter(samples, lambda sample: time_slot(sample.sample_ts) == slot))
 
-        return F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
+        first, last = (time_slot(F.try_element_at(samples, F.lit(end)).sample_ts) for end in (1, -1))
+        wrapped_around = F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
+        return F.when(first == last, F.array(record(slot=first, piece=samples))).otherwise(wrapped_around)
 
     during = F.sort_array(F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap"))))
-    joined = packed_samples(telemetry, channels).join(lap_slots(laps), SLOT_KEY)
-    return joined.select(*CAR_KEY, "lap.lap_number", F.inline(bind(during, by_true_slot)))
-
-
-def linked(pieces: DataFrame) -> DataFrame:
-    """Turn each piece into a ``trace`` that knows its place in the lap; see ``lapflow.functions.traces``."""
-    in_lap = Window.partitionBy(*LAP_KEY).orderBy("slot")
-
-    def last_few(samples: Column) -> Column:
-        return F.slice(samples, F.greatest(F.size(samples) - SAMPLES_BEFORE, F.lit(0)) + 1, SAMPLES_BEFORE)
-
-    piece, n_own = F.col("piece"), F.size("piece")
-    tails = (F.lag(last_few(piece), back).over(in_lap) for back in range(SAMPLES_BEFORE, 0, -1))
-    neighbours = {
-        "before": F.concat(*(F.coalesce(tail, F.array()) for tail in tails)),
-        "after": F.coalesce(F.lead(F.slice(piece, 1, SAMPLES_AFTER)).over(in_lap), F.array()),
-        "n_so_far": F.sum(n_own).over(in_lap.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-    }
-    before = last_few(F.col("before"))
-    return pieces.withColumns(neighbours).select(
-        *LAP_KEY,
-        "slot",
-        F.concat(before, piece, "after").alias("trace"),
-        F.size(before).alias("first"),
-        n_own.alias("n_own"),
-        (F.col("n_so_far") - n_own - F.size(before)).alias("offset"),
+    packed, kept, pieces = packed_samples(telemetry, channels), laps.drop(*LAP_BOUNDS), bind(during, by_true_slot)
+    if not every_lap:
+        return packed.join(lap_slots(laps), SLOT_KEY).select(*kept.columns, F.inline(pieces))
+    # A merge join leaves the samples where they are and never broadcasts them.
+    joined = lap_slots(laps, every_lap).join(packed.hint("merge"), SLOT_KEY, "left")
+    is_first = F.col("slot").isNull() | (F.col("slot") == wrapped(time_slot("lap.lap_start")))
+    return joined.where(F.col("samples").isNotNull() | is_first).select(*kept.columns, F.inline_outer(pieces))
+
+
+def earlier_pieces() -> WindowSpec:
+    """The pieces of the same lap before the current one."""
+    return _in_lap().rowsBetween(Window.unboundedPreceding, -1)
+
+
+def seams(pieces: DataFrame) -> DataFrame:
+    """Bring the pieces of each lap together, with their ends and their neighbours in place of their samples."""
+    piece = F.col("piece")
+    ends = pieces.withColumns({"n_own": F.array_size(piece), "head": first_few(piece), "tail": last_few(piece)})
+    tails = (F.lag("tail", back).over(_in_lap()) for back in range(SAMPLES_BEFORE, 0, -1))
+    return ends.drop("piece").withColumns(
+        {
+            "start": F.coalesce(F.sum("n_own").over(earlier_pieces()), F.lit(0)).cast("int"),
+            "before": bind(F.concat(*(F.coalesce(tail, F.array()) for tail in tails)), last_few),
+            "after": F.slice(F.coalesce(F.lead("head").over(_in_lap()), F.array()), 1, SAMPLES_AFTER),
+        }
     )
 
 
-def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """The ``linked`` pieces of all laps that have a sample."""
-    return linked(lap_pieces(laps, telemetry, channels))
+def with_piece(placed: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """Give rows of ``seams`` their ``piece`` back. They travel to the samples, whose one shuffle is read again."""
+    span = {"first_ts": F.col("head")[0].sample_ts, "last_ts": F.element_at("tail", -1).sample_ts}
+    placed = placed.withColumns({"slot": wrapped(F.col("slot")), **span})
+    piece = F.filter("samples", lambda sample: sample.sample_ts.between(F.col("first_ts"), F.col("last_ts")))
+    joined = packed_samples(telemetry, channels).hint("merge").join(placed, SLOT_KEY)
+    return joined.select(*placed.drop("slot", *span).columns, spread(record(piece=F.sort_array(piece))))
 
 
-def with_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Each of ``laps`` with its traces in place of its time bounds; one null trace for a lap without samples."""
-    # The traces are already partitioned by lap. A merge join leaves them there and never broadcasts them.
-    return laps.drop(*LAP_BOUNDS).join(lap_traces(laps, telemetry, channels).hint("merge"), LAP_KEY, "left")
+def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+    """The pieces of all laps that have a sample, each with its ``seams``, for results that have a row per sample."""
+    return with_piece(seams(lap_pieces(laps, telemetry, channels)), telemetry, channels)
 
 
 def merged_piece(pieces: Column) -> Column:
@@ -135,7 +151,14 @@ def merged_piece(pieces: Column) -> Column:
 
 
 def per_sample(traces: DataFrame, values: Column | None = None) -> DataFrame:
-    """One row per lap and sample: ``sample_idx``, from 0, and the fields of that element of ``values`` or the trace."""
-    values = own(F.col("trace") if values is None else values)
-    samples = traces.select(*LAP_KEY, "offset", "first", F.posexplode(values).alias("place", "sample"))
-    return samples.selectExpr(*LAP_KEY, "`offset` + `first` + place AS sample_idx", "sample.*")
+    """One row per lap and sample: ``sample_idx``, from 0, and the sample's fields.
+
+    ``values`` has a struct for each sample of the ``trace``, whose fields are then returned instead.
+    """
+    values = F.col("piece") if values is None else own(values)
+    samples = traces.select(*LAP_KEY, "start", F.posexplode(values).alias("place", "sample"))
+    return samples.selectExpr(*LAP_KEY, "start + place AS sample_idx", "sample.*")
+
+
+def _in_lap() -> WindowSpec:
+    return Window.partitionBy(*LAP_KEY).orderBy("slot")

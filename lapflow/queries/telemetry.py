@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapflow.columns import LAP_KEY
 from lapflow.functions.pedals import PEDAL_CHANNELS
-from lapflow.operators import audits, corners, features
+from lapflow.operators import audits, corners, features, track, traffic
 from lapflow.operators.laps import all_laps, green_laps
-from lapflow.operators.samples import CHANNELS, lap_traces, per_sample, with_traces
+from lapflow.operators.samples import CHANNELS, lap_pieces, lap_traces, per_sample
+from lapflow.runtime import materialize
 from lapflow.sources.exports import Exports
 
 
@@ -36,8 +37,8 @@ def pedal_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def pedal_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's five pedal features: full and zero throttle, coasting, oscillation and brake changes."""
     exports = Exports.parquet(spark, folder)
-    traces = with_traces(all_laps(exports.laps), exports.telemetry, PEDAL_CHANNELS)
-    return features.pedal_features(traces)
+    pieces = lap_pieces(all_laps(exports.laps), exports.telemetry, PEDAL_CHANNELS, every_lap=True)
+    return features.pedal_features(pieces)
 
 
 def clean_air_pedal_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,45 +54,45 @@ def turn_angles(spark: SparkSession, folder: str) -> DataFrame:
 
 def apex_match(spark: SparkSession, folder: str) -> DataFrame:
     """For every lap and corner marker the nearest sample, with its distance, speed and throttle."""
-    return corners.apexes(_corner_traces(spark, folder))
+    return corners.apexes(_corner_pieces(spark, folder))
 
 
 def corner_entries(spark: SparkSession, folder: str) -> DataFrame:
     """For every lap and corner marker, the sample at the apex and the one at which the car turned in."""
-    passes = corners.corner_passes(_corner_traces(spark, folder))
+    passes = corners.corner_passes(_corner_pieces(spark, folder))
     return passes.select(*LAP_KEY, "corner_no", "apex.apex_idx", "entry.entry_idx")
 
 
 def corner_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's speed trace with its apexes and corner entries marked."""
-    return corners.flag_corners(_corner_traces(spark, folder))
+    return corners.flag_corners(_corner_pieces(spark, folder))
 
 
 def braking_points(spark: SparkSession, folder: str) -> DataFrame:
     """Where each lap starts slowing for each corner entry, and how many metres before the entry that is."""
-    return corners.braking_points(_corner_traces(spark, folder))
+    return corners.braking_points(_corner_pieces(spark, folder))
 
 
 def corner_pairing(spark: SparkSession, folder: str) -> DataFrame:
     """The entry and apex pairs behind the corner features, showing where a shared entry shifts them."""
-    return corners.pairing_report(_corner_traces(spark, folder))
+    return corners.pairing_report(_corner_pieces(spark, folder))
 
 
 def corner_features(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's three corner features: braking distance, speed lost to the apex and apex throttle."""
-    return features.corner_features(_corner_traces(spark, folder))
+    return features.corner_features(_corner_pieces(spark, folder))
 
 
 def corner_features_by_own_apex(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's corner features with each apex paired with its own entry, against the rank pairing that is stored."""
-    return features.compare_pairings(_corner_traces(spark, folder))
+    return features.compare_pairings(_corner_pieces(spark, folder))
 
 
 def corner_driver_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Drivers compared corner by corner, over their green laps."""
     exports = Exports.parquet(spark, folder)
-    traces = corners.corner_traces(green_laps(exports.laps), exports.telemetry, exports.markers)
-    return corners.corner_driver_profile(corners.corner_passes(traces))
+    pieces = corners.corner_pieces(green_laps(exports.laps), exports.telemetry, exports.markers)
+    return corners.corner_driver_profile(corners.corner_passes(pieces))
 
 
 def lap_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,11 +101,19 @@ def lap_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.lap_features(green_laps(exports.laps), exports.telemetry, exports.markers).drop("n_samples")
 
 
+def driver_track_traces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's clean-air speed and pedals at 100 points around the track, and their time against the field."""
+    exports = Exports.parquet(spark, folder)
+    laps = green_laps(exports.laps)
+    clean_air = materialize(laps.join(traffic.attacking_laps(laps, exports.telemetry), LAP_KEY, "left_anti"))
+    return track.driver_traces(track.track_points(clean_air, exports.telemetry))
+
+
 def _traces(spark: SparkSession, folder: str, channels: Sequence[str]) -> DataFrame:
     exports = Exports.parquet(spark, folder)
     return lap_traces(all_laps(exports.laps), exports.telemetry, channels)
 
 
-def _corner_traces(spark: SparkSession, folder: str) -> DataFrame:
+def _corner_pieces(spark: SparkSession, folder: str) -> DataFrame:
     exports = Exports.parquet(spark, folder)
-    return corners.corner_traces(all_laps(exports.laps), exports.telemetry, exports.markers)
+    return corners.corner_pieces(all_laps(exports.laps), exports.telemetry, exports.markers)

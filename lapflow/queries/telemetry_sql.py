@@ -235,3 +235,41 @@ FROM ({GREEN_LAP_KEYS}) JOIN ({PEDAL_FEATURES}) USING ({LAP}) JOIN ({CORNER_FEAT
 """
 
 LAP_FEATURES = f"SELECT * EXCLUDE (n_samples) FROM ({COUNTED_LAP_FEATURES})"
+
+DRIVER_TRACK_TRACES = f"""
+WITH located AS (
+    SELECT *, brake::INT * 100 AS braking_pct, (epoch_us(sample_ts) - epoch_us(lap_start)) / 1000 AS elapsed_ms
+    FROM ({LAP_TELEMETRY}) JOIN ({ALL_LAPS}) USING ({LAP})
+    SEMI JOIN ({GREEN_LAP_KEYS}) USING ({LAP})
+    ANTI JOIN ({CLOSE_LAP_SAMPLES}) USING ({LAP})
+    WHERE x_m IS NOT NULL AND y_m IS NOT NULL
+),
+steps AS (
+    SELECT *, lag(located) OVER lap AS earlier,
+           sqrt((x_m - (lag(x_m) OVER lap)) ** 2 + (y_m - (lag(y_m) OVER lap)) ** 2) AS step_m,
+           greatest(epoch_us(sample_ts) - epoch_us(coalesce(lag(sample_ts) OVER lap, lap_start)),
+                    epoch_us(coalesce(lead(sample_ts) OVER lap, lap_end)) - epoch_us(sample_ts)) AS pause
+    FROM located {LAP_ORDER}
+),
+driven AS (SELECT *, sum(step_m) OVER lap AS to_m FROM steps {LAP_ORDER}),
+places AS (
+    SELECT {LAP}, point::INT AS point, (point - 0.5) * lap_m / 100 AS at_m
+    FROM (SELECT {LAP}, max(to_m) AS lap_m FROM driven GROUP BY ALL HAVING lap_m > 0 AND max(pause) <= 2000000),
+         range(1, 101) AS points(point)
+),
+readings AS (
+    SELECT *, (to_m - at_m) / step_m AS back
+    FROM places JOIN driven USING ({LAP})
+    WHERE to_m >= at_m AND to_m - step_m < at_m + 1
+    QUALIFY row_number() OVER (PARTITION BY {LAP}, point ORDER BY sample_idx) = 1
+),
+timed AS (SELECT * REPLACE (elapsed_ms + (earlier.elapsed_ms - elapsed_ms) * back AS elapsed_ms) FROM readings),
+field AS (SELECT race_id, point, avg(elapsed_ms) AS usual_ms FROM timed GROUP BY ALL)
+SELECT race_id, driver, point, count(*) AS n_laps,
+       avg(speed + (earlier.speed - speed) * back) AS speed,
+       avg(throttle + (earlier.throttle - throttle) * back) AS throttle,
+       avg(braking_pct + (earlier.braking_pct - braking_pct) * back) AS braking_pct,
+       avg(elapsed_ms) AS elapsed_ms, avg(elapsed_ms - usual_ms) AS delta_ms
+FROM timed JOIN field USING (race_id, point)
+GROUP BY race_id, driver, point
+"""

@@ -22,7 +22,7 @@ from lapflow.operators import features, traffic
 from lapflow.operators.corners import with_markers
 from lapflow.operators.joins import races_in
 from lapflow.operators.laps import green_laps
-from lapflow.operators.samples import clean_channels, lap_pieces, linked, merged_piece
+from lapflow.operators.samples import clean_channels, lap_pieces, merged_piece
 from lapflow.plans.ingest import LoadRules, load_races
 from lapflow.runtime import materialize
 from lapflow.sources.exports import Exports
@@ -60,6 +60,7 @@ class PedalWindows(StreamJob):
         RESULT: Table(
             schema_of(**CAR, window_start=TIMESTAMP, n_samples=BIGINT, **dict.fromkeys(MINUTE_STATES, DOUBLE)),
             [*CAR_KEY, "window_start"],
+            partitioned=True,
         )
     }
 
@@ -94,6 +95,7 @@ class CloseSpells(StreamJob):
         RESULT: Table(
             schema_of(**CAR, car_ahead=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, n_samples=BIGINT, min_gap=DOUBLE),
             traffic.SPELL_KEY,
+            partitioned=True,
         )
     }
 
@@ -118,7 +120,7 @@ class _OnGreenLaps(StreamJob):
 class LapContext(_OnGreenLaps):
     """Keeps one row per attacking green lap: its ``cars_ahead``, and whether it is ``defending`` as well."""
 
-    tables = {RESULT: Table(schema_of(**LAP, cars_ahead=ArrayType(STRING), defending=INT), LAP_KEY)}
+    tables = {RESULT: Table(schema_of(**LAP, cars_ahead=ArrayType(STRING), defending=INT), LAP_KEY, partitioned=True)}
 
     def transform(self, telemetry: DataFrame) -> DataFrame:
         return traffic.close_samples(telemetry, self._rules.max_gap)
@@ -146,7 +148,9 @@ class LapFeatures(_OnGreenLaps):
     """
 
     tables = {
-        RESULT: Table(schema_of(**LAP, n_samples=BIGINT, **dict.fromkeys(ALL_FEATURES, DOUBLE)), LAP_KEY),
+        RESULT: Table(
+            schema_of(**LAP, n_samples=BIGINT, **dict.fromkeys(ALL_FEATURES, DOUBLE)), LAP_KEY, partitioned=True
+        ),
         "trace_pieces": Table(schema_of(**LAP, slot=BIGINT, piece=ArrayType(SAMPLE)), LAP_KEY, partitioned=True),
     }
 
@@ -158,11 +162,11 @@ class LapFeatures(_OnGreenLaps):
         exports = self._exports.of_races(races)
         laps = green_laps(exports.laps, self._rules.caution_codes)
         new = change.append("trace_pieces", lap_pieces(laps, batch, features.FEATURE_CHANNELS))
-        earlier = change.before.read("trace_pieces", races).join(new, LAP_KEY, "left_semi")
+        touched = with_markers(new.select(*LAP_KEY).distinct(), exports.markers)
+        parts = change.before.read("trace_pieces", races).unionByName(new).join(touched, LAP_KEY)
         piece = merged_piece(F.collect_set("piece")).alias("piece")
-        traces = linked(earlier.unionByName(new).groupBy(*LAP_KEY, "slot").agg(piece))
-        traces = traces.join(with_markers(new.select(*LAP_KEY).distinct(), exports.markers), LAP_KEY)
-        change.upsert(RESULT, features.all_features(traces, self._rules.corners))
+        pieces = parts.groupBy(*LAP_KEY, "slot").agg(piece, F.first("markers").alias("markers"))
+        change.upsert(RESULT, features.all_features(pieces, self._rules.corners))
 
 
 def load_announced_races(

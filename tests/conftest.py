@@ -63,3 +63,9 @@ def many_partitions(configure):
 @pytest.fixture
 def no_broadcast(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture
+def fixed_plans(configure, no_broadcast):
+    """Shows the plan that large tables would get, with its reused shuffles, without running it."""
+    configure({"spark.sql.adaptive.enabled": False})

@@ -31,7 +31,7 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module", params=[1, 40], ids=["in one time slot", "one or two samples to a slot"])
+@pytest.fixture(scope="module", params=[1, 15, 40], ids=["in one time slot", "in three", "in six"])
 def tables(spark, request):
     lap_rows, samples, markers = [], [], []
     for race_id, (name, (places, size, throttle, n_samples)) in enumerate(CASES.items()):
@@ -99,22 +99,22 @@ def test_pairing_by_corner_keeps_every_apex(tables):
 
 
 def test_the_pairings_differ_only_where_apexes_share_an_entry(tables):
-    found = {row.driver: row[3:] for row in features.compare_pairings(corners.corner_traces(*tables)).collect()}
+    found = {row.driver: row[3:] for row in features.compare_pairings(corners.corner_pieces(*tables)).collect()}
     assert found["plain"] == (1, 1, 31.62, 190, 40, 31.62, 190, 40, 0, 0, 0)
     assert found["shared entry"] == (2, 1, 31.62, 135, 70, 31.62, 190, 40, 0, -55, 30)
     assert found["no markers"] == found["no samples"] == (0, 0, *[None] * 9)
 
 
 def test_apex_entry_and_braking_point(tables):
-    passes = corners.corner_passes(corners.corner_traces(*tables)).where("driver = 'shared entry'")
+    passes = corners.corner_passes(corners.corner_pieces(*tables)).where("driver = 'shared entry'")
     assert tuples(passes, "apex.apex_idx", "entry.entry_idx", "entry.braking_idx") == [(6, 5, 1), (8, 5, 1)]
 
 
 def test_corner_flags_and_a_shared_entry_that_drops_an_apex(tables):
-    traces = corners.corner_traces(*tables).where("driver = 'shared entry'")
-    flags = tuples(corners.flag_corners(traces), "sample_idx", "speed", "is_apex", "is_entry")
+    pieces = corners.corner_pieces(*tables).where("driver = 'shared entry'")
+    flags = tuples(corners.flag_corners(pieces), "sample_idx", "speed", "is_apex", "is_entry")
     assert flags == [(i, SPEED[i], i in (6, 8), i == 5) for i in range(10)]
-    pairs = tuples(corners.pairing_report(traces), "pair_no", "entry_idx", "apex_idx", "shifted", "n_dropped")
+    pairs = tuples(corners.pairing_report(pieces), "pair_no", "entry_idx", "apex_idx", "shifted", "n_dropped")
     assert pairs == [(1, 5, 6, False, 1)]
 
 
@@ -122,7 +122,7 @@ def test_a_shared_entry_shifts_the_later_pairs(spark, tables):
     """The apexes at samples 3 and 4 share the entry at 2, so the entry at 5 gets the apex at 4 instead of its own."""
     places = [(300, 0), (400, 0), (400, 200)]
     markers = [{"race_id": 0, "corner_no": n, "x": x, "y": y} for n, (x, y) in enumerate(places)]
-    report = corners.pairing_report(corners.corner_traces(*tables[:2], frame(spark, "corner_markers", markers)))
+    report = corners.pairing_report(corners.corner_pieces(*tables[:2], frame(spark, "corner_markers", markers)))
     assert tuples(report, "entry_idx", "apex_idx", "shifted", "n_dropped") == [(2, 3, False, 1), (5, 4, True, 1)]
 
 
@@ -181,4 +181,4 @@ def test_a_lap_that_never_ends_is_described_whole_in_small_rows(spark):
     described = features.lap_features(one_lap, telemetry, markers)
     found = tuples(described, "n_samples", "full_throttle_pct", "brake_changes", F.isnotnull("brake_distance"))
     assert found == [(n_samples, 25, n_samples - 1, True)]
-    assert lap_traces(one_lap, telemetry, ()).agg(F.max(F.size("trace"))).first()[0] <= 72
+    assert lap_traces(one_lap, telemetry, ()).agg(F.max(F.size("piece"))).first()[0] <= 68
