@@ -26,10 +26,12 @@ def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_regi
 
     ``nodes`` have a unique ``basin``, the ``level`` from which they count and a ``region``. ``links`` have
     ``basin``, ``other``, ``level`` and the basin's ``region``, and are listed in both directions. Some nodes of
-    each large basin get ``formed_at``, the level at which it first has ``min_size`` nodes.
+    each large basin get ``formed_at``, the level at which it first has ``min_size`` nodes. They also get
+    ``exit_level``, that of the basin's lightest link to another, if one task saw both ends of it.
     """
     seats = nodes.select("basin", "level", "region")
-    nodes = nodes.drop("region").withColumns({"formed_at": F.lit(None).cast("double"), "settled": F.lit(False)})
+    unknown = F.lit(None).cast("double")
+    nodes = nodes.drop("region").withColumns({"formed_at": unknown, "exit_level": unknown, "settled": F.lit(False)})
     settled = []
     while True:
         moves = apply_to_both(
@@ -37,7 +39,7 @@ def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_regi
             links,
             ["region"],
             lambda own_seats, own_links: merge_small_basins(own_seats, own_links, min_size),
-            "basin bigint, target bigint, joins_at double, forms_at double, ends_settled boolean",
+            "basin bigint, target bigint, joins_at double, forms_at double, exits_at double, ends_settled boolean",
         )
         moves = _follow_to_ends(moves)
         moved = nodes.join(moves, "basin", "left").withColumns(
@@ -45,6 +47,7 @@ def grow_basins(nodes: DataFrame, links: DataFrame, min_size: int, rows_per_regi
                 "basin": F.coalesce("target", "basin"),
                 "level": F.greatest("level", "joins_at"),
                 "formed_at": F.coalesce("formed_at", "forms_at"),
+                "exit_level": F.coalesce("exit_level", "exits_at"),
                 "settled": F.coalesce("ends_settled", "settled"),
             }
         )
@@ -90,11 +93,13 @@ def merge_small_basins(seats: pa.Table, links: pa.Table, min_size: int) -> pa.Ta
     large = np.flatnonzero(is_local & (size >= min_size))
     forms_at = np.full(len(ids), np.nan)
     forms_at[large] = seated_at[by_basin][np.searchsorted(root[seat][by_basin], large) + min_size - 1]
+    exit_level[basins[~is_local[root[b[lightest]]]]] = np.inf
     moves = {
         "basin": ids,
         "target": ids[root],
         "joins_at": joins_at,
         "forms_at": pa.array(forms_at[root], from_pandas=True),
+        "exits_at": pa.array(exit_level[root], mask=np.isinf(exit_level[root])),
         "ends_settled": pa.array(is_local[root], mask=~is_local[root]),
     }
     return pa.table(moves).filter(is_local)

@@ -7,11 +7,11 @@ before. All other points are noise. Links of equal level act together, so the or
 
 Leaves are local, so the hierarchy above them is never built:
 
-1. One neighbour search gives the cores.
-2. A second gives each point's lightest links, as many as it takes to fill a cluster. No other link can be needed
-   before the point is part of a large group. Each task keeps only a spanning forest of the links it finds.
-3. ``grow_basins`` merges small groups along these links until every group holds exactly one leaf.
-4. A third search finds each basin's lightest link to another basin: the level at which its leaf ends.
+1. ``NeighbourGraph`` gives the cores and each point's lightest links, as many as it takes to fill a cluster. No
+   other link can be needed before the point is part of a large group.
+2. ``grow_basins`` merges small groups along these links until every group holds exactly one leaf.
+3. A leaf ends at its basin's lightest link to another basin. The graph has a candidate for it, so only the points
+   whose links are not known up to that level search for a lighter one.
 
 ``lapflow.ml.stability`` goes on from there if the most stable clusters are wanted instead of the leaves.
 """
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from lapflow.columns import NOISE
 from lapflow.defaults import STYLE_MIN_CLUSTER_SIZE, STYLE_MIN_SAMPLES
 from lapflow.functions.arrays import bind, record, spread
-from lapflow.ml.basins import grow_basins, merge_small_basins, spanning_links
+from lapflow.ml.basins import grow_basins, merge_small_basins
+from lapflow.ml.graph import NeighbourGraph
 from lapflow.ml.neighbours import PointIndex, Search, TaskSizes, first_copies
 from lapflow.ml.spatial import EUCLIDEAN, METRICS, Pairs, closest_pairs
 from lapflow.ml.stability import most_stable
@@ -38,6 +39,7 @@ from lapflow.operators.ranking import ranked
 # What a fitted point knows, and prediction needs: its core, its cluster, and the levels at which that cluster
 # first had enough members and at which it joined another large group.
 FITTED_COLUMNS = ("core_distance", "cluster", "formed_at", "ends_at")
+EXIT_COLUMNS = "basin bigint, at double, other bigint"
 SELECTIONS = LEAVES, EXCESS_OF_MASS = ("leaf", "eom")
 
 
@@ -84,13 +86,13 @@ def clusters_by_selection(
 ) -> dict[str, DataFrame]:
     """``density_clusters`` for each of several selection methods, which share the cores and the basins."""
     points = first_copies(rows.select(*key, "position"), key, rules.n_copies)
-    index = PointIndex.build(points.withColumn("point", F.monotonically_increasing_id()), sizes)
+    index = PointIndex.lay_out(points.withColumn("point", F.monotonically_increasing_id()), sizes)
     if index.n_points <= rules.min_samples:
         fitted = rows.withColumns(dict.fromkeys(FITTED_COLUMNS, F.lit(None).cast("double")))
         return dict.fromkeys(selections, fitted.withColumn("cluster", F.lit(NOISE)))
 
-    index = index.with_kth_distance("point", rules.min_samples + 1, "core_distance", rules.metric)
-    index = index.over(_basins(index, rules))
+    graph = NeighbourGraph.build(index, rules.min_samples + 1, rules.min_cluster_size, rules.metric)
+    index = index.over(_basins(graph, rules.min_cluster_size))
     return {name: _labelled(rows, key, index, replace(rules, selection=name)) for name in selections}
 
 
@@ -121,7 +123,7 @@ def with_predicted_cluster(rows: DataFrame, rules: DensityRules = DensityRules()
 
 
 def cluster_small_set(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
-    """The leaves of one of many small point sets, by the same four steps within a task, numbered in row order."""
+    """The leaves of one of many small point sets, by the same steps within a task, numbered in row order."""
     sites, first_row, site, copies = np.unique(
         positions, axis=0, return_index=True, return_inverse=True, return_counts=True
     )
@@ -153,36 +155,42 @@ def _labelled(rows: DataFrame, key: Sequence[str], index: PointIndex, rules: Den
 
     def exits_of(points: DataFrame) -> DataFrame:
         search = _Exits(k=1, core="core_distance", unlike="basin", metric=rules.metric)
-        exits = index.over(points).search(points, search, "basin bigint, at double, other bigint")
+        exits = index.over(points).search(points, search, EXIT_COLUMNS)
         return exits.groupBy("basin").agg(F.min("at").alias("ends_at"), F.min_by("other", "at").alias("other"))
 
     if rules.selection == LEAVES:
         points = index.points.withColumn("chosen", F.col("basin"))
-        members = join_summary(points, exits_of(index.points), "basin")
+        members = join_summary(points, _leaf_ends(index, rules.metric), "basin")
     else:
         counted = join_summary(index.points, rows.groupBy("position").count(), "position")
         points = members = most_stable(counted.withColumn("size", F.expr("if(copy = 1, count, 0)")), exits_of)
     found = members.where("level < ends_at").groupBy("chosen", "ends_at")
     found = found.agg(F.min(F.struct(*key)).alias("first_member"), F.min("formed_at").alias("formed_at"))
     numbered, _ = ranked(found, ["first_member"])
-    clusters = numbered.selectExpr("chosen AS candidate", "int(rank) AS cluster", "formed_at", "ends_at")
-    places = (
-        points.where("copy = 1")
-        .drop("formed_at", "ends_at")
-        .join(clusters, F.expr("chosen = candidate AND level < ends_at"), "left")
-        .fillna(NOISE, ["cluster"])
-    )
-    fitted = join_summary(rows, places.select("position", *FITTED_COLUMNS), "position")
-    return fitted.select(*rows.columns, *FITTED_COLUMNS)
+    clusters = numbered.selectExpr("chosen", "struct(int(rank) AS cluster, formed_at, ends_at) AS found")
+    places = join_summary(points.where("copy = 1").drop("ends_at"), clusters, "chosen", "left")
+    places = places.selectExpr("position", "core_distance", "if(level < found.ends_at, found, NULL) AS found")
+    fitted = join_summary(rows, places.select("position", "core_distance", "found.*"), "position")
+    return fitted.fillna(NOISE, ["cluster"]).select(*rows.columns, *FITTED_COLUMNS)
+
+
+def _basins(graph: NeighbourGraph, min_size: int) -> DataFrame:
+    size = graph.index.sizes.max_rows
+    region = graph.index.region("cell", "basin", size)
+    nodes = graph.index.points.selectExpr("*", "point AS basin", "core_distance AS level")
+    links = graph.links.withColumnRenamed("point", "basin")
+    return grow_basins(nodes.withColumn("region", region), links.withColumn("region", region), min_size, size)
 
 
-def _basins(index: PointIndex, rules: DensityRules) -> DataFrame:
-    size, min_size = index.sizes.max_rows, rules.min_cluster_size
-    search = _Links(k=min_size, core="core_distance", metric=rules.metric)
-    links = index.search(index.points, search, "basin bigint, cell int, other bigint, level double")
-    nodes = index.points.selectExpr("*", "point AS basin", "core_distance AS level")
-    region = index.region("cell", "basin", size)
-    return grow_basins(nodes.withColumn("region", region), links.withColumn("region", region), min_size, size)
+def _leaf_ends(index: PointIndex, metric: str) -> DataFrame:
+    """The level that each basin ``ends_at``: that of its exit in the graph, unless a search finds a lighter one."""
+    limit = F.coalesce("exit_level", F.lit(np.inf))
+    doubt = F.when(F.col("exit_level").isNull() | (F.col("horizon") < limit), limit).alias("doubt")
+    points = index.points.select("point", "cell", "position", "core_distance", "basin", doubt)
+    search = _Exits(k=1, core="core_distance", unlike="basin", within="doubt", metric=metric)
+    found = index.over(points).search(points, search, EXIT_COLUMNS).drop("other")
+    exits = found.union(index.points.select("basin", "exit_level").dropna())
+    return exits.groupBy("basin").agg(F.min("at").alias("ends_at"))
 
 
 def _lowest_per_basin(basin: np.ndarray, pairs: Pairs) -> np.ndarray:
@@ -193,15 +201,6 @@ def _lowest_per_basin(basin: np.ndarray, pairs: Pairs) -> np.ndarray:
     return lowest[number]
 
 
-class _Links(Search):
-    def answer(self, queries: pa.Table, points: pa.Table, pairs: Pairs) -> pa.Table:
-        a, b = (table["point"].to_numpy()[rows] for table, rows in ((queries, pairs.query), (points, pairs.point)))
-        kept = spanning_links(a, b, pairs.distance)
-        a, b, level = a[kept], b[kept], pairs.distance[kept]
-        cell = np.r_[queries["cell"].take(pairs.query[kept]), points["cell"].take(pairs.point[kept])]
-        return pa.table({"basin": np.r_[a, b], "cell": cell, "other": np.r_[b, a], "level": np.r_[level, level]})
-
-
 class _Exits(Search):
     def radius(self, queries: pa.Table, pairs: Pairs) -> np.ndarray:
         return _lowest_per_basin(queries["basin"].to_numpy(), pairs)

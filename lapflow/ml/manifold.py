@@ -116,39 +116,3 @@ def _closeness(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = np.where(too_flat, log_rate, low), np.where(too_flat, high, log_rate)
         point = np.repeat(batch["point"], distance.shape[1])
         yield pa.record_batch({"point": point, "other": batch["other"].flatten(), "chance": chance.ravel()})
-
-
-def _optimise(region: pa.Table, pulls: pa.Table, crowd: pa.Table, sweep: int, rules: LayoutRules) -> pa.Table:
-    """One sweep of stochastic gradient descent on a region's points. Points of other regions stand still."""
-    if len(pulls) == 0:
-        return region
-    region, pulls = region.sort_by("point"), pulls.sort_by([("point", "ascending"), ("other", "ascending")])
-    ids, first = np.unique(np.r_[region["point"], pulls["other"], crowd["point"]], return_index=True)
-    place = (np.r_[region["x"], pulls["x"], crowd["x"]] + 1j * np.r_[region["y"], pulls["y"], crowd["y"]])[first]
-    own, pulled, puller, pusher = (
-        np.searchsorted(ids, column) for column in (region["point"], pulls["point"], pulls["other"], crowd["point"])
-    )
-    random = np.random.default_rng([rules.seed, sweep, region["region"][0].as_py()])
-    for epoch in range(sweep * rules.epochs_per_sweep, (sweep + 1) * rules.epochs_per_sweep):
-        rate = 1 - epoch / (rules.sweeps * rules.epochs_per_sweep)
-        active = np.flatnonzero(random.random(len(pulls)) < pulls["chance"].to_numpy())
-        # Moves are made in small lots, in which few points move twice, so that they do not add up and overshoot.
-        for lot in np.array_split(random.permutation(active), len(active) // len(own) + 1):
-            moved = pulled[lot]
-            away = place[moved] - place[puller[lot]]
-            square = np.abs(away) ** 2 + 1e-12
-            pull = -2 * CURVE_B / square * (1 - _likeness(square))
-            np.add.at(place, moved, 2 * rate * _limited(pull * away))
-            away = place[moved] - place[random.choice(pusher, (PUSHES_PER_PULL, len(lot)))]
-            square = np.abs(away) ** 2
-            push = 2 * CURVE_B / (square + 1e-3) * _likeness(square)
-            np.add.at(place, moved, rate * _limited(push * away).sum(axis=0))
-    return pa.table({"point": region["point"], "region": region["region"], "x": place[own].real, "y": place[own].imag})
-
-
-def _likeness(squared_distance: np.ndarray) -> np.ndarray:
-    return 1 / (1 + CURVE_A * squared_distance**CURVE_B)
-
-
-def _limited(force: np.ndarray) -> np.ndarray:
-    return force / np.maximum(np.abs(force) / MAX_FORCE, 1)

@@ -3,24 +3,28 @@
 Space is cut into cells that hold about equally many points. A query first searches one cell, which bounds how far
 its neighbours can be, and then visits only the cells within that radius. A cell with many queries or many points
 is split over several tasks, so the input of a task has a counted bound however the rows are distributed.
+A saved index has a folder per cell, and a search reads only those that a query visits.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from lapflow.functions.arrays import constant
-from lapflow.ml.salting import CellTasks
+from lapflow.ml.salting import CellTasks, rows_per_cell
 from lapflow.ml.spatial import EUCLIDEAN, MIXED, CellTree, Pairs, closest_pairs
 from lapflow.ml.tasks import PairTask, apply_to_both, as_schema, from_matrix, stacked, to_matrix
 from lapflow.runtime import materialize
+from lapflow.sources.files import Files
 from lapflow.sources.schemas import DOUBLE
 
 # The tree of cells goes to every task. These two numbers bound its size and that of the sample it is cut from.
@@ -42,13 +46,15 @@ class Search(ABC):
     """What to look for around each query, and what to make of the pairs found in one cell.
 
     ``core`` and ``unlike`` name columns of both tables: a distance counts as at least the ``core`` of either end,
-    and a query only sees points with another integer in ``unlike``. A ``reach`` below 1 makes the search
+    and a query only sees points with another integer in ``unlike``. ``within`` names a column that says how far a
+    query has to look at most, and is null if it need not look at all. A ``reach`` below 1 makes the search
     approximate: cells beyond that share of a query's radius are not visited.
     """
 
     k: int
     core: str | None = None
     unlike: str | None = None
+    within: str | None = None
     reach: float = 1.0
     metric: str = EUCLIDEAN
 
@@ -62,9 +68,14 @@ class Search(ABC):
 
     def radius(self, queries: pa.Table, pairs: Pairs) -> np.ndarray:
         """How far each query has to look, given its pairs in the first cell."""
-        farthest = np.zeros(len(queries))
-        np.maximum.at(farthest, pairs.query, pairs.distance)
-        return np.where(np.bincount(pairs.query, minlength=len(queries)) >= self.k, farthest, np.inf)
+        return pairs.kth(len(queries), self.k)
+
+    def with_radius(self, queries: DataFrame) -> DataFrame:
+        """The queries that have to look, and their ``radius`` before any cell is searched."""
+        return queries.withColumn("radius", F.col(self.within) if self.within else F.lit(np.inf)).where("radius >= 0")
+
+    def in_cell(self, queries: pa.Table, points: pa.Table) -> pa.Table:
+        return self.answer(queries, points, self.pairs(queries, points))
 
     @abstractmethod
     def answer(self, queries: pa.Table, points: pa.Table, pairs: Pairs) -> pa.Table:
@@ -83,20 +94,48 @@ class PointIndex:
     @classmethod
     def build(cls, points: DataFrame, sizes: TaskSizes = TaskSizes()) -> "PointIndex":
         """Index points among which no position is heavily repeated; ``first_copies`` sees to that."""
+        index = cls.lay_out(points, sizes)
+        return index if index.tree is None else index.over(materialize(index.points))
+
+    @classmethod
+    def lay_out(cls, points: DataFrame, sizes: TaskSizes = TaskSizes()) -> "PointIndex":
+        """``build`` for an index that is read only once: each point's cell is looked up again and not stored."""
         points = materialize(points)
         n_points = points.count()
-        n_cells = min(ceil(n_points / sizes.points_per_cell), MAX_CELLS)
-        if n_cells <= 1:
+        if n_points <= sizes.points_per_cell:
             return cls(points.withColumn("cell", F.lit(0)), None, np.array([n_points]), sizes)
-        share = min(1.0, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE) / n_points)
-        tree = CellTree.grow(to_matrix(points.select("position").sample(share, seed=0).toArrow()[0]), n_cells)
-        points = materialize(points.withColumn("cell", _home(tree)))
-        return cls(points, tree, _rows_per_cell(points, "cell", tree.n_cells), sizes)
+        tree = cut_into_cells(points, n_points, sizes)
+        points = points.withColumn("cell", home_cell(tree))
+        return cls(points, tree, rows_per_cell(points, "cell", tree.n_cells), sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PointIndex":
+        """A saved index. Opening it reads no point."""
+        saved = json.loads(Files(spark, path).read_text(f"{path}/cells.json"))
+        tree = saved["tree"] and CellTree(**{name: np.array(values) for name, values in saved["tree"].items()})
+        points = spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{path}/points")
+        return cls(points, tree, np.array(saved["cell_sizes"]), TaskSizes(**saved["sizes"]))
+
+    def save(self, path: str) -> None:
+        """Write the points, partitioned by cell, and the tree of cells to a new folder."""
+        self.points.hint("rebalance", "cell").write.parquet(f"{path}/points", partitionBy="cell")
+        described = {
+            "tree": self.tree and {name: values.tolist() for name, values in vars(self.tree).items()},
+            "cell_sizes": self.cell_sizes.tolist(),
+            "sizes": asdict(self.sizes),
+            "schema": self.points.schema.jsonValue(),
+        }
+        Files(self.points.sparkSession, path).write_text(f"{path}/cells.json", json.dumps(described))
 
     @property
     def n_points(self) -> int:
         return int(self.cell_sizes.sum())
 
+    @property
+    def is_one_task(self) -> bool:
+        """Whether every task sees all points."""
+        return self.tree is None and self.n_points <= self.sizes.max_rows
+
     def over(self, points: DataFrame) -> "PointIndex":
         """The index of the same points after columns were added to them."""
         return replace(self, points=points)
@@ -126,12 +165,39 @@ class PointIndex:
         search = _Nearest(k=k, unlike=unlike, reach=reach, metric=metric, columns=queries.columns, carry=list(carry))
         return self._merged(self.search(queries, search, schema), key, k)
 
-    def with_kth_distance(self, key: str, k: int, name: str, metric: str = EUCLIDEAN) -> "PointIndex":
-        """The index with a further column: each point's distance to its ``k``-th nearest, itself included."""
-        schema = StructType([*self.points.schema, StructField("neighbours", ArrayType(DOUBLE))])
-        found = self.search(self.points, _Distances(k=k, metric=metric, columns=self.points.columns), schema)
-        measured = self._merged(found, [key], k).withColumn(name, F.col("neighbours")[k - 1])
-        return self.over(materialize(measured.drop("neighbours")))
+    def survey(self, describe: Callable[[pa.Table, np.ndarray], dict], columns: str) -> DataFrame:
+        """The points with further ``columns``, which ``describe`` works out from one cell or shard at a time.
+
+        It is also given each point's clearance: the distance within which it sees all other points.
+        """
+        schema = as_schema(f"{self.points.schema.toDDL()}, {columns}")
+        declared, tree, is_sharded = to_arrow_schema(schema), self.tree, self.cell_sizes > self.sizes.max_rows
+
+        def run(points: pa.Table) -> pa.Table:
+            cell = points["cell"][0].as_py()
+            if tree is None or is_sharded[cell]:
+                clearance = np.full(len(points), -np.inf if is_sharded[cell] else np.inf)
+            else:
+                clearance = tree.clearance(to_matrix(points["position"]), cell)
+            found = dict(zip(points.column_names, points.columns)) | describe(points, clearance)
+            return pa.table(found).select(declared.names).cast(declared)
+
+        tasks = CellTasks(np.ones_like(self.cell_sizes), self.cell_sizes, self.sizes.max_rows, cores=1)
+        return tasks.to_one_shard(self.points, "cell").groupBy("task").applyInArrow(run, schema)
+
+    def kth_distance(self, queries: DataFrame, key: str, k: int, bound: str, metric: str = EUCLIDEAN) -> DataFrame:
+        """Replace ``bound``, which is at least a query's distance to its ``k``-th nearest point, by that distance."""
+        schema = StructType([*queries.schema, StructField("neighbours", ArrayType(DOUBLE))])
+        search = _Distances(k=k, within=bound, metric=metric, columns=queries.columns)
+        found = self.over(self.points.select(key, "cell", "position")).search_within(queries, search, schema)
+        return self._merged(found, [key], k).withColumn(bound, F.col("neighbours")[k - 1]).drop("neighbours")
+
+    def search_within(self, queries: DataFrame, search: Search, schema: StructType | str) -> DataFrame:
+        """``search`` in a single pass, for materialized queries whose ``within`` is tight enough already."""
+        cells = F.array(F.lit(0)) if self.tree is None else _cells_in_radius(self.tree)
+        visitors = search.with_radius(queries).withColumn("visit", F.explode(cells))
+        loads = rows_per_cell(visitors, "visit", len(self.cell_sizes))
+        return self._meet(visitors, loads, search.in_cell, schema, whole_cell=True)
 
     def search(self, queries: DataFrame, search: Search, schema: StructType | str) -> DataFrame:
         """The answers of all cells that may hold one of a query's nearest points.
@@ -140,15 +206,12 @@ class PointIndex:
         """
         schema, tree = as_schema(schema), self._tree_for(search)
         is_sharded = self.cell_sizes > self.sizes.max_rows
-        visitors, loads = self._first_visits(queries, tree, search.unlike)
+        visitors, loads = self._first_visits(queries, tree, search)
         visitor_schema = visitors.schema
 
-        def answer(queries: pa.Table, points: pa.Table) -> pa.Table:
-            return search.answer(queries, points, search.pairs(queries, points))
-
         def answer_and_send_on(queries: pa.Table, points: pa.Table) -> pa.Table:
             pairs, here = search.pairs(queries, points), queries["visit"][0].as_py()
-            radius = search.radius(queries, pairs)
+            radius = np.minimum(search.radius(queries, pairs), queries["radius"])
             sides = queries[search.unlike].to_numpy() if search.unlike else None
             rows, cells = tree.within(to_matrix(queries["position"]), radius * search.reach, sides)
             rows, cells, outcome = rows[cells != here], cells[cells != here], {}
@@ -162,29 +225,27 @@ class PointIndex:
             return stacked(visitor=onward.select(visitor_schema.names), **outcome)
 
         if tree is None:
-            return self._meet(visitors, loads, answer, schema, whole_cell=True)
+            return self._meet(visitors, loads, search.in_cell, schema, whole_cell=True)
         both = StructType().add("answer", schema).add("visitor", visitor_schema)
         first_pass = materialize(self._meet(visitors, loads, answer_and_send_on, both, whole_cell=False))
         answers, visitors = (first_pass.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in both.names)
-        loads = _rows_per_cell(visitors, "visit", tree.n_cells)
-        return answers.union(self._meet(visitors, loads, answer, schema, whole_cell=True))
-
-    def _first_visits(
-        self, queries: DataFrame, tree: CellTree | None, side: str | None
-    ) -> tuple[DataFrame, np.ndarray]:
-        """The queries with an open ``radius`` and the cell they ``visit`` first, and their number in each cell."""
-        visitors = queries.withColumn("radius", F.lit(np.inf))
+        loads = rows_per_cell(visitors, "visit", tree.n_cells)
+        return answers.union(self._meet(visitors, loads, search.in_cell, schema, whole_cell=True))
+
+    def _first_visits(self, queries: DataFrame, tree: CellTree | None, search: Search) -> tuple[DataFrame, np.ndarray]:
+        """The queries with their ``radius`` and the cell they ``visit`` first, and how many each cell gets at most."""
+        visitors = search.with_radius(queries)
         if queries is self.points and tree is self.tree:
             return visitors.selectExpr("*", "cell AS visit"), self.cell_sizes
         if tree is None:
             visitors = materialize(visitors.selectExpr("*", "0 AS visit"))
             return visitors, np.array([visitors.count()])
-        visitors = materialize(visitors.withColumn("visit", _home(tree, side)))
-        return visitors, _rows_per_cell(visitors, "visit", tree.n_cells)
+        visitors = materialize(visitors.withColumn("visit", home_cell(tree, search.unlike)))
+        return visitors, rows_per_cell(visitors, "visit", tree.n_cells)
 
     def _merged(self, found: DataFrame, key: Sequence[str], k: int) -> DataFrame:
         """One row per query, with the best ``k`` of the sorted ``neighbours`` that different tasks found."""
-        if self.tree is None and self.n_points <= self.sizes.max_rows:
+        if self.is_one_task:
             return found
         lists = F.collect_list("neighbours")
         best = F.when(F.size(lists) == 1, lists[0]).otherwise(F.slice(F.sort_array(F.flatten(lists)), 1, k))
@@ -211,15 +272,38 @@ class PointIndex:
         cores = visitors.sparkSession.sparkContext.defaultParallelism
         tasks = CellTasks(loads, self.cell_sizes, self.sizes.max_rows, cores)
         send = tasks.to_every_shard if whole_cell else tasks.to_one_shard
+        points = self.points if loads.all() else self.points.where(in_cells(np.flatnonzero(loads)))
         return apply_to_both(
             send(visitors, "visit"),
-            tasks.to_every_lane(self.points, "cell"),
+            tasks.to_every_lane(points, "cell"),
             ["task"],
             lambda queries, points: task(queries, points) if len(points) else None,
             schema,
         )
 
 
+def cut_into_cells(points: DataFrame, n_points: int, sizes: TaskSizes) -> CellTree:
+    """A tree of cells that share the points evenly, judging by a sample of bounded size."""
+    n_cells = min(ceil(n_points / sizes.points_per_cell), MAX_CELLS)
+    share = min(1.0, min(n_cells * SAMPLE_PER_CELL, MAX_SAMPLE) / n_points)
+    return CellTree.grow(to_matrix(points.select("position").sample(share, seed=0).toArrow()[0]), n_cells)
+
+
+def home_cell(tree: CellTree, side: str | None = None) -> Column:
+    """The cell of a row's ``position``; see ``CellTree.home``."""
+
+    @F.arrow_udf("int")
+    def home(position: pa.Array, sides: pa.Array) -> pa.Array:
+        return pa.array(tree.home(to_matrix(position), sides.to_numpy()))
+
+    return home("position", F.col(side) if side else F.lit(0))
+
+
+def in_cells(cells: np.ndarray) -> str:
+    """A filter on ``cell`` that reaches the scan."""
+    return f"cell IN ({', '.join(map(str, cells))})" if len(cells) else "false"
+
+
 def first_copies(rows: DataFrame, key: Sequence[str], n_copies: int, within: Sequence[str] = ()) -> DataFrame:
     """Of rows equal in ``position`` and ``within``, the first ``n_copies`` by key, numbered from 1 in ``copy``.
 
@@ -255,16 +339,11 @@ class _Distances(Search):
         return queries.select(self.columns).append_column("neighbours", shortest)
 
 
-def _home(tree: CellTree, side: str | None = None) -> Column:
-    @F.arrow_udf("int")
-    def home(position: pa.Array, sides: pa.Array) -> pa.Array:
-        return pa.array(tree.home(to_matrix(position), sides.to_numpy()))
-
-    return home("position", F.col(side) if side else F.lit(0))
-
+def _cells_in_radius(tree: CellTree) -> Column:
+    @F.arrow_udf("array<int>")
+    def reached(position: pa.Array, radius: pa.Array) -> pa.Array:
+        rows, cells = tree.within(to_matrix(position), radius.to_numpy())
+        offsets = np.r_[0, np.cumsum(np.bincount(rows, minlength=len(position)))]
+        return pa.ListArray.from_arrays(offsets, cells[np.argsort(rows, kind="stable")])
 
-def _rows_per_cell(rows: DataFrame, cell: str, n_cells: int) -> np.ndarray:
-    counted = rows.groupBy(cell).count().toArrow()
-    counts = np.zeros(n_cells, dtype=np.int64)
-    counts[counted[cell].to_numpy()] = counted["count"].to_numpy()
-    return counts
+    return reached("position", "radius")

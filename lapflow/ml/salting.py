@@ -53,3 +53,11 @@ class CellTasks:
             .drop("salt", "first", "lanes", "shards")
             .repartitionById(self._n_tasks, "task")
         )
+
+
+def rows_per_cell(rows: DataFrame, cell: str, n_cells: int) -> np.ndarray:
+    """How many rows have each number in the column ``cell``."""
+    counted = rows.groupBy(cell).count().toArrow()
+    counts = np.zeros(n_cells, dtype=np.int64)
+    counts[counted[cell].to_numpy()] = counted["count"].to_numpy()
+    return counts

@@ -29,6 +29,12 @@ class Pairs(NamedTuple):
         table[query[rank < k], rank[rank < k]] = self.distance[order][rank < k]
         return table
 
+    def kth(self, n_queries: int, k: int) -> np.ndarray:
+        """From a search for ``k`` points, each query's distance to the last of them; infinite if it found fewer."""
+        farthest = np.zeros(n_queries)
+        np.maximum.at(farthest, self.query, self.distance)
+        return np.where(np.bincount(self.query, minlength=n_queries) >= k, farthest, np.inf)
+
 
 def distances(a: np.ndarray, b: np.ndarray, metric: str = EUCLIDEAN) -> np.ndarray:
     """Distances along the last axis. The fixed order of the sum makes equal pairs tie in every task."""
@@ -94,6 +100,11 @@ class CellTree:
             node[rows] = left + go_right
         return self.cell[node].astype(np.int32)
 
+    def clearance(self, positions: np.ndarray, cell: int) -> np.ndarray:
+        """How far positions inside a cell are from its nearest wall."""
+        (node,) = np.flatnonzero(self.cell == cell)
+        return np.minimum(positions - self.lower[node], self.upper[node] - positions).min(axis=1)
+
     def within(
         self, positions: np.ndarray, radius: np.ndarray, sides: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from lapflow.ml import validation
 from lapflow.ml.classifiers import per_candidate, with_choice, with_votes
 from lapflow.ml.density import FITTED_COLUMNS, DensityRules, density_clusters, with_predicted_cluster
 from lapflow.ml.forest import DriverForest, ForestRules
-from lapflow.ml.neighbours import PointIndex, first_copies
+from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
 from lapflow.ml.projection import Components, Projection
 from lapflow.ml.spatial import EUCLIDEAN
 from lapflow.runtime import materialize, run_together
@@ -40,6 +40,7 @@ class StyleSettings:
     forest: ForestRules = ForestRules()
     voters: int = VOTERS
     validate: bool = False
+    sizes: TaskSizes = TaskSizes()
 
     def __post_init__(self):
         if self.classifier not in CLASSIFIERS:
@@ -48,7 +49,7 @@ class StyleSettings:
 
 @dataclass(frozen=True)
 class StyleModel:
-    """A fitted model. Its training points stay a distributed table, ``anchors``, that scoring searches.
+    """A fitted model. Its training points stay a distributed table, ``anchors``, whose ``index`` scoring searches.
 
     ``training_rows`` are the rows it was fitted on, with their features, ``position`` and cluster. A validated
     model also has ``out_of_fold`` predictions and their ``cv_accuracy``.
@@ -63,6 +64,7 @@ class StyleModel:
     forest: DriverForest | None = None
     cv_accuracy: float | None = None
     out_of_fold: DataFrame | None = field(default=None, repr=False)
+    saved_index: PointIndex | None = field(default=None, repr=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], settings: StyleSettings = StyleSettings()) -> "StyleModel":
@@ -86,12 +88,13 @@ class StyleModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "StyleModel":
-        """The model last saved in ``folder``. Nothing is refitted."""
+        """The model last saved in ``folder``. Nothing is refitted or indexed again."""
         bundle = Bundle(spark, folder, KIND)
         saved, settings = bundle.values, bundle.values["settings"]
-        density = settings["density"] and DensityRules(**settings["density"])
+        kinds = {"density": DensityRules, "forest": ForestRules, "sizes": TaskSizes}
+        parts = {name: settings[name] and kind(**settings[name]) for name, kind in kinds.items()}
         return cls(
-            StyleSettings(**settings | {"density": density, "forest": ForestRules(**settings["forest"])}),
+            StyleSettings(**settings | parts),
             saved["key"],
             Projection(**saved["projection"]),
             saved["n_drivers"],
@@ -100,6 +103,7 @@ class StyleModel:
             DriverForest.load(spark, bundle.path("forest"), saved["drivers"]) if "forest" in bundle else None,
             saved["cv_accuracy"],
             bundle.table("out_of_fold") if "out_of_fold" in bundle else None,
+            PointIndex.load(spark, bundle.path("index")),
         )
 
     def save(self, folder: str, with_training_rows: bool = True) -> None:
@@ -116,9 +120,27 @@ class StyleModel:
         if with_training_rows:
             extras = {"training_rows": self.training_rows, "out_of_fold": self.out_of_fold}
             tables |= {name: rows for name, rows in extras.items() if rows is not None}
-        writers = {"forest": self.forest.save} if self.forest else {}
+        writers = {"index": lambda path: self.index.save(path)} | ({"forest": self.forest.save} if self.forest else {})
         save_bundle(self.anchors.sparkSession, folder, KIND, values, tables, writers)
 
+    @cached_property
+    def index(self) -> PointIndex:
+        """The anchors by cell, with as many copies of a position as a search can return."""
+        if self.saved_index:
+            return self.saved_index
+        return PointIndex.build(first_copies(self.anchors, self.key, self._n_neighbours), self.settings.sizes)
+
+    def precedents(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The evidence behind a row's scores: the training rows nearest to it, as many as scoring consults.
+
+        Per key and ``neighbour_rank``, from 1, it has their ``distance`` and, after the prefix ``neighbour_``, their
+        key and what the model knows of them. Ties go to the smaller key.
+        """
+        metric = self.settings.density.metric if self.settings.density else EUCLIDEAN
+        near = self._with_neighbours(rows, key, self._n_neighbours, metric).select(*key, F.posexplode("neighbours"))
+        known = (f"col.{name} AS neighbour_{name}" for name in self.anchors.drop("position").columns)
+        return near.selectExpr(*key, "pos + 1 AS neighbour_rank", "col.distance", *known)
+
     def predict_cluster(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``cluster`` and the ``strength`` of membership, from 0 to 1, to rows with a unique ``key``."""
         self._require(self.settings.density, "density clusters")
@@ -141,7 +163,7 @@ class StyleModel:
         """
         self._require(self.settings.density, "density clusters")
         density = self.settings.density
-        near = self._with_neighbours(rows, key, max(density.n_candidates, self._n_voters), density.metric)
+        near = self._with_neighbours(rows, key, self._n_neighbours, density.metric)
         scored = with_predicted_cluster(near, density)
         if self.settings.classifier is None:
             scored = scored.withColumn("chances", F.lit(None).cast("map<string, double>"))
@@ -183,14 +205,13 @@ class StyleModel:
     def _n_voters(self) -> int:
         return min(self.settings.voters, self.n_drivers)
 
-    @cached_property
-    def _index(self) -> PointIndex:
-        n_candidates = self.settings.density.n_candidates if self.settings.density else 0
-        return PointIndex.build(first_copies(self.anchors, self.key, max(n_candidates, self._n_voters)))
+    @property
+    def _n_neighbours(self) -> int:
+        return max(self.settings.density.n_candidates if self.settings.density else 1, self._n_voters)
 
     def _with_neighbours(self, rows: DataFrame, key: Sequence[str], k: int, metric: str = EUCLIDEAN) -> DataFrame:
         carry = [*self.key, *self.anchors.drop(*self.key, "position").columns]
-        return self._index.nearest(self._placed(rows), key, k, carry, metric=metric)
+        return self.index.nearest(self._placed(rows), key, k, carry, metric=metric)
 
     def _with_chances(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         self._require(self.settings.classifier, "a classifier")

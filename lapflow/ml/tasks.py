@@ -55,6 +55,11 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy().reshape(len(column), -1)
 
 
+def to_axes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """``to_matrix`` with a row per axis. NumPy is several times faster on a few long rows than on many short ones."""
+    return np.ascontiguousarray(to_matrix(column).T)
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The reverse of ``to_matrix``."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

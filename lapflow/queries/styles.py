@@ -179,6 +179,14 @@ def style_model_scoring(spark: SparkSession, folder: str, season: int = SEASON)
     return saved_and_loaded(model).score(unseen, CAR_KEY).drop(*STYLE_FEATURES, "chances")
 
 
+def style_precedents(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """For each unseen profile, the four training profiles that decide its scores, found in a saved model's index."""
+    model, unseen = _fit_for_unseen(spark, folder, season, StyleSettings())
+    near = saved_and_loaded(model).precedents(unseen, CAR_KEY)
+    known = (f"neighbour_{name}" for name in (*CAR_KEY, "cluster"))
+    return near.select(*CAR_KEY, "neighbour_rank", "distance", *known)
+
+
 def fallback_driver_probabilities(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """For each unseen profile that fits no style cluster, the probability of every known driver, from one scoring."""
     model, unseen = _fit_for_unseen(spark, folder, season, StyleSettings())

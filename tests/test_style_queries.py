@@ -306,3 +306,12 @@ def test_identifying_the_drivers_of_new_races(spark, folder, expected):
         predicted_driver=cars.vote, probability=cars.share, is_known=cars.driver.isin(expected.drivers)
     )
     assert_same_rows(styles.new_race_driver_identification(spark, folder), rows)
+
+
+def test_style_precedents(spark, expected):
+    found = by_key(styles.style_precedents(spark, expected.folder), *CAR_KEY, "neighbour_rank")
+    distance = brute_force.distance_matrix(expected.place(expected.unseen), expected.points)
+    nearest = distance.argsort(axis=1, kind="stable")[:, :4].ravel()
+    assert found.neighbour_race_id.tolist() == expected.training.race_id[nearest].tolist()
+    assert found.neighbour_driver.tolist() == expected.training.driver[nearest].tolist()
+    assert found.neighbour_cluster.tolist() == expected.leaves.cluster[nearest].tolist()
