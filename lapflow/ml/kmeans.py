@@ -3,6 +3,7 @@
 Every start is seeded from all points by k-means++ (Arthur and Vassilvitskii, 2007) and takes Lloyd's steps on all
 points until it has converged. One pass serves all starts that are still moving, so twenty cost as many as one.
 A centre that keeps its heading steps beyond its members' mean, which about halves the passes where clusters overlap.
+A pass reads only the points near a border between two centres; see ``lapflow.ml.cell_sums``.
 """
 
 import logging
@@ -11,15 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.defaults import SEED, STUDY_KMEANS_CLUSTERS, STUDY_KMEANS_STARTS
 from lapflow.errors import NotEnoughData
 from lapflow.functions.arrays import bind, constant, record, spread
-from lapflow.ml.tasks import from_matrix, to_matrix
+from lapflow.ml.cell_sums import CellSums
+from lapflow.ml.neighbours import TaskSizes
+from lapflow.ml.tasks import to_axes
 from lapflow.runtime import spool
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,8 @@ MAX_STEPS = 300
 TOLERANCE = 0.005
 # How far such a step goes, in units of the way to the mean. Any stride below 2 still lowers the cost.
 LONG_STRIDE = 1.9
+# The smaller the cells, the fewer points lie in those on a border.
+FINE_CELLS = TaskSizes(points_per_cell=256)
 
 
 @dataclass(frozen=True)
@@ -47,6 +50,7 @@ class Centres:
         starts: int = STUDY_KMEANS_STARTS,
         seed: int = SEED,
         max_steps: int = MAX_STEPS,
+        sizes: TaskSizes = FINE_CELLS,
     ) -> "Centres":
         """Fit to standardised points with a unique ``key``, and keep the start with the least squared distances.
 
@@ -54,10 +58,10 @@ class Centres:
         """
         points = spool(points.select(*key, "position"))
         centres, costs, moving = _seeds(points, key, k, starts, seed), np.full(starts, np.inf), np.arange(starts)
-        headings = np.zeros_like(centres)
+        cells, headings = CellSums.build(points, key, centres.shape[2], sizes), np.zeros_like(centres)
         for _ in range(max_steps):
-            sizes, means, cost = _assign(points, centres[moving])
-            costs[moving] = np.where(sizes.all(axis=1), cost, np.inf)
+            n_members, means, cost = _assign(cells, centres[moving])
+            costs[moving] = np.where(n_members.all(axis=1), cost, np.inf)
             pulls = means - centres[moving]
             moves = np.linalg.norm(pulls, axis=2).max(axis=1) > TOLERANCE
             moving, pulls = moving[moves], pulls[moves]
@@ -100,7 +104,7 @@ def _seeds(points: DataFrame, key: Sequence[str], k: int, starts: int, seed: int
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            axes, lot, winners = _axes(batch), batch["lot"].to_numpy().view(np.uint64), []
+            axes, lot, winners = to_axes(batch["position"]), batch["lot"].to_numpy().view(np.uint64), []
             for start, (chosen, scrambler) in enumerate(zip(centres, scramblers)):
                 odds = np.min([((axes - np.c_[centre]) ** 2).sum(axis=0) for centre in chosen] or [1.0], axis=0)
                 speed = odds / -np.log((((lot * scrambler) >> np.uint64(12)) + 0.5) / 2**52)
@@ -118,31 +122,9 @@ def _seeds(points: DataFrame, key: Sequence[str], k: int, starts: int, seed: int
     return np.array(centres)
 
 
-def _assign(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One pass for several sets of centres: per set, each centre's size and members' mean, and the total cost."""
-    n_sets, k, n_axes = centres.shape
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n_sets, k, n_axes + 2))
-        for axes in map(_axes, batches):
-            terms = np.vstack([(axes**2).sum(axis=0), np.ones(axes.shape[1]), axes])
-            totals += [_totals(terms, own) for own in centres]
-        yield pa.record_batch({"totals": from_matrix(totals.reshape(1, -1))})
-
-    partial = points.select("position").mapInArrow(add_up, "totals array<double>")
-    summed = partial.agg(Summarizer.sum(array_to_vector(F.col("totals")))).collect()[0][0].toArray()
-    squares, sizes, sums = np.split(summed.reshape(n_sets, k, -1), [1, 2], axis=2)
+def _assign(cells: CellSums, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For several sets of centres: per set, each centre's size and members' mean, and the total cost."""
+    squares, sizes, sums = np.split(cells.member_totals(centres), [1, 2], axis=2)
     costs = squares.sum(axis=(1, 2)) + (centres * (sizes * centres - 2 * sums)).sum(axis=(1, 2))
     # Costs that differ only by the order of summation count as equal, which keeps the choice repeatable.
     return sizes[..., 0], np.divide(sums, sizes, out=centres.copy(), where=sizes > 0), costs.astype(np.float32)
-
-
-def _axes(batch: pa.RecordBatch) -> np.ndarray:
-    """The positions with one row per axis. NumPy is several times faster on a few long rows than on many short ones."""
-    return np.ascontiguousarray(to_matrix(batch["position"]).T)
-
-
-def _totals(terms: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, the sums over its members of the rows of ``terms``: the squared length, 1 and each coordinate."""
-    nearest = (terms[1:].T @ np.vstack([(centres**2).sum(axis=1), -2 * centres.T])).argmin(axis=1)
-    return np.stack([np.bincount(nearest, term, len(centres)) for term in terms], axis=1)
