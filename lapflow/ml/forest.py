@@ -2,12 +2,12 @@
 
 A join deals every tree its bootstrap sample, and the trees are grown side by side, one group each. MLlib instead
 exchanges statistics for every node, which suits shallow trees but takes minutes for trees of thousands of leaves.
+Where a sample exceeds a task, ``lapflow.ml.crowns`` exchanges such statistics for the top of each tree only.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from io import BytesIO
+from functools import cached_property, reduce
 from math import isqrt
 
 import numpy as np
@@ -19,33 +19,48 @@ from pyspark.sql import functions as F
 from lapflow.defaults import SEED, STYLE_TREES
 from lapflow.errors import NotEnoughData
 from lapflow.functions.arrays import constant
-from lapflow.ml.tasks import from_matrix, to_matrix
+from lapflow.ml.crowns import Bootstrap, Crowns
+from lapflow.ml.tasks import to_matrix
 from lapflow.ml.trees import Tree
+from lapflow.ml.voting import CROWN, unpacked, votes_in_place, with_sharded_votes
 from lapflow.operators.ranking import ranked
 from lapflow.runtime import collect_small, spool
 
 # Every scored row gets a probability for each driver, so their list has to be small. This is checked.
 MAX_DRIVERS = 50_000
+MAX_BROADCAST_BYTES = 128 << 20
+# A shard is copied for each task that polls it, so it is this many times smaller than a broadcast may be.
+SHARDS_PER_BROADCAST = 8
+PART_COLUMNS = "number int, branch int, gains array<double>, tree binary"
 
 
 @dataclass(frozen=True)
 class ForestRules:
     """The size of a random forest. Each split tries the square root of the components, by Gini impurity.
 
-    A tree draws as many rows as there are, with replacement, but at most ``rows_per_tree``; every tree draws anew
-    from all of them. That bounds a task, and the forest to about 50 bytes per tree and drawn row. Trees are grown
-    until their leaves are pure, unless ``max_depth`` is set.
+    A tree draws as many rows as there are, with replacement, but at most ``rows_per_tree`` unless that is ``None``;
+    every tree draws anew from all of them. The forest takes up to 50 bytes per tree and drawn row. No task grows
+    more than ``rows_per_task`` rows. Trees are grown until their leaves are pure, unless ``max_depth`` is set.
     """
 
     n_trees: int = STYLE_TREES
     max_depth: int | None = None
     seed: int = SEED
-    rows_per_tree: int = 10_000
+    rows_per_tree: int | None = 10_000
+    rows_per_task: int = 250_000
+
+    def __post_init__(self):
+        if min(self.n_trees, self.rows_per_task, 1 if self.rows_per_tree is None else self.rows_per_tree) < 1:
+            raise ValueError("n_trees, rows_per_tree and rows_per_task must be at least 1")
 
 
 @dataclass(frozen=True)
 class DriverForest:
-    """A fitted forest whose classes are the sorted ``drivers``. ``table`` has a row for each tree."""
+    """A fitted forest whose classes are the sorted ``drivers``.
+
+    ``table`` has a row for each tree ``number`` and ``branch``, with its ``size`` in bytes. A tree that was grown in
+    one task is the single branch 0.
+    """
 
     table: DataFrame
     drivers: list[str]
@@ -53,59 +68,91 @@ class DriverForest:
     @classmethod
     def fit(cls, points: DataFrame, key: Sequence[str], rules: ForestRules = ForestRules()) -> "DriverForest":
         """Learn ``driver`` from ``position``. The same rows give the same forest in any order."""
-        spark = points.sparkSession
         rows, n_rows = ranked(points.select(*dict.fromkeys([*key, "driver"]), "position"), key)
         if n_rows == 0:
             raise NotEnoughData("there are no rows to fit a forest to")
         drivers = sorted(row.driver for row in collect_small(rows.select("driver").distinct(), MAX_DRIVERS, "drivers"))
         label = (F.array_position(constant(drivers, "array<string>"), F.col("driver")) - 1).alias("label")
         examples = spool(rows.select("rank", "position", label))
-
-        def grow(sample: pa.Table) -> pa.Table:
-            sample, number, packed = sample.sort_by("rank"), sample["number"][0].as_py(), BytesIO()
-            positions, random = to_matrix(sample["position"]), np.random.default_rng([rules.seed, number])
-            tree = Tree.grow(positions, sample["label"].to_numpy(), isqrt(positions.shape[1]), rules.max_depth, random)
-            np.savez(packed, **tree._asdict())
-            return pa.table({"number": sample["number"][:1], "tree": [packed.getvalue()]})
-
-        n_draws = min(n_rows, rules.rows_per_tree)
-        draws = spark.range(rules.n_trees * n_draws).selectExpr(
-            f"int(id div {n_draws}) AS number", f"pmod(xxhash64({rules.seed}, id), {n_rows}) AS rank"
-        )
-        n_tasks = min(rules.n_trees, spark.sparkContext.defaultParallelism)
-        samples = draws.join(examples, "rank").repartitionById(n_tasks, "number").groupBy("number")
-        return cls(spool(samples.applyInArrow(grow, "number int, tree binary")), drivers)
+        bootstrap = Bootstrap(n_rows, min(n_rows, rules.rows_per_tree or n_rows), rules.seed)
+        grow = _whole_trees if bootstrap.n_draws <= rules.rows_per_task else _crowns_and_branches
+        return cls(spool(grow(examples, bootstrap, rules).withColumn("size", F.length("tree").cast("long"))), drivers)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, drivers: list[str]) -> "DriverForest":
-        return cls(spark.read.parquet(path), drivers)
+        return cls(spark.read.schema(f"{PART_COLUMNS}, size bigint").parquet(path), drivers)
 
     def save(self, path: str) -> None:
         self.table.write.parquet(path)
 
-    @cached_property
-    def trees(self) -> list[Tree]:
-        return [Tree(**np.load(BytesIO(tree.as_py()))) for tree in self.table.toArrow().sort_by("number")["tree"]]
+    @property
+    def n_trees(self) -> int:
+        return self._extent[0]
 
-    def with_chances(self, points: DataFrame) -> DataFrame:
-        """Add ``chances``, the mean of the trees' probabilities for each driver. Rows are scored where they are."""
-        trees, n_drivers = self._on_executors, len(self.drivers)
+    @property
+    def n_bytes(self) -> int:
+        return self._extent[1]
 
-        @F.arrow_udf("array<double>")
-        def probabilities(position: pa.Array) -> pa.Array:
-            positions, totals = to_matrix(position), np.zeros((len(position), n_drivers))
-            for arrays in trees.value:
-                Tree(*arrays).vote(positions, totals)
-            return from_matrix(totals / len(trees.value))
+    def with_chances(self, points: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+        """Add ``chances``, the mean of the trees' probabilities for each driver.
 
-        chances = F.map_from_arrays(constant(self.drivers, "array<string>"), probabilities("position"))
-        return points.withColumn("chances", chances)
+        A forest of up to ``max_broadcast_bytes`` is sent to the rows. A larger one is polled in shards, with the
+        same result.
+        """
+        if self.n_bytes <= max_broadcast_bytes:
+            polled = points.withColumn("chances", votes_in_place(self._on_executors, len(self.drivers)))
+        else:
+            shard_bytes = max(1, max_broadcast_bytes // SHARDS_PER_BROADCAST)
+            polled = with_sharded_votes(points, self.table, self.n_trees, len(self.drivers), shard_bytes)
+        means = F.transform("chances", lambda votes: votes / self.n_trees)
+        return polled.withColumn("chances", F.map_from_arrays(constant(self.drivers, "array<string>"), means))
 
     def component_importances(self) -> list[float]:
         """Each component's share of the mean decrease in impurity; all 0 if no tree splits."""
-        shares = sum(tree.gains / (tree.gains.sum() or 1) for tree in self.trees)
+        per_axis = self.table.select("number", F.posexplode("gains")).groupBy("number", "pos").sum("col")
+        gains = np.array([gain for *_, gain in sorted(per_axis.collect())]).reshape(self.n_trees, -1)
+        shares = sum(tree / (tree.sum() or 1) for tree in gains)
         return (shares / (shares.sum() or 1)).tolist()
 
+    @cached_property
+    def _extent(self) -> tuple[int, int]:
+        return self.table.agg(F.max("number") + 1, F.sum("size")).first()
+
     @cached_property
     def _on_executors(self) -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast([tuple(tree) for tree in self.trees])
+        return self.table.sparkSession.sparkContext.broadcast(unpacked(self.table.toArrow()))
+
+
+def _whole_trees(examples: DataFrame, bootstrap: Bootstrap, rules: ForestRules) -> DataFrame:
+    spark, n_draws = examples.sparkSession, bootstrap.n_draws
+    draws = spark.range(rules.n_trees * n_draws).selectExpr(
+        f"int(id div {n_draws}) AS number", f"pmod(xxhash64({rules.seed}, id), {bootstrap.n_rows}) AS rank"
+    )
+    n_tasks = min(rules.n_trees, spark.sparkContext.defaultParallelism)
+    samples = draws.join(examples, "rank").repartitionById(n_tasks, "number").groupBy("number")
+    return samples.applyInArrow(lambda sample: _grown(sample, rules, branch=0, depth=0), PART_COLUMNS)
+
+
+def _crowns_and_branches(examples: DataFrame, bootstrap: Bootstrap, rules: ForestRules) -> DataFrame:
+    def grow(sample: pa.Table) -> pa.Table:
+        drawn = sample.take(np.repeat(np.arange(len(sample)), sample["copies"]))
+        return _grown(drawn, rules, sample["branch"][0].as_py(), sample["depth"][0].as_py())
+
+    crowns = Crowns(examples, bootstrap, rules.n_trees)
+    leaves = crowns.grow(rules.rows_per_task, rules.max_depth)
+    tops = pa.concat_tables(_as_row(number, CROWN, tree) for number, tree in enumerate(crowns.trees()))
+    branches = crowns.samples().groupBy("number", "branch").applyInArrow(grow, PART_COLUMNS)
+    return reduce(DataFrame.union, [branches, examples.sparkSession.createDataFrame(tops), *leaves])
+
+
+def _grown(sample: pa.Table, rules: ForestRules, branch: int, depth: int) -> pa.Table:
+    sample, number = sample.sort_by("rank"), sample["number"][0].as_py()
+    positions, random = to_matrix(sample["position"]), np.random.default_rng([rules.seed, number, branch])
+    levels = None if rules.max_depth is None else rules.max_depth - depth
+    tree = Tree.grow(positions, sample["label"].to_numpy(), isqrt(positions.shape[1]), levels, random)
+    return _as_row(number, branch, tree)
+
+
+def _as_row(number: int, branch: int, tree: Tree) -> pa.Table:
+    place = {"number": np.int32([number]), "branch": np.int32([branch])}
+    return pa.table(place | {"gains": [tree.gains], "tree": [tree.packed()]})

@@ -1,10 +1,14 @@
 """One classification tree on a bounded sample, grown a level at a time until its leaves are pure."""
 
+from collections.abc import Sequence
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
 
 LEAF = -1
+# Shares are multiples of this, so the votes of up to 8,192 trees have the same sum in any order.
+LEAST_VOTE = 2.0**-40
 
 
 class Tree(NamedTuple):
@@ -31,7 +35,7 @@ class Tree(NamedTuple):
         axis, child = np.full(2 * n_rows, LEAF, np.int16), np.zeros(2 * n_rows, np.int32)
         threshold, gains = np.zeros(2 * n_rows), np.zeros(n_axes)
         node, rows, n_nodes = np.zeros(n_rows, np.int64), np.arange(n_rows), 1
-        for _ in range(max_depth or n_rows):
+        for _ in range(n_rows if max_depth is None else max_depth):
             rows = rows[np.argsort(node[rows], kind="stable")]
             is_first = np.diff(node[rows], prepend=-1) > 0
             starts, group, own = np.flatnonzero(is_first), np.cumsum(is_first) - 1, points[rows]
@@ -53,19 +57,52 @@ class Tree(NamedTuple):
         leaf, label = np.divmod(cells, labels.max() + 1)
         first_label = np.searchsorted(leaf, np.arange(n_nodes + 1)).astype(np.int32)
         nodes = axis[:n_nodes], threshold[:n_nodes], child[:n_nodes]
-        return cls(*nodes, first_label, label.astype(np.int32), counts / np.bincount(node)[leaf], gains)
+        return cls(*nodes, first_label, label.astype(np.int32), _rounded(counts / np.bincount(node)[leaf]), gains)
 
-    def vote(self, points: np.ndarray, totals: np.ndarray) -> None:
-        """Add the class shares of each point's leaf to its row of ``totals``."""
+    @classmethod
+    def crown(cls, axis: Sequence[int], threshold: Sequence[float], child: Sequence[int], gains: np.ndarray) -> "Tree":
+        """A tree that only sorts points into its leaves."""
+        nodes = np.int16(axis), np.float64(threshold), np.int32(child)
+        return cls(*nodes, np.zeros(len(axis) + 1, np.int32), np.int32([]), np.float64([]), gains)
+
+    @classmethod
+    def leaf(cls, labels: np.ndarray, counts: np.ndarray, n_axes: int) -> "Tree":
+        """A tree without a split, from the number of rows in each class."""
+        classes = {"first_label": np.int32([0, len(labels)]), "labels": np.int32(labels)}
+        return cls.crown([LEAF], [0], [0], np.zeros(n_axes))._replace(**classes, shares=_rounded(counts / counts.sum()))
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Tree":
+        stream = BytesIO(packed)
+        return cls(*(np.load(stream) for _ in cls._fields))
+
+    def packed(self) -> bytes:
+        stream = BytesIO()
+        for array in self:
+            np.save(stream, array)
+        return stream.getvalue()
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The node in which each point ends."""
         node, rows = np.zeros(len(points), np.intp), np.arange(len(points))
         while len(rows := rows[self.axis[node[rows]] != LEAF]):
             at = node[rows]
             node[rows] = self.child[at] + (points[rows, self.axis[at]] > self.threshold[at])
-        rows, entry = np.arange(len(points)), self.first_label[node]
+        return node
+
+    def vote(self, points: np.ndarray, totals: np.ndarray, rows: np.ndarray | None = None) -> None:
+        """Add the class shares of each point's leaf to its row of ``totals``, for some ``rows`` or for all."""
+        rows = np.arange(len(points)) if rows is None else rows
+        node = self.leaves(points[rows])
+        entry, end = self.first_label[node], self.first_label[node + 1]
         while len(rows):
             totals[rows, self.labels[entry]] += self.shares[entry]
-            more = entry + 1 < self.first_label[node[rows] + 1]
-            rows, entry = rows[more], entry[more] + 1
+            more = entry + 1 < end
+            rows, entry, end = rows[more], entry[more] + 1, end[more]
+
+
+def _rounded(shares: np.ndarray) -> np.ndarray:
+    return np.rint(shares / LEAST_VOTE) * LEAST_VOTE
 
 
 def _varies(values: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from lapflow.defaults import MAX_FOLDS, SEED, STUDY_TEST_SHARE
 from lapflow.functions.arrays import record
 from lapflow.functions.numeric import ratio_or_zero
 from lapflow.ml.classifiers import with_choice, with_votes
-from lapflow.ml.forest import DriverForest, ForestRules
+from lapflow.ml.forest import MAX_BROADCAST_BYTES, DriverForest, ForestRules
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
 from lapflow.operators.ranking import ranked, ranked_in_group
 from lapflow.operators.reports import zero_filled_counts
@@ -67,7 +67,8 @@ def forest_out_of_fold(points: DataFrame, key: Sequence[str], rules: ForestRules
 
     def predict(fold: int) -> DataFrame:
         forest = DriverForest.fit(points.where(F.col("fold") != fold), key, rules)
-        chosen = with_choice(forest.with_chances(points.where(F.col("fold") == fold)))
+        held_out = points.where(F.col("fold") == fold)
+        chosen = with_choice(forest.with_chances(held_out, max_broadcast_bytes=MAX_BROADCAST_BYTES // len(folds)))
         return materialize(chosen.select(*points.columns, "predicted_driver"))
 
     return reduce(DataFrame.union, run_together(points.sparkSession, *(partial(predict, fold) for fold in folds)))

@@ -1,5 +1,7 @@
 """The season study and its steps, on single clean-air laps that are z-scored within their race."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,10 +85,13 @@ def stratified_split(spark: SparkSession, folder: str, season: int = SEASON) ->
 
 def forest_holdout(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
     """How well a random forest names the driver of single laps that it has not seen."""
-    points = _points(spark, folder, season)
-    _, holdout = study.identify_drivers(points)
-    laps = study.with_holdout(points.select(*LAP_ID, "driver", *PLANE), holdout)
-    return laps.withColumn("accuracy", F.lit(validation.accuracy(holdout)))
+    return _holdout(_points(spark, folder, season), study.StudySettings())
+
+
+def full_forest_holdout(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """``forest_holdout`` with every tree grown on a bootstrap of all training laps, however many there are."""
+    on_all_laps = replace(study.StudySettings.forest, rows_per_tree=None)
+    return _holdout(_points(spark, folder, season), study.StudySettings(forest=on_all_laps))
 
 
 def season_study(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
@@ -122,3 +127,9 @@ def _points(spark: SparkSession, folder: str, season: int) -> DataFrame:
 
 def _clustered(spark: SparkSession, folder: str, season: int) -> DataFrame:
     return density_clusters(_points(spark, folder, season), LAP_ID, study.STUDY_DENSITY)
+
+
+def _holdout(points: DataFrame, settings: study.StudySettings) -> DataFrame:
+    _, holdout = study.identify_drivers(points, settings)
+    laps = study.with_holdout(points.select(*LAP_ID, "driver", *PLANE), holdout)
+    return laps.withColumn("accuracy", F.lit(validation.accuracy(holdout)))

@@ -161,7 +161,7 @@ def test_a_forest_of_one_driver_is_sure_and_finds_nothing_important(spark):
     forest = DriverForest.fit(points, ["id"], ForestRules(n_trees=3))
     assert tuples(forest.with_chances(points), "chances") == [({"a": 1.0},)] * 2
     assert forest.component_importances() == [0, 0]
-    assert len(forest.trees) == 3
+    assert forest.n_trees == 3
 
 
 def test_full_trees_learn_their_training_rows_and_shallow_ones_do_not(spark):

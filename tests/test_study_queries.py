@@ -121,8 +121,9 @@ def test_stratified_split(spark, folder, laps):
     assert_stratified(found)
 
 
-def test_forest_holdout(spark, folder):
-    found = by_key(study.forest_holdout(spark, folder), "lap_id")
+@pytest.mark.parametrize("query", [study.forest_holdout, study.full_forest_holdout], ids=lambda query: query.__name__)
+def test_forest_holdout(spark, folder, query):
+    found = by_key(query(spark, folder), "lap_id")
     np.testing.assert_allclose(found.accuracy, holdout_accuracy(found))
 
 
