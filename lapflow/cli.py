@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,13 @@ from lapflow.columns import ALL_FEATURES, CAR_KEY, STYLE_FEATURES
 from lapflow.defaults import SEASON
 from lapflow.errors import LapflowError
 from lapflow.ml.density import SELECTIONS, DensityRules
+from lapflow.ml.forest import ForestRules
 from lapflow.ml.spatial import METRICS
 from lapflow.ml.style_model import StyleModel, StyleSettings
 from lapflow.operators.audits import orphan_rows
 from lapflow.operators.profiles import race_profiles
 from lapflow.operators.schedule import championship_races
-from lapflow.plans import ingest, maintenance, study, training
+from lapflow.plans import corrections, ingest, maintenance, study, training
 from lapflow.runtime import build_session
 from lapflow.sources.csv_files import csv_exports
 from lapflow.sources.exports import Exports
@@ -30,12 +32,12 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def set_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Import the dump of an earlier warehouse."""
-    Warehouse(spark, options.warehouse).set_up(Stored.parquet(spark, options.dump))
+    Warehouse(spark, options.warehouse, options.buckets).set_up(Stored.parquet(spark, options.dump))
 
 
 def land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the raw exports of the races that are not landed yet."""
-    zone = LandingZone(spark, options.output)
+    zone = LandingZone(spark, options.output, options.buckets)
     zone.land(_exports(spark, options))
     return zone.read("landed").groupBy("landed_in_run").count()
 
@@ -48,10 +50,17 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.races:
         exports = exports.of_races(options.races)
     races = championship_races(exports.schedule, options.only_season)
-    loaded = ingest.load_races(Warehouse(spark, options.warehouse), exports, races, reload=options.reload)
+    warehouse = Warehouse(spark, options.warehouse, options.buckets)
+    loaded = ingest.load_races(warehouse, exports, races, reload=options.reload)
     log.info("%d races loaded", loaded.count())
 
 
+def sync(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the races of a delivery that are new, or whose exports differ from those they were loaded from."""
+    warehouse = Warehouse(spark, options.warehouse, options.buckets)
+    return corrections.load_delivery(warehouse, _exports(spark, options)).groupBy("reloaded").count()
+
+
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recompute the features of stored laps whose telemetry is at hand."""
     refreshed = maintenance.refresh_features(_existing_warehouse(spark, options), _exports(spark, options))
@@ -77,8 +86,8 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the warehouse's tables so that they read fast again after many changes."""
-    _existing_warehouse(spark, options).compact()
+    """Rewrite the warehouse's tables so that they read fast again after many changes, or into more buckets."""
+    _existing_warehouse(spark, options, options.buckets).compact()
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -86,6 +95,7 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
     validate = options.diagnostics or options.classifier == "forest"
     density = DensityRules(options.min_cluster_size, options.min_samples, options.selection, options.metric)
     settings = StyleSettings(options.features, density=density, classifier=options.classifier, validate=validate)
+    settings = replace(settings, forest=_forest(settings.forest, options))
     stored = _existing_warehouse(spark, options).stored()
     model = training.train_style_model(stored, options.season, options.output, options.averages, settings)
     if options.diagnostics:
@@ -101,7 +111,7 @@ def score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def run_study(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run and save the study of a season, on single laps or on race averages."""
-    settings = study.StudySettings(averages=bool(options.averages))
+    settings = study.StudySettings(forest=_forest(study.StudySettings.forest, options), averages=bool(options.averages))
     study.run_study(_existing_warehouse(spark, options).stored(), options.season, options.output, settings)
 
 
@@ -117,6 +127,8 @@ OPTIONS = {
     "only-season": {"type": int, "help": "load only this season"},
     "races": {"type": int, "nargs": "+", "help": "load only these race ids"},
     "reload": {"action": "store_true", "help": "also load races that were loaded before"},
+    "buckets": {"type": int, "help": "write in this many buckets; by default as before, and at first one per core"},
+    "rows-per-tree": {"type": int, "default": ForestRules.rows_per_tree, "help": "rows that a tree draws; 0 for all"},
     "features": {"nargs": "+", "choices": ALL_FEATURES, "default": STYLE_FEATURES, "metavar": "FEATURE"},
     "classifier": {"choices": ("forest", "knn"), "default": "forest"},
     "averages": {
@@ -129,19 +141,20 @@ OPTIONS = {
     "min-samples": {"type": int, "default": DensityRules.min_samples, "help": "the neighbour that measures density"},
     "diagnostics": {"action": "store_true", "help": "also write the projection, confusion counts and importances"},
 }
-DENSITY = ("selection", "metric", "min-cluster-size", "min-samples")
+MODEL = ("features", "classifier", "rows-per-tree", "selection", "metric", "min-cluster-size", "min-samples")
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
-    "setup": (set_up, ("dump", "warehouse")),
-    "land": (land, ("exports", "csv", "output")),
-    "load": (load, ("exports", "csv", "landed", "warehouse", "only-season", "races", "reload")),
+    "setup": (set_up, ("dump", "warehouse", "buckets")),
+    "land": (land, ("exports", "csv", "output", "buckets")),
+    "load": (load, ("exports", "csv", "landed", "warehouse", "only-season", "races", "reload", "buckets")),
+    "sync": (sync, ("exports", "csv", "warehouse", "buckets")),
     "refresh": (refresh, ("exports", "csv", "warehouse")),
     "repair": (repair, ("warehouse",)),
     "audit": (audit, ("warehouse",)),
     "reconcile": (reconcile, ("exports", "csv", "warehouse")),
-    "compact": (compact, ("warehouse",)),
-    "train": (train, ("warehouse", "season", "output", "features", "classifier", "averages", "diagnostics", *DENSITY)),
+    "compact": (compact, ("warehouse", "buckets")),
+    "train": (train, ("warehouse", "season", "output", "averages", "diagnostics", *MODEL)),
     "score": (score, ("warehouse", "season", "model", "output")),
-    "study": (run_study, ("warehouse", "season", "output", "averages")),
+    "study": (run_study, ("warehouse", "season", "output", "averages", "rows-per-tree")),
 }
 
 
@@ -172,9 +185,13 @@ def _exports(spark: SparkSession, options: argparse.Namespace) -> Exports:
     return csv_exports(spark, options.exports) if options.csv else Exports.parquet(spark, options.exports)
 
 
-def _existing_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _forest(rules: ForestRules, options: argparse.Namespace) -> ForestRules:
+    return replace(rules, rows_per_tree=options.rows_per_tree or None)
+
+
+def _existing_warehouse(spark: SparkSession, options: argparse.Namespace, n_buckets: int | None = None) -> Warehouse:
     """A mistyped location would otherwise read as an empty warehouse."""
-    warehouse = Warehouse(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse, n_buckets)
     if warehouse.snapshot().version is None:
         raise FileNotFoundError(f"there is no warehouse in {options.warehouse}")
     return warehouse

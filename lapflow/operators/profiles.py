@@ -11,7 +11,7 @@ from lapflow.columns import ALL_FEATURES, CAR_KEY, STYLE_FEATURES
 from lapflow.errors import SchemaError
 from lapflow.functions.numeric import quantile_columns
 from lapflow.operators.features import car_means
-from lapflow.operators.joins import Races, join_summary, keep_races
+from lapflow.operators.joins import Races, join_summary, keep_races, races_in, skip_other_races
 from lapflow.operators.ranking import with_totals_before
 from lapflow.sources.warehouse import Stored
 
@@ -41,9 +41,25 @@ def race_drivers(stored: Stored, season: int | None = None) -> DataFrame:
 def described_laps(
     stored: Stored, season: int | None = None, races: Races | None = None
 ) -> DataFrame:
-    """Stored laps with their season, driver code and features. A lap that lacks any of the three rows is left out."""
-    laps = join_summary(stored.laps, select_races(stored, season, races).select("race_id", "season"), "race_id")
-    return join_summary(laps, stored.drivers.select("driver_id", "driver"), "driver_id").join(stored.features, "lap_id")
+    """Stored laps with their season, driver code and features. A lap that lacks any of the three rows is left out.
+
+    Bucketed laps meet their features first, before any other join moves them. Other laps are narrowed down first.
+    """
+    chosen = select_races(stored, season, races).select("race_id", "season")
+
+    def labelled(laps: DataFrame) -> DataFrame:
+        drivers = stored.drivers.select("driver_id", "driver")
+        return join_summary(join_summary(laps, chosen, "race_id"), drivers, "driver_id")
+
+    laps, features = stored.laps, stored.features
+    if not stored.bucketed:
+        return labelled(laps).join(features, "lap_id")
+    if season is not None or races is not None:
+        laps = skip_other_races(laps, races_in(chosen))
+        # Each load takes ids above all earlier ones, so this range lets the scan skip the features of other loads.
+        first, last = laps.agg(F.min("lap_id"), F.max("lap_id")).first()
+        features = features.where(F.col("lap_id").between(first, last))
+    return labelled(laps.join(features, "lap_id"))
 
 
 def in_clean_air() -> Column:

@@ -42,7 +42,10 @@ class LoadRules:
 
 
 class RaceLoad:
-    """The steps of loading some races, given as schedule rows. Nothing is visible before ``commit``."""
+    """The steps of loading some races, given as schedule rows. Nothing is visible before ``commit``.
+
+    If the rows have a ``fingerprint`` of their exports, it is recorded with the load.
+    """
 
     def __init__(self, warehouse: Warehouse, exports: Exports, races: DataFrame, rules: LoadRules = LoadRules()):
         self._race_ids = races_in(races)
@@ -75,9 +78,15 @@ class RaceLoad:
         self._change.append("features", features)
 
     def commit(self, with_features: bool) -> None:
-        self._change.upsert("loads", self._races.withColumn("with_features", F.lit(with_features)))
+        unknown = {} if "fingerprint" in self._races.columns else {"fingerprint": F.lit(None)}
+        self._change.upsert("loads", self._races.withColumns({"with_features": F.lit(with_features), **unknown}))
         self._change.commit()
 
+    def run(self) -> None:
+        """Take all steps side by side, and commit."""
+        run_together(self._laps.sparkSession, self.write_features, self.write_laps, self.write_races)
+        self.commit(with_features=True)
+
 
 def load_races(
     warehouse: Warehouse,
@@ -99,9 +108,7 @@ def load_races(
         pending = pending.join(warehouse.read("loads").where("with_features"), "race_id", "left_anti")
     pending = materialize(pending)
     if not pending.isEmpty():
-        load = RaceLoad(warehouse, exports, pending, rules)
-        run_together(warehouse.spark, load.write_features, load.write_laps, load.write_races)
-        load.commit(with_features=True)
+        RaceLoad(warehouse, exports, pending, rules).run()
     if log.isEnabledFor(logging.INFO):
         log.info("loaded %d races", pending.count())
         for race in pending.orderBy("race_id").take(LOGGED_RACES):

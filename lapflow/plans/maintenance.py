@@ -22,6 +22,7 @@ from lapflow.sources.warehouse import Stored, Warehouse
 
 LAP_COUNTS = ["n_laps", "n_drivers", "n_attacking", "n_defending", "n_features", "n_complete"]
 RECONCILED = sorted(["attacking", "defending", *ALL_FEATURES])
+TOLERANCE = 1e-6
 
 
 def recomputed_features(stored: Stored, exports: Exports, rules: CornerRules = CornerRules()) -> DataFrame:
@@ -59,7 +60,19 @@ def repair_repeated_loads(warehouse: Warehouse) -> DataFrame:
     return copies
 
 
-def reconcile(stored: Stored, exports: Exports, rules: LoadRules = LoadRules(), tolerance: float = 1e-6) -> DataFrame:
+def differences(old: Column, new: Column, tolerance: float = TOLERANCE) -> Column:
+    """The ``RECONCILED`` fields in which two structs differ beyond the tolerance, or of which only one is null."""
+
+    def if_different(name: str) -> Column:
+        is_apart = F.coalesce(F.abs(old[name] - new[name]) > tolerance, F.lit(True))
+        return F.when(~old[name].eqNullSafe(new[name]) & is_apart, name)
+
+    return F.array_compact(F.array(*map(if_different, RECONCILED)))
+
+
+def reconcile(
+    stored: Stored, exports: Exports, rules: LoadRules = LoadRules(), tolerance: float = TOLERANCE
+) -> DataFrame:
     """Compare the stored laps of all exported championship races with what a load would write. Nothing is changed.
 
     A lap's ``status`` is missing, surplus, stale or current, and ``differences`` names the columns that are stale.
@@ -82,19 +95,14 @@ def reconcile(stored: Stored, exports: Exports, rules: LoadRules = LoadRules(),
         .select(*LAP_KEY, "n_stored", "first.*")
         .join(stored.features, "lap_id", "left")
     )
-
-    def if_stale(name: str) -> Column:
-        old, new = F.col(name), F.col("exported")[name]
-        return F.when(~old.eqNullSafe(new) & F.coalesce(F.abs(old - new) > tolerance, F.lit(True)), name)
-
     one_sided = F.when(F.col("lap_id").isNull(), "missing").when(F.col("exported").isNull(), "surplus")
-    differences = F.array_compact(F.array(*map(if_stale, RECONCILED)))
+    stale = differences(F.struct(*RECONCILED), F.col("exported"), tolerance)
     return held.join(exported, LAP_KEY, "full").select(
         *LAP_KEY,
         F.coalesce("n_stored", F.lit(0)).alias("n_stored"),
         "lap_id",
-        one_sided.when(F.size(differences) > 0, "stale").otherwise("current").alias("status"),
-        F.when(one_sided.isNull(), differences).alias("differences"),
+        one_sided.when(F.size(stale) > 0, "stale").otherwise("current").alias("status"),
+        F.when(one_sided.isNull(), stale).alias("differences"),
     )
 
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from lapflow.columns import ALL_FEATURES, DRIVER_DETAILS, LAP_FLAGS, LAP_KEY
 from lapflow.defaults import SEASON
 from lapflow.operators.audits import column_profile
+from lapflow.operators.features import lap_features
 from lapflow.operators.joins import with_presence
+from lapflow.operators.laps import green_laps
+from lapflow.operators.profiles import race_profiles
 from lapflow.operators.schedule import championship_races, loadable_races
 from lapflow.plans import ingest, maintenance
 from lapflow.runtime import materialize, scratch_path
@@ -38,6 +41,16 @@ def session_landing(spark: SparkSession, folder: str, season: int = SEASON) -> D
     return zone.inventory()
 
 
+def landed_lap_features(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """Land earlier seasons and then the rest, and compute every green lap's features without moving a sample again."""
+    exports = Exports.parquet(spark, folder)
+    zone = LandingZone(spark, scratch_path(spark, "landing"))
+    for races in (exports.schedule.where(F.col("season") < season), None):
+        zone.land(exports, races)
+    landed = zone.exports(exports.schedule)
+    return lap_features(green_laps(landed.laps), landed.telemetry, landed.markers).drop("n_samples")
+
+
 def session_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the exports on as CSV, read them with their declared types, and profile every column that arrives."""
     location = scratch_path(spark, "csv")
@@ -160,6 +173,13 @@ def repeated_load_repair(spark: SparkSession, folder: str) -> DataFrame:
     return removed.unionByName(maintenance.repair_repeated_loads(warehouse))
 
 
+def repaired_season_profiles(spark: SparkSession, folder: str, season: int = SEASON) -> DataFrame:
+    """A season's race profiles in which no lap counts twice, read from the warehouse after repairing repeated loads."""
+    warehouse = new_warehouse(spark).set_up(Stored.parquet(spark, folder))
+    maintenance.repair_repeated_loads(warehouse)
+    return race_profiles(warehouse.stored(), season=season)
+
+
 def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lap by lap, what the warehouse lacks, holds too much or twice, or holds stale, against the raw exports."""
     return maintenance.reconcile(Stored.parquet(spark, folder), Exports.parquet(spark, folder))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from lapflow.columns import ALL_FEATURES
 from lapflow.queries.laps_sql import GREEN_LAPS
-from lapflow.queries.profiles_sql import EIGHT, for_each
+from lapflow.queries.profiles_sql import DRIVER_RACE_PROFILE, EIGHT, for_each
 from lapflow.queries.telemetry_sql import LAP, LAP_FEATURES, not_nan
 from lapflow.queries.traffic_sql import LAP_CONTEXT
 from lapflow.sources.schemas import DOUBLE, EXPORT_SCHEMAS, OPTIONAL_COLUMNS, SESSION_TABLES, WAREHOUSE_SCHEMAS
@@ -138,6 +138,11 @@ WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lap_number IS NOT NULL
 QUALIFY lap_id > kept_lap_id
 """
 
+REPAIRED_SEASON_PROFILES = f"""
+WITH kept AS MATERIALIZED (SELECT * FROM stored_laps ANTI JOIN ({REPEATED_LOAD_REPAIR}) USING (lap_id))
+SELECT * FROM (WITH stored_laps AS (FROM kept) {DRIVER_RACE_PROFILE}) WHERE season = 2025
+"""
+
 NAME_IF_STALE = "CASE WHEN (held.{0} IS NULL) <> (fresh.{0} IS NULL) OR abs(held.{0} - fresh.{0}) > 1e-6 THEN '{0}' END"
 
 WAREHOUSE_RECONCILIATION = f"""

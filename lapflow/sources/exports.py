@@ -13,7 +13,7 @@ from lapflow.sources.schemas import EXPORT_SCHEMAS
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a table with its declared schema. Absent optional columns read as null; no file may lack another."""
-    require_in_every_file(spark, path, schema.names)
+    require_in_every_file(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 

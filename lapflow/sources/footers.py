@@ -1,11 +1,13 @@
 """Checking the columns of every file of a Parquet table. Spark itself reads a column that a file lacks as null."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 import lapflow
 from lapflow.sources.files import Files, arrow_location
@@ -13,24 +15,27 @@ from lapflow.sources.schemas import OPTIONAL_COLUMNS, require_columns
 
 cloudpickle.register_pickle_by_value(lapflow)
 
+MAX_DOUBTFUL_FILES = 200
 
-def require_in_every_file(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+
+def require_in_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
     """Raise ``SchemaError`` if any file under ``path`` lacks a required column that is not a partition folder.
 
-    Executors read the footers. Only a file that they find wanting, or cannot open, is looked at again here.
+    Executors read the footers. Only a file that they find wanting, or cannot open, is looked at again here. If
+    there are many, as on a file system that Arrow does not know, a scan narrows them down first.
     """
     files = Files(spark, path)
     if not files.exists(path):
         raise FileNotFoundError(path)
     if files.is_file(path):
-        require_columns(files.parquet_columns(path), columns, path)
+        require_columns(files.parquet_columns(path), schema.names, path)
         return
 
     listing = spark.read.format("binaryFile").load(path)
     if listing.select("path").isEmpty():
         raise FileNotFoundError(f"{path} holds no data file")
     partitions = listing.drop("path", "modificationTime", "length", "content").columns
-    stored = set(columns) - set(partitions) - set(OPTIONAL_COLUMNS)
+    stored = set(schema.names) - set(partitions) - set(OPTIONAL_COLUMNS)
 
     def is_complete(uri: str) -> bool:
         try:
@@ -43,5 +48,15 @@ def require_in_every_file(spark: SparkSession, path: str, columns: Sequence[str]
         for batch in batches:
             yield batch.filter([not is_complete(uri) for uri in batch["path"].to_pylist()])
 
-    for (uri,) in listing.select("path").mapInArrow(doubtful, "path string").hint("rebalance").toLocalIterator():
+    suspects = listing.select("path").mapInArrow(doubtful, "path string").hint("rebalance").take(MAX_DOUBTFUL_FILES + 1)
+    if len(suspects) > MAX_DOUBTFUL_FILES:
+        suspects = _with_an_empty_column(spark.read.schema(schema).parquet(path), stored).toLocalIterator()
+    for (uri,) in suspects:
         require_columns(files.parquet_columns(uri), stored, uri)
+
+
+def _with_an_empty_column(rows: DataFrame, columns: set[str]) -> DataFrame:
+    """The files in which one of the columns has no value."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("path")
+    counted = rows.select(path, *columns).groupBy("path").agg(F.array(*map(F.count, columns)).alias("counts"))
+    return counted.where(F.array_contains("counts", 0)).select("path").hint("rebalance")

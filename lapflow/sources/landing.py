@@ -4,8 +4,11 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lapflow.columns import CAR_KEY
 from lapflow.operators.joins import Races, keep_races, races_in
+from lapflow.operators.samples import STORED_SLOT, sample_slot
 from lapflow.runtime import materialize, run_together
 from lapflow.sources.exports import Exports
 from lapflow.sources.schemas import BIGINT, EXPORT_SCHEMAS, INT, SESSION_TABLES, schema_of
@@ -15,12 +18,18 @@ ROW_COUNT_NAMES = dict(zip(SESSION_TABLES, ("n_entries", "n_markers", "n_laps",
 
 
 class LandingZone(TableSet):
-    """Entry lists, markers, laps and telemetry of landed races, partitioned and sorted by race."""
+    """Entry lists, markers, laps and telemetry of landed races, partitioned and sorted by race.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Telemetry also gets its time slot as a column, and is stored in ``n_buckets`` by car and slot. That is the one
+    shuffle of its life: every later job packs the samples and joins them to their laps where they lie.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
         tables = {name: Table(EXPORT_SCHEMAS[name], ["race_id"], partitioned=True) for name in SESSION_TABLES}
+        slotted = StructType([*EXPORT_SCHEMAS["telemetry"], *schema_of(**{STORED_SLOT: BIGINT})])
+        tables["telemetry"] = Table(slotted, ["race_id"], partitioned=True, bucketed_by=[*CAR_KEY, STORED_SLOT])
         tables["landed"] = Table(schema_of(race_id=BIGINT, landed_in_run=INT), ["race_id"])
-        super().__init__(spark, root, tables)
+        super().__init__(spark, root, tables, n_buckets)
 
     def land(self, offered: Exports, races: Races | None = None) -> None:
         """Land the offered races, or some of them, unless they are landed. A run that dies lands nothing."""
@@ -33,6 +42,7 @@ class LandingZone(TableSet):
         if wanted == []:
             return
         rows = {name: keep_races(offered.table(name), wanted) for name in SESSION_TABLES}
+        rows["telemetry"] = rows["telemetry"].withColumn(STORED_SLOT, sample_slot())
         rows["landed"] = new_races.withColumn("landed_in_run", F.lit(run))
         run_together(self.spark, *(partial(change.append, name, frame) for name, frame in rows.items()))
         change.commit(runs=run)

@@ -16,6 +16,8 @@ from pyspark.sql.types import StructField, StructType
 
 from lapflow.operators.joins import ManyRaces, Races, keep_races
 from lapflow.runtime import run_together
+from lapflow.sources.buckets import Buckets
+from lapflow.sources.files import Files
 from lapflow.sources.schemas import BIGINT, INT
 from lapflow.sources.versions import Version, VersionedFolder
 
@@ -26,19 +28,33 @@ RACE_BLOCK, RACE_BLOCK_BITS = "race_block", 10
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, and the key by which its rows are replaced or withdrawn."""
+    """A table's columns, and the key by which its rows are replaced or withdrawn.
+
+    It may be ``partitioned`` by blocks of races, and stored in buckets by the columns ``bucketed_by``.
+    """
 
     schema: StructType
     key: Sequence[str]
     partitioned: bool = False
+    bucketed_by: Sequence[str] = ()
+
+    def buckets(self, count: int) -> Buckets:
+        """Within a bucket a race's rows lie together, so that Parquet statistics can skip the others."""
+        order = [name for name in dict.fromkeys(["race_id", *self.bucketed_by]) if name in self.schema.names]
+        return Buckets(count, self.bucketed_by, order, [RACE_BLOCK] if self.partitioned else [])
 
 
 class TableSet:
-    """Named tables under one folder. A table that was never written reads as empty."""
+    """Named tables under one folder. A table that was never written reads as empty.
+
+    Bucketed tables are written in ``n_buckets``: by default as many as before, and at first one per core. Folders
+    with different numbers read correctly but are shuffled again, until ``compact`` has rewritten them.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Table]):
+    def __init__(self, spark: SparkSession, root: str, tables: dict[str, Table], n_buckets: int | None = None):
         self.spark = spark
         self.tables = tables
+        self.n_buckets = n_buckets
         self.folder = VersionedFolder(spark, root)
 
     def snapshot(self) -> "Snapshot":
@@ -55,23 +71,44 @@ class TableSet:
     def compact(self, last_folders: int | None = None) -> None:
         """Rewrite every table as one folder without withdrawn rows, which speeds up reading.
 
-        With ``last_folders``, a table that was only ever appended to has just that many of its folders merged.
+        With ``last_folders``, a table that was only ever appended to has just that many of its folders merged. Of
+        any other partitioned table, only the blocks of races that occur in those folders are rewritten.
         """
         change = self.begin()
         run_together(self.spark, *(partial(change.compact, name, last_folders) for name in self.tables))
         change.commit()
 
-    def scan(self, name: str, folders: list[str]) -> DataFrame:
-        """Rows of one table in some of its folders, with the number of the version that wrote them."""
-        schema = StructType([*self.tables[name].schema, StructField(WRITTEN_IN, INT), StructField(RACE_BLOCK, BIGINT)])
+    def scan(self, name: str, folders: list[str], layouts: dict[str, dict]) -> DataFrame:
+        """Rows of one table in some of its folders, with the number of the version that wrote them.
+
+        A folder's layout may give its number of ``buckets``, and the blocks that have ``moved`` to a newer folder.
+        """
+        table = self.tables[name]
+        blocks = [StructField(RACE_BLOCK, BIGINT)] if table.partitioned else []
+        schema = StructType([*table.schema, StructField(WRITTEN_IN, INT), *blocks])
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).limit(0)
         paths = [f"{self.folder.root}/{part}" for part in folders]
-        if self.tables[name].partitioned:
-            # Spark discovers partition folders under one root at a time.
-            return reduce(DataFrame.unionByName, (self.spark.read.schema(schema).parquet(p) for p in paths))
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not table.partitioned and not table.bucketed_by:
+            return self.spark.read.schema(schema).parquet(*paths)
+
+        def scan_one(path: str, buckets: int | None = None, moved: Sequence[int] = ()) -> DataFrame:
+            if buckets:
+                # A union of bare Parquet scans runs in columnar batches, where it does not keep buckets together.
+                rows = table.buckets(buckets).read(self.spark, path, schema).where(f"{WRITTEN_IN} IS NOT NULL")
+            else:
+                rows = self.spark.read.schema(schema).parquet(path)
+            return rows.where(~F.col(RACE_BLOCK).isin(moved)) if moved else rows
+
+        # Spark discovers partition folders and buckets under one root at a time.
+        scans = (scan_one(path, **layouts.get(part, {})) for path, part in zip(paths, folders))
+        return reduce(DataFrame.unionByName, scans)
+
+    def blocks_in(self, part: str) -> set[int]:
+        """The blocks of races that were written to a folder of a partitioned table."""
+        names = Files(self.spark, self.folder.root).names(f"{self.folder.root}/{part}")
+        return {int(name.removeprefix(f"{RACE_BLOCK}=")) for name in names if name.startswith(RACE_BLOCK)}
 
 
 class Snapshot:
@@ -80,7 +117,7 @@ class Snapshot:
     def __init__(self, tables: TableSet, version: Version | None):
         self._tables = tables
         self.version = version
-        self.state = version.details if version else {"added": {}, "withdrawn": {}, "notes": {}}
+        self.state = {"added": {}, "withdrawn": {}, "layouts": {}, "notes": {}} | (version.details if version else {})
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -92,21 +129,23 @@ class Snapshot:
 
     def ever_added(self, name: str) -> DataFrame:
         """A table's rows including those withdrawn since it was last compacted."""
-        return self._tables.scan(name, self.state["added"].get(name, []))
+        return self._tables.scan(name, self.state["added"].get(name, []), self.state["layouts"])
 
     @property
     def n_folders(self) -> int:
         """How many folders a read of the most fragmented table has to list."""
         return max(map(len, self.state["added"].values()), default=0)
 
-    def read(self, name: str, races: Races | None = None) -> DataFrame:
-        """A table's rows. If ``race_id`` is part of its key, the scan can be limited to some ``races``."""
+    def read(self, name: str, races: Races | None = None, blocks: set[int] | None = None) -> DataFrame:
+        """A table's rows. If ``race_id`` is part of its key, the scan can be limited to ``races`` or ``blocks``."""
         table = self._tables.tables[name]
+        if isinstance(races, list):
+            blocks = {race_id >> RACE_BLOCK_BITS for race_id in races}
 
         def scan(kind: str) -> DataFrame:
-            rows = self._tables.scan(name, self.state[kind].get(name, []))
-            if table.partitioned and isinstance(races, list):
-                rows = rows.where(F.col(RACE_BLOCK).isin({race_id >> RACE_BLOCK_BITS for race_id in races}))
+            rows = self._tables.scan(name, self.state[kind].get(name, []), self.state["layouts"])
+            if table.partitioned and blocks is not None:
+                rows = rows.where(F.col(RACE_BLOCK).isin(blocks))
             elif table.partitioned and isinstance(races, ManyRaces):
                 rows = rows.where(races.covers(RACE_BLOCK, RACE_BLOCK_BITS))
             return rows if races is None else keep_races(rows, races)
@@ -131,7 +170,7 @@ class Change:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from the written files."""
         part = self._write(name, "added", rows, self._tables.tables[name].schema.names)
-        return self._tables.scan(name, [part]).drop(WRITTEN_IN, RACE_BLOCK)
+        return self._tables.scan(name, [part], self._state["layouts"]).drop(WRITTEN_IN, RACE_BLOCK)
 
     def withdraw(self, name: str, keys: DataFrame) -> None:
         """Take out the rows that had one of these keys before this change."""
@@ -151,26 +190,52 @@ class Change:
 
     def compact(self, name: str, last_folders: int | None) -> None:
         """One table's part of ``TableSet.compact``."""
-        if last_folders is None or self._state["withdrawn"].get(name):
-            self.replace(name, self.before.read(name))
-        else:
-            folders = self._state["added"].get(name, [])
+        folders, has_withdrawals = self._state["added"].get(name, []), self._state["withdrawn"].get(name)
+        if last_folders is not None and not has_withdrawals:
             self._state["added"][name] = folders[:-last_folders]
-            self.append(name, self._tables.scan(name, folders[-last_folders:]))
+            self.append(name, self._tables.scan(name, folders[-last_folders:], self.before.state["layouts"]))
+        elif last_folders is not None and self._tables.tables[name].partitioned:
+            self._rewrite_blocks(name, set().union(*map(self._tables.blocks_in, folders[-last_folders:])))
+        else:
+            self.replace(name, self.before.read(name))
 
     def commit(self, **notes: Any) -> None:
         self.notes.update(notes)
+        in_use = {part for kind in ("added", "withdrawn") for parts in self._state[kind].values() for part in parts}
+        self._state["layouts"] = {part: layout for part, layout in self._state["layouts"].items() if part in in_use}
         self._tables.folder.publish(self._draft, self._state)
 
+    def _rewrite_blocks(self, name: str, blocks: set[int]) -> None:
+        """Move the current rows of some blocks to a new folder. The files of all other blocks stay in use."""
+
+        def keeps_a_block(part: str) -> bool:
+            written, layout = self._tables.blocks_in(part), self._state["layouts"].setdefault(part, {})
+            layout["moved"] = sorted(written & {*blocks, *layout.get("moved", [])})
+            return len(layout["moved"]) < len(written)
+
+        for parts in (self._state["added"], self._state["withdrawn"]):
+            parts[name] = list(filter(keeps_a_block, parts[name]))
+        self.append(name, self.before.read(name, blocks=blocks))
+
     def _write(self, name: str, kind: str, rows: DataFrame, columns: Sequence[str]) -> str:
+        """Write a new folder. The table's other columns are null there."""
         table = self._tables.tables[name]
         parts = self._state[kind].setdefault(name, [])
         part = f"{self._draft.name}/{name}-{kind}-{len(parts)}"
+        values = (F.col(column) if column in columns else F.lit(None) for column in table.schema.names)
         typed = rows.select(
-            *(F.col(column).cast(table.schema[column].dataType) for column in columns),
+            *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, table.schema)),
             F.lit(self._draft.number).alias(WRITTEN_IN),
         )
-        _write_clustered(typed, f"{self._tables.folder.root}/{part}", table.partitioned)
+        if table.partitioned:
+            typed = typed.withColumn(RACE_BLOCK, F.shiftright("race_id", RACE_BLOCK_BITS))
+        if table.bucketed_by:
+            cores = self._tables.spark.sparkContext.defaultParallelism
+            count = self._state["buckets"] = self._tables.n_buckets or self._state.setdefault("buckets", cores)
+            table.buckets(count).write(typed, f"{self._tables.folder.root}/{part}")
+            self._state["layouts"][part] = {"buckets": count}
+        else:
+            _write_clustered(typed, f"{self._tables.folder.root}/{part}", table.partitioned)
         parts.append(part)
         return part
 
@@ -181,8 +246,8 @@ def _write_clustered(rows: DataFrame, path: str, partitioned: bool) -> None:
     Rebalancing merges small partitions and splits those of a very large race.
     """
     if partitioned:
-        blocks = rows.withColumn(RACE_BLOCK, F.shiftright("race_id", RACE_BLOCK_BITS)).hint("rebalance", RACE_BLOCK)
-        blocks.sortWithinPartitions(RACE_BLOCK, "race_id").write.parquet(path, partitionBy=RACE_BLOCK)
+        blocks = rows.hint("rebalance", RACE_BLOCK).sortWithinPartitions(RACE_BLOCK, "race_id")
+        blocks.write.parquet(path, partitionBy=RACE_BLOCK)
     elif "race_id" in rows.columns:
         rows.hint("rebalance", "race_id").sortWithinPartitions("race_id").write.parquet(path)
     else:

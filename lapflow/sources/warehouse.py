@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapflow.errors import KeyViolation, LapflowError
 from lapflow.runtime import run_together
 from lapflow.sources.exports import read_parquet
-from lapflow.sources.schemas import BIGINT, BOOLEAN, WAREHOUSE_SCHEMAS, schema_of
+from lapflow.sources.schemas import BIGINT, BOOLEAN, STRING, WAREHOUSE_SCHEMAS, schema_of
 from lapflow.sources.tables import Table, TableSet
 
 UNIQUE_COLUMNS = [(name, schema.names[0]) for name, schema in WAREHOUSE_SCHEMAS.items()]
@@ -17,10 +17,14 @@ UNIQUE_COLUMNS.append(("drivers", "driver"))
 
 
 class Stored:
-    """The four warehouse tables as DataFrames, each opened when first used."""
+    """The four warehouse tables as DataFrames, each opened when first used.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    If laps and features are ``bucketed`` alike, they can be joined where they lie.
+    """
+
+    def __init__(self, open_table: Callable[[str], DataFrame], bucketed: bool = False):
         self.table = cache(open_table)
+        self.bucketed = bucketed
 
     @classmethod
     def parquet(cls, spark: SparkSession, folder: str) -> "Stored":
@@ -49,16 +53,22 @@ class Warehouse(TableSet):
 
     A fifth table, ``loads``, records which races were loaded from exports. It is committed together with
     their rows, so it alone tells a restarted job what is left to do.
+
+    Laps and features are stored in the same ``n_buckets`` by ``lap_id``, so neither their join nor leaving out
+    replaced laps needs a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        tables = {name: Table(schema, schema.names[:1]) for name, schema in WAREHOUSE_SCHEMAS.items()}
-        tables["loads"] = Table(schema_of(race_id=BIGINT, with_features=BOOLEAN), ["race_id"])
-        super().__init__(spark, root, tables)
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
+        tables = {
+            name: Table(schema, schema.names[:1], bucketed_by=["lap_id"] if "lap_id" in schema.names else [])
+            for name, schema in WAREHOUSE_SCHEMAS.items()
+        }
+        tables["loads"] = Table(schema_of(race_id=BIGINT, with_features=BOOLEAN, fingerprint=STRING), ["race_id"])
+        super().__init__(spark, root, tables, n_buckets)
 
     def stored(self) -> Stored:
         """A consistent view of the four tables as of now."""
-        return Stored(self.snapshot().read)
+        return Stored(self.snapshot().read, bucketed=True)
 
     def set_up(self, dump: Stored, tables: Iterable[str] = tuple(WAREHOUSE_SCHEMAS)) -> "Warehouse":
         """Bring in tables of an earlier warehouse, whole and unchanged. Each is brought in only once.

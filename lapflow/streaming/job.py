@@ -21,7 +21,7 @@ STATE_SETTINGS = {
 }
 RESULT = "result"
 ROWS_PER_STATE_PARTITION = 20_000_000
-# Every batch adds a folder to its tables. After this many the new ones are merged, so that batches stay quick.
+# Every batch adds a folder to its tables. After this many, what they touched is merged, so that batches stay quick.
 MAX_FOLDERS = 100
 
 

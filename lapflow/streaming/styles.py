@@ -23,7 +23,9 @@ class DriverProfiles(StreamJob):
 
     tables = {
         RESULT: Table(
-            schema_of(race_id=BIGINT, driver=STRING, n_laps=BIGINT, **dict.fromkeys(STYLE_FEATURES, DOUBLE)), CAR_KEY
+            schema_of(race_id=BIGINT, driver=STRING, n_laps=BIGINT, **dict.fromkeys(STYLE_FEATURES, DOUBLE)),
+            CAR_KEY,
+            partitioned=True,
         )
     }
 

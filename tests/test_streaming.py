@@ -91,3 +91,20 @@ def test_a_batch_neither_reads_nor_rewrites_the_samples_of_other_race_blocks(spa
     result = feed(job, sample("A", 0, 5000), sample("A", 1, 5000))
     assert tuples(result, "race_id", "n_samples") == [(1, 1), (5000, 2)]
     assert first_block and sorted(tmp_path.glob("tables/*/trace_pieces*/race_block=0/*.parquet")) == first_block
+
+
+def test_compaction_rewrites_only_the_race_blocks_that_recent_batches_touched(spark, tmp_path, feed, monkeypatch):
+    monkeypatch.setattr("lapflow.streaming.job.MAX_FOLDERS", 2)
+    job = timing.PedalWindows(spark, str(tmp_path))
+
+    def files(block):
+        rows = job.store.snapshot().ever_added("result").where(f"race_block = {block}")
+        return set(tuples(rows.selectExpr("input_file_name()"), "*"))
+
+    feed(job, sample("A", 0), sample("A", 0, 5000))
+    feed(job, sample("A", 1))
+    untouched, touched = files(0), files(4)
+    feed(job, sample("A", 1, 5000))
+    assert tuples(feed(job, sample("A", 2, 5000)), "race_id", "n_samples") == [(1, 2), (5000, 3)]
+    assert files(0) == untouched != set() and len(files(4)) == 1 and files(4) != touched
+    assert tuples(feed(job, sample("A", 2)), "race_id", "n_samples") == [(1, 3), (5000, 3)]

@@ -153,8 +153,11 @@ def test_parquet_may_lack_optional_columns_but_no_others(spark, exports, tmp_pat
         read_parquet(spark, str(tmp_path / "broken"), schema)
 
 
-@pytest.mark.parametrize("broken", ["a", "z"])
-def test_one_file_without_a_required_column_fails_the_load_and_publishes_nothing(spark, small_folder, tmp_path, broken):
+@pytest.mark.parametrize(("broken", "max_doubtful"), [("a", 200), ("z", 200), ("z z", 0)])
+def test_one_file_without_a_required_column_fails_the_load_and_publishes_nothing(
+    spark, small_folder, tmp_path, monkeypatch, broken, max_doubtful
+):
+    monkeypatch.setattr("lapflow.sources.footers.MAX_DOUBTFUL_FILES", max_doubtful)
     feed = shutil.copytree(small_folder, tmp_path / "feed", ignore=shutil.ignore_patterns("telemetry.parquet"))
     samples = pq.read_table(f"{small_folder}/telemetry.parquet")
     (feed / "telemetry.parquet").mkdir()
