@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapflow.operators import traffic
 from lapflow.operators.laps import green_laps
+from lapflow.operators.overtakes import passes, with_passing_lap
 from lapflow.runtime import materialize
 from lapflow.sources.exports import Exports
 
@@ -49,5 +50,11 @@ def traffic_trains(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.trains(green_laps(exports.laps), materialize(_attacks(exports)), exports.entries)
 
 
+def overtakes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every on-track pass: who passed whom, when and on which lap, and whether that lap was flagged as attacking."""
+    exports = Exports.parquet(spark, folder)
+    return with_passing_lap(passes(exports.telemetry, exports.entries), exports.laps, _attacks(exports))
+
+
 def _attacks(exports: Exports) -> DataFrame:
     return traffic.attacking_laps(green_laps(exports.laps), exports.telemetry)

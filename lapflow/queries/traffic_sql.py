@@ -1,7 +1,7 @@
 """Attacks, defences, battles and trains in SQL."""
 
 from lapflow.queries.laps_sql import GREEN_LAP_KEYS, GREEN_LAPS, VALID_LAP_ROWS
-from lapflow.queries.telemetry_sql import CLOSE_LAP_SAMPLES, LAP
+from lapflow.queries.telemetry_sql import ALL_LAPS, CLOSE_LAP_SAMPLES, LAP
 
 ATTACKING_LAPS = f"""
 SELECT {LAP}, list_sort(list(DISTINCT car_ahead)) AS cars_ahead, count(*) AS n_close, min(gap_ahead) AS min_gap
@@ -75,3 +75,34 @@ SELECT race_id, lap_number, driver, min(other) AS train, count(*)::INT AS n_cars
 FROM reached
 GROUP BY {LAP}
 """
+
+OVERTAKES = f"""
+WITH numbers AS (
+    SELECT race_id, driver AS holder, arg_min(car_number, entry_no) AS car_ahead
+    FROM race_entries WHERE driver IS NOT NULL GROUP BY race_id, driver
+    QUALIFY count(*) OVER (PARTITION BY race_id, car_ahead) = 1
+),
+behind AS (
+    SELECT race_id, driver, sample_ts, [least(driver, holder), greatest(driver, holder)] AS duel
+    FROM (SELECT DISTINCT race_id, driver, sample_ts, car_ahead FROM telemetry) JOIN numbers USING (race_id, car_ahead)
+    WHERE driver <> holder
+    QUALIFY count(*) OVER (PARTITION BY race_id, duel, sample_ts) = 1
+),
+swaps AS (
+    SELECT race_id, driver, sample_ts,
+           lead(driver) OVER in_duel AS passed_driver, lead(sample_ts) OVER in_duel AS passed_at
+    FROM behind
+    WINDOW in_duel AS (PARTITION BY race_id, duel ORDER BY sample_ts)
+    QUALIFY passed_driver <> driver AND epoch_us(passed_at) - epoch_us(sample_ts) <= 10000000
+),
+placed AS (
+    SELECT s.race_id, s.driver, passed_driver, passed_at, min(lap_number) AS lap_number
+    FROM swaps s LEFT JOIN ({ALL_LAPS}) l
+         ON s.race_id = l.race_id AND s.driver = l.driver AND sample_ts >= lap_start AND sample_ts < lap_end
+    GROUP BY ALL
+)
+SELECT placed.*, green IS NOT NULL AS is_green, n_close IS NOT NULL AS attacking
+FROM placed
+LEFT JOIN (SELECT *, true AS green FROM ({GREEN_LAP_KEYS})) USING ({LAP})
+LEFT JOIN ({ATTACKING_LAPS}) USING ({LAP})
+"""

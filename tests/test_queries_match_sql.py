@@ -41,6 +41,7 @@ STATEMENTS = {
     telemetry.corner_features_by_own_apex: telemetry_sql.CORNER_FEATURES_BY_OWN_APEX,
     telemetry.corner_driver_profile: telemetry_sql.CORNER_DRIVER_PROFILE,
     telemetry.lap_features: telemetry_sql.LAP_FEATURES,
+    telemetry.driver_track_traces: telemetry_sql.DRIVER_TRACK_TRACES,
     traffic.attacking_laps: traffic_sql.ATTACKING_LAPS,
     traffic.followed_laps: traffic_sql.FOLLOWED_LAPS,
     traffic.lap_context: traffic_sql.LAP_CONTEXT,
@@ -48,6 +49,7 @@ STATEMENTS = {
     traffic.lap_matrix: traffic_sql.LAP_MATRIX,
     traffic.battles: traffic_sql.BATTLES,
     traffic.traffic_trains: traffic_sql.TRAFFIC_TRAINS,
+    traffic.overtakes: traffic_sql.OVERTAKES,
     profiles.race_drivers: profiles_sql.RACE_DRIVERS,
     profiles.feature_matrix: profiles_sql.FEATURE_MATRIX,
     profiles.driver_race_profile: profiles_sql.DRIVER_RACE_PROFILE,
@@ -61,6 +63,7 @@ STATEMENTS = {
     profiles.feature_page: profiles_sql.FEATURE_PAGE,
     warehouse.warehouse_setup: warehouse_sql.WAREHOUSE_SETUP,
     warehouse.session_landing: warehouse_sql.SESSION_LANDING,
+    warehouse.landed_lap_features: telemetry_sql.LAP_FEATURES,
     warehouse.session_csv_scan: warehouse_sql.SESSION_CSV_SCAN,
     warehouse.race_ingest: warehouse_sql.RACE_INGEST_WITHOUT_IDS,
     warehouse.season_backfill: warehouse_sql.SEASON_BACKFILL,
@@ -70,6 +73,7 @@ STATEMENTS = {
     warehouse.lap_merge: warehouse_sql.LAP_MERGE_WITHOUT_IDS,
     warehouse.feature_refresh: warehouse_sql.FEATURE_REFRESH,
     warehouse.repeated_load_repair: warehouse_sql.REPEATED_LOAD_REPAIR,
+    warehouse.repaired_season_profiles: warehouse_sql.REPAIRED_SEASON_PROFILES,
     warehouse.warehouse_reconciliation: warehouse_sql.WAREHOUSE_RECONCILIATION,
     styles.standard_scale: profiles_sql.STANDARD_SCALE,
     streams.stream_green_laps: streams_sql.GREEN_LAP_TIMES,
@@ -86,13 +90,15 @@ GENERATED_IDS = {
     warehouse.lap_merge: ["lap_id"],
     streams.stream_race_ingest: ["driver_id"],
 }
+# Distances are long sums, whose rounding a short step magnifies.
+TOLERANCES = {telemetry.driver_track_traces: 1e-6}
 
 
 def assert_matches_statement(spark, folder, query):
     actual = query(spark, folder).drop(*GENERATED_IDS.get(query, [])).toArrow()
     expected = run_sql(STATEMENTS[query], folder)
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, TOLERANCES.get(query, 1e-9))
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
