@@ -1,44 +1,25 @@
-"""Which slots of a site's wrapper hold the article, and reading a page through them.
+"""Reading a page's article through its site's wrapper. ``lapflow.llm.wrapper_labels`` defines the terms.
 
-* A slot is **template** if most pages fill it with one and the same text, or if it is mostly links.
-* An element is **furniture** if its markup says so, unless it wraps the headline and real text.
-* A **box** is any other element that is more than a paragraph, a heading or a list.
-* An **aside** is a box that only its shape gives away: a repeated record such as a signed comment, or a box that
-  always opens with the same caption.
-
-The article's **core** is the box with the most prose of its own, on average over the site. The article runs from the
-headline through the core and the boxes that continue it.
+The article's **core** is the box with the most prose of its own, on average over the site; of equal boxes, the first
+on the page. The article runs from the headline through the core and the boxes that continue it, without asides.
+Template text stays where it is part of the article, as a recurring heading or a linked list item is: anywhere in a
+declared article, and elsewhere between the article's other texts.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
-
-from lapflow.llm.markup import FURNITURE_MARK, SUBHEADINGS, TEXT, Block, tag_of
-from lapflow.llm.wrappers import MIN_PAGES_FOR_TEMPLATE, VARIES, Node
-
-MAX_LINK_SHARE = 0.5
-MAX_SIGNATURE_CHARS = 40
-MIN_STORY_CHARS = 200
-# Prose counts this much more in a declared article and again beside a headline, and this much less in an aside.
-BONUS = 3.0
-PROSE_TAGS = frozenset([*SUBHEADINGS, *"p h1 ul ol li dl dt dd blockquote pre figure figcaption".split()])
+from itertools import accumulate, compress
 
-
-@dataclass(frozen=True, slots=True)
-class _Label:
-    is_box: bool = False
-    is_aside: bool = False
-    score: float = 0.0
+from lapflow.llm.markup import TEXT, Block, tag_of
+from lapflow.llm.wrapper_labels import BONUS, ArticleRules, Label, label_wrapper
+from lapflow.llm.wrappers import MIN_PAGES_FOR_TEMPLATE, Node
 
 
 @dataclass(slots=True, eq=False)
 class _Region:
     """A block of the page that the wrapper lets through, and the range of texts that it covers."""
 
-    node: Node
-    label: _Label
+    label: Label
     parent: "_Region | None"
     start: int
     stop: int = 0
@@ -57,160 +38,81 @@ class _Region:
 class ArticleReader:
     """Labels a wrapper once, and then reads any number of its site's pages."""
 
-    def __init__(self, wrapper: Node):
+    def __init__(self, wrapper: Node, rules: ArticleRules = ArticleRules()):
         self._wrapper = wrapper
-        self._all_chars = self._open_chars(wrapper)
-        self._labels: dict[int, _Label] = {}
-        self._label(wrapper, parent_tag="", repeats=False, trust=1.0)
+        self._labels = label_wrapper(wrapper, rules)
 
     def read(self, page: Block) -> str | None:
         """The article's blocks, joined by spaces. None if the page has a part that the wrapper does not describe."""
-        texts, regions = [], []
-        if not self._walk(page, self._wrapper, None, texts, regions):
-            return None
+        texts, is_template, regions = [], [], [_Region(self._labels[id(self._wrapper)], None, 0)]
+        unfinished = [(regions[0], self._wrapper.match(page))]
+        while unfinished:
+            region, children = unfinished[-1]
+            for block, node in children:
+                if node is None:
+                    return None
+                if (label := self._labels.get(id(node))) is None:
+                    continue
+                if label.tag != TEXT:
+                    regions.append(_Region(label, region, len(texts)))
+                    unfinished.append((regions[-1], node.match(block)))
+                    break
+                texts.append(block.text)
+                is_template.append(label.is_template)
+            else:
+                unfinished.pop()[0].stop = len(texts)
         boxes = [region for region in regions if region.label.is_box]
-        headlines = [region for region in regions if region.stop > region.start and _is_headline(region.node)]
-        return " ".join(compress(texts, _in_article(_core(boxes, headlines), boxes, headlines)))
-
-    def _label(self, node: Node, parent_tag: str, repeats: bool, trust: float) -> float:
-        """Label every node that may hold article text, and return the prose that this one adds to its box."""
-        tag = tag_of(node.symbol)
-        if self._is_template(node, parent_tag) if tag == TEXT else self._is_furniture(node):
-            self._admit_headline(node, is_declared=trust > 1)
-            return 0.0
-        is_entry = (repeats and _is_record(node)) or (tag == "article" and (repeats or trust > 1))
-        is_aside = (is_entry or _is_captioned(node)) and not _has_heart(node)
-        trust = 1 / BONUS if is_aside else BONUS if tag == "article" else trust
-        repeated = _repeated_symbols(node)
-        prose = sum(self._label(child, tag, child.symbol in repeated, trust) for child in node.children())
-        is_box = is_aside or not (tag == TEXT or tag in PROSE_TAGS or (repeats and _is_paragraph(node)))
-        self._labels[id(node)] = _Label(is_box, is_aside, trust * prose / node.count)
-        return 0.0 if is_box or tag == "h1" else prose + node.chars - node.link_chars
-
-    def _admit_headline(self, node: Node, is_declared: bool) -> bool:
-        """Open the way through furniture to a top heading that varies, or that lies in a declared article."""
-        if _is_headline(node) and (is_declared or any(slot.value == VARIES for slot in node.children())):
-            self._label(node, parent_tag="", repeats=False, trust=1.0)
-        elif sum(self._admit_headline(child, is_declared) for child in node.children()):
-            self._labels[id(node)] = _Label()
-        return id(node) in self._labels
-
-    def _is_template(self, slot: Node, parent_tag: str) -> bool:
-        on_several_pages = slot.count >= MIN_PAGES_FOR_TEMPLATE and not slot.only_on
-        on_most_pages = on_several_pages and 2 * slot.count > self._wrapper.count
-        is_menu = slot.link_chars > MAX_LINK_SHARE * slot.chars and parent_tag != "p"
-        return parent_tag != "h1" and (is_menu or (slot.value != VARIES and on_most_pages))
-
-    def _is_furniture(self, node: Node) -> bool:
-        if not _is_marked(node):
-            return False
-        return not _has_heart(node) or self._open_chars(node) <= min(MIN_STORY_CHARS * node.count, self._all_chars / 2)
-
-    def _open_chars(self, node: Node, parent_tag: str = "") -> int:
-        """A node's characters over all pages, without its template and the furniture that cannot be the article."""
-        if node.symbol == TEXT:
-            return 0 if self._is_template(node, parent_tag) else node.chars
-        inner = (child for child in node.children() if not _is_marked(child) or _has_heart(child))
-        return sum(self._open_chars(child, tag_of(node.symbol)) for child in inner)
-
-    def _walk(self, block: Block, node: Node | None, parent: _Region | None, texts: list, regions: list) -> bool:
-        if node is None:
-            return False
-        if id(node) not in self._labels:
-            return True
-        if node.symbol == TEXT:
-            texts.append(block.text)
-            return True
-        regions.append(region := _Region(node, self._labels[id(node)], parent, len(texts)))
-        fits = all(self._walk(child, match, region, texts, regions) for child, match in node.match(block))
-        region.stop = len(texts)
-        return fits
-
-
-def _core(boxes: list[_Region], headlines: list[_Region]) -> _Region:
+        headlines = [region for region in regions if region.stop > region.start and region.label.is_headline]
+        return " ".join(compress(texts, _in_article(_core(regions, headlines), boxes, headlines, is_template)))
+
+
+def _core(regions: list[_Region], headlines: list[_Region]) -> _Region:
     """The best box, or the declared article around it."""
-    homes = {next((outer for outer in line.lineage() if not line.covers(outer)), None) for line in headlines}
-    best = max(boxes, key=lambda box: box.label.score * (1 if homes.isdisjoint(box.lineage()) else BONUS))
-    return next((outer for outer in best.lineage() if tag_of(outer.node.symbol) == "article"), best)
+    at_home = {next((outer for outer in line.lineage() if not line.covers(outer)), line) for line in headlines}
+    for region in regions:
+        if region.parent in at_home:
+            at_home.add(region)
+    boxes = (region for region in regions if region.label.is_box)
+    best = max(boxes, key=lambda box: box.label.score * (BONUS if box in at_home else 1))
+    return next((outer for outer in best.lineage() if outer.label.tag == "article"), best)
 
 
-def _in_article(core: _Region, boxes: list[_Region], headlines: list[_Region]) -> list[bool]:
-    """For the page's texts up to the article's end, whether each belongs to it."""
+def _in_article(core: _Region, boxes: list[_Region], headlines: list[_Region], is_template: list[bool]) -> list[bool]:
+    """For each of the page's texts, whether it belongs to the article."""
     head = next((line for line in reversed(headlines) if line.start < core.stop), core)
     frame = next(outer for outer in core.lineage() if outer.covers(head))
     # An element that holds the headline and the core, other than the page itself, may hold more of the article.
     is_framed = frame is not core and frame.parent is not None
 
     def continues(box: _Region) -> bool:
-        tags = {tag_of(box.node.symbol), tag_of(core.node.symbol)}
-        signs = [tags == {"section"}, is_framed and "article" not in tags, _is_flowing(box.node)]
+        tags = {box.label.tag, core.label.tag}
         is_beside = box.parent is core.parent and (head is core or box.start >= head.stop)
-        return box.node is core.node or (is_beside and not box.label.is_aside and sum(signs) >= 2)
+        if not is_beside or box.label.is_aside:
+            return box.label is core.label
+        is_plain = "article" not in tags and not box.label.is_hinted
+        return box.label is core.label or (tags == {"section"}) + (is_framed and is_plain) + _is_flowing(box.label) >= 2
 
     parts = list(filter(continues, boxes))
-    start, stop, own = parts[0].start, parts[-1].stop, {id(outer.node) for outer in core.lineage()}
-    kept = [place >= min(start, head.start) for place in range(max(stop, frame.stop if is_framed else 0))]
+    start, stop, own = parts[0].start, parts[-1].stop, {outer.label for outer in core.lineage()}
+    # How many boxes that are left out open at each text, less those that close there.
+    openings = [0] * (len(is_template) + 1)
     for box in boxes:
         # An article that is written straight into the page has the page's other boxes beside it, not in it.
-        is_layout = core.parent is None and tag_of(box.node.symbol) == "div"
+        is_layout = core.parent is None and box.label.tag == "div"
         is_apart = (is_layout or box.stop <= start or box.start >= stop) and not box.covers(head)
-        if is_apart or (box.label.is_aside and id(box.node) not in own):
-            kept[box.start : box.stop] = [False] * len(kept[box.start : box.stop])
-    return kept
-
-
-def _repeated_symbols(node: Node) -> set[str]:
-    uses = Counter()
-    for group in node.groups:
-        uses.update(dict.fromkeys(group.members, 1 + group.repeated))
-    return {symbol for symbol, count in uses.items() if count > 1}
-
-
-def _is_record(node: Node) -> bool:
-    """A text together with a short field that is no section title, such as its author or its date."""
-    if tag_of(node.symbol) not in ("div", "li"):
-        return False
-    short, long = set(), set()
-    for field in node.children():
-        (short if _chars(field) <= MAX_SIGNATURE_CHARS * field.count else long).add(field.symbol)
-    is_signed = any(tag_of(symbol) not in ("h2", "h3", "ul", "ol") for symbol in short - long)
-    return is_signed and any(tag_of(symbol) in ("p", "div", "blockquote") for symbol in long)
-
+        if is_apart or (box.label.is_aside and box.label not in own):
+            openings[box.start] += 1
+            openings[box.stop] -= 1
+    span = range(min(start, head.start), max(stop, frame.stop if is_framed else 0))
+    kept = [place in span and not n_open for place, n_open in enumerate(accumulate(openings[:-1]))]
 
-def _is_captioned(node: Node) -> bool:
-    if tag_of(node.symbol) != "div" or node.count < MIN_PAGES_FOR_TEMPLATE or len(node.groups) < 2:
-        return False
-    opening = next(node.children())
-    is_fixed = opening.count == node.count and all(slot.value != VARIES for slot in opening.children())
-    return tag_of(opening.symbol) in SUBHEADINGS and is_fixed
+    if core.label.tag != "article":
+        varying = [place for place, is_kept in enumerate(kept) if is_kept and not is_template[place]] or [0]
+        start, stop = max(start, varying[0]), min(stop, varying[-1])
+    return [is_kept and (start <= place < stop or not is_template[place]) for place, is_kept in enumerate(kept)]
 
 
-def _is_paragraph(node: Node) -> bool:
-    """An element around one single text."""
-    inner = list(node.children())
-    return node.symbol == TEXT or (len(inner) == 1 and not node.groups[0].repeated and _is_paragraph(inner[0]))
-
-
-def _is_flowing(node: Node) -> bool:
+def _is_flowing(label: Label) -> bool:
     """A run of paragraphs; or, where too few pages are known to tell, any paragraph."""
-    groups = (group for group in node.groups if group.repeated or node.count < MIN_PAGES_FOR_TEMPLATE)
+    groups = (group for group in label.node.groups if group.repeated or label.node.count < MIN_PAGES_FOR_TEMPLATE)
     return any(tag_of(symbol) == "p" for group in groups for symbol in group.members)
-
-
-def _is_headline(node: Node) -> bool:
-    """A top heading that is not the site's name on every page."""
-    if tag_of(node.symbol) != "h1" or _is_marked(node):
-        return False
-    return node.count < MIN_PAGES_FOR_TEMPLATE or any(slot.value == VARIES for slot in node.children())
-
-
-def _is_marked(node: Node) -> bool:
-    return node.symbol.endswith(FURNITURE_MARK)
-
-
-def _chars(node: Node) -> int:
-    return node.chars + sum(map(_chars, node.children()))
-
-
-def _has_heart(node: Node) -> bool:
-    return tag_of(node.symbol) in ("h1", "main") or any(map(_has_heart, node.children()))

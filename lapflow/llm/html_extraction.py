@@ -1,7 +1,7 @@
 """The main text of web pages, through wrappers inferred from all pages of each host."""
 
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -14,6 +14,7 @@ from lapflow.llm.articles import ArticleReader
 from lapflow.llm.batches import bounded
 from lapflow.llm.markup import parse_page
 from lapflow.llm.rows import KEY, attach, readable_text
+from lapflow.llm.wrapper_labels import ArticleRules
 from lapflow.llm.wrappers import Node
 from lapflow.operators.joins import join_summary
 from lapflow.runtime import spool
@@ -32,7 +33,7 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     A host's pages are aligned in a tree: about ``fan_in`` pages at a time, then as many of the results, and so on.
     No task sees a large host whole, and the order follows the pages' hashes, so partitioning changes nothing.
-    Every page counts, so a wrapper grows with the variety of its host's markup.
+    Every page counts. A wrapper grows with the number of its host's layouts, but not with labels of single pages.
     """
     hosted = pages.select(host_of(F.col("url")).alias("host"), readable_text("html").alias("html")).dropna()
     largest = hosted.groupBy("host").count().agg(F.max("count")).first()[0] or 0
@@ -48,24 +49,26 @@ def infer_wrappers(pages: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     return spool(wrappers.drop("turn"))
 
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, wrappers: DataFrame | None = None, rules: ArticleRules = ArticleRules()
+) -> DataFrame:
     """Add ``text`` to every row: the article's blocks in page order, joined by spaces, and empty if there is none.
 
     ``wrappers`` may come from an earlier crawl; by default they are inferred from these pages. A page without a
     host, or one that its host's wrapper does not describe, is read through a wrapper of its own. Null html is an
-    empty page.
+    empty page. Pages may be of any size and depth, and of two boxes that are equally likely the first is the article.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     is_large = F.octet_length("wrapper") > INLINE_WRAPPER_BYTES
     # The wrapper travels in the column that the result replaces, so it can clash with no other.
     inline = F.when(is_large, "").otherwise(F.nullif("wrapper", F.lit("")))
     wrapped = attach(pages, host_of(F.col("url")), wrappers.select(F.col("host").alias(KEY), inline.alias("text")))
-    article = F.arrow_udf(_articles, "string")(readable_text("html"), F.col("text"))
+    article = _articles(readable_text("html"), F.col("text"), rules)
     large = wrappers.where(is_large)
     if large.isEmpty():
         return wrapped.withColumn("text", article)
     is_waiting = F.col("text").eqNullSafe("")
-    in_lanes = attach(wrapped.where(is_waiting), _page_key(), _read_in_lanes(pages, large))
+    in_lanes = attach(wrapped.where(is_waiting), _page_key(), _read_in_lanes(pages, large, rules))
     return wrapped.where(~is_waiting).withColumn("text", article).union(in_lanes)
 
 
@@ -73,7 +76,7 @@ def _page_key() -> Column:
     return F.concat(F.sha2(readable_text("html"), 256), host_of(F.col("url")))
 
 
-def _read_in_lanes(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+def _read_in_lanes(pages: DataFrame, wrappers: DataFrame, rules: ArticleRules) -> DataFrame:
     """The ``text`` of each distinct page of these wrappers' hosts.
 
     A host's pages are dealt into lanes that are each headed by its wrapper, and that weigh enough to be worth a copy.
@@ -91,7 +94,7 @@ def _read_in_lanes(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     members = members.select("host", F.pmod(F.xxhash64(KEY), "n_lanes").alias("lane"), "source", KEY)
     laned = heads.unionByName(members, allowMissingColumns=True).repartition("host", "lane")
     in_order = laned.sortWithinPartitions("host", "lane", F.asc_nulls_first(KEY))
-    return spool(in_order.mapInArrow(_articles_by_lane, f"{KEY} string, text string"))
+    return spool(in_order.mapInArrow(partial(_articles_by_lane, rules), f"{KEY} string, text string"))
 
 
 def _own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,13 +114,13 @@ def _merged_by_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield from _batched(merged(), "wrapper")
 
 
-def _articles_by_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _articles_by_lane(rules: ArticleRules, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def articles() -> Iterator[dict]:
         rows = (row for batch in bounded(batches, BYTES_AT_ONCE, "source") for row in batch.to_pylist())
         for _, members in groupby(rows, itemgetter("host", "lane")):
-            reader = ArticleReader(Node.from_json(next(members)["source"]))
+            reader = ArticleReader(Node.from_json(next(members)["source"]), rules)
             for key, copies in groupby(members, itemgetter(KEY)):
-                yield {KEY: key, "text": _article(next(copies)["source"], reader)}
+                yield {KEY: key, "text": _article(next(copies)["source"], reader, rules)}
 
     yield from _batched(articles(), "text")
 
@@ -134,17 +137,21 @@ def _batched(rows: Iterator[dict], column: str) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _article(html: str, reader: ArticleReader | None) -> str:
+def _article(html: str, reader: ArticleReader | None, rules: ArticleRules) -> str:
     page = parse_page(html)
     text = reader.read(page) if reader else None
-    return ArticleReader(Node.of(page)).read(page) if text is None else text
+    return ArticleReader(Node.of(page), rules).read(page) if text is None else text
 
 
-def _articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    @lru_cache(CACHED_WRAPPERS)
-    def reader(wrapper: str | None) -> ArticleReader | None:
-        return ArticleReader(Node.from_json(wrapper)) if wrapper else None
+def _articles(html: Column, wrapper: Column, rules: ArticleRules) -> Column:
+    @F.arrow_udf("string")
+    def articles(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        @lru_cache(CACHED_WRAPPERS)
+        def reader(source: str | None) -> ArticleReader | None:
+            return ArticleReader(Node.from_json(source), rules) if source else None
 
-    for pages, wrappers in batches:
-        texts = [_article(html.as_py(), reader(wrapper.as_py())) for html, wrapper in zip(pages, wrappers)]
-        yield pa.array(texts, pa.string())
+        for pages, wrappers in batches:
+            texts = [_article(page.as_py(), reader(source.as_py()), rules) for page, source in zip(pages, wrappers)]
+            yield pa.array(texts, pa.string())
+
+    return articles(html, wrapper)

@@ -5,11 +5,11 @@ import zlib
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import dropwhile
 
 TEXT = "#text"
 PAGE = "#page"
-FURNITURE_MARK = "!"
-MAX_DEPTH = 64
+FURNITURE_MARK, HINT_MARK = "!", "?"
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Elements whose content is code or metadata, and is skipped unread.
@@ -23,7 +23,10 @@ LABEL = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)|'([^']*)|(\S*
 LABEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # The digits of "col2" tell boxes apart, while those of "post-17" or "post1234" only count them.
 CLASS_WORD = re.compile(r"[a-z]+(?:\d\d?(?!\d))?")
-HIDDEN = re.compile(r"""\shidden(?:\s*=|\s*$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
+TELLING = re.compile("class|id|role|hidden|none")
+QUOTED = re.compile("\"[^\"]*\"|'[^']*'")
+HIDDEN = re.compile(r"\shidden(?![\w-])")
+UNSEEN = re.compile(r"""aria-hidden\s*=\s*["']?true|display\s*:\s*none""")
 
 # Tags that do not interrupt a run of text, and tags that only put white space into it.
 INLINE = frozenset(
@@ -49,6 +52,14 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that only say where such a box is, and words that only say what shape it has.
+PLACES = frozenset("article bottom entry global left main page post primary reader right side site top user".split())
+SHAPES = frozenset(
+    "area articles bar block body box button buttons container content form icons item links list media panel posts "
+    "section signup slot stories text thread tools unit wrap wrapper".split()
+)
+# A label that begins with one of these tells what an element has or is about, and not what it is.
+MODIFIERS = frozenset("category has is no tag with without".split())
 # Headings with which authors open such a box.
 FURNITURE_CAPTION = re.compile(
     r"(?:\d+ )?(?:reader )?(?:comments?|replies)(?: \(\d+\))?|leave a (?:comment|reply)"
@@ -56,6 +67,8 @@ FURNITURE_CAPTION = re.compile(
     re.IGNORECASE,
 )
 SUBHEADINGS = frozenset(["h2", "h3", "h4", "h5", "h6"])
+PROSE_TAGS = frozenset([*SUBHEADINGS, *"p h1 ul ol li dl dt dd blockquote pre figure figcaption".split()])
+TABLE_TAGS = frozenset("table caption thead tbody tfoot tr th td".split())
 UNNAMED_BOXES = frozenset(["div", "section", "td"])
 
 
@@ -64,8 +77,8 @@ class Block:
     """An element with its children, or a text and the number of its characters that lie in links.
 
     Blocks of different pages may stand for each other if they have the same ``symbol``: the tag, its first label
-    without serial numbers, and a mark if the markup calls it furniture. An unnamed box goes by its first child.
-    The block of a whole page has the ``checksum`` of its source.
+    without serial numbers, and a mark if the markup calls it furniture or hints at that. An unnamed box goes by its
+    first child. The block of a whole page has the ``checksum`` of its source.
     """
 
     symbol: str
@@ -93,13 +106,13 @@ def parse_page(html: str) -> Block:
 
 
 class _PageBuilder:
-    """Supplies missing end tags and ignores stray ones. Elements beyond ``MAX_DEPTH`` share their ancestor's block."""
+    """Supplies missing end tags and ignores stray ones."""
 
     def __init__(self, checksum: int):
         self._root = Block(PAGE, checksum=checksum)
         self._open = [(PAGE, self._root)]
         self._open_tags = Counter()
-        self._run, self._link_chars, self._in_link = [], 0, False
+        self._run, self._link_chars, self._in_link, self._in_code = [], 0, False, False
 
     def add_text(self, text: str) -> None:
         text = unescape(text)
@@ -115,9 +128,13 @@ class _PageBuilder:
             return
         if tag == "a":
             self._in_link = not closing
+        elif tag == "code":
+            self._in_code = not closing
         symbol = _symbol(tag, attributes)
-        if tag in INLINE and not symbol.endswith(FURNITURE_MARK) and not self._open_tags[tag]:
-            return
+        # The labels inside a listing only colour its code.
+        if tag in INLINE and not self._open_tags[tag]:
+            if not symbol.endswith(FURNITURE_MARK) or self._in_code or self._open_tags["pre"]:
+                return
         self._end_run()
         if not closing:
             self._start(tag, symbol)
@@ -132,11 +149,7 @@ class _PageBuilder:
     def _start(self, tag: str, symbol: str) -> None:
         while tag not in INLINE and (self._open[-1][0] == "p" or self._open[-1][0] in ENDS.get(tag, ())):
             self._end()
-        block = self._open[-1][1]
-        starts_furniture = symbol.endswith(FURNITURE_MARK) and not block.symbol.endswith(FURNITURE_MARK)
-        if len(self._open) < MAX_DEPTH or starts_furniture:
-            block = self._append(Block(symbol))
-        self._open.append((tag, block))
+        self._open.append((tag, self._append(Block(symbol))))
         self._open_tags[tag] += 1
 
     def _end(self) -> str:
@@ -155,7 +168,7 @@ class _PageBuilder:
     @staticmethod
     def _mark_captioned(tag: str, box: Block) -> None:
         if tag in UNNAMED_BOXES and len(box.children) == 1 and not box.symbol.endswith(FURNITURE_MARK):
-            box.symbol += f" {FURNITURE_MARK}"
+            box.symbol = f"{box.symbol.removesuffix(' ' + HINT_MARK)} {FURNITURE_MARK}"
 
     def _append(self, block: Block) -> Block:
         parent = self._open[-1][1]
@@ -166,13 +179,30 @@ class _PageBuilder:
 
 
 def _symbol(tag: str, attributes: str) -> str:
-    symbol, is_furniture = tag, tag in FURNITURE_TAGS
-    if attributes:
-        is_furniture |= bool(HIDDEN.search(attributes.lower()))
-        found = ((name.lower(), "".join(quoted).strip()) for name, *quoted in LABEL.findall(attributes))
-        if labels := {name: value for name, value in found if value}:
-            first = labels[min(labels)].lower().split()[0]
-            symbol += " " + "-".join((CLASS_WORD if "class" in labels else LABEL_WORD).findall(first))
-            words = LABEL_WORD.findall(" ".join(labels.values()))
-            is_furniture |= not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-    return f"{symbol} {FURNITURE_MARK}" if is_furniture else symbol
+    lowered = attributes.lower()
+    if not TELLING.search(lowered):
+        return f"{tag} {FURNITURE_MARK}" if tag in FURNITURE_TAGS else tag
+    found = ((name.lower(), "".join(quoted).split()) for name, *quoted in LABEL.findall(attributes))
+    labels = {name: values for name, values in found if values}
+    marks = {_mark(label) for values in labels.values() for label in values}
+    if tag in FURNITURE_TAGS or UNSEEN.search(lowered) or HIDDEN.search(QUOTED.sub("", lowered)):
+        mark = FURNITURE_MARK
+    elif tag in SUBHEADINGS or not any(marks):
+        mark = ""
+    else:
+        mark = FURNITURE_MARK if FURNITURE_MARK in marks and tag not in TABLE_TAGS else HINT_MARK
+    # The id of a heading or a paragraph is an anchor that no other page shares.
+    if tag in PROSE_TAGS and tag not in ("ul", "ol"):
+        labels.pop("id", None)
+    first = labels[min(labels)][0].lower() if labels else ""
+    name = "-".join((CLASS_WORD if "class" in labels else LABEL_WORD).findall(first))
+    return " ".join(filter(None, [tag, name, mark]))
+
+
+def _mark(label: str) -> str:
+    """Whether one class, id or role names furniture as a whole, like "comment-list", or hints at it by one word."""
+    words = [word.lower() for word in LABEL_WORD.findall(label)]
+    if FURNITURE_WORDS.isdisjoint(words) or words[0] in MODIFIERS:
+        return ""
+    kind, *rest = dropwhile(PLACES.__contains__, words)
+    return FURNITURE_MARK if kind in FURNITURE_WORDS and set(rest) <= FURNITURE_WORDS | PLACES | SHAPES else HINT_MARK

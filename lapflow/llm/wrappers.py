@@ -2,7 +2,8 @@
 
 A page is its own first wrapper. Two wrappers are merged by walking along both. Different texts in the same place
 make a variable slot. Where the tags differ, the surplus either repeats what has just been matched, which makes a
-repeated group, or else becomes optional.
+repeated group, or else becomes optional. Labels that hardly any page shares are folded into one step, such as
+``<div *>``, so a wrapper does not grow with its site. Nothing here recurses, so pages may be of any depth.
 See Crescenzi, Mecca and Merialdo, "RoadRunner: towards automatic data extraction from large web sites" (2001).
 """
 
@@ -15,11 +16,14 @@ from dataclasses import dataclass
 from itertools import islice
 from math import inf
 
-from lapflow.llm.markup import TEXT, Block, tag_of
+from lapflow.llm.markup import FURNITURE_MARK, HINT_MARK, TEXT, Block, tag_of
 
 VARIES = -1
-LOOK_AHEAD = 32
 MIN_PAGES_FOR_TEMPLATE = 3
+# Up to this many groups are searched one by one, and more through an index. The result is the same.
+FEW_GROUPS = 32
+# An element's rare labels are folded once it has matched more than this many blocks and has as many such labels.
+MANY_LABELS = 64
 # A run of these is a repeated group even within one page.
 ITEM_TAGS = frozenset(["p", "li", "option"])
 
@@ -29,7 +33,8 @@ class Node:
     """An element of a wrapper, or a text slot, with the number of blocks it has matched.
 
     A slot also adds up their characters, and keeps a checksum of their text for as long as it never varies. While
-    that text comes from too few pages to be template, ``only_on`` has the checksums of those pages.
+    that text comes from too few pages to be template, ``only_on`` has the checksums of those pages. The ``least``
+    of all its checksums is a sample of its texts, and ``n_least`` tells how often that one recurs.
     """
 
     symbol: str
@@ -39,79 +44,108 @@ class Node:
     link_chars: int = 0
     value: int = VARIES
     only_on: list[int] | None = None
+    least: int = 0
+    n_least: int = 1
 
     @classmethod
     def of(cls, block: Block) -> "Node":
         """The wrapper that matches just this page."""
-        return cls._of(block, [block.checksum])
-
-    @classmethod
-    def _of(cls, block: Block, page: list[int]) -> "Node":
-        if block.symbol == TEXT:
-            return cls(TEXT, [], 1, len(block.text), block.link_chars, zlib.crc32(block.text.encode()), page)
-        groups = []
-        for child in [cls._of(inner, page) for inner in block.children]:
-            if groups and child.symbol in groups[-1].members and tag_of(child.symbol) in ITEM_TAGS:
-                groups[-1].members[child.symbol].merge(child)
-                groups[-1].repeated = True
+        blocks, built, page = [block], {}, [block.checksum]
+        for outer in blocks:
+            blocks += outer.children
+        for inner in reversed(blocks):
+            if inner.symbol == TEXT:
+                checksum = zlib.crc32(inner.text.encode())
+                node = cls(TEXT, [], 1, len(inner.text), inner.link_chars, checksum, page, checksum)
             else:
-                groups.append(Group({child.symbol: child}))
-        return cls(block.symbol, groups)
+                node = cls(inner.symbol, _grouped([built.pop(id(child)) for child in inner.children]))
+            built[id(inner)] = node
+        return built[id(block)]
 
     def merge(self, other: "Node") -> "Node":
         """Generalise this wrapper so that it also matches all that ``other`` does. ``other`` is used up."""
-        self.count += other.count
-        if self.symbol == TEXT:
-            self.chars += other.chars
-            self.link_chars += other.link_chars
-            if self.value != other.value:
-                self.value = VARIES
-            is_rare = self.value != VARIES and self.only_on and other.only_on
-            pages = sorted({*self.only_on, *other.only_on}) if is_rare else None
-            self.only_on = pages if pages and len(pages) < MIN_PAGES_FOR_TEMPLATE else None
-        else:
-            self.groups = _aligned(_Side(self.groups), _Side(other.groups))
+        pending = [(self, other)]
+        for own, theirs in pending:
+            own.count += theirs.count
+            if own.symbol == TEXT:
+                own._add_text(theirs)
+            else:
+                own.groups = _Alignment(pending).of(_Side(own.groups), _Side(theirs.groups))
+                if own.count > MANY_LABELS and sum(len(group.members) for group in own.groups) > MANY_LABELS:
+                    own.groups = _folded(own.groups, pending)
         return self
 
+    def _add_text(self, other: "Node") -> None:
+        self.chars += other.chars
+        self.link_chars += other.link_chars
+        least = min(self.least, other.least)
+        self.least, self.n_least = least, sum(slot.n_least for slot in (self, other) if slot.least == least)
+        if self.value != other.value:
+            self.value = VARIES
+        is_rare = self.value != VARIES and self.only_on and other.only_on
+        pages = sorted({*self.only_on, *other.only_on}) if is_rare else None
+        self.only_on = pages if pages and len(pages) < MIN_PAGES_FOR_TEMPLATE else None
+
     def match(self, block: Block) -> Iterator[tuple[Block, "Node | None"]]:
         """Pair each child of a block with the node that stands for it, or None if the wrapper has no such node."""
         position = 0
         for child in block.children:
-            for step in range(len(self.groups)):
-                index = (position + step) % len(self.groups)
-                if child.symbol in self.groups[index].members:
-                    position = index if self.groups[index].repeated else index + 1
-                    yield child, self.groups[index].members[child.symbol]
-                    break
-            else:
-                yield child, None
+            found = self._next(child.symbol, position) or self._next(_any_label(child.symbol), position)
+            node, position = found or (None, position)
+            yield child, node
+
+    def _next(self, symbol: str, position: int) -> tuple["Node", int] | None:
+        """The next node with this symbol from a position on, and the position after it."""
+        for step in range(len(self.groups)):
+            index = (position + step) % len(self.groups)
+            if symbol in (group := self.groups[index]).members:
+                return group.members[symbol], index + (not group.repeated)
+        return None
 
     def children(self) -> Iterator["Node"]:
         return (node for group in self.groups for node in group.members.values())
 
+    def nodes(self) -> list["Node"]:
+        """This node and all under it, level by level."""
+        nodes = [self]
+        for node in nodes:
+            for group in node.groups:
+                nodes += group.members.values()
+        return nodes
+
     def pattern(self) -> str:
         """The wrapper as a readable expression, such as ``<ul>(<li>#text</li>)+</ul>``."""
-        if self.symbol == TEXT:
-            return TEXT if self.value == VARIES else "#fixed"
-        return f"<{self.symbol}>{''.join(group.pattern() for group in self.groups)}</{tag_of(self.symbol)}>"
+        patterns = {}
+        for node in reversed(self.nodes()):
+            inner = "".join(g.pattern([patterns.pop(id(n)) for n in g.members.values()]) for g in node.groups)
+            slot = TEXT if node.value == VARIES else "#fixed"
+            patterns[id(node)] = slot if node.symbol == TEXT else f"<{node.symbol}>{inner}</{tag_of(node.symbol)}>"
+        return patterns[id(self)]
 
     def to_json(self) -> str:
-        return json.dumps(self._as_lists(), separators=(",", ":"))
+        """A flat list of the ``nodes``, in which a group tells only how many members it has."""
+        return json.dumps([node._as_list() for node in self.nodes()], separators=(",", ":"))
 
     @classmethod
     def from_json(cls, text: str) -> "Node":
-        return cls._from_lists(json.loads(text))
+        nodes = [cls(*fields) for fields in json.loads(text)]
+        members = islice(nodes, 1, None)
+        for node in nodes:
+            node.groups = [
+                Group({member.symbol: member for member in islice(members, size)}, bool(optional), bool(repeated))
+                for size, optional, repeated in node.groups
+            ]
+        return nodes[0]
+
+    def _as_list(self) -> list:
+        if self.symbol == TEXT:
+            texts = [self.value, self.only_on, self.least, self.n_least]
+            return [TEXT, [], self.count, self.chars, self.link_chars, *texts]
+        return [self.symbol, [(len(g.members), int(g.optional), int(g.repeated)) for g in self.groups], self.count]
 
-    def _as_lists(self) -> list:
-        groups = [[[n._as_lists() for n in g.members.values()], int(g.optional), int(g.repeated)] for g in self.groups]
-        totals = [self.chars, self.link_chars, self.value, self.only_on] if self.symbol == TEXT else []
-        return [self.symbol, groups, self.count, *totals]
 
-    @classmethod
-    def _from_lists(cls, lists: list) -> "Node":
-        symbol, groups, *totals = lists
-        groups = [Group({n[0]: cls._from_lists(n) for n in nodes}, *map(bool, flags)) for nodes, *flags in groups]
-        return cls(symbol, groups, *totals)
+# Pairs of nodes that stand in the same place and are still to be merged, in this order.
+Pending = list[tuple[Node, Node]]
 
 
 @dataclass(slots=True)
@@ -125,13 +159,14 @@ class Group:
     def meets(self, other: "Group") -> bool:
         return not self.members.keys().isdisjoint(other.members)
 
-    def absorb(self, other: "Group") -> None:
+    def absorb(self, other: "Group", pending: Pending) -> None:
         self.repeated |= other.repeated
         for symbol, node in other.members.items():
-            self.members[symbol] = self.members[symbol].merge(node) if symbol in self.members else node
+            if (own := self.members.setdefault(symbol, node)) is not node:
+                pending.append((own, node))
 
-    def pattern(self) -> str:
-        patterns = [node.pattern() for node in self.members.values()]
+    def pattern(self, patterns: list[str]) -> str:
+        """The group's expression, from those of its members."""
         inner = patterns[0] if len(patterns) == 1 else "".join(f"({pattern})?" for pattern in patterns)
         mark = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
         return f"({inner}){mark}" if mark else inner
@@ -145,7 +180,7 @@ class _Side(deque):
 
     def steps_to(self, group: Group) -> float:
         """How many groups lie before the first that meets this one, however far away; infinite if none does."""
-        if len(self) <= LOOK_AHEAD:
+        if len(self) <= FEW_GROUPS:
             return next((steps for steps, own in enumerate(self) if own.meets(group)), inf)
         if self._places is None:
             self._places = defaultdict(list)
@@ -159,20 +194,51 @@ class _Side(deque):
         return steps
 
 
-def _aligned(left: _Side, right: _Side) -> list[Group]:
-    merged = []
-    while left or right:
-        if left and right and left[0].meets(right[0]):
-            merged.append(left.popleft())
-            merged[-1].optional |= right[0].optional
-            merged[-1].absorb(right.popleft())
-        else:
-            side = left if _steps_to(left, right) <= _steps_to(right, left) else right
-            _add_surplus(merged, side.popleft(), side)
-        if merged[-1].repeated:
-            while side := next((side for side in (left, right) if side and side[0].meets(merged[-1])), None):
-                merged[-1].absorb(side.popleft())
-    return merged
+class _Alignment:
+    """Walks along the groups of two elements, and notes in ``pending`` which of their nodes meet."""
+
+    __slots__ = ("_merged", "_pending", "_last_place", "_n_indexed")
+
+    def __init__(self, pending: Pending):
+        self._merged, self._pending, self._last_place, self._n_indexed = [], pending, {}, 0
+
+    def of(self, left: _Side, right: _Side) -> list[Group]:
+        merged = self._merged
+        while left or right:
+            if left and right and left[0].meets(right[0]):
+                merged.append(left.popleft())
+                merged[-1].optional |= right[0].optional
+                merged[-1].absorb(right.popleft(), self._pending)
+            else:
+                side = left if _steps_to(left, right) <= _steps_to(right, left) else right
+                self._add_surplus(side.popleft(), side)
+            if merged[-1].repeated:
+                while side := next((side for side in (left, right) if side and side[0].meets(merged[-1])), None):
+                    merged[-1].absorb(side.popleft(), self._pending)
+        return merged
+
+    def _add_surplus(self, surplus: Group, following: _Side) -> None:
+        """Fold the surplus into a repeated group if it begins the last few groups again; else make it optional."""
+        merged, start = self._merged, self._last_meeting(surplus)
+        rest = range(start + 1, len(merged))
+        required = (merged[place] for place in rest if not merged[place].optional and not merged[place].repeated)
+        if start < 0 or any(following.steps_to(group) >= len(rest) for group in required):
+            surplus.optional = True
+            merged.append(surplus)
+            return
+        merged[start].optional, merged[start].repeated = all(group.optional for group in merged[start:]), True
+        for group in [*merged[start + 1 :], surplus]:
+            merged[start].absorb(group, self._pending)
+        del merged[start + 1 :]
+        self._n_indexed = start
+
+    def _last_meeting(self, group: Group) -> int:
+        """The place of the last merged group that meets this one, however far back; -1 if none does."""
+        for place in range(self._n_indexed, len(self._merged)):
+            self._last_place.update(dict.fromkeys(self._merged[place].members, place))
+        # The last group may still gain members.
+        self._n_indexed = max(len(self._merged) - 1, 0)
+        return max(self._last_place.get(symbol, -1) for symbol in group.members)
 
 
 def _steps_to(side: _Side, other: _Side) -> float:
@@ -182,18 +248,43 @@ def _steps_to(side: _Side, other: _Side) -> float:
     return side.steps_to(other[0])
 
 
-def _add_surplus(merged: list[Group], surplus: Group, following: deque[Group]) -> None:
-    """Fold the surplus into a repeated group if it begins the end of ``merged`` again; else make it optional."""
-    for start in range(len(merged) - 1, max(len(merged) - LOOK_AHEAD, 0) - 1, -1):
-        if merged[start].meets(surplus):
-            first, *rest = merged[start:]
-            ahead = list(islice(following, len(rest)))
-            if all(group.optional or group.repeated or any(map(group.meets, ahead)) for group in rest):
-                first.optional, first.repeated = all(group.optional for group in merged[start:]), True
-                for group in [*rest, surplus]:
-                    first.absorb(group)
-                del merged[start + 1 :]
-                return
-            break
-    surplus.optional = True
-    merged.append(surplus)
+def _grouped(children: list[Node]) -> list[Group]:
+    groups = []
+    for child in children:
+        if groups and child.symbol in groups[-1].members and tag_of(child.symbol) in ITEM_TAGS:
+            groups[-1].members[child.symbol].merge(child)
+            groups[-1].repeated = True
+        else:
+            groups.append(Group({child.symbol: child}))
+    return groups
+
+
+def _any_label(symbol: str) -> str:
+    """The symbol into which a rare one is folded. It keeps the tag and the mark."""
+    mark = f" {symbol[-1]}" if symbol.endswith((FURNITURE_MARK, HINT_MARK)) else ""
+    return f"{tag_of(symbol)} *{mark}"
+
+
+def _folded(groups: list[Group], pending: Pending) -> list[Group]:
+    """The groups with their rare labels folded, if there are many. Neighbours that hold nothing else become one."""
+
+    def is_rare(node: Node) -> bool:
+        return node.count < MIN_PAGES_FOR_TEMPLATE and " " in node.symbol
+
+    def is_anonymous(group: Group) -> bool:
+        return all("*" in symbol for symbol in group.members)
+
+    if sum(is_rare(node) for group in groups for node in group.members.values()) <= MANY_LABELS:
+        return groups
+    folded = []
+    for group in groups:
+        nodes, group.members = group.members.values(), {}
+        for node in nodes:
+            node.symbol = _any_label(node.symbol) if is_rare(node) else node.symbol
+            group.absorb(Group({node.symbol: node}), pending)
+        if folded and is_anonymous(folded[-1]) and is_anonymous(group):
+            folded[-1].optional = folded[-1].repeated = True
+            folded[-1].absorb(group, pending)
+        else:
+            folded.append(group)
+    return folded
