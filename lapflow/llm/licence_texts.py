@@ -98,10 +98,11 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License.
 """
-GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
-the Free Software Foundation, either version 3 of the License, or (at your option) any later version.
-
+GNU_GRANT = """
+This {work} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+"""
+GNU_HEADER = GNU_GRANT.format(work="program", name="{name}", version=3) + """
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 
@@ -131,6 +132,7 @@ SOFTWARE_LICENCES = {
     "Zlib": ("permissive", "zlib License", ZLIB),
     "Unlicense": ("public-domain", "Unlicense", UNLICENSE),
     "EPL-2.0": ("copyleft", "Eclipse Public License 2.0", None),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1", None),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", MOZILLA_HEADER),
     "GPL-2.0": ("copyleft", f"{GPL}, version 2", None),
     "GPL-3.0": ("copyleft", f"{GPL}, version 3", GNU_HEADER.format(name=GPL)),
@@ -168,6 +170,12 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         titles = ["", name, f"The {name}", f"The {name} ({licence})"] if text else []
         for wording in [*(f"{title}\n{text}" for title in titles), *_notices(licence, [licence, name])]:
             yield licence, category, wording
+        if name.startswith("GNU"):
+            family, _, version = name.partition(", version ")
+            for work in ("program", "library", "file"):
+                yield licence, category, GNU_GRANT.format(work=work, name=family, version=version)
+            for scope in ("only", "or-later"):
+                yield from ((licence, category, text) for text in _notices(f"{licence}-{scope}", [f"{name} {scope}"]))
     for file in files("lapflow.llm").joinpath("licence_files").iterdir():
         if (licence := file.name.removesuffix(".txt")) in SOFTWARE_LICENCES:
             for wording in _editions(file.read_text(encoding="utf-8")):

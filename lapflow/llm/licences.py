@@ -1,56 +1,50 @@
 """Recognising licences by the digest of their canonical wording.
 
-Only entire texts match: a whole document, or a whole paragraph or line of it. A sentence that merely mentions a
-licence, or a licence with a changed condition, matches nothing.
+Only entire texts match, but they may stand anywhere: every run of lines that opens like a known wording and is as
+long is digested, and the digests are joined to the catalogue's. A sentence that merely mentions a licence, or a
+licence with a changed condition, matches nothing.
 """
 
+import re
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import accumulate
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapflow.functions.arrays import bind, record
+from lapflow.llm.batches import bounded
 from lapflow.llm.licence_texts import known_texts
-from lapflow.llm.rows import KEY, attach, row_key, whole_text
+from lapflow.llm.licence_wording import RIGHTS_RESERVED, canonical_lines, wording
+from lapflow.llm.rows import KEY, attach, readable_text, row_key
 from lapflow.operators.joins import join_summary
-from lapflow.runtime import spool
+from lapflow.runtime import collect_small, spool
 
 # From the freest to the most restrictive.
 CATEGORIES = ["public-domain", "permissive", "copyleft", "restricted", "proprietary"]
-MAX_BROADCAST_WORDINGS = 100_000
-
-LINE_START = r"^[^\p{L}\p{N}(©\n]*+"
-COPYRIGHT_LINE = rf"{LINE_START}(?:copyright\h*+(?:\(c\)|©|\d{{4}})|©|\(c\)\h*+\d{{4}}).*?(?=all rights reserved|$)"
-LIST_MARKER = rf"{LINE_START}\(?(?:\d\d?|[a-z])[.)](?=\h)"
-# "Version 2.0", "v2" and "2" are the same.
-VERSION_PADDING = r"v(?:ersion)?\.?\s*+(?=\d)|\.(?<=\d\.)0(?!\d)"
-NOT_A_WORD = r"[^\p{L}\p{N}]"
-RIGHTS_RESERVED = "allrightsreserved"
-# Spellings that mean the same in a licence, each with the form that stands for it.
-EQUIVALENTS = {
-    "acknowledgement": "acknowledgment",
-    "authoris": "authoriz",
-    "copyrightowner": "copyrightholder",
-    "https": "http",
-    "judgement": "judgment",
-    "licenc": "licens",
-    "noderivs": "noderivatives",
-    "organis": "organiz",
-    "programme": "program",
-    "recognis": "recogniz",
-    "whilst": "while",
-}
-
-
-def canonical(text: Column) -> Column:
-    """A text without case, copyright lines, list markers, punctuation, white space and variant spellings.
-
-    "All rights reserved" at the start belongs to the copyright line, and stays only if nothing follows it.
-    """
-    lowered = F.replace(F.lower(text), F.lit("&"), F.lit("and"))
-    words = F.regexp_replace(lowered, f"(?m){COPYRIGHT_LINE}|{LIST_MARKER}|{VERSION_PADDING}|{NOT_A_WORD}", "")
-    for variant, usual in EQUIVALENTS.items():
-        words = F.replace(words, F.lit(variant), F.lit(usual))
-    return F.regexp_replace(words, f"{RIGHTS_RESERVED}(?!$)", "")
+ADDED_TERMS = "Added-Restriction"
+MAX_OPENINGS = 1_000_000
+OPENING_CHARS = 12
+# So many lines before and after a licence are read for terms that restrict it.
+NEARBY_LINES = 2
+BYTES_AT_ONCE = 1 << 22
+RUN_COLUMNS = "digest binary, start bigint, stop bigint, is_whole boolean, is_restricted boolean, is_reserved boolean"
+
+# In canonical wording: a grant of rights, a limit, and the uses that added terms tend to limit.
+GRANT = re.compile(
+    "redistributionanduse|permissionis(?:hereby)?granted|permissiontouse|licensedunder|spdxlicense|publiclicense"
+    "|stylelicense|isfreesoftware"
+)
+LIMIT = re.compile("forbidden|prohibited|not(?:allowed|permitted|for)|(?:may|must|shall|can)not|only|non?commercial")
+USE = re.compile(
+    "commercial|redistribut|resell|resale|military|(?:personal|academic|research|educational|evaluation)(?:use|purpose)"
+    "|(?:use|sell)th(?:e|is)software"
+)
+# A licence's appendix shows its header under a blank copyright line. That specimen grants nothing.
+APPENDIX, BLANK_HOLDERS = "howtoapply", ("nameofauthor", "nameofcopyrightholder")
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
@@ -58,45 +52,82 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(map(list, zip(*known_texts()))), ["licence", "category", "text"]))
 
 
-def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
+def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None, max_openings: int = MAX_OPENINGS) -> DataFrame:
     """Add to every row the sorted ``licences`` found, the most restrictive ``category``, and ``is_licence_text``.
 
-    The last says that the whole document is a licence or a notice; its single lines then do not count. A text
-    without a match, a null one too, has no licences and a null category. Categories outside ``CATEGORIES`` count as
-    the most restrictive. A wording that the catalogue lists under several licences reports them all, and one
-    without any word is ignored.
+    The last says that the whole document is a licence or a notice. A match inside a longer one does not count. A
+    licence with a limit on its use right beside it also reports ``ADDED_TERMS``, which is restricted. "All rights
+    reserved" counts only in a text that grants no rights, by a known licence or an unknown one.
+
+    A text without a match, a null one too, has no licences and a null category. Categories outside ``CATEGORIES``
+    count as the most restrictive. A wording that the catalogue lists under several licences reports them all, and
+    one without any word is ignored. Every task gets the openings and lengths of all wordings, so a catalogue with
+    more than ``max_openings`` different ones raises ``TooLarge``.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
-    wordings = catalogue.where(F.col("licence").isNotNull() & (canonical(F.col("text")) != ""))
-    digests = spool(wordings.select(_digest("text"), "licence", "category").distinct())
-    if digests.count() <= MAX_BROADCAST_WORDINGS:
-        digests = F.broadcast(digests)
-
-    texts = docs.select(row_key(docs), whole_text().alias("text"))
-    units = texts.select(KEY, F.inline(_units(F.col("text")))).select(KEY, "is_whole", _digest("unit"))
+    entries = catalogue.dropna(subset="licence").select("licence", "category", readable_text().alias("text"))
+    known = spool(entries.mapInArrow(_described, "licence string, category string, words string").where("words != ''"))
+    shapes = known.select(F.left("words", F.lit(OPENING_CHARS)), F.length("words")).distinct()
+    lengths = defaultdict(list)
+    for opening, length in collect_small(shapes, max_openings, "different openings in the licence catalogue"):
+        lengths[opening].append(length)
+    widths = set(map(len, lengths))
+
+    def digest_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, BYTES_AT_ONCE):
+            texts = enumerate(batch["text"].to_pylist())
+            if found := [(row, run) for row, text in texts for run in _candidate_runs(text, lengths, widths)]:
+                rows, runs = zip(*found)
+                yield pa.RecordBatch.from_pylist(runs).append_column(KEY, batch[KEY].take(list(rows)))
+
+    texts = docs.select(row_key(docs), readable_text().alias("text"))
+    runs = texts.mapInArrow(digest_runs, f"{RUN_COLUMNS}, {texts.select(KEY).schema.toNullable().toDDL()}")
+    digests = known.select(F.unhex(F.sha2("words", 256)).alias("digest"), "licence", "category").distinct()
+    scanned = attach(docs, row_key(docs), spool(_findings(join_summary(runs, digests, "digest").distinct())))
+    defaults = {"licences": F.array(), "is_licence_text": F.lit(False)}
+    return scanned.withColumns({name: F.coalesce(name, default) for name, default in defaults.items()})
+
+
+def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, BYTES_AT_ONCE):
+        words = [wording(canonical_lines(text)) for text in batch["text"].to_pylist()]
+        yield batch.drop_columns("text").append_column("words", pa.array(words))
+
+
+def _candidate_runs(text: str, lengths: dict[str, list[int]], widths: set[int]) -> Iterator[dict]:
+    """The ``RUN_COLUMNS`` of each run of lines with the opening and the length of a known wording."""
+    every_line = canonical_lines(text)
+    lines = [rest for line in every_line if (rest := line.replace(RIGHTS_RESERVED, ""))]
+    words, bounds = "".join(lines), [0, *accumulate(map(len, lines))]
+
+    def run(found: str, start: int, stop: int, is_restricted: bool = False) -> dict:
+        flags = {"is_whole": stop - start == len(words), "is_restricted": is_restricted, "is_reserved": start == stop}
+        return {"digest": sha256(found.encode()).digest(), "start": start, "stop": stop, **flags}
+
+    appendix = words.find(APPENDIX)
+    for first, start in enumerate(bounds[:-1]):
+        if 0 <= appendix < start and lines[first - 1].endswith(BLANK_HOLDERS):
+            continue
+        for opening in {words[start : start + width] for width in widths}:
+            for stop in (start + length for length in lengths.get(opening, ()) if start + length <= len(words)):
+                if bounds[last := bisect_left(bounds, stop)] == stop:
+                    sides = lines[max(first - NEARBY_LINES, 0) : first], lines[last : last + NEARBY_LINES]
+                    limits = any(LIMIT.search(side) and USE.search(side) for side in map("".join, sides))
+                    yield run(words[start:stop], start, stop, limits)
+    if len(words) < sum(map(len, every_line)) and not GRANT.search(words):
+        yield run(RIGHTS_RESERVED, 0, 0)
+
+
+def _findings(matches: DataFrame) -> DataFrame:
+    """Per row, the verdict on its matches that lie in no longer one. A reservation of rights lies in any other."""
+    outermost_first = Window.partitionBy(KEY).orderBy("is_reserved", "start", F.desc("stop"))
+    widest = F.max(F.struct("stop", -F.col("start"))).over(outermost_first)
+    counted = matches.withColumn("is_widest", widest == F.struct("stop", -F.col("start"))).where("is_widest")
+    terms = F.expr(f"stack(2, licence, category, if(is_restricted, '{ADDED_TERMS}', NULL), 'restricted')")
+    named = counted.select(KEY, "is_whole", terms.alias("licence", "category")).dropna(subset="licence")
     strictness = F.nullif(F.array_position(F.lit(CATEGORIES), F.col("category")), F.lit(0))
-    matched = join_summary(units, digests, "digest").groupBy(KEY, "is_whole")
-    matched = matched.agg(
+    return named.groupBy(KEY).agg(
+        F.bool_or("is_whole").alias("is_licence_text"),
         F.sort_array(F.collect_set("licence")).alias("licences"),
         F.max_by("category", F.struct(strictness.isNull(), strictness, "category")).alias("category"),
     )
-    widest = F.max(F.struct(F.col("is_whole").alias("is_licence_text"), "licences", "category")).alias("widest")
-    findings = matched.groupBy(KEY).agg(widest).select(KEY, "widest.*")
-    scanned = attach(docs, row_key(docs), spool(findings)).withColumn("licences", F.coalesce("licences", F.array()))
-    return scanned.withColumn("is_licence_text", F.coalesce("is_licence_text", F.lit(False)))
-
-
-def _digest(name: str) -> Column:
-    """As a generator, so that the filters and keys of a join do not each normalise the text again."""
-    return F.explode(F.array(F.unhex(F.sha2(canonical(F.col(name)), 256)))).alias("digest")
-
-
-def _units(text: Column) -> Column:
-    """The whole text, its paragraphs of several lines, and its lines, each where it is less than the whole."""
-
-    def proper(parts: Column) -> Column:
-        return bind(parts, lambda found: F.when(F.array_size(found) > 1, found).otherwise(F.array()))
-
-    paragraphs = F.filter(proper(F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")), lambda part: part.contains("\n"))
-    parts = F.concat(F.array(text), paragraphs, proper(F.split(text, "\n")))
-    return F.transform(parts, lambda unit, i: record(unit=unit, is_whole=i == 0))

@@ -3,10 +3,21 @@
 import re
 import textwrap
 from importlib.resources import files
+from itertools import accumulate
 
 from lapflow.llm import queries
-from lapflow.llm.licence_texts import APACHE_HEADER, BOOST_HEADER, BSD, BSD_ENDORSEMENT, MIT, UNLICENSE, ZLIB
-from lapflow.llm.licences import known_licences, scan_licences
+from lapflow.llm.licence_texts import (
+    APACHE_HEADER,
+    BOOST_HEADER,
+    BSD,
+    BSD_ENDORSEMENT,
+    MIT,
+    UNLICENSE,
+    ZLIB,
+    known_texts,
+)
+from lapflow.llm.licence_wording import RIGHTS_RESERVED, canonical_lines, wording
+from lapflow.llm.licences import ADDED_TERMS, known_licences, scan_licences
 from tests.llm.building import awkward_documents, documents, in_order, prose, read, rows_of
 
 NOTICES = {
@@ -89,3 +100,48 @@ def test_a_catalogue_of_your_own_may_hold_odd_rows(spark):
     expected = [(i, ["Free", "House"], "internal") if text == "one" else (i, [], None) for i, text in rows]
     result = scan_licences(documents(spark, rows), catalogue)
     assert rows_of(result, "doc_id", "licences", "category") == in_order(expected)
+
+
+CODE = "\n\nimport os\n\n\ndef main():\n    return os.getcwd()\n"
+BSD_3 = BSD.format(endorsement=BSD_ENDORSEMENT)
+NAMED_BSD = re.sub("(?i)the copyright holders?", "Example College of Arts", BSD_3)
+RESERVED_BY_ACME = "Copyright (c) 2020 Acme.\nAll rights reserved.\n"
+ORDINARY_FILES = [
+    (f"Copyright (c) Example College of Arts.\nAll rights reserved.\n{NAMED_BSD}", ["BSD-3-Clause"], "permissive"),
+    (textwrap.indent(RESERVED_BY_ACME + BSD_3, "# ", bool) + CODE, ["BSD-3-Clause"], "permissive"),
+    (textwrap.indent(MIT, "// ") + CODE, ["MIT"], "permissive"),
+    (f"/*\n{textwrap.indent(RESERVED_BY_ACME + APACHE_HEADER, ' * ')} */{CODE}", ["Apache-2.0"], "permissive"),
+    (f"# Tool\n\n{prose(1, 80)}\n\n## Licence\n{MIT}\n## Thanks\n\n{prose(2, 30)}", ["MIT"], "permissive"),
+    (f"{MIT}\nThe parser is under other terms:\n{BSD_3}", ["BSD-3-Clause", "MIT"], "permissive"),
+    ("Copyright 2020 Acme. Licensed under the MIT License.", ["MIT"], "permissive"),
+    ("Copyright 2020 J. R. Example, Acme Inc. Licensed under the MIT License.", ["MIT"], "permissive"),
+    (f"Copyright 2020 Acme. Commercial use is forbidden.\n{MIT}", [ADDED_TERMS, "MIT"], "restricted"),
+    (f"{MIT}\nYou may not use the Software for military purposes.", [ADDED_TERMS, "MIT"], "restricted"),
+    (f"/* SPDX-License-Identifier: GPL-2.0-only */{CODE}", ["GPL-2.0"], "copyleft"),
+    ("# SPDX-License-Identifier: (LGPL-2.1-or-later OR MIT)", ["LGPL-2.1", "MIT"], "copyleft"),
+    (f"{RESERVED_BY_ACME}Permission is granted to read this on Sundays.", [], None),
+    (RESERVED_BY_ACME + CODE, ["All-Rights-Reserved"], "proprietary"),
+    (files("lapflow.llm").joinpath("licence_files/MPL-1.1.txt").read_text("utf-8"), ["MPL-1.1"], "copyleft"),
+]
+
+
+def test_licences_are_found_inside_ordinary_files(spark):
+    result = scan_licences(documents(spark, [(i, case[0]) for i, case in enumerate(ORDINARY_FILES)]))
+    assert [row[1:] for row in rows_of(result, "doc_id", "licences", "category")] == [c[1:] for c in ORDINARY_FILES]
+
+
+def test_the_scan_agrees_with_comparing_every_wording_at_every_line(spark, folder):
+    catalogue = {(wording(canonical_lines(text)), licence) for licence, _, text in known_texts()}
+
+    def by_hand(text):
+        lines = [line.replace(RIGHTS_RESERVED, "") for line in canonical_lines(text)]
+        words, bounds = "".join(lines), {0, *accumulate(map(len, lines))}
+        spans = [(at, at + len(w), name) for at in bounds for w, name in catalogue if words.startswith(w, at)]
+        spans = [span for span in spans if span[1] in bounds]
+        found = {name for a, b, name in spans if not any(c <= a and b <= d and d - c > b - a for c, d, _ in spans)}
+        is_reserved = "all rights reserved" in text.lower() and "permission is granted" not in text.lower()
+        return sorted(found) or ["All-Rights-Reserved"] * is_reserved
+
+    texts = [*(doc["text"] for doc in read(folder, "documents")), *(case[0] for case in ORDINARY_FILES)]
+    found = rows_of(scan_licences(documents(spark, enumerate(texts))), "doc_id", "licences")
+    assert [[name for name in names if name != ADDED_TERMS] for _, names in found] == list(map(by_hand, texts))
