@@ -3,11 +3,15 @@
 A vector is centred, rotated at random and reduced to the signs of its coordinates. Two scalars turn the inner
 product of a query with these signs into an unbiased estimate of the true one, and bound its error. Only vectors
 whose upper bound reaches the k-th best exact score are scored exactly.
+
+A search scans the codes twice. The exact scores of a query's best estimates set its one bar, and the second scan
+picks the vectors that may reach it. Scans see only packed codes and scalars; embeddings meet only their candidates.
 See Gao and Long, "RaBitQ: quantizing high-dimensional vectors with a theoretical error bound" (2024).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import astuple, dataclass
+from functools import partial
 from math import ceil, sqrt
 
 import numpy as np
@@ -16,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lapflow.llm.batches import utf8_bytes
+from lapflow.llm.batches import offsets_of, utf8_bytes
+from lapflow.ml.salting import CellTasks, rows_per_cell
 from lapflow.ml.tasks import apply_to_both, from_matrix, to_matrix
 from lapflow.runtime import collect_small, spool
 from lapflow.sources.bundles import Bundle, save_bundle
@@ -27,6 +32,12 @@ MIN_CODE_BITS = 256
 MIN_INDEX_BLOCKS = 8
 VALUES_PER_BLOCK = 1 << 22
 VALUES_AT_ONCE = 1 << 20
+QUERIES_AT_ONCE, CODES_AT_ONCE = 64, 2048
+# A query is rounded to integers whose absolute values add up to about this, so that its sums fit in 16 bits.
+QUERY_STEPS = 24_000
+# So many times k of a query's best estimates are scored to set its bar.
+BAR_DEPTH = 2
+BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
 
 @dataclass(frozen=True)
@@ -59,22 +70,38 @@ class Quantiser:
             "error": length * np.sqrt(np.maximum(1 / cosine**2 - 1, 0) / (self.bits - 1)),
         }
 
+    def signed_sums(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The inner product of each rotated query with each code's signs, by one table lookup per packed byte."""
+        rotated = queries @ self.rotation
+        step = np.maximum(np.abs(rotated).sum(axis=1, keepdims=True) / QUERY_STEPS, np.finfo(float).tiny)
+        by_byte = (rotated / step).astype(np.float32).T.reshape(-1, 8, len(queries))
+        tables, sums = np.rint(BYTE_SIGNS @ by_byte).astype(np.int16), np.empty((len(queries), len(codes)))
+        for start in range(0, len(codes), CODES_AT_ONCE):
+            some = slice(start, start + CODES_AT_ONCE)
+            sums[:, some] = sum(table.take(column, axis=0) for table, column in zip(tables, codes[some].T)).T * step
+        return sums
+
 
 @dataclass(frozen=True)
 class BitCodeIndex:
-    """``codes`` has ``vec_id``, ``embedding``, ``code``, ``scale`` and ``error`` for each of ``size`` vectors."""
+    """``size`` rows of ``codes``: ``vec_id``, ``embedding``, its ``digest``, ``code``, ``scale`` and ``error``."""
 
     quantiser: Quantiser
     codes: DataFrame
     size: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, min_bits: int = MIN_CODE_BITS, seed: int = 42) -> "BitCodeIndex":
-        """Index all ``usable_vectors``. A code has a bit per dimension; padding short vectors tightens the bounds."""
+    def build(
+        cls, vectors: DataFrame, min_bits: int = MIN_CODE_BITS, seed: int = 42, max_dimensions: int = MAX_DIMENSIONS
+    ) -> "BitCodeIndex":
+        """Index all ``usable_vectors``. A code has a bit per dimension; padding short vectors tightens the bounds.
+
+        The rotation goes to every task, so vectors of more than ``max_dimensions`` raise ``TooLarge``.
+        """
         vectors = spool(usable_vectors(vectors))
         size = vectors.count()
         totals = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum("col"))
-        totals = [total for _, total in sorted(collect_small(totals, MAX_DIMENSIONS, "dimensions"))]
+        totals = [total for _, total in sorted(collect_small(totals, max_dimensions, "dimensions"))]
         # Single precision hides the order in which the partial sums happened to be added.
         centre = (np.array(totals or [0.0]) / max(size, 1)).astype(np.float32).astype(np.float64)
         bits = 64 * ceil(max(min_bits, len(centre)) / 64)
@@ -88,7 +115,8 @@ class BitCodeIndex:
                     yield pa.record_batch({"vec_id": part["vec_id"], "embedding": part["embedding"], **coded})
 
         columns = f"{vectors.schema.toNullable().toDDL()}, code binary, scale double, error double"
-        return cls(quantiser, spool(vectors.mapInArrow(encode, columns)), size)
+        codes = vectors.mapInArrow(encode, columns).withColumn("digest", F.xxhash64("embedding"))
+        return cls(quantiser, spool(codes), size)
 
     def save(self, folder: str) -> None:
         """Publish the index in ``folder``, all at once, so that other applications can search it."""
@@ -106,29 +134,75 @@ class BitCodeIndex:
         return cls(quantiser, saved.table("codes"), saved.values["size"])
 
     def search(
-        self, queries: DataFrame, k: int, confidence: float = 1.9, values_per_block: int = VALUES_PER_BLOCK
+        self, queries: DataFrame, k: int, confidence: float = 2.5, values_per_block: int = VALUES_PER_BLOCK
     ) -> DataFrame:
         """Per query the ``k`` largest inner products found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
         Queries are the ``usable_vectors`` of a table like the indexed one, and never find the vector of their own
         id. Scores are exact, in double precision, and ties go to the smaller id. The error bounds are
         ``confidence`` standard deviations wide; the default finds about 99% of the true neighbours or more.
-        Queries and index are both cut into bounded blocks, and each pair of blocks is one task.
         """
+        return CodeSearch(self, queries, k, confidence, values_per_block).nearest()
+
+
+class CodeSearch:
+    """The steps of ``BitCodeIndex.search``. Queries and codes are cut into blocks of about ``values_per_block``."""
+
+    def __init__(self, index: BitCodeIndex, queries: DataFrame, k: int, confidence: float, values_per_block: int):
         if k < 1:
             raise ValueError("k must be at least 1")
-        queries, quantiser = spool(usable_vectors(queries)), self.quantiser
-        query_blocks = max(1, ceil(queries.count() * len(quantiser.centre) / values_per_block))
-        index_blocks = max(MIN_INDEX_BLOCKS, ceil(self.size * quantiser.bits / values_per_block))
-        found = apply_to_both(
-            queries.withColumns({"query_block": _own_block(query_blocks), "index_block": _each_block(index_blocks)}),
-            self.codes.withColumns({"query_block": _each_block(query_blocks), "index_block": _own_block(index_blocks)}),
-            ["query_block", "index_block"],
-            lambda asking, indexed: _best_in_block(quantiser, asking, indexed, k, confidence) if len(indexed) else None,
-            "query_id bigint, vec_id bigint, score double",
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        self._quantiser, self._k, self._confidence = index.quantiser, k, confidence
+        self._rows_per_block = max(1, values_per_block // len(index.quantiser.centre))
+        self._queries = spool(usable_vectors(queries).withColumnRenamed("vec_id", "query_id"))
+        self._n_query_blocks = max(1, ceil(self._queries.count() / self._rows_per_block))
+        self._n_blocks = max(MIN_INDEX_BLOCKS, ceil(index.size / self._rows_per_block))
+        self._embeddings = index.codes.select("vec_id", "embedding", _block_of("vec_id", self._n_blocks).alias("block"))
+        # Ties go to the smaller id, so later copies of a vector are never found, even if one is the query itself.
+        copy = F.row_number().over(Window.partitionBy("digest", "code", "scale").orderBy("vec_id"))
+        codes = index.codes.drop("embedding").withColumn("copy", copy).where(F.col("copy") <= k + 1)
+        self._codes = spool(codes.select("vec_id", "code", "scale", "error"))
+
+    def nearest(self) -> DataFrame:
+        leaders = spool(self.leaders())
+        found = self.scored(self.survivors(leaders)).unionByName(leaders.drop("rank")).distinct()
+        return _best(found, self._k).select("query_id", "rank", "vec_id", "score")
+
+    def leaders(self) -> DataFrame:
+        """Each query's k best exact scores among its best estimates. The last of them is its bar."""
+        depth = BAR_DEPTH * self._k
+        columns = "query_id bigint, block int, vec_id bigint, score double"
+        estimated = self.scan(self._queries, partial(_best_estimates, depth), columns)
+        listed = _best(estimated, depth).groupBy("query_id", "block").agg(F.collect_list("vec_id").alias("candidates"))
+        return _best(self.scored(listed.join(self._queries, "query_id").withColumn("bar", F.lit(-np.inf))), self._k)
+
+    def survivors(self, leaders: DataFrame) -> DataFrame:
+        """Per query and ``block``, the ``candidates`` whose upper bound reaches the query's ``bar``."""
+        bars = leaders.where(F.col("rank") == self._k).selectExpr("query_id", "score AS bar")
+        queries = self._queries.join(bars, "query_id", "left").fillna(-np.inf, ["bar"])
+        columns = f"{queries.schema.toNullable().toDDL()}, block int, candidates array<bigint>"
+        return self.scan(queries, partial(_within_reach, self._confidence), columns)
+
+    def scan(self, queries: DataFrame, choose: Callable[..., pa.Table], columns: str) -> DataFrame:
+        """What ``choose`` makes of the estimates of all queries for all codes. Each pair of blocks is one task."""
+        n_query_blocks, n_blocks = self._n_query_blocks, self._n_blocks
+
+        def by_task(rows: DataFrame, query_block: Column, block: Column) -> DataFrame:
+            placed = rows.withColumns({"query_block": query_block, "block": block})
+            placed = placed.withColumn("task", F.col("query_block") * n_blocks + F.col("block")).drop("query_block")
+            return placed.repartitionById(n_query_blocks * n_blocks, "task")
+
+        asking = by_task(queries, _block_of("query_id", n_query_blocks), _each_block(n_blocks))
+        codes = by_task(self._codes, _each_block(n_query_blocks), _block_of("vec_id", n_blocks))
+        return apply_to_both(asking, codes, ["task"], partial(_scan_block, self._quantiser, choose), columns)
+
+    def scored(self, requests: DataFrame) -> DataFrame:
+        """The k best exact scores of each request's candidates. A block that many ask for is served in lanes."""
+        requests = spool(requests)
+        loads = rows_per_cell(requests, "block", self._n_blocks)
+        tasks = CellTasks(loads, np.ones_like(loads), self._rows_per_block, cores=1)
+        asking, embeddings = tasks.to_one_shard(requests, "block"), tasks.to_every_lane(self._embeddings, "block")
+        rerank = partial(_score_block, self._quantiser, self._k)
+        return apply_to_both(asking, embeddings, ["task"], rerank, "query_id bigint, vec_id bigint, score double")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -141,49 +215,66 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
-def _own_block(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _block_of(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
 
 
 def _each_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _best_in_block(quantiser: Quantiser, asking: pa.Table, indexed: pa.Table, k: int, confidence: float) -> pa.Table:
-    indexed = indexed.sort_by("vec_id")
-    ids, scale, error = (indexed[name].to_numpy() for name in ("vec_id", "scale", "error"))
-    vectors = quantiser.matrix(indexed["embedding"].combine_chunks())
-    packed, _ = utf8_bytes(indexed["code"].combine_chunks())
-    signs = np.unpackbits(packed).reshape(len(ids), -1).astype(np.float32) * 2 - 1
-    depth = min(k, len(ids))
-
-    results = []
-    for part in asking.to_batches(max(1, VALUES_AT_ONCE // max(len(ids), quantiser.bits))):
-        query_ids, queries = part["vec_id"].to_numpy(), quantiser.matrix(part["embedding"])
-        length, is_own = np.linalg.norm(queries, axis=1, keepdims=True), query_ids[:, None] == ids
-        directions = (queries / length).astype(np.float32) @ quantiser.rotation
-        estimate = (directions @ signs.T) * scale * length + (queries @ quantiser.centre)[:, None]
-        estimate[is_own] = -np.inf
-
-        # The exact scores of the k best estimates set the bar that every other vector's upper bound has to reach.
-        rows = np.repeat(np.arange(len(queries)), depth)
-        best = np.argpartition(estimate, -depth, axis=1)[:, -depth:].ravel()
-        scores = np.where(is_own[rows, best], -np.inf, _inner_products(queries, vectors, rows, best))
-        promising = estimate + confidence * error * length >= scores.reshape(-1, depth).min(axis=1, keepdims=True)
-        promising |= estimate >= estimate[rows, best].reshape(-1, depth).min(axis=1, keepdims=True)
-
-        rows, columns = np.nonzero(promising & ~is_own)
-        scores = _inner_products(queries, vectors, rows, columns)
-        order = np.lexsort((columns, -scores, rows))
-        top = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        results.append(pa.table({"query_id": query_ids[rows[top]], "vec_id": ids[columns[top]], "score": scores[top]}))
-    return pa.concat_tables(results)
-
-
-def _inner_products(queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """Exact scores of the listed pairs. Each is summed on its own, so equal vectors tie to the last bit."""
-    scores, step = np.empty(len(rows)), max(1, VALUES_AT_ONCE // vectors.shape[1])
-    for start in range(0, len(rows), step):
-        pairs = slice(start, start + step)
-        scores[pairs] = (queries[rows[pairs]] * vectors[columns[pairs]]).sum(axis=1)
-    return scores
+def _scan_block(
+    quantiser: Quantiser, choose: Callable[..., pa.Table], asking: pa.Table, codes: pa.Table
+) -> pa.Table | None:
+    if len(codes) == 0:
+        return None
+    codes, chosen = codes.sort_by("vec_id").combine_chunks(), []
+    ids, scale = codes["vec_id"].to_numpy(), codes["scale"].to_numpy()
+    packed = utf8_bytes(codes["code"].chunk(0))[0].reshape(len(codes), -1)
+    for start in range(0, len(asking), QUERIES_AT_ONCE):
+        some = asking.slice(start, QUERIES_AT_ONCE)
+        queries, query_ids = quantiser.matrix(some["embedding"].combine_chunks()), some["query_id"].to_numpy()
+        estimates = quantiser.signed_sums(queries, packed)
+        estimates *= scale
+        estimates += (queries @ quantiser.centre)[:, None]
+        _, rows, own = np.intersect1d(query_ids, ids, assume_unique=True, return_indices=True)
+        estimates[rows, own] = -np.inf
+        chosen.append(choose(some, np.linalg.norm(queries, axis=1), codes, estimates))
+    return pa.concat_tables(chosen)
+
+
+def _best_estimates(depth: int, asking: pa.Table, _: np.ndarray, codes: pa.Table, estimates: np.ndarray) -> pa.Table:
+    best = np.argpartition(estimates, -min(depth, len(codes)), axis=1)[:, -depth:]
+    rows, places = np.nonzero(np.take_along_axis(estimates, best, axis=1) > -np.inf)
+    found = asking.select(["query_id", "block"]).take(rows)
+    found = found.append_column("vec_id", codes["vec_id"].take(best[rows, places]))
+    return found.append_column("score", [estimates[rows, best[rows, places]]])
+
+
+def _within_reach(
+    confidence: float, asking: pa.Table, lengths: np.ndarray, codes: pa.Table, estimates: np.ndarray
+) -> pa.Table:
+    estimates += np.outer(confidence * lengths, codes["error"].to_numpy())
+    rows, columns = np.nonzero(estimates >= np.maximum(asking["bar"].to_numpy(), np.finfo(float).min)[:, None])
+    rows, counts = np.unique(rows, return_counts=True)
+    candidates = pa.ListArray.from_arrays(offsets_of(counts), codes["vec_id"].to_numpy()[columns])
+    return asking.take(rows).append_column("candidates", candidates)
+
+
+def _score_block(quantiser: Quantiser, k: int, requests: pa.Table, block: pa.Table) -> pa.Table:
+    """Each score is summed on its own, so equal vectors tie to the last bit."""
+    block, found = block.sort_by("vec_id"), []
+    ids, vectors = block["vec_id"].to_numpy(), quantiser.matrix(block["embedding"].combine_chunks())
+    queries = quantiser.matrix(requests["embedding"].combine_chunks())
+    for query, candidates, bar in zip(queries, requests["candidates"].to_numpy(), requests["bar"].to_numpy()):
+        scores = (vectors[np.searchsorted(ids, candidates)] * query).sum(axis=1)
+        best = np.lexsort((candidates, -scores))[: min(k, np.count_nonzero(scores >= bar))]
+        found.append((candidates[best], scores[best]))
+    vec_id, score = map(np.concatenate, zip(*found))
+    query_id = np.repeat(requests["query_id"].to_numpy(), [len(scores) for _, scores in found])
+    return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})

@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from lapflow.llm import queries
-from lapflow.llm.bit_codes import BitCodeIndex
+from lapflow.llm.bit_codes import BitCodeIndex, CodeSearch
+from lapflow.runtime import spool
 from tests.llm.building import read, rows_of, table
+from tests.plans import shuffled_columns
 
 
 def recall_of(result, vectors: dict[int, list], query_ids: list[int], k: int) -> float:
@@ -47,6 +49,9 @@ def test_estimates_are_unbiased_and_mostly_within_their_bounds(spark, folder):
     signs = np.unpackbits(np.frombuffer(b"".join(codes.code), np.uint8)).reshape(len(codes), -1) * 2.0 - 1
     estimates = vectors @ quantiser.rotation @ signs.T * codes.scale.to_numpy() + (vectors @ quantiser.centre)[:, None]
     deviations = (estimates - vectors @ vectors.T) / codes.error.to_numpy() / np.linalg.norm(vectors, axis=1)[:, None]
+    packed = np.frombuffer(b"".join(codes.code), np.uint8).reshape(len(codes), -1)
+    exact = vectors @ quantiser.rotation @ signs.T
+    np.testing.assert_allclose(quantiser.signed_sums(vectors, packed), exact, atol=0.01 * exact.std())
     assert abs(deviations.mean()) < 0.05 and (np.abs(deviations) <= 1.9).mean() > 0.93
 
 
@@ -68,3 +73,14 @@ def test_a_saved_index_finds_the_same_neighbours(spark, folder, tmp_path):
 def test_a_single_vector_has_no_neighbour(spark):
     rows = spark.createDataFrame(table("embeddings", [(0, [1, 2])]))
     assert BitCodeIndex.build(rows).search(rows, 3).isEmpty()
+
+
+def test_query_blocks_get_codes_but_no_indexed_embedding_and_few_vectors_are_reranked(spark):
+    vectors = dict(enumerate(np.random.default_rng(2).standard_normal((4000, 32)).astype(np.float32).tolist()))
+    rows = spark.createDataFrame(table("embeddings", vectors.items()))
+    search = CodeSearch(BitCodeIndex.build(rows), rows.where("vec_id < 1100"), 5, 2.5, values_per_block=16_000)
+    survivors = search.survivors(spool(search.leaders()))
+    (indexed_side,) = (columns for columns in shuffled_columns(survivors) if "vec_id" in columns)
+    assert indexed_side == {"vec_id", "code", "scale", "error", "block", "task"}
+    assert survivors.selectExpr("sum(size(candidates))").first()[0] < 0.02 * 1100 * 4000
+    assert recall_of(search.nearest(), vectors, list(range(1100)), 5) >= 0.99
