@@ -29,6 +29,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 TERM = r"[\p{L}\p{M}\p{N}]+"
+# A text with more entities than this, such as a directory, is crowded. That changes the work and no result.
+CROWD = 16
 
 
 @dataclass(frozen=True)
@@ -128,14 +130,36 @@ def _suspect_terms(exposed: DataFrame) -> DataFrame:
 
     Entities that occur in exactly the same texts are revealed by the same terms, and are merged. A list of a thousand
     addresses therefore costs no more than one. ``n_entity`` is the number of rows that hold a partner.
+
+    Equally common entities that occur in the same crowded texts form a ``circle``, wherever else they occur. In a
+    crowded text the circle stands in for its members, so a directory is not paired with each of its addresses.
     """
-    mentions = exposed.select(KEY, "copies", F.explode(F.array_distinct("entities.entity")).alias("entity"))
-    partner = record(entity=F.bit_xor(F.xxhash64(KEY)), n_entity=F.sum("copies")).alias("partner")
-    partners = join_summary(mentions, mentions.groupBy("entity").agg(partner), "entity")
-    partners = partners.groupBy(KEY).agg(F.collect_set("partner").alias("partners"))
+    entities = F.array_distinct("entities.entity")
+    is_crowded = (F.size(entities) > CROWD).alias("is_crowded")
+    mentions = exposed.select(KEY, "copies", is_crowded, entities.alias("entities"))
+    mentions = mentions.select(KEY, "copies", "is_crowded", F.explode("entities").alias("entity"))
+    text, n_entity = F.xxhash64(KEY), F.sum("copies")
+    circle = F.xxhash64(F.bit_xor(F.when(F.col("is_crowded"), text)), n_entity)
+    described = mentions.groupBy("entity").agg(
+        F.bit_xor(text).alias("texts"), circle.alias("circle"), n_entity.alias("n_entity")
+    )
+    partner = F.expr("struct(if(is_crowded, circle, texts) AS entity, circle, n_entity)")
+    partners = join_summary(mentions, described, "entity").groupBy(KEY).agg(F.collect_set(partner).alias("partners"))
     return exposed.join(partners, KEY).select(KEY, "copies", "partners", _distinct_terms())
 
 
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """Per partner and term, the rows that hold both, ``n_both``, and how many different texts those are, ``n_texts``.
+
+    An entity's counts include those of its circle. A circle's own counts hold for each member, at the least.
+    """
+    counted = pairs.groupBy("entity", "circle", "term", "n_term", "n_entity")
+    counted = counted.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    in_crowds = counted.where("entity = circle").select("circle", "term", F.struct("n_both", "n_texts").alias("shared"))
+    totals = {n: F.expr(f"{n} + if(entity = circle, 0, coalesce(shared.{n}, 0))") for n in ("n_both", "n_texts")}
+    return join_summary(counted, in_crowds, ["circle", "term"], "left").withColumns(totals)
+
+
 def _revealing_terms(exposed: DataFrame, vocabulary: DataFrame, n_docs: int, rules: DisclosureRules) -> DataFrame:
     """Per text, each ``term`` that discloses one of its entities, with a ``kind`` and a ``replacement``."""
 
@@ -149,16 +173,21 @@ def _revealing_terms(exposed: DataFrame, vocabulary: DataFrame, n_docs: int, rul
     n_term, n_entity = F.col("n_term"), F.col("n_entity")
     # The vocabulary leaves out the terms of a single row.
     terms = join_summary(_suspect_terms(exposed), vocabulary, "term", "left").fillna(1, ["n_term"])
+    # Unless both recur, a term and an entity meet only in the copies of one text, and only their counts matter.
+    alike = F.transform(F.array_distinct("partners.n_entity"), lambda n: record(entity=n, circle=n, n_entity=n))
+    partners = F.when(n_term > F.col("copies"), F.col("partners")).otherwise(alike)
     # A term that is common enough cannot reach the threshold, so most pairs are never formed.
-    in_reach = F.filter("partners", lambda entity: may_disclose(n_term, entity["n_entity"]))
+    in_reach = F.filter(partners, lambda entity: may_disclose(n_term, entity["n_entity"]))
     pairs = spool(terms.select(KEY, "copies", "term", "n_term", F.inline(in_reach)))
 
-    # Unless both recur, a term and an entity meet only in the copies of one text.
-    together = pairs.where(F.least(n_term, n_entity) > F.col("copies")).groupBy("entity", "term")
-    together = together.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-    linked = join_summary(pairs, together, ["entity", "term"], "left")
-    linked = linked.where(F.coalesce("n_texts", F.lit(1)) >= rules.min_texts)
-    revealing = linked.where(discloses(F.coalesce("n_both", "copies"), n_term, n_entity))
+    recur = F.least(n_term, n_entity) > F.col("copies")
+    telling = _meetings(pairs.where(recur)).where(F.col("n_texts") >= rules.min_texts)
+    # What reveals one member of a circle does so in all the circle's crowded texts.
+    telling = telling.where(discloses(F.col("n_both"), n_term, n_entity))
+    telling = telling.select("term", F.explode(F.array("entity", "circle")).alias("entity")).distinct()
+    revealing = join_summary(pairs.where(recur), telling, ["entity", "term"])
+    if rules.min_texts <= 1:
+        revealing = revealing.unionByName(pairs.where(~recur & discloses(F.col("copies"), n_term, n_entity)))
 
     # A stem is at least as common as its commonest term, which bounds what it can disclose.
     stem = F.left("term", F.lit(rules.stem_length))

@@ -9,8 +9,9 @@ from math import log
 import pytest
 import regex
 
-from lapflow.llm import queries
+from lapflow.llm import personal_data, queries
 from lapflow.llm.personal_data import DisclosureRules, sanitise
+from lapflow.runtime import spool
 from tests.llm.building import awkward_documents, documents, in_order, prose, read, rows_of, write
 
 
@@ -134,7 +135,31 @@ def test_a_unique_name_is_masked_at_any_distance_from_a_one_off_address(spark):
 
 def test_long_runs_and_long_lists_are_handled_whole(spark):
     listing = " ".join(f"name{i}@host.test word{i}" for i in range(20_000))
-    rows = [(1, "1 " * 300_000), (2, "@" + "a" * 300_000), (3, "a@b" + ".c" * 100_000), (4, listing), (5, listing + ".")]
+    rows = list(enumerate(["1 " * 300_000, "@" + "a" * 300_000, "a@b" + ".c" * 100_000, listing, listing + "."], 1))
     result = dict(rows_of(sanitise(documents(spark, rows)), "doc_id", "sanitised"))
     assert [result[1], result[2], result[3]] == [rows[0][1], rows[1][1], "[email]"]
     assert result[4] == " ".join(["[email] [removed]"] * 20_000)
+
+
+def directories(n_people: int) -> list[str]:
+    """Three overlapping directories, whose addresses and names all recur in notes, not always together."""
+    lines = [f"p{n}@mail.test name{n} room{n // 2} once{n}" for n in range(n_people)]
+    notes = [f"ask p{n}@mail.test about name{n + n % 3} and room{n // 2}" for n in range(n_people)]
+    return [" ".join(lines), " ".join(lines[::2]), " ".join(lines[n_people // 3 :]), *notes, *notes[::5]]
+
+
+@pytest.mark.parametrize("min_texts", [1, 3])
+def test_directories_of_recurring_addresses_take_linear_work_and_match_brute_force(spark, monkeypatch, min_texts):
+    def counting(rows):
+        written = spool(rows)
+        n_rows[-1] += written.count()
+        return written
+
+    monkeypatch.setattr(personal_data, "spool", counting)
+    n_rows = []
+    for texts in (directories(120), directories(240)):
+        n_rows.append(0)
+        expected = all_spans(texts, min_texts)
+        for row in sanitise(documents(spark, enumerate(texts)), DisclosureRules(min_texts=min_texts)).collect():
+            assert [(span.start, span.end) for span in row.spans] == expected[row.text]
+    assert n_rows[1] < 2.2 * n_rows[0]
