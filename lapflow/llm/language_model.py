@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapflow.errors import NotEnoughData
 from lapflow.functions.arrays import constant
 from lapflow.llm.batches import SPACE, bounded, offsets_of, utf8_bytes
 from lapflow.llm.rows import readable_text
@@ -39,13 +40,19 @@ class LanguageModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, docs_per_language: int = TRAINING_DOCS, seed: int = 42) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, docs_per_language: int = TRAINING_DOCS, seed: int = 42, max_languages: int = MAX_LANGUAGES
+    ) -> "LanguageModel":
         """Learn from ``text`` and ``lang`` of a seeded sample of about ``docs_per_language`` whole texts per label.
 
-        Rows without a label teach nothing. Without any, the model knows no language.
+        Rows without a label teach nothing. A table that has rows but no label raises ``NotEnoughData``, since such a
+        model would reject every text; an empty one gives a model without a language. The weights go to every task,
+        so more than ``max_languages`` labels raise ``TooLarge``.
         """
         labelled = docs.where(F.col("lang") != UNKNOWN).select("doc_id", "lang", readable_text().alias("text"))
-        sizes = sorted(collect_small(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
+        sizes = sorted(collect_small(labelled.groupBy("lang").count(), max_languages, "languages"))
+        if not sizes and not docs.isEmpty():
+            raise NotEnoughData("no document has a label in lang; label some, or use a saved language model")
         languages = (UNKNOWN, *(language for language, _ in sizes))
         rates = constant([0.0, *(docs_per_language / size for _, size in sizes)], "array<double>")
         label = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")

@@ -45,19 +45,25 @@ SHARDS_PER_TASK = 8
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, tokens_per_shard: int = TOKENS_PER_SHARD
+    docs: DataFrame,
+    folder: str,
+    tokenizer_path: str,
+    end_id: int,
+    tokens_per_shard: int = TOKENS_PER_SHARD,
+    max_vocabulary: int = MAX_VOCABULARY,
 ) -> None:
     """Encode every row's text, append ``end_id``, and write the ids to a ``folder`` that does not exist yet.
 
     A null or empty text has the end id alone. Rows that share a ``doc_id`` follow each other in an order fixed by
-    their texts, and rows without one come last. A document is never split over shards.
+    their texts, and rows without one come last. A document is never split over shards. The ranking of ids goes to
+    every task, so more than ``max_vocabulary`` different ones raise ``TooLarge``.
     """
     files = Files(docs.sparkSession, folder)
     if files.exists(folder):
         raise FileExistsError(folder)
     folder = files.qualified(folder)
     encoded = spool(_encoded(docs, BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8")), end_id))
-    ranking = _ids_by_frequency(encoded)
+    ranking = _ids_by_frequency(encoded, max_vocabulary)
     files.make_folder(f"{folder}/shards")
     _write_file(f"{folder}/ranking.bin", ranking.tobytes())
 
@@ -141,7 +147,7 @@ def _encoded(docs: DataFrame, encoder: BatchEncoder, end_id: int) -> DataFrame:
     return encoded.withColumn("serial", F.monotonically_increasing_id())
 
 
-def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
+def _ids_by_frequency(encoded: DataFrame, max_vocabulary: int) -> np.ndarray:
     """All ids of the corpus, the most frequent first and ties to the smaller id."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +156,7 @@ def _ids_by_frequency(encoded: DataFrame) -> np.ndarray:
             yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     counts = encoded.select("n_tokens", "ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").sum("n")
-    rows = collect_small(counts, MAX_VOCABULARY, "distinct token ids")
+    rows = collect_small(counts, max_vocabulary, "distinct token ids")
     return np.array([token for token, _ in sorted(rows, key=lambda row: (-row[1], row[0]))], "<u4")
 
 

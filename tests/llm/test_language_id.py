@@ -1,8 +1,11 @@
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lapflow.errors import TooLarge
 from lapflow.llm import queries
 from lapflow.llm.language_id import Evidence, identify_languages, keep_known_languages
 from lapflow.llm.language_model import LanguageModel
@@ -72,3 +75,49 @@ def test_only_documents_in_known_languages_are_kept(spark, toy_model):
     docs = documents(spark, good + awkward_documents())
     assert rows_of(keep_known_languages(docs, toy_model), "doc_id", "text") == in_order(good)
     assert rows_of(keep_known_languages(docs, toy_model, ["no"]), "doc_id") == [(100,), (100,)]
+
+
+def buckets_by_hand(text: str) -> list[int]:
+    data = f" {' '.join(re.findall('[a-z]+', text.lower()))} ".encode()
+    return [int.from_bytes(data[at : at + 4], "little") * 0x9E3779B1 % 2**32 >> 14 for at in range(len(data) - 3)]
+
+
+def likelihoods_by_hand(text: str) -> np.ndarray:
+    """The odds of the unknown language and of the two toy ones against random text."""
+    seen = [Counter(buckets_by_hand(training)) for training in (NORTH, SOUTH)]
+    odds = [np.prod([0.99 * 2**18 * n[bucket] / n.total() + 0.01 for bucket in buckets_by_hand(text)]) for n in seen]
+    return np.array([1, *odds]) ** 0.25
+
+
+def test_the_confidence_is_the_posterior_worked_out_row_by_row(spark, toy_model):
+    dice, names = np.random.default_rng(0), ["und", "no", "so"]
+    hosts = dice.choice(["a.x.north", "b.x.north", "c.y.north", "d.z.south", ""], 80).tolist()
+    tags = dice.choice(["no", "so", "fi", ""], 80).tolist()
+    texts = dice.choice([NORTH, SOUTH, EITHER, EITHER, "skarn cielu", "qq ra"], 80).tolist()
+
+    def shares(weights):
+        return weights / weights.sum(axis=0)
+
+    votes = np.array([shares(likelihoods_by_hand(text)) for text in texts])
+    declared = np.array([{"no": 1, "so": 2, "fi": 0, "": -1}[tag] for tag in tags])
+    claims = shares(np.array([votes[declared == n].sum(axis=0) for n in range(3)]) + 10 * (0.9 * np.eye(3) + 0.1 / 3))
+    expected = []
+    for row, host in enumerate(hosts):
+        prior = shares(votes.sum(axis=0) + 1)
+        for n_labels in (1, 2, 3) if host else ():
+            alike = [i != row and h.split(".")[-n_labels:] == host.split(".")[-n_labels:] for i, h in enumerate(hosts)]
+            prior = shares(votes[alike].sum(axis=0) + 10 * prior)
+        posterior = shares(votes[row] * prior * (claims[declared[row]] if tags[row] else 1))
+        expected.append((row, names[posterior.argmax()], pytest.approx(posterior.max(), abs=1e-5)))
+
+    rows = [(i, h and f"http://{h}/", f"<html lang='{t}'>{x}") for i, (h, t, x) in enumerate(zip(hosts, tags, texts))]
+    result = identify_languages(spark.createDataFrame(table("pages", rows)), toy_model, Evidence.of_pages())
+    assert rows_of(result, "page_id", "language", "confidence") == expected
+
+
+def test_a_tie_goes_to_the_first_language_and_too_many_languages_are_an_error(spark):
+    twins = documents(spark, [(1, NORTH, "b"), (2, NORTH, "a")])
+    result = identify_languages(twins, LanguageModel.fit(twins), Evidence.of_documents())
+    assert rows_of(result, "language", "confidence", "accepted") == [("a", pytest.approx(0.5), False)] * 2
+    with pytest.raises(TooLarge, match="languages"):
+        LanguageModel.fit(twins, max_languages=1)

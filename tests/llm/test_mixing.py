@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapflow.llm import queries
 from lapflow.llm.mixing import MixRules, mix, plan_mix, repeating_weights
+from lapflow.llm.rows import row_key
 from lapflow.operators.ranking import with_totals_before
 from tests.llm.building import awkward_documents, documents, prose, read, rows_of, write
 
@@ -69,7 +70,8 @@ def test_the_mix_holds_the_planned_words(spark):
         planned[row.doc_id] += row.taken
     for row in mix(docs, weights).collect():
         held[row.doc_id] += size_of(row.text)
-        assert row.text == texts[row.doc_id] or (texts[row.doc_id].startswith(row.text) and row.n_chars == len(row.text))
+        whole = texts[row.doc_id]
+        assert row.text == whole or (whole.startswith(row.text) and row.n_chars == len(row.text))
     assert held == planned
 
 
@@ -83,3 +85,16 @@ def test_running_totals_cross_the_bands_of_a_large_group(spark, many_partitions)
     rows = spark.range(500).select("id", (F.col("id") < 450).alias("group"))
     expected = [(i, sum(range(0 if i < 450 else 450, i))) for i in range(500)]
     assert rows_of(with_totals_before(rows, ["id"], ["id"], "group"), "id", "id_before") == expected
+
+
+def test_the_plan_equals_reading_each_source_in_its_random_order_until_the_budget_is_spent(spark, many_partitions):
+    docs, by_source, expected = documents(spark, uneven_documents()), defaultdict(list), []
+    for row in docs.orderBy(F.xxhash64(F.lit(MixRules.seed), row_key(docs))).collect():
+        by_source[row.source].append((row.doc_id, size_of(row.text)))
+    targets = reshared_targets({source: sum(size for _, size in rows) for source, rows in by_source.items()})
+    for source, rows in by_source.items():
+        left, taken = int(targets[source] + Fraction(1, 2)), [0] * len(rows)
+        for place, (_, size) in [*enumerate(rows)] * 3:
+            taken[place], left = taken[place] + min(size, left), left - min(size, left)
+        expected += [(doc_id, words) for (doc_id, _), words in zip(rows, taken)]
+    assert rows_of(plan_mix(docs, repeating_weights(*WEIGHTS)), "doc_id", "taken") == sorted(expected)

@@ -1,10 +1,13 @@
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from lapflow.errors import NotEnoughData
 from lapflow.llm import queries
+from lapflow.llm.language_model import LanguageModel
 from lapflow.runtime import spool
 from tests.llm.building import documents, read, rows_of, write
 
@@ -38,3 +41,12 @@ def test_every_stage_passes_on_an_empty_table(spark):
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, empty, "unused")
         assert result.isEmpty() and (name == "sentence_pieces" or result.dtypes == empty.dtypes)
+
+
+def test_an_unlabelled_corpus_is_an_error_unless_a_saved_model_is_named(spark, tmp_path, configure):
+    docs = documents(spark, [(1, "skarn vestr holmg"), (2, "1234")])
+    with pytest.raises(NotEnoughData, match="saved language model"):
+        corpus_pipeline.language_id(spark, docs, "unused")
+    LanguageModel.fit(documents(spark, [(1, "holmg vestr skarn", "no")])).save(spark, str(tmp_path))
+    configure({corpus_pipeline.MODEL_SETTING: str(tmp_path)})
+    assert rows_of(corpus_pipeline.language_id(spark, docs, "unused"), "doc_id") == [(1,)]
