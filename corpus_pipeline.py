@@ -16,10 +16,17 @@ from lapflow.llm.pieces import encode_pieces
 from lapflow.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, tokenizer_file
 from lapflow.runtime import spool
 
+MODEL_SETTING = "spark.lapflow.languageModel"
+
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are confidently in one of the languages that their ``lang`` labels teach."""
-    return keep_known_languages(docs, LanguageModel.fit(docs))
+    """Keep the documents that are confidently in one of the languages that their ``lang`` labels teach.
+
+    Documents without any label raise ``NotEnoughData``, unless the session's ``MODEL_SETTING`` names the folder of
+    a saved ``LanguageModel``, which is then used instead.
+    """
+    saved = spark.conf.get(MODEL_SETTING, None)
+    return keep_known_languages(docs, LanguageModel.load(spark, saved) if saved else LanguageModel.fit(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
