@@ -22,9 +22,14 @@ def spread(struct: Column) -> Column:
     return F.inline(F.array(struct))
 
 
-def last_up_to(indices: Column, limit: Column) -> Column:
-    """The largest of ``indices`` that does not exceed ``limit``."""
-    return F.array_max(F.filter(indices, lambda index: index <= limit))
+def mask_of(values: Column, test: Callable[[Column, Column], Column]) -> Column:
+    """A text with a digit per element: 1 if the element and its index pass ``test``, else 0."""
+    return F.array_join(F.transform(values, lambda value, index: F.when(test(value, index), "1").otherwise("0")), "")
+
+
+def last_up_to(mask: Column, limit: Column) -> Column:
+    """The largest index up to ``limit`` that is set in a mask; null if there is none."""
+    return F.nullif(F.length(F.rtrim(F.substring(mask, 1, limit + 1), F.lit("0"))), F.lit(0)) - 1
 
 
 def count_where(values: Column, test: Callable[[Column], Column]) -> Column:

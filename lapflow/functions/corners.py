@@ -15,10 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapflow.defaults import MAX_BRAKING_M, TURN_IN_DEGREES
-from lapflow.functions.arrays import array_mean, bind, last_up_to, record, sorted_set
-from lapflow.functions.geometry import distance, turn_angles
+from lapflow.functions.arrays import array_mean, bind, last_up_to, mask_of, record, sorted_set
+from lapflow.functions.geometry import distance, positions, turn_angles
 from lapflow.functions.numeric import round2
-from lapflow.functions.traces import indices_from
 
 CORNER_CHANNELS = ("x_m", "y_m", "speed", "throttle")
 PAIRINGS = ("rank", "corner")
@@ -45,57 +44,54 @@ class CornerRules:
 
 
 def landmarks(samples: Column, first: Column | int, degrees: float, offset: Column | None = None) -> Column:
-    """The indices from ``first`` on that can be an entry, ``turn_ins``, or a braking point, ``not_slowing``.
+    """Masks of the samples from ``first`` on that can be an entry, ``turn_ins``, or a braking point, ``not_slowing``.
 
     An entry is a sample where the angle jumps, or one of a lap's first three, which takes the ``offset`` of the
     samples in their lap to tell. A braking point is not known to be slower than the sample before.
     """
-    indices = indices_from(first, samples)
 
     def jumps(angles: Column) -> Column:
-        def can_be_entry(i: Column) -> Column:
-            jumped = angles[i] - F.get(angles, i - 1) > degrees
-            return jumped if offset is None else jumped | (i + offset <= FIRST_ANGLE_IDX)
+        def can_be_entry(angle: Column, i: Column) -> Column:
+            jumped = angle - F.get(angles, i - 1) > degrees
+            return jumped if offset is None else (i >= first) & (jumped | (i + offset <= FIRST_ANGLE_IDX))
 
-        return F.filter(indices, can_be_entry)
+        return mask_of(angles, can_be_entry)
 
-    not_slowing = F.filter(indices, lambda i: ~(samples[i].speed < F.get(samples, i - 1).speed).eqNullSafe(True))
-    return record(turn_ins=bind(turn_angles(samples), jumps), not_slowing=not_slowing)
+    def not_slowing(speeds: Column) -> Column:
+        return mask_of(speeds, lambda speed, i: (i >= first) & ~(speed < F.get(speeds, i - 1)).eqNullSafe(True))
+
+    return record(turn_ins=bind(turn_angles(samples), jumps), not_slowing=bind(samples.speed, not_slowing))
 
 
 def braking_up_to(samples: Column, index: Column) -> Column:
     """The last braking point among the ``landmarks`` up to a sample; null if there is none."""
-    return _last_point(samples, F.col("not_slowing"), index)
+    return bind(last_up_to(F.col("not_slowing"), index), lambda i: _point(samples, i))
 
 
 def approach_up_to(samples: Column, index: Column) -> Column:
     """The last ``entry`` among the ``landmarks`` up to a sample, and its ``braking`` point. Either may be null."""
-    entry = _last_point(samples, F.col("turn_ins"), index)
-    return bind(entry, lambda point: record(entry=point, braking=braking_up_to(samples, point.idx)))
+    entry_idx = last_up_to(F.col("turn_ins"), index)
+    return bind(entry_idx, lambda i: record(entry=_point(samples, i), braking=braking_up_to(samples, i)))
 
 
 def in_lap(point: Column, offset: Column) -> Column:
     """A point of samples that begin at ``offset``, numbered from the start of the lap."""
-    return bind(point, lambda found: found.withField("idx", found.idx + offset))
+    return F.when(point.isNotNull(), record(idx=point.idx + offset, at=point.at))
 
 
 def completed_entry(approach: Column, offset: Column, earlier_braking: Column) -> Column:
     """An approach in the lap's numbers, with the ``earlier_braking`` if it has none. Null without an entry."""
-
-    def described(entry: Column, braking: Column) -> Column:
-        return record(
-            entry_idx=entry.idx + offset,
-            braking_idx=braking.idx,
-            distance_m=F.when(braking.idx == entry.idx + offset, 0.0).otherwise(distance(entry, braking)),
-            braking_speed=braking.speed,
-            entry_speed=entry.speed,
-        )
-
-    def completed(found: Column) -> Column:
-        braking = F.coalesce(in_lap(found.braking, offset), earlier_braking)
-        return F.when(found.entry.isNotNull(), bind(braking, lambda point: described(found.entry, point)))
-
-    return bind(approach, completed)
+    entry_idx, entry = approach.entry.idx + offset, approach.entry.at
+    braking_idx = F.coalesce(approach.braking.idx + offset, earlier_braking.idx)
+    braking = F.coalesce(approach.braking.at, earlier_braking.at)
+    described = record(
+        entry_idx=entry_idx,
+        braking_idx=braking_idx,
+        distance_m=F.when(braking_idx == entry_idx, 0.0).otherwise(distance(entry, braking)),
+        braking_speed=braking.speed,
+        entry_speed=entry.speed,
+    )
+    return F.when(entry.isNotNull(), described)
 
 
 def candidate_passes(piece: Column, markers: Column) -> Column:
@@ -112,11 +108,15 @@ def candidate_passes(piece: Column, markers: Column) -> Column:
 
         return bind(F.array_position(distances, F.array_min(distances)).cast("int") - 1, at)
 
-    def for_marker(marker: Column) -> Column:
-        distances = F.transform(piece, lambda sample: distance(sample, marker))
-        return bind(distances, lambda measured: candidate(marker, measured))
+    def to_each_marker(path: Column) -> Column:
+        return F.transform(positions(markers), lambda marker: F.transform(path, lambda place: distance(place, marker)))
+
+    return F.zip_with(markers, bind(positions(piece), to_each_marker), candidate)
 
-    return F.transform(markers, for_marker)
+
+def nearest_passes(of_pieces: Column) -> Column:
+    """From several arrays with a candidate per marker, the nearest for each marker."""
+    return F.aggregate(of_pieces, F.get(of_pieces, 0), lambda best, more: F.zip_with(best, more, _nearer))
 
 
 def paired_corners(passes: Column, pairing: str) -> Column:
@@ -144,9 +144,11 @@ def corner_measures(passes: Column, rules: CornerRules = CornerRules()) -> Colum
     return bind(paired_corners(passes, rules.pairing), means)
 
 
-def _last_point(samples: Column, among: Column, limit: Column) -> Column:
-    def point(i: Column) -> Column:
-        sample = F.get(samples, i)
-        return F.when(i.isNotNull(), record(idx=i, x_m=sample.x_m, y_m=sample.y_m, speed=sample.speed))
+def _point(samples: Column, i: Column) -> Column:
+    sample = F.get(samples, i)
+    return F.when(i.isNotNull(), record(idx=i, at=record(x_m=sample.x_m, y_m=sample.y_m, speed=sample.speed)))
+
 
-    return bind(last_up_to(among, limit), point)
+def _nearer(one: Column, other: Column) -> Column:
+    wins_tie = (other.distance_m == one.distance_m) & (other.apex.apex_idx < one.apex.apex_idx)
+    return F.when(one.isNull() | (other.distance_m < one.distance_m) | wins_tie, other).otherwise(one)

@@ -21,6 +21,11 @@ def distance(a: Column, b: Column) -> Column:
     return _length(a.x_m - b.x_m, a.y_m - b.y_m)
 
 
+def positions(path: Column) -> Column:
+    """The coordinates of an array of structs, unpacked once. A lambda reads them much faster than a stored row's."""
+    return F.transform(path, lambda place: record(x_m=place.x_m, y_m=place.y_m))
+
+
 def turn_angles(path: Column) -> Column:
     """At each position of a path, the unsigned change of direction over the last two steps, in degrees.
 

@@ -26,11 +26,6 @@ def last_few(samples: Column) -> Column:
     return F.slice(samples, F.greatest(F.array_size(samples) - SAMPLES_BEFORE, F.lit(0)) + 1, SAMPLES_BEFORE)
 
 
-def indices_from(first: Column | int, samples: Column) -> Column:
-    """The indices of an array from ``first`` on."""
-    return F.filter(F.sequence(F.lit(0), F.array_size(samples) - 1), lambda index: index >= first)
-
-
 def trace() -> Column:
     """A piece between its neighbouring samples."""
     return F.concat("before", "piece", "after")

@@ -16,6 +16,9 @@ from lapflow.functions.traces import PIECE_COLUMNS
 from lapflow.operators.joins import join_summary
 from lapflow.operators.samples import earlier_pieces, lap_pieces, seams
 
+# Candidates are first merged within stretches of 2 ** 8 slots, so even a lap of years gathers only a few thousand.
+STRETCH_BITS = 8
+
 
 def with_markers(laps: DataFrame, markers: DataFrame) -> DataFrame:
     """Add ``markers``, the array of the circuit's located corners in metres; null for a race without any."""
@@ -42,10 +45,10 @@ def searched(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame
 
 def merged_passes(found: DataFrame, lap: Sequence[str], rules: CornerRules, totals: Sequence[str] = ()) -> DataFrame:
     """From ``searched`` pieces, per lap: its columns ``lap``, its ``passes`` and its summed ``totals``."""
-    per_marker = _extended(found, _seam_steps(rules)).groupBy(*lap, "marker")
-    per_marker = per_marker.agg(F.min("candidate").alias("nearest"), *(F.sum(name).alias(name) for name in totals))
-    # Every marker has seen each piece once, so all of them arrive at the same totals.
-    return per_marker.groupBy(*lap).agg(F.collect_list("nearest").alias("passes"), *(F.max(n).alias(n) for n in totals))
+    merged = _extended(found, _seam_steps(rules))
+    for group in ([*lap, F.shiftright("slot", STRETCH_BITS)], lap):
+        merged = merged.groupBy(*group).agg(_nearest_passes(), *(F.sum(name).alias(name) for name in totals))
+    return merged.withColumn("passes", F.array_compact(F.coalesce("passes", F.array())))
 
 
 def lap_passes(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
@@ -69,6 +72,7 @@ def flag_corners(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataF
     speeds = F.when(F.coalesce("marker", F.lit(0)) == 0, F.col("speeds")).alias("speeds")
     stretches = (
         _extended(searched(pieces.withColumn("speeds", F.col("piece.speed")), rules), _seam_steps(rules))
+        .select(*LAP_KEY, "speeds", "start", F.posexplode_outer("passes").alias("marker", "candidate"))
         .select(*LAP_KEY, "marker", "candidate", speeds, "start")
         .withColumn("nearest", F.min("candidate").over(Window.partitionBy(*LAP_KEY, "marker")))
         .withColumn("passes", F.collect_set("nearest").over(Window.partitionBy(*LAP_KEY)))
@@ -145,30 +149,35 @@ def _piece_steps(rules: CornerRules) -> list[list[Column]]:
 
 @cache
 def _seam_steps(rules: CornerRules) -> list[list[Column]]:
-    """Lead to a row per piece and ``marker``, numbered from 0, with its ``candidate``; to one without a marker."""
+    """Lead to ``passes``: a piece's candidates in the lap's numbers, with the entries that they lacked."""
     seam, first, start = F.col("seam"), F.array_size("before"), F.col("start")
     offset, braking_before = start - first, F.col("braking_before")
 
-    def entry_up_to(index: Column, approach: Column) -> Column:
-        in_seam = corners.completed_entry(corners.approach_up_to(seam, first + index), offset, braking_before)
-        return F.coalesce(corners.completed_entry(approach, start, braking_before), in_seam)
-
     def handed_on(value: Column) -> Column:
         return F.last(value, ignorenulls=True).over(earlier_pieces())
 
-    at_start, found = corners.in_lap(corners.braking_up_to(seam, first), offset), F.col("found")
+    def completed(found: Column) -> Column:
+        apex_idx, in_piece = found.apex.apex_idx + start, corners.completed_entry(found.approach, start, braking_before)
+        in_head = F.col("head_entries")[F.least(found.apex.apex_idx, F.size("head_entries") - 1)]
+        apex, entry = found.apex.withField("apex_idx", apex_idx), F.coalesce(in_piece, in_head, "entry_before")
+        described = record(distance_m=found.distance_m, apex=apex, corner_no=found.corner_no, entry=entry)
+        return F.when(found.isNotNull(), described)
+
+    at_start = corners.in_lap(corners.braking_up_to(seam, first), offset)
     last_braking = F.coalesce(corners.in_lap(F.col("last_braking"), start), at_start)
-    candidate = record(
-        distance_m=found.distance_m,
-        apex=found.apex.withField("apex_idx", found.apex.apex_idx + start),
-        corner_no=found.corner_no,
-        entry=F.coalesce(entry_up_to(found.apex.apex_idx, found.approach), "entry_before"),
-    )
+    approaches = F.transform("head", lambda _, i: corners.approach_up_to(seam, first + i))
+    head_entries = F.transform(approaches, lambda approach: corners.completed_entry(approach, offset, braking_before))
+    last_entry = corners.completed_entry(F.col("last_approach"), start, braking_before)
     return [
         [F.concat("before", "head").alias("seam")],
         [spread(corners.landmarks(seam, first, rules.turn_in_degrees, offset))],
         [F.coalesce(at_start, handed_on(last_braking)).alias("braking_before")],
-        [handed_on(entry_up_to(F.col("n_own"), F.col("last_approach"))).alias("entry_before")],
-        [F.posexplode_outer("candidates").alias("marker", "found")],
-        [F.when(found.isNotNull(), candidate).alias("candidate")],
+        [head_entries.alias("head_entries")],
+        [handed_on(F.coalesce(last_entry, F.element_at("head_entries", -1))).alias("entry_before")],
+        [F.transform("candidates", completed).alias("passes")],
     ]
+
+
+@cache
+def _nearest_passes() -> Column:
+    return bind(F.collect_list("passes"), corners.nearest_passes).alias("passes")

@@ -11,6 +11,7 @@ few samples and its partial results; ``lapflow.functions.traces`` names these co
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -89,23 +90,13 @@ def lap_pieces(
     ``laps`` has one row per lap, and its columns stay, apart from the time bounds. A sample in two overlapping laps
     is in a piece of each. With ``every_lap``, no lap is lost for lack of samples, so pieces may be null.
     """
-
-    def by_true_slot(samples: Column) -> Column:
-        def piece(slot: Column) -> Column:
-            return record(slot=slot, piece=F.filter(samples, lambda sample: time_slot(sample.sample_ts) == slot))
-
-        first, last = (time_slot(F.try_element_at(samples, F.lit(end)).sample_ts) for end in (1, -1))
-        wrapped_around = F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
-        return F.when(first == last, F.array(record(slot=first, piece=samples))).otherwise(wrapped_around)
-
-    during = F.sort_array(F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap"))))
-    packed, kept, pieces = packed_samples(telemetry, channels), laps.drop(*LAP_BOUNDS), bind(during, by_true_slot)
+    packed, kept = packed_samples(telemetry, channels), [name for name in laps.columns if name not in LAP_BOUNDS]
     if not every_lap:
-        return packed.join(lap_slots(laps), SLOT_KEY).select(*kept.columns, F.inline(pieces))
+        return packed.join(lap_slots(laps), SLOT_KEY).select(*kept, F.inline(_pieces_of_lap()))
     # A merge join leaves the samples where they are and never broadcasts them.
     joined = lap_slots(laps, every_lap).join(packed.hint("merge"), SLOT_KEY, "left")
     is_first = F.col("slot").isNull() | (F.col("slot") == wrapped(time_slot("lap.lap_start")))
-    return joined.where(F.col("samples").isNotNull() | is_first).select(*kept.columns, F.inline_outer(pieces))
+    return joined.where(F.col("samples").isNotNull() | is_first).select(*kept, F.inline_outer(_pieces_of_lap()))
 
 
 def earlier_pieces() -> WindowSpec:
@@ -115,16 +106,8 @@ def earlier_pieces() -> WindowSpec:
 
 def seams(pieces: DataFrame) -> DataFrame:
     """Bring the pieces of each lap together, with their ends and their neighbours in place of their samples."""
-    piece = F.col("piece")
-    ends = pieces.withColumns({"n_own": F.array_size(piece), "head": first_few(piece), "tail": last_few(piece)})
-    tails = (F.lag("tail", back).over(_in_lap()) for back in range(SAMPLES_BEFORE, 0, -1))
-    return ends.drop("piece").withColumns(
-        {
-            "start": F.coalesce(F.sum("n_own").over(earlier_pieces()), F.lit(0)).cast("int"),
-            "before": bind(F.concat(*(F.coalesce(tail, F.array()) for tail in tails)), last_few),
-            "after": F.slice(F.coalesce(F.lead("head").over(_in_lap()), F.array()), 1, SAMPLES_AFTER),
-        }
-    )
+    ends, neighbours = _seam_columns()
+    return pieces.withColumns(ends).drop("piece").withColumns(neighbours)
 
 
 def with_piece(placed: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -162,3 +145,31 @@ def per_sample(traces: DataFrame, values: Column | None = None) -> DataFrame:
 
 def _in_lap() -> WindowSpec:
     return Window.partitionBy(*LAP_KEY).orderBy("slot")
+
+
+# These expressions are slow to build, and a stream needs them for every batch.
+@cache
+def _pieces_of_lap() -> Column:
+    """The ``samples`` that lie in ``lap``: one piece, unless the lap is so long that its slots wrap around."""
+
+    def by_true_slot(samples: Column) -> Column:
+        def piece(slot: Column) -> Column:
+            return record(slot=slot, piece=F.filter(samples, lambda sample: time_slot(sample.sample_ts) == slot))
+
+        first, last = (time_slot(F.try_element_at(samples, F.lit(end)).sample_ts) for end in (1, -1))
+        wrapped_around = F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
+        return F.when(first == last, F.array(record(slot=first, piece=samples))).otherwise(wrapped_around)
+
+    during = F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap")))
+    return bind(F.sort_array(during), by_true_slot)
+
+
+@cache
+def _seam_columns() -> tuple[dict[str, Column], dict[str, Column]]:
+    piece = F.col("piece")
+    tails = (F.lag("tail", back).over(_in_lap()) for back in range(SAMPLES_BEFORE, 0, -1))
+    return {"n_own": F.array_size(piece), "head": first_few(piece), "tail": last_few(piece)}, {
+        "start": F.coalesce(F.sum("n_own").over(earlier_pieces()), F.lit(0)).cast("int"),
+        "before": bind(F.concat(*(F.coalesce(tail, F.array()) for tail in tails)), last_few),
+        "after": F.slice(F.coalesce(F.lead("head").over(_in_lap()), F.array()), 1, SAMPLES_AFTER),
+    }
