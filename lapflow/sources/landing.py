@@ -27,7 +27,13 @@ class LandingZone(TableSet):
     def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
         tables = {name: Table(EXPORT_SCHEMAS[name], ["race_id"], partitioned=True) for name in SESSION_TABLES}
         slotted = StructType([*EXPORT_SCHEMAS["telemetry"], *schema_of(**{STORED_SLOT: BIGINT})])
-        tables["telemetry"] = Table(slotted, ["race_id"], partitioned=True, bucketed_by=[*CAR_KEY, STORED_SLOT])
+        tables["telemetry"] = Table(
+            slotted,
+            ["race_id"],
+            partitioned=True,
+            bucketed_by=[*CAR_KEY, STORED_SLOT],
+            derived={STORED_SLOT: sample_slot()},
+        )
         tables["landed"] = Table(schema_of(race_id=BIGINT, landed_in_run=INT), ["race_id"])
         super().__init__(spark, root, tables, n_buckets)
 
@@ -42,7 +48,6 @@ class LandingZone(TableSet):
         if wanted == []:
             return
         rows = {name: keep_races(offered.table(name), wanted) for name in SESSION_TABLES}
-        rows["telemetry"] = rows["telemetry"].withColumn(STORED_SLOT, sample_slot())
         rows["landed"] = new_races.withColumn("landed_in_run", F.lit(run))
         run_together(self.spark, *(partial(change.append, name, frame) for name, frame in rows.items()))
         change.commit(runs=run)

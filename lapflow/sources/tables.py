@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -30,13 +30,15 @@ RACE_BLOCK, RACE_BLOCK_BITS = "race_block", 10
 class Table:
     """A table's columns, and the key by which its rows are replaced or withdrawn.
 
-    It may be ``partitioned`` by blocks of races, and stored in buckets by the columns ``bucketed_by``.
+    It may be ``partitioned`` by blocks of races, and stored in buckets by the columns ``bucketed_by``. Its
+    ``derived`` columns are computed from the others whenever rows are written.
     """
 
     schema: StructType
     key: Sequence[str]
     partitioned: bool = False
     bucketed_by: Sequence[str] = ()
+    derived: dict[str, Column] | None = None
 
     def buckets(self, count: int) -> Buckets:
         """Within a bucket a race's rows lie together, so that Parquet statistics can skip the others."""
@@ -222,6 +224,7 @@ class Change:
         table = self._tables.tables[name]
         parts = self._state[kind].setdefault(name, [])
         part = f"{self._draft.name}/{name}-{kind}-{len(parts)}"
+        rows = rows.withColumns(table.derived) if table.derived else rows
         values = (F.col(column) if column in columns else F.lit(None) for column in table.schema.names)
         typed = rows.select(
             *(value.cast(field.dataType).alias(field.name) for value, field in zip(values, table.schema)),
