@@ -35,10 +35,13 @@ VALUES_AT_ONCE = 1 << 20
 QUERIES_AT_ONCE, CODES_AT_ONCE = 64, 2048
 # A query is rounded to integers whose absolute values add up to about this, so that its sums fit in 16 bits.
 QUERY_STEPS = 24_000
-# So many times k of a query's best estimates are scored to set its bar.
-BAR_DEPTH = 2
+# At least so many times k of a query's best estimates, equally many from each block, are scored to set its bar.
+BAR_DEPTH = 4
 BYTE_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32) * 2 - 1
 
+# From some queries, their lengths, a block of codes and the estimates: the rows and columns to score, row by row.
+Choice = Callable[[pa.Table, np.ndarray, pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -169,21 +172,18 @@ class CodeSearch:
 
     def leaders(self) -> DataFrame:
         """Each query's k best exact scores among its best estimates. The last of them is its bar."""
-        depth = BAR_DEPTH * self._k
-        columns = "query_id bigint, block int, vec_id bigint, score double"
-        estimated = self.scan(self._queries, partial(_best_estimates, depth), columns)
-        listed = _best(estimated, depth).groupBy("query_id", "block").agg(F.collect_list("vec_id").alias("candidates"))
-        return _best(self.scored(listed.join(self._queries, "query_id").withColumn("bar", F.lit(-np.inf))), self._k)
+        choose = partial(_best_estimates, ceil(BAR_DEPTH * self._k / self._n_blocks))
+        return _best(self.scored(self.scan(self._queries.withColumn("bar", F.lit(-np.inf)), choose)), self._k)
 
     def survivors(self, leaders: DataFrame) -> DataFrame:
-        """Per query and ``block``, the ``candidates`` whose upper bound reaches the query's ``bar``."""
+        """The requests for all vectors whose upper bound reaches their query's bar."""
         bars = leaders.where(F.col("rank") == self._k).selectExpr("query_id", "score AS bar")
         queries = self._queries.join(bars, "query_id", "left").fillna(-np.inf, ["bar"])
-        columns = f"{queries.schema.toNullable().toDDL()}, block int, candidates array<bigint>"
-        return self.scan(queries, partial(_within_reach, self._confidence), columns)
+        return self.scan(queries, partial(_within_reach, self._confidence))
 
-    def scan(self, queries: DataFrame, choose: Callable[..., pa.Table], columns: str) -> DataFrame:
-        """What ``choose`` makes of the estimates of all queries for all codes. Each pair of blocks is one task."""
+    def scan(self, queries: DataFrame, choose: Choice) -> DataFrame:
+        """Requests: a query with a ``block`` and the ``candidates`` chosen there. Each pair of blocks is one task."""
+        columns = f"{queries.schema.toNullable().toDDL()}, block int, candidates array<bigint>"
         n_query_blocks, n_blocks = self._n_query_blocks, self._n_blocks
 
         def by_task(rows: DataFrame, query_block: Column, block: Column) -> DataFrame:
@@ -228,9 +228,7 @@ def _each_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _scan_block(
-    quantiser: Quantiser, choose: Callable[..., pa.Table], asking: pa.Table, codes: pa.Table
-) -> pa.Table | None:
+def _scan_block(quantiser: Quantiser, choose: Choice, asking: pa.Table, codes: pa.Table) -> pa.Table | None:
     if len(codes) == 0:
         return None
     codes, chosen = codes.sort_by("vec_id").combine_chunks(), []
@@ -244,26 +242,26 @@ def _scan_block(
         estimates += (queries @ quantiser.centre)[:, None]
         _, rows, own = np.intersect1d(query_ids, ids, assume_unique=True, return_indices=True)
         estimates[rows, own] = -np.inf
-        chosen.append(choose(some, np.linalg.norm(queries, axis=1), codes, estimates))
+        rows, columns = choose(some, np.linalg.norm(queries, axis=1), codes, estimates)
+        is_other = query_ids[rows] != ids[columns]
+        rows, counts = np.unique(rows[is_other], return_counts=True)
+        candidates = pa.ListArray.from_arrays(offsets_of(counts), ids[columns[is_other]])
+        chosen.append(some.take(rows).append_column("candidates", candidates))
     return pa.concat_tables(chosen)
 
 
-def _best_estimates(depth: int, asking: pa.Table, _: np.ndarray, codes: pa.Table, estimates: np.ndarray) -> pa.Table:
-    best = np.argpartition(estimates, -min(depth, len(codes)), axis=1)[:, -depth:]
-    rows, places = np.nonzero(np.take_along_axis(estimates, best, axis=1) > -np.inf)
-    found = asking.select(["query_id", "block"]).take(rows)
-    found = found.append_column("vec_id", codes["vec_id"].take(best[rows, places]))
-    return found.append_column("score", [estimates[rows, best[rows, places]]])
+def _best_estimates(
+    depth: int, asking: pa.Table, _: np.ndarray, codes: pa.Table, estimates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    depth = min(depth, len(codes))
+    return np.repeat(np.arange(len(asking)), depth), np.argpartition(estimates, -depth, axis=1)[:, -depth:].ravel()
 
 
 def _within_reach(
     confidence: float, asking: pa.Table, lengths: np.ndarray, codes: pa.Table, estimates: np.ndarray
-) -> pa.Table:
+) -> tuple[np.ndarray, np.ndarray]:
     estimates += np.outer(confidence * lengths, codes["error"].to_numpy())
-    rows, columns = np.nonzero(estimates >= np.maximum(asking["bar"].to_numpy(), np.finfo(float).min)[:, None])
-    rows, counts = np.unique(rows, return_counts=True)
-    candidates = pa.ListArray.from_arrays(offsets_of(counts), codes["vec_id"].to_numpy()[columns])
-    return asking.take(rows).append_column("candidates", candidates)
+    return np.divmod(np.flatnonzero(estimates >= asking["bar"].to_numpy()[:, None]), len(codes))
 
 
 def _score_block(quantiser: Quantiser, k: int, requests: pa.Table, block: pa.Table) -> pa.Table:
