@@ -35,7 +35,8 @@ def page_of(template: str, n: int) -> tuple[str, str]:
     """A page and its article."""
     dice = random.Random(n)
     title, blocks = prose(n, 6), [prose(dice.randrange(10**9), dice.randint(8, 60)) for _ in range(dice.randint(1, 9))]
-    shapes = ["<p>{}</p>"] * 5 + ["<p><i>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>"]
+    shapes = ["<p>{}</p>"] * 5 + ["<p><i>{}<br>", "<h2>{}</h2>", "<ul><li>{}</ul>"]
+    shapes.append("<blockquote><p>{}</p></blockquote>")
     parts = {
         "body": "".join(dice.choice(shapes).format(block) for block in blocks),
         "menu": f"<ul>{''.join(f'<li><a href=/{i}/>{prose(n + i, 1)}</a>' for i in range(dice.randint(2, 7)))}</ul>",
@@ -132,7 +133,8 @@ def test_sloppy_markup_is_read_as_a_browser_would(html, text):
     assert ArticleReader(wrapper_of(html)).read(parse_page(html)) == text
 
 
-TAG_SOUP = st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> </h2> <nav> <td> <a> a b < >".split()), max_size=25)
+SCRAPS = "<p> </p> <div> </div> <li> <h2> </h2> <nav> <td> <a> a b < >".split()
+TAG_SOUP = st.lists(st.sampled_from(SCRAPS), max_size=25)
 
 
 @settings(deadline=None, max_examples=300)
