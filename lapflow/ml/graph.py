@@ -51,7 +51,9 @@ class NeighbourGraph:
             points = points.where("has_core").unionByName(spool(measured))
             search = _Links(k=n_links, core="core_distance", within="horizon", metric=metric)
             ends = index.over(points.select("point", "cell", "position", "core_distance"))
-            links = links.unionByName(ends.search_within(points.where("NOT has_links"), search, LINK_COLUMNS))
+            more = ends.search_within(points.where("NOT has_links"), search, LINK_COLUMNS)
+            # Basins that take more than one task grow in several passes, which read the links again.
+            links = links.unionByName(spool(more) if index.n_points > index.sizes.max_rows else more)
         points = points.selectExpr(*columns, "core_distance", "if(has_links, horizon, core_distance) AS horizon")
         both_ways = "stack(2, point, cell, other, other, other_cell, point) AS (point, cell, other)"
         return cls(index.over(points), links.select(F.expr(both_ways), "level"))

@@ -8,7 +8,7 @@ from lapflow.ml.density import DensityRules
 from lapflow.ml.style_model import StyleModel
 from lapflow.plans.training import training_rows
 from lapflow.sources.warehouse import Stored, Warehouse
-from tests.building import write_tables
+from tests.building import lap, race, tuples, write_tables
 
 
 def test_set_up_load_train_and_score(spark, data_root, tmp_path, caplog, capsys):
@@ -46,3 +46,15 @@ def test_a_season_of_one_race_is_trained_on_laps_unless_averages_are_asked_for(s
     stored = Stored.parquet(spark, write_tables(tmp_path, stored_races=[{"race_id": 1, "season": 2025}]))
     assert training_rows(stored, 2025, ["coasting_pct"])[1] == ["lap_id"]
     assert training_rows(stored, 2025, ["coasting_pct"], averages=True)[1] == ["race_id", "driver"]
+
+
+def test_sync_reloads_a_corrected_race_and_compact_changes_the_buckets(spark, tmp_path, capsys):
+    location = str(tmp_path / "warehouse")
+    for name, deleted in (("first", False), ("second", True)):
+        laps = [lap("A"), lap("A", 2, deleted=deleted)]
+        feed = write_tables(tmp_path / name, race_schedule=[race(1)], race_laps=laps)
+        assert main(["sync", "--exports", feed, "--warehouse", location, "--buckets", "2"]) == 0
+        assert re.findall("true|false", capsys.readouterr().out) == [str(deleted).lower()]
+    assert main(["compact", "--warehouse", location, "--buckets", "3"]) == 0
+    warehouse = Warehouse(spark, location)
+    assert tuples(warehouse.read("laps"), "lap_number") == [(1,)] and warehouse.snapshot().state["buckets"] == 3
