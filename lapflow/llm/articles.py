@@ -74,7 +74,7 @@ def _core(regions: list[_Region], headlines: list[_Region]) -> _Region:
             at_home.add(region)
     boxes = (region for region in regions if region.label.is_box)
     best = max(boxes, key=lambda box: box.label.score * (BONUS if box in at_home else 1))
-    return next((outer for outer in best.lineage() if outer.label.tag == "article"), best)
+    return next((outer for outer in best.lineage() if outer.label.tag == "article" and outer.label.is_box), best)
 
 
 def _in_article(core: _Region, boxes: list[_Region], headlines: list[_Region], is_template: list[bool]) -> list[bool]:

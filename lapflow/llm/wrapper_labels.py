@@ -163,7 +163,8 @@ def _score(labels: list[Label]) -> None:
             continue
         if label.tag == TEXT and not label.is_template:
             prose[label], said[label] = label.chars - label.node.link_chars, label.chars
-        is_prose = label.tag == TEXT or label.tag in PROSE_TAGS or (label.repeats and label.is_paragraph)
+        is_item = label.repeats and label.is_paragraph and label.tag != "article"
+        is_prose = label.tag == TEXT or label.tag in PROSE_TAGS or is_item
         is_heading = label.is_paragraph and bool(label.inner) and label.inner[0].tag in SUBHEADINGS
         label.is_aside |= not (said[label] or is_prose or is_heading or label.tag in TABLE_TAGS or label.n_hearts)
         label.is_box, label.score = label.is_aside or not is_prose, label.trust * prose[label] / label.node.count

@@ -1,5 +1,6 @@
 """No depth, label or repetition costs an article any of its text. The sites and their pages are made up."""
 
+import random
 import re
 from functools import reduce
 
@@ -101,6 +102,14 @@ def test_of_two_equal_boxes_the_first_is_the_article():
     assert read_all(["<div class='a'><p>first</p></div><div class='b'><p>other</p></div>"]) == ["first"]
 
 
+def test_any_mixture_of_articles_headlines_and_furniture_can_be_read():
+    tags = [f"<{end}{tag}>" for tag in "p div li h1 h3 nav td a article main form section".split() for end in ("", "/")]
+    scraps, dice = [*tags, "<div class='x-share'>", "<div id='comments'>", "a", "b", "c"], random.Random(1)
+    assert read_all(["<article><main>a</main></article>" * 2]) == ["a"]
+    for _ in range(2000):
+        assert None not in read_all(["".join(dice.choices(scraps, k=dice.randint(0, 25))) for _ in range(4)])
+
+
 def test_labels_of_single_pages_do_not_make_a_wrapper_grow(spark):
     def page(n):
         slug = prose(n, 4).replace(" ", "-")
