@@ -87,7 +87,7 @@ def merge_small_basins(seats: pa.Table, links: pa.Table, min_size: int) -> pa.Ta
         if not moving.any():
             break
         joins_at = np.maximum(joins_at, np.where(moving, exit_level, 0)[root])
-        root = _hook(len(ids), basins[moving[basins]], root[b[lightest[moving[basins]]]])[root]
+        root = hook(len(ids), basins[moving[basins]], root[b[lightest[moving[basins]]]])[root]
 
     by_basin = np.lexsort((seated_at, root[seat]))
     large = np.flatnonzero(is_local & (size >= min_size))
@@ -116,17 +116,11 @@ def spanning_links(a: np.ndarray, b: np.ndarray, level: np.ndarray) -> np.ndarra
         np.minimum.at(lightest, ends.ravel(), np.arange(2 * len(rows)) // 2)
         nodes = np.flatnonzero(lightest < len(rows))
         kept.append(rows[lightest[nodes]])
-        ends = _hook(len(ids), nodes, ends[lightest[nodes]].sum(axis=1) - nodes)[ends]
+        ends = hook(len(ids), nodes, ends[lightest[nodes]].sum(axis=1) - nodes)[ends]
     return np.unique(np.concatenate(kept))
 
 
-def _lightest_first(a: np.ndarray, b: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Links in an order on which all regions agree, so that two basins choosing each other is the only cycle."""
-    order = np.lexsort((np.maximum(a, b), np.minimum(a, b), level))
-    return a[order], b[order], level[order]
-
-
-def _hook(n_nodes: int, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def hook(n_nodes: int, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Where each node ends up when ``nodes`` follow their targets. Of two that choose each other, one stays."""
     own = np.arange(n_nodes)
     parent = own.copy()
@@ -137,6 +131,12 @@ def _hook(n_nodes: int, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return parent
 
 
+def _lightest_first(a: np.ndarray, b: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Links in an order on which all regions agree, so that two basins choosing each other is the only cycle."""
+    order = np.lexsort((np.maximum(a, b), np.minimum(a, b), level))
+    return a[order], b[order], level[order]
+
+
 def _follow_to_ends(moves: DataFrame) -> DataFrame:
     """Resolve chains of moves across regions by pointer jumping, which halves their length with every join."""
     moves = materialize(moves)

@@ -29,9 +29,10 @@ from lapflow.columns import NOISE
 from lapflow.defaults import STYLE_MIN_CLUSTER_SIZE, STYLE_MIN_SAMPLES
 from lapflow.functions.arrays import bind, record, spread
 from lapflow.ml.basins import grow_basins, merge_small_basins
+from lapflow.ml.exits import BasinGraph, leaf_exits, lowest_per_basin
 from lapflow.ml.graph import NeighbourGraph
-from lapflow.ml.neighbours import PointIndex, Search, TaskSizes, first_copies
-from lapflow.ml.spatial import EUCLIDEAN, METRICS, Pairs, closest_pairs
+from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
+from lapflow.ml.spatial import EUCLIDEAN, METRICS, closest_pairs
 from lapflow.ml.stability import most_stable
 from lapflow.operators.joins import join_summary
 from lapflow.operators.ranking import ranked
@@ -39,7 +40,6 @@ from lapflow.operators.ranking import ranked
 # What a fitted point knows, and prediction needs: its core, its cluster, and the levels at which that cluster
 # first had enough members and at which it joined another large group.
 FITTED_COLUMNS = ("core_distance", "cluster", "formed_at", "ends_at")
-EXIT_COLUMNS = "basin bigint, at double, other bigint"
 SELECTIONS = LEAVES, EXCESS_OF_MASS = ("leaf", "eom")
 
 
@@ -143,7 +143,7 @@ def _leaves_in_task(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
     links = pa.table({"basin": np.r_[a, b], "other": np.r_[b, a], "level": np.r_[level, level]})
     moves = merge_small_basins(pa.table({"basin": rows, "level": core}), links, rules.min_cluster_size)
     basin = moves["target"].to_numpy()
-    ends_at = _lowest_per_basin(basin, closest(1, cores=(core, core), sides=(basin, basin)))
+    ends_at = lowest_per_basin(basin, closest(1, cores=(core, core), sides=(basin, basin)))
     members = (np.maximum(core, moves["joins_at"]) < ends_at) & np.isfinite(ends_at)
     _, first_member, leaf = np.unique(basin[members], return_index=True, return_inverse=True)
     labels[members] = first_member.argsort().argsort()[leaf]
@@ -152,18 +152,13 @@ def _leaves_in_task(positions: np.ndarray, rules: DensityRules) -> np.ndarray:
 
 def _labelled(rows: DataFrame, key: Sequence[str], index: PointIndex, rules: DensityRules) -> DataFrame:
     """Select clusters among the basins of ``index``, number them, and hand them on to all copies of a point."""
-
-    def exits_of(points: DataFrame) -> DataFrame:
-        search = _Exits(k=1, core="core_distance", unlike="basin", metric=rules.metric)
-        exits = index.over(points).search(points, search, EXIT_COLUMNS)
-        return exits.groupBy("basin").agg(F.min("at").alias("ends_at"), F.min_by("other", "at").alias("other"))
-
     if rules.selection == LEAVES:
         points = index.points.withColumn("chosen", F.col("basin"))
-        members = join_summary(points, _leaf_ends(index, rules.metric), "basin")
+        members = join_summary(points, leaf_exits(index, rules.metric), "basin")
     else:
-        counted = join_summary(index.points, rows.groupBy("position").count(), "position")
-        points = members = most_stable(counted.withColumn("size", F.expr("if(copy = 1, count, 0)")), exits_of)
+        basins = BasinGraph.build(index, rules.metric)
+        counted = join_summary(basins.index.points, rows.groupBy("position").count(), "position")
+        points = members = most_stable(counted.withColumn("size", F.expr("if(copy = 1, count, 0)")), basins.exits)
     found = members.where("level < ends_at").groupBy("chosen", "ends_at")
     found = found.agg(F.min(F.struct(*key)).alias("first_member"), F.min("formed_at").alias("formed_at"))
     numbered, _ = ranked(found, ["first_member"])
@@ -180,33 +175,3 @@ def _basins(graph: NeighbourGraph, min_size: int) -> DataFrame:
     nodes = graph.index.points.selectExpr("*", "point AS basin", "core_distance AS level")
     links = graph.links.withColumnRenamed("point", "basin")
     return grow_basins(nodes.withColumn("region", region), links.withColumn("region", region), min_size, size)
-
-
-def _leaf_ends(index: PointIndex, metric: str) -> DataFrame:
-    """The level that each basin ``ends_at``: that of its exit in the graph, unless a search finds a lighter one."""
-    limit = F.coalesce("exit_level", F.lit(np.inf))
-    doubt = F.when(F.col("exit_level").isNull() | (F.col("horizon") < limit), limit).alias("doubt")
-    points = index.points.select("point", "cell", "position", "core_distance", "basin", doubt)
-    search = _Exits(k=1, core="core_distance", unlike="basin", within="doubt", metric=metric)
-    found = index.over(points).search(points, search, EXIT_COLUMNS).drop("other")
-    exits = found.union(index.points.select("basin", "exit_level").dropna())
-    return exits.groupBy("basin").agg(F.min("at").alias("ends_at"))
-
-
-def _lowest_per_basin(basin: np.ndarray, pairs: Pairs) -> np.ndarray:
-    """For each query, the shortest distance found by any query of its basin."""
-    _, number = np.unique(basin, return_inverse=True)
-    lowest = np.full(len(basin), np.inf)
-    np.minimum.at(lowest, number[pairs.query], pairs.distance)
-    return lowest[number]
-
-
-class _Exits(Search):
-    def radius(self, queries: pa.Table, pairs: Pairs) -> np.ndarray:
-        return _lowest_per_basin(queries["basin"].to_numpy(), pairs)
-
-    def answer(self, queries: pa.Table, points: pa.Table, pairs: Pairs) -> pa.Table:
-        basin, other = queries["basin"].to_numpy()[pairs.query], points["basin"].to_numpy()[pairs.point]
-        by_level = np.argsort(pairs.distance)
-        _, lightest = np.unique(basin[by_level], return_index=True)
-        return pa.table({"basin": basin, "at": pairs.distance, "other": other}).take(by_level[lightest])
