@@ -14,7 +14,7 @@ from lapflow.functions.corners import CORNER_CHANNELS, CornerRules
 from lapflow.functions.geometry import to_metres
 from lapflow.functions.traces import PIECE_COLUMNS
 from lapflow.operators.joins import join_summary
-from lapflow.operators.samples import earlier_pieces, lap_pieces, seams
+from lapflow.operators.samples import earlier_pieces, lap_pieces, seams, with_piece
 
 # Candidates are first merged within stretches of 2 ** 8 slots, so even a lap of years gathers only a few thousand.
 STRETCH_BITS = 8
@@ -67,18 +67,26 @@ def corner_passes(pieces: DataFrame, rules: CornerRules = CornerRules()) -> Data
     return lap_passes(pieces, rules).select(*LAP_KEY, F.inline("passes"))
 
 
-def flag_corners(pieces: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
-    """Per lap and sample: ``speed``, ``is_apex`` and ``is_entry``."""
-    speeds = F.when(F.coalesce("marker", F.lit(0)) == 0, F.col("speeds")).alias("speeds")
-    stretches = (
-        _extended(searched(pieces.withColumn("speeds", F.col("piece.speed")), rules), _seam_steps(rules))
-        .select(*LAP_KEY, "speeds", "start", F.posexplode_outer("passes").alias("marker", "candidate"))
-        .select(*LAP_KEY, "marker", "candidate", speeds, "start")
+def flag_corners(
+    laps: DataFrame, telemetry: DataFrame, markers: DataFrame, rules: CornerRules = CornerRules()
+) -> DataFrame:
+    """Per lap and sample: ``speed``, ``is_apex`` and ``is_entry``.
+
+    The numbers of a lap's apexes and entries travel back to its pieces, so the samples are shuffled only once.
+    """
+    pieces = lap_pieces(with_markers(laps, markers), telemetry, CORNER_CHANNELS)
+    place = F.struct("slot", "start", F.slice("head", 1, 1).alias("head"), F.slice("tail", -1, 1).alias("tail"))
+    places = (
+        _extended(searched(pieces, rules), _seam_steps(rules))
+        .select(*LAP_KEY, place.alias("place"), F.posexplode_outer("passes").alias("marker", "candidate"))
+        .withColumn("place", F.when(F.coalesce("marker", F.lit(0)) == 0, F.col("place")))
         .withColumn("nearest", F.min("candidate").over(Window.partitionBy(*LAP_KEY, "marker")))
         .withColumn("passes", F.collect_set("nearest").over(Window.partitionBy(*LAP_KEY)))
-        .selectExpr(*LAP_KEY, "start", "speeds", "passes.apex.apex_idx AS apexes", "passes.entry.entry_idx AS entries")
+        .where("place IS NOT NULL")
+        .selectExpr(*LAP_KEY, "place.*", "passes.apex.apex_idx AS apexes", "passes.entry.entry_idx AS entries")
     )
-    return stretches.select("*", F.posexplode("speeds").alias("place", "speed")).selectExpr(
+    stretches = with_piece(places, telemetry, CORNER_CHANNELS)
+    return stretches.select("*", F.posexplode("piece.speed").alias("place", "speed")).selectExpr(
         *LAP_KEY,
         "start + place AS sample_idx",
         "speed",

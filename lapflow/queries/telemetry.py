@@ -65,7 +65,8 @@ def corner_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def corner_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every lap's speed trace with its apexes and corner entries marked."""
-    return corners.flag_corners(_corner_pieces(spark, folder))
+    exports = Exports.parquet(spark, folder)
+    return corners.flag_corners(all_laps(exports.laps), exports.telemetry, exports.markers)
 
 
 def braking_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,7 +112,8 @@ def test_apex_entry_and_braking_point(tables):
 
 def test_corner_flags_and_a_shared_entry_that_drops_an_apex(tables):
     pieces = corners.corner_pieces(*tables).where("driver = 'shared entry'")
-    flags = tuples(corners.flag_corners(pieces), "sample_idx", "speed", "is_apex", "is_entry")
+    flagged = corners.flag_corners(*tables).where("driver = 'shared entry'")
+    flags = tuples(flagged, "sample_idx", "speed", "is_apex", "is_entry")
     assert flags == [(i, SPEED[i], i in (6, 8), i == 5) for i in range(10)]
     pairs = tuples(corners.pairing_report(pieces), "pair_no", "entry_idx", "apex_idx", "shifted", "n_dropped")
     assert pairs == [(1, 5, 6, False, 1)]
