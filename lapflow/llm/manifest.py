@@ -44,6 +44,7 @@ class TreeShape:
     def __post_init__(self):
         if self.fanout < 2 or self.local_levels < 1:
             raise ValueError("fanout must be at least 2 and local_levels at least 1")
+        object.__setattr__(self, "columns", tuple(self.columns))
 
     def leaf(self) -> Column:
         """A row's digest. Null and empty values differ, and no two rows share an encoding."""
@@ -132,6 +133,28 @@ class Manifest:
         listed = self.leaves.select("leaf").distinct()
         return join_summary(offered, listed, "leaf", "left_anti").select("doc_id", "leaf")
 
+    def changes(self, later: "Manifest") -> DataFrame:
+        """What differs in a ``later`` manifest of the same shape, without reading a document.
+
+        Per ``source`` and ``doc_id``: the leaves it lost and gained, ``n_removed`` and ``n_added``, and ``change``,
+        which is ``removed``, ``added`` or, for both, ``changed``. Each copy of a repeated row counts, and rows
+        without an id count as one document per source. Equal manifests give no rows.
+        """
+        if self.shape != later.shape:
+            raise ValueError("only manifests of one shape can be compared")
+        signed = self.leaves_in_doubt(later).withColumn("sign", F.lit(-1))
+        signed = signed.unionByName(later.leaves_in_doubt(self).withColumn("sign", F.lit(1)))
+        balances = signed.groupBy("source", "doc_id", "leaf").agg(F.sum("sign").alias("gain")).where("gain != 0")
+        counts = F.expr("sum(greatest(-gain, 0)) AS n_removed"), F.expr("sum(greatest(gain, 0)) AS n_added")
+        change = F.expr("CASE WHEN n_added = 0 THEN 'removed' WHEN n_removed = 0 THEN 'added' ELSE 'changed' END")
+        return balances.groupBy("source", "doc_id").agg(*counts).withColumn("change", change)
+
+    def leaves_in_doubt(self, other: "Manifest") -> DataFrame:
+        """The leaves of those partitions whose top digests are not the same in another manifest."""
+        outline = [*PARTITION_KEY, f"runs_{self.shape.local_levels - 1}"]
+        differing = self.partitions.select(*outline).subtract(other.partitions.select(*outline))
+        return self.leaves.join(differing.select(*PARTITION_KEY), PARTITION_KEY, "left_semi")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         fanout, levels = self.shape.fanout, self.shape.local_levels
 

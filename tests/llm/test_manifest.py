@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,24 @@ def test_a_saved_manifest_finds_changed_missing_and_added_documents(spark, tmp_p
     for doc in table("documents", changed).to_pylist():
         assert failed[doc["doc_id"]]["folded_root"] == folded(leaf_of(doc), failed[doc["doc_id"]]["proof"])
     assert rows_of(manifest.unlisted(now), "doc_id") == [(0,), (1,), (60,), (99,)]
+
+
+def test_two_manifests_tell_what_changed_between_them(spark, tmp_path):
+    kept = [(n, f"text {n}", "en", "a") for n in range(600)]
+    before = [(700, "old", "en", "a"), (701, "gone", "en", "a"), (1, "moves", "en", "b"), (None, None), (5, "twice")]
+    after = [(700, "new", "en", "a"), (1, "moves", "en", "c"), (None, ""), (5, "twice"), (5, "twice")]
+    Manifest.build(documents(spark, kept + before)).save(str(tmp_path))
+    earlier, later = Manifest.load(spark, str(tmp_path)), Manifest.build(documents(spark, kept + after))
+    assert rows_of(earlier.changes(later), "source", "doc_id", "change", "n_removed", "n_added") == [
+        ("a", 700, "changed", 1, 1),
+        ("a", 701, "removed", 1, 0),
+        ("b", 1, "removed", 1, 0),
+        ("c", 1, "added", 0, 1),
+        (None, 5, "added", 0, 1),
+        (None, None, "changed", 1, 1),
+    ]
+    assert earlier.leaves_in_doubt(later).count() == len(kept + before) - 2 * 256
+    assert later.changes(later).isEmpty()
+    assert set(rows_of(Manifest.build(documents(spark, [])).changes(later), "change")) == {("added",)}
+    with pytest.raises(ValueError, match="shape"):
+        later.changes(replace(later, shape=TreeShape(fanout=2)))
