@@ -81,7 +81,10 @@ class LexicalIndex:
                 yield from _inverted(batch.sort_by("doc_id"))
 
         texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-        shards = spool(texts.mapInArrow(invert, SHARD_COLUMNS))
+        return cls._counted(spool(texts.mapInArrow(invert, SHARD_COLUMNS)))
+
+    @classmethod
+    def _counted(cls, shards: DataFrame) -> "LexicalIndex":
         n_docs, n_terms = shards.agg(F.sum(F.size("doc_ids")), F.sum("n_terms")).first()
         return cls(shards, n_docs or 0, n_terms or 0)
 
@@ -96,6 +99,29 @@ class LexicalIndex:
         totals = {"n_docs": self.n_docs, "n_terms": self.n_terms}
         save_bundle(self.shards.sparkSession, folder, KIND, totals, {"shards": self.shards})
 
+    def merged(self, other: "LexicalIndex") -> "LexicalIndex":
+        """The index of both corpora. No shard is rewritten, because weights are worked out at each search."""
+        shards = self.shards.unionByName(other.shards)
+        return LexicalIndex(shards, self.n_docs + other.n_docs, self.n_terms + other.n_terms)
+
+    def without(self, docs: DataFrame) -> "LexicalIndex":
+        """The index as if no document with a ``doc_id`` of ``docs`` had been in the corpus. No text is read again.
+
+        Unknown and null ids remove nothing. Shards that lose no document are copied without being decoded.
+        """
+
+        def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_struct_array()):
+                yield from _pruned(row)
+
+        # Shards with the same ids lose the same documents, so they may share a name.
+        shards = self.shards.withColumn("shard", F.sha2(F.col("doc_ids").cast("string"), 256))
+        held = shards.select("shard", F.explode(F.array_distinct("doc_ids")).alias("doc_id"))
+        gone = join_summary(held, docs.select(F.col("doc_id").cast("long")).distinct(), "doc_id", "left_semi")
+        gone = spool(gone.groupBy("shard").agg(F.collect_set("doc_id").alias("gone")))
+        pruned = join_summary(shards, gone, "shard").mapInArrow(prune, SHARD_COLUMNS)
+        return self._counted(spool(pruned.unionByName(join_summary(shards, gone, "shard", "left_anti").drop("shard"))))
+
     def search(
         self, items: DataFrame, k: int = 10, scoring: Scoring = Scoring(), terms_per_block: int = TERMS_PER_BLOCK
     ) -> DataFrame:
@@ -245,13 +271,28 @@ def _postings(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.nda
 
 
 def _inverted(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The one row of a shard, unless none of its documents has a term."""
-    terms, term, row, counts = _postings(docs["text"])
-    lengths = np.bincount(row, counts, len(docs)).astype(np.int64)
+    return _shard_row(docs["doc_id"], *_postings(docs["text"]))
+
+
+def _pruned(shard: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+    """A shard without the documents that are ``gone``, and without the terms that only they held."""
+    doc_ids, terms = shard["doc_ids"].values, shard["terms"].values
+    row, counts = (unpack_integers(shard[name].as_py()) for name in ("posting_docs", "posting_counts"))
+    stays = ~pc.is_in(doc_ids, shard["gone"].values).to_numpy(False)[row]
+    term = np.repeat(np.arange(len(terms)), shard["n_postings"].values.to_numpy())
+    used, term = np.unique(term[stays], return_inverse=True)
+    return _shard_row(doc_ids, terms.take(used), term, row[stays], counts[stays])
+
+
+def _shard_row(
+    doc_ids: pa.Array, terms: pa.Array, term: np.ndarray, row: np.ndarray, counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The one row of a shard with these ``_postings``, unless none of its documents has a term."""
+    lengths = np.bincount(row, counts, len(doc_ids)).astype(np.int64)
     if len(terms):
         yield pa.record_batch(
             {
-                "doc_ids": _one_list(docs["doc_id"].filter(lengths > 0)),
+                "doc_ids": _one_list(doc_ids.filter(lengths > 0)),
                 "n_terms": [lengths.sum()],
                 "doc_lengths": [pack_integers(lengths[lengths > 0])],
                 "terms": _one_list(terms),

@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lapflow.llm import queries
 from lapflow.llm.lexical_search import LexicalIndex, Scoring, Shard
@@ -90,3 +91,25 @@ def test_masks_that_cannot_place_are_never_scored(spark, monkeypatch):
     weights = np.array([5900 if term == "rare" else 690 for term in row["terms"].as_py()])
     best, _ = shard.best(np.arange(len(weights)), weights, k=3, bar=1)
     assert best.tolist() == [0, 1, 2] and len(scored) < len(docs) / 5
+
+
+def test_an_index_that_gained_and_lost_documents_ranks_like_a_new_one(spark):
+    old = awkward_documents() + [(100 + n, prose(n % 7, 5 + n)) for n in range(60)] + [(200, "withdrawn secret")]
+    new = [(300 + n, prose(n % 5, 9 + n)) for n in range(20)] + [(4, "one")]
+    gone = [4, 4, 200, 999, *range(100, 140), 305]
+    items = [*((n, prose(n, 12)) for n in range(7)), (7, "one another secret")]
+    index = LexicalIndex.build(documents(spark, old), 600).merged(LexicalIndex.build(documents(spark, new)))
+    assert rows_of(index.search(benchmark(spark, items))) == scoring_every_pair(old + new, items)
+
+    index = index.without(documents(spark, [(doc_id,) for doc_id in [*gone, None]]).withColumn("shard", F.lit(1)))
+    left = [doc for doc in old + new if doc[0] not in gone]
+    assert rows_of(index.search(benchmark(spark, items))) == scoring_every_pair(left, items)
+    assert index.shards.where("array_contains(terms, 'secret')").isEmpty()
+
+
+def test_an_index_may_lose_all_its_documents_or_none(spark):
+    docs = documents(spark, [(1, "one"), (2, "two words")])
+    index = LexicalIndex.build(docs)
+    untouched, emptied = index.without(docs.limit(0)), index.without(docs)
+    assert (untouched.n_docs, untouched.n_terms, emptied.n_docs, emptied.n_terms) == (2, 3, 0, 0)
+    assert emptied.search(benchmark(spark, [(1, "one")])).isEmpty()
