@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.llm.batches import bounded, pack_integers, unpack_integers
@@ -73,14 +73,36 @@ def to_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFr
     length is a power of two, which can be batched as it is.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    n_tokens = F.col("n_tokens")
-    padded_length = F.when(n_tokens.bitwiseAND(n_tokens - 1) == 0, n_tokens).otherwise(window).cast("int")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-    ids = F.rpad(joined, padded_length * BYTES_PER_ID, F.lit(pad_id.to_bytes(BYTES_PER_ID, "little")))
+    ids = F.rpad(joined, _padded_length(window) * BYTES_PER_ID, F.lit(pad_id.to_bytes(BYTES_PER_ID, "little")))
     sequences = pieces.groupBy("sequence_id").agg(parts, F.sum("length").alias("n_tokens")).withColumn("ids", ids)
     return sequences.selectExpr("sequence_id", "ids", "n_tokens", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 
 
+def packing_report(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
+    """One row that tells what a packing costs, by which to choose its ``depth`` and ``cut_to_fill``.
+
+    It has ``n_sequences``, ``n_tokens``, the ``n_padding`` that ``to_sequences`` adds, ``n_documents``, their
+    ``n_cuts``, and the ``n_avoidable_cuts`` beyond those that the window forces. All are 0 without pieces.
+    """
+    counts = {
+        "n_tokens": "length",
+        "n_documents": "if(start = 0, 1, 0)",
+        "n_cuts": "if(start = 0, 0, 1)",
+        "n_avoidable_cuts": f"if(start = 0, -((doc_tokens - 1) div {window}), 1)",
+    }
+    sequences = pieces.groupBy("sequence_id").agg(*(F.sum(F.expr(count)).alias(name) for name, count in counts.items()))
+    padding = _padded_length(window) - F.col("n_tokens")
+    sequences = sequences.withColumns({"n_sequences": F.lit(1), "n_padding": padding})
+    names = ("n_sequences", "n_tokens", "n_padding", "n_documents", "n_cuts", "n_avoidable_cuts")
+    return sequences.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names))
+
+
+def _padded_length(window: int) -> Column:
+    n_tokens = F.col("n_tokens")
+    return F.when(n_tokens.bitwiseAND(n_tokens - 1) == 0, n_tokens).otherwise(window).cast("int")
+
+
 def _cut(docs: DataFrame, encoder: BatchEncoder, end_id: int, window: int) -> DataFrame:
     """Each document's full windows and tail, with their ``packed`` ids and a unique ``piece`` number."""
 

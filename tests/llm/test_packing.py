@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lapflow.llm import queries
-from lapflow.llm.packing import pack_documents, to_sequences
+from lapflow.llm.packing import pack_documents, packing_report, to_sequences
 from lapflow.llm.packing_plan import PackingPlan, exact_fills, least_squares_counts
 from tests.llm.building import awkward_documents, documents, prose, read, rows_of
 
@@ -116,3 +116,12 @@ def test_short_sequences_are_padded_unless_their_length_is_a_power_of_two(spark,
         (ids_of(texts[2]) + [9, 9, 9], 5, [2], [0]),
         (ids_of(texts[3]), 4, [3], [0]),
     ]
+
+
+def test_the_report_counts_padding_and_cuts(spark):
+    """Document 1 has to be cut once and is cut twice. Of the short sequences, that of four tokens is not padded."""
+    rows = [(1, 13, 0, 8, 0), (1, 13, 8, 2, 1), (2, 6, 0, 6, 1), (1, 13, 10, 3, 2), (3, 4, 0, 4, 3), (4, 8, 0, 8, 4)]
+    pieces = spark.createDataFrame(rows, ["doc_id", "doc_tokens", "start", "length", "sequence_id"])
+    expected = {"n_sequences": 5, "n_tokens": 31, "n_padding": 5, "n_documents": 4, "n_cuts": 2, "n_avoidable_cuts": 1}
+    assert packing_report(pieces, window=8).first().asDict() == expected
+    assert rows_of(packing_report(pieces.limit(0))) == [(0,) * 6]
