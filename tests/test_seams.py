@@ -16,7 +16,6 @@ STATEMENTS = {
     telemetry.pedal_deltas: telemetry_sql.PEDAL_DELTAS,
     telemetry.turn_angles: telemetry_sql.TURN_ANGLES,
     telemetry.corner_entries: telemetry_sql.CORNER_ENTRIES,
-    telemetry.corner_flags: telemetry_sql.CORNER_FLAGS,
     telemetry.braking_points: telemetry_sql.BRAKING_POINTS,
     telemetry.lap_features: telemetry_sql.LAP_FEATURES,
 }
