@@ -19,6 +19,8 @@ from lapflow.operators.audits import orphan_rows
 from lapflow.operators.profiles import race_profiles
 from lapflow.operators.schedule import championship_races
 from lapflow.plans import corrections, ingest, maintenance, study, training
+from lapflow.plans.compaction import compact_verified
+from lapflow.plans.instalments import import_in_instalments
 from lapflow.runtime import build_session
 from lapflow.sources.csv_files import csv_exports
 from lapflow.sources.exports import Exports
@@ -32,7 +34,11 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 def set_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Import the dump of an earlier warehouse."""
-    Warehouse(spark, options.warehouse, options.buckets).set_up(Stored.parquet(spark, options.dump))
+    warehouse, dump = Warehouse(spark, options.warehouse, options.buckets), Stored.parquet(spark, options.dump)
+    if options.instalments:
+        import_in_instalments(warehouse, dump, options.instalments)
+    else:
+        warehouse.set_up(dump)
 
 
 def land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,7 +93,8 @@ def reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rewrite the warehouse's tables so that they read fast again after many changes, or into more buckets."""
-    _existing_warehouse(spark, options, options.buckets).compact()
+    rewritten = compact_verified(_existing_warehouse(spark, options, options.buckets))
+    log.info("rewritten and verified: %s", ", ".join(rewritten) or "nothing")
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -128,6 +135,7 @@ OPTIONS = {
     "races": {"type": int, "nargs": "+", "help": "load only these race ids"},
     "reload": {"action": "store_true", "help": "also load races that were loaded before"},
     "buckets": {"type": int, "help": "write in this many buckets; by default as before, and at first one per core"},
+    "instalments": {"type": int, "help": "import in this many commits, and resume after the last one made"},
     "rows-per-tree": {"type": int, "default": ForestRules.rows_per_tree, "help": "rows that a tree draws; 0 for all"},
     "features": {"nargs": "+", "choices": ALL_FEATURES, "default": STYLE_FEATURES, "metavar": "FEATURE"},
     "classifier": {"choices": ("forest", "knn"), "default": "forest"},
@@ -143,7 +151,7 @@ OPTIONS = {
 }
 MODEL = ("features", "classifier", "rows-per-tree", "selection", "metric", "min-cluster-size", "min-samples")
 COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {
-    "setup": (set_up, ("dump", "warehouse", "buckets")),
+    "setup": (set_up, ("dump", "warehouse", "buckets", "instalments")),
     "land": (land, ("exports", "csv", "output", "buckets")),
     "load": (load, ("exports", "csv", "landed", "warehouse", "only-season", "races", "reload", "buckets")),
     "sync": (sync, ("exports", "csv", "warehouse", "buckets")),

@@ -25,5 +25,9 @@ class WriteConflict(LapflowError, RuntimeError):
     """Another writer published first; the job should be run again."""
 
 
+class RowsChanged(LapflowError, RuntimeError):
+    """A rewritten table does not hold the rows of the one it was to replace, and was not published."""
+
+
 class TooLarge(LapflowError, RuntimeError):
     """A table that has to be small, such as a list of class labels, is not."""

@@ -9,11 +9,13 @@ from lapflow.columns import ALL_FEATURES, DRIVER_DETAILS, LAP_FLAGS, LAP_KEY
 from lapflow.defaults import SEASON
 from lapflow.operators.audits import column_profile
 from lapflow.operators.features import lap_features
-from lapflow.operators.joins import with_presence
+from lapflow.operators.joins import join_summary, with_presence
 from lapflow.operators.laps import green_laps
 from lapflow.operators.profiles import race_profiles
 from lapflow.operators.schedule import championship_races, loadable_races
 from lapflow.plans import ingest, maintenance
+from lapflow.plans.compaction import compact_verified, count_data_files
+from lapflow.plans.instalments import import_in_instalments
 from lapflow.runtime import materialize, scratch_path
 from lapflow.sources.csv_files import csv_exports, write_csv_exports
 from lapflow.sources.exports import Exports
@@ -180,6 +182,28 @@ def repaired_season_profiles(spark: SparkSession, folder: str, season: int = SEA
     return race_profiles(warehouse.stored(), season=season)
 
 
+def warehouse_compaction(spark: SparkSession, folder: str, n_instalments: int = 10) -> DataFrame:
+    """Migrate a dump: import it in instalments, repair repeated loads, compact, and discard what that supersedes.
+
+    Compacting a second time has no further effect. From the reopened warehouse comes one row per ``lap_id`` of its
+    laps or features, with race and driver, and the number of its data files before and after compaction.
+    """
+    warehouse = import_in_instalments(new_warehouse(spark), Stored.parquet(spark, folder), n_instalments)
+    maintenance.repair_repeated_loads(warehouse)
+    files_before = F.lit(count_data_files(warehouse)).cast("long").alias("files_before")
+    for _ in range(2):
+        compact_verified(warehouse)
+    warehouse.discard_superseded()
+    files_after = F.lit(count_data_files(warehouse)).cast("long").alias("files_after")
+
+    stored, sides = Warehouse(spark, warehouse.folder.root).stored(), ["has_lap", "has_features"]
+    laps, features = (rows.withColumn(side, F.lit(True)) for rows, side in zip((stored.laps, stored.features), sides))
+    rows = join_summary(laps.join(features, "lap_id", "full").fillna(False, sides), stored.races, "race_id", "left")
+    described = ["race_id", "driver_id", "lap_number", *LAP_FLAGS, "season", "circuit", "driver", *ALL_FEATURES]
+    rows = join_summary(rows, stored.drivers, "driver_id", "left")
+    return rows.select("lap_id", *sides, *described, files_before, files_after)
+
+
 def warehouse_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Lap by lap, what the warehouse lacks, holds too much or twice, or holds stale, against the raw exports."""
     return maintenance.reconcile(Stored.parquet(spark, folder), Exports.parquet(spark, folder))

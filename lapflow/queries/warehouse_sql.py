@@ -143,6 +143,16 @@ WITH kept AS MATERIALIZED (SELECT * FROM stored_laps ANTI JOIN ({REPEATED_LOAD_R
 SELECT * FROM (WITH stored_laps AS (FROM kept) {DRIVER_RACE_PROFILE}) WHERE season = 2025
 """
 
+REPAIRED_LAPS_AND_FEATURES = f"""
+SELECT lap_id, lap_id IN (SELECT lap_id FROM stored_laps) AS has_lap,
+       lap_id IN (SELECT lap_id FROM stored_features) AS has_features,
+       race_id, driver_id, lap_number, attacking, defending, clean, season, circuit, driver, {EIGHT}
+FROM (FROM stored_laps FULL JOIN stored_features USING (lap_id))
+LEFT JOIN stored_races USING (race_id)
+LEFT JOIN stored_drivers USING (driver_id)
+WHERE lap_id NOT IN (SELECT lap_id FROM ({REPEATED_LOAD_REPAIR}))
+"""
+
 NAME_IF_STALE = "CASE WHEN (held.{0} IS NULL) <> (fresh.{0} IS NULL) OR abs(held.{0} - fresh.{0}) > 1e-6 THEN '{0}' END"
 
 WAREHOUSE_RECONCILIATION = f"""

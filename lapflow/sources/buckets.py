@@ -47,6 +47,11 @@ class Buckets:
         return spark.table(name).toDF(*schema.names)
 
 
+def drop_entry(spark: SparkSession, path: str) -> None:
+    """Take a folder out of the catalog. Its files are not touched."""
+    spark.sql(f"DROP TABLE IF EXISTS {_entry(spark, path)[0]}")
+
+
 def _entry(spark: SparkSession, path: str) -> tuple[str, str]:
     location = Files(spark, path).qualified(path)
     return f"lapflow_{sha256(location.encode()).hexdigest()[:32]}", location

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark uses for a location."""
 
 import os
+from collections.abc import Callable
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
@@ -13,12 +14,13 @@ def arrow_location(uri: str) -> tuple[FileSystem, str]:
 
 
 class Files:
-    """Small files and folders on the file system of ``location``. Nothing is ever deleted or overwritten."""
+    """Small files and folders on the file system of ``location``. Nothing is ever overwritten."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -38,6 +40,20 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def fill_own_folder(self, path: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` make a folder that does not exist yet, and remember it for ``remove_own_folder``."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already")
+        write(path)
+        self._own.add(path)
+
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a folder that this very object has made. Any other path is refused."""
+        if path not in self._own:
+            raise PermissionError(f"{path} was not made by this job")
+        self._system.delete(self._path(path), True)
+        self._own.remove(path)
+
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a path that is not taken yet."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):

@@ -4,7 +4,7 @@ A change writes only the rows it adds and the keys it withdraws, so its cost fol
 and not of the tables. Reading is a scan of the published folders, with one join if keys were withdrawn.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructField, StructType
 
 from lapflow.operators.joins import ManyRaces, Races, keep_races
 from lapflow.runtime import run_together
-from lapflow.sources.buckets import Buckets
+from lapflow.sources.buckets import Buckets, drop_entry
 from lapflow.sources.files import Files
 from lapflow.sources.schemas import BIGINT, INT
 from lapflow.sources.versions import Version, VersionedFolder
@@ -58,6 +58,8 @@ class TableSet:
         self.tables = tables
         self.n_buckets = n_buckets
         self.folder = VersionedFolder(spark, root)
+        self._files = Files(spark, self.folder.root)
+        self._written_for: dict[str, int] = {}
 
     def snapshot(self) -> "Snapshot":
         """All tables as of now. Later changes do not affect it."""
@@ -80,6 +82,25 @@ class TableSet:
         run_together(self.spark, *(partial(change.compact, name, last_folders) for name in self.tables))
         change.commit()
 
+    def discard_superseded(self) -> None:
+        """Delete the folders that this object wrote and that neither the latest nor any later version can use.
+
+        Snapshots of earlier versions may no longer be readable afterwards. Folders that another job or an earlier
+        run wrote always stay, and so do those of a change that can still be committed.
+        """
+        now = self.snapshot()
+        published, in_use = now.version.number if now.version else 0, _folders_in_use(now.state)
+        for part, number in list(self._written_for.items()):
+            if number <= published and part not in in_use:
+                drop_entry(self.spark, f"{self.folder.root}/{part}")
+                self._files.remove_own_folder(f"{self.folder.root}/{part}")
+                del self._written_for[part]
+
+    def add_folder(self, part: str, draft: Version, write: Callable[[str], None]) -> None:
+        """Have ``write`` make a new folder for a version that is not published yet."""
+        self._files.fill_own_folder(f"{self.folder.root}/{part}", write)
+        self._written_for[part] = draft.number
+
     def scan(self, name: str, folders: list[str], layouts: dict[str, dict]) -> DataFrame:
         """Rows of one table in some of its folders, with the number of the version that wrote them.
 
@@ -109,7 +130,7 @@ class TableSet:
 
     def blocks_in(self, part: str) -> set[int]:
         """The blocks of races that were written to a folder of a partitioned table."""
-        names = Files(self.spark, self.folder.root).names(f"{self.folder.root}/{part}")
+        names = self._files.names(f"{self.folder.root}/{part}")
         return {int(name.removeprefix(f"{RACE_BLOCK}=")) for name in names if name.startswith(RACE_BLOCK)}
 
 
@@ -129,6 +150,13 @@ class Snapshot:
     def was_written(self, name: str) -> bool:
         return bool(self.state["added"].get(name))
 
+    def is_fragmented(self, name: str) -> bool:
+        """Whether a table has several folders, withdrawn rows, or other buckets than a new folder would get."""
+        folders, wanted = self.state["added"].get(name, []), self._tables.n_buckets or self.state.get("buckets")
+        counts = {self.state["layouts"].get(part, {}).get("buckets") for part in folders}
+        in_other_buckets = self._tables.tables[name].bucketed_by and counts - {wanted}
+        return bool(len(folders) > 1 or self.state["withdrawn"].get(name) or in_other_buckets)
+
     def ever_added(self, name: str) -> DataFrame:
         """A table's rows including those withdrawn since it was last compacted."""
         return self._tables.scan(name, self.state["added"].get(name, []), self.state["layouts"])
@@ -185,10 +213,10 @@ class Change:
         if self.before.was_written(name):
             self._state["withdrawn"].setdefault(name, []).append(part)
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make these rows the whole table, and return them as read from the written files."""
         self._state["added"][name], self._state["withdrawn"][name] = [], []
-        self.append(name, rows)
+        return self.append(name, rows)
 
     def compact(self, name: str, last_folders: int | None) -> None:
         """One table's part of ``TableSet.compact``."""
@@ -203,7 +231,7 @@ class Change:
 
     def commit(self, **notes: Any) -> None:
         self.notes.update(notes)
-        in_use = {part for kind in ("added", "withdrawn") for parts in self._state[kind].values() for part in parts}
+        in_use = _folders_in_use(self._state)
         self._state["layouts"] = {part: layout for part, layout in self._state["layouts"].items() if part in in_use}
         self._tables.folder.publish(self._draft, self._state)
 
@@ -235,14 +263,18 @@ class Change:
         if table.bucketed_by:
             cores = self._tables.spark.sparkContext.defaultParallelism
             count = self._state["buckets"] = self._tables.n_buckets or self._state.setdefault("buckets", cores)
-            table.buckets(count).write(typed, f"{self._tables.folder.root}/{part}")
+            self._tables.add_folder(part, self._draft, partial(table.buckets(count).write, typed))
             self._state["layouts"][part] = {"buckets": count}
         else:
-            _write_clustered(typed, f"{self._tables.folder.root}/{part}", table.partitioned)
+            self._tables.add_folder(part, self._draft, partial(_write_clustered, typed, partitioned=table.partitioned))
         parts.append(part)
         return part
 
 
+def _folders_in_use(state: dict[str, Any]) -> set[str]:
+    return {part for kind in ("added", "withdrawn") for parts in state[kind].values() for part in parts}
+
+
 def _write_clustered(rows: DataFrame, path: str, partitioned: bool) -> None:
     """Write evenly sized files in which a race's rows lie together, so that Parquet statistics can skip the others.
 

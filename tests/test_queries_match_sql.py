@@ -74,6 +74,7 @@ STATEMENTS = {
     warehouse.feature_refresh: warehouse_sql.FEATURE_REFRESH,
     warehouse.repeated_load_repair: warehouse_sql.REPEATED_LOAD_REPAIR,
     warehouse.repaired_season_profiles: warehouse_sql.REPAIRED_SEASON_PROFILES,
+    warehouse.warehouse_compaction: warehouse_sql.REPAIRED_LAPS_AND_FEATURES,
     warehouse.warehouse_reconciliation: warehouse_sql.WAREHOUSE_RECONCILIATION,
     styles.standard_scale: profiles_sql.STANDARD_SCALE,
     streams.stream_green_laps: streams_sql.GREEN_LAP_TIMES,
@@ -84,7 +85,9 @@ STATEMENTS = {
     streams.stream_race_ingest: streams_sql.LOADED_CARS_WITHOUT_IDS,
     streams.stream_driver_profiles: streams_sql.RACE_PROFILES,
 }
-GENERATED_IDS = {
+# Generated ids and numbers of files.
+UNSTATED_COLUMNS = {
+    warehouse.warehouse_compaction: ["files_before", "files_after"],
     warehouse.race_ingest: ["lap_id", "driver_id"],
     warehouse.driver_upsert: ["driver_id"],
     warehouse.lap_merge: ["lap_id"],
@@ -95,7 +98,7 @@ TOLERANCES = {telemetry.driver_track_traces: 1e-6}
 
 
 def assert_matches_statement(spark, folder, query):
-    actual = query(spark, folder).drop(*GENERATED_IDS.get(query, [])).toArrow()
+    actual = query(spark, folder).drop(*UNSTATED_COLUMNS.get(query, [])).toArrow()
     expected = run_sql(STATEMENTS[query], folder)
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(actual, expected, TOLERANCES.get(query, 1e-9))
