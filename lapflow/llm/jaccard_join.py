@@ -9,11 +9,13 @@
    forests are the classes.
 
 Copies cost linear time. Counting the links among m different but similar texts takes m * m / 2 comparisons, as
-small matrix products spread over the cluster.
+small matrix products spread over the cluster. Dropping near copies needs only the classes, and so skips the tiles of
+a crowded bucket whose texts are connected already.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +36,14 @@ SIGNED_BYTES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class BlockSize:
-    """About how much a block holds at most. It sets the memory of a task, and has no effect on the result."""
+    """About how much a block holds at most, which sets the memory of a task. No size has an effect on the result.
+
+    A bucket of more than ``crowd`` texts has so many tiles that it pays to find out which of them can be skipped.
+    """
 
     texts: int = 512
     grams: int = 500_000
+    crowd: int = 8192
 
 
 def mark_near_copies(
@@ -59,21 +65,27 @@ def drop_near_copies(
     docs: DataFrame, rules: JaccardRules = JaccardRules(), block: BlockSize = BlockSize()
 ) -> DataFrame:
     """Exactly one row of each class of ``mark_near_copies``, unchanged."""
-    keepers = _classes(docs, rules, block).where(F.col(KEY) == F.col("keeper")).select(KEY)
-    return pick(docs, keepers).select("row.*")
+    texts, _, nodes = _nodes(docs, rules)
+    members = _with_roots(nodes, _connected(texts, nodes, rules, block))
+    return pick(docs, members.groupBy("root").agg(_first_key().alias(KEY)).select(KEY)).select("row.*")
 
 
-def _classes(docs: DataFrame, rules: JaccardRules, block: BlockSize) -> DataFrame:
-    """Per distinct row, its class's ``keeper`` and ``class_size``, and its ``n_links``."""
+def _nodes(docs: DataFrame, rules: JaccardRules) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows' texts, their signatures, and one ``node`` for each distinct n-gram set."""
     rules.banding()
     texts = docs.select(row_key(docs), readable_text().alias("text"))
     signed = spool(_signatures(texts, rules))
     nodes = signed.groupBy("digest").agg(
         _first_key().alias(KEY), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("n_grams", "bands"))
     )
-    nodes = spool(nodes.withColumn("node", F.monotonically_increasing_id()))
+    return texts, signed, spool(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    links = spool(_verified(texts, nodes, _tiles(nodes, block), rules))
+
+def _classes(docs: DataFrame, rules: JaccardRules, block: BlockSize) -> DataFrame:
+    """Per distinct row, its class's ``keeper`` and ``class_size``, and its ``n_links``."""
+    texts, signed, nodes = _nodes(docs, rules)
+    cells = _cells(_in_shared_buckets(_entries(nodes)), block, F.lit(True))
+    links = spool(_verified(texts, nodes, _tiles(_meetings(cells, cells)), rules))
     roots = graph_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = links.groupBy("node").agg(F.sum("n_links").alias("n_links")).join(roots, "node")
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -85,6 +97,44 @@ def _classes(docs: DataFrame, rules: JaccardRules, block: BlockSize) -> DataFram
     return join_summary(signed.select(KEY, "digest").distinct(), members, "digest")
 
 
+def _connected(texts: DataFrame, nodes: DataFrame, rules: JaccardRules, size: BlockSize) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of its class, exactly as if all tiles had been verified.
+
+    In a crowded bucket each block first meets only itself. Every component that this leaves sends one envoy, and the
+    envoys meet in the same way for as long as that halves their number. At last, the nodes outside a bucket's largest
+    component meet all of the bucket, so that the only pairs never compared are pairs within one component.
+    """
+
+    def forests(entries: DataFrame, asks: Column) -> DataFrame:
+        return _verified(texts, nodes, _asked_tiles(_cells(entries, size, asks)), rules).select("node", "root")
+
+    def merged(*links: DataFrame) -> DataFrame:
+        return spool(graph_components(reduce(DataFrame.unionByName, links).toDF("a", "b")))
+
+    entries, is_small = _in_shared_buckets(_entries(nodes)), F.col("n_nodes") <= size.crowd
+    crowds = entries.where(~is_small)
+    if not (n_entries := crowds.count()):
+        return merged(forests(entries, F.lit(True)))
+
+    roots = merged(forests(crowds, F.lit(False)))
+    envoy = [F.min_by(name, "node").alias(name) for name in ("node", "n_grams")]
+    while True:
+        envoys = _in_shared_buckets(_with_roots(crowds, roots).groupBy("bucket", "root").agg(*envoy))
+        if not 0 < 2 * (n_envoys := envoys.count()) <= n_entries:
+            break
+        roots, n_entries = merged(roots, forests(envoys, is_small)), n_envoys
+
+    rooted = _with_roots(entries, roots)
+    largest = F.max_by("root", F.struct("count", "root")).alias("largest")
+    buckets = rooted.groupBy("bucket", "root").count().groupBy("bucket").agg(largest, F.count("*").alias("n_roots"))
+    unsettled = spool(join_summary(rooted, buckets.where("n_roots > 1"), "bucket"))
+    return merged(roots, forests(unsettled, F.col("root") != F.col("largest")))
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _first_key() -> Column:
     return F.min_by(KEY, F.struct(F.col(KEY)["id"].isNull(), KEY))
 
@@ -101,30 +151,58 @@ def _signatures(texts: DataFrame, rules: JaccardRules) -> DataFrame:
     return texts.mapInArrow(sign, f"{KEY} {key_type}, digest binary, n_grams bigint, bands array<bigint>")
 
 
-def _tiles(nodes: DataFrame, size: BlockSize) -> DataFrame:
-    """Each candidate ``node``, its ``block``, and every ``partner`` block with which it shares a bucket."""
-    entries = nodes.select("node", "n_grams", F.explode("bands").alias("bucket"))
+def _entries(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "n_grams", F.explode("bands").alias("bucket"))
+
+
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that are not alone in their bucket, with its ``n_nodes`` and its ``first`` one."""
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("n_nodes"), F.min("node").alias("first"))
-    entries = spool(join_summary(entries, buckets.where("n_nodes > 1"), "bucket"))
+    return spool(join_summary(entries, buckets.where("n_nodes > 1"), "bucket"))
+
 
+def _cells(entries: DataFrame, size: BlockSize, asks: Column) -> DataFrame:
+    """The ``nodes`` that each ``block`` has in each ``bucket``, and whether one ``asks`` to meet all others there."""
+    entries, any_asks = entries.withColumn("asks", asks), F.bool_or("asks").alias("asks")
     # Similar texts mostly agree on their fullest bucket, so its first node gathers them into few blocks.
-    cohort = F.max_by("first", F.struct("n_nodes", -F.col("first"))).alias("cohort")
-    candidates = entries.groupBy("node", "n_grams").agg(cohort)
+    fullest = F.max_by("first", F.struct("n_nodes", -F.col("first")))
+    candidates = entries.groupBy("node", "n_grams").agg(F.xxhash64(fullest, F.bool_or("asks")).alias("cohort"))
     n_blocks = F.ceil(F.greatest(F.count("*") / size.texts, F.sum("n_grams") / size.grams)).alias("n_blocks")
     block = F.xxhash64("cohort", F.pmod(F.xxhash64("node"), F.col("n_blocks"))).alias("block")
     blocks = join_summary(candidates, candidates.groupBy("cohort").agg(n_blocks), "cohort").select("node", block)
 
     # The blocks of a crowded bucket are salted into lanes, so that no task has to list all of its tiles.
     n_lanes = F.ceil(F.col("n_nodes") / size.texts).alias("n_lanes")
-    cells = entries.join(blocks, "node").groupBy("bucket", n_lanes, "block").agg(F.collect_list("node").alias("nodes"))
-    cells = spool(cells.withColumn("lane", F.pmod("block", "n_lanes")))
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)).alias("lane")
-    meetings = cells.join(cells.select("bucket", every_lane, F.col("block").alias("partner")), ["bucket", "lane"])
+    cells = entries.join(blocks, "node").groupBy("bucket", n_lanes, "block")
+    cells = cells.agg(F.collect_list("node").alias("nodes"), any_asks)
+    return spool(cells.withColumn("lane", F.pmod("block", "n_lanes")))
+
+
+def _meetings(cells: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each of ``cells`` with the ``partner`` block and the ``partner_nodes`` of each of ``partners`` in its bucket."""
+    every_lane = "explode(sequence(0, n_lanes - 1)) AS lane"
+    partners = partners.selectExpr("bucket", every_lane, "block AS partner", "nodes AS partner_nodes")
+    return cells.join(partners, ["bucket", "lane"])
+
+
+def _tiles(meetings: DataFrame) -> DataFrame:
+    """Each ``node`` that meets another, its ``block``, and every ``partner`` block in which it does."""
     meetings = meetings.where("block != partner OR size(nodes) > 1").groupBy("block", "partner")
     sides = meetings.agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
     return spool(sides.select(F.explode("nodes").alias("node"), "block", "partner"))
 
 
+def _asked_tiles(cells: DataFrame) -> DataFrame:
+    """The ``_tiles`` of each block with itself, and those between two blocks of which at least one asks."""
+    asking, silent = cells.where("asks"), cells.where("NOT asks")
+    sides = (
+        _meetings(cells, asking).select("block", "partner", "nodes"),
+        _meetings(silent, asking).select("partner", "block", "partner_nodes"),
+        silent.selectExpr("block", "block AS partner", "nodes"),
+    )
+    return _tiles(reduce(DataFrame.union, sides))
+
+
 def _verified(texts: DataFrame, nodes: DataFrame, tiles: DataFrame, rules: JaccardRules) -> DataFrame:
     """Per tile and linked ``node``: the rows it links to there, and the ``root`` of its component in the tile."""
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from lapflow.llm import queries
+from lapflow.llm import jaccard_join, queries
 from lapflow.llm.jaccard_join import BlockSize, drop_near_copies, mark_near_copies
 from lapflow.llm.minhash import JaccardRules, band_hashes, gram_sets
 from tests.llm.building import awkward_documents, documents, in_order, prose, read, rows_of
@@ -59,6 +59,28 @@ def test_dropping_keeps_the_first_document_of_each_class_once(spark):
     assert rows_of(drop_near_copies(documents(spark, rows)), "doc_id", "text") == [rows[2], rows[4], rows[5]]
 
 
+def test_skipping_connected_tiles_keeps_the_classes_of_all_pairs(spark):
+    rows = crowded_documents()
+    kept = drop_near_copies(documents(spark, rows), block=BlockSize(texts=16, grams=1000, crowd=20))
+    classes = {(class_id, size) for _, class_id, _, size in all_pairs(rows)}
+    assert rows_of(kept, "doc_id") == in_order((class_id,) for class_id, _ in classes)
+
+
+def test_a_crowd_of_near_copies_is_dropped_with_about_one_tile_per_text(spark, monkeypatch):
+    verified, loaded = jaccard_join._verified, []
+
+    def counting(texts, nodes, tiles, rules):
+        loaded.append(tiles.count())
+        return verified(texts, nodes, tiles, rules)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    rows = [(i, f"{prose(9, 100)} x{i}") for i in range(2000)]
+    kept = drop_near_copies(documents(spark, rows), block=BlockSize(texts=50, crowd=100))
+    assert rows_of(kept, "doc_id") == [(0,)]
+    # All tiles would load each text 40 times.
+    assert sum(loaded) < 1.5 * len(rows)
+
+
 @pytest.mark.parametrize(("threshold", "recall"), [(0.8, 0.9999), (0.8, 0.9), (0.5, 0.99), (0.95, 0.999), (1, 0.99)])
 def test_bands_and_rows_reach_the_recall_within_the_budget(threshold, recall):
     bands, rows = JaccardRules(threshold=threshold, recall=recall).banding()
