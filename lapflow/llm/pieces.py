@@ -48,6 +48,11 @@ SEPARATOR = b"\xff"
 BLOCK_BYTES = 40 << 20
 CHUNKS_AT_ONCE = 1 << 18
 REQUEST_COMPRESSION = 9
+# A shard's table may take the memory of this many blocks of text. An entry takes a fixed part, its chunk and its ids.
+BLOCKS_PER_SHARD = 4
+ENTRY_BYTES, ENTRY_BYTES_PER_BYTE = 128, 3
+# With this many sampled words per shard, the estimate of the table's size is off by about 3%.
+WORDS_PER_SHARD = 1024
 
 
 def encode_pieces(
@@ -65,19 +70,23 @@ def encode_pieces(
     ``round_trip`` adds ``decoded``, the result of ``decode_pieces``, without a second Python worker per task.
     """
     model = Path(model_path).read_bytes()
-    before, after = _checked_frame(SentencePieceProcessor(model_proto=model), add_bos, add_eos)
+    processor = SentencePieceProcessor(model_proto=model)
+    (before, after), openers = _checked_frame(processor, add_bos, add_eos), _openers(processor)
     texts = docs.select(F.col("doc_id").cast("long"), readable_text().alias("text"))
-    # A shard owns no more chunks than one block can hold, even if no word of the corpus comes twice.
     n_blocks = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    n_shards = max(n_blocks, docs.sparkSession.sparkContext.defaultParallelism)
+    n_shards = docs.sparkSession.sparkContext.defaultParallelism
+    n_turns = 2 * max(n_blocks, n_shards)
+    # One shard per block is enough even if no word comes twice. Fewer make fuller requests, which compress better.
+    if n_blocks > n_shards:
+        n_shards = max(n_shards, min(n_blocks, shards_needed(texts, openers, BLOCKS_PER_SHARD * block_bytes)))
 
-    blocks = spool(_split_into_blocks(texts, model, block_bytes, n_shards))
+    blocks = spool(_split_into_blocks(texts, model, openers, block_bytes, n_shards))
     requests = blocks.where(F.col("shard").isNotNull()).select("block", "shard", "chunks")
     layouts = blocks.where(F.col("shard").isNull()).drop("shard", "chunks")
     replies = _segmented(requests.repartitionById(n_shards, "shard"), model)
     # Blocks are few and large, so hashing them would pile several on one task. They are dealt out in turn instead.
-    turn = F.pmod(F.shiftright("block", 32) + F.col("block") % (1 << 32), F.lit(2 * n_shards)).cast("int")
-    joined = layouts.unionByName(replies, allowMissingColumns=True).repartitionById(2 * n_shards, turn)
+    turn = F.pmod(F.shiftright("block", 32) + F.col("block") % (1 << 32), F.lit(n_turns)).cast("int")
+    joined = layouts.unionByName(replies, allowMissingColumns=True).repartitionById(n_turns, turn)
     decoder = model if round_trip else None
     return _assembled(joined.sortWithinPartitions("block", F.asc_nulls_first("shard")), before, after, decoder)
 
@@ -93,6 +102,21 @@ def decode_pieces(ids: Column, model_path: str) -> Column:
     return F.arrow_udf(decode, "string")(ids)
 
 
+def shards_needed(texts: DataFrame, openers: list[int], shard_bytes: int) -> int:
+    """About how many shards of this memory hold the distinct words of ``text``, cut at the ``openers`` bytes.
+
+    Each word is sampled by its hash, with a chance that follows the size of its entry, and stands for the words of
+    that size that were not. The sample grows with the vocabulary and not with the corpus, and only it is shuffled.
+    """
+    text, step = F.col("text"), max(shard_bytes // WORDS_PER_SHARD, 1)
+    for opener in set(openers) - {SPACE}:
+        text = F.replace(text, F.lit(chr(opener)), F.lit(f" {chr(opener)}"))
+    size = (ENTRY_BYTES + ENTRY_BYTES_PER_BYTE * F.octet_length("word").cast("long")).alias("size")
+    words = texts.select(F.explode(F.split(text, " ")).alias("word")).select(F.xxhash64("word").alias("hash"), size)
+    sampled = words.where(F.pmod("hash", F.lit(step)) < F.col("size")).distinct()
+    return ceil((sampled.agg(F.sum(F.greatest("size", F.lit(step)))).first()[0] or 0) / shard_bytes)
+
+
 def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
     texts = (processor.decode(row.values.to_numpy().tolist()) if row.is_valid else None for row in ids)
     return pa.array(texts, pa.string(), size=len(ids))
@@ -102,6 +126,12 @@ def _pieces(processor: SentencePieceProcessor) -> list[str]:
     return processor.id_to_piece(list(range(processor.get_piece_size())))
 
 
+def _openers(processor: SentencePieceProcessor) -> list[int]:
+    """The bytes with which a chunk can start."""
+    pieces = _pieces(processor)
+    return [SPACE, NEWLINE] if "<0x0A>" in pieces and "\n" not in "".join(pieces) else [SPACE]
+
+
 def _checked_frame(processor: SentencePieceProcessor, add_bos: bool, add_eos: bool) -> tuple[list[int], list[int]]:
     """The ids before and after every text, for a model that can be applied chunk by chunk."""
     pieces = _pieces(processor)
@@ -113,7 +143,7 @@ def _checked_frame(processor: SentencePieceProcessor, add_bos: bool, add_eos: bo
     return before, after
 
 
-def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shards: int) -> DataFrame:
+def _split_into_blocks(texts: DataFrame, model: bytes, openers: list[int], block_bytes: int, n_shards: int) -> DataFrame:
     """Per block, a row of ``chunks`` for each ``shard`` it needs, and one row without a shard: its layout.
 
     The layout has the ``doc_ids``, their ``sizes`` in chunks, the ``slots`` that number the chunk at each position,
@@ -122,8 +152,6 @@ def _split_into_blocks(texts: DataFrame, model: bytes, block_bytes: int, n_shard
     binary, longs = pa.binary(), pa.list_(pa.int64())
     columns = {"block": pa.int64(), "shard": pa.int32(), "chunks": binary}
     columns |= {"doc_ids": longs, "sizes": binary, "slots": binary, "homes": binary}
-    pieces = _pieces(SentencePieceProcessor(model_proto=model))
-    openers = [SPACE, NEWLINE] if "<0x0A>" in pieces and "\n" not in "".join(pieces) else [SPACE]
 
     def rows_of(batch: pa.RecordBatch, processor: SentencePieceProcessor) -> Iterator[dict]:
         chunks, slots, sizes = _marked_chunks(batch["text"], processor, openers)

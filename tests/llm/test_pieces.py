@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from lapflow.llm import queries
-from lapflow.llm.pieces import decode_pieces, encode_pieces
+from lapflow.llm.batches import NEWLINE, SPACE
+from lapflow.llm.pieces import ENTRY_BYTES, ENTRY_BYTES_PER_BYTE, decode_pieces, encode_pieces, shards_needed
 from tests.llm.building import awkward_documents, documents, in_order, read, rows_of
 
 
@@ -36,6 +37,14 @@ def test_awkward_texts_get_the_ids_and_the_decoding_of_the_library(spark, model,
     assert rows_of(encoded.withColumn("text", decode_pieces(F.col("ids"), model))) == expected
 
 
+@pytest.mark.parametrize(("n_words", "width", "repeats"), [(60_000, 6, 1), (60_000, 6, 5), (600, 5000, 2), (0, 1, 1)])
+def test_shards_follow_the_size_of_the_vocabulary_and_not_that_of_the_corpus(spark, n_words, width, repeats):
+    text, shard_bytes = " ".join(f"{i:0{width}}" for i in range(n_words)), 1 << 19
+    texts = documents(spark, [(i, text or None) for i in range(repeats)])
+    exact = n_words * (ENTRY_BYTES + ENTRY_BYTES_PER_BYTE * width) / shard_bytes
+    assert shards_needed(texts, [SPACE, NEWLINE], shard_bytes) == pytest.approx(exact, rel=0.1)
+
+
 def test_texts_without_any_chunk_keep_their_end_id(spark, model):
     assert rows_of(encode_pieces(documents(spark, [(1, None), (2, "")]), model)) == [(1, [2]), (2, [2])]
 
