@@ -10,6 +10,7 @@ from hashlib import sha256
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapflow.sources.files import Files
@@ -29,7 +30,9 @@ class Buckets:
     def write(self, rows: DataFrame, path: str) -> None:
         """Write a new folder with one task per bucket."""
         name, location = _entry(rows.sparkSession, path)
-        writer = rows.repartition(self.count, *self.key).write.bucketBy(self.count, *self.key).sortBy(*self.order)
+        # Spark drops a plain repartition of rows from the same buckets, and then writes a file for each one it reads.
+        bucket = F.pmod(F.hash(*self.key), F.lit(self.count))
+        writer = rows.repartitionById(self.count, bucket).write.bucketBy(self.count, *self.key).sortBy(*self.order)
         writer.saveAsTable(name, "parquet", partitionBy=list(self.partition) or None, path=location)
 
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -152,5 +152,10 @@ def test_the_migration_by_hand(spark, dump_folder):
     assert rows.where("files_after >= files_before").isEmpty()
 
 
+def test_compaction_leaves_one_file_per_bucket(spark, folder):
+    n_buckets = spark.sparkContext.defaultParallelism
+    assert warehouse_compaction(spark, folder, 3).first().files_after == 2 * n_buckets + 2
+
+
 def test_an_empty_dump_migrates_to_an_empty_warehouse(spark, tmp_path):
     assert warehouse_compaction(spark, write_tables(tmp_path), 2).isEmpty()
