@@ -102,3 +102,23 @@ def test_draws_follow_the_poisson_law_and_trees_draw_independently():
     first, second = (Bootstrap(10**5, 10**5, seed=1).copies(np.arange(10**5), number) for number in (0, 1))
     np.testing.assert_allclose(np.bincount(first)[:4] / 10**5, np.exp(-1) / np.array([1, 1, 2, 6]), atol=0.005)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02 and abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.02
+
+
+@pytest.mark.parametrize("n_axes, n_tried", [(2, 1), (5, 2)])
+def test_a_row_with_copies_grows_the_same_tree_as_its_repeats(n_axes, n_tried):
+    random = np.random.default_rng(4)
+    points = random.normal(size=(800, n_axes)).round(1)
+    labels, copies = random.integers(1, 5, size=(2, 800))
+    repeated = Tree.grow(points.repeat(copies, axis=0), labels.repeat(copies), n_tried, None, np.random.default_rng(0))
+    assert Tree.grow(points, labels, n_tried, None, np.random.default_rng(0), copies).packed() == repeated.packed()
+
+
+def test_all_draws_reach_their_branches_in_a_few_packed_rows(spark):
+    points = points_of(spark, 0).selectExpr("id AS rank", "position", "bigint(driver) AS label")
+    bootstrap = Bootstrap(N_ROWS, N_ROWS, seed=1)
+    tops = crowns.Crowns(points, bootstrap, n_trees=1)
+    tops.grow(rows_per_task=N_ROWS, max_depth=None)
+    samples = tops.samples().collect()
+    assert len(samples) <= 4
+    drawn = np.frombuffer(b"".join(row.examples for row in samples), crowns.example_type(4))
+    assert drawn["copies"].sum() == bootstrap.copies(np.arange(N_ROWS), 0).sum()
