@@ -1,13 +1,15 @@
 """Keeping the warehouse in step with a feed that delivers races again, some of them corrected, without saying which."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapflow.columns import LAP_KEY
+from lapflow.columns import LAP_KEY, SAMPLE_KEY
 from lapflow.functions.numeric import nan_to_null
 from lapflow.operators.joins import join_summary, races_in, with_presence
+from lapflow.operators.samples import SLOT_KEY, time_slot
 from lapflow.operators.schedule import championship_races
 from lapflow.plans.ingest import LoadRules, RaceLoad
 from lapflow.plans.maintenance import RECONCILED, TOLERANCE, differences
@@ -16,6 +18,18 @@ from lapflow.sources.exports import Exports
 from lapflow.sources.schemas import DOUBLE, EXPORT_SCHEMAS, SESSION_TABLES
 from lapflow.sources.warehouse import Stored, Warehouse
 
+# Few rows are repeats. Looking for them before the shuffle would only spill, so it is left to tasks of these sizes.
+DIGESTS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 500_000
+
+
+def without_repeats(export: DataFrame) -> DataFrame:
+    """The distinct rows of an export. Samples stay together by car and time slot, so they still pack and compress."""
+    if "sample_ts" not in export.columns:
+        return export.distinct()
+    slotted = export.withColumn("slot", time_slot("sample_ts")).repartition(_n_tasks(export, ROWS_PER_TASK), *SLOT_KEY)
+    return slotted.distinct().drop("slot").sortWithinPartitions(*SAMPLE_KEY)
+
 
 def fingerprints(exports: Exports) -> DataFrame:
     """Per race, a ``fingerprint`` of its rows in the four session exports: how many differ, and their joint hash.
@@ -30,7 +44,8 @@ def fingerprints(exports: Exports) -> DataFrame:
         digest = F.xxhash64(F.lit(name), *values, *(value.isNull() for value in values))
         return exports.table(name).select("race_id", digest.alias("digest"))
 
-    rows = reduce(DataFrame.union, map(hashed, SESSION_TABLES)).distinct()
+    rows = reduce(DataFrame.union, map(hashed, SESSION_TABLES))
+    rows = rows.repartition(_n_tasks(rows, DIGESTS_PER_TASK), "digest").distinct()
     return rows.groupBy("race_id").agg(F.expr("format_string('%d-%016x', count(*), bit_xor(digest)) AS fingerprint"))
 
 
@@ -68,3 +83,7 @@ def lap_changes(before: Stored, after: Stored, tolerance: float = TOLERANCE) ->
     outcome = outcome.when(F.size(differences(old, new, tolerance)) > 0, "updated").otherwise("unchanged")
     both = held(before, "old").join(held(after, "new"), LAP_KEY, "full")
     return both.select(*LAP_KEY, outcome.alias("outcome"), "new.*")
+
+
+def _n_tasks(rows: DataFrame, rows_per_task: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / rows_per_task))

@@ -1,12 +1,15 @@
 """Finding corrected races in a delivery by their content."""
 
+import re
+
 import pytest
 
 from lapflow.operators.audits import orphan_rows
-from lapflow.plans.corrections import fingerprints, lap_changes, load_delivery
+from lapflow.plans.corrections import fingerprints, lap_changes, load_delivery, without_repeats
 from lapflow.sources.exports import Exports
 from lapflow.sources.warehouse import Warehouse
 from tests.building import entry, lap, race, sample, tuples, write_tables
+from tests.plans import plan_text
 
 
 @pytest.fixture
@@ -53,3 +56,14 @@ def test_only_changed_races_are_replaced_and_offering_a_delivery_again_does_noth
     assert tuples(after.drivers.where("driver = 'A'"), "*") == tuples(before.drivers, "*")
     assert orphan_rows(after).isEmpty()
     assert load_delivery(warehouse, second).isEmpty() and warehouse.snapshot().version == version
+
+
+def test_repeats_are_dropped_in_tasks_of_bounded_size_that_keep_a_slot_together(delivery, monkeypatch):
+    for size in ("ROWS_PER_TASK", "DIGESTS_PER_TASK"):
+        monkeypatch.setattr(f"lapflow.plans.corrections.{size}", 2)
+    exports = delivery("twice", telemetry=[sample("A", n / 1000, x=n) for n in reversed(range(70))] * 2)
+    assert re.search(r"hashpartitioning\(digest#\w+, 70\)", plan_text(fingerprints(exports)))
+    rows = without_repeats(exports.telemetry)
+    assert rows.schema == exports.telemetry.schema
+    placed = rows.selectExpr("x", "spark_partition_id() AS task").collect()
+    assert [row.x for row in placed] == list(range(70)) and len({row.task for row in placed}) == 1
