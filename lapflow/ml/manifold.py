@@ -1,24 +1,29 @@
 """A non-linear layout in the plane that keeps neighbours together: UMAP (McInnes, Healy and Melville, 2018).
 
 Each point is pulled towards its nearest neighbours and pushed away from points drawn at random from the whole table.
-An epoch joins every point to the current places of both, adds up the forces and moves all points at once.
+An epoch looks up the current places of both, adds up the forces and moves all points at once.
+
+Pairs of points are never shuffled. Points are stored in blocks with their neighbours, and each block is sent the
+places that it asks for, each only once however many of its points need it.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import sqrt
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapflow.defaults import SEED
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
-from lapflow.ml.tasks import to_matrix
+from lapflow.ml.tasks import apply_to_both, to_matrix
 from lapflow.operators.joins import join_summary
 from lapflow.operators.ranking import ranked
-from lapflow.runtime import spool
+from lapflow.runtime import scratch_path, spool
+from lapflow.sources.buckets import Buckets
 
 # Two points at distance d in the layout are alike by 1 / (1 + A * d ** (2 * B)). These values keep points 0.1 apart.
 CURVE_A, CURVE_B = 1.577, 0.895
@@ -30,6 +35,8 @@ MOMENTUM = 0.7
 START_SPREAD = 0.4
 # Forces are added as whole multiples of this, which makes their sum independent of its order.
 FORCE_UNIT = 2.0**-40
+# A task holds one block, at about 2 kB a point.
+MIN_BLOCK_POINTS, MAX_BLOCK_POINTS = 4_000, 200_000
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ def with_layout(
     rows = rows.withColumn("position", F.transform("position", lambda score: F.round(score, 8)))
     sites, n_points = ranked(first_copies(rows.select(*key, "position"), key, 1), key)
     sites = sites.selectExpr("rank AS point", "position")
-    pulls = spool(_pulls(PointIndex.build(sites, sizes), rules.neighbours))
+    pulls = _in_blocks(sites, _pulls(PointIndex.build(sites, sizes), rules.neighbours), n_points)
 
     spread = START_SPREAD * sqrt(n_points)
     start = (f"coalesce(get(position, {axis}), 0) * {spread}D AS {name}" for axis, name in enumerate("xy"))
@@ -68,8 +75,8 @@ def with_layout(
 def _moved(places: DataFrame, pulls: DataFrame, n_points: int, epoch: int, rules: LayoutRules) -> DataFrame:
     """One epoch. A force is divided by the stiffness of the point's pulls, so that a step cannot overshoot them."""
     drawn = f"transform(sequence(1, {rules.pushers}), n -> pmod(xxhash64({rules.seed}, {epoch}, point, n), {n_points}))"
-    pairs = pulls.unionByName(places.selectExpr("point", f"explode({drawn}) AS other"), allowMissingColumns=True)
-    pairs = join_summary(pairs, places.selectExpr("point AS other", "x AS other_x", "y AS other_y"), "other")
+    placed = _with_places(pulls.withColumn("others", F.concat("others", F.expr(drawn))), places)
+    pairs = placed.selectExpr("point", "x", "y", "inline(arrays_zip(chance, other_x, other_y))")
 
     square = "(pow(x - other_x, 2) + pow(y - other_y, 2) + 1e-12)"
     likeness = f"(1 / (1 + {CURVE_A}D * pow({square}, {CURVE_B}D)))"
@@ -85,11 +92,44 @@ def _moved(places: DataFrame, pulls: DataFrame, n_points: int, epoch: int, rules
         return f"coalesce(try_divide({pushed} - {total(f'{pull} * {away}')}, {total(pull)}), 0) AS ideal_{axis}"
 
     rate = 1 - epoch / rules.epochs
-    forces = pairs.join(places, "point").groupBy(*places.columns).agg(*(F.expr(ideal_step(axis)) for axis in "xy"))
+    forces = pairs.groupBy("point").agg(*(F.expr(ideal_step(axis)) for axis in "xy")).join(places, "point")
     steps = {f"step_{axis}": MOMENTUM * F.col(f"step_{axis}") + rate * F.col(f"ideal_{axis}") for axis in "xy"}
     return forces.withColumns(steps).selectExpr("point", "x + step_x AS x", "y + step_y AS y", *steps)
 
 
+def _in_blocks(sites: DataFrame, pulls: DataFrame, n_points: int) -> DataFrame:
+    """Per point, the ``others`` that pull it and the ``chance`` of each, stored in buckets by its ``block``."""
+    spark = sites.sparkSession
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_points // MIN_BLOCK_POINTS)
+    n_blocks = max(1, busy_cores, ceil(n_points / MAX_BLOCK_POINTS))
+    listed = pulls.groupBy("point").agg(F.collect_list(F.struct("other", "chance")).alias("pulls"))
+    arrays = "coalesce(pulls.other, array()) AS others", "coalesce(pulls.chance, array()) AS chance"
+    rows = sites.join(listed, "point", "left").selectExpr(f"point % {n_blocks} AS block", "point", *arrays)
+    # Blocks are hashed to buckets. With spare buckets, fewer of them have to share a task.
+    buckets, path = Buckets(3 * n_blocks - 2, ["block"], ["point"]), scratch_path(spark, "pulls")
+    buckets.write(rows, path)
+    return buckets.read(spark, path, rows.schema)
+
+
+def _with_places(points: DataFrame, places: DataFrame) -> DataFrame:
+    """Points with their ``x`` and ``y``, and with the arrays ``other_x`` and ``other_y`` in place of ``others``."""
+
+    def look_up(own: pa.Table, sent: pa.Table) -> pa.Table:
+        known, others = sent["point"].combine_chunks(), own["others"].combine_chunks()
+        own_rows, other_rows = (pc.index_in(wanted, known) for wanted in (own["point"], others.flatten()))
+        found, offsets = {"point": own["point"], "chance": own["chance"]}, np.r_[0, np.cumsum(others.value_lengths())]
+        for axis in "xy":
+            found[axis] = sent[axis].take(own_rows)
+            found[f"other_{axis}"] = pa.ListArray.from_arrays(offsets, sent[axis].combine_chunks().take(other_rows))
+        return pa.table(found)
+
+    wanted = points.selectExpr("block", "explode(array_append(others, point)) AS other")
+    pages = wanted.groupBy("block", F.expr("other >> 6 AS page")).agg(F.expr("bit_or(1L << int(other & 63)) AS asked"))
+    sent = places.withColumn("page", F.expr("point >> 6")).join(pages, "page").where("getbit(asked, point & 63) = 1")
+    columns = "point bigint, x double, y double, chance array<double>, other_x array<double>, other_y array<double>"
+    return apply_to_both(points, sent.select("block", "point", "x", "y"), ["block"], look_up, columns)
+
+
 def _pulls(index: PointIndex, n_neighbours: int) -> DataFrame:
     """For both directions of each pair of neighbours, the ``chance`` that at least one counts the other as close."""
     near = index.nearest(index.points, ["point"], n_neighbours + 1, carry=["point"])
