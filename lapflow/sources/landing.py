@@ -22,6 +22,7 @@ class LandingZone(TableSet):
 
     Telemetry also gets its time slot as a column, and is stored in ``n_buckets`` by car and slot. That is the one
     shuffle of its life: every later job packs the samples and joins them to their laps where they lie.
+    By default the number of buckets follows from the size of the first telemetry export that is offered.
     """
 
     def __init__(self, spark: SparkSession, root: str, n_buckets: int | None = None):
@@ -47,6 +48,7 @@ class LandingZone(TableSet):
         wanted = races_in(new_races)
         if wanted == []:
             return
+        change.size_buckets("telemetry", offered.telemetry)
         rows = {name: keep_races(offered.table(name), wanted) for name in SESSION_TABLES}
         rows["landed"] = new_races.withColumn("landed_in_run", F.lit(run))
         run_together(self.spark, *(partial(change.append, name, frame) for name, frame in rows.items()))

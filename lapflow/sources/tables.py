@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from copy import deepcopy
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import ceil
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from lapflow.sources.versions import Version, VersionedFolder
 WRITTEN_IN = "written_in_version"
 # A folder per race would mean millions of tiny files, so a partition holds 2 ** 10 neighbouring race ids.
 RACE_BLOCK, RACE_BLOCK_BITS = "race_block", 10
+# One task sorts a bucket when it is written and again when it is grouped. So many rows fit in its memory.
+ROWS_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -168,16 +171,16 @@ class Snapshot:
 
     def read(self, name: str, races: Races | None = None, blocks: set[int] | None = None) -> DataFrame:
         """A table's rows. If ``race_id`` is part of its key, the scan can be limited to ``races`` or ``blocks``."""
-        table = self._tables.tables[name]
+        table, block_bits = self._tables.tables[name], _block_bits(self.state, name)
         if isinstance(races, list):
-            blocks = {race_id >> RACE_BLOCK_BITS for race_id in races}
+            blocks = {race_id >> block_bits for race_id in races}
 
         def scan(kind: str) -> DataFrame:
             rows = self._tables.scan(name, self.state[kind].get(name, []), self.state["layouts"])
             if table.partitioned and blocks is not None:
                 rows = rows.where(F.col(RACE_BLOCK).isin(blocks))
             elif table.partitioned and isinstance(races, ManyRaces):
-                rows = rows.where(races.covers(RACE_BLOCK, RACE_BLOCK_BITS))
+                rows = rows.where(races.covers(RACE_BLOCK, block_bits))
             return rows if races is None else keep_races(rows, races)
 
         rows = scan("added")
@@ -197,6 +200,18 @@ class Change:
         self._state = deepcopy(before.state)
         self.notes = self._state["notes"]
 
+    def size_buckets(self, name: str, expected: DataFrame) -> None:
+        """Choose the number of buckets for rows like these, unless it was given or an earlier change chose it.
+
+        Every block of races has a file per bucket, so the table's blocks widen as its buckets multiply.
+        """
+        if self._tables.n_buckets or "buckets" in self._state or self.before.was_written(name):
+            return
+        cores = self._tables.spark.sparkContext.defaultParallelism
+        waves = max(1, ceil(expected.count() / ROWS_PER_BUCKET / cores))
+        self._state["buckets"] = waves * cores
+        self._state["block_bits"] = {name: RACE_BLOCK_BITS + (waves - 1).bit_length()}
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read from the written files."""
         part = self._write(name, "added", rows, self._tables.tables[name].schema.names)
@@ -259,7 +274,7 @@ class Change:
             F.lit(self._draft.number).alias(WRITTEN_IN),
         )
         if table.partitioned:
-            typed = typed.withColumn(RACE_BLOCK, F.shiftright("race_id", RACE_BLOCK_BITS))
+            typed = typed.withColumn(RACE_BLOCK, F.shiftright("race_id", _block_bits(self._state, name)))
         if table.bucketed_by:
             cores = self._tables.spark.sparkContext.defaultParallelism
             count = self._state["buckets"] = self._tables.n_buckets or self._state.setdefault("buckets", cores)
@@ -271,6 +286,10 @@ class Change:
         return part
 
 
+def _block_bits(state: dict[str, Any], name: str) -> int:
+    return state.get("block_bits", {}).get(name, RACE_BLOCK_BITS)
+
+
 def _folders_in_use(state: dict[str, Any]) -> set[str]:
     return {part for kind in ("added", "withdrawn") for parts in state[kind].values() for part in parts}
 
