@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lapflow.operators.features import lap_features
-from lapflow.operators.joins import join_summary, races_in
+from lapflow.operators.joins import join_summary, races_in, skip_other_races
 from lapflow.operators.laps import green_laps
 from lapflow.queries import profiles, telemetry, traffic
 from lapflow.sources.exports import Exports
@@ -60,6 +60,13 @@ def test_thousands_of_races_still_reach_the_scan_and_cost_no_shuffle_of_telemetr
     assert exports.laps.where("race_id % 3 > 0").isEmpty()
 
 
+def test_thousands_of_races_are_told_from_those_whose_ids_alternate_with_them(spark):
+    samples = spark.range(-4500, 4500).toDF("race_id")
+    kept = skip_other_races(samples, races_in(samples.where("race_id % 3 = 0").selectExpr("int(race_id)")))
+    assert kept.where("race_id % 3 = 0").count() == 3000
+    assert kept.where("race_id % 3 != 0").count() < 300
+
+
 def test_z_scores_do_not_gather_a_race_in_a_window(spark, folder, plan_of):
     assert "Window" not in plan_of(profiles.race_zscore(spark, folder))
 
