@@ -1,7 +1,11 @@
 """Data-quality reports on the exports and on the warehouse."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
+from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,18 +20,21 @@ from lapflow.runtime import materialize
 from lapflow.sources.warehouse import Stored
 
 LOADED_LAP_KEY = ["race_id", "driver_id", "lap_number"]
+BATCHES_AT_ONCE = 64
+CELLS_PER_TASK = 4_000_000
 
 
-def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per table and column: the number of rows, of nulls and of distinct values. Each table is scanned once."""
+def column_profile(tables: dict[str, DataFrame], expected_rows: dict[str, int] | None = None) -> DataFrame:
+    """Per table and column: the number of rows, of nulls and of distinct values.
+
+    Values are counted in as many tasks as a table's size asks for, so no task's memory grows with the table.
+    ``expected_rows`` saves the scan that finds out that size, and has no effect on the result.
+    """
 
     def profile(name: str, table: DataFrame) -> DataFrame:
         # One narrow row per cell, with a field for each data type, is much cheaper than many distinct aggregates.
         fields = {kind: f"value{n}" for n, kind in enumerate(dict.fromkeys(kind for _, kind in table.dtypes))}
-        cells = (
-            f"{place}, " + ", ".join(f"`{column}`" if kind == own else f"cast(NULL AS {kind})" for kind in fields)
-            for place, (column, own) in enumerate(table.dtypes)
-        )
+        n_cells = (expected_rows[name] if expected_rows else table.count()) * len(table.columns)
         is_null = " AND ".join(f"{field} IS NULL" for field in fields.values())
         totals = (
             f"""struct('{name}' AS table_name, '{column}' AS column_name,
@@ -37,10 +44,10 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             for place, column in enumerate(table.columns)
         )
         return (
-            table.selectExpr(f"stack({len(table.columns)}, {', '.join(cells)})")
-            .toDF("place", *fields.values())
+            _counted_cells(table, fields)
+            .repartition(max(1, ceil(n_cells / CELLS_PER_TASK)), "place", *fields.values())
             .groupBy("place", *fields.values())
-            .count()
+            .agg(F.sum("count").alias("count"))
             .selectExpr(f"inline(array({', '.join(totals)}))")
         )
 
@@ -154,3 +161,20 @@ def repeated_laps(laps: DataFrame) -> DataFrame:
         .where(F.col("lap_id") != F.col("kept_lap_id"))
         .select("lap_id", *LOADED_LAP_KEY, "kept_lap_id")
     )
+
+
+def _counted_cells(table: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Per column's ``place`` and value, in the field for its type, its ``count`` among a bounded number of rows."""
+    homes = [fields[kind] for _, kind in table.dtypes]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_AT_ONCE)):
+            rows = pa.Table.from_batches(some)
+            for place, column in enumerate(rows.columns):
+                values, counts = column.value_counts().flatten()
+                cells = {home: pa.nulls(len(values), kind) for home, kind in zip(homes, rows.schema.types)}
+                cells[homes[place]] = values
+                yield pa.record_batch({"place": pa.repeat(place, len(values)), **cells, "count": counts})
+
+    typed = ", ".join(f"{field} {kind}" for kind, field in fields.items())
+    return table.mapInArrow(count, f"place bigint, {typed}, count bigint")

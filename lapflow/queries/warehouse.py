@@ -55,10 +55,10 @@ def landed_lap_features(spark: SparkSession, folder: str, season: int = SEASON)
 
 def session_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Hand the exports on as CSV, read them with their declared types, and profile every column that arrives."""
-    location = scratch_path(spark, "csv")
-    write_csv_exports(spark, Exports.parquet(spark, folder), location)
-    received = csv_exports(spark, location)
-    return column_profile({name: received.table(name) for name in SESSION_TABLES})
+    sent, location = Exports.parquet(spark, folder), scratch_path(spark, "csv")
+    write_csv_exports(spark, sent, location)
+    received, sizes = csv_exports(spark, location), {name: sent.table(name).count() for name in SESSION_TABLES}
+    return column_profile({name: received.table(name) for name in SESSION_TABLES}, sizes)
 
 
 def race_ingest(spark: SparkSession, folder: str) -> DataFrame:
