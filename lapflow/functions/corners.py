@@ -15,8 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lapflow.defaults import MAX_BRAKING_M, TURN_IN_DEGREES
-from lapflow.functions.arrays import array_mean, bind, last_up_to, mask_of, record, sorted_set
-from lapflow.functions.geometry import distance, positions, turn_angles
+from lapflow.functions.arrays import array_mean, bind, last_up_to, mask_of, record, sorted_set, with_leading
+from lapflow.functions.geometry import distance, nearest_on, stretches, turn_angles
 from lapflow.functions.numeric import round2
 
 CORNER_CHANNELS = ("x_m", "y_m", "speed", "throttle")
@@ -49,18 +49,11 @@ def landmarks(samples: Column, first: Column | int, degrees: float, offset: Colu
     An entry is a sample where the angle jumps, or one of a lap's first three, which takes the ``offset`` of the
     samples in their lap to tell. A braking point is not known to be slower than the sample before.
     """
-
-    def jumps(angles: Column) -> Column:
-        def can_be_entry(angle: Column, i: Column) -> Column:
-            jumped = angle - F.get(angles, i - 1) > degrees
-            return jumped if offset is None else (i >= first) & (jumped | (i + offset <= FIRST_ANGLE_IDX))
-
-        return mask_of(angles, can_be_entry)
-
-    def not_slowing(speeds: Column) -> Column:
-        return mask_of(speeds, lambda speed, i: (i >= first) & ~(speed < F.get(speeds, i - 1)).eqNullSafe(True))
-
-    return record(turn_ins=bind(turn_angles(samples), jumps), not_slowing=bind(samples.speed, not_slowing))
+    turn_ins = mask_of(turn_angles(samples), lambda angle, before: angle - before > degrees)
+    if offset is not None:
+        turn_ins = with_leading(with_leading(turn_ins, "1", FIRST_ANGLE_IDX + 1 - offset), "0", first)
+    not_slowing = mask_of(samples.speed, lambda speed, before: ~(speed < before).eqNullSafe(True))
+    return record(turn_ins=turn_ins, not_slowing=with_leading(not_slowing, "0", first))
 
 
 def braking_up_to(samples: Column, index: Column) -> Column:
@@ -100,18 +93,15 @@ def candidate_passes(piece: Column, markers: Column) -> Column:
     The least of a lap's candidates is its pass, so ties go to the earliest sample. Null if no sample has a position.
     """
 
-    def candidate(marker: Column, distances: Column) -> Column:
-        def at(i: Column) -> Column:
-            apex = record(apex_idx=i, speed=piece[i].speed, throttle=piece[i].throttle)
-            found = {"distance_m": distances[i], "apex": apex, "corner_no": marker.corner_no}
-            return F.when(i.isNotNull(), record(**found, approach=approach_up_to(piece, i)))
-
-        return bind(F.array_position(distances, F.array_min(distances)).cast("int") - 1, at)
+    def candidate(marker: Column, i: Column) -> Column:
+        apex = record(apex_idx=i, speed=piece[i].speed, throttle=piece[i].throttle)
+        found = {"distance_m": distance(piece[i], marker), "apex": apex, "corner_no": marker.corner_no}
+        return F.when(i.isNotNull(), record(**found, approach=approach_up_to(piece, i)))
 
-    def to_each_marker(path: Column) -> Column:
-        return F.transform(positions(markers), lambda marker: F.transform(path, lambda place: distance(place, marker)))
+    def to_each_marker(runs: Column) -> Column:
+        return F.zip_with(markers.x_m, markers.y_m, lambda x_m, y_m: nearest_on(runs, x_m, y_m))
 
-    return F.zip_with(markers, bind(positions(piece), to_each_marker), candidate)
+    return F.when(piece.isNotNull(), F.zip_with(markers, bind(stretches(piece), to_each_marker), candidate))
 
 
 def nearest_passes(of_pieces: Column) -> Column:

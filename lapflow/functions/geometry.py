@@ -3,12 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapflow.functions.arrays import bind, record
+from lapflow.functions.arrays import bind, bind_both, record, with_previous
 from lapflow.functions.numeric import nan_to_null
 
 UNITS_PER_METRE = 10
 # Added to the product of two step lengths, so that a standing car turns by 90 degrees instead of 0 / 0.
 STEP_EPSILON = 1e-8
+STRETCH_SAMPLES = 7
+# Keeps rounding from ruling out a stretch that ties for the nearest position.
+ROUNDING_MARGIN = 1 + 1e-9
 
 
 def to_metres(name: str) -> Column:
@@ -21,9 +24,55 @@ def distance(a: Column, b: Column) -> Column:
     return _length(a.x_m - b.x_m, a.y_m - b.y_m)
 
 
-def positions(path: Column) -> Column:
-    """The coordinates of an array of structs, unpacked once. A lambda reads them much faster than a stored row's."""
-    return F.transform(path, lambda place: record(x_m=place.x_m, y_m=place.y_m))
+def stretches(path: Column) -> Column:
+    """A path cut into short runs for ``nearest_on``.
+
+    Each has its ``first`` index, its coordinates ``xs`` and ``ys``, the position of its middle, and a ``radius``
+    around that which holds all its positions.
+    """
+
+    def described(first: Column, xs: Column, ys: Column) -> Column:
+        x, y = (F.get(values, F.shiftright(F.array_size(values), 1)) for values in (xs, ys))
+        extents = (F.greatest(F.array_max(values) - at, at - F.array_min(values)) for values, at in ((xs, x), (ys, y)))
+        return record(first=first, xs=xs, ys=ys, x_m=x, y_m=y, radius=_length(*extents))
+
+    def cut(xs: Column, ys: Column) -> Column:
+        def stretch(first: Column) -> Column:
+            own = (F.slice(values, first + 1, STRETCH_SAMPLES) for values in (xs, ys))
+            return bind_both(*own, lambda own_xs, own_ys: described(first, own_xs, own_ys))
+
+        last = F.greatest(F.array_size(xs) - 1, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last, F.lit(STRETCH_SAMPLES)), stretch)
+
+    return bind_both(path.x_m, path.y_m, cut)
+
+
+def nearest_on(runs: Column, x_m: Column, y_m: Column) -> Column:
+    """The index of the first position that is nearest to a place, given a path's ``stretches``; null if it has none.
+
+    A stretch is not searched if even its radius cannot bring it as close as the middle of another.
+    """
+
+    def distances(xs: Column, ys: Column) -> Column:
+        return F.zip_with(xs, ys, lambda x, y: _length(x - x_m, y - y_m))
+
+    def in_reach(gaps: Column) -> Column:
+        def within(least: Column) -> Column:
+            def may_be_nearer(run: Column, i: Column) -> Column:
+                return ~(gaps[i] > (least + run.radius) * ROUNDING_MARGIN).eqNullSafe(True)
+
+            return F.filter(runs, may_be_nearer)
+
+        return bind(F.array_min(gaps), within)
+
+    def search(near: Column) -> Column:
+        def in_path(place: Column) -> Column:
+            return F.get(near, (place / STRETCH_SAMPLES).cast("int")).first + place % STRETCH_SAMPLES
+
+        measured = distances(F.flatten(near.xs), F.flatten(near.ys))
+        return bind(bind(measured, lambda gaps: F.array_position(gaps, F.array_min(gaps)).cast("int") - 1), in_path)
+
+    return bind(bind(distances(runs.x_m, runs.y_m), in_reach), search)
 
 
 def turn_angles(path: Column) -> Column:
@@ -32,23 +81,18 @@ def turn_angles(path: Column) -> Column:
     It is null at the first two positions and wherever one of the three involved lacks a coordinate.
     """
 
-    def step_to(position: Column, index: Column) -> Column:
-        previous = F.get(path, index - 1)
-        return record(x=position.x_m - previous.x_m, y=position.y_m - previous.y_m)
-
-    def measured(step: Column) -> Column:
-        return record(x=step.x, y=step.y, length=_length(step.x, step.y))
-
-    def angle(u: Column, v: Column) -> Column:
-        lengths = u.length * v.length
-        cosine = (u.x * v.x + u.y * v.y) / (lengths + STEP_EPSILON)
+    def angle(dot: Column, lengths: Column) -> Column:
+        cosine = dot / (lengths + STEP_EPSILON)
         # greatest and least skip nulls, so a missing position has to be caught first.
         return F.when(lengths.isNotNull(), F.degrees(F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cosine)))))
 
-    return bind(
-        F.transform(F.transform(path, step_to), measured),
-        lambda steps: F.transform(steps, lambda step, index: angle(F.get(steps, index - 1), step)),
-    )
+    def between_steps(xs: Column, ys: Column) -> Column:
+        factors = (xs, ys, F.zip_with(xs, ys, _length))
+        along_x, along_y, lengths = (with_previous(values, lambda now, before: before * now) for values in factors)
+        return F.zip_with(F.zip_with(along_x, along_y, lambda x, y: x + y), lengths, angle)
+
+    steps = (with_previous(values, lambda now, before: now - before) for values in (path.x_m, path.y_m))
+    return bind_both(*steps, between_steps)
 
 
 def _length(x: Column, y: Column) -> Column:

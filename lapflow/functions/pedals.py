@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lapflow.functions.arrays import bind, count_where, record
+from lapflow.functions.arrays import bind, count_equal, count_where, delayed, record, with_previous
 from lapflow.functions.numeric import percent
 
 PEDAL_CHANNELS = ("throttle", "brake")
@@ -48,24 +48,24 @@ def brake_deltas(trace: Column) -> Column:
 def pedal_totals(piece: Column) -> Column:
     """A struct of a piece's ``PEDAL_TOTALS``, but for the differences at its ends, which need other pieces."""
 
-    def inner_gradients(throttle: Column) -> Column:
-        gradients = F.transform(throttle, lambda _, i: (F.get(throttle, i + 1) - F.get(throttle, i - 1)) / 2)
-        return F.filter(gradients, lambda gradient: gradient != 0)
-
-    def switches(brake: Column) -> Column:
-        return F.array_size(F.filter(brake, lambda is_on, i: is_on != F.get(brake, i - 1)))
-
-    def totals(changes: Column) -> Column:
+    def totals(throttle: Column, changes: Column) -> Column:
+        switches = with_previous(piece.brake, lambda is_on, was_on: is_on != was_on)
         return record(
             n_samples=F.array_size(piece),
-            **{name: count_where(piece, test) for name, test in PEDAL_STATES.items()},
-            n_unknown=count_where(piece, lambda sample: sample.throttle.isNull()),
+            full_throttle_pct=count_equal(throttle, float(FULL_THROTTLE)),
+            zero_throttle_pct=count_equal(throttle, float(ZERO_THROTTLE)),
+            coasting_pct=count_where(piece, PEDAL_STATES["coasting_pct"]),
+            n_unknown=count_where(throttle, lambda position: position.isNull()),
             n_changes=F.array_size(changes),
             change_sum=F.aggregate(changes, F.lit(0.0), lambda total, change: total + F.abs(change)),
-            brake_changes=bind(piece.brake, switches),
+            brake_changes=bind(switches, lambda switched: count_equal(switched, True)),
         )
 
-    return bind(bind(piece.throttle, inner_gradients), totals)
+    def with_changes(throttle: Column) -> Column:
+        gradients = F.zip_with(throttle, delayed(throttle, 2), lambda after, before: (after - before) / 2)
+        return bind(F.array_compact(F.array_remove(gradients, 0.0)), lambda changes: totals(throttle, changes))
+
+    return bind(piece.throttle, with_changes)
 
 
 def totals_with_seams() -> dict[str, Column]:
