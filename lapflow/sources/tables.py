@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from lapflow.operators.joins import ManyRaces, Races, keep_races
+from lapflow.operators.joins import ManyRaces, Races, keep_races, skip_other_races
 from lapflow.runtime import run_together
 from lapflow.sources.buckets import Buckets, drop_entry
 from lapflow.sources.files import Files
@@ -169,8 +169,13 @@ class Snapshot:
         """How many folders a read of the most fragmented table has to list."""
         return max(map(len, self.state["added"].values()), default=0)
 
-    def read(self, name: str, races: Races | None = None, blocks: set[int] | None = None) -> DataFrame:
-        """A table's rows. If ``race_id`` is part of its key, the scan can be limited to ``races`` or ``blocks``."""
+    def read(
+        self, name: str, races: Races | None = None, blocks: set[int] | None = None, exact: bool = True
+    ) -> DataFrame:
+        """A table's rows. If ``race_id`` is part of its key, the scan can be limited to ``races`` or ``blocks``.
+
+        Unless ``exact`` is set, a few other races may pass, which saves a shuffle where a later join drops them.
+        """
         table, block_bits = self._tables.tables[name], _block_bits(self.state, name)
         if isinstance(races, list):
             blocks = {race_id >> block_bits for race_id in races}
@@ -181,7 +186,7 @@ class Snapshot:
                 rows = rows.where(F.col(RACE_BLOCK).isin(blocks))
             elif table.partitioned and isinstance(races, ManyRaces):
                 rows = rows.where(races.covers(RACE_BLOCK, block_bits))
-            return rows if races is None else keep_races(rows, races)
+            return rows if races is None else (keep_races if exact else skip_other_races)(rows, races)
 
         rows = scan("added")
         if self.state["withdrawn"].get(name):

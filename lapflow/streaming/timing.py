@@ -163,7 +163,7 @@ class LapFeatures(_OnGreenLaps):
         laps = green_laps(exports.laps, self._rules.caution_codes)
         new = change.append("trace_pieces", lap_pieces(laps, batch, features.FEATURE_CHANNELS))
         touched = with_markers(new.select(*LAP_KEY).distinct(), exports.markers)
-        parts = change.before.read("trace_pieces", races).unionByName(new).join(touched, LAP_KEY)
+        parts = change.before.read("trace_pieces", races, exact=False).unionByName(new).join(touched, LAP_KEY)
         piece = merged_piece(F.collect_set("piece")).alias("piece")
         pieces = parts.groupBy(*LAP_KEY, "slot").agg(piece, F.first("markers").alias("markers"))
         change.upsert(RESULT, features.all_features(pieces, self._rules.corners))
