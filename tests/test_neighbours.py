@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapflow.ml import spatial
 from lapflow.ml.neighbours import PointIndex, TaskSizes, first_copies
 from lapflow.ml.similarity import similar_laps
 from lapflow.ml.spatial import MIXED, CellTree, closest_pairs
@@ -91,3 +92,23 @@ def test_with_few_laps_each_gets_all_the_others(spark):
     laps = spark.createDataFrame([(1, 0.0), (2, 0.0), (3, 2.0)], "lap_id bigint, pace double")
     found = by_key(similar_laps(laps, ["pace"]), "lap_id", "neighbour_rank")
     assert found.neighbour_lap_id.tolist() == [2, 3, 1, 3, 1, 2]
+
+
+def test_a_query_is_compared_with_few_points_even_on_five_axes(monkeypatch):
+    points, sizes, estimate = np.random.default_rng(0).normal(size=(16_000, 5)), [], spatial._estimated_squares
+
+    def counted(a, b, metric):
+        sizes.append(len(a) * len(b))
+        return estimate(a, b, metric)
+
+    monkeypatch.setattr(spatial, "_estimated_squares", counted)
+    pairs = closest_pairs(points, points, 3)
+    assert sum(sizes) < 1500 * len(points)
+    np.testing.assert_array_equal(pairs.kth(len(points), 3)[:99], np.sort(distance_matrix(points[:99], points))[:, 2])
+
+
+def test_pairs_do_not_depend_on_how_many_queries_travel_together(monkeypatch):
+    queries, points = awkward_points(0, 1500, 4), awkward_points(1, 2500, 4)
+    together = closest_pairs(queries, points, 5)
+    monkeypatch.setattr(spatial, "VISITS_AT_ONCE", 1)
+    np.testing.assert_array_equal(closest_pairs(queries, points, 5), together)
