@@ -5,12 +5,18 @@ import re
 import pytest
 
 from lapflow.operators.joins import ManyRaces, keep_races, races_in
+from lapflow.operators.laps import green_laps
+from lapflow.operators.profiles import race_profiles
+from lapflow.operators.traffic import attacking_laps
 from lapflow.sources.exports import Exports
+from lapflow.sources.warehouse import Stored
 from lapflow.streaming.timing import LapFeatures
 from tests.building import tuples
 from tests.plans import plan_text
 
 MAX_COMPILED_BYTES = 8000
+# Beside a join the loop needs fewer null checks and is always compiled, but it is still slow if it is long.
+SHORT_LOOP_BYTES = 3000
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +57,12 @@ def test_stored_samples_are_narrowed_without_a_shuffle(spark, tmp_path, exports,
     narrowed = store.snapshot().read("trace_pieces", races, exact=False)
     assert not re.search("Exchange|Join", plan_text(narrowed))
     assert tuples(narrowed, "race_id") == [(3,), (6,)]
+
+
+def test_the_scan_for_the_traffic_flags_of_a_load_is_short(exports):
+    assert largest_scan_loop(attacking_laps(green_laps(exports.laps), exports.telemetry)) < SHORT_LOOP_BYTES
+
+
+def test_the_scan_of_a_warehouse_for_the_profiles_of_a_season_is_short(spark, folder, fixed_plans):
+    rows = race_profiles(Stored.parquet(spark, folder), races=races_in(spark.range(0, 9000, 3).toDF("race_id")))
+    assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
