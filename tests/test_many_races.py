@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from lapflow.operators import features
 from lapflow.operators.joins import ManyRaces, keep_races, races_in
 from lapflow.operators.laps import green_laps
 from lapflow.operators.profiles import race_profiles
@@ -66,3 +67,8 @@ def test_the_scan_for_the_traffic_flags_of_a_load_is_short(exports):
 def test_the_scan_of_a_warehouse_for_the_profiles_of_a_season_is_short(spark, folder, fixed_plans):
     rows = race_profiles(Stored.parquet(spark, folder), races=races_in(spark.range(0, 9000, 3).toDF("race_id")))
     assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
+
+
+def test_the_scan_for_the_profiles_of_new_races_is_short(exports):
+    rows = features.clean_air_profiles(green_laps(exports.laps), exports.telemetry, exports.markers)
+    assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
