@@ -72,3 +72,8 @@ def test_the_scan_of_a_warehouse_for_the_profiles_of_a_season_is_short(spark, fo
 def test_the_scan_for_the_profiles_of_new_races_is_short(exports):
     rows = features.clean_air_profiles(green_laps(exports.laps), exports.telemetry, exports.markers)
     assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
+
+
+def test_the_scan_for_the_features_of_a_load_is_short(exports):
+    rows = features.lap_features(green_laps(exports.laps), exports.telemetry, exports.markers)
+    assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
