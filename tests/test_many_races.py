@@ -9,6 +9,7 @@ from lapflow.operators.joins import ManyRaces, keep_races, races_in
 from lapflow.operators.laps import green_laps
 from lapflow.operators.profiles import race_profiles
 from lapflow.operators.traffic import attacking_laps
+from lapflow.plans.maintenance import reconcile
 from lapflow.sources.exports import Exports
 from lapflow.sources.warehouse import Stored
 from lapflow.streaming.timing import LapFeatures
@@ -77,3 +78,9 @@ def test_the_scan_for_the_profiles_of_new_races_is_short(exports):
 def test_the_scan_for_the_features_of_a_load_is_short(exports):
     rows = features.lap_features(green_laps(exports.laps), exports.telemetry, exports.markers)
     assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
+
+
+def test_the_scans_of_a_reconciliation_are_short(spark, folder, races, fixed_plans, monkeypatch):
+    monkeypatch.setattr("lapflow.plans.maintenance.races_in", lambda _: races)
+    rows = reconcile(Stored.parquet(spark, folder), Exports.parquet(spark, folder))
+    assert largest_scan_loop(rows) < SHORT_LOOP_BYTES
