@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapflow.columns import CAR_KEY, LAP_BOUNDS, LAP_KEY, SAMPLE_KEY
-from lapflow.functions.arrays import bind, record, spread
+from lapflow.functions.arrays import bind, count_leading, record, spread
 from lapflow.functions.geometry import to_metres
 from lapflow.functions.numeric import nan_to_null
 from lapflow.functions.traces import SAMPLES_AFTER, SAMPLES_BEFORE, first_few, last_few, own
@@ -65,10 +65,12 @@ def clean_channels(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) ->
 
 
 def packed_samples(telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """One row per car and ``slot``, with the set of its ``samples``."""
+    """One row per car and ``slot``, with its distinct ``samples`` in time order."""
     slot = F.col(STORED_SLOT) if STORED_SLOT in telemetry.columns else sample_slot()
     samples = clean_channels(telemetry.withColumn("slot", slot), ["slot", *channels])
-    return samples.groupBy(*SLOT_KEY).agg(F.collect_set(F.struct("sample_ts", *channels)).alias("samples"))
+    # Outside the aggregate's argument and outside any lambda, building and sorting the samples is compiled.
+    samples = samples.select(*SLOT_KEY, F.struct("sample_ts", *channels).alias("sample"))
+    return samples.groupBy(*SLOT_KEY).agg(F.sort_array(F.collect_set("sample")).alias("samples"))
 
 
 def lap_slots(laps: DataFrame, every_lap: bool = False) -> DataFrame:
@@ -92,11 +94,12 @@ def lap_pieces(
     """
     packed, kept = packed_samples(telemetry, channels), [name for name in laps.columns if name not in LAP_BOUNDS]
     if not every_lap:
-        return packed.join(lap_slots(laps), SLOT_KEY).select(*kept, F.inline(_pieces_of_lap()))
+        return _cut_to_lap(packed.join(lap_slots(laps), SLOT_KEY)).select(*kept, F.inline(_pieces_of_lap()))
     # A merge join leaves the samples where they are and never broadcasts them.
     joined = lap_slots(laps, every_lap).join(packed.hint("merge"), SLOT_KEY, "left")
     is_first = F.col("slot").isNull() | (F.col("slot") == wrapped(time_slot("lap.lap_start")))
-    return joined.where(F.col("samples").isNotNull() | is_first).select(*kept, F.inline_outer(_pieces_of_lap()))
+    joined = joined.where(F.col("samples").isNotNull() | is_first)
+    return _cut_to_lap(joined).select(*kept, F.inline_outer(_pieces_of_lap()))
 
 
 def earlier_pieces() -> WindowSpec:
@@ -116,7 +119,7 @@ def with_piece(placed: DataFrame, telemetry: DataFrame, channels: Sequence[str]
     placed = placed.withColumns({"slot": wrapped(F.col("slot")), **span})
     piece = F.filter("samples", lambda sample: sample.sample_ts.between(F.col("first_ts"), F.col("last_ts")))
     joined = packed_samples(telemetry, channels).hint("merge").join(placed, SLOT_KEY)
-    return joined.select(*placed.drop("slot", *span).columns, spread(record(piece=F.sort_array(piece))))
+    return joined.select(*placed.drop("slot", *span).columns, spread(record(piece=piece)))
 
 
 def lap_traces(laps: DataFrame, telemetry: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
@@ -147,21 +150,26 @@ def _in_lap() -> WindowSpec:
     return Window.partitionBy(*LAP_KEY).orderBy("slot")
 
 
+def _cut_to_lap(slots: DataFrame) -> DataFrame:
+    """Keep the ``samples`` that lie in ``lap``. They are in time order, so they are one slice."""
+    samples, lap, first = F.col("samples"), F.col("lap"), F.col("n_earlier")
+    placed = slots.withColumn("n_earlier", count_leading(samples, lambda sample: sample.sample_ts < lap.lap_start))
+    end = count_leading(samples, lambda sample: sample.sample_ts < lap.lap_end)
+    return placed.withColumn("samples", F.slice(samples, first + 1, end - first))
+
+
 # These expressions are slow to build, and a stream needs them for every batch.
 @cache
 def _pieces_of_lap() -> Column:
-    """The ``samples`` that lie in ``lap``: one piece, unless the lap is so long that its slots wrap around."""
-
-    def by_true_slot(samples: Column) -> Column:
-        def piece(slot: Column) -> Column:
-            return record(slot=slot, piece=F.filter(samples, lambda sample: time_slot(sample.sample_ts) == slot))
+    """A lap's ``samples`` in a slot: one piece, unless the lap is so long that its slots wrap around."""
+    samples = F.col("samples")
 
-        first, last = (time_slot(F.try_element_at(samples, F.lit(end)).sample_ts) for end in (1, -1))
-        wrapped_around = F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
-        return F.when(first == last, F.array(record(slot=first, piece=samples))).otherwise(wrapped_around)
+    def piece(slot: Column) -> Column:
+        return record(slot=slot, piece=F.filter(samples, lambda sample: time_slot(sample.sample_ts) == slot))
 
-    during = F.filter("samples", lambda sample: is_during(sample.sample_ts, F.col("lap")))
-    return bind(F.sort_array(during), by_true_slot)
+    first, last = (time_slot(F.try_element_at(samples, F.lit(end)).sample_ts) for end in (1, -1))
+    wrapped_around = F.transform(F.array_distinct(F.transform(samples.sample_ts, time_slot)), piece)
+    return F.when(first == last, F.array(record(slot=first, piece=samples))).otherwise(wrapped_around)
 
 
 @cache
